@@ -1,0 +1,127 @@
+"""A Parquet table whose partitions are replaced atomically.
+
+Overwriting Parquet in place cannot read the rows that it replaces, and a stop halfway loses data.
+Here every change writes new files and then commits a small list that names the current folder of
+each partition:
+
+    data/<write id>/<partition>/*.parquet
+    commits/<version>.json
+
+Readers follow the newest list, so they see a change entirely or not at all, and partitions that a
+change does not touch are neither read nor rewritten. A table has one writer at a time. Nothing is
+ever deleted; `SnapshotTable.unused_folders` tells a retention job what may go.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tallyway.sources.folders import Folder
+
+# A set of partitions, each named by its leading values; None stands for the whole table.
+Scope = Collection[tuple[int, ...]] | None
+
+
+class SnapshotTable:
+    """The stored table at `path`.
+
+    A writer gives `partition_by`, which maps folder names to integer SQL expressions over the
+    table's columns. They should have few values, because every commit lists all partitions.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Mapping[str, str] | None = None) -> None:
+        self._spark = spark
+        self._path = path
+        self._folder = Folder(spark, path)
+        self._partition_by = dict(partition_by or {})
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self._version() > 0
+
+    def partitions(self, scope: Scope = None) -> list[tuple[int, ...]]:
+        """The partitions within `scope` that hold rows."""
+        return [_partition(folder) for folder in _within(self._commit()["folders"], scope)]
+
+    def read(self, scope: Scope = None) -> DataFrame:
+        """The rows within `scope` as committed by now. Later commits do not change the result."""
+        commit = self._commit()
+        paths = [f"{self._path}/{folder}" for folder in _within(commit["folders"], scope)]
+        return self._spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*paths)
+
+    def replace(self, rows: DataFrame, scope: Scope = None, clustered: bool = False) -> None:
+        """Make `rows` the whole content of `scope`.
+
+        Pass `clustered` if each task holds few partitions already, which saves a shuffle.
+        """
+        version = self._version()
+        kept: set[str] = set()
+        if version and scope is not None:
+            previous = self._commit()
+            if previous["partition_by"] != self._partition_by:
+                raise ValueError(f"{self._path} is partitioned by {previous['partition_by']}")
+            kept = set(previous["folders"]) - set(_within(previous["folders"], scope))
+        written = self._write(rows, clustered)
+        if strays := set(written) - set(_within(written, scope)):
+            raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
+        commit = {
+            "schema": rows.schema.jsonValue(),
+            "partition_by": self._partition_by,
+            "folders": sorted(kept.union(written)),
+        }
+        self._folder.create_atomically(_commit_name(version + 1), json.dumps(commit))
+
+    def unused_folders(self) -> list[str]:
+        """Folders that the current version does not read. Ask only while no writer is running."""
+        commit = self._commit()
+        stored = self._folder.glob("data/*" + "".join(f"/{name}=*" for name in commit["partition_by"]))
+        return sorted(f"{self._path}/{folder}" for folder in set(stored) - set(commit["folders"]))
+
+    def _write(self, rows: DataFrame, clustered: bool) -> list[str]:
+        target = f"data/{uuid.uuid4().hex}"
+        names = list(self._partition_by)
+        rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in self._partition_by.items()))
+        if not clustered:
+            rows = rows.hint("rebalance", *names)
+        rows.write.partitionBy(*names).parquet(f"{self._path}/{target}")
+        return self._folder.glob(target + "".join(f"/{name}=*" for name in names))
+
+    def _version(self) -> int:
+        """Versions have no gaps, so bisection finds the last without listing a long history."""
+        found, missing = 0, 1
+        while self._folder.exists(_commit_name(missing)):
+            found, missing = missing, 2 * missing
+        while missing - found > 1:
+            middle = (found + missing) // 2
+            if self._folder.exists(_commit_name(middle)):
+                found = middle
+            else:
+                missing = middle
+        return found
+
+    def _commit(self) -> dict:
+        version = self._version()
+        if not version:
+            raise FileNotFoundError(f"no table has been committed at {self._path}")
+        return json.loads(self._folder.read_text(_commit_name(version)))
+
+
+def _commit_name(version: int) -> str:
+    return f"commits/{version:010d}.json"
+
+
+def _partition(folder: str) -> tuple[int, ...]:
+    return tuple(int(part.partition("=")[2]) for part in folder.split("/") if "=" in part)
+
+
+def _within(folders: list[str], scope: Scope) -> list[str]:
+    if scope is None:
+        return folders
+    wanted = set(scope)
+    lengths = {len(leading) for leading in wanted}
+    return [folder for folder in folders if any(_partition(folder)[:n] in wanted for n in lengths)]
