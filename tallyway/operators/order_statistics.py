@@ -49,7 +49,7 @@ def rank_descending(rows: DataFrame, key: Sequence[str], value: str, decimals: i
         .join(bands, [*key, "_band"])
         .selectExpr(*key, "_step", "_salt", "1 + in_higher_bands + ahead_in_band AS rank", "group_size")
     )
-    return placed.join(ranks, [*key, "_step", "_salt"]).drop("_step", "_salt")
+    return placed.join(ranks, [*key, "_step", "_salt"]).select(*rows.columns, "rank", "group_size")
 
 
 def exact_median(rows: DataFrame, key: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:

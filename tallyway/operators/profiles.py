@@ -30,9 +30,13 @@ def site_traffic_profile(daily: DataFrame, calendar: DataFrame, holidays: DataFr
 
 
 def profile_vectors(profile: DataFrame) -> DataFrame:
-    """The factors of each site that has all of them, as `site_id, vector`: months, then weekdays."""
+    """The factors of each site that has all of them, as `site_id, vector`: months, then weekdays.
+
+    Rounding off floating-point dust makes the vectors of sites with the same pattern equal.
+    """
     return (
-        profile.groupBy("site_id")
+        profile.withColumn("factor", F.round("factor", 12))
+        .groupBy("site_id")
         .agg(F.expr("sort_array(collect_list(struct(dimension, slot, factor))).factor AS vector"))
         .where(F.size("vector") == PROFILE_SLOTS)
     )

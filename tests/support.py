@@ -9,13 +9,17 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tallyway.definitions import sql_definition
 from tallyway.sources.schemas import SCHEMAS
 
 NOON = datetime.datetime(2014, 1, 1, 12)
+DAILY_COUNTS = "date date, site_id string, dir1 bigint, dir2 bigint, total bigint"
+MONTHLY_COUNTS = "year int, month int, site_id string, day_type string, adt bigint"
 
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -36,6 +40,16 @@ def run_sql(statement: str, input_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def defined(name: str, input_dir: str | Path) -> pd.DataFrame:
+    """The rows of an SQL definition, with dates as timestamps."""
+    return run_sql(sql_definition(name), input_dir).to_pandas(date_as_object=False)
+
+
+def to_pandas(result: DataFrame) -> pd.DataFrame:
+    """A result in the same form as `defined` gives."""
+    return result.toArrow().to_pandas(date_as_object=False)
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples, sorted by their exact values first and their floats last."""
     if isinstance(result, DataFrame):
@@ -117,3 +131,8 @@ def chart_body(matrix: list, snow=None) -> str:
     """A response that holds `matrix` and, if given, a snow lookup."""
     snow_lines = [] if snow is None else [f"days_with_snow_val = ({json.dumps({'val': snow})}).val;"]
     return response_body(f"chart_data = {json.dumps(matrix, ensure_ascii=False)};", *snow_lines)
+
+
+def days_from(first: str, count: int) -> list[datetime.date]:
+    """`count` consecutive dates."""
+    return [datetime.date.fromisoformat(first) + datetime.timedelta(days) for days in range(count)]
