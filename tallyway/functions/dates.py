@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 
 class Quarters(Enum):
-    """Ways to cut a year into four parts, each given as its expression over `month`."""
+    """Ways to cut a year into four parts."""
 
-    # January to March, April to July, August to November, and December: the published series' cut.
-    UNEVEN = "month div 4 + 1"
-    CALENDAR = "(month + 2) div 3"
+    # January to March, April to July, August to November, and December: what existing reports use.
+    UNEVEN = "uneven"
+    CALENDAR = "calendar"
 
     def column(self) -> Column:
-        """The row's quarter, from 1 to 4."""
-        return F.expr(f"int({self.value}) AS quarter")
+        """The quarter of the row's `month`, from 1 to 4."""
+        number = "month div 4 + 1" if self is Quarters.UNEVEN else "(month + 2) div 3"
+        return F.expr(f"int({number}) AS quarter")
 
 
 def is_real_month() -> Column:

@@ -114,6 +114,12 @@ def build_traffic_database(
     return store_tables(network, output_dir or scratch_dir(spark, "database")).inventory()
 
 
+def query_database(spark: SparkSession, database_dir: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement over the tables and views of a built database."""
+    TrafficDatabase(spark, database_dir).publish()
+    return spark.sql(statement)
+
+
 def store_tables(network: Network, path: str) -> TrafficDatabase:
     """Replace all tables of the database at `path` with those of `network`."""
     database = TrafficDatabase(network.spark, path)

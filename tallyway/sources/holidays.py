@@ -1,15 +1,11 @@
-"""The hand-kept lists: sites, splits, shifts and holiday rules."""
+"""Ready-made holiday rules."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyway.sources.csv_files import read_csv
 from tallyway.sources.schemas import SCHEMAS
 
-# Each list with the columns that must be unique in it, if any.
-LIST_KEYS = {"sites": ("site_id",), "holiday_rules": ("rule_order",), "site_splits": (), "site_shifts": ()}
-
 # Austria's public holidays: the name, then month and day or the days after Easter Sunday.
 AUSTRIAN_HOLIDAYS = (
     ("Neujahr", 1, 1, None),
@@ -29,11 +25,6 @@ AUSTRIAN_HOLIDAYS = (
 
 
 def austrian_holidays(spark: SparkSession) -> DataFrame:
-    """A ready-made `holiday_rules` table."""
+    """A `holiday_rules` table for Austria."""
     rules = [(order, *rule) for order, rule in enumerate(AUSTRIAN_HOLIDAYS, start=1)]
     return spark.createDataFrame(rules, SCHEMAS["holiday_rules"])
-
-
-def read_list(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one of the lists from a CSV file whose header names the table's columns."""
-    return read_csv(spark, path, SCHEMAS[name])

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tallyway import Network, build_session
-from tallyway.sources.lists import austrian_holidays
+from tallyway.sources.holidays import austrian_holidays
 from tallyway.sources.schemas import SCHEMAS
 from tests.hostile import write_hostile_inputs
 from tests.support import arrow_table

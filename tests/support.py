@@ -5,16 +5,19 @@ from __future__ import annotations
 import datetime
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tallyway.definitions import sql_definition
+from tallyway.sources.folders import Folder
 from tallyway.sources.schemas import SCHEMAS
 
 NOON = datetime.datetime(2014, 1, 1, 12)
@@ -136,3 +139,18 @@ def chart_body(matrix: list, snow=None) -> str:
 def days_from(first: str, count: int) -> list[datetime.date]:
     """`count` consecutive dates."""
     return [datetime.date.fromisoformat(first) + datetime.timedelta(days) for days in range(count)]
+
+
+@contextmanager
+def stop_before_commit(table_name: str, version: int) -> Iterator[None]:
+    """Expect a run to die after it has written a version of a table, but before it has committed it."""
+    create = Folder.create_atomically
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if folder.path.endswith(table_name) and int(Path(name).stem) == version:
+            raise InterruptedError("stopped before the commit")
+        create(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped before the commit"):
+        patch.setattr(Folder, "create_atomically", create_or_stop)
+        yield
