@@ -6,7 +6,8 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from tallyway.functions.text import label_at, position_of
 
 MON_FRI = "mon_fri"
 SAT = "sat"
@@ -21,25 +22,21 @@ REQUEST_CODES = ("wt", "sa", "sof")
 DAY_TYPES = (*CALENDAR_TYPES, WORKDAY)
 
 
-def _by_day_code(labels: tuple[str, ...]) -> Column:
-    return F.get(F.lit(list(labels)), "day_code")
-
-
 def day_type_of_code() -> Column:
     """The day type for `day_code`; null for an unknown code."""
-    return _by_day_code(CALENDAR_TYPES)
+    return label_at("day_code", CALENDAR_TYPES)
 
 
 def request_of_code() -> Column:
     """The request code for `day_code`; null for an unknown code."""
-    return _by_day_code(REQUEST_CODES)
+    return label_at("day_code", REQUEST_CODES)
 
 
 def code_of_request() -> Column:
-    """The day code for `request_code`; -1 for an unknown request."""
-    return (F.array_position(F.lit(list(REQUEST_CODES)), F.col("request_code")) - 1).cast("int")
+    """The day code for `request_code`; null for an unknown request."""
+    return position_of("request_code", REQUEST_CODES)
 
 
 def day_type_order() -> Column:
-    """Sort key that puts `day_type` in report order."""
-    return F.array_position(F.lit(list(DAY_TYPES)), F.col("day_type"))
+    """The place of `day_type` in report order, from 0."""
+    return position_of("day_type", DAY_TYPES)

@@ -1,7 +1,9 @@
-"""Strict JSON parsing and script slicing, for text that cannot be trusted."""
+"""Expressions over text that cannot be trusted: strict JSON, script slicing and fixed labels."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +42,15 @@ def last_line_after(lines: Column, prefix: str) -> Column:
     """
     start = "\n" + prefix
     return F.when(lines.contains(start), F.substring_index(F.substring_index(lines, start, -1), "\n", 1))
+
+
+def position_of(label: str, labels: Sequence[str]) -> Column:
+    """Where the value of the SQL expression `label` stands in `labels`, from 0; null if nowhere."""
+    cases = " ".join(f"WHEN '{text}' THEN {position}" for position, text in enumerate(labels))
+    return F.expr(f"CASE {label} {cases} END")
+
+
+def label_at(position: str, labels: Sequence[str]) -> Column:
+    """The entry of `labels` that the SQL expression `position` names, from 0; null if there is none."""
+    cases = " ".join(f"WHEN {number} THEN '{text}'" for number, text in enumerate(labels))
+    return F.expr(f"CASE {position} {cases} END")

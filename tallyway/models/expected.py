@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,49 +37,47 @@ _NEARBY_DAYS = 10
 _MAX_SURPRISE = 1.0
 
 
-def date_features(weather: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The model's features for each date of the calendar, and whether the date `has_weather`.
+def date_features(weather: DataFrame, calendar: DataFrame) -> pa.Table:
+    """The model's features for each date of the calendar, in order, and whether the date `has_weather`.
 
-    A missing reading is replaced with the mean for that month of the year.
+    A missing reading is replaced with the mean for that month of the year. The calendar bounds this
+    table to a few megabytes, so it is sent to each task once rather than joined to every count.
     """
     same_month = Window.partitionBy(F.month("date"))
     readings = {name: F.expr(value) for name, value in weather_model.WEATHER_FEATURES.items()}
-    return calendar.join(weather, "date", "left").select(
+    features = calendar.join(weather, "date", "left").select(
         "date",
         F.expr(f"({weather_model.HAS_WEATHER}) IS TRUE AS has_weather"),
         *(F.coalesce(x, F.avg(x).over(same_month), F.lit(0.0)).alias(name) for name, x in readings.items()),
         *(F.expr(f"{value} AS {name}") for name, value in _CALENDAR_FEATURES.items()),
     )
+    return features.toArrow().sort_by("date")
 
 
 def fit_each_site(
     days: DataFrame,
-    features: DataFrame,
+    features: pa.Table,
     use_fit: Callable[[pa.Table, SiteFit], pa.Table],
     schema: str,
     max_changes: int = 3,
 ) -> DataFrame:
-    """Fit every site's `observed` log traffic, and collect what `use_fit` makes of its days and fit.
+    """Fit every site's `observed` log traffic, and return what `use_fit` makes of its days and fit.
 
-    Days on which `observed` is null are predicted but not learned from; a site needs one that is not.
+    Days without features are left out. Days on which `observed` is null are predicted but not learned
+    from, and a site with only such days gives nothing.
     """
+    featured_days = day_numbers(features)
+    matrix = np.column_stack([features[name] for name in _FEATURES])
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
     def fit(site: pa.Table) -> pa.Table:
+        day, own, featured = np.intersect1d(day_numbers(site), featured_days, True, return_indices=True)
+        site = site.take(own)
         if site["observed"].null_count == len(site):
             return nothing
-        site = site.sort_by("date")
-        matrix = np.column_stack([site[name] for name in _FEATURES])
-        return use_fit(site, fit_site(day_numbers(site), matrix, np.asarray(site["observed"]), max_changes))
+        return use_fit(site, fit_site(day, matrix[featured], np.asarray(site["observed"]), max_changes))
 
-    # Features are joined last, so that only narrow rows are shuffled and sorted.
-    return (
-        days.repartition("site_id")
-        .sortWithinPartitions("site_id")
-        .join(F.broadcast(features), "date")
-        .groupBy("site_id")
-        .applyInArrow(fit, schema)
-    )
+    return days.groupBy("site_id").applyInArrow(fit, schema)
 
 
 def day_numbers(site: pa.Table) -> np.ndarray:
@@ -144,11 +143,9 @@ def predict_daily_counts(
     daily: DataFrame, weather: DataFrame, calendar: DataFrame, year: int, min_training_days: int = 180
 ) -> DataFrame:
     """Predict each site's measured days of `year` from its earlier days, the calendar and the weather."""
-    features = date_features(weather, calendar).where(f"has_weather AND year(date) <= {year}")
-    days = (
-        daily.where("total > 0")
-        .join(F.broadcast(features), "date", "left_semi")
-        .selectExpr("site_id", "date", "total AS actual", f"if(year(date) < {year}, ln(total), NULL) AS observed")
+    features = date_features(weather, calendar).filter(pc.field("has_weather"))
+    days = daily.where(f"total > 0 AND year(date) <= {year}").selectExpr(
+        "site_id", "date", "total AS actual", f"if(year(date) < {year}, ln(total), NULL) AS observed"
     )
 
     def predict(site: pa.Table, fit: SiteFit) -> pa.Table:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyway.models.expected import date_features, fit_each_site, network_swing
+from tallyway.models.expected import date_features, day_numbers, fit_each_site, network_swing
 from tallyway.models.site_fit import MIN_CHANGE_DAYS, MIN_STEP, SiteFit
-from tallyway.session import checkpoint
+from tallyway.operators.calendars import attach_day_types
+from tallyway.session import checkpoint, run_together
 
 STUCK = "stuck"
 HALF_DEAD = "half_dead"
@@ -31,6 +33,14 @@ _MIN_SHARE = 0.1
 _FINDINGS = "site_id string, date date, total bigint, diagnosis string, first_date date, expected double"
 
 
+class _Episode(NamedTuple):
+    """Some rows of a site, and the log traffic that all its rows would have had without the cause."""
+
+    diagnosis: str
+    rows: np.ndarray
+    expected: np.ndarray
+
+
 def diagnose_counter_faults(daily: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per episode in which a counter left its normal behaviour.
 
@@ -45,12 +55,14 @@ def diagnose_counter_faults(daily: DataFrame, weather: DataFrame, calendar: Data
 
     `ratio` is the traffic counted from `first_date` to `last_date` over the traffic expected.
     """
-    features = checkpoint(date_features(weather, calendar))
-    measured = daily.where("total > 0").join(F.broadcast(features), "date", "left_semi")
+    measured = attach_day_types(daily.where("total > 0"), calendar)
     # A site learns from its healthy days, or from all if it never had one.
     healthy = F.col("symptom").isNull()
     learned_from = healthy | ~F.bool_or(healthy).over(Window.partitionBy("site_id"))
-    days = checkpoint(_mark_symptoms(measured).withColumn("observed", F.when(learned_from, F.ln("total"))))
+    marked = _mark_symptoms(measured).withColumn("observed", F.when(learned_from, F.ln("total")))
+    days, features = run_together(
+        daily.sparkSession, lambda: checkpoint(marked), lambda: date_features(weather, calendar)
+    )
 
     def first_look(site: pa.Table, fit: SiteFit) -> pa.Table:
         return site.select(["date", "observed"]).append_column("expected", [fit.expected])
@@ -116,42 +128,41 @@ def _findings(site: pa.Table, fit: SiteFit) -> pa.Table:
     days = site.select(["site_id", "date", "total"])
     swing = np.asarray(site["swing"])
 
-    def episode(rows: np.ndarray, diagnosis: pa.Array, first_date: pa.Array, expected: np.ndarray) -> pa.Table:
-        columns = [*days.take(rows).columns, diagnosis, first_date, np.exp((expected + swing)[rows])]
+    def labelled(rows: np.ndarray, diagnosis: pa.Array, since: pa.Array, expected: np.ndarray) -> pa.Table:
+        columns = [*days.take(rows).columns, diagnosis, since, np.exp((expected + swing)[rows])]
         return pa.table(columns, [*days.column_names, "diagnosis", "first_date", "expected"])
 
     marked = np.flatnonzero(site["symptom"].is_valid())
-    found = [episode(marked, site["symptom"].take(marked), site["since"].take(marked), fit.expected)]
-    outliers = _outliers(np.asarray(site["observed"]), fit)
-    for diagnosis, rows, expected in (*outliers, *_lasting_changes(np.asarray(site["share"]), fit)):
-        rows = np.setdiff1d(rows, marked)
-        labels = (pa.repeat(label, len(rows)) for label in (diagnosis, site["date"][rows[0]]))
-        found.append(episode(rows, *labels, expected))
+    found = [labelled(marked, site["symptom"].take(marked), site["since"].take(marked), fit.expected)]
+    for episode in (*_outliers(site, fit), *_lasting_changes(site, fit)):
+        rows = np.setdiff1d(episode.rows, marked)
+        labels = (pa.repeat(label, len(rows)) for label in (episode.diagnosis, site["date"][episode.rows[0]]))
+        found.append(labelled(rows, *labels, episode.expected))
     return pa.concat_tables(found)
 
 
-def _outliers(observed: np.ndarray, fit: SiteFit) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+def _outliers(site: pa.Table, fit: SiteFit) -> Iterator[_Episode]:
     """Runs of days far from the expected, with more leeway where the counts are small."""
     spread = np.sqrt(fit.noise**2 + np.exp(-fit.expected.clip(min=0)))
     limit = np.maximum(_OUTLIER_SIGMAS * spread, np.log(_OUTLIER_FACTOR))
     for diagnosis, sign in ((SPIKE, 1), (DROPOUT, -1)):
-        rows = np.flatnonzero(sign * (observed - fit.expected) > limit)
+        rows = np.flatnonzero(sign * (np.asarray(site["observed"]) - fit.expected) > limit)
         for run in filter(len, np.split(rows, np.flatnonzero(np.diff(rows) > 1) + 1)):
-            yield diagnosis, run, fit.expected
+            yield _Episode(diagnosis, run, fit.expected)
 
 
-def _lasting_changes(share: np.ndarray, fit: SiteFit) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+def _lasting_changes(site: pa.Table, fit: SiteFit) -> Iterator[_Episode]:
     """The stretch after each change, unless it is back at the site's normal level, as after a repair."""
-    level = sum(change.effect for change in fit.changes)
+    share = np.asarray(site["share"])
+    starts = np.searchsorted(day_numbers(site), [change.day for change in fit.changes])
     normal = 0.0
-    ends = [change.start for change in fit.changes[1:]] + [len(share)]
-    for (start, gradual, _), end in zip(fit.changes, ends):
-        moved = level[end - 1] - normal
+    for change, start, end in zip(fit.changes, starts, [*starts[1:], len(site)]):
+        moved = fit.level[end - 1] - normal
         if start == end or abs(moved) < MIN_STEP:
             continue
-        before, after = share[start - MIN_CHANGE_DAYS : start], share[start:end]
-        diagnosis = DRIFT if gradual else HALF_DEAD if _one_direction_fell(moved, before, after) else LEVEL_SHIFT
-        yield diagnosis, np.arange(start, end), fit.expected - level + normal
+        one_sided = _one_direction_fell(moved, share[start - MIN_CHANGE_DAYS : start], share[start:end])
+        diagnosis = DRIFT if change.gradual else HALF_DEAD if one_sided else LEVEL_SHIFT
+        yield _Episode(diagnosis, np.arange(start, end), fit.expected - fit.level + normal)
         if diagnosis == LEVEL_SHIFT:
             normal += moved
 

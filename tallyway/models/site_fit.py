@@ -15,50 +15,63 @@ MIN_STEP = 0.25
 MIN_RAMP = 0.4
 MIN_CHANGE_SIGMAS = 8.0
 
+_SPELL_LENGTHS = (40, 100, 250)
 _PENALTY = 0.1
 _CLIP_SIGMAS = 2.5
 _MIN_NOISE = 0.01
 
 
 class Change(NamedTuple):
-    """A lasting change from row `start` on: a step, or a ramp if `gradual`. `effect` is per row."""
+    """A lasting change from the day number `day` on: a step, or a ramp if `gradual`."""
 
-    start: int
+    day: int
     gradual: bool
-    effect: np.ndarray
 
 
 class SiteFit(NamedTuple):
-    """Expected log traffic per row, the changes that it includes, and the spread around it."""
+    """Per row the `expected` log traffic and the `level` that the `changes` add to it; and the noise."""
 
     expected: np.ndarray
+    level: np.ndarray
     changes: list[Change]
     noise: float
 
 
 def fit_site(day: np.ndarray, features: np.ndarray, observed: np.ndarray, max_changes: int = 3) -> SiteFit:
-    """Explain the `observed` log traffic on ascending `day` numbers. NaN marks a day only to be predicted.
+    """Explain `observed` log traffic on ascending `day` numbers. NaN marks a day only to be predicted.
 
-    Changes are added one at a time, each the step or ramp that explains most of what is left.
+    Changes are added greedily, and after each addition every one is placed anew given the others.
     """
-    known = np.flatnonzero(~np.isnan(observed))
-    design = np.column_stack([np.ones(len(day)), features - features[known].mean(axis=0)])
-    slopes, residuals, noise = _huber_ridge(design[known], observed[known])
-    found: list[tuple[int, bool]] = []
-    while len(found) < max_changes and len(known) > 2 * MIN_CHANGE_DAYS:
-        gain, place, gradual = _best_change(day[known], design[known], residuals)
-        start = known[place]
-        shape = (day - day[start]).clip(min=0) / (day[known[-1]] - day[start]) if gradual else day >= day[start]
+    known = ~np.isnan(observed)
+    known_days = day[known]
+    usual = np.column_stack([np.ones(len(day)), features - features[known].mean(axis=0)])
+
+    def design_with(changes: list[Change]) -> np.ndarray:
         # A ramp is not carried on beyond the last observed day.
-        extended = np.column_stack([design, np.minimum(shape, 1)])
-        trial = _huber_ridge(extended[known], observed[known])
-        if gain < (MIN_CHANGE_SIGMAS * trial[2]) ** 2 or abs(trial[0][-1]) < (MIN_RAMP if gradual else MIN_STEP):
+        shapes = (
+            np.interp(day, [start, known_days[-1]], [0, 1]) if gradual else day >= start
+            for start, gradual in changes
+        )
+        return np.column_stack([usual, *shapes])
+
+    def best_addition(changes: list[Change], spells: tuple[int, ...] = ()) -> tuple[float, list[Change]]:
+        design = design_with(changes)[known]
+        return _best_addition(known_days, design, _huber_ridge(design, observed[known])[1], spells)
+
+    changes: list[Change] = []
+    slopes, _, noise = _huber_ridge(usual[known], observed[known])
+    while len(changes) < max_changes and len(known_days) > 2 * MIN_CHANGE_DAYS:
+        gain, added = best_addition(changes, _SPELL_LENGTHS)
+        trial, _, trial_noise = _huber_ridge(design_with(changes + added)[known], observed[known])
+        large = abs(trial[-len(added) :]).min() >= (MIN_RAMP if added[0].gradual else MIN_STEP)
+        if not large or gain < (MIN_CHANGE_SIGMAS * trial_noise) ** 2:
             break
-        design, (slopes, residuals, noise) = extended, trial
-        found.append((start, gradual))
-    effects = (design * slopes).T[len(slopes) - len(found) :]
-    changes = sorted((Change(*change, effect) for change, effect in zip(found, effects)), key=lambda c: c.start)
-    return SiteFit(design @ slopes, changes, noise)
+        changes += added
+        for _ in range(2 * (len(changes) - 1)):
+            changes = changes[1:] + best_addition(changes[1:])[1]
+        slopes, _, noise = _huber_ridge(design_with(changes)[known], observed[known])
+    effects = design_with(changes) * slopes
+    return SiteFit(effects.sum(axis=1), effects[:, usual.shape[1] :].sum(axis=1), sorted(changes), noise)
 
 
 def _inverse_normal_matrix(design: np.ndarray) -> np.ndarray:
@@ -71,33 +84,39 @@ def _huber_ridge(design: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray,
     solver = _inverse_normal_matrix(design) @ design.T
     tamed = observed
     for _ in range(4):
-        slopes = solver @ tamed
-        fitted = design @ slopes
+        fitted = design @ (solver @ tamed)
         noise = max(1.4826 * np.median(np.abs(observed - fitted)), _MIN_NOISE)
         tamed = observed.clip(fitted - _CLIP_SIGMAS * noise, fitted + _CLIP_SIGMAS * noise)
     slopes = solver @ tamed
     return slopes, tamed - design @ slopes, noise
 
 
-def _best_change(day: np.ndarray, design: np.ndarray, residuals: np.ndarray) -> tuple[float, int, bool]:
-    """The greatest drop in squared error that one more step or ramp gives, where, and if by a ramp.
+def _best_addition(
+    day: np.ndarray, design: np.ndarray, residuals: np.ndarray, spells: tuple[int, ...]
+) -> tuple[float, list[Change]]:
+    """The greatest drop in squared error that a step, a ramp or a spell gives, and its changes.
 
-    Sums over the rows from each start onward score all starts at once, in linear time.
+    A spell is a step that is undone some rows later; neither half would stand out alone. Sums over
+    the rows from each start onward score all starts at once, in linear time.
     """
 
     def onward(values: np.ndarray) -> np.ndarray:
         return values[::-1].cumsum(axis=0)[::-1]
 
+    def best(products: np.ndarray, norms: np.ndarray, offsets: list[int], gradual: bool = False):
+        explained = products[:, 1:-1]
+        novelty = norms - np.einsum("ij,ij->i", explained @ inverse, explained)
+        gains = (products[:, 0] ** 2 / novelty.clip(min=1e-6))[MIN_CHANGE_DAYS:-MIN_CHANGE_DAYS]
+        start = gains.argmax() + MIN_CHANGE_DAYS
+        return gains.max(), [Change(day[start + offset], gradual) for offset in offsets]
+
+    inverse = _inverse_normal_matrix(design)
     time = (day - day[-1])[:, None] / 365
     columns = np.column_stack([residuals, design, time])
     by_step = onward(columns)
     by_ramp = onward(time * columns) - time * by_step
-    step_norm, ramp_norm = by_step[:, 1], by_ramp[:, -1] - time[:, 0] * by_ramp[:, 1]
-    inverse = _inverse_normal_matrix(design)
-    best = []
-    for gradual, products, norm in ((False, by_step, step_norm), (True, by_ramp, ramp_norm)):
-        explained = products[:, 1:-1]
-        novelty = norm - ((explained @ inverse) * explained).sum(axis=1)
-        gains = (products[:, 0] ** 2 / novelty.clip(min=1e-6))[MIN_CHANGE_DAYS:-MIN_CHANGE_DAYS]
-        best.append((gains.max(), gains.argmax() + MIN_CHANGE_DAYS, gradual))
-    return max(best)
+    return max(
+        best(by_step, by_step[:, 1], [0]),
+        best(by_ramp, by_ramp[:, -1] - time[:, 0] * by_ramp[:, 1], [0], gradual=True),
+        *(best(by_step[:-n] - by_step[n:], n, [0, n]) for n in spells if len(day) - n > 2 * MIN_CHANGE_DAYS),
+    )

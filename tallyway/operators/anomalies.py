@@ -30,16 +30,16 @@ def detect_shifted_series(
     The error of a shift is the mean absolute log ratio between the published values and the means
     counted that many months later. Years of the old day-type definition are not comparable.
     """
-    counted = monthly_adt(daily.where("total > 0"), calendar).select(
-        "site_id", "day_type", month_number().alias("counted_in"), F.expr("sum_total / n_days AS counted")
-    )
+    means = F.map_from_entries(F.collect_list(F.struct(month_number(), F.expr("sum_total / n_days"))))
+    counted = monthly_adt(daily.where("total > 0"), calendar).groupBy("site_id", "day_type").agg(means.alias("means"))
+    # With a series' means in one map, at most one per calendar month, shifts are tried after the join.
     errors = (
         values.where(f"year > {legacy_until} AND adt > 0")
+        .join(counted, ["site_id", "day_type"])
         .selectExpr("*", f"explode(sequence({-max_shift}, {max_shift})) AS shift")
-        .withColumn("counted_in", month_number() + F.col("shift"))
-        .join(counted, ["site_id", "day_type", "counted_in"])
+        .withColumn("counted", F.try_element_at("means", month_number() + F.col("shift")))
         .groupBy("site_id", "year", "shift")
-        .agg(F.count("*").alias("n_pairs"), F.expr("avg(abs(ln(adt / counted))) AS error"))
+        .agg(F.count("counted").alias("n_pairs"), F.expr("avg(abs(ln(adt / counted))) AS error"))
         .where(F.col("n_pairs") >= min_pairs)
     )
     key = ["site_id", "year"]

@@ -11,8 +11,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyway.functions.dates import month_number
+from tallyway.functions.day_types import DAY_TYPES, day_type_order
 from tallyway.functions.stats import relative_change
-from tallyway.operators.cleaning import MONTHLY_COLUMNS, MONTHLY_KEY
+from tallyway.operators.cleaning import MONTHLY_COLUMNS
 
 PREV_YEAR = "prev_year"
 COMPARISON_KEY = ("basis", "year", "month", "site_id", "day_type")
@@ -40,22 +42,32 @@ def merge_split_sites(
 
     Otherwise the traffic that moved to a new counter would read as a decline. Donors keep their own
     rows, and donors of donors are not followed.
+
+    A site's donations are added up per month and day type, however many donors it has, and then
+    folded into one map, which the calendar bounds. Joining that by site alone leaves the comparison
+    rows in the partitions where they are.
     """
+    slot = month_number() * len(DAY_TYPES) + day_type_order()
     donations = (
         counts.withColumnRenamed("site_id", "donor_id")
         .join(split_links(splits), "donor_id")
         .where("split_year <= year")
-        .groupBy(*MONTHLY_KEY, *by)
+        .groupBy("site_id", *by, slot.alias("slot"))
         .agg(
-            F.expr("sum(adt) FILTER (WHERE split_year = year) AS since_previous_year"),
-            F.expr(f"sum(adt) FILTER (WHERE split_year > {base_year}) AS since_base_year"),
+            F.expr("sum(adt) FILTER (WHERE split_year = year) AS since_previous"),
+            F.expr(f"sum(adt) FILTER (WHERE split_year > {base_year}) AS since_base"),
         )
+        .groupBy("site_id", *by)
+        .agg(F.expr("map_from_entries(collect_list((slot, (since_previous, since_base)))) AS donations"))
     )
-    donated = f"if(basis = '{PREV_YEAR}', since_previous_year, since_base_year)"
-    merged = comparison.join(donations, [*MONTHLY_KEY, *by], "left").withColumn(
-        "adt", F.expr(f"adt + coalesce({donated}, 0)")
+    donated = f"if(basis = '{PREV_YEAR}', donation.since_previous, donation.since_base)"
+    return (
+        comparison.join(donations, ["site_id", *by], "left")
+        .withColumn("donation", F.try_element_at("donations", slot))
+        .withColumn("adt", F.expr(f"adt + coalesce({donated}, 0)"))
+        .withColumn("change", relative_change("adt", "base_adt"))
+        .select(*comparison.columns)
     )
-    return _with_change(merged, by)
 
 
 def compare_both_bases(counts: DataFrame, base_year: int, by: Sequence[str] = ()) -> DataFrame:
@@ -106,14 +118,9 @@ def _adt_in(year: int, by: Sequence[str] = ()) -> Column:
 
 def _pair(counts: DataFrame, bases: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     labelled = ", ".join(f"'{basis}', adt_{basis}" for basis in bases)
-    paired = (
+    return (
         counts.withColumns({f"adt_{basis}": base_adt for basis, base_adt in bases.items()})
-        .selectExpr(*by, *MONTHLY_COLUMNS, f"stack({len(bases)}, {labelled}) AS (basis, base_adt)")
+        .selectExpr("*", f"stack({len(bases)}, {labelled}) AS (basis, base_adt)")
         .where("base_adt IS NOT NULL")
+        .select(*by, "basis", *MONTHLY_COLUMNS, "base_adt", relative_change("adt", "base_adt").alias("change"))
     )
-    return _with_change(paired, by)
-
-
-def _with_change(paired: DataFrame, by: Sequence[str]) -> DataFrame:
-    change = relative_change("adt", "base_adt").alias("change")
-    return paired.select(*by, "basis", *MONTHLY_COLUMNS, "base_adt", change)

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.functions.dates import days_in_month
-from tallyway.functions.day_types import REQUEST_CODES, code_of_request
-from tallyway.functions.text import is_json_number, last_line_after, parse_json, text_after
+from tallyway.functions.day_types import code_of_request
+from tallyway.functions.text import is_json_number, last_line_after, parse_json, position_of, text_after
 from tallyway.sources.schemas import COUNT_COLUMNS, WEATHER_COLUMNS
 
 OK = "ok"
@@ -113,7 +113,7 @@ def screen_monthly_pages(responses: DataFrame) -> DataFrame:
     months = _month_rows()
     labels = F.transform(months, lambda row: F.get(row, 0))
     bad = (
-        ~F.col("request_code").isin(*REQUEST_CODES)
+        code_of_request().isNull()
         | _has_text(header)
         | F.exists(years, lambda year: year.isNull() | ~year.between(1000, 9999) | (year % 1 != 0))
         | (F.size(F.array_except(labels, F.lit(list(MONTH_NAMES)))) > 0)
@@ -169,12 +169,11 @@ def attach_snow(days: DataFrame) -> DataFrame:
 
 def extract_monthly(screened: DataFrame) -> DataFrame:
     """One record per cell that stands in a month's row and under a year; zeros and nulls stay."""
-    month = F.array_position(F.lit(list(MONTH_NAMES)), F.get("cells", 0)).cast("int")
     return (
         screened.where("reason IS NULL")
         .withColumns({"header": F.get("matrix", 0), "day_code": code_of_request()})
         .withColumn("cells", F.explode(_month_rows()))
-        .withColumn("month", month)
+        .withColumn("month", position_of("cells[0]", MONTH_NAMES) + 1)
         .selectExpr("*", "posexplode(cells) AS (position, cell)")
         .where("position > 0 AND position < size(header)")
         .selectExpr(

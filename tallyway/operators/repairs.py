@@ -51,7 +51,8 @@ def monthly_counts(
     The result is partitioned by site, which serves all per-site levels, windows and comparisons
     that follow without another shuffle.
     """
-    return derive_workdays(harmonise_day_types(values, legacy_until).repartition("site_id"), day_counts, by)
+    harmonised = harmonise_day_types(values, legacy_until)
+    return derive_workdays(harmonised.repartition("site_id", *by), day_counts, by)
 
 
 def shift_site_months(values: DataFrame, shifts: DataFrame) -> DataFrame:

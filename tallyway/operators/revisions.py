@@ -2,44 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyway.operators.cleaning import DAILY_KEY, type_daily
 from tallyway.operators.versions import VERSION_ORDER
+from tallyway.session import checkpoint
 from tallyway.sources.schemas import COUNT_COLUMNS
 
-_SLICE_KEY = (*DAILY_KEY, "hour")
+_MAX_LISTED_SITES = 1000
+_SLICE_KEY = (*DAILY_KEY, "slice")
+_HISTORY = (*DAILY_KEY, "int(version) AS version", *COUNT_COLUMNS, "fetched_at AS valid_from", "valid_to")
 
 
-def count_revision_history(records: DataFrame) -> DataFrame:
+def count_revision_history(records: DataFrame, hot_records: int = 1_000_000) -> DataFrame:
     """One row per state of each site's day: `version`, the counts, `valid_from` and `valid_to`.
 
     A fetch starts a new state if its counts differ from those of the fetch before it.
 
-    A day may be fetched without limit, so its fetches are not gathered in one task. They are first
-    reduced to states within each hour of fetch time. Only the first and last state of each hour
-    then meet to be joined up and numbered; the states between take their number from the first.
+    All fetches matter here, and one day may have any number of them. So the days of sites with more
+    than `hot_records` records are worked through in slices; the others take a single shuffle.
     """
-    states = _states_within_hours(records)
-    is_edge = F.expr("place = 1 OR next_from IS NULL")
-    edges = _number_edges(states.where(is_edge))
-    first_versions = edges.where("place = 1").select(*_SLICE_KEY, "version")
-    between = (
-        states.where(~is_edge)
-        .join(first_versions, list(_SLICE_KEY))
-        .withColumns({"version": F.expr("version + place - 1"), "valid_to": F.col("next_from")})
-    )
-    # An hour's last state ends where the next edge that changes the counts begins.
-    later_first = Window.partitionBy(*DAILY_KEY).orderBy(F.desc("hour"), F.desc("place"))
-    ends = F.last("ends_at", ignorenulls=True).over(later_first.rowsBetween(Window.unboundedPreceding, 0))
-    columns = [*DAILY_KEY, "int(version) AS version", *COUNT_COLUMNS, "fetched_at AS valid_from", "valid_to"]
-    return (
-        edges.withColumn("valid_to", ends)
-        .where("is_new")
-        .selectExpr(*columns)
-        .unionByName(between.selectExpr(*columns))
-    )
+    sizes = records.groupBy("site_id").count().where(F.col("count") > hot_records)
+    hot_sites = [row.site_id for row in sizes.limit(_MAX_LISTED_SITES + 1).collect()]
+    is_hot = F.col("site_id").isin(hot_sites) if len(hot_sites) <= _MAX_LISTED_SITES else F.lit(True)
+    fetches = type_daily(records).select(*DAILY_KEY, *VERSION_ORDER, *COUNT_COLUMNS)
+    history = _states(fetches.where(~is_hot), DAILY_KEY).selectExpr(*_HISTORY)
+    return history.union(_sliced_history(fetches.where(is_hot))) if hot_sites else history
 
 
 def _differs_from_previous(order: WindowSpec) -> Column:
@@ -47,31 +38,48 @@ def _differs_from_previous(order: WindowSpec) -> Column:
     return ~counts.eqNullSafe(F.lag(counts).over(order))
 
 
-def _states_within_hours(records: DataFrame) -> DataFrame:
-    """The fetches that start a state within their hour, with their `place` and the `next_from`."""
-    hour = F.expr("timestampdiff(HOUR, TIMESTAMP_NTZ '1970-01-01 00:00:00', fetched_at)")
-    in_hour = Window.partitionBy(*_SLICE_KEY).orderBy(*VERSION_ORDER)
+def _states(fetches: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The fetches that start a state within their group, with its `version` and `valid_to` there."""
+    in_order = Window.partitionBy(*key).orderBy(*VERSION_ORDER)
     return (
-        type_daily(records)
-        .select(*DAILY_KEY, *VERSION_ORDER, *COUNT_COLUMNS)
-        .distinct()
-        .withColumn("hour", F.coalesce(hour, F.lit(0)))
-        .withColumn("is_new", _differs_from_previous(in_hour))
+        fetches.withColumn("is_new", _differs_from_previous(in_order))
         .where("is_new")
-        .withColumns({"place": F.row_number().over(in_hour), "next_from": F.lead("fetched_at").over(in_hour)})
+        .withColumns({"version": F.row_number().over(in_order), "valid_to": F.lead("fetched_at").over(in_order)})
+    )
+
+
+def _sliced_history(fetches: DataFrame) -> DataFrame:
+    """Find the states within equally large ranges of fetches, then mend the seams between the ranges.
+
+    Only the first and last state of each slice meet in one task. Those between take their number
+    from the first.
+    """
+    sliced = fetches.distinct().repartitionByRange(*DAILY_KEY, *VERSION_ORDER)
+    states = checkpoint(
+        _states(sliced.withColumn("slice", F.spark_partition_id()), _SLICE_KEY).withColumnRenamed("version", "place")
     )
+    is_edge = F.expr("place = 1 OR valid_to IS NULL")
+    edges = _mend_seams(states.where(is_edge))
+    between = (
+        states.where(~is_edge)
+        .join(edges.where("place = 1").select(*_SLICE_KEY, "version"), list(_SLICE_KEY))
+        .withColumn("version", F.expr("version + place - 1"))
+    )
+    return edges.where("n_started > 0").selectExpr(*_HISTORY).union(between.selectExpr(*_HISTORY))
+
 
+def _mend_seams(edges: DataFrame) -> DataFrame:
+    """Give edge states their `version` and `valid_to` within the whole day.
 
-def _number_edges(edges: DataFrame) -> DataFrame:
-    """Add each edge's `version`, whether it `is_new` across hours, and when it is known to `end_at`."""
-    in_day = Window.partitionBy(*DAILY_KEY).orderBy("hour", "place")
-    opens_hour = F.col("place") == 1
-    started = F.when(opens_hour, _differs_from_previous(in_day).cast("int")).otherwise(F.col("place") - 1)
-    next_start = F.lead(F.expr("if(started > 0, fetched_at, NULL)")).over(in_day)
-    return edges.withColumn("started", started).withColumns(
-        {
-            "is_new": F.col("started") > 0,
-            "version": F.sum("started").over(in_day),
-            "ends_at": F.coalesce("next_from", next_start),
-        }
+    `n_started` counts the states begun since the edge before; it is 0 for a slice's first state if
+    that only continues the last one of the slice before.
+    """
+    forward = Window.partitionBy(*DAILY_KEY).orderBy("slice", "place")
+    backward = Window.partitionBy(*DAILY_KEY).orderBy(F.desc("slice"), F.desc("place"))
+    place = F.col("place")
+    next_start = F.lead(F.expr("if(n_started > 0, fetched_at, NULL)")).over(forward)
+    return (
+        edges.withColumn("n_started", F.when(place > 1, place - 1).otherwise(_differs_from_previous(forward).cast("int")))
+        .withColumns({"version": F.sum("n_started").over(forward), "valid_to": F.coalesce("valid_to", next_start)})
+        .withColumn("valid_to", F.last("valid_to", ignorenulls=True).over(backward))
     )

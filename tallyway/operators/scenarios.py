@@ -24,14 +24,17 @@ def correction_impact(
 ) -> DataFrame:
     """The annual trend with no correction, with split sites merged, and with series shifted too."""
     by = ["variant"]
-    variants = values.selectExpr("*", "explode(array('none', 'splits')) AS variant").unionByName(
-        apply_shifts(values, shifts).withColumn("variant", F.lit("splits_and_shifts"))
+    listed = values.withColumn("variant", F.lit("splits"))
+    shifted = apply_shifts(values, shifts).withColumn("variant", F.lit("splits_and_shifts"))
+    counts = monthly_counts(listed.unionByName(shifted), day_counts, settings.legacy_until, by)
+    unmerged = compare_both_bases(counts, settings.base_year, by).withColumn("unmerged", F.col("change"))
+    # The uncorrected variant is what the rows of 'splits' showed before the merge.
+    variants = (
+        merge_split_sites(unmerged, counts, splits, settings.base_year, by)
+        .withColumn("variant", F.expr("explode(if(variant = 'splits', array('none', variant), array(variant)))"))
+        .withColumn("change", F.expr("if(variant = 'none', unmerged, change)"))
     )
-    counts = monthly_counts(variants, day_counts, settings.legacy_until, by)
-    unmerged = compare_both_bases(counts, settings.base_year, by)
-    # Donating 0 instead of filtering keeps both uses of `counts` on one shared shuffle.
-    donors = counts.withColumn("adt", F.expr("if(variant = 'none', 0, adt)"))
-    return _annual_trend(merge_split_sites(unmerged, donors, splits, settings.base_year, by), by)
+    return _annual_trend(variants, by)
 
 
 def trend_as_of(
