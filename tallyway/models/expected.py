@@ -1,4 +1,4 @@
-"""Each site's expected daily traffic, and what it is good for: filling outages and predicting a year.
+"""Each site's expected daily traffic, on which imputation, prediction and fault diagnosis build.
 
 Sites differ too much for one model: a commuter route empties on the warm Sunday that fills a leisure
 route. So Spark hands each site's days to a task, which fits that site's own response to the calendar,
@@ -21,7 +21,6 @@ from tallyway.functions.day_types import MON_FRI
 from tallyway.functions.stats import clamp
 from tallyway.models import weather as weather_model
 from tallyway.models.site_fit import SiteFit, fit_site
-from tallyway.session import checkpoint
 
 _SEASON = "2 * pi() * dayofyear(date) / 365.25"
 _CALENDAR_FEATURES = {
@@ -32,9 +31,13 @@ _CALENDAR_FEATURES = {
 }
 _FEATURES = (*weather_model.WEATHER_FEATURES, *_CALENDAR_FEATURES)
 
-_NEARBY_DAYS = 10
-# The most that one site's surprise, in log traffic, counts for in that of the network or of nearby days.
-_MAX_SURPRISE = 1.0
+# The most that one day's distance from the expected log traffic counts for when days are averaged.
+MAX_SURPRISE = 1.0
+
+# The swing is averaged as if this many more sites had seen nothing unusual.
+_SWING_PRIOR_SITES = 5
+# The log of about the largest count that the tables can hold.
+_MAX_LOG_TRAFFIC = 43
 
 
 def date_features(weather: DataFrame, calendar: DataFrame) -> pa.Table:
@@ -71,7 +74,7 @@ def fit_each_site(
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
     def fit(site: pa.Table) -> pa.Table:
-        day, own, featured = np.intersect1d(day_numbers(site), featured_days, True, return_indices=True)
+        day, own, featured = np.intersect1d(day_numbers(site), featured_days, assume_unique=True, return_indices=True)
         site = site.take(own)
         if site["observed"].null_count == len(site):
             return nothing
@@ -91,85 +94,12 @@ def network_swing(fitted: DataFrame) -> DataFrame:
     It stands for what the features miss, such as a strike or unrecorded weather, and is shrunk
     towards 0 where few sites speak for it.
     """
-    surprise = clamp(F.expr("observed - expected"), -_MAX_SURPRISE, _MAX_SURPRISE)
-    return fitted.groupBy("date").agg((F.zeroifnull(F.sum(surprise)) / (F.count(surprise) + 5)).alias("swing"))
-
-
-def impute_missing_days(
-    daily: DataFrame, weather: DataFrame, calendar: DataFrame, hide_one_in: int | None = 10
-) -> DataFrame:
-    """Estimate the days lost in outages ('gap'), and some hidden ones to show the error ('holdout').
-
-    An estimate combines the site's model, its level on the nearby days, and the network's swing on
-    the date. Hidden counts enter none of them. With `hide_one_in=None` nothing is hidden.
-    """
-    hidden = f"(dayofyear(date) + length(site_id)) % {hide_one_in} = 0" if hide_one_in else "false"
-    previous = F.lag("date").over(Window.partitionBy("site_id").orderBy("date"))
-    first, last = (calendar.agg(bound("date")).scalar() for bound in (F.min, F.max))
-    # Each measured day brings along the missing days before it, as far as they lie in the calendar.
-    span = {
-        "start": F.greatest(F.coalesce(F.date_add(previous, 1), "date"), first),
-        "stop": F.least("date", last),
-    }
-    days = (
-        daily.withColumns(span)
-        .where("start <= stop")
-        .selectExpr("site_id", "date AS measured", "total", "explode(sequence(start, stop)) AS date")
-        .where("date < measured OR total > 0")
-        .selectExpr(
-            "site_id",
-            "date",
-            f"CASE WHEN date < measured THEN 'gap' WHEN {hidden} THEN 'holdout' END AS kind",
-            "if(kind = 'holdout', total, NULL) AS actual",
-            "if(kind IS NULL, ln(total), NULL) AS observed",
-        )
-    )
-
-    def with_nearby_level(site: pa.Table, fit: SiteFit) -> pa.Table:
-        level = _nearby_mean(day_numbers(site), np.asarray(site["observed"]) - fit.expected)
-        return site.select(columns).append_column("expected", [fit.expected + level])
-
-    columns = days.columns
-    schema = f"{days.schema.toDDL()}, expected double"
-    fitted = checkpoint(fit_each_site(days, date_features(weather, calendar), with_nearby_level, schema))
-    return (
-        fitted.where("kind IS NOT NULL")
-        .join(F.broadcast(network_swing(fitted)), "date")
-        .select("site_id", "date", "kind", "actual", _traffic("expected + swing").alias("estimate"))
-    )
-
-
-def predict_daily_counts(
-    daily: DataFrame, weather: DataFrame, calendar: DataFrame, year: int, min_training_days: int = 180
-) -> DataFrame:
-    """Predict each site's measured days of `year` from its earlier days, the calendar and the weather."""
-    features = date_features(weather, calendar).filter(pc.field("has_weather"))
-    days = daily.where(f"total > 0 AND year(date) <= {year}").selectExpr(
-        "site_id", "date", "total AS actual", f"if(year(date) < {year}, ln(total), NULL) AS observed"
-    )
-
-    def predict(site: pa.Table, fit: SiteFit) -> pa.Table:
-        unseen = np.isnan(np.asarray(site["observed"]))
-        rows = site.select(["site_id", "date", "actual"]).append_column("expected", [fit.expected])
-        return rows.filter(unseen & (np.sum(~unseen) >= min_training_days))
-
-    fitted = fit_each_site(days, features, predict, "site_id string, date date, actual bigint, expected double")
-    return fitted.select("site_id", "date", "actual", _traffic("expected").alias("predicted"))
-
-
-def _traffic(log_traffic: str) -> Column:
-    """Back from log traffic, kept finite even if a freak reading throws the model far off."""
-    return F.expr(f"exp(least({log_traffic}, 43))")
-
-
-def _nearby_mean(day: np.ndarray, surprise: np.ndarray) -> np.ndarray:
-    """For each day, the shrunk mean surprise of the other days near it, the nearest counting most."""
-    weights = 0.8 ** np.abs(np.arange(-_NEARBY_DAYS, _NEARBY_DAYS + 1))
-    weights[_NEARBY_DAYS] = 0
-    place = day - day[0]
+    surprise = clamp(F.expr("observed - expected"), -MAX_SURPRISE, MAX_SURPRISE)
+    swing = F.zeroifnull(F.sum(surprise)) / (F.count(surprise) + _SWING_PRIOR_SITES)
+    # Rounding keeps the order of the sum from showing in the last digits.
+    return fitted.groupBy("date").agg(F.round(swing, 6).alias("swing"))
 
-    def nearby_sum(values: np.ndarray) -> np.ndarray:
-        return np.convolve(np.bincount(place, values), weights)[place + _NEARBY_DAYS]
 
-    usable = np.abs(surprise) <= _MAX_SURPRISE
-    return nearby_sum(np.where(usable, surprise, 0)) / (nearby_sum(usable) + 4)
+def from_log(log_traffic: str) -> Column:
+    """Traffic from an SQL expression for its log, finite even if a freak reading throws the model off."""
+    return F.expr(f"exp(least({log_traffic}, {_MAX_LOG_TRAFFIC}))")

@@ -1,22 +1,50 @@
-"""Next year's monthly traffic of every site."""
+"""Next year's traffic of every site, by day and by month."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.functions.stats import clamp
+from tallyway.models.expected import date_features, fit_each_site, from_log
+from tallyway.models.site_fit import SiteFit
 from tallyway.session import checkpoint
 
 _SERIES = ["site_id", "day_type"]
 
 # Each year counts this much of the one after it.
 _MEMORY = 0.8
+# A site's own season is averaged as if this many more recent years had followed the network's.
+_SEASON_PRIOR_YEARS = 0.3
+# How many months a year needs to show the season, and how many of the last ones set the level.
+_FULL_YEAR_MONTHS = 11
+_LEVEL_MONTHS = 9
 # Larger moves in log traffic come from splits and faults, and say nothing about growth or season.
 _MAX_GROWTH = 0.25
 _MAX_DEVIATION = 1.0
 
 
+def predict_daily_counts(
+    daily: DataFrame, weather: DataFrame, calendar: DataFrame, year: int, min_training_days: int = 180
+) -> DataFrame:
+    """Predict each site's measured days of `year` from its earlier days, the calendar and the weather."""
+    features = date_features(weather, calendar).filter(pc.field("has_weather"))
+    days = daily.where(f"total > 0 AND year(date) <= {year}").selectExpr(
+        "site_id", "date", "total AS actual", f"if(year(date) < {year}, ln(total), NULL) AS observed"
+    )
+
+    def predict(site: pa.Table, fit: SiteFit) -> pa.Table:
+        training = np.asarray(site["observed"].is_valid())
+        rows = site.select(["site_id", "date", "actual"]).append_column("expected", [fit.expected])
+        return rows.filter(~training & (training.sum() >= min_training_days))
+
+    fitted = fit_each_site(days, features, predict, "site_id string, date date, actual bigint, expected double")
+    return fitted.select("site_id", "date", "actual", from_log("expected").alias("predicted"))
+
+
 def forecast_monthly_adt(counts: DataFrame, year: int, min_months: int = 6) -> DataFrame:
     """Forecast the twelve months of `year` for each series with `min_months` in the year before.
 
@@ -28,46 +56,66 @@ def forecast_monthly_adt(counts: DataFrame, year: int, min_months: int = 6) -> D
     - the network's usual yearly growth.
     """
     positive = checkpoint(counts.where(f"adt > 0 AND year <= {year}"))
-    series_year = Window.partitionBy(*_SERIES, "year")
     history = (
         positive.where(F.col("year") < year)
         .repartition("site_id")
-        .withColumns({"value": F.ln("adt"), "weight": F.pow(F.lit(_MEMORY), year - 1 - F.col("year"))})
+        .selectExpr("*", "ln(adt) AS value", f"pow({_MEMORY}, {year - 1} - year) AS weight")
     )
-    season = (
-        history.withColumns({"n_months": F.count("*").over(series_year), "mean": F.avg("value").over(series_year)})
-        .where("n_months >= 11")
-        .groupBy("day_type", "month")
-        .agg(F.expr("avg(value - mean) AS season"))
+    season = _network_season(history)
+    adjusted = _with_season(history, season).withColumn("value", F.expr("value - season"))
+    own_season = _own_season(adjusted)
+    months = (
+        _levels(adjusted.where(F.col("year") == year - 1), own_season)
+        .where(F.col("n_months") >= min_months)
+        .selectExpr("*", f"{year} AS year", "explode(sequence(1, 12)) AS month")
+    )
+    actuals = positive.where(F.col("year") == year).withColumnRenamed("adt", "actual")
+    log_forecast = F.expr("level + season + zeroifnull(own_season)") + _usual_growth(adjusted).scalar()
+    return (
+        _with_season(months, season)
+        .join(own_season, ["site_id", "month"], "left")
+        .join(actuals, [*_SERIES, "year", "month"], "left")
+        # Rounding keeps the order of the sums from showing in the last digits.
+        .select(*_SERIES, "year", "month", "actual", F.exp(F.round(log_forecast, 6)).alias("forecast"))
     )
 
-    def with_season(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(season), ["day_type", "month"], "left").fillna(0.0, ["season"])
 
-    adjusted = (
-        with_season(history)
-        .withColumn("value", F.expr("value - season"))
-        .withColumn("year_level", F.avg("value").over(series_year))
+def _network_season(history: DataFrame) -> DataFrame:
+    """Per day type and month, at most 48 rows, the mean distance from the level of the series' year."""
+    series_year = Window.partitionBy(*_SERIES, "year")
+    return (
+        history.withColumns({"n_months": F.count("*").over(series_year), "level": F.avg("value").over(series_year)})
+        .where(F.col("n_months") >= _FULL_YEAR_MONTHS)
+        .groupBy("day_type", "month")
+        .agg(F.expr("avg(value - level) AS season"))
     )
-    deviation = clamp(F.expr("value - year_level"), -_MAX_DEVIATION, _MAX_DEVIATION)
-    own_season = adjusted.groupBy("site_id", "month").agg(
-        (F.sum(F.col("weight") * deviation) / (F.sum("weight") + 0.3)).alias("own_season")
+
+
+def _with_season(rows: DataFrame, season: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(season), ["day_type", "month"], "left").fillna(0.0, ["season"])
+
+
+def _own_season(adjusted: DataFrame) -> DataFrame:
+    """Per site and month, what remains of that distance once the network's season is taken out."""
+    level = F.avg("value").over(Window.partitionBy(*_SERIES, "year"))
+    return (
+        adjusted.withColumn("deviation", clamp(F.col("value") - level, -_MAX_DEVIATION, _MAX_DEVIATION))
+        .groupBy("site_id", "month")
+        .agg(F.expr(f"sum(weight * deviation) / (sum(weight) + {_SEASON_PRIOR_YEARS}) AS own_season"))
     )
-    levels = (
-        adjusted.where(F.col("year") == year - 1)
-        .withColumn("age", F.row_number().over(series_year.orderBy(F.desc("month"))))
+
+
+def _levels(last_year: DataFrame, own_season: DataFrame) -> DataFrame:
+    """Per series, its `n_months` in the last year and its `level` without either season."""
+    age = F.row_number().over(Window.partitionBy(*_SERIES).orderBy(F.desc("month")))
+    return (
+        last_year.withColumn("age", age)
         .join(own_season, ["site_id", "month"])
         .groupBy(*_SERIES)
-        .agg(F.count("*").alias("n_months"), F.expr("median(value - own_season) FILTER (WHERE age <= 9) AS level"))
-        .where(F.col("n_months") >= min_months)
-    )
-    actuals = positive.where(F.col("year") == year).withColumnRenamed("adt", "actual")
-    forecast = F.exp(F.expr("level + season + zeroifnull(own_season)") + _usual_growth(adjusted).scalar())
-    return (
-        with_season(levels.selectExpr("*", f"{year} AS year", "explode(sequence(1, 12)) AS month"))
-        .join(own_season, ["site_id", "month"], "left")
-        .join(actuals, [*_SERIES, "year", "month"], "left")
-        .select(*_SERIES, "year", "month", "actual", forecast.alias("forecast"))
+        .agg(
+            F.count("*").alias("n_months"),
+            F.expr(f"median(value - own_season) FILTER (WHERE age <= {_LEVEL_MONTHS}) AS level"),
+        )
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyway.functions.dates import month_number, split_month_number, year_and_month
 from tallyway.functions.day_types import WORKDAY
 from tallyway.operators.comparison import PREV_YEAR
-from tallyway.session import checkpoint
+from tallyway.session import broadcast_if_small, checkpoint
 
 # Volumes are matched in steps of about 1%, on a log scale.
 _STEPS_PER_LOG = 100
@@ -41,8 +41,8 @@ def propose_site_splits(
     of all drops to be splits.
 
     Drops are never paired with counters one by one. Counters are tallied by opening month and volume
-    step, which bounds the tally by the calendar, and each drop looks up the steps around its loss.
-    The counters of one step fit equally well; the tally counts all and names the first.
+    step, and each drop looks up the steps around its loss. The counters of one step fit equally well;
+    the tally counts all and names the first.
     """
     tally = (
         _new_counters(counts, daily, splits, min_months)
@@ -58,7 +58,7 @@ def propose_site_splits(
             f"explode(sequence(began - {_CHANCE_MONTHS}, began + {_CHANCE_MONTHS})) AS opened",
         )
         .selectExpr("*", "explode(sequence(int(ideal - 3 * blur), int(ideal + 3 * blur))) AS step")
-        .join(F.broadcast(tally), ["opened", "step"], "left")
+        .join(broadcast_if_small(tally), ["opened", "step"], "left")
         .selectExpr(
             "*",
             "exp(-pow((step - ideal) / blur, 2) / 2) AS volume_fit",

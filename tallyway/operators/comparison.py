@@ -19,6 +19,8 @@ from tallyway.operators.cleaning import MONTHLY_COLUMNS
 PREV_YEAR = "prev_year"
 COMPARISON_KEY = ("basis", "year", "month", "site_id", "day_type")
 
+_DONOR_SALTS = 256
+
 
 def base_year_of_row() -> Column:
     """The year that a comparison row is compared with."""
@@ -49,8 +51,7 @@ def merge_split_sites(
     """
     slot = month_number() * len(DAY_TYPES) + day_type_order()
     donations = (
-        counts.withColumnRenamed("site_id", "donor_id")
-        .join(split_links(splits), "donor_id")
+        _donors_values(counts, splits)
         .where("split_year <= year")
         .groupBy("site_id", *by, slot.alias("slot"))
         .agg(
@@ -102,6 +103,20 @@ def with_donors(sites: DataFrame, splits: DataFrame) -> DataFrame:
     return sites.union(splits.join(sites, "site_id", "left_semi").select("donor_id")).distinct()
 
 
+def _donors_values(counts: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each link with the monthly values of its donor.
+
+    A donor's values are first copied to the salts that its links use, mostly just one. So a donor
+    that is listed for very many sites is not multiplied out in a single task.
+    """
+    salt = F.expr(f"pmod(xxhash64(site_id), {_DONOR_SALTS}) AS salt")
+    return (
+        counts.withColumnRenamed("site_id", "donor_id")
+        .join(splits.select("donor_id", salt).distinct(), "donor_id")
+        .join(split_links(splits).select("*", salt), ["donor_id", "salt"])
+    )
+
+
 def _same_month(by: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("site_id", "month", "day_type", *by).orderBy("year")
 

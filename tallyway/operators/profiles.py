@@ -56,10 +56,12 @@ def holiday_effect(
         .selectExpr("date_add(feast, offset) AS date", "feast")
         .join(holidays, "date", "left_anti")
     )
-    roles = holidays.selectExpr("date", "date AS feast").unionByName(baselines)
+    roles = F.broadcast(holidays.selectExpr("date", "date AS feast").unionByName(baselines))
     return (
-        daily.where("total > 0")
-        .join(F.broadcast(roles), "date")
+        # Spark moves a semi-join ahead of the cleaning, which then skips the dates without a role.
+        daily.join(roles, "date", "left_semi")
+        .where("total > 0")
+        .join(roles, "date")
         .groupBy("site_id", "feast")
         .agg(F.expr("max(total) FILTER (WHERE date = feast) / avg(total) FILTER (WHERE date != feast) AS ratio"))
         .where("ratio IS NOT NULL")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.functions.dates import month_number, real_date
@@ -92,6 +92,32 @@ def site_register(sites: DataFrame, daily: DataFrame, values: DataFrame) -> Data
     )
 
 
+def suggest_site_ids(sites: DataFrame, records: DataFrame) -> DataFrame:
+    """For each unregistered id in `records`, its `n_records` and the registered id that it seems to mean.
+
+    Ids match if they are equal but for case, blanks and punctuation, or if a part between commas or
+    quotes is. `n_matches` counts the registered ids that do, and the longest match is `suggested_id`.
+    """
+    strays = (
+        records.groupBy("site_id").agg(F.count("*").alias("n_records")).join(sites, "site_id", "left_anti")
+    )
+    known = (
+        sites.groupBy(_plain_spelling(F.col("site_id")).alias("spelling"))
+        .agg(F.min("site_id").alias("known_id"), F.count("*").alias("n_known"))
+        .where("spelling != ''")
+    )
+    parts = F.array_append(F.split("site_id", '[,;"]'), F.col("site_id"))
+    return (
+        strays.withColumn("spelling", F.explode(F.array_distinct(F.transform(parts, _plain_spelling))))
+        .join(known, "spelling", "left")
+        .groupBy("site_id", "n_records")
+        .agg(
+            F.expr("min_by(known_id, (-length(spelling), known_id)) FILTER (WHERE n_known > 0) AS suggested_id"),
+            F.expr("coalesce(sum(n_known), 0) AS n_matches"),
+        )
+    )
+
+
 def counter_outages(daily: DataFrame) -> DataFrame:
     """Each run of missing dates between two measured days: `site_id, first_date, last_date, n_days`."""
     previous = F.lag("date").over(Window.partitionBy("site_id").orderBy("date"))
@@ -105,3 +131,7 @@ def counter_outages(daily: DataFrame) -> DataFrame:
         )
         .where("n_days > 0")
     )
+
+
+def _plain_spelling(site_id: Column) -> Column:
+    return F.regexp_replace(F.lower(site_id), r"[^\p{L}\p{N}]", "")

@@ -89,7 +89,7 @@ def expand_short_counts(daily: DataFrame, continuous_days: int = 270) -> DataFra
     """Estimate each site's average daily traffic for a whole year from the days that it counted.
 
     The sites with at least `continuous_days` in a year tell how busy each date was for its year.
-    Those factors are broadcast: one number per date, however many sites there are.
+    Those factors are broadcast: one number per date, so under four million even for all valid years.
     """
     days = daily.where("total > 0").selectExpr("site_id", "year(date) AS year", "date", "total")
     days = days.repartition("site_id", "year")

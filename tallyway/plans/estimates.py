@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyway.models import (
     bootstrap,
     clusters,
-    expected,
     faults,
     forecast,
+    imputation,
     neighbours,
     network_index,
     robust_trend,
@@ -67,7 +67,13 @@ def weather_adjusted_growth(spark: SparkSession, input_dir: str, settings: Setti
 def impute_missing_days(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimates for the days lost in outages, and for hidden days that show how good they are."""
     network = Network(spark, input_dir, settings)
-    return expected.impute_missing_days(network.daily_counts, network.weather, network.calendar)
+    return imputation.impute_missing_days(network.daily_counts, network.weather, network.calendar)
+
+
+def complete_daily_counts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each site's daily series without gaps, for yearly totals: counted days, and estimates for outages."""
+    network = Network(spark, input_dir, settings)
+    return imputation.complete_daily_counts(network.daily_counts, network.weather, network.calendar)
 
 
 def predict_daily_counts(
@@ -75,7 +81,7 @@ def predict_daily_counts(
 ) -> DataFrame:
     """Each site's days of `year` as predicted from earlier years, beside what was counted."""
     network = Network(spark, input_dir, settings)
-    return expected.predict_daily_counts(network.daily_counts, network.weather, network.calendar, year)
+    return forecast.predict_daily_counts(network.daily_counts, network.weather, network.calendar, year)
 
 
 def forecast_monthly_adt(

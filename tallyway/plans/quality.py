@@ -40,6 +40,14 @@ def site_register(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     return quality.site_register(network.input("sites"), network.daily_counts, network.monthly_values)
 
 
+def suggest_site_ids(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The mistyped site ids in the records, each with the registered site that it seems to mean."""
+    daily, monthly = (
+        read_input(spark, input_dir, name).select("site_id") for name in ("daily_records", "monthly_records")
+    )
+    return quality.suggest_site_ids(read_input(spark, input_dir, "sites"), daily.union(monthly))
+
+
 def counter_outages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every stretch of days on which a running counter delivered no measurement."""
     return quality.counter_outages(Network(spark, input_dir).daily_counts)

@@ -18,8 +18,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # A table that is partitioned by site joins on (site, year, month, ...) without another shuffle.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Streams remember every response id they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -63,6 +61,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Compute `rows`, and mark them for a broadcast join only if they turn out to be few."""
+    rows = checkpoint(rows)
+    return rows.hint("broadcast") if rows.count() <= max_rows else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several actions read them. Lost blocks are recomputed."""

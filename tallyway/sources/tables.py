@@ -20,13 +20,9 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
 
 
-def stream_input(
-    spark: SparkSession, input_dir: str, name: str, max_files_per_batch: int | None = None
-) -> DataFrame:
+def stream_input(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read the files of an input table as they arrive."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The default of seven days would skip a late file that kept its old modification time.
     reader = reader.option("maxFileAge", "36500d")
     # A file stream refuses the plain path of a single file; as a glob, it may match a file or a folder.

@@ -15,12 +15,12 @@ class Pace:
     """How a stream takes its input.
 
     Attributes:
-        files_per_batch: The most files in one batch; by default, all that have arrived.
+        files_per_batch: The most files in one batch. A backlog is worked off in several.
         interval: Keep running and look for files this often, such as '5 minutes'. By default the
             stream ends once it has consumed the available input.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     interval: str | None = None
 
 

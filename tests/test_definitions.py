@@ -68,6 +68,7 @@ DEFINED_UNDER_OWN_NAME = [
 
 DEFINITIONS = {query: query.__name__ for query in DEFINED_UNDER_OWN_NAME} | {
     quality.resolve_split_lineage: "split_lineage",
+    quality.suggest_site_ids: "site_id_corrections",
     ingest.ingest_daily_pages: "daily_page_records",
     ingest.ingest_monthly_pages: "monthly_page_records",
     ingest.reject_daily_pages: "rejected_daily_pages",

@@ -5,8 +5,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tallyway import Network
-from tallyway.models.expected import impute_missing_days, predict_daily_counts
-from tallyway.models.forecast import forecast_monthly_adt
+from tallyway.models.forecast import forecast_monthly_adt, predict_daily_counts
+from tallyway.models.imputation import impute_missing_days
 from tallyway.plans import estimates
 from tests.support import assert_same_rows, defined, to_pandas
 
@@ -77,6 +77,14 @@ def test_imputation_never_sees_hidden_totals(spark, hostile_dir):
     assert_same_rows(other, real)
 
 
+def test_the_complete_series_keeps_every_count_and_has_no_gap(spark, sample_dir):
+    result = to_pandas(estimates.complete_daily_counts(spark, sample_dir))
+    columns = ("site_id", "date", "total")
+    assert keys(result[~result.estimated], *columns) == keys(defined("daily_counts", sample_dir), *columns)
+    spans = result.groupby("site_id").date.agg(["min", "max", "size", "nunique"])
+    assert ((spans["max"] - spans["min"]).dt.days + 1 == spans["size"]).all() and spans["size"].equals(spans["nunique"])
+
+
 def test_prediction_covers_the_usable_days_of_trained_sites(spark, input_dir):
     _, targets = split_for_prediction(input_dir)
     result = to_pandas(estimates.predict_daily_counts(spark, input_dir))

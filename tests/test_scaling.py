@@ -18,11 +18,10 @@ from tests.support import assert_matches_sql, assert_same_rows, daily_record, wr
 
 @pytest.fixture(scope="module")
 def large(spark):
-    """A session that plans as it would for huge tables, without any of the library's tuning."""
+    """A session that plans as it would for huge tables."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "true")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     return session
 
@@ -58,9 +57,10 @@ def test_from_records_to_site_years_takes_one_scan_and_two_large_shuffles(large,
     plan = plan_of(monthly.annual_comparison(large, hostile_dir))
     assert plan.count("monthly_records.parquet") == 1
     of_all_values = ["site_id", "site_id, year, month, day_type"]
-    of_donors = ["site_id", "site_id, _groupingexpression", "donor_id", "site_id, donor_id"]
+    of_donors = ["site_id", "site_id, _groupingexpression", "donor_id, salt"]
+    of_links = ["donor_id", "donor_id, salt", "donor_id, salt", "site_id, donor_id"]
     # The remaining shuffles move only the calendar.
-    assert [keys for keys in shuffle_keys(plan) if "_id" in keys] == of_all_values + of_donors
+    assert [keys for keys in shuffle_keys(plan) if "_id" in keys] == of_all_values + of_donors + of_links
 
 
 def test_each_layer_of_a_response_is_parsed_once(large, hostile_dir, plan_of):
