@@ -1,10 +1,17 @@
-"""Moving fixed-length vectors between Arrow and NumPy."""
+"""Columns of fixed-length vectors, in Spark, Arrow and NumPy."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def mean_vector(n_axes: int) -> Column:
+    """Aggregate: the mean of the column `vector`."""
+    return F.array(*(F.expr(f"avg(vector[{axis}])") for axis in range(n_axes)))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -8,19 +8,31 @@ independent of how the input is partitioned.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.models.arrays import mean_vector
 from tallyway.session import checkpoint
 
 CORESET_SIZE = 512
 
 _RESTARTS = 40
 _MAX_PASSES = 100
+# The passes end once another cluster's mean is nearer for no more than this share of the sites.
 _MISPLACED_SHARE = 0.001
 
 
+class Grouping(NamedTuple):
+    """The sites with their `cluster`, and each cluster's mean and size."""
+
+    members: DataFrame
+    means: np.ndarray
+    sizes: list[int]
+
+
 def cluster_site_profiles(vectors: DataFrame, k: int = 4) -> DataFrame:
     """For each `site_id, vector`: its `cluster`, `cluster_size`, and `distance` to the cluster's mean.
 
@@ -28,55 +40,67 @@ def cluster_site_profiles(vectors: DataFrame, k: int = 4) -> DataFrame:
     distinct vector if that is fewer.
     """
     points = checkpoint(vectors)
-    first = points.first()
-    if first is None:
+    example = points.first()
+    if example is None:
         return points.selectExpr("site_id", "0 AS cluster", "0L AS cluster_size", "0D AS distance")
-    axes = range(len(first.vector))
-    mean = F.expr(f"array({', '.join(f'avg(vector[{axis}])' for axis in axes)}) AS mean")
-    variance = F.expr(" + ".join(f"var_pop(vector[{axis}])" for axis in axes))
-    centres = _best_start(*_coreset(points, *points.agg(mean, variance).first()), k)
+    grouping = refine_clusters(points, _best_start(*_coreset(points, len(example.vector)), k))
+    return grouping.members.select(
+        "site_id",
+        "cluster",
+        F.get(F.lit(grouping.sizes), "cluster").cast("bigint").alias("cluster_size"),
+        F.sqrt(F.get(_squared_distances(grouping.means), "cluster")).alias("distance"),
+    )
+
 
+def refine_clusters(points: DataFrame, centres: np.ndarray) -> Grouping:
+    """Lloyd's algorithm over all sites. A cluster that runs empty starts anew at the worst-placed site."""
     for _ in range(_MAX_PASSES):
-        members = points.withColumn("cell", _nearest_centre(centres))
-        summary = members.groupBy("cell").agg(mean, F.count("*").alias("size"), F.min("site_id").alias("first"))
-        cells = sorted(summary.collect(), key=lambda cell: cell["first"])
-        means = np.array([cell["mean"] for cell in cells])
-        cluster = F.array_position(F.lit([cell["cell"] for cell in cells]), F.col("cell")) - 1
-        members = members.withColumn("cluster", cluster.cast("int"))
-        if len(means) < len(centres):
-            farthest = points.agg(F.max(F.struct(F.array_min(_squared_distances(means)), "vector"))).first()[0]
-            means = np.vstack([means, *[farthest["vector"]] * (len(centres) - len(means))])
-        elif _misplaced_share(members, means) <= _MISPLACED_SHARE:
+        grouping = _assign(points, centres)
+        n_empty = len(centres) - len(grouping.means)
+        if not n_empty and _misplaced_share(grouping) <= _MISPLACED_SHARE:
             break
-        centres = means
+        centres = grouping.means
+        for _ in range(n_empty):
+            farthest = points.orderBy(F.array_min(_squared_distances(centres)).desc(), "site_id").first()
+            centres = np.vstack([centres, farthest.vector])
+    return grouping
 
-    return members.select(
-        "site_id",
-        "cluster",
-        F.get(F.lit([cell["size"] for cell in cells]), "cluster").cast("bigint").alias("cluster_size"),
-        F.sqrt(F.get(_squared_distances(means), "cluster")).alias("distance"),
+
+def _assign(points: DataFrame, centres: np.ndarray) -> Grouping:
+    members = points.withColumn("centre", _nearest_centre(centres))
+    summaries = members.groupBy("centre").agg(
+        mean_vector(centres.shape[1]).alias("mean"), F.count("*").alias("size"), F.min("site_id").alias("first_site")
+    )
+    clusters = sorted(summaries.collect(), key=lambda cluster: cluster.first_site)
+    number = F.array_position(F.lit([cluster.centre for cluster in clusters]), F.col("centre")) - 1
+    return Grouping(
+        members.withColumn("cluster", number.cast("int")),
+        np.array([cluster.mean for cluster in clusters]),
+        [cluster.size for cluster in clusters],
     )
 
 
+def _misplaced_share(grouping: Grouping) -> float:
+    misplaced = _nearest_centre(grouping.means) != F.col("cluster")
+    return grouping.members.agg(F.avg(misplaced.cast("int"))).first()[0]
+
+
 def _squared_distances(centres: np.ndarray) -> Column:
     """The squared distance from `vector` to each centre."""
-    literal = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres.tolist())
-    squares = "zip_with(vector, centre, (a, b) -> (a - b) * (a - b))"
-    return F.expr(f"transform(array({literal}), centre -> aggregate({squares}, 0D, (sum, x) -> sum + x))")
+    literals = ("array(" + ", ".join(f"{value!r}D" for value in centre) + ")" for centre in centres.tolist())
+    squared = "aggregate(zip_with(vector, centre, (a, b) -> a - b), 0D, (total, gap) -> total + gap * gap)"
+    return F.expr(f"transform(array({', '.join(literals)}), centre -> {squared})")
 
 
 def _nearest_centre(centres: np.ndarray) -> Column:
-    numbered = F.transform(_squared_distances(centres), lambda square, place: F.struct(square, place.alias("at")))
-    return F.array_min(numbered)["at"]
-
-
-def _misplaced_share(members: DataFrame, means: np.ndarray) -> float:
-    """The share of sites to which another cluster's mean is nearer than their own."""
-    return members.agg(F.avg((_nearest_centre(means) != F.col("cluster")).cast("int"))).first()[0]
+    numbered = F.transform(_squared_distances(centres), lambda square, place: F.struct(square, place.alias("place")))
+    return F.array_min(numbered)["place"]
 
 
-def _coreset(points: DataFrame, mean: list[float], variance: float) -> tuple[np.ndarray, np.ndarray]:
+def _coreset(points: DataFrame, n_axes: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct vectors and weights that stand for all sites; outlying ones are likelier to be drawn."""
+    total_variance = F.expr(" + ".join(f"var_pop(vector[{axis}])" for axis in range(n_axes)))
+    mean, variance = points.agg(mean_vector(n_axes), total_variance).first()
     remoteness = F.zeroifnull(F.try_divide(_squared_distances(np.array([mean]))[0], F.lit(variance)))
     uniform = (F.pmod(F.xxhash64("vector"), 2**52) + 1) / 2**52
     drawn = (

@@ -30,6 +30,7 @@ _OUTLIER_FACTOR = 2.5
 # A direction with less than this share of the traffic may be silent without being dead.
 _MIN_SHARE = 0.1
 
+_FIRST_LOOK = "date date, observed double, expected double"
 _FINDINGS = "site_id string, date date, total bigint, diagnosis string, first_date date, expected double"
 
 
@@ -63,12 +64,8 @@ def diagnose_counter_faults(daily: DataFrame, weather: DataFrame, calendar: Data
     days, features = run_together(
         daily.sparkSession, lambda: checkpoint(marked), lambda: date_features(weather, calendar)
     )
-
-    def first_look(site: pa.Table, fit: SiteFit) -> pa.Table:
-        return site.select(["date", "observed"]).append_column("expected", [fit.expected])
-
-    fitted = fit_each_site(days, features, first_look, "date date, observed double, expected double", max_changes=0)
-    levelled = days.join(F.broadcast(network_swing(fitted)), "date").withColumn("observed", F.expr("observed - swing"))
+    swing = network_swing(fit_each_site(days, features, _first_look, _FIRST_LOOK, max_changes=0))
+    levelled = days.join(F.broadcast(swing), "date").withColumn("observed", F.expr("observed - swing"))
     return (
         fit_each_site(levelled, features, _findings, _FINDINGS)
         .groupBy("site_id", "diagnosis", "first_date")
@@ -123,6 +120,10 @@ def _mark_symptoms(measured: DataFrame) -> DataFrame:
     )
 
 
+def _first_look(site: pa.Table, fit: SiteFit) -> pa.Table:
+    return site.select(["date", "observed"]).append_column("expected", [fit.expected])
+
+
 def _findings(site: pa.Table, fit: SiteFit) -> pa.Table:
     """The days of one site that belong to an episode. A day may belong to several."""
     days = site.select(["site_id", "date", "total"])

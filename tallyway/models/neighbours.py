@@ -14,10 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallyway.models.arrays import as_matrix, as_vectors
+from tallyway.models.arrays import as_matrix, as_vectors, mean_vector
 from tallyway.session import checkpoint
 
 # Bounds on what is collected and broadcast.
@@ -41,21 +41,24 @@ def similar_sites(vectors: DataFrame, k: int = 5, recall: float = 0.97, block_si
     centres = _place_cells(points, as_matrix(sample["vector"][:n_cells]), min_residents=2 * (k + 1))
     n_visits = _visits_needed(points, sample[-TRIAL_SITES:], centres, k, recall)
     routed = checkpoint(points.withColumn("cells", _nearest_cells(centres, n_visits)))
+    ranked = _first(_candidates(routed, k, block_size), k, per="site_id", order=["distance", "neighbour_id"])
+    return ranked.select("site_id", "rank", "neighbour_id", "distance")
+
 
+def _candidates(routed: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Each site's nearest residents in every one of its `cells`."""
     visitors = routed.selectExpr("site_id", "vector", "posexplode(cells) AS (visit, cell)")
     # Of sites with one and the same vector, the first k + 1 are all that any site can need.
     residents = _first(routed, k + 1, per="vector", order=["site_id"]).withColumn("cell", F.col("cells")[0])
-    splits = F.broadcast(
-        visitors.groupBy("cell").agg(
-            F.expr(f"1 + count_if(visit = 0) div {block_size} AS resident_parts"),
-            F.expr(f"1 + count(*) div {block_size} AS visitor_parts"),
-        )
+    parts_per_cell = visitors.groupBy("cell").agg(
+        F.expr(f"1 + count_if(visit = 0) div {block_size} AS resident_parts"),
+        F.expr(f"1 + count(*) div {block_size} AS visitor_parts"),
     )
 
-    def in_blocks(sites: DataFrame, own: str, other: str):
+    def in_blocks(sites: DataFrame, own: str, other: str) -> GroupedData:
         """Put each site in one part of its own side, and have it meet every part of the other."""
         return (
-            sites.join(splits, "cell")
+            sites.join(F.broadcast(parts_per_cell), "cell")
             .selectExpr(
                 f"site_id AS {own}_id",
                 f"vector AS {own}_vector",
@@ -66,16 +69,11 @@ def similar_sites(vectors: DataFrame, k: int = 5, recall: float = 0.97, block_si
             .groupBy("cell", "visitor_part", "resident_part")
         )
 
-    candidates = (
-        in_blocks(visitors, "visitor", "resident")
-        .cogroup(in_blocks(residents, "resident", "visitor"))
-        .applyInArrow(
-            lambda visiting, residing: _search(visiting, residing, k),
-            "site_id string, neighbour_id string, distance double",
-        )
+    blocks = in_blocks(visitors, "visitor", "resident").cogroup(in_blocks(residents, "resident", "visitor"))
+    return blocks.applyInArrow(
+        lambda visiting, residing: _search(visiting, residing, k),
+        "site_id string, neighbour_id string, distance double",
     )
-    ranked = _first(candidates, k, per="site_id", order=["distance", "neighbour_id"])
-    return ranked.select("site_id", "rank", "neighbour_id", "distance")
 
 
 def _first(rows: DataFrame, count: int, per: str, order: list[str]) -> DataFrame:
@@ -109,11 +107,11 @@ def _nearest_cells(centres: np.ndarray, count: int) -> Column:
 def _place_cells(points: DataFrame, seeds: np.ndarray, min_residents: int) -> np.ndarray:
     """Even out the cells with a k-means step, and dissolve those too small to supply neighbours."""
 
-    def by_cell(centres: np.ndarray):
+    def by_cell(centres: np.ndarray) -> GroupedData:
         return points.withColumn("cell", _nearest_cells(centres, 1)[0]).groupBy("cell")
 
-    mean = F.array(*(F.expr(f"avg(vector[{axis}])") for axis in range(seeds.shape[1])))
-    centres = np.array([centre for _, centre in sorted(by_cell(np.unique(seeds, axis=0)).agg(mean).collect())])
+    means = by_cell(np.unique(seeds, axis=0)).agg(mean_vector(seeds.shape[1])).collect()
+    centres = np.array([mean for _, mean in sorted(means)])
     large = sorted(cell for cell, size in by_cell(centres).count().collect() if size >= min_residents)
     return centres[large or [0]]
 

@@ -34,34 +34,29 @@ def huber_location(rows: DataFrame, key: Sequence[str], value: str, mads: float
     medians = checkpoint(exact_median(rows, key, value))
     distances = rows.join(F.broadcast(medians), key).selectExpr(*key, f"abs({value} - median) AS distance")
     limits = exact_median(distances, key, "distance").selectExpr(*key, f"{mads} * median AS k")
-    fixed = [*key, "n", "median", "k"]
     groups = checkpoint(
         medians.join(limits, key).selectExpr(
-            *fixed, "median AS location", "median - k AS low", "median + k AS high", "k = 0 AS settled"
+            "*", "median AS location", "median - k AS low", "median + k AS high", "k = 0 AS settled"
         )
     )
     while not (unsettled := groups.where("NOT settled")).isEmpty():
-        improved = (
-            rows.join(F.broadcast(unsettled), key)
-            .groupBy(*unsettled.columns)
-            .agg(
-                F.expr(f"sum(greatest(-k, least(k, {value} - location))) AS pull"),
-                F.expr(f"count_if(abs({value} - location) < k) AS unclipped"),
-            )
-            .selectExpr(
-                *fixed,
-                "if(pull > 0, location, low) AS new_low",
-                "if(pull < 0, location, high) AS new_high",
-                "location + pull / greatest(unclipped, 1) AS newton",
-                f"least(abs(newton - location), new_high - new_low) <= {_PRECISION} * (abs(median) + k) AS done",
-            )
-            .selectExpr(
-                *fixed,
-                "if(done OR newton > new_low AND newton < new_high, newton, (new_low + new_high) / 2) AS location",
-                "new_low AS low",
-                "new_high AS high",
-                "done AS settled",
-            )
-        )
-        groups = checkpoint(groups.where("settled").unionByName(improved))
+        groups = checkpoint(groups.where("settled").union(_improve(unsettled, rows, key, value)))
     return groups.select(*key, "n", "median", "location")
+
+
+def _improve(groups: DataFrame, rows: DataFrame, key: list[str], value: str) -> DataFrame:
+    """One pass: narrow each group's bracket `low` to `high`, and move its `location` within it."""
+    bracket = {"low": F.expr("if(pull > 0, location, low)"), "high": F.expr("if(pull < 0, location, high)")}
+    settled = f"least(abs(newton - location), high - low) <= {_PRECISION} * (abs(median) + k)"
+    return (
+        rows.join(F.broadcast(groups), key)
+        .groupBy(*groups.columns)
+        .agg(
+            F.expr(f"sum(greatest(-k, least(k, {value} - location))) AS pull"),
+            F.expr(f"count_if(abs({value} - location) < k) AS unclipped"),
+        )
+        .withColumns(bracket | {"newton": F.expr("location + pull / greatest(unclipped, 1)")})
+        .withColumn("settled", F.expr(settled))
+        .withColumn("location", F.expr("if(settled OR (newton > low AND newton < high), newton, (low + high) / 2)"))
+        .select(*groups.columns)
+    )

@@ -2,7 +2,8 @@
 
 When a site is split, its traffic drops for good and a new counter opens with about the traffic that
 was lost. Time and volume are all the evidence that the tables hold, so every proposal says how
-likely it is among the counters that fit as well. A person should confirm it on a map.
+likely it is among the counters that fit as well. A person should confirm it on a map. A loss that
+two unlisted counters share is reported, but neither of them fits it.
 """
 
 from __future__ import annotations
@@ -21,6 +22,12 @@ _STEPS_PER_LOG = 100
 _GROWTH_SPREAD = 0.06
 # Counters that opened up to this many months off show how often one fits by mere chance.
 _CHANCE_MONTHS = 6
+# How often a drop is dated to the very month of its split; otherwise it is one month off.
+_SAME_MONTH = 0.7
+# Greater changes in log traffic are left out of the network's usual growth.
+_MAX_USUAL_GROWTH = 0.3
+# A drop is lasting if at least this share of the following months is low.
+_LOW_SHARE = 0.8
 
 
 def propose_site_splits(
@@ -44,14 +51,33 @@ def propose_site_splits(
     step, and each drop looks up the steps around its loss. The counters of one step fit equally well;
     the tally counts all and names the first.
     """
-    tally = (
-        _new_counters(counts, daily, splits, min_months)
-        .groupBy("opened", F.expr(f"int(round({_STEPS_PER_LOG} * ln(donor_adt))) AS step"))
-        .agg(F.count("*").alias("counters"), F.expr("min(struct(donor_id, donor_adt)) AS first"))
+    counters = _new_counters(counts, daily, splits, min_months)
+    matches = _look_up(_lasting_drops(comparison, min_drop, min_months), counters)
+    drop = Window.partitionBy("site_id", "began")
+    elsewhen = F.expr("sum(if(time_fit IS NULL, volume_fit * zeroifnull(counters), 0))").over(drop)
+    by_chance = (elsewhen + 1) / (2 * _CHANCE_MONTHS - 2)
+    split_at = split_month_number(F.expr("if(fit > 0, opened, began)"))
+    return matches.select(
+        "site_id",
+        "donor.donor_id",
+        *(part.alias(f"split_{name}") for name, part in split_at.items()),
+        F.row_number().over(drop.orderBy(F.desc("fit"), "donor")).alias("rank"),
+        "drop_factor",
+        "lost_adt",
+        "donor.donor_adt",
+        F.expr("sum(if(fit > 0, counters, 0))").over(drop).alias("n_candidates"),
+        (F.col("fit") / (F.expr("sum(fit * counters)").over(drop) + by_chance)).alias("probability"),
+    ).where(f"rank = 1 OR (rank <= {shortlist} AND donor_id IS NOT NULL)")
+
+
+def _look_up(drops: DataFrame, counters: DataFrame) -> DataFrame:
+    """For each drop, a row per nearby month and volume step: its `counters` and how well they `fit`."""
+    step = F.expr(f"int(round({_STEPS_PER_LOG} * ln(donor_adt))) AS step")
+    tally = counters.groupBy("opened", step).agg(
+        F.count("*").alias("counters"), F.min(F.struct("donor_id", "donor_adt")).alias("first")
     )
-    matches = (
-        _lasting_drops(comparison, min_drop, min_months)
-        .selectExpr(
+    return (
+        drops.selectExpr(
             "*",
             f"{_STEPS_PER_LOG} * ln(lost_adt) AS ideal",
             f"{_STEPS_PER_LOG * _GROWTH_SPREAD} / (1 - drop_factor) AS blur",
@@ -62,26 +88,11 @@ def propose_site_splits(
         .selectExpr(
             "*",
             "exp(-pow((step - ideal) / blur, 2) / 2) AS volume_fit",
-            "CASE abs(opened - began) WHEN 0 THEN 0.7D WHEN 1 THEN 0.15D END AS time_fit",
+            f"CASE abs(opened - began) WHEN 0 THEN {_SAME_MONTH} WHEN 1 THEN (1 - {_SAME_MONTH}) / 2 END AS time_fit",
             "if(counters > 0, volume_fit * time_fit, NULL) AS fit",
             "if(fit > 0, first, NULL) AS donor",
         )
     )
-    drop = Window.partitionBy("site_id", "began")
-    elsewhen = F.expr("sum(if(time_fit IS NULL, volume_fit * zeroifnull(counters), 0))").over(drop)
-    by_chance = (elsewhen + 1) / (2 * _CHANCE_MONTHS - 2)
-    split_at = split_month_number(F.expr("if(fit > 0, opened, began)"))
-    return matches.select(
-        "site_id",
-        "donor.donor_id",
-        *(part.alias(f"split_{name}") for name, part in split_at.items()),
-        F.row_number().over(drop.orderBy(F.desc("fit"), "donor")).alias("rank"),
-        "drop_factor",
-        "lost_adt",
-        "donor.donor_adt",
-        F.expr("sum(if(fit > 0, counters, 0))").over(drop).alias("n_candidates"),
-        (F.col("fit") / (F.expr("sum(fit * counters)").over(drop) + by_chance)).alias("probability"),
-    ).where(f"rank = 1 OR rank <= {shortlist} AND donor_id IS NOT NULL")
 
 
 def _lasting_drops(comparison: DataFrame, min_drop: float, min_months: int) -> DataFrame:
@@ -89,16 +100,14 @@ def _lasting_drops(comparison: DataFrame, min_drop: float, min_months: int) -> D
 
     A step down depresses the twelve comparisons that follow it, so it `began` where their sum is lowest.
     """
-    months = checkpoint(
-        comparison.where(f"basis = '{PREV_YEAR}' AND day_type = '{WORKDAY}' AND adt > 0 AND base_adt > 0").select(
-            "site_id", month_number().alias("began"), "adt", F.expr("ln(adt / base_adt) AS growth")
-        )
-    )
-    network = months.groupBy("began").agg(F.expr("zeroifnull(avg(growth) FILTER (WHERE abs(growth) < 0.3)) AS usual"))
+    pairs = comparison.where(f"basis = '{PREV_YEAR}' AND day_type = '{WORKDAY}' AND adt > 0 AND base_adt > 0")
+    growth = F.log1p("change").alias("growth")
+    months = checkpoint(pairs.select("site_id", month_number().alias("began"), "adt", growth))
+    usual = F.expr(f"zeroifnull(avg(growth) FILTER (WHERE abs(growth) < {_MAX_USUAL_GROWTH})) AS usual")
     in_time = Window.partitionBy("site_id").orderBy("began")
     next_year = in_time.rangeBetween(0, 11)
     return (
-        months.join(F.broadcast(network), "began")
+        months.join(F.broadcast(months.groupBy("began").agg(usual)), "began")
         .selectExpr("*", "growth - usual AS own", f"own < ln(1 - {min_drop} / 2) AS depressed")
         .withColumns(
             {
@@ -109,7 +118,7 @@ def _lasting_drops(comparison: DataFrame, min_drop: float, min_months: int) -> D
             }
         )
         .withColumn("steepest", F.min_by("began", "fall").over(in_time.rangeBetween(-11, 11)))
-        .where(f"began = steepest AND n_months >= {min_months} AND n_depressed >= 0.8 * n_months")
+        .where(f"began = steepest AND n_months >= {min_months} AND n_depressed >= {_LOW_SHARE} * n_months")
         .selectExpr(
             "site_id",
             "began",

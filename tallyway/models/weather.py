@@ -5,7 +5,7 @@ Both reduce the days to sums of products inside the JVM. Only those sums reach t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -50,45 +50,51 @@ def weather_adjusted_growth(
 ) -> DataFrame:
     """Each year's traffic index, 100 in `base_year`, before and after allowing for the weather.
 
-    Every site has an intercept of its own, which is the same as centring each site's days. The
-    centred sums of products are those over all days minus those of the site totals. And as features
-    depend on the date alone, the former follow from the date totals. So one aggregation by site and
-    by date gives all that both fits need.
+    The model has an intercept for each site, an effect for each year, and shared coefficients.
     """
     dates = checkpoint(_date_features(weather, calendar))
     years = sorted(row[0] for row in dates.select(F.year("date")).distinct().collect())
-    year_terms = {year: f"in_{year}" for year in years}
-    dates = dates.withColumns({term: F.expr(f"double(year(date) = {year})") for year, term in year_terms.items()})
-    variables = [*year_terms.values(), *FEATURES, "log_total"]
-    totals = (
-        _usable_days(daily, dates)
-        .groupingSets([["site_id"], ["date"]], "site_id", "date")
-        .agg(F.count("*").alias("n_days"), *(F.sum(name).alias(name) for name in variables))
-        .withColumn("weight", F.expr("if(date IS NULL, -1, 1) / n_days"))
-    )
-    products, *n_site_days = totals.agg(
-        _product_sums(variables, "weight"),
-        *(F.expr(f"sum(if(year(date) = {year}, n_days, 0))") for year in years),
-    ).first()
-    scatter = np.array(products, float).reshape(len(variables), -1)
-    counted = {year: n_days for year, n_days in zip(years, n_site_days) if n_days}
-
-    def year_index(features: Sequence[str]) -> list[float]:
-        terms = [term for year, term in year_terms.items() if year != base_year] + list(features)
+    dates = dates.selectExpr("*", *(f"double(year(date) = {year}) AS in_{year}" for year in years))
+    year_terms = [f"in_{year}" for year in years if year != base_year]
+    variables = [*year_terms, *FEATURES, "log_total"]
+    scatter, n_site_days = _within_site_scatter(_usable_days(daily, dates), variables, years)
+
+    def year_index(features: Iterable[str]) -> pa.Array:
+        terms = [*year_terms, *features]
         used = [variables.index(term) for term in terms]
         system = scatter[np.ix_(used, used)] + PENALTY * np.eye(len(used))
-        effects = dict(zip(terms, np.linalg.solve(system, scatter[used, -1]))) if counted else {}
-        return [100 * np.exp(effects.get(year_terms[year], 0.0)) for year in counted]
+        effects = dict(zip(terms, np.linalg.solve(system, scatter[used, -1])))
+        return pa.array([100 * np.exp(effects.get(f"in_{year}", 0.0)) for year in n_site_days], pa.float64())
 
     result = {
-        "year": pa.array(list(counted), pa.int32()),
-        "n_site_days": pa.array(list(counted.values()), pa.int64()),
-        "raw_index": pa.array(year_index(list(DAY_TYPE_FEATURES)), pa.float64()),
-        "adjusted_index": pa.array(year_index(list(FEATURES)), pa.float64()),
+        "year": pa.array(list(n_site_days), pa.int32()),
+        "n_site_days": pa.array(list(n_site_days.values()), pa.int64()),
+        "raw_index": year_index(DAY_TYPE_FEATURES),
+        "adjusted_index": year_index(FEATURES),
     }
     return daily.sparkSession.createDataFrame(pa.table(result))
 
 
+def _within_site_scatter(
+    days: DataFrame, variables: Sequence[str], years: Sequence[int]
+) -> tuple[np.ndarray, dict[int, int]]:
+    """The sums of products of the features and the target, each centred per site; and the days per year.
+
+    Centring stands in for the sites' intercepts. The centred sums are those over all days minus those
+    of the site totals, and as features depend on the date alone, the former follow from the date
+    totals. So a single aggregation, by site and by date, is all it takes.
+    """
+    totals = (
+        days.groupingSets([["site_id"], ["date"]], "site_id", "date")
+        .agg(F.count("*").alias("n_days"), *(F.sum(name).alias(name) for name in variables))
+        .withColumn("weight", F.expr("if(date IS NULL, -1, 1) / n_days"))
+    )
+    per_year = (F.expr(f"sum(if(year(date) = {year}, n_days, 0))") for year in years)
+    products, *n_days = totals.agg(_product_sums(variables, "weight"), *per_year).first()
+    scatter = np.array([product or 0.0 for product in products]).reshape(len(variables), -1)
+    return scatter, {year: n for year, n in zip(years, n_days) if n}
+
+
 def _date_features(weather: DataFrame, calendar: DataFrame) -> DataFrame:
     features = (f"{value} AS {name}" for name, value in FEATURES.items())
     return calendar.join(weather.where(HAS_WEATHER), "date").selectExpr("date", *features)

@@ -31,6 +31,11 @@ def type_daily(records: DataFrame) -> DataFrame:
     )
 
 
+def records_on(records: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """The daily records of some calendar dates. Choosing them before cleaning spares the rest its shuffle."""
+    return records.join(F.broadcast(calendar_dates.select("date")), real_date() == F.col("date"), "left_semi")
+
+
 def newest_days(records: DataFrame) -> DataFrame:
     """The newest record of each site and date, measured or not."""
     return newest(type_daily(records), DAILY_KEY)

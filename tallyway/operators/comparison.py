@@ -47,7 +47,7 @@ def merge_split_sites(
 
     A site's donations are added up per month and day type, however many donors it has, and then
     folded into one map, which the calendar bounds. Joining that by site alone leaves the comparison
-    rows in the partitions where they are.
+    rows in the partitions, and in the order, that they already have.
     """
     slot = month_number() * len(DAY_TYPES) + day_type_order()
     donations = (
@@ -63,7 +63,7 @@ def merge_split_sites(
     )
     donated = f"if(basis = '{PREV_YEAR}', donation.since_previous, donation.since_base)"
     return (
-        comparison.join(donations, ["site_id", *by], "left")
+        comparison.join(donations.hint("merge"), ["site_id", *by], "left")
         .withColumn("donation", F.try_element_at("donations", slot))
         .withColumn("adt", F.expr(f"adt + coalesce({donated}, 0)"))
         .withColumn("change", relative_change("adt", "base_adt"))

@@ -42,33 +42,36 @@ def profile_vectors(profile: DataFrame) -> DataFrame:
     )
 
 
-def holiday_effect(
-    daily: DataFrame, listing: DataFrame, baseline_offsets: Sequence[int] = (-14, -7, 7, 14)
-) -> DataFrame:
-    """Per holiday, the sites' mean change against the ordinary days at the given offsets.
+def holiday_roles(listing: DataFrame, baseline_offsets: Sequence[int] = (-14, -7, 7, 14)) -> DataFrame:
+    """The dates that matter for each holiday: its own, and the ordinary days at the given offsets.
 
-    Each date's role, as a holiday or as a baseline for one, is settled on the calendar alone. The
-    counts are then read once, with no join to themselves.
+    One row per `date` and `holiday_date`, with the latter's `holiday` and `weekday`.
     """
-    holidays = listing.where("holiday IS NOT NULL")
+    holidays = listing.where("holiday IS NOT NULL").withColumn("holiday_date", F.col("date"))
     baselines = (
-        holidays.select(F.col("date").alias("feast"), F.explode(F.lit(list(baseline_offsets))).alias("offset"))
-        .selectExpr("date_add(feast, offset) AS date", "feast")
-        .join(holidays, "date", "left_anti")
+        holidays.withColumn("offset", F.explode(F.lit(list(baseline_offsets))))
+        .withColumn("date", F.date_add("date", "offset"))
+        .join(holidays.select("date"), "date", "left_anti")
     )
-    roles = F.broadcast(holidays.selectExpr("date", "date AS feast").unionByName(baselines))
+    return holidays.unionByName(baselines.drop("offset"))
+
+
+def holiday_effect(daily: DataFrame, roles: DataFrame) -> DataFrame:
+    """Per holiday, the sites' mean change against its baseline days.
+
+    As `holiday_roles` come from the calendar alone, the counts need no join to themselves.
+    """
+    holiday = ["holiday_date", "holiday", "weekday"]
+    ratio = "max(total) FILTER (WHERE date = holiday_date) / avg(total) FILTER (WHERE date != holiday_date)"
     return (
-        # Spark moves a semi-join ahead of the cleaning, which then skips the dates without a role.
-        daily.join(roles, "date", "left_semi")
-        .where("total > 0")
-        .join(roles, "date")
-        .groupBy("site_id", "feast")
-        .agg(F.expr("max(total) FILTER (WHERE date = feast) / avg(total) FILTER (WHERE date != feast) AS ratio"))
+        daily.where("total > 0")
+        .join(F.broadcast(roles), "date")
+        .groupBy("site_id", *holiday)
+        .agg(F.expr(f"{ratio} AS ratio"))
         .where("ratio IS NOT NULL")
-        .groupBy(F.col("feast").alias("date"))
+        .groupBy(*holiday)
         .agg(F.count("*").alias("n_sites"), F.expr("100 * avg(ratio - 1) AS effect_pct"))
-        .join(F.broadcast(holidays), "date")
-        .select("date", "holiday", "weekday", "n_sites", "effect_pct")
+        .withColumnRenamed("holiday_date", "date")
     )
 
 

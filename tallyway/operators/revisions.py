@@ -55,9 +55,8 @@ def _sliced_history(fetches: DataFrame) -> DataFrame:
     from the first.
     """
     sliced = fetches.distinct().repartitionByRange(*DAILY_KEY, *VERSION_ORDER)
-    states = checkpoint(
-        _states(sliced.withColumn("slice", F.spark_partition_id()), _SLICE_KEY).withColumnRenamed("version", "place")
-    )
+    states = _states(sliced.withColumn("slice", F.spark_partition_id()), _SLICE_KEY)
+    states = checkpoint(states.withColumnRenamed("version", "place"))
     is_edge = F.expr("place = 1 OR valid_to IS NULL")
     edges = _mend_seams(states.where(is_edge))
     between = (
@@ -76,10 +75,10 @@ def _mend_seams(edges: DataFrame) -> DataFrame:
     """
     forward = Window.partitionBy(*DAILY_KEY).orderBy("slice", "place")
     backward = Window.partitionBy(*DAILY_KEY).orderBy(F.desc("slice"), F.desc("place"))
-    place = F.col("place")
+    n_started = F.when(F.col("place") > 1, F.col("place") - 1).otherwise(_differs_from_previous(forward).cast("int"))
     next_start = F.lead(F.expr("if(n_started > 0, fetched_at, NULL)")).over(forward)
     return (
-        edges.withColumn("n_started", F.when(place > 1, place - 1).otherwise(_differs_from_previous(forward).cast("int")))
+        edges.withColumn("n_started", n_started)
         .withColumns({"version": F.sum("n_started").over(forward), "valid_to": F.coalesce("valid_to", next_start)})
         .withColumn("valid_to", F.last("valid_to", ignorenulls=True).over(backward))
     )

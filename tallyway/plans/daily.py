@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.network import Network
-from tallyway.operators import calendars, profiles, reports, series, sketches, weather
+from tallyway.operators import calendars, cleaning, profiles, reports, series, sketches, weather
 from tallyway.settings import DEFAULTS, Settings
 from tallyway.sources.tables import read_input
 
@@ -42,8 +42,9 @@ def weather_response(spark: SparkSession, input_dir: str, settings: Settings = D
 def holiday_effect(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much each holiday changes traffic against the same weekday of the surrounding weeks."""
     network = Network(spark, input_dir, settings)
-    listing = calendars.calendar_listing(network.dates, network.holidays)
-    return profiles.holiday_effect(network.daily_counts, listing)
+    roles = profiles.holiday_roles(calendars.calendar_listing(network.dates, network.holidays))
+    records = cleaning.records_on(network.input("daily_records"), roles)
+    return profiles.holiday_effect(cleaning.daily_counts(records), roles)
 
 
 def site_traffic_profile(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

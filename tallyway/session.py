@@ -18,6 +18,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Records compress very well, so even a few megabytes of them are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Most queries begin with the same cleaning stages; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every expression triples the time it takes to build one.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every response id they have seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

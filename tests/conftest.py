@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tallyway import Network, build_session
+from tallyway.jobs.database import build_traffic_database
 from tallyway.sources.holidays import austrian_holidays
 from tallyway.sources.schemas import SCHEMAS
 from tests.hostile import write_hostile_inputs
@@ -26,7 +28,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.log.level": "ERROR",
         },
     )
@@ -62,3 +63,24 @@ def table(spark):
 def austria(spark) -> Network:
     """A network of which only the calendar is used, with Austria's public holidays."""
     return Network(spark, "", holiday_rules=austrian_holidays(spark))
+
+
+@pytest.fixture(scope="module")
+def run_ahead(spark, request):
+    """Starts every `query` that the module's selected tests name, and gives their results as futures.
+
+    On small inputs a query mostly waits for its own planning, so several at once finish much sooner.
+    """
+    calls = [getattr(item, "callspec", None) for item in request.session.items if item.module is request.module]
+    queries = dict.fromkeys(call.params["query"] for call in calls if call and "query" in call.params)
+
+    def run(query, input_dir: str):
+        # The names of the database's views are shared by the whole session.
+        return query(spark.newSession() if query is build_traffic_database else spark, input_dir).toArrow()
+
+    def start(input_dir: str) -> dict[object, Future]:
+        return {query: pool.submit(run, query, input_dir) for query in queries}
+
+    with ThreadPoolExecutor(5) as pool:
+        yield start
+        pool.shutdown(cancel_futures=True)

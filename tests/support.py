@@ -77,9 +77,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
             assert close, f"{found} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, input_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, input_dir: str | Path) -> None:
     """The result has the columns, types and rows that the statement gives."""
-    actual, expected = result.toArrow(), run_sql(statement, input_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(statement, input_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

@@ -8,7 +8,7 @@ import pytest
 from tallyway.cli import commands, main
 from tests.support import write_inputs
 
-ON_INPUTS = [name for name, command in commands().items() if "input_dir" in inspect.signature(command).parameters]
+ON_INPUTS = [command for command in commands().values() if "input_dir" in inspect.signature(command).parameters]
 ROWS_WITHOUT_DATA = {
     "calendar_table": 5113,
     "calendar_listing": 5113,
@@ -24,9 +24,14 @@ def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", ON_INPUTS)
-def test_empty_tables_give_empty_results(spark, empty_dir, name):
-    assert len(commands()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.fixture(scope="module")
+def empty_results(run_ahead, empty_dir):
+    return run_ahead(empty_dir)
+
+
+@pytest.mark.parametrize("query", ON_INPUTS)
+def test_empty_tables_give_empty_results(empty_results, query):
+    assert len(empty_results[query].result()) == ROWS_WITHOUT_DATA.get(query.__name__, 0)
 
 
 def test_help_lists_every_command(capsys):

@@ -93,9 +93,14 @@ DEFINITIONS = {query: query.__name__ for query in DEFINED_UNDER_OWN_NAME} | {
 }
 
 
+@pytest.fixture(scope="module")
+def results(run_ahead, input_dir):
+    return run_ahead(input_dir)
+
+
 @pytest.mark.parametrize("query", DEFINITIONS)
-def test_result_matches_its_definition(spark, input_dir, query):
-    assert_matches_sql(query(spark, input_dir), sql_definition(DEFINITIONS[query]), input_dir)
+def test_result_matches_its_definition(results, input_dir, query):
+    assert_matches_sql(results[query].result(), sql_definition(DEFINITIONS[query]), input_dir)
 
 
 def test_an_unknown_definition_is_an_error():

@@ -23,6 +23,14 @@ from tests.support import (
     write_inputs,
 )
 
+LEADING_SORT_COLUMNS = {
+    "reconcile_monthly": 2,
+    "site_growth": 2,
+    "month_snapshot": 0,
+    "quarterly_growth": 4,
+    "annual_growth": 3,
+}
+
 
 def text_of(folder: Path) -> str:
     return "".join(path.read_bytes().decode() for path in sorted(folder.glob("*.csv")))
@@ -104,8 +112,7 @@ def test_report_files_keep_their_order(spark, database_dir, hostile_dir, tmp_pat
     publish_control_reports(session, database_dir, str(tmp_path))
     assert sorted(Path(database_dir).rglob("*")) == before
 
-    sorted_by = {"reconcile_monthly": 2, "site_growth": 2, "month_snapshot": 0, "quarterly_growth": 4, "annual_growth": 3}
-    for name, n_columns in sorted_by.items():
+    for name, n_columns in LEADING_SORT_COLUMNS.items():
         folder = tmp_path / f"{name}.parquet"
         assert_matches_sql(spark.read.parquet(str(folder)), sql_definition(name), hostile_dir)
         files = sorted(folder.glob("*.parquet"))

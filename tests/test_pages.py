@@ -148,4 +148,5 @@ def test_a_monthly_matrix_is_unpivoted(table):
     matrix = [["Monat", "2011", 2012], ["JAHR", 5, 4], ["Jänner", "403.5", None], ["Dezember", 0, 3, 9], ["März", 7]]
     screened = pages.screen_monthly_pages(table("raw_monthly", [(1, "a", "sa", chart_body(matrix), NOON)]))
     cells = [(2011, 1, 403.5), (2012, 1, None), (2011, 12, 0.0), (2012, 12, 3.0), (2011, 3, 7.0)]
-    assert_same_rows(pages.extract_monthly(screened), [(1, year, month, "a", 1, adt, NOON) for year, month, adt in cells])
+    records = [(1, year, month, "a", 1, adt, NOON) for year, month, adt in cells]
+    assert_same_rows(pages.extract_monthly(screened), records)

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyway.models.clusters import cluster_site_profiles
+from tallyway.models.clusters import cluster_site_profiles, refine_clusters
 from tallyway.models.neighbours import similar_sites
 from tallyway.plans import estimates
 from tests.support import assert_same_rows, defined, to_pandas
@@ -114,6 +114,11 @@ def test_clusters_in_awkward_networks(spark, vectors):
     check_clusters(cluster_site_profiles(as_input(spark, named(vectors))), named(vectors))
 
 
+def test_an_empty_cluster_starts_anew(spark):
+    points = as_input(spark, named([[0.0], [1.0], [10.0], [11.0], [30.0]]))
+    assert refine_clusters(points, np.array([[5.0], [1000.0], [2000.0]])).sizes == [2, 2, 1]
+
+
 def test_clusters_do_not_depend_on_partitioning(spark):
     vectors = as_input(spark, named(BLOBS))
     assert_same_rows(cluster_site_profiles(vectors.repartition(3)), cluster_site_profiles(vectors))
