@@ -16,6 +16,7 @@ from tallyway.operators.indices import seasonal_index
 from tallyway.operators.quality import require_key
 from tallyway.session import run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
+from tallyway.sources.folders import Folder
 from tallyway.sources.schemas import SCHEMAS, WEATHER_COLUMNS
 from tallyway.sources.tables import read_table, table_path, write_table
 
@@ -122,6 +123,8 @@ def query_database(spark: SparkSession, database_dir: str, statement: str) -> Da
 
 def store_tables(network: Network, path: str) -> TrafficDatabase:
     """Replace all tables of the database at `path` with those of `network`."""
+    if Folder(network.spark, path).uri == Folder(network.spark, network.input_dir).uri:
+        raise ValueError("the database needs a folder of its own; it would overwrite the input table sites")
     database = TrafficDatabase(network.spark, path)
 
     def store_monthly_tables() -> None:

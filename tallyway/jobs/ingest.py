@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyway.operators.pages import DAILY_PAGES, MONTHLY_PAGES, PageKind, distinct_responses, rejected_pages
-from tallyway.session import cached, run_together, scratch_dir
+from tallyway.session import cached, scratch_dir
 from tallyway.sources.tables import read_input, spread, table_path, write_table
 
 
@@ -46,14 +47,12 @@ def ingest_pages(spark: SparkSession, kind: PageKind, input_dir: str, output_dir
 
 
 def store_pages(responses: DataFrame, kind: PageKind, records_at: str, rejects_at: str) -> DataFrame:
-    """Parse `responses` once, write records and rejects side by side, and return the stored records."""
-    with cached(kind.screen(responses)) as screened:
-        records, _ = run_together(
-            responses.sparkSession,
-            lambda: write_table(kind.extract(screened), records_at),
-            lambda: write_table(rejected_pages(screened), rejects_at),
-        )
-    return records
+    """Parse `responses` once, write the rejects and the records, and return the stored records."""
+    # An accepted body is not needed again, so it takes no room in the cache.
+    parsed = kind.screen(responses).withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
+    with cached(parsed) as screened:
+        write_table(rejected_pages(screened), rejects_at)
+        return write_table(kind.extract(screened), records_at)
 
 
 def as_records(page_records: DataFrame) -> DataFrame:

@@ -34,10 +34,11 @@ def similar_sites(vectors: DataFrame, k: int = 5, recall: float = 0.97, block_si
     A cell with more than `block_size` residents or visitors is split among several tasks.
     """
     points = checkpoint(vectors)
-    n_cells = min(math.isqrt(points.count()), MAX_CELLS)
-    if not n_cells:
+    n_sites = points.count()
+    if not n_sites:
         return points.selectExpr("site_id", "1 AS rank", "site_id AS neighbour_id", "0D AS distance")
-    sample = points.orderBy(F.xxhash64("site_id"), "site_id").limit(n_cells + TRIAL_SITES).toArrow()
+    n_cells = min(math.isqrt(n_sites), MAX_CELLS)
+    sample = _sample(points, n_sites, n_cells + TRIAL_SITES)
     centres = _place_cells(points, as_matrix(sample["vector"][:n_cells]), min_residents=2 * (k + 1))
     n_visits = _visits_needed(points, sample[-TRIAL_SITES:], centres, k, recall)
     routed = checkpoint(points.withColumn("cells", _nearest_cells(centres, n_visits)))
@@ -76,6 +77,12 @@ def _candidates(routed: DataFrame, k: int, block_size: int) -> DataFrame:
     )
 
 
+def _sample(points: DataFrame, n_sites: int, size: int) -> pa.Table:
+    """`size` sites drawn by hash. Only about twice as many are sorted to find them."""
+    lot = F.pmod(F.xxhash64("site_id"), n_sites)
+    return points.where(lot < 2 * size).orderBy(lot, "site_id").limit(size).toArrow()
+
+
 def _first(rows: DataFrame, count: int, per: str, order: list[str]) -> DataFrame:
     """The first rows of each group with their `rank`. Spark trims the groups before it shuffles."""
     rank = F.row_number().over(Window.partitionBy(per).orderBy(*order))

@@ -18,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Records compress very well, so even a few megabytes of them are worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

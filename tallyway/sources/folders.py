@@ -11,10 +11,10 @@ class Folder:
     """A folder reached through Hadoop's file system API. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._path_class(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.uri = self._files.makeQualified(self._root).toString()
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of this name."""

@@ -104,7 +104,10 @@ def deliver(input_dir: Path, name: str, rows: Iterable[Sequence] | pa.Table) ->
     folder = input_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(table, folder / f"{len(list(folder.iterdir())):05d}.parquet")
+    # A running stream must not see the file before it is complete.
+    draft = folder / ".draft"
+    pq.write_table(table, draft)
+    draft.rename(folder / f"{len(list(folder.iterdir())):05d}.parquet")
 
 
 def write_inputs(input_dir: Path, **tables: Iterable[Sequence]) -> str:
@@ -148,7 +151,7 @@ def stop_before_commit(table_name: str, version: int) -> Iterator[None]:
     create = Folder.create_atomically
 
     def create_or_stop(folder: Folder, name: str, text: str) -> None:
-        if folder.path.endswith(table_name) and int(Path(name).stem) == version:
+        if folder.uri.endswith(table_name) and int(Path(name).stem) == version:
             raise InterruptedError("stopped before the commit")
         create(folder, name, text)
 

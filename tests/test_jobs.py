@@ -105,6 +105,11 @@ def test_a_broken_key_stops_the_build(spark, tmp_path, site_ids):
         build_traffic_database(spark, input_dir, str(tmp_path / "out"))
 
 
+def test_the_database_is_never_built_over_its_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="a folder of its own"):
+        build_traffic_database(spark, write_inputs(tmp_path), f"file://{tmp_path}/")
+
+
 def test_report_files_keep_their_order(spark, database_dir, hostile_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

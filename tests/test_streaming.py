@@ -1,5 +1,7 @@
 """Streams give the batch result whatever the order of arrival, the batches and the stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import numpy as np
@@ -8,6 +10,7 @@ import pytest
 
 from tallyway import Settings
 from tallyway.definitions import sql_definition
+from tallyway.jobs.current import DAILY_COUNTS, CurrentTable
 from tallyway.sources.schemas import ROW_IDS, SCHEMAS
 from tallyway.streaming import pages, records
 from tallyway.streaming.runner import Pace, run_stream
@@ -112,3 +115,21 @@ def test_a_site_that_catches_up_leaves_the_silent_list(spark, tmp_path):
     first, last = date(2012, 1, 1), date(2012, 1, 15)
     assert_same_rows(after(daily_record(1, "a", first, 5), daily_record(2, "b", last, 5)), [("a", first, last, 14)])
     assert after(daily_record(3, "a", date(2012, 1, 2), 1)).isEmpty()
+
+
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
+    input_dir, output_dir = write_inputs(tmp_path / "in"), str(tmp_path / "out")
+    stored = CurrentTable(spark, output_dir, DAILY_COUNTS)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(records.stream_daily_counts, spark, input_dir, output_dir, pace=Pace(interval="1 second"))
+        while not (running.done() or spark.streams.active):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for total in (5, 6):
+                deliver(tmp_path / "in", "daily_records", [daily_record(total, "a", date(2012, 1, 1), total)])
+                query.processAllAvailable()
+                assert_same_rows(stored.read().select("total"), [(total,)])
+        finally:
+            query.stop()
+        assert running.result().count() == 1
