@@ -11,6 +11,7 @@ from tallyway.operators.cleaning import MONTHLY_COLUMNS
 from tallyway.operators.comparison import PREV_YEAR
 from tallyway.operators.order_statistics import rank_descending
 from tallyway.operators.trends import ANNUAL_TREND_KEY
+from tallyway.session import checkpoint
 
 _INDEX_DECIMALS = 5
 _RANK_DECIMALS = 6
@@ -64,13 +65,13 @@ def chained_traffic_index(annual_trend: DataFrame, base_year: int) -> DataFrame:
 
 def growth_ranking(annual_comparison: DataFrame, sites: DataFrame) -> DataFrame:
     """Rank all sites by day-weighted growth within each basis, year and day type; ties share a rank."""
+    growth_pct = 100 * relative_change("adt_weighted", "base_weighted")
     growth = annual_comparison.where("base_weighted > 0").select(
-        *ANNUAL_TREND_KEY,
-        "site_id",
-        (100 * relative_change("adt_weighted", "base_weighted")).alias("growth_pct"),
+        *ANNUAL_TREND_KEY, "site_id", growth_pct.alias("growth_pct"), F.round(growth_pct, _RANK_DECIMALS).alias("score")
     )
+    # Ranking reads its input twice: to sample the slices, and to fill them.
     return (
-        rank_descending(growth, ANNUAL_TREND_KEY, "growth_pct", _RANK_DECIMALS, row_id="site_id")
+        rank_descending(checkpoint(growth), ANNUAL_TREND_KEY, "score", row_id="site_id")
         .join(sites, "site_id", "left")
         .selectExpr(*ANNUAL_TREND_KEY, "site_id", "name", "growth_pct", "rank", "group_size AS n_sites")
     )

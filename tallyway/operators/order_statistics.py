@@ -8,48 +8,50 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.session import checkpoint
 
-_VALUES_PER_BAND = 100_000
-_SALTS = 64
 
+def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut `rows` into about equally large ranges of `order`, and add each range's number as `slice`.
+
+    The ranges come from a sample, so a result that is used twice must be checkpointed first.
+    """
+    return rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
 
-def rank_descending(rows: DataFrame, key: Sequence[str], value: str, decimals: int, row_id: str) -> DataFrame:
-    """Add `rank`, 1 plus the group's rows with a greater rounded `value`, and `group_size`.
 
-    The value range is cut into bands of a fixed number of rounding steps. A rank is the number of
-    rows in higher bands plus those ahead within the band, and both come from tallies, not from rows.
-    Salting by `row_id` spreads the join back to the rows when many of them tie.
+def rank_descending(rows: DataFrame, key: Sequence[str], value: str, row_id: str) -> DataFrame:
+    """Add `rank`, 1 plus the number of the group's rows with a greater `value`, and `group_size`.
+
+    Rows are ranked within slices, which `row_id` keeps even when a whole group ties. One summary row
+    per group and slice then tells how many rows stand ahead. The summaries are broadcast, so `key`
+    must have a bounded number of values.
     """
-    step = F.expr(f"floor(cast({value} AS decimal(30, {decimals})) * {10**decimals})")
-    placed = checkpoint(
-        rows.withColumns({"_step": step, "_salt": F.expr(f"pmod(xxhash64({row_id}), {_SALTS})")})
-    )
-    tallies = (
-        placed.groupBy(*key, "_step", "_salt").count().withColumn("_band", F.expr(f"_step div {_VALUES_PER_BAND}"))
-    )
-    group = Window.partitionBy(*key).orderBy(F.desc("_band"))
-    bands = (
-        tallies.groupBy(*key, "_band")
-        .agg(F.sum("count").alias("size"))
-        .select(
-            *key,
-            "_band",
-            (F.sum("size").over(group) - F.col("size")).alias("in_higher_bands"),
-            F.sum("size").over(Window.partitionBy(*key)).alias("group_size"),
+    in_slice = Window.partitionBy(*key, "slice").orderBy(F.desc(value))
+    ranked = checkpoint(in_slices(rows, *key, F.desc(value), row_id).withColumn("place", F.rank().over(in_slice)))
+
+    # A tie may reach into a slice from earlier ones. It began at the top or the bottom value of one.
+    group = Window.partitionBy(*key)
+    ends = "stack(2, true, top, 1, false, bottom, bottom_place) AS (is_top, end_value, end_place)"
+    summaries = (
+        ranked.groupBy(*key, "slice")
+        .agg(
+            F.count("*").alias("size"),
+            F.max(value).alias("top"),
+            F.min(value).alias("bottom"),
+            F.max("place").alias("bottom_place"),
         )
+        .withColumn("ahead", F.sum("size").over(group.orderBy("slice")) - F.col("size"))
+        .withColumn("group_size", F.sum("size").over(group))
+        .selectExpr("*", ends)
+        .withColumn("top_rank", F.expr("min(ahead + end_place)").over(Window.partitionBy(*key, "end_value")))
+        .where("is_top")
     )
-    band = Window.partitionBy(*key, "_band").orderBy(F.desc("_step"))
-    ties = band.rangeBetween(Window.currentRow, Window.currentRow)
-    ranks = (
-        tallies.withColumn("ahead_in_band", F.sum("count").over(band) - F.sum("count").over(ties))
-        .join(bands, [*key, "_band"])
-        .selectExpr(*key, "_step", "_salt", "1 + in_higher_bands + ahead_in_band AS rank", "group_size")
+    return ranked.join(F.broadcast(summaries), [*key, "slice"]).selectExpr(
+        *rows.columns, "if(place = 1, top_rank, ahead + place) AS rank", "group_size"
     )
-    return placed.join(ranks, [*key, "_step", "_salt"]).select(*rows.columns, "rank", "group_size")
 
 
 def exact_median(rows: DataFrame, key: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:

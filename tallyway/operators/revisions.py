@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyway.operators.cleaning import DAILY_KEY, type_daily
+from tallyway.operators.order_statistics import in_slices
 from tallyway.operators.versions import VERSION_ORDER
 from tallyway.session import checkpoint
 from tallyway.sources.schemas import COUNT_COLUMNS
@@ -54,9 +55,8 @@ def _sliced_history(fetches: DataFrame) -> DataFrame:
     Only the first and last state of each slice meet in one task. Those between take their number
     from the first.
     """
-    sliced = fetches.distinct().repartitionByRange(*DAILY_KEY, *VERSION_ORDER)
-    states = _states(sliced.withColumn("slice", F.spark_partition_id()), _SLICE_KEY)
-    states = checkpoint(states.withColumnRenamed("version", "place"))
+    sliced = in_slices(fetches.distinct(), *DAILY_KEY, *VERSION_ORDER)
+    states = checkpoint(_states(sliced, _SLICE_KEY).withColumnRenamed("version", "place"))
     is_edge = F.expr("place = 1 OR valid_to IS NULL")
     edges = _mend_seams(states.where(is_edge))
     between = (
