@@ -56,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             arguments[name] = given[name]
     result = function(build_session(given["master"]), **arguments)
 
-    if not given.get("store_in"):
+    if not given["store_in"]:
         result.show(given["show"], truncate=False)
     elif given["csv"]:
         write_csv(result, f"{given['store_in']}/{function.__name__}.csv")
@@ -84,9 +84,11 @@ def _parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = subparsers.add_parser(name, help=summary, description=description)
         _add_arguments(command, function)
-        if "output_dir" not in inspect.signature(function).parameters:
+        if "output_dir" in inspect.signature(function).parameters:
+            command.add_argument("--store-in", metavar="DIR", help="also store the rows that the job reports")
+        else:
             command.add_argument("store_in", nargs="?", metavar="output_dir", help="store the result here")
-            command.add_argument("--csv", action="store_true", help="store CSV instead of Parquet")
+        command.add_argument("--csv", action="store_true", help="store the result as CSV instead of Parquet")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
     return parser

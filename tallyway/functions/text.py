@@ -29,11 +29,11 @@ def is_json_number(text: Column) -> Column:
     return text.rlike(_JSON_NUMBER)
 
 
-def text_after(text: Column, marker: str, drop_last: int) -> Column:
-    """What follows the first `marker`, without the last `drop_last` characters; null without one."""
-    found = F.instr(text, marker)
-    rest = F.length(text) - found - (len(marker) - 1 + drop_last)
-    return F.when(found > 0, F.substring(text, found + len(marker), rest))
+def unframe(text: Column, opening: str, closing: str) -> Column:
+    """What follows the first `opening`, less as many last characters as `closing` has; null without one."""
+    found = F.instr(text, opening)
+    rest = F.length(text) - found - (len(opening) + len(closing) - 1)
+    return F.when(found > 0, F.substring(text, found + len(opening), rest))
 
 
 def last_line_after(lines: Column, prefix: str) -> Column:

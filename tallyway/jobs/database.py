@@ -2,54 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyway.network import Network
 from tallyway.operators import calendars, trends
-from tallyway.operators.cleaning import DAILY_KEY, MONTHLY_KEY
-from tallyway.operators.comparison import COMPARISON_KEY
 from tallyway.operators.indices import seasonal_index
 from tallyway.operators.quality import require_key
 from tallyway.session import run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
 from tallyway.sources.folders import Folder
-from tallyway.sources.schemas import SCHEMAS, WEATHER_COLUMNS
-from tallyway.sources.tables import read_table, table_path, write_table
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A stored table's columns, primary key and folder layout."""
-
-    schema: str
-    key: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
-
-
-TABLES = {
-    "holiday_table": TableSpec("year int, rule_order bigint, date date, name string", ("year", "rule_order")),
-    "calendar_table": TableSpec("date date, weekday int, day_type string", ("date",)),
-    "daily_counts": TableSpec("date date, site_id string, dir1 bigint, dir2 bigint, total bigint", DAILY_KEY),
-    "weather_table": TableSpec(
-        "date date, " + ", ".join(f"{name} decimal(5, 2)" for name in WEATHER_COLUMNS), ("date",)
-    ),
-    "monthly_counts": TableSpec(
-        "year int, month int, site_id string, day_type string, adt bigint, seasonal_index double",
-        MONTHLY_KEY,
-        partition_by=("year",),
-    ),
-    "monthly_comparison": TableSpec(
-        "basis string, year int, month int, site_id string, day_type string, "
-        "adt bigint, base_adt bigint, change double",
-        COMPARISON_KEY,
-        partition_by=("year",),
-    ),
-    "sites": TableSpec(SCHEMAS["sites"], ("site_id",)),
-}
+from tallyway.sources.schemas import DATABASE_TABLES
+from tallyway.sources.tables import read_database_table, table_path, write_table
 
 
 class TrafficDatabase:
@@ -60,12 +25,12 @@ class TrafficDatabase:
         self.path = path
 
     def table(self, name: str) -> DataFrame:
-        """One of the stored `TABLES`."""
-        return read_table(self.spark, table_path(self.path, name), StructType.fromDDL(TABLES[name].schema))
+        """One of the stored `DATABASE_TABLES`."""
+        return read_database_table(self.spark, self.path, name)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace one of the `TABLES`, check its primary key, and return the stored rows."""
-        spec = TABLES[name]
+        """Replace one of the `DATABASE_TABLES`, check its primary key, and return the stored rows."""
+        spec = DATABASE_TABLES[name]
         stored = write_table(rows, table_path(self.path, name), spec.partition_by)
         require_key(stored, spec.key, name)
         return stored
@@ -73,7 +38,7 @@ class TrafficDatabase:
     @cached_property
     def objects(self) -> dict[str, DataFrame]:
         """All tables and views by name."""
-        tables = {name: self.table(name) for name in TABLES}
+        tables = {name: self.table(name) for name in DATABASE_TABLES}
         calendar = tables["calendar_table"]
         counts, comparison = tables["monthly_counts"], tables["monthly_comparison"]
         day_counts = calendars.day_counts(calendar)
@@ -100,7 +65,7 @@ class TrafficDatabase:
         """Publish all objects and count the rows of each: `object_name, kind, n_rows`."""
         self.publish()
         counts = (
-            f"SELECT '{name}' AS object_name, '{'table' if name in TABLES else 'view'}' AS kind, "
+            f"SELECT '{name}' AS object_name, '{'table' if name in DATABASE_TABLES else 'view'}' AS kind, "
             f"count(*) AS n_rows FROM {name}"
             for name in self.objects
         )

@@ -57,7 +57,8 @@ def refresh_comparison(
     """Bring the stored comparison up to date with new monthly pages, and list the rows that changed.
 
     Only the sites that the pages can reach are worked out again. They follow from the pages, not from
-    what the merge changed, so a restart completes a run that stopped between its two commits.
+    what the merge changed, so a restart completes a run that stopped between its two commits. The
+    splits and holiday rules are taken to be unchanged; after editing them, start in a new folder.
     """
     output_dir = output_dir or scratch_dir(spark, "comparison")
     network = Network(spark, input_dir, settings)

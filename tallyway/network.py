@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.operators import calendars, cleaning, comparison, repairs
 from tallyway.settings import DEFAULTS, Settings
+from tallyway.sources.folders import Folder
 from tallyway.sources.schemas import SCHEMAS
-from tallyway.sources.tables import read_input
+from tallyway.sources.tables import read_database_table, read_input, table_path
 
 
 class Network:
@@ -17,6 +19,9 @@ class Network:
 
     Inputs are read from `input_dir` when first needed. A DataFrame passed under an input's name, such
     as `holiday_rules=...`, takes the place of the stored table.
+
+    `input_dir` may also be a built database. The derived tables that it holds are then read instead
+    of being worked out, so the records are cleaned once and not for every query.
     """
 
     def __init__(
@@ -43,13 +48,15 @@ class Network:
     @cached_property
     def holidays(self) -> DataFrame:
         """`year, rule_order, date, name`."""
-        rules = self.input("holiday_rules")
-        return calendars.holiday_table(rules, self.settings.first_year, self.settings.last_year)
+        years = self.settings.first_year, self.settings.last_year
+        return self._stored_or("holiday_table", lambda: calendars.holiday_table(self.input("holiday_rules"), *years))
 
     @cached_property
     def calendar(self) -> DataFrame:
         """`date, weekday, day_type`."""
-        return calendars.apply_holidays(calendars.classify_weekdays(self.dates), self.holidays)
+        return self._stored_or(
+            "calendar_table", lambda: calendars.apply_holidays(calendars.classify_weekdays(self.dates), self.holidays)
+        )
 
     @cached_property
     def day_counts(self) -> DataFrame:
@@ -64,12 +71,13 @@ class Network:
     @cached_property
     def daily_counts(self) -> DataFrame:
         """`date, site_id, dir1, dir2, total`."""
-        return cleaning.drop_zero_days(self.newest_days)
+        return self._stored_or("daily_counts", lambda: cleaning.drop_zero_days(self.newest_days))
 
     @cached_property
     def weather(self) -> DataFrame:
         """`date` and the weather site's six readings."""
-        return cleaning.weather_table(self.newest_days, self.settings.weather_site)
+        site = self.settings.weather_site
+        return self._stored_or("weather_table", lambda: cleaning.weather_table(self.newest_days, site))
 
     @cached_property
     def monthly_values(self) -> DataFrame:
@@ -79,12 +87,12 @@ class Network:
     @cached_property
     def monthly_counts(self) -> DataFrame:
         """The monthly values with one continuous workday series."""
-        return self.counts_from(self.monthly_values)
+        return self._stored_or("monthly_counts", lambda: self.counts_from(self.monthly_values)).drop("seasonal_index")
 
     @cached_property
     def comparison(self) -> DataFrame:
         """Each monthly count beside its two bases, with split sites merged."""
-        return self.comparison_from(self.monthly_counts)
+        return self._stored_or("monthly_comparison", lambda: self.comparison_from(self.monthly_counts))
 
     def counts_from(self, values: DataFrame) -> DataFrame:
         """`monthly_counts` worked out from other monthly values."""
@@ -93,3 +101,10 @@ class Network:
     def comparison_from(self, counts: DataFrame) -> DataFrame:
         """`comparison` worked out from other monthly counts."""
         return comparison.monthly_comparison(counts, self.input("site_splits"), self.settings.base_year)
+
+    @cached_property
+    def _is_database(self) -> bool:
+        return Folder(self.spark, self.input_dir).exists(table_path(".", "monthly_comparison"))
+
+    def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        return read_database_table(self.spark, self.input_dir, name) if self._is_database else derive()

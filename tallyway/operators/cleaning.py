@@ -64,12 +64,13 @@ def weather_table(days: DataFrame, weather_site: str) -> DataFrame:
 def type_monthly(records: DataFrame) -> DataFrame:
     """Replace `day_code` with `day_type` and truncate `adt`, leaving out impossible keys.
 
-    An `adt` that no 32-bit integer can hold becomes null, and so counts as withdrawn.
+    An `adt` beyond the range of 32-bit integers becomes null, and so counts as withdrawn.
     """
     known_code = F.col("day_code").between(0, len(CALENDAR_TYPES) - 1)
+    adt = F.expr(f"if(adt BETWEEN {-(2**31)} AND {2**31 - 1}, bigint(adt), NULL)")
     return (
         records.where(F.col("site_id").isNotNull() & is_real_month() & known_code)
-        .withColumns({"day_type": day_type_of_code(), "adt": F.expr("bigint(try_cast(adt AS int))")})
+        .withColumns({"day_type": day_type_of_code(), "adt": adt})
         .drop("day_code")
     )
 

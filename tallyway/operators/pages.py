@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyway.functions.dates import days_in_month
 from tallyway.functions.day_types import code_of_request
-from tallyway.functions.text import is_json_number, last_line_after, parse_json, position_of, text_after
+from tallyway.functions.text import is_json_number, last_line_after, parse_json, position_of, unframe
 from tallyway.sources.schemas import COUNT_COLUMNS, WEATHER_COLUMNS
 
 OK = "ok"
@@ -27,7 +27,11 @@ NO_MATRIX = "no_matrix"
 BAD_ROW = "bad_row"
 REJECT_REASONS = (BAD_JSON, NO_MATRIX, BAD_ROW)
 
-# The publisher's page format: script variables, the cells of a daily row, and monthly row labels.
+# The publisher's page format: the text around each piece of JSON, the script's variables, the cells
+# of a daily row, and the labels of monthly rows.
+CALL_FRAME = ("((", ").val)")
+MATRIX_FRAME = ("[[", ";")
+SNOW_FRAME = ("(", ").val;")
 MATRIX_VARIABLE = "chart_data"
 SNOW_VARIABLE = "days_with_snow_val"
 DAILY_CELLS = ("label", "dir1", "dir2", "total", "temp_min", "temp_7", "temp_19", "temp_max", "rain")
@@ -56,11 +60,11 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 def unwrap_pages(responses: DataFrame) -> DataFrame:
     """Add `status` and, where that is 'ok', `matrix_json`, the parsed `matrix` and `snow_json`."""
     call = F.get(parse_json(F.col("body"), "struct<jscall: array<string>>")["jscall"], 0)
-    script = parse_json(text_after(F.col("call"), "((", len(").val)")), "struct<val: variant>")["val"]
+    script = parse_json(unframe(F.col("call"), *CALL_FRAME), "struct<val: variant>")["val"]
     lines = F.expr(r"""
         CASE WHEN schema_of_variant(script) = 'STRING'
              THEN concat('\n', replace(replace(string(script), '\r'), '\t')) END""")
-    matrix_json = F.concat(F.lit("[["), text_after(F.col("matrix_line"), "[[", len(";")))
+    matrix_json = F.concat(F.lit(MATRIX_FRAME[0]), unframe(F.col("matrix_line"), *MATRIX_FRAME))
     status = F.expr(f"""
         CASE WHEN lines IS NULL THEN '{BAD_JSON}'
              WHEN forall(matrix, row -> row IS NOT NULL) THEN '{OK}'
@@ -84,7 +88,7 @@ def unwrap_pages(responses: DataFrame) -> DataFrame:
             "status",
             F.when(ok, F.col("matrix_json")).alias("matrix_json"),
             F.when(ok, F.col("matrix")).alias("matrix"),
-            F.when(ok, text_after(F.col("snow_line"), "(", len(").val;"))).alias("snow_json"),
+            F.when(ok, unframe(F.col("snow_line"), *SNOW_FRAME)).alias("snow_json"),
         )
     )
 

@@ -1,4 +1,6 @@
-"""Declared schemas and natural keys of the input tables."""
+"""Declared schemas and keys of the input tables, and of the tables of the database."""
+
+from dataclasses import dataclass
 
 COUNT_COLUMNS = ("dir1", "dir2", "total")
 WEATHER_COLUMNS = ("rain", "snow", "temp_min", "temp_max", "temp_7", "temp_19")
@@ -42,3 +44,36 @@ ROW_IDS = {
     "raw_daily": "response_id",
     "raw_monthly": "response_id",
 }
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """A stored table's columns, primary key and folder layout."""
+
+    schema: str
+    key: tuple[str, ...]
+    partition_by: tuple[str, ...] = ()
+
+
+DATABASE_TABLES = {
+    "holiday_table": TableSpec("year int, rule_order bigint, date date, name string", key=("year", "rule_order")),
+    "calendar_table": TableSpec("date date, weekday int, day_type string", key=("date",)),
+    "daily_counts": TableSpec(
+        "date date, site_id string, dir1 bigint, dir2 bigint, total bigint", key=("date", "site_id")
+    ),
+    "weather_table": TableSpec(
+        "date date, " + ", ".join(f"{name} decimal(5, 2)" for name in WEATHER_COLUMNS), key=("date",)
+    ),
+    "monthly_counts": TableSpec(
+        "year int, month int, site_id string, day_type string, adt bigint, seasonal_index double",
+        key=("year", "month", "site_id", "day_type"),
+        partition_by=("year",),
+    ),
+    "monthly_comparison": TableSpec(
+        "basis string, year int, month int, site_id string, day_type string, "
+        "adt bigint, base_adt bigint, change double",
+        key=("basis", "year", "month", "site_id", "day_type"),
+        partition_by=("year",),
+    ),
+    "sites": TableSpec(SCHEMAS["sites"], key=("site_id",)),
+}

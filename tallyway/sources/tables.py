@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyway.sources.schemas import SCHEMAS
+from tallyway.sources.schemas import DATABASE_TABLES, SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,6 +43,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def read_database_table(spark: SparkSession, database_dir: str, name: str) -> DataFrame:
+    """Read one of the tables of a built database."""
+    return read_table(spark, table_path(database_dir, name), StructType.fromDDL(DATABASE_TABLES[name].schema))
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` with `rows` and return what it then holds."""
     # Rebalancing keeps each task from writing a small file into every folder, and splits large folders.

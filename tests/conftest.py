@@ -60,9 +60,9 @@ def table(spark):
 
 
 @pytest.fixture(scope="session")
-def austria(spark) -> Network:
+def austria(spark, tmp_path_factory) -> Network:
     """A network of which only the calendar is used, with Austria's public holidays."""
-    return Network(spark, "", holiday_rules=austrian_holidays(spark))
+    return Network(spark, str(tmp_path_factory.mktemp("austria")), holiday_rules=austrian_holidays(spark))
 
 
 @pytest.fixture(scope="module")

@@ -13,6 +13,7 @@ from tallyway.jobs.control_reports import publish_control_reports
 from tallyway.jobs.database import TrafficDatabase, build_traffic_database, query_database
 from tallyway.jobs.full_refresh import full_refresh_from_pages
 from tallyway.jobs.lists import import_lists
+from tallyway.plans import daily, growth, monthly
 from tests.support import (
     NOON,
     assert_matches_sql,
@@ -94,6 +95,13 @@ def test_every_table_and_view_can_be_queried_from_another_session(spark, databas
         assert_matches_sql(session.sql(f"SELECT * FROM {name}"), statement, hostile_dir)
 
 
+@pytest.mark.parametrize(
+    "query", [daily.site_traffic_profile, daily.weather_response, monthly.monthly_counts, growth.growth_ranking]
+)
+def test_queries_run_on_the_database_as_they_do_on_the_records(spark, database_dir, hostile_dir, query):
+    assert_matches_sql(query(spark, database_dir), sql_definition(query.__name__), hostile_dir)
+
+
 def test_the_database_answers_sql(spark, database_dir):
     assert_same_rows(query_database(spark, database_dir, "SELECT count(*) FROM calendar_table"), [(5113,)])
 
