@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +12,18 @@ from tallyway.operators.indices import seasonal_index
 from tallyway.operators.quality import require_key
 from tallyway.session import run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
+from tallyway.sources.database import building, holds_database, read_database_table
 from tallyway.sources.folders import Folder
 from tallyway.sources.schemas import DATABASE_TABLES
-from tallyway.sources.tables import read_database_table, table_path, write_table
+from tallyway.sources.tables import table_path, write_table
 
 
 class TrafficDatabase:
     """The database in the folder `path`. Any session can open it and `publish` it for SQL."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        if not holds_database(Folder(spark, path)):
+            raise FileNotFoundError(f"no database has been built at {path}")
         self.spark = spark
         self.path = path
 
@@ -28,13 +31,6 @@ class TrafficDatabase:
         """One of the stored `DATABASE_TABLES`."""
         return read_database_table(self.spark, self.path, name)
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace one of the `DATABASE_TABLES`, check its primary key, and return the stored rows."""
-        spec = DATABASE_TABLES[name]
-        stored = write_table(rows, table_path(self.path, name), spec.partition_by)
-        require_key(stored, spec.key, name)
-        return stored
-
     @cached_property
     def objects(self) -> dict[str, DataFrame]:
         """All tables and views by name."""
@@ -87,23 +83,31 @@ def query_database(spark: SparkSession, database_dir: str, statement: str) -> Da
 
 
 def store_tables(network: Network, path: str) -> TrafficDatabase:
-    """Replace all tables of the database at `path` with those of `network`."""
-    if Folder(network.spark, path).uri == Folder(network.spark, network.input_dir).uri:
+    """Replace all tables of the database at `path` with those of `network`, and check their keys."""
+    spark, folder = network.spark, Folder(network.spark, path)
+    if folder.uri == Folder(spark, network.input_dir).uri:
         raise ValueError("the database needs a folder of its own; it would overwrite the input table sites")
-    database = TrafficDatabase(network.spark, path)
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return write_table(rows, table_path(path, name), DATABASE_TABLES[name].partition_by)
 
     def store_monthly_tables() -> None:
-        counts = database.store("monthly_counts", seasonal_index(network.monthly_counts, network.day_counts))
-        database.store("monthly_comparison", network.comparison_from(counts))
-
-    run_together(
-        network.spark,
-        store_monthly_tables,
-        # Sorted by date, the files' statistics let a query for some dates skip all others.
-        lambda: database.store("daily_counts", network.daily_counts.sortWithinPartitions("date")),
-        lambda: database.store("weather_table", network.weather),
-        lambda: database.store("holiday_table", network.holidays),
-        lambda: database.store("calendar_table", network.calendar),
-        lambda: database.store("sites", network.input("sites")),
-    )
-    return database
+        counts = store("monthly_counts", seasonal_index(network.monthly_counts, network.day_counts))
+        store("monthly_comparison", network.comparison_from(counts.repartition("site_id")))
+
+    def check_key(name: str) -> None:
+        require_key(read_database_table(spark, path, name), DATABASE_TABLES[name].key, name)
+
+    with building(folder):
+        run_together(
+            spark,
+            store_monthly_tables,
+            # Sorted by date, the files' statistics let a query for some dates skip all others.
+            lambda: store("daily_counts", network.daily_counts.sortWithinPartitions("date")),
+            lambda: store("weather_table", network.weather),
+            lambda: store("holiday_table", network.holidays),
+            lambda: store("calendar_table", network.calendar),
+            lambda: store("sites", network.input("sites")),
+        )
+        run_together(spark, *(partial(check_key, name) for name in DATABASE_TABLES))
+    return TrafficDatabase(spark, path)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.operators import calendars, cleaning, comparison, repairs
 from tallyway.settings import DEFAULTS, Settings
+from tallyway.sources.database import holds_database, read_database_table
 from tallyway.sources.folders import Folder
 from tallyway.sources.schemas import SCHEMAS
-from tallyway.sources.tables import read_database_table, read_input, table_path
+from tallyway.sources.tables import read_input
 
 
 class Network:
@@ -104,7 +105,7 @@ class Network:
 
     @cached_property
     def _is_database(self) -> bool:
-        return Folder(self.spark, self.input_dir).exists(table_path(".", "monthly_comparison"))
+        return holds_database(Folder(self.spark, self.input_dir))
 
     def _stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         return read_database_table(self.spark, self.input_dir, name) if self._is_database else derive()

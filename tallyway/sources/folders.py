@@ -12,7 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._path_class(path)
+        self._root = self._path_class(str(path))
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = self._files.makeQualified(self._root).toString()
 
@@ -34,16 +34,20 @@ class Folder:
         finally:
             stream.close()
 
-    def create_atomically(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file that readers see whole or not at all."""
-        draft = self._resolve(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Set the content of a small UTF-8 file."""
+        stream = self._files.create(self._resolve(name))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._resolve(name)):
-            raise FileExistsError(f"another writer has created {self._resolve(name)}")
+
+    def create_atomically(self, name: str, text: str) -> None:
+        """Create a new small UTF-8 file that readers see whole or not at all."""
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
+        if self.exists(name) or not self._files.rename(self._resolve(draft), self._resolve(name)):
+            raise FileExistsError(f"another writer has created {self.uri}/{name}")
 
     def _resolve(self, name: str):
         return self._path_class(self._root, name)

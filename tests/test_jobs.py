@@ -107,10 +107,14 @@ def test_the_database_answers_sql(spark, database_dir):
 
 
 @pytest.mark.parametrize("site_ids", [["a", "a"], [None]])
-def test_a_broken_key_stops_the_build(spark, tmp_path, site_ids):
+def test_a_broken_key_stops_the_build_and_the_database_cannot_be_opened(spark, tmp_path, site_ids):
     input_dir = write_inputs(tmp_path / "in", sites=[(site_id, None, None, None) for site_id in site_ids])
     with pytest.raises(ValueError, match="sites has repeated or null keys"):
         build_traffic_database(spark, input_dir, str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="has not finished"):
+        TrafficDatabase(spark, str(tmp_path / "out"))
+    with pytest.raises(FileNotFoundError):
+        TrafficDatabase(spark, input_dir)
 
 
 def test_the_database_is_never_built_over_its_input(spark, tmp_path):
