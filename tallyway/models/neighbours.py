@@ -14,10 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyway.models.arrays import as_matrix, as_vectors, mean_vector
+from tallyway.operators.order_statistics import first_rows
 from tallyway.session import checkpoint
 
 # Bounds on what is collected and broadcast.
@@ -42,7 +43,7 @@ def similar_sites(vectors: DataFrame, k: int = 5, recall: float = 0.97, block_si
     centres = _place_cells(points, as_matrix(sample["vector"][:n_cells]), min_residents=2 * (k + 1))
     n_visits = _visits_needed(points, sample[-TRIAL_SITES:], centres, k, recall)
     routed = checkpoint(points.withColumn("cells", _nearest_cells(centres, n_visits)))
-    ranked = _first(_candidates(routed, k, block_size), k, per="site_id", order=["distance", "neighbour_id"])
+    ranked = first_rows(_candidates(routed, k, block_size), k, key=["site_id"], order=["distance", "neighbour_id"])
     return ranked.select("site_id", "rank", "neighbour_id", "distance")
 
 
@@ -50,7 +51,7 @@ def _candidates(routed: DataFrame, k: int, block_size: int) -> DataFrame:
     """Each site's nearest residents in every one of its `cells`."""
     visitors = routed.selectExpr("site_id", "vector", "posexplode(cells) AS (visit, cell)")
     # Of sites with one and the same vector, the first k + 1 are all that any site can need.
-    residents = _first(routed, k + 1, per="vector", order=["site_id"]).withColumn("cell", F.col("cells")[0])
+    residents = first_rows(routed, k + 1, key=["vector"], order=["site_id"]).withColumn("cell", F.col("cells")[0])
     parts_per_cell = visitors.groupBy("cell").agg(
         F.expr(f"1 + count_if(visit = 0) div {block_size} AS resident_parts"),
         F.expr(f"1 + count(*) div {block_size} AS visitor_parts"),
@@ -83,12 +84,6 @@ def _sample(points: DataFrame, n_sites: int, size: int) -> pa.Table:
     return points.where(lot < 2 * size).orderBy(lot, "site_id").limit(size).toArrow()
 
 
-def _first(rows: DataFrame, count: int, per: str, order: list[str]) -> DataFrame:
-    """The first rows of each group with their `rank`. Spark trims the groups before it shuffles."""
-    rank = F.row_number().over(Window.partitionBy(per).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
-
-
 def _nearest(queries: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
     """For each query, the positions of its `count` nearest targets, the nearest first."""
     count = min(count, len(targets))
@@ -137,7 +132,7 @@ def _visits_needed(points: DataFrame, trial: pa.Table, centres: np.ndarray, k: i
             yield pairs.filter(pc.not_equal(trial_ids.take(query), batch["site_id"].take(target)))
 
     pairs = points.mapInArrow(scan, "query bigint, distance double, visits bigint")
-    visits = [row.visits for row in _first(pairs, k, per="query", order=["distance", "visits"]).collect()]
+    visits = [row.visits for row in first_rows(pairs, k, key=["query"], order=["distance", "visits"]).collect()]
     return int(np.quantile(visits or [1], recall, method="higher"))
 
 

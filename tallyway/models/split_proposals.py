@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyway.functions.dates import month_number, split_month_number, year_and_month
 from tallyway.functions.day_types import WORKDAY
 from tallyway.operators.comparison import PREV_YEAR
+from tallyway.operators.order_statistics import first_rows
 from tallyway.session import broadcast_if_small, checkpoint
 
 # Volumes are matched in steps of about 1%, on a log scale.
@@ -48,11 +49,11 @@ def propose_site_splits(
     of all drops to be splits.
 
     Drops are never paired with counters one by one. Counters are tallied by opening month and volume
-    step, and each drop looks up the steps around its loss. The counters of one step fit equally well;
-    the tally counts all and names the first.
+    step, and each drop looks up the steps around its loss. The counters of one step fit equally well,
+    and such ties go to the smaller id.
     """
     counters = _new_counters(counts, daily, splits, min_months)
-    matches = _look_up(_lasting_drops(comparison, min_drop, min_months), counters)
+    matches = _look_up(_lasting_drops(comparison, min_drop, min_months), counters, shortlist)
     drop = Window.partitionBy("site_id", "began")
     elsewhen = F.expr("sum(if(time_fit IS NULL, volume_fit * zeroifnull(counters), 0))").over(drop)
     by_chance = (elsewhen + 1) / (2 * _CHANCE_MONTHS - 2)
@@ -70,11 +71,17 @@ def propose_site_splits(
     ).where(f"rank = 1 OR (rank <= {shortlist} AND donor_id IS NOT NULL)")
 
 
-def _look_up(drops: DataFrame, counters: DataFrame) -> DataFrame:
-    """For each drop, a row per nearby month and volume step: its `counters` and how well they `fit`."""
-    step = F.expr(f"int(round({_STEPS_PER_LOG} * ln(donor_adt))) AS step")
-    tally = counters.groupBy("opened", step).agg(
-        F.count("*").alias("counters"), F.min(F.struct("donor_id", "donor_adt")).alias("first")
+def _look_up(drops: DataFrame, counters: DataFrame, shortlist: int) -> DataFrame:
+    """Each drop with the nearby months and volume steps, and how well their counters `fit`.
+
+    A step has a row for each of its counters that could make a shortlist. `counters` adds up to all.
+    """
+    cell = ["opened", "step"]
+    stepped = checkpoint(counters.withColumn("step", F.expr(f"int(round({_STEPS_PER_LOG} * ln(donor_adt)))")))
+    tally = (
+        first_rows(stepped, shortlist, key=cell, order=["donor_id"])
+        .join(stepped.groupBy(*cell).count(), cell)
+        .selectExpr(*cell, "struct(donor_id, donor_adt) AS counter", "if(rank = 1, count, 0) AS counters")
     )
     return (
         drops.selectExpr(
@@ -89,8 +96,8 @@ def _look_up(drops: DataFrame, counters: DataFrame) -> DataFrame:
             "*",
             "exp(-pow((step - ideal) / blur, 2) / 2) AS volume_fit",
             f"CASE abs(opened - began) WHEN 0 THEN {_SAME_MONTH} WHEN 1 THEN (1 - {_SAME_MONTH}) / 2 END AS time_fit",
-            "if(counters > 0, volume_fit * time_fit, NULL) AS fit",
-            "if(fit > 0, first, NULL) AS donor",
+            "if(counter IS NULL, NULL, volume_fit * time_fit) AS fit",
+            "if(fit > 0, counter, NULL) AS donor",
         )
     )
 

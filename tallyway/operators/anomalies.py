@@ -11,6 +11,7 @@ from tallyway.functions.dates import month_number
 from tallyway.functions.day_types import WORKDAY
 from tallyway.operators.calendars import attach_day_types
 from tallyway.operators.comparison import compare_previous_year
+from tallyway.operators.order_statistics import first_rows
 from tallyway.operators.reports import monthly_adt
 
 # Scores this close count as equal, so that the order of a floating-point sum never picks the winner.
@@ -106,11 +107,6 @@ def flag_abnormal_days(
 
 def _best_row(rows: DataFrame, key: Sequence[str], merit: Column, tie_order: Sequence[Column]) -> DataFrame:
     """Per key, the first row in `tie_order` among those that tie for the greatest merit."""
-    group = Window.partitionBy(*key)
-    return (
-        rows.withColumn("_shortfall", F.max(merit).over(group) - merit)
-        .where(F.col("_shortfall") <= _TIE)
-        .withColumn("_place", F.row_number().over(group.orderBy(*tie_order)))
-        .where("_place = 1")
-        .drop("_shortfall", "_place")
-    )
+    shortfall = F.max(merit).over(Window.partitionBy(*key)) - merit
+    tied = rows.withColumn("shortfall", shortfall).where(F.col("shortfall") <= _TIE)
+    return first_rows(tied, 1, key, tie_order).select(*rows.columns)

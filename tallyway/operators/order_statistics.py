@@ -1,4 +1,4 @@
-"""Exact ranks and medians within groups that are too large for one task.
+"""Exact top rows, ranks and medians within groups that are too large for one task.
 
 A group such as "all sites in April 2012" grows with the network. Spark's `rank` sorts a group in one
 task and its `median` gathers a group in one buffer, so neither is used on such groups.
@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from tallyway.session import checkpoint
 
 
+def first_rows(rows: DataFrame, count: int, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first `count` rows of each group, numbered by `rank`.
+
+    Spark applies this top-k pattern on both sides of the shuffle, so each input task sends at most
+    `count` rows of a group, however large the group is.
+    """
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("rank", rank).where(f"rank <= {count}")
+
+
 def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Cut `rows` into about equally large ranges of `order`, and add each range's number as `slice`.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyway.functions.dates import period_label, year_and_month
 from tallyway.operators.calendars import attach_day_types
+from tallyway.operators.order_statistics import first_rows
 
 
 def rolling_traffic(daily: DataFrame) -> DataFrame:
@@ -38,12 +39,8 @@ def rolling_traffic(daily: DataFrame) -> DataFrame:
 
 def peak_days(daily: DataFrame, weather: DataFrame, calendar: DataFrame, top: int = 10) -> DataFrame:
     """Each site's `top` busiest days of every year, with their day type and weather where known."""
-    busiest_first = Window.partitionBy("site_id", "year").orderBy(F.desc("total"), "date")
-    peaks = (
-        daily.withColumn("year", F.year("date"))
-        .withColumn("rank", F.row_number().over(busiest_first))
-        .where(F.col("rank") <= top)
-    )
+    days = daily.withColumn("year", F.year("date"))
+    peaks = first_rows(days, top, key=["site_id", "year"], order=[F.desc("total"), "date"])
     return (
         attach_day_types(peaks, calendar, "left")
         .join(weather, "date", "left")
