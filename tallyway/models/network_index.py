@@ -2,7 +2,8 @@
 
 The model is log traffic = site effect + period effect, fitted by least squares for each day type.
 Centring each site removes the site effects, of which there may be billions, and leaves one equation
-per period. Tasks add up those equations in a single pass; their size depends on the calendar alone.
+per period. Tasks add up those equations in a single pass. They form a square matrix over the months
+that have data, which stays below 100 MB for three centuries of them.
 """
 
 from __future__ import annotations

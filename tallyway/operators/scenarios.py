@@ -8,13 +8,12 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.operators.cleaning import drop_zero_months, monthly_values
 from tallyway.operators.comparison import compare_both_bases, merge_split_sites, monthly_comparison
 from tallyway.operators.repairs import apply_shifts, monthly_counts
-from tallyway.operators.reports import monthly_adt
 from tallyway.operators.trends import ANNUAL_TREND_KEY, MONTHLY_TREND_KEY, annual_change, monthly_change
 from tallyway.settings import Settings
 
@@ -55,22 +54,21 @@ def trend_as_of(
 
 
 def trend_from_daily_counts(
-    daily: DataFrame,
-    calendar: DataFrame,
-    day_counts: DataFrame,
-    splits: DataFrame,
-    published_trend: DataFrame,
-    settings: Settings,
+    counted: DataFrame, published: DataFrame, day_counts: DataFrame, splits: DataFrame, settings: Settings
 ) -> DataFrame:
-    """The monthly trend from averages of the daily counts, beside the one from published values."""
-    values = drop_zero_months(monthly_adt(daily, calendar))
-    counts = monthly_counts(values, day_counts, settings.legacy_until)
-    published = published_trend.selectExpr(*MONTHLY_TREND_KEY, "change_pct AS published_change_pct")
+    """The monthly trend from the `monthly_adt` of the daily counts, beside that from published values."""
+    by = ["counted"]
+    values = drop_zero_months(counted).withColumn("counted", F.lit(True))
+    values = values.unionByName(published.withColumn("counted", F.lit(False)))
+    counts = monthly_counts(values, day_counts, settings.legacy_until, by)
+    published_change = F.expr("max(if(counted, NULL, change_pct))").over(Window.partitionBy(*MONTHLY_TREND_KEY))
     return (
-        monthly_comparison(counts, splits, settings.base_year)
-        .groupBy(*MONTHLY_TREND_KEY)
+        monthly_comparison(counts, splits, settings.base_year, by)
+        .groupBy(*by, *MONTHLY_TREND_KEY)
         .agg(F.count("*").alias("n_sites"), *monthly_change())
-        .join(published, list(MONTHLY_TREND_KEY), "left")
+        .withColumn("published_change_pct", published_change)
+        .where("counted")
+        .drop("counted")
     )
 
 

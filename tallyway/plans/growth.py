@@ -118,11 +118,5 @@ def trend_as_of(
 def trend_from_daily_counts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The monthly growth recomputed from the daily counts, beside that from the published values."""
     network = Network(spark, input_dir, settings)
-    return scenarios.trend_from_daily_counts(
-        network.daily_counts,
-        network.calendar,
-        network.day_counts,
-        network.input("site_splits"),
-        trends.monthly_trend(network.comparison),
-        settings,
-    )
+    counted, splits = reports.monthly_adt(network.daily_counts, network.calendar), network.input("site_splits")
+    return scenarios.trend_from_daily_counts(counted, network.monthly_values, network.day_counts, splits, settings)

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """`path` for a reader, which takes every path for a glob pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder reached through Hadoop's file system API. All names are relative to it."""
 
@@ -23,7 +29,7 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The names that match a pattern such as 'data/*/year=*'."""
         depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._resolve(pattern)) or []
+        matches = self._files.globStatus(self._path_class(f"{literal_pattern(self.uri)}/{pattern}")) or []
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in matches]
 
     def read_text(self, name: str) -> str:

@@ -21,7 +21,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyway.sources.folders import Folder
+from tallyway.sources.folders import Folder, literal_pattern
 
 # A set of partitions, each named by its leading values; None stands for the whole table.
 Scope = Collection[tuple[int, ...]] | None
@@ -51,7 +51,7 @@ class SnapshotTable:
     def read(self, scope: Scope = None) -> DataFrame:
         """The rows within `scope` as committed by now. Later commits do not change the result."""
         commit = self._commit()
-        paths = [f"{self._path}/{folder}" for folder in _within(commit["folders"], scope)]
+        paths = [literal_pattern(f"{self._path}/{folder}") for folder in _within(commit["folders"], scope)]
         return self._spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*paths)
 
     def replace(self, rows: DataFrame, scope: Scope = None, clustered: bool = False) -> None:

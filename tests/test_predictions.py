@@ -1,14 +1,24 @@
 """Imputation, prediction and forecast: the right rows, accuracy on held-out data, and no peeking."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tallyway import Network
 from tallyway.models.forecast import forecast_monthly_adt, predict_daily_counts
 from tallyway.models.imputation import impute_missing_days
 from tallyway.plans import estimates
-from tests.support import assert_same_rows, defined, to_pandas
+from tests.support import assert_same_rows, daily_record, days_from, defined, monthly_record, to_pandas, write_inputs
+
+REGULAR_LEVELS = {"zirbelkai": 500, "a": 2000, "b": 8000}
+
+
+def regular_total(level: int, day: date, warmth: float) -> int:
+    """Busier sites lose more of their traffic at the weekend."""
+    return round(level * 1.02**warmth * (1000 / level if day.weekday() >= 5 else 1))
 
 
 def baseline(training: pd.DataFrame, targets: pd.DataFrame, key: list[str]) -> pd.Series:
@@ -131,3 +141,36 @@ def test_forecast_never_sees_the_forecast_year(spark, hostile_dir):
     counts = Network(spark, hostile_dir).monthly_counts
     real, other = (forecast_monthly_adt(known, 2013).drop("actual") for known in (counts, counts.where("year < 2013")))
     assert_same_rows(other, real)
+
+
+@pytest.fixture(scope="module")
+def regular_dir(tmp_path_factory) -> str:
+    """Three made-up sites that follow their rules exactly, but for an outage and some odd rows."""
+    random = np.random.default_rng(11)
+    days = [
+        daily_record(0, site, day, regular_total(level, day, warmth), weather=(0, 0, 0, warmth, 0, 0))
+        for day, warmth in zip(days_from("2011-06-01", 800), random.integers(-5, 30, 800).tolist())
+        for site, level in REGULAR_LEVELS.items()
+        if site != "b" or (day.year, day.month) != (2012, 5)
+    ]
+    days += [daily_record(1, "a", date(2012, 3, day), total) for day, total in ((1, -1), (2, None), (3, 10**9))]
+    months = [
+        monthly_record(0, site, year, month, 2, level * 1.05 ** (year - 2008) * (1 + month % 7 / 5))
+        for site, level in REGULAR_LEVELS.items()
+        for year in range(2008, 2014)
+        for month in range(1, 13)
+    ]
+    months += [monthly_record(1, "a", 2012, month, 2, adt) for month, adt in ((5, -3), (6, None), (13, 5))]
+    return write_inputs(tmp_path_factory.mktemp("regular"), daily_records=days, monthly_records=months)
+
+
+def test_regular_series_are_recovered_almost_exactly(spark, regular_dir):
+    imputed = to_pandas(estimates.impute_missing_days(spark, regular_dir)).merge(defined("weather_table", regular_dir))
+    truth = [regular_total(REGULAR_LEVELS[day.site_id], day.date, float(day.temp_max)) for day in imputed.itertuples()]
+    assert list(imputed.estimate) == pytest.approx(truth, rel=0.02) and (imputed.kind == "gap").sum() == 32
+
+    predicted = to_pandas(estimates.predict_daily_counts(spark, regular_dir))
+    assert len(predicted) and list(predicted.predicted) == pytest.approx(list(predicted.actual), rel=0.02)
+
+    forecast = to_pandas(estimates.forecast_monthly_adt(spark, regular_dir))
+    assert len(forecast) == 36 and list(forecast.forecast) == pytest.approx(list(forecast.actual), rel=0.02)

@@ -77,14 +77,14 @@ def alternating_means(rows: pd.DataFrame) -> pd.Series:
             return pd.Series(effects, labels)
 
 
-def test_network_index_is_the_least_squares_fit(spark, sample_dir):
+def test_network_index_is_the_least_squares_fit(spark, input_dir):
     expected = []
-    for day_type, rows in defined("monthly_counts", sample_dir).query("adt > 0").groupby("day_type"):
+    for day_type, rows in defined("monthly_counts", input_dir).query("adt > 0").groupby("day_type"):
         effects = alternating_means(rows)
         index = 100 * np.exp(effects - effects[effects.index // 100 == 2011].mean())
         for (year, month), n_sites in rows.groupby(["year", "month"]).size().items():
             expected.append((day_type, year, month, n_sites, float(index[year * 100 + month])))
-    assert_same_rows(estimates.fit_network_index(spark, sample_dir), expected, 1e-7)
+    assert_same_rows(estimates.fit_network_index(spark, input_dir), expected, 1e-7)
 
 
 @pytest.mark.parametrize("scale", [1, 1000])

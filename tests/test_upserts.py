@@ -50,6 +50,12 @@ def test_a_failed_or_misplaced_write_changes_nothing(spark, tmp_path):
     assert_same_rows(table.read(), spark.range(3))
 
 
+def test_a_path_may_look_like_a_pattern(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path / "run [1] {ä}"), BY_TENS)
+    table.replace(spark.range(20))
+    assert_same_rows(table.read(), spark.range(20))
+
+
 def test_the_last_of_many_commits_is_read(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
     for size in range(6, -1, -1):
