@@ -7,6 +7,8 @@ from enum import Enum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MONTH_LENGTH = "day(last_day(make_date(year, month, 1)))"
+
 
 class Quarters(Enum):
     """Ways to cut a year into four parts."""
@@ -28,12 +30,13 @@ def is_real_month() -> Column:
 
 def days_in_month() -> Column:
     """Length of the row's month; 0 if there is no such month."""
-    return F.when(is_real_month(), F.expr("day(last_day(make_date(year, month, 1)))")).otherwise(0)
+    return F.when(is_real_month(), F.expr(_MONTH_LENGTH)).otherwise(0)
 
 
 def real_date() -> Column:
     """The row's date; null for one like 30 February, on which plain `make_date` raises."""
-    return F.when(F.col("day").between(1, days_in_month()), F.expr("make_date(year, month, day)"))
+    in_month = f"day >= 1 AND (day <= 28 OR day <= {_MONTH_LENGTH})"
+    return F.when(is_real_month(), F.expr(f"if({in_month}, make_date(year, month, day), NULL)"))
 
 
 def year_and_month() -> list[Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.operators.cleaning import DAILY_KEY, type_daily, type_monthly
-from tallyway.operators.versions import newest
+from tallyway.operators.versions import changes, newest, unchanged
 from tallyway.sources.schemas import COUNT_COLUMNS, WEATHER_COLUMNS
 from tallyway.sources.snapshots import Scope, SnapshotTable
 
@@ -73,18 +73,19 @@ class CurrentTable:
 
     def __init__(self, spark: SparkSession, output_dir: str, series: Series, site_buckets: int = 1) -> None:
         self._series = series
-        self._partition_by = by_period_and_site(series.period, site_buckets)
-        layout = self._partition_by | {"withdrawn": f"if({series.measured}, 0, 1)"}
+        self.partition_by = by_period_and_site(series.period, site_buckets)
+        layout = self.partition_by | {"withdrawn": f"if({series.measured}, 0, 1)"}
         self._table = SnapshotTable(spark, f"{output_dir}/{series.name}", layout)
 
     def exists(self) -> bool:
         """Whether anything has been merged yet."""
         return self._table.exists()
 
-    def read(self, scope: Scope = None) -> DataFrame:
-        """The key and value columns of the measured rows within `scope`."""
-        measured = [partition for partition in self._table.partitions(scope) if not partition[-1]]
-        return self._table.read(measured).select(*self._series.key, *self._series.values)
+    def read(self, scope: Scope = None, version: int | None = None) -> DataFrame:
+        """The key and value columns of the measured rows within `scope`, now or in an earlier `version`."""
+        version = version or self._table.version()
+        measured = [partition for partition in self._table.partitions(scope, version) if not partition[-1]]
+        return self._table.read(measured, version).select(*self._series.key, *self._series.values)
 
     def merge(self, records: DataFrame, from_pages: bool = False) -> Scope:
         """Apply the inserts, updates and deletes that `records` amount to; return the scope rewritten."""
@@ -96,9 +97,17 @@ class CurrentTable:
         )
         scope = None
         if self.exists():
-            scope = scope_of(versions, self._partition_by)
+            scope = scope_of(versions, self.partition_by)
             if not scope:
                 return scope
             versions = self._table.read(scope).unionByName(versions)
         self._table.replace(newest(versions, series.key, _VERSION_ORDER), scope)
         return scope
+
+    def merge_and_compare(self, records: DataFrame, from_pages: bool = False) -> DataFrame:
+        """Merge into an existing table and give its `changes`. Only rewritten partitions are joined."""
+        key, values, version = self._series.key, self._series.values, self._table.version()
+        scope = self.merge(records, from_pages)
+        untouched = set(self._table.partitions()) - set(self._table.partitions(scope))
+        compared = changes(self.read(scope, version), self.read(scope), key, values)
+        return compared.unionByName(unchanged(self.read(untouched), values))

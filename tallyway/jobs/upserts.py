@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyway.jobs.current import DAILY_COUNTS, MONTHLY_VALUES, CurrentTable, by_period_and_site, scope_of
-from tallyway.jobs.ingest import as_records, ingest_daily_pages, ingest_monthly_pages
+from tallyway.jobs.current import DAILY_COUNTS, MONTHLY_VALUES, CurrentTable, Series, scope_of
+from tallyway.jobs.ingest import as_records, ingest_pages
 from tallyway.network import Network
 from tallyway.operators.cleaning import DAILY_KEY, MONTHLY_KEY
 from tallyway.operators.comparison import COMPARISON_KEY, with_donors, with_recipients
+from tallyway.operators.pages import DAILY_PAGES, MONTHLY_PAGES, PageKind
 from tallyway.operators.versions import changes
 from tallyway.session import checkpoint, run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
 from tallyway.sources.schemas import COUNT_COLUMNS
-from tallyway.sources.snapshots import SnapshotTable
+from tallyway.sources.snapshots import Scope, SnapshotTable
 from tallyway.sources.tables import read_input
 
 
@@ -25,30 +26,16 @@ def upsert_daily_counts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge daily pages into the stored daily counts, and tell what happened to each site and date."""
-    output_dir = output_dir or scratch_dir(spark, "upsert")
-    table = CurrentTable(spark, output_dir, DAILY_COUNTS, settings.site_buckets)
-    before, pages = run_together(
-        spark,
-        lambda: _load_once(spark, table, input_dir, "daily_records"),
-        lambda: ingest_daily_pages(spark, input_dir, output_dir),
-    )
-    table.merge(as_records(pages), from_pages=True)
-    return changes(before, table.read(), DAILY_KEY, COUNT_COLUMNS).select(*DAILY_KEY, "action", *COUNT_COLUMNS)
+    report = _upsert(spark, DAILY_PAGES, DAILY_COUNTS, input_dir, output_dir, settings)
+    return report.select(*DAILY_KEY, "action", *COUNT_COLUMNS)
 
 
 def upsert_monthly_values(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge monthly pages into the stored monthly values, and tell what happened to each value."""
-    output_dir = output_dir or scratch_dir(spark, "upsert")
-    table = CurrentTable(spark, output_dir, MONTHLY_VALUES, settings.site_buckets)
-    before, pages = run_together(
-        spark,
-        lambda: _load_once(spark, table, input_dir, "monthly_records"),
-        lambda: ingest_monthly_pages(spark, input_dir, output_dir),
-    )
-    table.merge(as_records(pages), from_pages=True)
-    return changes(before, table.read(), MONTHLY_KEY, ["adt"]).select(*MONTHLY_KEY, "action", "old_adt", "adt")
+    report = _upsert(spark, MONTHLY_PAGES, MONTHLY_VALUES, input_dir, output_dir, settings)
+    return report.select(*MONTHLY_KEY, "action", "old_adt", "adt")
 
 
 def refresh_comparison(
@@ -63,36 +50,50 @@ def refresh_comparison(
     output_dir = output_dir or scratch_dir(spark, "comparison")
     network = Network(spark, input_dir, settings)
     values = CurrentTable(spark, output_dir, MONTHLY_VALUES, settings.site_buckets)
-    layout = by_period_and_site(MONTHLY_VALUES.period, settings.site_buckets)
-    stored = SnapshotTable(spark, f"{output_dir}/monthly_comparison", layout)
+    stored = SnapshotTable(spark, f"{output_dir}/monthly_comparison", values.partition_by)
 
     def load_once() -> None:
+        if not values.exists():
+            values.merge(network.input("monthly_records"))
         if not stored.exists():
-            loaded = _load_once(spark, values, input_dir, "monthly_records")
-            stored.replace(network.comparison_from(network.counts_from(loaded)))
+            stored.replace(network.comparison_from(network.counts_from(values.read())))
 
-    _, pages = run_together(spark, load_once, lambda: ingest_monthly_pages(spark, input_dir, output_dir))
+    _, pages = run_together(spark, load_once, lambda: ingest_pages(spark, MONTHLY_PAGES, input_dir, output_dir))
     values.merge(as_records(pages), from_pages=True)
-
-    splits = network.input("site_splits")
-    reached = checkpoint(with_recipients(pages.select("site_id").distinct(), splits))
-    scope = scope_of(reached.selectExpr("site_id", "explode(sequence(1, 12)) AS month"), layout)
-    needed = values.read().join(with_donors(reached, splits), "site_id", "left_semi")
-    fresh = network.comparison_from(network.counts_from(needed))
-
-    def of_reached(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        return rows.join(reached, "site_id", how).select(*fresh.columns)
-
-    before = stored.read(scope)
-    stored.replace(of_reached(before, "left_anti").union(of_reached(fresh)), scope)
+    reached = checkpoint(with_recipients(pages.select("site_id").distinct(), network.input("site_splits")))
     return (
-        changes(of_reached(before), of_reached(stored.read(scope)), COMPARISON_KEY, ["adt", "base_adt"])
+        _recompute_sites(stored, reached, values, network)
         .where("action != 'unchanged'")
         .select(*COMPARISON_KEY, "action", "old_adt", "old_base_adt", "adt", "base_adt", "change")
     )
 
 
-def _load_once(spark: SparkSession, table: CurrentTable, input_dir: str, records: str) -> DataFrame:
-    if not table.exists():
-        table.merge(read_input(spark, input_dir, records))
-    return table.read()
+def _recompute_sites(stored: SnapshotTable, sites: DataFrame, values: CurrentTable, network: Network) -> DataFrame:
+    """Replace the stored comparison rows of `sites`, reading and writing only their buckets; give the changes."""
+
+    def buckets_of(site_ids: DataFrame) -> Scope:
+        return scope_of(site_ids.selectExpr("site_id", "explode(sequence(1, 12)) AS month"), values.partition_by)
+
+    needed = with_donors(sites, network.input("site_splits"))
+    scope, needed_scope = run_together(network.spark, lambda: buckets_of(sites), lambda: buckets_of(needed))
+    counts = network.counts_from(values.read(needed_scope).join(needed, "site_id", "left_semi"))
+    fresh = network.comparison_from(counts).join(sites, "site_id", "left_semi")
+
+    before = stored.read(scope)
+    stored.replace(before.join(sites, "site_id", "left_anti").unionByName(fresh).select(*before.columns), scope)
+    old, new = (rows.join(sites, "site_id", "left_semi") for rows in (before, stored.read(scope)))
+    return changes(old, new, COMPARISON_KEY, ["adt", "base_adt"])
+
+
+def _upsert(
+    spark: SparkSession, kind: PageKind, series: Series, input_dir: str, output_dir: str | None, settings: Settings
+) -> DataFrame:
+    output_dir = output_dir or scratch_dir(spark, "upsert")
+    table = CurrentTable(spark, output_dir, series, settings.site_buckets)
+
+    def load_once() -> None:
+        if not table.exists():
+            table.merge(read_input(spark, input_dir, kind.records))
+
+    _, pages = run_together(spark, load_once, lambda: ingest_pages(spark, kind, input_dir, output_dir))
+    return table.merge_and_compare(as_records(pages), from_pages=True)

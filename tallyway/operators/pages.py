@@ -194,16 +194,17 @@ def extract_monthly(screened: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class PageKind:
-    """One of the publisher's two kinds of page: the input table it is stored in, and how to read it."""
+    """One of the publisher's two kinds of page: its two input tables, and how to read it."""
 
     name: str
     responses: str
+    records: str
     screen: Callable[[DataFrame], DataFrame]
     extract: Callable[[DataFrame], DataFrame]
 
 
-DAILY_PAGES = PageKind("daily", "raw_daily", screen_daily_pages, extract_daily)
-MONTHLY_PAGES = PageKind("monthly", "raw_monthly", screen_monthly_pages, extract_monthly)
+DAILY_PAGES = PageKind("daily", "raw_daily", "daily_records", screen_daily_pages, extract_daily)
+MONTHLY_PAGES = PageKind("monthly", "raw_monthly", "monthly_records", screen_monthly_pages, extract_monthly)
 PAGE_KINDS = (DAILY_PAGES, MONTHLY_PAGES)
 
 

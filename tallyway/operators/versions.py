@@ -36,3 +36,8 @@ def changes(before: DataFrame, after: DataFrame, key: Sequence[str], values: Seq
              WHEN {same} THEN 'unchanged'
              ELSE 'updated' END"""
     return old.join(new, list(key), "full").withColumn("action", F.expr(action)).drop("_before", "_after")
+
+
+def unchanged(rows: DataFrame, values: Sequence[str]) -> DataFrame:
+    """What `changes` gives for a table and itself, without the join."""
+    return rows.selectExpr("*", *(f"{name} AS old_{name}" for name in values), "'unchanged' AS action")

@@ -40,17 +40,30 @@ class SnapshotTable:
         self._folder = Folder(spark, path)
         self._partition_by = dict(partition_by or {})
 
+    def version(self) -> int:
+        """The number of commits so far. They have no gaps, so bisection spares listing a long history."""
+        found, missing = 0, 1
+        while self._folder.exists(_commit_name(missing)):
+            found, missing = missing, 2 * missing
+        while missing - found > 1:
+            middle = (found + missing) // 2
+            if self._folder.exists(_commit_name(middle)):
+                found = middle
+            else:
+                missing = middle
+        return found
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._version() > 0
+        return self.version() > 0
 
-    def partitions(self, scope: Scope = None) -> list[tuple[int, ...]]:
-        """The partitions within `scope` that hold rows."""
-        return [_partition(folder) for folder in _within(self._commit()["folders"], scope)]
+    def partitions(self, scope: Scope = None, version: int | None = None) -> list[tuple[int, ...]]:
+        """The partitions within `scope` that hold rows, now or in an earlier `version`."""
+        return [_partition(folder) for folder in _within(self._commit(version)["folders"], scope)]
 
-    def read(self, scope: Scope = None) -> DataFrame:
-        """The rows within `scope` as committed by now. Later commits do not change the result."""
-        commit = self._commit()
+    def read(self, scope: Scope = None, version: int | None = None) -> DataFrame:
+        """The rows within `scope`, now or in an earlier `version`. Later commits do not change the result."""
+        commit = self._commit(version)
         paths = [literal_pattern(f"{self._path}/{folder}") for folder in _within(commit["folders"], scope)]
         return self._spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*paths)
 
@@ -59,10 +72,10 @@ class SnapshotTable:
 
         Pass `clustered` if each task holds few partitions already, which saves a shuffle.
         """
-        version = self._version()
+        version = self.version()
         kept: set[str] = set()
         if version and scope is not None:
-            previous = self._commit()
+            previous = self._commit(version)
             if previous["partition_by"] != self._partition_by:
                 raise ValueError(f"{self._path} is partitioned by {previous['partition_by']}")
             kept = set(previous["folders"]) - set(_within(previous["folders"], scope))
@@ -91,21 +104,8 @@ class SnapshotTable:
         rows.write.partitionBy(*names).parquet(f"{self._path}/{target}")
         return self._folder.glob(target + "".join(f"/{name}=*" for name in names))
 
-    def _version(self) -> int:
-        """Versions have no gaps, so bisection finds the last without listing a long history."""
-        found, missing = 0, 1
-        while self._folder.exists(_commit_name(missing)):
-            found, missing = missing, 2 * missing
-        while missing - found > 1:
-            middle = (found + missing) // 2
-            if self._folder.exists(_commit_name(middle)):
-                found = middle
-            else:
-                missing = middle
-        return found
-
-    def _commit(self) -> dict:
-        version = self._version()
+    def _commit(self, version: int | None = None) -> dict:
+        version = version or self.version()
         if not version:
             raise FileNotFoundError(f"no table has been committed at {self._path}")
         return json.loads(self._folder.read_text(_commit_name(version)))

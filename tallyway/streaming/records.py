@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyway.jobs.current import (
     DAILY_COUNTS,
-    MONTH_OF_DATE,
     MONTHLY_VALUES,
     WEATHER_READINGS,
     CurrentTable,
@@ -79,8 +78,7 @@ def stream_daily_wide(
     calendar = Network(spark, input_dir, settings).calendar
     counts = CurrentTable(spark, output_dir, DAILY_COUNTS, settings.site_buckets)
     readings = CurrentTable(spark, output_dir, WEATHER_READINGS)
-    layout = by_period_and_site(MONTH_OF_DATE, settings.site_buckets)
-    wide = SnapshotTable(spark, f"{output_dir}/daily_wide", layout)
+    wide = SnapshotTable(spark, f"{output_dir}/daily_wide", counts.partition_by)
 
     def update(batch: DataFrame, _: int) -> None:
         new_counts, new_weather = run_together(

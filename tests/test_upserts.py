@@ -128,3 +128,14 @@ def test_a_refresh_stopped_between_its_commits_is_completed(spark, hostile_dir,
         f"FROM (WITH monthly_records AS (FROM versions) FROM ({sql_definition('monthly_comparison')}))"
     )
     assert_matches_sql(SnapshotTable(spark, f"{tmp_path}/monthly_comparison").read(), rebuilt, hostile_dir)
+
+
+def test_a_donors_revision_reaches_its_old_site_in_another_bucket_and_no_other_site(spark, tmp_path):
+    levels = {"old": 100, "revised donor": 10, "other donor": 1, "bystander": 7}
+    records = [monthly_record(0, site, year, 5, 2, adt) for site, adt in levels.items() for year in (2004, 2005)]
+    page = (1, "revised donor", "sof", chart_body([["Monat", 2005], ["Mai", 20]]), NOON)
+    splits = [("old", "revised donor", 2005), ("old", "other donor", 2005)]
+    input_dir = write_inputs(tmp_path / "in", monthly_records=records, raw_monthly=[page], site_splits=splits)
+    changed = refresh_comparison(spark, input_dir, str(tmp_path), Settings(site_buckets=1000))
+    assert_same_rows(changed.select("site_id", "old_adt", "adt"), [("old", 111, 121), ("revised donor", 10, 20)])
+    assert len(SnapshotTable(spark, f"{tmp_path}/monthly_comparison").unused_folders()) == 2
