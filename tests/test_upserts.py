@@ -17,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     chart_body,
     daily_record,
+    monthly_record,
     stop_before_commit,
     write_inputs,
 )
