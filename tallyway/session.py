@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -69,10 +70,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Compute `rows`, and mark them for a broadcast join only if they turn out to be few."""
+def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000, weight: Column | None = None) -> DataFrame:
+    """Compute `rows`, and mark them for a broadcast join only if they turn out to be few.
+
+    A row that holds a list can be made to count as several, by its `weight`.
+    """
     rows = checkpoint(rows)
-    return rows.hint("broadcast") if rows.count() <= max_rows else rows
+    size = rows.count() if weight is None else rows.agg(F.sum(weight)).first()[0] or 0
+    return rows.hint("broadcast") if size <= max_rows else rows
 
 
 @contextmanager
