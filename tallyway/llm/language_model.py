@@ -34,7 +34,7 @@ from tallyway.llm.batches import (
 )
 from tallyway.llm.bloom import Codebook, build_shard, read_levels, shard_of
 from tallyway.llm.columns import total_bytes, whole_text
-from tallyway.llm.packets import PACKETS, pack, unpack
+from tallyway.llm.packets import PACKETS, by_bucket, pack, unpack
 from tallyway.session import checkpoint
 
 _TALLY = np.dtype([("key", "u8"), ("count", "u4"), ("is_unigram", "?")])
@@ -115,15 +115,15 @@ def fit_language_model(
         levels = codebook.levels(np.bincount(place, records["count"]))
         unigram_levels = levels[np.bincount(place, records["is_unigram"]) > 0]
         shard = {
-            "bucket": packets["bucket"][0].as_py(),
+            "bucket": packets["bucket"][0],
             "words": build_shard(keys, levels).tobytes(),
             "n_tokens": codebook.counts(unigram_levels).sum().round(),
             "n_types": len(unigram_levels),
         }
         return pa.Table.from_pylist([shard])
 
-    tallies = documents.select(whole_text().alias("text")).mapInArrow(tally, PACKETS).groupBy("bucket")
-    shards = checkpoint(tallies.applyInArrow(build, "bucket long, words binary, n_tokens double, n_types long"))
+    tallies = by_bucket(documents.select(whole_text().alias("text")).mapInArrow(tally, PACKETS), n_shards)
+    shards = checkpoint(tallies.applyInArrow(build, "bucket int, words binary, n_tokens double, n_types long"))
     totals = shards.selectExpr("sum(length(words))", "sum(n_tokens)", "sum(n_types)").first()
     n_bytes, n_tokens, n_types = (total or 0 for total in totals)
     smoothing = Smoothing(order, codebook, n_tokens, n_types)
@@ -185,7 +185,7 @@ def _score_at_shards(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     asked = texts.groupBy("block").applyInArrow(ask, f"{PACKETS}, block long")
     at_shards = asked.groupBy("bucket").cogroup(model.shards.groupBy("bucket"))
-    answers = at_shards.applyInArrow(answer, "block long, bucket long, levels array<short>")
+    answers = at_shards.applyInArrow(answer, "block long, bucket int, levels array<short>")
     scores = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "number long, score double")
     scored = F.col("row").withField("score", F.col("score")).alias("row")
     return numbered.join(scores, "number").select(scored).select("row.*")

@@ -11,14 +11,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
-PACKETS = "bucket long, packet binary"
+PACKETS = "bucket int, packet binary"
+_MAX_TASKS = 1 << 16
+
+
+def by_bucket(packets: DataFrame, n_buckets: int) -> GroupedData:
+    """Shuffle the packets so that all tasks get equally many buckets, which hashing would not do."""
+    return packets.repartitionById(min(n_buckets, _MAX_TASKS), "bucket").groupBy("bucket")
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One row of `PACKETS` for each bucket that gets any of the records, which keep their order."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets = buckets[order].astype(np.int64)
+    buckets = buckets[order].astype(np.int32)
     starts = np.flatnonzero(np.diff(buckets, prepend=-1))
     table = records.take(order).view(np.uint8).reshape(-1, records.itemsize)
     packets = [table[start:stop].T.tobytes() for start, stop in pairwise([*starts.tolist(), len(order)])]
