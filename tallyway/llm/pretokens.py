@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +23,7 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from tallyway.llm.batches import Words, offsets_of, per_worker
+from tallyway.llm.byte_pairs import fast_encoder, merge_ranks
 
 _PROBES = ["of the in the, it's  a\n\nb \n c\r\nd\te ", " (x) 1 2.\n", "  ", "é ü  日本　 ▁ a <s> <|endoftext|> b"]
 # The tokenizer's own results take a kilobyte per pre-token, so it gets only so many at a time.
@@ -31,20 +32,24 @@ _ENCODE_AT_ONCE = 10_000
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The `content` of a tokenizer file. It travels to the workers, which therefore need no copy of the file."""
+    """The `content` of a tokenizer file. It travels to the workers, which therefore need no copy of the file.
+
+    `ranks` is the same vocabulary in the form that tiktoken takes, or empty if it has no such form.
+    """
 
     content: bytes
     is_sentencepiece: bool
+    ranks: dict[bytes, int]
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
         """Read a `.json` file of the tokenizers library or a `.model` file of SentencePiece."""
-        vocabulary = cls(Path(path).read_bytes(), Path(path).suffix == ".model")
+        vocabulary = cls(Path(path).read_bytes(), Path(path).suffix == ".model", ranks={})
         encode = vocabulary.encoder()
         in_parts = _encode_pretokens(encode, vocabulary.guard, vocabulary.split(pa.array(_PROBES)).values)
         if in_parts.flatten().to_pylist() != [token for ids in encode(_PROBES) for token in ids]:
             raise ValueError(f"the tokens of {path} reach across white space")
-        return vocabulary
+        return vocabulary if vocabulary.is_sentencepiece else replace(vocabulary, ranks=merge_ranks(vocabulary.content))
 
     @property
     def guard(self) -> str:
@@ -61,6 +66,8 @@ class Vocabulary:
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if self.ranks:
+            return fast_encoder(tokenizer, self.ranks)
         return lambda texts: [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def split(self, texts: pa.Array) -> Words:
@@ -145,7 +152,7 @@ class CachingEncoder:
 def worker_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], CachingEncoder]:
     """Broadcast a tokenizer. Tasks call the result for their worker's encoder, whose cache outlives them."""
     vocabulary = Vocabulary.load(tokenizer_path)
-    return per_worker(spark, lambda *fields: CachingEncoder(Vocabulary(*fields)), *astuple(vocabulary))
+    return per_worker(spark, lambda *fields: CachingEncoder(Vocabulary(*fields)), *vars(vocabulary).values())
 
 
 def _encode_pretokens(encode: Callable, guard: str, pretokens: pa.Array) -> pa.ListArray:

@@ -46,6 +46,13 @@ def test_pretokens_encode_like_the_whole_text_through_a_cache_that_overflows(nam
     agrees()
 
 
+def test_the_faster_encoder_agrees_with_the_library_on_every_character_that_it_takes():
+    vocabulary = Vocabulary.load(tokenizer_path(PACKING_TOKENIZER))
+    texts = [f"a{each}a {each}{each} 1{each}1 .{each}.\n\n{each}'s" for each in map(chr, range(0x900))]
+    assert len(vocabulary.ranks) == 50_256
+    assert vocabulary.encoder()(texts) == list(map(library_encoder(PACKING_TOKENIZER), texts))
+
+
 def test_a_tokenizer_that_merges_across_spaces_is_refused(tmp_path):
     vocabulary = {"f": 0, " ": 1, "f ": 2}
     tokenizers.Tokenizer(tokenizers.models.BPE(vocabulary, [("f", " ")])).save(str(tmp_path / "across.json"))
