@@ -24,6 +24,7 @@ from pyspark.sql import SparkSession
 
 from tallyway.llm.batches import Words, offsets_of, per_worker
 from tallyway.llm.byte_pairs import fast_encoder, merge_ranks
+from tallyway.llm.hash_table import HashTable
 
 _PROBES = ["of the in the, it's  a\n\nb \n c\r\nd\te ", " (x) 1 2.\n", "  ", "é ü  日本　 ▁ a <s> <|endoftext|> b"]
 # The tokenizer's own results take a kilobyte per pre-token, so it gets only so many at a time.
@@ -89,42 +90,6 @@ class Vocabulary:
         return Words(pretokens, np.searchsorted(cuts, text_offsets))
 
 
-@dataclass(frozen=True)
-class HashTable:
-    """64-bit hashes with small non-negative numbers, under open addressing. A free slot has the value -1."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def empty(cls, capacity: int, value_type: type = np.int32) -> HashTable:
-        """A table with room for `capacity` keys."""
-        n_slots = capacity * 3 // 2 + 1
-        return cls(np.zeros(n_slots, np.uint64), np.full(n_slots, -1, value_type))
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """The value of each key, or -1."""
-        return self.values[self._slots(keys)].astype(np.int64)
-
-    def put(self, keys: np.ndarray, values: np.ndarray) -> None:
-        """Store the values under their keys."""
-        while len(keys):
-            slots = self._slots(keys)
-            self.keys[slots] = keys
-            won = self.keys[slots] == keys
-            self.values[slots[won]] = values[won]
-            keys, values = keys[~won], values[~won]
-
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        """The slot that holds each key, or the free one where it would go."""
-        slots = (keys % len(self.keys)).astype(np.int64)
-        moving = np.arange(len(keys))
-        while len(moving):
-            moving = moving[(self.values[slots[moving]] >= 0) & (self.keys[slots[moving]] != keys[moving])]
-            slots[moving] = (slots[moving] + 1) % len(self.keys)
-        return slots
-
-
 class CachingEncoder:
     """One worker's tokenizer, with the ids of the pre-tokens that it has met. A full cache starts afresh."""
 

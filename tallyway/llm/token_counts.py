@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyway.llm.batches import hash_strings, map_texts, offsets_of, per_worker, text_slices
 from tallyway.llm.columns import identity, total_bytes, whole_text
-from tallyway.llm.pretokens import CachingEncoder, HashTable, worker_encoder
+from tallyway.llm.hash_table import HashTable
+from tallyway.llm.pretokens import CachingEncoder, worker_encoder
 
 _SAMPLE_TASKS = 4
 _SAMPLE_AT_MOST_ONE_IN = 10
@@ -69,6 +70,4 @@ def _frequent_lengths(
     nominated = sample.distinct().coalesce(_SAMPLE_TASKS).mapInArrow(nominate, "key long, length int")
     entries = nominated.where(F.col("length") <= np.iinfo(_LENGTH_TYPE).max).toArrow()
     keys, first = np.unique(entries["key"].to_numpy().view(np.uint64), return_index=True)
-    table = HashTable.empty(len(keys), _LENGTH_TYPE)
-    table.put(keys, entries["length"].to_numpy()[first])
-    return table
+    return HashTable.of(keys, entries["length"].to_numpy()[first].astype(_LENGTH_TYPE))

@@ -13,8 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyway.llm.batches import hash_strings
+from tallyway.llm.hash_table import HashTable
 from tallyway.llm.packing import choose_cuts, pack_sequences
-from tallyway.llm.pretokens import CachingEncoder, HashTable, Vocabulary
+from tallyway.llm.pretokens import CachingEncoder, Vocabulary
 from tallyway.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, packed_pieces, token_counts, tokenizer_path
 from tallyway.llm.token_counts import with_token_counts
 from tests.llm.support import ODD_ROWS, prose, stored_rows
