@@ -97,6 +97,7 @@ def per_worker(spark: SparkSession, build: Callable[..., Any], *arguments: Any)
         kept = shared.value
         if "built" not in kept:
             kept["built"] = build(*kept["arguments"])
+            del kept["arguments"]
         return kept["built"]
 
     return get

@@ -38,7 +38,7 @@ from tallyway.llm.packets import PACKETS, by_bucket, pack, unpack
 from tallyway.session import checkpoint
 
 _TALLY = np.dtype([("key", "u8"), ("count", "u4"), ("is_unigram", "?")])
-_END_KEY = 1
+END_KEY = 1
 
 
 @dataclass(frozen=True)
@@ -199,7 +199,7 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """
     words = split_words(pc.ascii_lower(texts))
     vocabulary, codes = words.distinct()
-    tokens = np.insert(hash_strings(vocabulary, 0)[codes], np.repeat(words.offsets, 2)[1:-1], _END_KEY)
+    tokens = np.insert(hash_strings(vocabulary, 0)[codes], np.repeat(words.offsets, 2)[1:-1], END_KEY)
     keys = [tokens]
     for _ in range(1, order):
         keys.append(scramble(np.roll(keys[-1], 1)) + tokens)

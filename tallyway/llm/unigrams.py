@@ -1,12 +1,13 @@
-"""Exact add-one unigram scores: the baseline that a language model has to beat.
+"""Add-one unigram scores from unrounded counts: the baseline that a language model has to beat.
 
-Tokens are those of `language_model`. The end token is written as the empty string, which no word is.
+Tokens are those of `language_model`, and are told apart by the same 64-bit hash.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.llm.batches import map_texts, offsets_of, split_words, text_slices
+from tallyway.llm.batches import hash_strings, map_texts, offsets_of, per_worker, split_words, text_slices
 from tallyway.llm.columns import whole_text
+from tallyway.llm.hash_table import HashTable
+from tallyway.llm.language_model import END_KEY
 from tallyway.session import checkpoint
 
-_MAX_FREQUENT_BYTES = 32
-_PARTIAL = "struct<n_tokens long, n_known long, log_sum double, rare array<string>>"
+_PARTIAL = "struct<n_tokens long, n_known long, log_sum double, rare array<long>>"
 
 
 def count_tokens(documents: DataFrame) -> DataFrame:
@@ -27,35 +29,44 @@ def count_tokens(documents: DataFrame) -> DataFrame:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            tokens, counts = split_words(pc.ascii_lower(rows["text"])).values.value_counts().flatten()
-            yield pa.record_batch({"token": tokens, "count": counts})
-            yield pa.record_batch({"token": pa.array([""], tokens.type), "count": [len(rows)]})
+            words, counts = split_words(pc.ascii_lower(rows["text"])).values.value_counts().flatten()
+            tokens = hash_strings(words, 0).view(np.int64)
+            yield pa.record_batch({"token": np.append(tokens, END_KEY), "count": np.append(counts, len(rows))})
 
-    tallies = documents.select(whole_text().alias("text")).mapInArrow(tally, "token string, count long")
+    tallies = documents.select(whole_text().alias("text")).mapInArrow(tally, "token long, count long")
     return checkpoint(tallies.groupBy("token").agg(F.sum("count").alias("count")))
 
 
-def unigram_scores(documents: DataFrame, counts: DataFrame, max_frequent: int = 4_000_000) -> DataFrame:
+def unigram_scores(documents: DataFrame, counts: DataFrame, max_frequent: int = 2_000_000) -> DataFrame:
     """Replace `text` by `n_tokens`, `n_known` (those in `counts`), `train_tokens` and `base_score`.
 
     The score is the sum of log10((count + 1) / (all counts + distinct tokens + 1)) over a text's tokens.
     A null text is an empty one, and every row is scored, repeated or not.
 
-    Short tokens with a share of at least one in `max_frequent` are looked up in a broadcast, which thus
-    cannot have more entries than that. The others are joined, and none of them is hot.
+    The most frequent tokens, `max_frequent` at most, are looked up in a broadcast. All others are
+    joined, and none of those is hot.
     """
-    totals = counts.selectExpr("sum(count)", "count(*)", "sum(count) FILTER (WHERE token = '')").first()
-    n_train, n_types, n_ends = (total or 0 for total in totals)
-    is_frequent = (F.col("count") >= n_train / max_frequent) & (F.octet_length("token") <= _MAX_FREQUENT_BYTES)
-    frequent = documents.sparkSession.sparkContext.broadcast(counts.where(is_frequent).toArrow().combine_chunks())
+    octaves = counts.groupBy(F.expr("length(bin(count)) AS bits")).agg(
+        F.expr("count(*) AS n_types"),
+        F.expr("sum(count) AS n_tokens"),
+        F.expr(f"sum(if(token = {END_KEY}, count, 0)) AS n_ends"),
+    )
+    octaves = sorted(octaves.collect(), reverse=True)
+    n_types, n_train, n_ends = (sum(octave[name] for octave in octaves) for name in ("n_types", "n_tokens", "n_ends"))
+    n_above = accumulate(octave.n_types for octave in octaves)
+    fitting = [octave.bits for octave, n in zip(octaves, n_above) if n <= max_frequent]
+    tokens, tallies = counts.where(F.length(F.bin("count")).isin(fitting)).toArrow().columns
+    frequent = per_worker(documents.sparkSession, HashTable.of, tokens.to_numpy().view(np.uint64), tallies.to_numpy())
 
     def score_frequent(texts: pa.Array) -> pa.Array:
         words = split_words(pc.ascii_lower(texts))
-        place = pc.index_in(words.values, frequent.value["token"]).fill_null(-1).to_numpy()
-        logs = np.log10(np.append(frequent.value["count"].to_numpy(), 0) + 1)
-        log_sum = np.bincount(words.owners, logs[place], len(texts)) + math.log10(n_ends + 1)
-        rare_offsets = offsets_of(place < 0)[words.offsets]
-        rare = pa.ListArray.from_arrays(rare_offsets, words.values.filter(place < 0))
+        vocabulary, codes = words.distinct()
+        keys = hash_strings(vocabulary, 0)
+        found = frequent().get(keys)
+        log_sum = np.bincount(words.owners, np.log10(found.clip(0) + 1)[codes], len(texts)) + math.log10(n_ends + 1)
+        is_rare = (found < 0)[codes]
+        rare_offsets = offsets_of(is_rare)[words.offsets]
+        rare = pa.ListArray.from_arrays(rare_offsets, keys[codes[is_rare]].view(np.int64))
         n_words = np.diff(words.offsets)
         fields = [n_words + 1, n_words - np.diff(rare_offsets) + (n_ends > 0), log_sum, rare]
         return pa.StructArray.from_arrays(fields, ["n_tokens", "n_known", "log_sum", "rare"])
