@@ -78,11 +78,13 @@ def text_slices(batches: Iterator[pa.RecordBatch], budget: int = SLICE_BYTES) ->
             yield batch[start:stop]
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:
-    """A column that applies `function` to bounded slices of a non-null text column."""
+def map_texts(
+    function: Callable[[pa.Array], pa.Array], text: Column, result_type: str, budget: int = SLICE_BYTES
+) -> Column:
+    """A column that applies `function` to a non-null text column, in slices of about `budget` bytes."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        runs = bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+        runs = bounded_runs(pc.binary_length(texts).to_numpy(), budget)
         return pa.concat_arrays([function(texts[start:stop]) for start, stop in runs])
 
     return F.arrow_udf(apply, result_type)(text)

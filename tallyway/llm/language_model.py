@@ -37,9 +37,12 @@ from tallyway.llm.columns import total_bytes, whole_text
 from tallyway.llm.packets import PACKETS, by_bucket, pack, unpack
 from tallyway.session import checkpoint
 
-_TALLY = np.dtype([("key", "u8"), ("count", "u4"), ("is_unigram", "?")])
 END_KEY = 1
 
+_TALLY = np.dtype([("key", "u8"), ("count", "u4"), ("is_unigram", "?")])
+# A scoring worker also holds the filter, so it takes the texts in small slices.
+_SCORE_SLICE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -144,7 +147,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, max_broadcast_bytes:
     def score(texts: pa.Array) -> pa.Array:
         return smoothing.log10_probabilities(texts, lambda keys: read_levels(keys, *shared.value))
 
-    return documents.withColumn("score", map_texts(score, whole_text(), "double"))
+    return documents.withColumn("score", map_texts(score, whole_text(), "double", _SCORE_SLICE_BYTES))
 
 
 def _gather(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:

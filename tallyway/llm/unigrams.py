@@ -21,6 +21,8 @@ from tallyway.llm.hash_table import HashTable
 from tallyway.llm.language_model import END_KEY
 from tallyway.session import checkpoint
 
+# A token whose count has fewer binary digits costs more in every worker's memory than in the join.
+_MIN_BITS = 3
 _PARTIAL = "struct<n_tokens long, n_known long, log_sum double, rare array<long>>"
 
 
@@ -37,7 +39,7 @@ def count_tokens(documents: DataFrame) -> DataFrame:
     return checkpoint(tallies.groupBy("token").agg(F.sum("count").alias("count")))
 
 
-def unigram_scores(documents: DataFrame, counts: DataFrame, max_frequent: int = 2_000_000) -> DataFrame:
+def unigram_scores(documents: DataFrame, counts: DataFrame, max_frequent: int = 1_000_000) -> DataFrame:
     """Replace `text` by `n_tokens`, `n_known` (those in `counts`), `train_tokens` and `base_score`.
 
     The score is the sum of log10((count + 1) / (all counts + distinct tokens + 1)) over a text's tokens.
@@ -54,7 +56,7 @@ def unigram_scores(documents: DataFrame, counts: DataFrame, max_frequent: int =
     octaves = sorted(octaves.collect(), reverse=True)
     n_types, n_train, n_ends = (sum(octave[name] for octave in octaves) for name in ("n_types", "n_tokens", "n_ends"))
     n_above = accumulate(octave.n_types for octave in octaves)
-    fitting = [octave.bits for octave, n in zip(octaves, n_above) if n <= max_frequent]
+    fitting = [octave.bits for octave, n in zip(octaves, n_above) if n <= max_frequent and octave.bits >= _MIN_BITS]
     tokens, tallies = counts.where(F.length(F.bin("count")).isin(fitting)).toArrow().columns
     frequent = per_worker(documents.sparkSession, HashTable.of, tokens.to_numpy().view(np.uint64), tallies.to_numpy())
 
