@@ -19,18 +19,20 @@ from pyspark.sql import functions as F
 
 from tallyway.llm.batches import hash_strings, ranges, scramble, split_words, text_slices
 from tallyway.llm.columns import total_bytes, whole_text
-from tallyway.llm.packets import PACKETS, pack, unpack
+from tallyway.llm.packets import PACKETS, by_bucket, pack, unpack
 from tallyway.session import broadcast_if_small
 
 # `settled` marks a window that its own task has already seen to be a repeat.
 _WINDOW = np.dtype([("hash", "u8"), ("order_id", "i8"), ("variant", "i8"), ("start", "i4"), ("settled", "?")])
 _DOCUMENT = ["order_id", "variant"]
 _LAST_ID = 2**63 - 1
+# A record for every word takes much memory, so the texts are taken in small slices.
+_SLICE_BYTES = 2 << 20
 # The bases of the two polynomial hashes. They are odd, and so invertible modulo 2^64.
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 
 
-def remove_repeats(documents: DataFrame, window: int = 20, bucket_bytes: int = 6 << 20) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 20, bucket_bytes: int = 4 << 20) -> DataFrame:
     """Cut from `text` each word in a run of `window` words that also starts at an earlier place.
 
     Windows are judged on the input, so the first occurrence of a passage stays. What is kept keeps its
@@ -46,7 +48,7 @@ def remove_repeats(documents: DataFrame, window: int = 20, bucket_bytes: int = 6
     return _with_rest(documents, window, bucket_bytes).select(row.alias("row")).select("row.*")
 
 
-def drop_repeats(documents: DataFrame, window: int = 20, bucket_bytes: int = 6 << 20) -> DataFrame:
+def drop_repeats(documents: DataFrame, window: int = 20, bucket_bytes: int = 4 << 20) -> DataFrame:
     """The input columns, with `text` as `remove_repeats` leaves it. A document that loses all its words goes."""
     row = F.col("row").withField("text", F.coalesce("rest", "row.text")).alias("row")
     return _with_rest(documents, window, bucket_bytes).where("rest IS DISTINCT FROM ''").select(row).select("row.*")
@@ -82,7 +84,7 @@ def _repeated_windows(ordered: DataFrame, window: int, n_buckets: int) -> DataFr
     """The document and `start` of every window that is not the first of its kind."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, _SLICE_BYTES):
             windows, route = _hash_windows(rows, window)
             settled = _later_occurrences(windows)
             windows["settled"][settled] = True
@@ -97,7 +99,7 @@ def _repeated_windows(ordered: DataFrame, window: int, n_buckets: int) -> DataFr
         return pa.table({name: windows[name][is_repeat] for name in (*_DOCUMENT, "start")})
 
     packets = ordered.select(*_DOCUMENT, "row.text").withColumn("text", whole_text()).mapInArrow(send, PACKETS)
-    return packets.groupBy("bucket").applyInArrow(count, "order_id long, variant long, start int")
+    return by_bucket(packets, n_buckets).applyInArrow(count, "order_id long, variant long, start int")
 
 
 def _hash_windows(rows: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
