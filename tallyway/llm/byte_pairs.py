@@ -9,17 +9,25 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import compress
 
+import numpy as np
+import pyarrow as pa
 import tiktoken
 import tokenizers
 
+# From texts to their token ids, as lists of unsigned 32-bit numbers.
+Encoder = Callable[[list[str]], pa.ListArray]
+
 # How the byte-level pre-tokenizer splits a text.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes that a vocabulary file does not write as themselves, but as U+0100 and onwards.
 _UNPRINTABLE = [*range(33), *range(127, 161), 173]
 # Unicode keeps adding letters from here on, and two libraries may not know the same ones.
 _LATER_SCRIPTS = "[^\x00-\u07ff]"
+# Many texts are encoded in one call, with this special token between them. None of those texts holds it.
+_SEPARATOR = "\uffff"
 
 
 def merge_ranks(content: bytes) -> dict[bytes, int]:
@@ -39,11 +47,20 @@ def merge_ranks(content: bytes) -> dict[bytes, int]:
     return {token.translate(as_bytes).encode("latin-1"): model["vocab"][token] for token in tokens}
 
 
-def fast_encoder(tokenizer: tokenizers.Tokenizer, ranks: dict[bytes, int]) -> Callable[[list[str]], list[list[int]]]:
-    """Encode like `tokenizer`, which is itself asked about texts with its added tokens or with later scripts."""
-    encode = tiktoken.Encoding("bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    added = (re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
-    is_unusual = re.compile("|".join([_LATER_SCRIPTS, *added])).search
-    return lambda texts: [
-        tokenizer.encode(text, add_special_tokens=False).ids if is_unusual(text) else encode(text) for text in texts
-    ]
+def fast_encoder(ranks: dict[bytes, int], added_tokens: Iterable[str], encode_slowly: Encoder) -> Encoder:
+    """Encode like `encode_slowly`, which is still asked about texts with its added tokens or with later scripts."""
+    separator_id = max(ranks.values()) + 1
+    specials = {_SEPARATOR: separator_id}
+    encoding = tiktoken.Encoding("bpe", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=specials)
+    is_unusual = re.compile("|".join([_LATER_SCRIPTS, *map(re.escape, added_tokens)])).search
+
+    def encode(texts: list[str]) -> pa.ListArray:
+        unusual = np.fromiter(map(bool, map(is_unusual, texts)), bool, len(texts))
+        joined = _SEPARATOR.join(["", *compress(texts, (~unusual).tolist()), ""])
+        stream = encoding.encode_to_numpy(joined, allowed_special="all")
+        separators = np.flatnonzero(stream == separator_id)
+        fast = pa.ListArray.from_arrays(separators - np.arange(len(separators)), np.delete(stream, separators))
+        both = pa.concat_arrays([fast, encode_slowly(list(compress(texts, unusual.tolist())))])
+        return both.take(np.where(unusual, len(fast) + np.cumsum(unusual), np.cumsum(~unusual)) - 1)
+
+    return encode

@@ -23,12 +23,13 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from tallyway.llm.batches import Words, offsets_of, per_worker
-from tallyway.llm.byte_pairs import fast_encoder, merge_ranks
+from tallyway.llm.byte_pairs import Encoder, fast_encoder, merge_ranks
 from tallyway.llm.hash_table import HashTable
 
 _PROBES = ["of the in the, it's  a\n\nb \n c\r\nd\te ", " (x) 1 2.\n", "  ", "é ü  日本　 ▁ a <s> <|endoftext|> b"]
 # The tokenizer's own results take a kilobyte per pre-token, so it gets only so many at a time.
 _ENCODE_AT_ONCE = 10_000
+_IDS = pa.list_(pa.uint32())
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class Vocabulary:
         vocabulary = cls(Path(path).read_bytes(), Path(path).suffix == ".model", ranks={})
         encode = vocabulary.encoder()
         in_parts = _encode_pretokens(encode, vocabulary.guard, vocabulary.split(pa.array(_PROBES)).values)
-        if in_parts.flatten().to_pylist() != [token for ids in encode(_PROBES) for token in ids]:
+        if in_parts.flatten() != encode(_PROBES).flatten():
             raise ValueError(f"the tokens of {path} reach across white space")
         return vocabulary if vocabulary.is_sentencepiece else replace(vocabulary, ranks=merge_ranks(vocabulary.content))
 
@@ -57,19 +58,22 @@ class Vocabulary:
         """What to put before a pre-token, so that SentencePiece does not take it for the start of a text."""
         return "a" if self.is_sentencepiece else ""
 
-    def encoder(self) -> Callable[[list[str]], list[list[int]]]:
+    def encoder(self) -> Encoder:
         """The library's encoding of whole texts, with no tokens added, and without truncation or padding."""
         if self.is_sentencepiece:
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: processor.encode(texts, num_threads=1)
+            return lambda texts: pa.array(processor.encode(texts, num_threads=1), _IDS)
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = tokenizers.Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if self.ranks:
-            return fast_encoder(tokenizer, self.ranks)
-        return lambda texts: [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        def encode(texts: list[str]) -> pa.ListArray:
+            return pa.array([each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], _IDS)
+
+        added_tokens = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        return fast_encoder(self.ranks, added_tokens, encode) if self.ranks else encode
 
     def split(self, texts: pa.Array) -> Words:
         """The pre-tokens of non-null texts, as bytes. SentencePiece's own leading space is part of the first."""
@@ -93,25 +97,31 @@ class Vocabulary:
 class CachingEncoder:
     """One worker's tokenizer, with the ids of the pre-tokens that it has met. A full cache starts afresh."""
 
-    def __init__(self, vocabulary: Vocabulary, capacity: int = 3_000_000, max_bytes: int = 96 << 20) -> None:
-        self.vocabulary, self.capacity, self.max_bytes = vocabulary, capacity, max_bytes
+    def __init__(self, vocabulary: Vocabulary, capacity: int = 2_500_000, max_ids: int = 16_000_000) -> None:
+        self.vocabulary, self.capacity, self.max_ids = vocabulary, capacity, max_ids
         self._encode = vocabulary.encoder()
-        self._forget(capacity)
+        self._forget(0, 0)
 
-    def encode(self, pretokens: pa.Array, keys: np.ndarray) -> pa.ListArray:
+    def encode(self, pretokens: pa.Array, keys: np.ndarray) -> pa.LargeListArray:
         """The token ids of distinct pre-tokens, whose hashes are `keys`."""
-        if len(self._ids) + len(keys) > self.capacity or self._ids.nbytes > self.max_bytes:
-            self._forget(max(self.capacity, len(keys)))
         places = self._places.get(keys)
-        new = places < 0
-        places[new] = len(self._ids) + np.arange(new.sum())
-        encoded = _encode_pretokens(self._encode, self.vocabulary.guard, pretokens.filter(new))
-        self._ids = pa.concat_arrays([self._ids, encoded])
-        self._places.put(keys[new], places[new])
-        return self._ids.take(places)
-
-    def _forget(self, capacity: int) -> None:
-        self._places, self._ids = HashTable.empty(capacity), pa.array([], pa.list_(pa.uint32()))
+        is_new = places < 0
+        new = _encode_pretokens(self._encode, self.vocabulary.guard, pretokens.filter(is_new))
+        offsets = self._offsets[self._size] + new.offsets.to_numpy()
+        if self._size + len(new) >= len(self._offsets) or offsets[-1] > len(self._ids):
+            self._forget(len(keys), len(new.values))
+            return self.encode(pretokens, keys)
+        places[is_new] = self._size + np.arange(len(new))
+        self._places.put(keys[is_new], places[is_new])
+        self._offsets[places[is_new] + 1], self._ids[offsets[0] : offsets[-1]] = offsets[1:], new.values.to_numpy()
+        self._size += len(new)
+        return pa.LargeListArray.from_arrays(self._offsets[: self._size + 1], self._ids).take(places)
+
+    def _forget(self, n_pretokens: int, n_ids: int) -> None:
+        """Start with an empty cache that has room for at least so much. Memory is taken only as it fills."""
+        capacity = max(self.capacity, n_pretokens)
+        self._places, self._size = HashTable.empty(capacity), 0
+        self._offsets, self._ids = np.zeros(capacity + 1, np.int64), np.zeros(max(self.max_ids, n_ids), np.uint32)
 
 
 def worker_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], CachingEncoder]:
@@ -120,11 +130,8 @@ def worker_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Cac
     return per_worker(spark, lambda *fields: CachingEncoder(Vocabulary(*fields)), *vars(vocabulary).values())
 
 
-def _encode_pretokens(encode: Callable, guard: str, pretokens: pa.Array) -> pa.ListArray:
+def _encode_pretokens(encode: Encoder, guard: str, pretokens: pa.Array) -> pa.ListArray:
     texts = [guard + pretoken.decode(errors="replace") for pretoken in pretokens.to_numpy(zero_copy_only=False)]
-    parts = [
-        pa.array(encode(texts[start : start + _ENCODE_AT_ONCE]), pa.list_(pa.uint32()))
-        for start in range(0, len(texts) + 1, _ENCODE_AT_ONCE)
-    ]
-    ids = pa.concat_arrays(parts)
+    starts = range(0, len(texts) + 1, _ENCODE_AT_ONCE)
+    ids = pa.concat_arrays([encode(texts[start : start + _ENCODE_AT_ONCE]) for start in starts])
     return pc.list_slice(ids, len(encode([guard])[0])) if guard else ids

@@ -51,7 +51,7 @@ def test_the_faster_encoder_agrees_with_the_library_on_every_character_that_it_t
     vocabulary = Vocabulary.load(tokenizer_path(PACKING_TOKENIZER))
     texts = [f"a{each}a {each}{each} 1{each}1 .{each}.\n\n{each}'s" for each in map(chr, range(0x900))]
     assert len(vocabulary.ranks) == 50_256
-    assert vocabulary.encoder()(texts) == list(map(library_encoder(PACKING_TOKENIZER), texts))
+    assert vocabulary.encoder()(texts).to_pylist() == list(map(library_encoder(PACKING_TOKENIZER), texts))
 
 
 def test_a_tokenizer_that_merges_across_spaces_is_refused(tmp_path):
