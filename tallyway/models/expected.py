@@ -61,7 +61,7 @@ def fit_each_site(
     features: pa.Table,
     use_fit: Callable[[pa.Table, SiteFit], pa.Table],
     schema: str,
-    max_changes: int = 3,
+    with_changes: bool = True,
 ) -> DataFrame:
     """Fit every site's `observed` log traffic, and return what `use_fit` makes of its days and fit.
 
@@ -77,7 +77,7 @@ def fit_each_site(
         site = site.take(own)
         if site["observed"].null_count == len(site):
             return nothing
-        return use_fit(site, fit_site(day, matrix[featured], np.asarray(site["observed"]), max_changes))
+        return use_fit(site, fit_site(day, matrix[featured], np.asarray(site["observed"]), with_changes))
 
     return days.groupBy("site_id").applyInArrow(fit, schema)
 

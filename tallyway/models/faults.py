@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.models.expected import date_features, day_numbers, fit_each_site, network_swing
-from tallyway.models.site_fit import MIN_CHANGE_DAYS, MIN_STEP, SiteFit
+from tallyway.models.site_fit import MIN_STEP, SiteFit
 from tallyway.operators.calendars import attach_day_types
 from tallyway.session import checkpoint, run_together
 
@@ -64,7 +64,7 @@ def diagnose_counter_faults(daily: DataFrame, weather: DataFrame, calendar: Data
     days, features = run_together(
         daily.sparkSession, lambda: checkpoint(marked), lambda: date_features(weather, calendar)
     )
-    swing = network_swing(fit_each_site(days, features, _first_look, _FIRST_LOOK, max_changes=0))
+    swing = network_swing(fit_each_site(days, features, _first_look, _FIRST_LOOK, with_changes=False))
     levelled = days.join(F.broadcast(swing), "date").withColumn("observed", F.expr("observed - swing"))
     return (
         fit_each_site(levelled, features, _findings, _FINDINGS)
@@ -156,16 +156,20 @@ def _lasting_changes(site: pa.Table, fit: SiteFit) -> Iterator[_Episode]:
     """The stretch after each change, unless it is back at the site's normal level, as after a repair."""
     share = np.asarray(site["share"])
     starts = np.searchsorted(day_numbers(site), [change.day for change in fit.changes])
-    normal = 0.0
+    # The rows that show how the site usually divides between the directions.
+    normal, is_usual = 0.0, np.asarray(site["symptom"].is_null()).copy()
     for change, start, end in zip(fit.changes, starts, [*starts[1:], len(site)]):
         moved = fit.level[end - 1] - normal
         if start == end or abs(moved) < MIN_STEP:
             continue
-        one_sided = _one_direction_fell(moved, share[start - MIN_CHANGE_DAYS : start], share[start:end])
+        one_sided = _one_direction_fell(moved, share[:start][is_usual[:start]], share[start:end])
         diagnosis = DRIFT if change.gradual else HALF_DEAD if one_sided else LEVEL_SHIFT
         yield _Episode(diagnosis, np.arange(start, end), fit.expected - fit.level + normal)
         if diagnosis == LEVEL_SHIFT:
             normal += moved
+            is_usual[:start] = False
+        else:
+            is_usual[start:end] = False
 
 
 def _one_direction_fell(step: float, before: np.ndarray, after: np.ndarray) -> bool:

@@ -15,7 +15,9 @@ MIN_STEP = 0.25
 MIN_RAMP = 0.4
 MIN_CHANGE_SIGMAS = 8.0
 
-_SPELL_LENGTHS = (40, 100, 250)
+# The segmentation works on the medians of this many rows, which spikes do not move.
+_BLOCK_ROWS = 7
+_SEGMENT_SIGMAS = 3.5
 _PENALTY = 0.1
 _CLIP_SIGMAS = 2.5
 _MIN_NOISE = 0.01
@@ -37,10 +39,11 @@ class SiteFit(NamedTuple):
     noise: float
 
 
-def fit_site(day: np.ndarray, features: np.ndarray, observed: np.ndarray, max_changes: int = 3) -> SiteFit:
+def fit_site(day: np.ndarray, features: np.ndarray, observed: np.ndarray, with_changes: bool = True) -> SiteFit:
     """Explain `observed` log traffic on ascending `day` numbers. NaN marks a day only to be predicted.
 
-    Changes are added greedily, and after each addition every one is placed anew given the others.
+    A site may have any number of changes, but each costs a penalty. What the model does not explain yet
+    is segmented as a whole; those steps, or the best single step or ramp, are added while that pays.
     """
     known = ~np.isnan(observed)
     known_days = day[known]
@@ -54,22 +57,40 @@ def fit_site(day: np.ndarray, features: np.ndarray, observed: np.ndarray, max_ch
         )
         return np.column_stack([usual, *shapes])
 
-    def best_addition(changes: list[Change], spells: tuple[int, ...] = ()) -> tuple[float, list[Change]]:
+    def solve(changes: list[Change]) -> tuple[np.ndarray, np.ndarray, float]:
         design = design_with(changes)[known]
-        return _best_addition(known_days, design, _huber_ridge(design, observed[known])[1], spells)
-
-    changes: list[Change] = []
-    slopes, _, noise = _huber_ridge(usual[known], observed[known])
-    while len(changes) < max_changes and len(known_days) > 2 * MIN_CHANGE_DAYS:
-        gain, added = best_addition(changes, _SPELL_LENGTHS)
-        trial, _, trial_noise = _huber_ridge(design_with(changes + added)[known], observed[known])
-        large = abs(trial[-len(added) :]).min() >= (MIN_RAMP if added[0].gradual else MIN_STEP)
-        if not large or gain < (MIN_CHANGE_SIGMAS * trial_noise) ** 2:
+        slopes, _, noise = _huber_ridge(design, observed[known])
+        return slopes, observed[known] - design @ slopes, noise
+
+    def best_addition(changes: list[Change]) -> Change:
+        design = design_with(changes)[known]
+        return _best_addition(known_days, design, _huber_ridge(design, observed[known])[1])
+
+    def without_small(changes: list[Change]) -> list[Change]:
+        while changes:
+            sizes = abs(solve(changes)[0][-len(changes) :]) / [MIN_RAMP if c.gradual else MIN_STEP for c in changes]
+            if sizes.min() >= 1:
+                break
+            changes = changes[: sizes.argmin()] + changes[sizes.argmin() + 1 :]
+        return changes
+
+    def settled(changes: list[Change]) -> tuple[float, list[Change]]:
+        """Place each large change anew given the others; give their penalised cost, and them."""
+        changes = without_small(changes)
+        for _ in range(2 * len(changes)):
+            changes = [*changes[1:], best_addition(changes[1:])]
+        changes = without_small(changes)
+        misfit = np.abs(solve(changes)[1]).clip(max=1).mean() + _MIN_NOISE
+        return 2 * len(known_days) * np.log(misfit) + MIN_CHANGE_SIGMAS**2 * len(changes), changes
+
+    cost, changes = settled([])
+    while with_changes and len(known_days) > 2 * MIN_CHANGE_DAYS:
+        steps = [Change(known_days[row], gradual=False) for row in _segment(solve(changes)[1])]
+        trial_cost, trial = min(settled(changes + added) for added in (steps, [best_addition(changes)]) if added)
+        if trial_cost > cost - 1:
             break
-        changes += added
-        for _ in range(2 * (len(changes) - 1)):
-            changes = changes[1:] + best_addition(changes[1:])[1]
-        slopes, _, noise = _huber_ridge(design_with(changes)[known], observed[known])
+        cost, changes = trial_cost, trial
+    slopes, _, noise = solve(changes)
     effects = design_with(changes) * slopes
     return SiteFit(effects.sum(axis=1), effects[:, usual.shape[1] :].sum(axis=1), sorted(changes), noise)
 
@@ -91,32 +112,43 @@ def _huber_ridge(design: np.ndarray, observed: np.ndarray) -> tuple[np.ndarray,
     return slopes, tamed - design @ slopes, noise
 
 
-def _best_addition(
-    day: np.ndarray, design: np.ndarray, residuals: np.ndarray, spells: tuple[int, ...]
-) -> tuple[float, list[Change]]:
-    """The greatest drop in squared error that a step, a ramp or a spell gives, and its changes.
-
-    A spell is a step that is undone some rows later; neither half would stand out alone. Sums over
-    the rows from each start onward score all starts at once, in linear time.
+def _segment(residuals: np.ndarray) -> list[int]:
+    """The rows at which the level changes in the cheapest penalised segmentation, by optimal partitioning."""
+    levels = np.median(residuals[: len(residuals) // _BLOCK_ROWS * _BLOCK_ROWS].reshape(-1, _BLOCK_ROWS), axis=1)
+    shortest = MIN_CHANGE_DAYS // _BLOCK_ROWS
+    noise = 1.4826 * np.median(np.abs(np.diff(levels))) / np.sqrt(2)
+    penalty = max((_SEGMENT_SIGMAS * noise) ** 2, MIN_STEP**2 * shortest / 2)
+    sums = np.append(0, levels.cumsum())
+    cost, last_start = np.append(0, np.full(len(levels), np.inf)), np.zeros(len(sums), int)
+    for end in range(shortest, len(sums)):
+        starts = np.arange(end - shortest + 1)
+        costs = cost[starts] + penalty - (sums[end] - sums[starts]) ** 2 / (end - starts)
+        cost[end], last_start[end] = costs.min(), costs.argmin()
+    cuts = [last_start[-1]]
+    while cuts[-1]:
+        cuts.append(last_start[cuts[-1]])
+    return [cut * _BLOCK_ROWS for cut in cuts[:-1]]
+
+
+def _best_addition(day: np.ndarray, design: np.ndarray, residuals: np.ndarray) -> Change:
+    """The step or ramp that gives the greatest drop in squared error.
+
+    Sums over the rows from each start onward score all starts at once, in linear time.
     """
 
     def onward(values: np.ndarray) -> np.ndarray:
         return values[::-1].cumsum(axis=0)[::-1]
 
-    def best(products: np.ndarray, norms: np.ndarray, offsets: list[int], gradual: bool = False):
+    def best(products: np.ndarray, norms: np.ndarray, gradual: bool) -> tuple[float, Change]:
         explained = products[:, 1:-1]
         novelty = norms - np.einsum("ij,ij->i", explained @ inverse, explained)
         gains = (products[:, 0] ** 2 / novelty.clip(min=1e-6))[MIN_CHANGE_DAYS:-MIN_CHANGE_DAYS]
-        start = gains.argmax() + MIN_CHANGE_DAYS
-        return gains.max(), [Change(day[start + offset], gradual) for offset in offsets]
+        return gains.max(), Change(day[gains.argmax() + MIN_CHANGE_DAYS], gradual)
 
     inverse = _inverse_normal_matrix(design)
     time = (day - day[-1])[:, None] / 365
     columns = np.column_stack([residuals, design, time])
     by_step = onward(columns)
     by_ramp = onward(time * columns) - time * by_step
-    return max(
-        best(by_step, by_step[:, 1], [0]),
-        best(by_ramp, by_ramp[:, -1] - time[:, 0] * by_ramp[:, 1], [0], gradual=True),
-        *(best(by_step[:-n] - by_step[n:], n, [0, n]) for n in spells if len(day) - n > 2 * MIN_CHANGE_DAYS),
-    )
+    ramp_norms = by_ramp[:, -1] - time[:, 0] * by_ramp[:, 1]
+    return max(best(by_step, by_step[:, 1], gradual=False), best(by_ramp, ramp_norms, gradual=True))[1]
