@@ -48,9 +48,13 @@ def impute_missing_days(
 
 
 def complete_daily_counts(daily: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The counted days and an estimate for each day of an outage: `site_id, date, total, estimated`."""
+    """The counted days and an estimate for each day of an outage: `site_id, date, total, estimated`.
+
+    A negative total is no count, so its day is estimated too. `calendar` must cover all dates of `daily`.
+    """
+    daily = daily.withColumn("total", F.expr("if(total > 0, total, NULL)"))
     estimates = impute_missing_days(daily, weather, calendar, hide_one_in=None)
-    return daily.selectExpr("site_id", "date", "total", "false AS estimated").union(
+    return daily.where("total > 0").selectExpr("site_id", "date", "total", "false AS estimated").union(
         estimates.selectExpr("site_id", "date", "bigint(round(estimate))", "true")
     )
 

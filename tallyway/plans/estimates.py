@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.models import (
@@ -17,8 +19,10 @@ from tallyway.models import (
     weather,
 )
 from tallyway.network import Network
+from tallyway.operators.calendars import apply_holidays, classify_weekdays
 from tallyway.operators.profiles import profile_vectors
 from tallyway.plans.daily import site_traffic_profile
+from tallyway.session import checkpoint
 from tallyway.settings import DEFAULTS, Settings
 
 
@@ -72,8 +76,11 @@ def impute_missing_days(spark: SparkSession, input_dir: str, settings: Settings
 
 def complete_daily_counts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each site's daily series without gaps, for yearly totals: counted days, and estimates for outages."""
-    network = Network(spark, input_dir, settings)
-    return imputation.complete_daily_counts(network.daily_counts, network.weather, network.calendar)
+    daily = checkpoint(Network(spark, input_dir, settings).daily_counts)
+    first, last = daily.selectExpr("year(min(date))", "year(max(date))").first()
+    network = Network(spark, input_dir, replace(settings, first_year=first, last_year=last) if first else settings)
+    calendar = apply_holidays(classify_weekdays(network.dates), network.holidays)
+    return imputation.complete_daily_counts(daily, network.weather, calendar)
 
 
 def predict_daily_counts(
