@@ -2,8 +2,7 @@
 
 When a site is split, its traffic drops for good and a new counter opens with about the traffic that
 was lost. Time and volume are all the evidence that the tables hold, so every proposal says how
-likely it is among the counters that fit as well. A person should confirm it on a map. A loss that
-two unlisted counters share is reported, but neither of them fits it.
+likely it is among the counters that fit as well. A person should confirm it on a map.
 """
 
 from __future__ import annotations
@@ -14,11 +13,15 @@ from pyspark.sql import functions as F
 from tallyway.functions.dates import month_number, split_month_number, year_and_month
 from tallyway.functions.day_types import WORKDAY
 from tallyway.operators.comparison import PREV_YEAR
-from tallyway.operators.order_statistics import first_rows
-from tallyway.session import broadcast_if_small, checkpoint
+from tallyway.session import checkpoint
 
-# Volumes are matched in steps of about 1%, on a log scale.
+# A month's counters are sorted in slices of about 1% in volume.
 _STEPS_PER_LOG = 100
+# A counter fits a loss up to this many standard deviations off, and then this well on average.
+_MAX_SIGMAS = 3
+_MEAN_FIT = 0.42
+# The shares of a loss near which the larger of two donors is looked for.
+_LARGER_SHARES = (0.5, 0.65, 0.8)
 # A site's own yearly growth differs from the network's by about this much, which blurs its loss.
 _GROWTH_SPREAD = 0.06
 # Counters that opened up to this many months off show how often one fits by mere chance.
@@ -48,58 +51,76 @@ def propose_site_splits(
     loss at all. `probability` weighs this one against the others and against coincidence, taking half
     of all drops to be splits.
 
-    Drops are never paired with counters one by one. Counters are tallied by opening month and volume
-    step, and each drop looks up the steps around its loss. The counters of one step fit equally well,
-    and such ties go to the smaller id.
+    Where no counter fits alone, pairs that opened together are proposed; the two rows share their `rank`.
+
+    Drops are never paired with all counters. A loss is sorted in among the counters of a month, and
+    meets those next to it, which are the best that month has. Only exact ties go to the smaller id.
     """
-    counters = _new_counters(counts, daily, splits, min_months)
-    matches = _look_up(_lasting_drops(comparison, min_drop, min_months), counters, shortlist)
-    drop = Window.partitionBy("site_id", "began")
-    elsewhen = F.expr("sum(if(time_fit IS NULL, volume_fit * zeroifnull(counters), 0))").over(drop)
-    by_chance = (elsewhen + 1) / (2 * _CHANCE_MONTHS - 2)
-    split_at = split_month_number(F.expr("if(fit > 0, opened, began)"))
-    return matches.select(
+    counters = checkpoint(_new_counters(counts, daily, splits, min_months))
+    blur = F.expr(f"{_GROWTH_SPREAD} / (1 - drop_factor)")
+    drops = checkpoint(_lasting_drops(comparison, min_drop, min_months).withColumn("blur", blur))
+    months = drops.selectExpr("*", f"explode(sequence(began - {_CHANCE_MONTHS}, began + {_CHANCE_MONTHS})) AS opened")
+    edges = f"(-1, exp(-{_MAX_SIGMAS} * blur)), (1, exp({_MAX_SIGMAS} * blur))"
+    shares = ", ".join(f"(0, {share}D)" for share in (1, *_LARGER_SHARES))
+    probes = months.selectExpr("*", f"inline(array({edges}, {shares})) AS (edge, share)")
+    placed = _sort_in(probes.withColumn("adt", F.expr("share * lost_adt")), counters)
+
+    key, in_time = ["site_id", "began"], "abs(opened - began) <= 1"
+    time_fit = f"if(opened = began, {_SAME_MONTH}D, (1 - {_SAME_MONTH}D) / 2)"
+    crowds = placed.where("donor IS NULL").groupBy(*key, "drop_factor", "lost_adt").agg(
+        F.expr(f"sum(if({in_time}, edge * place, 0)) AS n_candidates"),
+        F.expr(f"{_MEAN_FIT} * sum(if({in_time}, edge * place * {time_fit}, 0)) AS rivals"),
+        F.expr(f"({_MEAN_FIT} * sum(if({in_time}, 0, edge * place)) + 1) / {2 * _CHANCE_MONTHS - 2} AS by_chance"),
+    )
+    firsts = _neighbours(placed, f"edge = 0 AND {in_time}", shortlist)
+    firsts = firsts.select(*key, "lost_adt", "blur", "opened", F.col("donor").alias("first")).distinct()
+    rests = _sort_in(firsts.selectExpr("*", "lost_adt - first.donor_adt AS adt").where("adt > 0"), counters)
+    pairs = _neighbours(rests, "true", shortlist).where("donor != first")
+    columns = (*key, "lost_adt", "blur", "opened")
+    drop = Window.partitionBy(*key)
+    proposals = (
+        firsts.selectExpr(*columns, "array(first) AS donors")
+        .union(pairs.selectExpr(*columns, "sort_array(array(first, donor))").distinct())
+        .withColumn("sigmas", F.expr("ln(aggregate(donors.donor_adt, 0D, (sum, adt) -> sum + adt) / lost_adt) / blur"))
+        .where(f"abs(sigmas) <= {_MAX_SIGMAS}")
+        .withColumns({"fit": F.expr(f"exp(-sigmas * sigmas / 2) * {time_fit}"), "n": F.min(F.size("donors")).over(drop)})
+        .where("size(donors) = n")
+        .withColumn("all_fits", F.sum("fit").over(drop))
+        .withColumn("rank", F.row_number().over(drop.orderBy(F.desc("fit"), "donors")))
+        .where(F.col("rank") <= shortlist)
+        .selectExpr(*key, "opened", "fit", "all_fits", "rank", "inline(donors)")
+    )
+    split_at = split_month_number(F.coalesce("opened", "began"))
+    return crowds.join(proposals, key, "left").select(
         "site_id",
-        "donor.donor_id",
+        "donor_id",
         *(part.alias(f"split_{name}") for name, part in split_at.items()),
-        F.row_number().over(drop.orderBy(F.desc("fit"), "donor")).alias("rank"),
+        F.expr("coalesce(rank, 1) AS rank"),
         "drop_factor",
         "lost_adt",
-        "donor.donor_adt",
-        F.expr("sum(if(fit > 0, counters, 0))").over(drop).alias("n_candidates"),
-        (F.col("fit") / (F.expr("sum(fit * counters)").over(drop) + by_chance)).alias("probability"),
-    ).where(f"rank = 1 OR (rank <= {shortlist} AND donor_id IS NOT NULL)")
+        "donor_adt",
+        "n_candidates",
+        F.expr("fit / (greatest(rivals, all_fits) + by_chance) AS probability"),
+    )
 
 
-def _look_up(drops: DataFrame, counters: DataFrame, shortlist: int) -> DataFrame:
-    """Each drop with the nearby months and volume steps, and how well their counters `fit`.
+def _sort_in(probes: DataFrame, counters: DataFrame) -> DataFrame:
+    """The counters, as `donor`, and the probes, each with its `place`: the counters of its month up to its `adt`."""
+    listed = counters.selectExpr("opened", "donor_adt AS adt", "struct(donor_id, donor_adt) AS donor")
+    rows = probes.unionByName(listed, allowMissingColumns=True)
+    rows = rows.withColumn("step", F.floor(_STEPS_PER_LOG * F.ln("adt")))
+    # The calendar and the range of a count bound the number of slices.
+    slices = rows.groupBy("opened", "step").agg(F.count("donor").alias("ahead"))
+    slices = slices.withColumn("ahead", F.expr("sum(ahead) OVER (PARTITION BY opened ORDER BY step) - ahead"))
+    in_slice = F.count("donor").over(Window.partitionBy("opened", "step").orderBy("adt", "donor"))
+    return checkpoint(rows.join(F.broadcast(slices), ["opened", "step"]).withColumn("place", F.col("ahead") + in_slice))
 
-    A step has a row for each of its counters that could make a shortlist. `counters` adds up to all.
-    """
-    cell = ["opened", "step"]
-    stepped = checkpoint(counters.withColumn("step", F.expr(f"int(round({_STEPS_PER_LOG} * ln(donor_adt)))")))
-    tally = (
-        first_rows(stepped, shortlist, key=cell, order=["donor_id"])
-        .join(stepped.groupBy(*cell).count(), cell)
-        .selectExpr(*cell, "struct(donor_id, donor_adt) AS counter", "if(rank = 1, count, 0) AS counters")
-    )
-    return (
-        drops.selectExpr(
-            "*",
-            f"{_STEPS_PER_LOG} * ln(lost_adt) AS ideal",
-            f"{_STEPS_PER_LOG * _GROWTH_SPREAD} / (1 - drop_factor) AS blur",
-            f"explode(sequence(began - {_CHANCE_MONTHS}, began + {_CHANCE_MONTHS})) AS opened",
-        )
-        .selectExpr("*", "explode(sequence(int(ideal - 3 * blur), int(ideal + 3 * blur))) AS step")
-        .join(broadcast_if_small(tally), ["opened", "step"], "left")
-        .selectExpr(
-            "*",
-            "exp(-pow((step - ideal) / blur, 2) / 2) AS volume_fit",
-            f"CASE abs(opened - began) WHEN 0 THEN {_SAME_MONTH} WHEN 1 THEN (1 - {_SAME_MONTH}) / 2 END AS time_fit",
-            "if(counter IS NULL, NULL, volume_fit * time_fit) AS fit",
-            "if(fit > 0, counter, NULL) AS donor",
-        )
-    )
+
+def _neighbours(placed: DataFrame, condition: str, count: int) -> DataFrame:
+    """The probes that meet `condition`, each with the `count` counters on either side of it as `donor`."""
+    probes = placed.where(f"donor IS NULL AND {condition}").drop("donor")
+    probes = probes.withColumn("place", F.explode(F.expr(f"sequence(place - {count - 1}, place + {count})")))
+    return probes.join(placed.where("donor IS NOT NULL").select("opened", "place", "donor"), ["opened", "place"])
 
 
 def _lasting_drops(comparison: DataFrame, min_drop: float, min_months: int) -> DataFrame:

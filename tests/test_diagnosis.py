@@ -33,6 +33,11 @@ def planted_counts() -> dict[str, np.ndarray]:
     sites["shift"][400:] *= 0.55
     sites["one-way"][:, 1] = 0
     sites["frozen"][:] = 70
+    sites |= {"relapsing": healthy(), "shift, then weak": healthy()}
+    for start in (100, 330, 560, 800):
+        sites["relapsing"][start : start + 100, 1] *= 0.1
+    sites["shift, then weak"][300:] *= 0.5
+    sites["shift, then weak"][700:820, 0] *= 0.1
     return sites
 
 
@@ -52,8 +57,11 @@ def test_planted_faults_are_told_from_real_changes(spark, tmp_path):
         ("drift", "drift", True, pytest.approx(550, abs=25), 999),
         ("dropout", "dropout", True, 310, 310),
         ("frozen", "stuck", True, 0, 999),
+        *(("relapsing", "half_dead", True, start, start + 99) for start in (100, 330, 560, 800)),
         ("repaired", "half_dead", True, 300, 449),
         ("shift", "level_shift", False, 400, 999),
+        ("shift, then weak", "half_dead", True, 700, 819),
+        ("shift, then weak", "level_shift", False, 300, 699),
         ("spike", "spike", True, 300, 301),
         ("stuck", "stuck", True, 100, 109),
         ("weak", "half_dead", True, 600, 999),
@@ -96,3 +104,21 @@ def test_most_hidden_split_rules_are_proposed_again(spark, sample_dir, table):
     )
     n_splits = rules.groupby(["site_id", "split_year"]).ngroups
     assert proposals.merge(rules).groupby(["site_id", "split_year"]).ngroups >= n_splits / 2
+
+
+def test_gaps_beyond_the_usual_calendar_and_negative_totals_are_estimated(spark, tmp_path):
+    days = enumerate(days_from("2015-11-01", 120))
+    records = [daily_record(n, "a", day, -1 if n == 100 else 500) for n, day in days if n % 15 != 7]
+    series = estimates.complete_daily_counts(spark, write_inputs(tmp_path, daily_records=records))
+    assert sorted(series.groupBy("estimated", "total").count().collect()) == [(False, 500, 111), (True, 500, 9)]
+
+
+def test_each_drop_gets_its_nearest_counter_in_a_crowd_and_two_may_share_one(spark, tmp_path):
+    levels = {f"steady {n}": (500, 500) for n in range(5)} | {"shared": (2000, 1000), "x": (0, 500), "y": (0, 500)}
+    for n in range(6):
+        levels |= {f"old {n}": (100_000, 60_000 - 50 * n), f"new {5 - n}": (0, 40_000 + 50 * n)}
+    months = [(year, month) for year in range(2006, 2010) for month in range(1, 13)]
+    records = [monthly_record(0, site, *month, 0, levels[site][month[0] >= 2008]) for site in levels for month in months]
+    proposals = estimates.propose_site_splits(spark, write_inputs(tmp_path, monthly_records=records))
+    best = sorted(row[:2] for row in proposals.where("rank = 1").collect())
+    assert best == [*((f"old {n}", f"new {5 - n}") for n in range(6)), ("shared", "x"), ("shared", "y")]
