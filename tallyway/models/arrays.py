@@ -23,3 +23,11 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def uniform_draws(seeds: np.ndarray, count: int) -> np.ndarray:
+    """For each 64-bit seed, a row of `count` numbers between 0 and 1. The constants are those of SplitMix64."""
+    state = seeds.view(np.uint64)[:, None] + np.arange(1, count + 1, dtype=np.uint64) * 0x9E3779B97F4A7C15
+    state = (state ^ (state >> 30)) * 0xBF58476D1CE4E5B9
+    state = (state ^ (state >> 27)) * 0x94D049BB133111EB
+    return ((state >> 12) + 0.5) / 2**52

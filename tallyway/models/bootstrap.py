@@ -15,11 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.models.arrays import uniform_draws
 from tallyway.operators.trends import ANNUAL_TREND_KEY
 from tallyway.session import checkpoint
 
 _RESAMPLE_SUMS = "basis string, year int, day_type string, resample bigint, change_sum double, n_pairs double"
 _ROWS_PER_STEP = 2048
+# The distribution function of a Poisson count with mean 1.
+_POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1.0, *range(1, 20)]))
 
 
 def bootstrap_annual_trend(
@@ -54,7 +57,7 @@ def _resample(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterator[pa.
         for start in range(0, len(batch), _ROWS_PER_STEP):
             rows = batch.slice(start, _ROWS_PER_STEP).to_pandas()
             seeds, site = np.unique(rows["site_seed"].to_numpy().view(np.uint64), return_inverse=True)
-            draws = np.array([np.random.default_rng(seed).poisson(1, resamples) for seed in seeds], float)
+            draws = np.searchsorted(_POISSON_CDF, uniform_draws(seeds, resamples)).astype(float)
             sums = rows[["change_sum", "n_pairs"]].to_numpy(float)
             for group, members in rows.groupby(list(ANNUAL_TREND_KEY)).indices.items():
                 totals[group] += sums[members].T @ draws[site[members]]

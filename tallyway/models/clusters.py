@@ -1,28 +1,29 @@
 """Grouping sites into traffic types by k-means.
 
-Plain k-means can end in a poor local optimum, and restarts over all sites are costly. So the restarts
-run on a small weighted summary, a lightweight coreset (Bachem et al., 2018), and only the best of
-them is refined by passes over all sites. The summary is drawn by hashing, which makes the grouping
-independent of how the input is partitioned.
+Plain k-means can end in a poor local optimum, so many starts are run side by side. One pass over all
+sites advances all of them, and the best is then refined. Starts are drawn by hashing, which makes the
+grouping independent of how the input is partitioned.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.models.arrays import mean_vector
+from tallyway.models.arrays import as_matrix, as_vectors, mean_vector, uniform_draws
 from tallyway.session import checkpoint
 
-CORESET_SIZE = 512
-
 _RESTARTS = 40
-_MAX_PASSES = 100
+_MAX_PASSES = 1000
+# The starts are compared once a pass improves none of them by this share of the best one's cost.
+_SETTLED = 0.01
 # The passes end once another cluster's mean is nearer for no more than this share of the sites.
-_MISPLACED_SHARE = 0.001
+_MISPLACED_SHARE = 0.005
 
 
 class Grouping(NamedTuple):
@@ -43,7 +44,7 @@ def cluster_site_profiles(vectors: DataFrame, k: int = 4) -> DataFrame:
     example = points.first()
     if example is None:
         return points.selectExpr("site_id", "0 AS cluster", "0L AS cluster_size", "0D AS distance")
-    grouping = refine_clusters(points, _best_start(*_coreset(points, len(example.vector)), k))
+    grouping = refine_clusters(points, _best_start(points, len(example.vector), k))
     return grouping.members.select(
         "site_id",
         "cluster",
@@ -58,12 +59,12 @@ def refine_clusters(points: DataFrame, centres: np.ndarray) -> Grouping:
         grouping = _assign(points, centres)
         n_empty = len(centres) - len(grouping.means)
         if not n_empty and _misplaced_share(grouping) <= _MISPLACED_SHARE:
-            break
+            return grouping
         centres = grouping.means
         for _ in range(n_empty):
             farthest = points.orderBy(F.array_min(_squared_distances(centres)).desc(), "site_id").first()
             centres = np.vstack([centres, farthest.vector])
-    return grouping
+    raise ArithmeticError(f"the clusters have not settled after {_MAX_PASSES} passes")
 
 
 def _assign(points: DataFrame, centres: np.ndarray) -> Grouping:
@@ -97,49 +98,53 @@ def _nearest_centre(centres: np.ndarray) -> Column:
     return F.array_min(numbered)["place"]
 
 
-def _coreset(points: DataFrame, n_axes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct vectors and weights that stand for all sites; outlying ones are likelier to be drawn."""
-    total_variance = F.expr(" + ".join(f"var_pop(vector[{axis}])" for axis in range(n_axes)))
-    mean, variance = points.agg(mean_vector(n_axes), total_variance).first()
-    remoteness = F.zeroifnull(F.try_divide(_squared_distances(np.array([mean]))[0], F.lit(variance)))
-    uniform = (F.pmod(F.xxhash64("vector"), 2**52) + 1) / 2**52
-    drawn = (
-        points.groupBy("vector")
-        .agg(F.count("*").alias("sites"))
-        .withColumn("importance", F.col("sites") * (1 + remoteness))
-        .withColumn("priority", F.col("importance") / uniform)
-        .orderBy(F.desc("priority"), "vector")
-        .limit(CORESET_SIZE + 1)
-        .collect()
-    )
-    # Priority sampling (Duffield et al., 2007): the best priority left out gives the odds of the rest.
-    threshold = drawn.pop().priority if len(drawn) > CORESET_SIZE else 0.0
-    weights = [row.sites * max(1.0, threshold / row.importance) for row in drawn]
-    return np.array([row.vector for row in drawn]), np.array(weights)
-
-
-def _best_start(vectors: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The centres of the best of many weighted k-means++ runs."""
-    if len(vectors) <= k:
-        return vectors
-    random = np.random.default_rng(0)
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((vectors[:, None] - centres) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        chosen, odds = [], weights
-        for _ in range(k):
-            chosen.append(random.choice(len(vectors), p=odds / odds.sum()))
-            odds = weights * squares(vectors[chosen]).min(axis=1)
-        centres = vectors[chosen]
-        for _ in range(_MAX_PASSES):
-            shares = np.eye(k)[squares(centres).argmin(axis=1)].T * weights
-            if not shares.any(axis=1).all():
-                break
-            previous, centres = centres, shares @ vectors / shares.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    return min((run() for _ in range(_RESTARTS)), key=lambda centres: weights @ squares(centres).min(axis=1))
+def _best_start(points: DataFrame, n_axes: int, k: int) -> np.ndarray:
+    """The centres of the best of many k-means++ runs over all sites."""
+    starts = np.empty((_RESTARTS, 0, n_axes))
+    while starts.shape[1] < k and (drawn := _draw_centres(points, starts)):
+        starts = np.concatenate([starts, np.array(drawn)[:, None]], axis=1)
+    before = np.inf
+    while True:
+        costs, starts = _advance(points, starts)
+        if (before - costs).max() <= _SETTLED * costs.min():
+            return starts[costs.astype(np.float32).argmin()]
+        before = costs
+
+
+def _draw_centres(points: DataFrame, starts: np.ndarray) -> list[list[float]]:
+    """For each start one more site, drawn by its squared distance from that start's centres; none if all are at 0."""
+
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = as_matrix(batch["vector"])
+            odds = np.array([_squares(vectors, centres).min(axis=1) if len(centres) else [1] for centres in starts])
+            bids = odds / -np.log(uniform_draws(batch["seed"].to_numpy(), len(starts)).T)
+            winners = as_vectors(vectors[bids.argmax(axis=1)])
+            yield pa.record_batch({"start": np.arange(len(starts)), "bid": bids.max(axis=1), "vector": winners})
+
+    seeded = points.select("vector", F.xxhash64("site_id", F.lit(starts.shape[1])).alias("seed"))
+    bids = seeded.mapInArrow(nominate, "start long, bid double, vector array<double>").where("bid > 0")
+    return [vector for _, vector in sorted(bids.groupBy("start").agg(F.max_by("vector", "bid")).collect())]
+
+
+def _advance(points: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One step of Lloyd's algorithm for all starts: their costs before it, and their centres after it."""
+    n_starts, k, n_axes = starts.shape
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((n_starts, k, n_axes + 2))
+        for batch in batches:
+            vectors = as_matrix(batch["vector"])
+            for own, centres in zip(sums, starts):
+                squares = _squares(vectors, centres)
+                own += np.eye(k)[squares.argmin(axis=1)].T @ np.c_[vectors, np.ones(len(vectors)), squares.min(axis=1)]
+        yield pa.record_batch({"place": np.arange(sums.size), "sum": sums.ravel()})
+
+    parts = points.select("vector").mapInArrow(add_up, "place long, sum double")
+    sums = parts.groupBy("place").sum("sum").toArrow().sort_by("place")[1].to_numpy().reshape(n_starts, k, -1)
+    sizes = sums[..., -2:-1]
+    return sums[..., -1].sum(axis=1), np.where(sizes > 0, sums[..., :-2] / sizes.clip(min=1), starts)
+
+
+def _squares(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((vectors[:, None] - centres) ** 2).sum(axis=2)
