@@ -1,15 +1,13 @@
 """Each site's most similar sites, without comparing all pairs.
 
-The profile space is cut into about sqrt(n) cells. A site resides in its nearest cell and visits its
-nearest few, where it is compared with the residents. How many cells it must visit is measured on
-the data: a few hundred sites get their true neighbours from one linear scan, and the number of
-visits is chosen to find the wanted share of those.
+The profile space is cut into about sqrt(n) cells. A site resides in its nearest cell, where it finds
+its first neighbours. It then visits just those other cells whose border is near enough, measured by
+those neighbours, to hide better ones. So each site decides for itself how far to search.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,40 +19,44 @@ from tallyway.models.arrays import as_matrix, as_vectors, mean_vector
 from tallyway.operators.order_statistics import first_rows
 from tallyway.session import checkpoint
 
-# Bounds on what is collected and broadcast.
-MAX_CELLS = 32_768
-TRIAL_SITES = 256
-
 _DISTANCES_AT_ONCE = 4_000_000
 
 
-def similar_sites(vectors: DataFrame, k: int = 5, recall: float = 0.97, block_size: int = 100_000) -> DataFrame:
+def similar_sites(vectors: DataFrame, k: int = 5, reach: float = 0.4, block_size: int = 100_000) -> DataFrame:
     """For each `site_id, vector`, `k` rows `site_id, rank, neighbour_id, distance`.
 
-    Distances are exact, and about the share `recall` of the rows name one of the true `k` nearest.
+    A site visits the cells whose border is within `reach` times the distance of its k-th neighbour at
+    home. At 1 the result is exact. In many dimensions a neighbour rarely lies straight across a border,
+    so far less finds nearly all. Distances are always exact.
+
     A cell with more than `block_size` residents or visitors is split among several tasks.
     """
     points = checkpoint(vectors)
     n_sites = points.count()
     if not n_sites:
         return points.selectExpr("site_id", "1 AS rank", "site_id AS neighbour_id", "0D AS distance")
-    n_cells = min(math.isqrt(n_sites), MAX_CELLS)
-    sample = _sample(points, n_sites, n_cells + TRIAL_SITES)
-    centres = _place_cells(points, as_matrix(sample["vector"][:n_cells]), min_residents=2 * (k + 1))
-    n_visits = _visits_needed(points, sample[-TRIAL_SITES:], centres, k, recall)
-    routed = checkpoint(points.withColumn("cells", _nearest_cells(centres, n_visits)))
-    ranked = first_rows(_candidates(routed, k, block_size), k, key=["site_id"], order=["distance", "neighbour_id"])
-    return ranked.select("site_id", "rank", "neighbour_id", "distance")
-
-
-def _candidates(routed: DataFrame, k: int, block_size: int) -> DataFrame:
-    """Each site's nearest residents in every one of its `cells`."""
-    visitors = routed.selectExpr("site_id", "vector", "posexplode(cells) AS (visit, cell)")
+    seeds = as_matrix(_sample(points, n_sites, math.isqrt(n_sites))["vector"])
+    centres = _place_cells(points, seeds, min_residents=2 * (k + 1))
+    housed = checkpoint(points.withColumn("cell", _nearest_cells(centres, 1)[0]))
+
+    def best(candidates: DataFrame) -> DataFrame:
+        return first_rows(candidates, k, key=["site_id"], order=["distance", "neighbour_id"])
+
+    at_home = checkpoint(best(_candidates(housed, housed, k, block_size)))
+    searching = housed.join(at_home.where(F.col("rank") == k), "site_id")
+    onward = F.explode(_cells_within(centres, reach * F.col("distance"))).alias("cell")
+    abroad = _candidates(checkpoint(searching.select("site_id", "vector", onward)), housed, k, block_size)
+    return best(at_home.drop("rank").union(abroad)).select("site_id", "rank", "neighbour_id", "distance")
+
+
+def _candidates(visitors: DataFrame, housed: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Each visitor's nearest residents in the `cell` that it visits."""
     # Of sites with one and the same vector, the first k + 1 are all that any site can need.
-    residents = first_rows(routed, k + 1, key=["vector"], order=["site_id"]).withColumn("cell", F.col("cells")[0])
-    parts_per_cell = visitors.groupBy("cell").agg(
-        F.expr(f"1 + count_if(visit = 0) div {block_size} AS resident_parts"),
-        F.expr(f"1 + count(*) div {block_size} AS visitor_parts"),
+    residents = first_rows(housed, k + 1, key=["vector"], order=["site_id"])
+    present = housed.selectExpr("cell", "true AS resides").union(visitors.selectExpr("cell", "false"))
+    parts_per_cell = present.groupBy("cell").agg(
+        F.expr(f"1 + count_if(resides) div {block_size} AS resident_parts"),
+        F.expr(f"1 + count_if(NOT resides) div {block_size} AS visitor_parts"),
     )
 
     def in_blocks(sites: DataFrame, own: str, other: str) -> GroupedData:
@@ -64,7 +66,7 @@ def _candidates(routed: DataFrame, k: int, block_size: int) -> DataFrame:
             .selectExpr(
                 f"site_id AS {own}_id",
                 f"vector AS {own}_vector",
-                "cell",
+                "bigint(cell) AS cell",
                 f"pmod(xxhash64(site_id), {own}_parts) AS {own}_part",
                 f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
             )
@@ -118,22 +120,24 @@ def _place_cells(points: DataFrame, seeds: np.ndarray, min_residents: int) -> np
     return centres[large or [0]]
 
 
-def _visits_needed(points: DataFrame, trial: pa.Table, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many cells the trial sites must visit to meet the share `recall` of their true neighbours."""
-    trial_ids, queries = trial["site_id"].combine_chunks(), as_matrix(trial["vector"])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        visit_of_cell = _nearest(queries, centres, len(centres)).argsort(axis=1) + 1
-        for batch in batches:
-            targets = as_matrix(batch["vector"])
-            query, target, distance = _closest_pairs(queries, targets, k + 1)
-            visits = visit_of_cell[query, _nearest(targets[target], centres, 1)[:, 0]]
-            pairs = pa.record_batch({"query": query, "distance": distance, "visits": visits})
-            yield pairs.filter(pc.not_equal(trial_ids.take(query), batch["site_id"].take(target)))
-
-    pairs = points.mapInArrow(scan, "query bigint, distance double, visits bigint")
-    visits = [row.visits for row in first_rows(pairs, k, key=["query"], order=["distance", "visits"]).collect()]
-    return int(np.quantile(visits or [1], recall, method="higher"))
+def _cells_within(centres: np.ndarray, radius: Column) -> Column:
+    """The other cells whose border with a site's `cell`, the plane halfway between the centres, is within `radius`."""
+    origin = centres.mean(axis=0)
+    centres = centres - origin
+    norms = (centres**2).sum(axis=1)
+
+    def route(vectors: pa.Array, cells: pa.Array, radii: pa.Array) -> pa.Array:
+        found, step = [], max(1, _DISTANCES_AT_ONCE // len(centres))
+        for rows in (slice(start, start + step) for start in range(0, len(vectors), step)):
+            home = np.asarray(cells[rows])
+            remoteness = norms - 2 * (as_matrix(vectors[rows]) - origin) @ centres.T
+            farther = remoteness - np.take_along_axis(remoteness, home[:, None], 1)
+            apart = np.sqrt((norms + norms[home, None] - 2 * centres[home] @ centres.T).clip(min=0))
+            near = (farther < 2 * apart * np.asarray(radii[rows])[:, None]) & (np.arange(len(centres)) != home[:, None])
+            found.append(pa.ListArray.from_arrays(np.append(0, near.sum(axis=1).cumsum()), np.nonzero(near)[1]))
+        return pa.concat_arrays(found)
+
+    return F.arrow_udf(route, "array<bigint>")("vector", "cell", radius)
 
 
 def _closest_pairs(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, ...]:

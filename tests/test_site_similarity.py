@@ -122,3 +122,14 @@ def test_an_empty_cluster_starts_anew(spark):
 def test_clusters_do_not_depend_on_partitioning(spark):
     vectors = as_input(spark, named(BLOBS))
     assert_same_rows(cluster_site_profiles(vectors.repartition(3)), cluster_site_profiles(vectors))
+
+
+def test_neighbours_and_clusters_of_twenty_thousand_sites(spark):
+    random = np.random.default_rng(8)
+    points = random.normal(size=(6, 19))[random.integers(6, size=20_000)] + random.normal(0, 0.2, (20_000, 19))
+    vectors = as_input(spark, named(points))
+    check_clusters(cluster_site_profiles(vectors), named(points))
+    found = to_pandas(similar_sites(vectors)).pivot(index="site_id", columns="rank", values="distance")
+    fifth = [np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points[::20]]
+    assert found.shape == (20_000, 5)
+    assert (found.loc[named(points).index[::20]].to_numpy().T <= np.add(fifth, 1e-9)).mean() >= 0.9
