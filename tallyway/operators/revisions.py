@@ -13,25 +13,18 @@ from tallyway.operators.versions import VERSION_ORDER
 from tallyway.session import checkpoint
 from tallyway.sources.schemas import COUNT_COLUMNS
 
-_MAX_LISTED_SITES = 1000
 _SLICE_KEY = (*DAILY_KEY, "slice")
 _HISTORY = (*DAILY_KEY, "int(version) AS version", *COUNT_COLUMNS, "fetched_at AS valid_from", "valid_to")
 
 
-def count_revision_history(records: DataFrame, hot_records: int = 1_000_000) -> DataFrame:
+def count_revision_history(records: DataFrame) -> DataFrame:
     """One row per state of each site's day: `version`, the counts, `valid_from` and `valid_to`.
 
     A fetch starts a new state if its counts differ from those of the fetch before it.
 
-    All fetches matter here, and one day may have any number of them. So the days of sites with more
-    than `hot_records` records are worked through in slices; the others take a single shuffle.
+    All fetches matter here, and one day may have any number of them. So they are worked through in slices.
     """
-    sizes = records.groupBy("site_id").count().where(F.col("count") > hot_records)
-    hot_sites = [row.site_id for row in sizes.limit(_MAX_LISTED_SITES + 1).collect()]
-    is_hot = F.col("site_id").isin(hot_sites) if len(hot_sites) <= _MAX_LISTED_SITES else F.lit(True)
-    fetches = type_daily(records).select(*DAILY_KEY, *VERSION_ORDER, *COUNT_COLUMNS)
-    history = _states(fetches.where(~is_hot), DAILY_KEY).selectExpr(*_HISTORY)
-    return history.union(_sliced_history(fetches.where(is_hot))) if hot_sites else history
+    return _sliced_history(type_daily(records).select(*DAILY_KEY, *VERSION_ORDER, *COUNT_COLUMNS))
 
 
 def _differs_from_previous(order: WindowSpec) -> Column:
@@ -55,7 +48,8 @@ def _sliced_history(fetches: DataFrame) -> DataFrame:
     Only the first and last state of each slice meet in one task. Those between take their number
     from the first.
     """
-    sliced = in_slices(fetches.distinct(), *DAILY_KEY, *VERSION_ORDER)
+    # A copy starts no state, wherever it lands. Its input partition spreads a flood of copies over the slices.
+    sliced = in_slices(fetches.withColumn("slice", F.spark_partition_id()), *DAILY_KEY, *VERSION_ORDER, "slice")
     states = checkpoint(_states(sliced, _SLICE_KEY).withColumnRenamed("version", "place"))
     is_edge = F.expr("place = 1 OR valid_to IS NULL")
     edges = _mend_seams(states.where(is_edge))
