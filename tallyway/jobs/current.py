@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.cleaning import DAILY_KEY, type_daily, type_monthly
 from tallyway.operators.versions import changes, newest, unchanged
+from tallyway.session import broadcast_if_small, checkpoint
 from tallyway.sources.schemas import COUNT_COLUMNS, WEATHER_COLUMNS
 from tallyway.sources.snapshots import Scope, SnapshotTable
 
@@ -63,51 +64,70 @@ def whole_periods(scope: Scope) -> Scope:
     return None if scope is None else {partition[:1] for partition in scope}
 
 
+def refresh_rows(
+    table: SnapshotTable, fresh: DataFrame, key: Sequence[str], reached: DataFrame, scope: Scope
+) -> DataFrame:
+    """Make `fresh` the rows that match a row of `reached`. Only the `changes`, which are returned, are written."""
+    old = table.read(scope).join(reached, reached.columns, "left_semi")
+    values = [name for name in fresh.columns if name not in key]
+    changed = checkpoint(changes(old, fresh, key, values).where("action != 'unchanged'"))
+    table.amend(changed.selectExpr(*fresh.columns, "action = 'deleted' AS removed"), key)
+    return changed
+
+
+@dataclass(frozen=True)
+class Merge:
+    """The `keys` that a batch named, the `scope` in which they lie, and their versions `before` and `after` it."""
+
+    keys: DataFrame
+    scope: Scope
+    before: DataFrame
+    after: DataFrame
+
+
 class CurrentTable:
     """The newest measured value of each key, stored in the folder `series.name` under `output_dir`.
 
-    Withdrawn keys are remembered in folders of their own, so that a stale fetch cannot revive them.
-    Keeping the newest version gives the same result in any order and any number of times, which is
-    what makes a merge safe to repeat after a stop.
+    Withdrawn keys are remembered, so that a stale fetch cannot revive them. Keeping the newest version
+    gives the same result in any order and any number of times, which is what makes a merge safe to
+    repeat after a stop.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, series: Series, site_buckets: int = 1) -> None:
         self._series = series
         self.partition_by = by_period_and_site(series.period, site_buckets)
-        layout = self.partition_by | {"withdrawn": f"if({series.measured}, 0, 1)"}
-        self._table = SnapshotTable(spark, f"{output_dir}/{series.name}", layout)
+        self._table = SnapshotTable(spark, f"{output_dir}/{series.name}", self.partition_by)
 
     def exists(self) -> bool:
         """Whether anything has been merged yet."""
         return self._table.exists()
 
-    def read(self, scope: Scope = None, version: int | None = None) -> DataFrame:
-        """The key and value columns of the measured rows within `scope`, now or in an earlier `version`."""
-        version = version or self._table.version()
-        measured = [partition for partition in self._table.partitions(scope, version) if not partition[-1]]
-        return self._table.read(measured, version).select(*self._series.key, *self._series.values)
-
-    def merge(self, records: DataFrame, from_pages: bool = False) -> Scope:
-        """Apply the inserts, updates and deletes that `records` amount to; return the scope rewritten."""
-        series = self._series
-        versions = (
-            series.typed(records)
-            .withColumn("from_page", F.lit(from_pages))
-            .select(*series.key, *series.values, *_VERSION_ORDER)
-        )
-        scope = None
-        if self.exists():
-            scope = scope_of(versions, self.partition_by)
-            if not scope:
-                return scope
-            versions = self._table.read(scope).unionByName(versions)
-        self._table.replace(newest(versions, series.key, _VERSION_ORDER), scope)
-        return scope
+    def read(self, scope: Scope = None) -> DataFrame:
+        """The key and value columns of the measured rows within `scope`."""
+        return self._measured(self._table.read(scope))
+
+    def merge(self, records: DataFrame, from_pages: bool = False) -> Merge | None:
+        """Store those of `records` that are newer than the stored version of their key. The first load gives None."""
+        series, key = self._series, list(self._series.key)
+        typed = series.typed(records).withColumn("from_page", F.lit(from_pages))
+        versions = newest(typed.select(*key, *series.values, *_VERSION_ORDER), key, _VERSION_ORDER)
+        if not self.exists():
+            self._table.replace(versions)
+            return None
+        versions = broadcast_if_small(versions)
+        keys, scope = versions.select(*key), scope_of(versions, self.partition_by)
+        before = self._table.read(scope).join(keys, key, "left_semi")
+        both = before.withColumn("stored", F.lit(True)).unionByName(versions.withColumn("stored", F.lit(False)))
+        after = checkpoint(newest(both, key, (*_VERSION_ORDER, "stored")))
+        self._table.amend(after.where("NOT stored").selectExpr(*versions.columns, "false AS removed"), key)
+        return Merge(keys, scope, before, after)
 
     def merge_and_compare(self, records: DataFrame, from_pages: bool = False) -> DataFrame:
-        """Merge into an existing table and give its `changes`. Only rewritten partitions are joined."""
-        key, values, version = self._series.key, self._series.values, self._table.version()
-        scope = self.merge(records, from_pages)
-        untouched = set(self._table.partitions()) - set(self._table.partitions(scope))
-        compared = changes(self.read(scope, version), self.read(scope), key, values)
-        return compared.unionByName(unchanged(self.read(untouched), values))
+        """Merge into an existing table and give its `changes`. Only the keys of `records` are compared."""
+        key, values, stored = list(self._series.key), self._series.values, self.read()
+        merge = self.merge(records, from_pages)
+        compared = changes(self._measured(merge.before), self._measured(merge.after), key, values)
+        return compared.unionByName(unchanged(stored.join(merge.keys, key, "left_anti"), values))
+
+    def _measured(self, versions: DataFrame) -> DataFrame:
+        return versions.where(self._series.measured).select(*self._series.key, *self._series.values)

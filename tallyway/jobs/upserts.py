@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyway.jobs.current import DAILY_COUNTS, MONTHLY_VALUES, CurrentTable, Series, scope_of
+from tallyway.jobs.current import DAILY_COUNTS, MONTHLY_VALUES, CurrentTable, Series, refresh_rows, scope_of
 from tallyway.jobs.ingest import as_records, ingest_pages
 from tallyway.network import Network
 from tallyway.operators.cleaning import DAILY_KEY, MONTHLY_KEY
 from tallyway.operators.comparison import COMPARISON_KEY, with_donors, with_recipients
 from tallyway.operators.pages import DAILY_PAGES, MONTHLY_PAGES, PageKind
-from tallyway.operators.versions import changes
-from tallyway.session import checkpoint, run_together, scratch_dir
+from tallyway.session import broadcast_if_small, checkpoint, run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
 from tallyway.sources.schemas import COUNT_COLUMNS
 from tallyway.sources.snapshots import Scope, SnapshotTable
@@ -60,29 +59,32 @@ def refresh_comparison(
 
     _, pages = run_together(spark, load_once, lambda: ingest_pages(spark, MONTHLY_PAGES, input_dir, output_dir))
     values.merge(as_records(pages), from_pages=True)
-    reached = checkpoint(with_recipients(pages.select("site_id").distinct(), network.input("site_splits")))
-    return (
-        _recompute_sites(stored, reached, values, network)
-        .where("action != 'unchanged'")
-        .select(*COMPARISON_KEY, "action", "old_adt", "old_base_adt", "adt", "base_adt", "change")
-    )
+    changed = recompute_sites(stored, pages, values, network)
+    return changed.select(*COMPARISON_KEY, "action", "old_adt", "old_base_adt", "adt", "base_adt", "change")
 
 
-def _recompute_sites(stored: SnapshotTable, sites: DataFrame, values: CurrentTable, network: Network) -> DataFrame:
-    """Replace the stored comparison rows of `sites`, reading and writing only their buckets; give the changes."""
+def recompute_sites(stored: SnapshotTable, revised: DataFrame, values: CurrentTable, network: Network) -> DataFrame:
+    """Work out the stored comparison again for the sites that the rows `revised` can reach; give the changes."""
 
     def buckets_of(site_ids: DataFrame) -> Scope:
         return scope_of(site_ids.selectExpr("site_id", "explode(sequence(1, 12)) AS month"), values.partition_by)
 
-    needed = with_donors(sites, network.input("site_splits"))
+    sites = broadcast_if_small(with_recipients(revised.select("site_id").distinct(), network.input("site_splits")))
+    needed = broadcast_if_small(with_donors(sites, network.input("site_splits")))
     scope, needed_scope = run_together(network.spark, lambda: buckets_of(sites), lambda: buckets_of(needed))
-    counts = network.counts_from(values.read(needed_scope).join(needed, "site_id", "left_semi"))
+    counts = network.counts_from(checkpoint(values.read(needed_scope).join(needed, "site_id", "left_semi")))
     fresh = network.comparison_from(counts).join(sites, "site_id", "left_semi")
+    return refresh_rows(stored, fresh, COMPARISON_KEY, sites, scope)
 
-    before = stored.read(scope)
-    stored.replace(before.join(sites, "site_id", "left_anti").unionByName(fresh).select(*before.columns), scope)
-    old, new = (rows.join(sites, "site_id", "left_semi") for rows in (before, stored.read(scope)))
-    return changes(old, new, COMPARISON_KEY, ["adt", "base_adt"])
+
+def compact_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fold the changes that merges and streams have added to a stored table into it, and return its rows.
+
+    Run it now and then, while nothing else writes to the table, to keep reading cheap.
+    """
+    table = SnapshotTable(spark, table_dir)
+    table.compact()
+    return table.read()
 
 
 def _upsert(

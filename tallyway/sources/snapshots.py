@@ -1,4 +1,4 @@
-"""A Parquet table whose partitions are replaced atomically.
+"""A Parquet table that changes atomically.
 
 Overwriting Parquet in place cannot read the rows that it replaces, and a stop halfway loses data.
 Here every change writes new files and then commits a small list that names the current folder of
@@ -8,19 +8,22 @@ each partition:
     commits/<version>.json
 
 Readers follow the newest list, so they see a change entirely or not at all, and partitions that a
-change does not touch are neither read nor rewritten. A table has one writer at a time. Nothing is
-ever deleted; `SnapshotTable.unused_folders` tells a retention job what may go.
+change does not touch are neither read nor rewritten. A change to a few rows stores just those, as an
+amendment that readers lay over the rest until the table is compacted. A table has one writer at a
+time. Nothing is ever deleted; `SnapshotTable.unused_folders` tells a retention job what may go.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyway.operators.versions import newest
 from tallyway.sources.folders import Folder, literal_pattern
 
 # A set of partitions, each named by its leading values; None stands for the whole table.
@@ -57,15 +60,38 @@ class SnapshotTable:
         """Whether anything has been committed."""
         return self.version() > 0
 
-    def partitions(self, scope: Scope = None, version: int | None = None) -> list[tuple[int, ...]]:
-        """The partitions within `scope` that hold rows, now or in an earlier `version`."""
-        return [_partition(folder) for folder in _within(self._commit(version)["folders"], scope)]
+    def read(self, scope: Scope = None) -> DataFrame:
+        """The rows within `scope`. Later commits do not change the result."""
+        commit = self._commit()
+        schema = StructType.fromJson(commit["schema"])
+        folders, amending = _within(commit["folders"], scope), set(commit.get("amendments", ()))
+
+        def scan(chosen: list[str], columns: StructType | str) -> DataFrame:
+            return self._spark.read.schema(columns).parquet(*(literal_pattern(f"{self._path}/{one}") for one in chosen))
+
+        rows = scan([folder for folder in folders if folder not in amending], schema)
+        if amendments := [folder for folder in folders if folder in amending]:
+            changed = scan(amendments, f"{schema.toDDL()}, removed boolean, revision int")
+            current = newest(changed, commit["key"], ["revision"]).where("NOT removed").select(*schema.names)
+            return current.unionByName(rows.join(changed, commit["key"], "left_anti"))
+        return rows
+
+    def amend(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Make each of `rows` the row of its non-null `key`, or take that key out if its column `removed` is true."""
+        if rows.isEmpty():
+            return
+        version = self.version()
+        commit = self._own_commit(version)
+        written = self._write(rows.withColumn("revision", F.lit(version + 1)), clustered=False)
+        amendments = commit.get("amendments", []) + written
+        commit |= {"key": list(key), "folders": commit["folders"] + written, "amendments": amendments}
+        self._folder.create_atomically(_commit_name(version + 1), json.dumps(commit))
 
-    def read(self, scope: Scope = None, version: int | None = None) -> DataFrame:
-        """The rows within `scope`, now or in an earlier `version`. Later commits do not change the result."""
-        commit = self._commit(version)
-        paths = [literal_pattern(f"{self._path}/{folder}") for folder in _within(commit["folders"], scope)]
-        return self._spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*paths)
+    def compact(self) -> None:
+        """Work the amendments into the partitions that have any, which makes reading those cheap again."""
+        commit = self._commit()
+        if scope := {_partition(folder) for folder in commit.get("amendments", ())}:
+            SnapshotTable(self._spark, self._path, commit["partition_by"]).replace(self.read(scope), scope)
 
     def replace(self, rows: DataFrame, scope: Scope = None, clustered: bool = False) -> None:
         """Make `rows` the whole content of `scope`.
@@ -73,19 +99,18 @@ class SnapshotTable:
         Pass `clustered` if each task holds few partitions already, which saves a shuffle.
         """
         version = self.version()
-        kept: set[str] = set()
+        previous, kept = {}, set()
         if version and scope is not None:
-            previous = self._commit(version)
-            if previous["partition_by"] != self._partition_by:
-                raise ValueError(f"{self._path} is partitioned by {previous['partition_by']}")
+            previous = self._own_commit(version)
             kept = set(previous["folders"]) - set(_within(previous["folders"], scope))
         written = self._write(rows, clustered)
         if strays := set(written) - set(_within(written, scope)):
             raise ValueError(f"rows fall outside the partitions being replaced: {sorted(strays)}")
-        commit = {
+        commit = previous | {
             "schema": rows.schema.jsonValue(),
             "partition_by": self._partition_by,
             "folders": sorted(kept.union(written)),
+            "amendments": sorted(kept.intersection(previous.get("amendments", ()))),
         }
         self._folder.create_atomically(_commit_name(version + 1), json.dumps(commit))
 
@@ -104,6 +129,12 @@ class SnapshotTable:
         rows.write.partitionBy(*names).parquet(f"{self._path}/{target}")
         return self._folder.glob(target + "".join(f"/{name}=*" for name in names))
 
+    def _own_commit(self, version: int) -> dict:
+        commit = self._commit(version)
+        if commit["partition_by"] != self._partition_by:
+            raise ValueError(f"{self._path} is partitioned by {commit['partition_by']}")
+        return commit
+
     def _commit(self, version: int | None = None) -> dict:
         version = version or self.version()
         if not version:

@@ -1,7 +1,8 @@
 """Streams over arriving records.
 
 Their state is the stored table itself. Each batch is merged into it, and whatever is derived from it
-is worked out again for just the partitions that the batch touched.
+is worked out again for just the sites that the batch reaches. Only rows that change are written.
+What a batch reaches follows from its keys, not from what it changed, so a restart completes its work.
 """
 
 from __future__ import annotations
@@ -9,19 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway.functions.dates import year_and_month
 from tallyway.jobs.current import (
     DAILY_COUNTS,
+    MONTH_OF_DATE,
     MONTHLY_VALUES,
     WEATHER_READINGS,
     CurrentTable,
     by_period_and_site,
+    refresh_rows,
+    scope_of,
     whole_periods,
 )
+from tallyway.jobs.upserts import recompute_sites
 from tallyway.network import Network
-from tallyway.operators.cleaning import type_daily, weather_table
+from tallyway.operators.cleaning import DAILY_KEY, MONTHLY_KEY, type_daily, weather_table
 from tallyway.operators.reports import daily_wide, monthly_adt
 from tallyway.operators.trends import monthly_trend
-from tallyway.session import cached, run_together, scratch_dir
+from tallyway.session import broadcast_if_small, cached, run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
 from tallyway.sources.snapshots import SnapshotTable
 from tallyway.sources.tables import stream_input
@@ -58,8 +64,13 @@ def stream_monthly_adt(
     averages = SnapshotTable(spark, f"{output_dir}/monthly_adt", layout)
 
     def update(batch: DataFrame, _: int) -> None:
-        scope = counts.merge(batch)
-        averages.replace(monthly_adt(counts.read(scope), calendar), scope)
+        merge = counts.merge(batch)
+        if not averages.exists():
+            averages.replace(monthly_adt(counts.read(), calendar))
+            return
+        reached = broadcast_if_small(merge.keys.select("site_id", *year_and_month()).distinct())
+        days = counts.read(merge.scope).select("*", *year_and_month()).join(reached, reached.columns, "left_semi")
+        refresh_rows(averages, monthly_adt(days, calendar), MONTHLY_KEY, reached, merge.scope)
 
     records = stream_input(spark, input_dir, "daily_records", pace.files_per_batch)
     run_stream(records, update, f"{output_dir}/progress", pace)
@@ -79,17 +90,26 @@ def stream_daily_wide(
     counts = CurrentTable(spark, output_dir, DAILY_COUNTS, settings.site_buckets)
     readings = CurrentTable(spark, output_dir, WEATHER_READINGS)
     wide = SnapshotTable(spark, f"{output_dir}/daily_wide", counts.partition_by)
+    joined_weather = SnapshotTable(spark, f"{output_dir}/joined_weather")
 
     def update(batch: DataFrame, _: int) -> None:
-        new_counts, new_weather = run_together(
+        merge, _ = run_together(
             spark,
             lambda: counts.merge(batch),
             lambda: readings.merge(batch.where(F.col("site_id") == settings.weather_site)),
         )
-        # New weather reaches every site of its months, and a new count only its own partition.
-        scope = None if None in (new_counts, new_weather) else {*new_counts, *whole_periods(new_weather)}
-        weather = weather_table(readings.read(whole_periods(scope)), settings.weather_site)
-        wide.replace(daily_wide(counts.read(scope), weather, calendar), scope, clustered=True)
+        weather = weather_table(readings.read(), settings.weather_site)
+        if joined_weather.exists():
+            # A count reaches only its own row, and changed weather every site of its date.
+            dates = broadcast_if_small(weather.subtract(joined_weather.read()).select("date"))
+            months = scope_of(dates, {"period": MONTH_OF_DATE})
+            rained_on = counts.read(months).join(dates, "date", "left_semi").select(*merge.keys.columns)
+            reached, scope = broadcast_if_small(merge.keys.union(rained_on)), {*merge.scope, *months}
+            days = counts.read(scope).join(reached, reached.columns, "left_semi")
+            refresh_rows(wide, daily_wide(days, weather, calendar), DAILY_KEY, reached, scope)
+        else:
+            wide.replace(daily_wide(counts.read(), weather, calendar), clustered=True)
+        joined_weather.replace(weather)
 
     records = stream_input(spark, input_dir, "daily_records", pace.files_per_batch)
     run_stream(records, update, f"{output_dir}/progress", pace)
@@ -105,18 +125,24 @@ def stream_monthly_trend(
 ) -> DataFrame:
     """Keep the network's monthly growth current as monthly records and their revisions arrive.
 
-    A value enters only figures of its own month of the year: as a workday's half, a base or a
-    donation. So a batch of April values works out the Aprils again and nothing else.
+    The comparison is stored too, and worked out again for the sites that a batch reaches. A value enters
+    only figures of its own month of the year, so a batch of April values then adds up just the Aprils.
     """
     output_dir = output_dir or scratch_dir(spark, "stream")
     network = Network(spark, input_dir, settings)
     values = CurrentTable(spark, output_dir, MONTHLY_VALUES, settings.site_buckets)
+    comparison = SnapshotTable(spark, f"{output_dir}/monthly_comparison", values.partition_by)
     trend = SnapshotTable(spark, f"{output_dir}/monthly_trend", {"period": MONTHLY_VALUES.period})
 
     def update(batch: DataFrame, _: int) -> None:
-        months = whole_periods(values.merge(batch))
-        comparison = network.comparison_from(network.counts_from(values.read(months)))
-        trend.replace(monthly_trend(comparison), months)
+        merge = values.merge(batch)
+        if trend.exists():
+            recompute_sites(comparison, merge.keys, values, network)
+            months = whole_periods(merge.scope)
+        else:
+            comparison.replace(network.comparison_from(network.counts_from(values.read())))
+            months = None
+        trend.replace(monthly_trend(comparison.read(months)), months)
 
     records = stream_input(spark, input_dir, "monthly_records", pace.files_per_batch)
     run_stream(records, update, f"{output_dir}/progress", pace)

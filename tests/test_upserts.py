@@ -3,13 +3,14 @@
 import datetime
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from tallyway import Settings
 from tallyway.definitions import sql_definition
 from tallyway.jobs.current import DAILY_COUNTS, CurrentTable
-from tallyway.jobs.upserts import refresh_comparison, upsert_daily_counts, upsert_monthly_values
+from tallyway.jobs.upserts import compact_table, refresh_comparison, upsert_daily_counts, upsert_monthly_values
 from tallyway.sources.snapshots import SnapshotTable
 from tests.support import (
     NOON,
@@ -64,13 +65,21 @@ def test_the_last_of_many_commits_is_read(spark, tmp_path):
         assert table.read().count() == size
 
 
-def test_a_merge_rewrites_only_the_month_and_bucket_that_it_touches(spark, table, tmp_path):
-    counts = CurrentTable(spark, str(tmp_path), DAILY_COUNTS, site_buckets=4)
+def rows_written(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
+def test_a_merge_writes_only_the_rows_that_win_and_compacting_changes_none(spark, table, tmp_path):
+    counts = CurrentTable(spark, str(tmp_path), DAILY_COUNTS)
     records = [daily_record(0, f"site {n}", date(2012, month, 1), 5) for n in range(40) for month in (1, 2)]
-    counts.merge(table("daily_records", records))
-    before = set(counts.read().inputFiles())
-    counts.merge(table("daily_records", [daily_record(1, "site 7", date(2012, 2, 1), 6)]))
-    assert len(before) == 8 and len(before - set(counts.read().inputFiles())) == 1
+    revised = [daily_record(1, "site 7", date(2012, 2, 1), 6), daily_record(2, "site 8", date(2012, 2, 1), 0)]
+    for batch, n_rows in ((records, 80), (records, 80), (records + revised, 82), (revised, 82)):
+        counts.merge(table("daily_records", batch))
+        assert rows_written(tmp_path) == n_rows
+    before = counts.read()
+    compact_table(spark, f"{tmp_path}/daily_counts")
+    assert_same_rows(counts.read(), before)
+    assert rows_written(tmp_path) == 82 + 40 and before.count() == 79
 
 
 @pytest.fixture
@@ -139,4 +148,4 @@ def test_a_donors_revision_reaches_its_old_site_in_another_bucket_and_no_other_s
     input_dir = write_inputs(tmp_path / "in", monthly_records=records, raw_monthly=[page], site_splits=splits)
     changed = refresh_comparison(spark, input_dir, str(tmp_path), Settings(site_buckets=1000))
     assert_same_rows(changed.select("site_id", "old_adt", "adt"), [("old", 111, 121), ("revised donor", 10, 20)])
-    assert len(SnapshotTable(spark, f"{tmp_path}/monthly_comparison").unused_folders()) == 2
+    assert rows_written(tmp_path / "monthly_comparison") == len(levels) + 2
