@@ -42,14 +42,17 @@ def rejects_path(output_dir: str, kind: PageKind) -> str:
 
 def ingest_pages(spark: SparkSession, kind: PageKind, input_dir: str, output_dir: str) -> DataFrame:
     """Replace the records and rejects of one kind of page, and return the stored records."""
-    responses = distinct_responses(read_input(spark, input_dir, kind.responses))
+    responses = distinct_responses(parse_pages(spread(read_input(spark, input_dir, kind.responses)), kind))
     return store_pages(responses, kind, records_path(output_dir, kind), rejects_path(output_dir, kind))
 
 
-def store_pages(responses: DataFrame, kind: PageKind, records_at: str, rejects_at: str) -> DataFrame:
-    """Parse `responses` once, write the rejects and the records, and return the stored records."""
-    # An accepted body is not needed again, so it takes no room in the cache.
-    parsed = kind.screen(responses).withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
+def parse_pages(responses: DataFrame, kind: PageKind) -> DataFrame:
+    """Screen the responses. An accepted body is not needed again, so it enters no shuffle or cache."""
+    return kind.screen(responses).withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
+
+
+def store_pages(parsed: DataFrame, kind: PageKind, records_at: str, rejects_at: str) -> DataFrame:
+    """Write the rejects and the records of what `parse_pages` gave, and return the stored records."""
     with cached(parsed) as screened:
         write_table(rejected_pages(screened), rejects_at)
         return write_table(kind.extract(screened), records_at)

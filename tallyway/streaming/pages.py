@@ -11,9 +11,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.jobs.ingest import records_path, rejects_path, store_pages
+from tallyway.jobs.ingest import parse_pages, records_path, rejects_path, store_pages
 from tallyway.operators.pages import DAILY_PAGES, MONTHLY_PAGES, PAGE_KINDS, REJECT_REASONS, PageKind
 from tallyway.session import scratch_dir
+from tallyway.sources.folders import literal_pattern
 from tallyway.sources.snapshots import SnapshotTable
 from tallyway.sources.tables import stream_input
 from tallyway.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
@@ -45,7 +46,8 @@ def stream_fetch_health(
         for kind in PAGE_KINDS
     )
     hourly = (
-        _first_deliveries(reduce(DataFrame.union, outcomes), ["kind", "response_id"])
+        reduce(DataFrame.union, outcomes)
+        .dropDuplicates(["kind", "response_id"])
         .groupBy("kind", F.window("fetched_at", "1 hour")["start"].alias("window_start"))
         .agg(
             F.count("*").alias("n_responses"),
@@ -59,16 +61,6 @@ def stream_fetch_health(
     return table.read()
 
 
-def _first_deliveries(stream: DataFrame, key: list[str]) -> DataFrame:
-    """Let each key through once.
-
-    On a stream, `dropDuplicates` sends all copies of a key to one task. Thinning them out per input
-    partition first spreads a flood of copies over the cluster.
-    """
-    thinned = stream.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*key, "_salt"])
-    return thinned.drop("_salt").dropDuplicates(key)
-
-
 def _ingest(spark: SparkSession, kind: PageKind, input_dir: str, output_dir: str, pace: Pace) -> DataFrame:
     records, rejects = records_path(output_dir, kind), rejects_path(output_dir, kind)
 
@@ -77,5 +69,5 @@ def _ingest(spark: SparkSession, kind: PageKind, input_dir: str, output_dir: str
         store_pages(responses, kind, f"{records}/batch={batch_id}", f"{rejects}/batch={batch_id}")
 
     responses = stream_input(spark, input_dir, kind.responses, pace.files_per_batch)
-    run_stream(_first_deliveries(responses, ["response_id"]), append, f"{output_dir}/progress", pace)
-    return spark.read.parquet(records).drop("batch")
+    run_stream(parse_pages(responses, kind).dropDuplicates(["response_id"]), append, f"{output_dir}/progress", pace)
+    return spark.read.parquet(literal_pattern(records)).drop("batch")
