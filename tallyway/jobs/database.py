@@ -27,9 +27,9 @@ class TrafficDatabase:
         self.spark = spark
         self.path = path
 
-    def table(self, name: str) -> DataFrame:
-        """One of the stored `DATABASE_TABLES`."""
-        return read_database_table(self.spark, self.path, name)
+    def table(self, name: str, year: int | None = None) -> DataFrame:
+        """One of the stored `DATABASE_TABLES`. Of the three large ones, a single `year` can be read."""
+        return read_database_table(self.spark, self.path, name, year)
 
     @cached_property
     def objects(self) -> dict[str, DataFrame]:
@@ -88,8 +88,13 @@ def store_tables(network: Network, path: str) -> TrafficDatabase:
     if folder.uri == Folder(spark, network.input_dir).uri:
         raise ValueError("the database needs a folder of its own; it would overwrite the input table sites")
 
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return write_table(rows, table_path(path, name), DATABASE_TABLES[name].partition_by)
+    def store(name: str, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        return write_table(rows, table_path(path, name), DATABASE_TABLES[name].partition_by, clustered)
+
+    def store_daily_counts() -> None:
+        # Sorted by date, the files' statistics let a query for some dates skip all others.
+        days = network.daily_counts.selectExpr("*", "year(date) AS year").sortWithinPartitions("year", "date")
+        store("daily_counts", days, clustered=True)
 
     def store_monthly_tables() -> None:
         counts = store("monthly_counts", seasonal_index(network.monthly_counts, network.day_counts))
@@ -102,8 +107,7 @@ def store_tables(network: Network, path: str) -> TrafficDatabase:
         run_together(
             spark,
             store_monthly_tables,
-            # Sorted by date, the files' statistics let a query for some dates skip all others.
-            lambda: store("daily_counts", network.daily_counts.sortWithinPartitions("date")),
+            store_daily_counts,
             lambda: store("weather_table", network.weather),
             lambda: store("holiday_table", network.holidays),
             lambda: store("calendar_table", network.calendar),

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyway.sources.folders import Folder
+from tallyway.sources.folders import Folder, literal_pattern
 from tallyway.sources.schemas import DATABASE_TABLES
 from tallyway.sources.tables import read_table, table_path
 
@@ -33,6 +33,9 @@ def holds_database(folder: Folder) -> bool:
     return True
 
 
-def read_database_table(spark: SparkSession, database_dir: str, name: str) -> DataFrame:
-    """Read one of the `DATABASE_TABLES`."""
-    return read_table(spark, table_path(database_dir, name), StructType.fromDDL(DATABASE_TABLES[name].schema))
+def read_database_table(spark: SparkSession, database_dir: str, name: str, year: int | None = None) -> DataFrame:
+    """Read one of the `DATABASE_TABLES`, or just the folder of one `year` of a table that is stored by year."""
+    path, schema = table_path(database_dir, name), StructType.fromDDL(DATABASE_TABLES[name].schema)
+    if year is None:
+        return read_table(spark, path, schema)
+    return spark.read.schema(schema).parquet(literal_pattern(path)).where(f"year = {year:d}").select(*schema.names)

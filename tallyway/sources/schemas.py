@@ -59,7 +59,9 @@ DATABASE_TABLES = {
     "holiday_table": TableSpec("year int, rule_order bigint, date date, name string", key=("year", "rule_order")),
     "calendar_table": TableSpec("date date, weekday int, day_type string", key=("date",)),
     "daily_counts": TableSpec(
-        "date date, site_id string, dir1 bigint, dir2 bigint, total bigint", key=("date", "site_id")
+        "date date, site_id string, dir1 bigint, dir2 bigint, total bigint",
+        key=("date", "site_id"),
+        partition_by=("year",),
     ),
     "weather_table": TableSpec(
         "date date, " + ", ".join(f"{name} decimal(5, 2)" for name in WEATHER_COLUMNS), key=("date",)

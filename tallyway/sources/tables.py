@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyway.sources.folders import Folder, literal_pattern
 from tallyway.sources.schemas import SCHEMAS
 
 
@@ -16,8 +17,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
+    """Read an input table with its declared schema.
+
+    A folder that lacks a record table may hold the records that were ingested from pages in its place.
+    """
+    ingested, folder = name.replace("_records", "_page_records"), Folder(spark, input_dir)
+    if not folder.exists(f"{name}.parquet") and folder.exists(f"{ingested}.parquet"):
+        schema = StructType.fromDDL(SCHEMAS[name].replace("record_id", "response_id"))
+        return read_table(spark, table_path(input_dir, ingested), schema).withColumnRenamed("response_id", "record_id")
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_pattern(table_path(input_dir, name)))
 
 
 def stream_input(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
@@ -26,7 +34,7 @@ def stream_input(spark: SparkSession, input_dir: str, name: str, files_per_batch
     # The default of seven days would skip a late file that kept its old modification time.
     reader = reader.option("maxFileAge", "36500d")
     # A file stream refuses the plain path of a single file; as a glob, it may match a file or a folder.
-    return reader.parquet(table_path(input_dir, f"{{{name}}}"))
+    return reader.parquet(table_path(literal_pattern(input_dir), f"{{{name}}}"))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -40,12 +48,12 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read exactly the declared columns of a stored table, in their order, however it is partitioned."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(literal_pattern(path)).select(*schema.names)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at `path` with `rows` and return what it then holds."""
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), clustered: bool = False) -> DataFrame:
+    """Replace the table at `path` with `rows` and return what it then holds. `clustered` rows are not shuffled."""
     # Rebalancing keeps each task from writing a small file into every folder, and splits large folders.
-    clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    clustered.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    arranged = rows.hint("rebalance", *partition_by) if partition_by and not clustered else rows
+    arranged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
