@@ -88,7 +88,13 @@ class Network:
     @cached_property
     def monthly_counts(self) -> DataFrame:
         """The monthly values with one continuous workday series."""
-        return self._stored_or("monthly_counts", lambda: self.counts_from(self.monthly_values)).drop("seasonal_index")
+
+        def derive() -> DataFrame:
+            if self.settings.correct_shifts:
+                return self.counts_from(repairs.apply_shifts(self.monthly_values, self.input("site_shifts")))
+            return self.counts_from(self.monthly_values)
+
+        return self._stored_or("monthly_counts", derive).drop("seasonal_index")
 
     @cached_property
     def comparison(self) -> DataFrame:

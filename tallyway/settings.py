@@ -16,7 +16,9 @@ class Settings:
         legacy_until: Last year in which the publisher's weekday value included Saturdays.
         base_year: The fixed year that every other year is compared with.
         site_buckets: Into how many groups of sites the tables that are kept current cut each month.
-            A merge rewrites only the groups it touches; aim for a few gigabytes in each.
+            A merge reads only the groups it touches; aim for a few gigabytes in each.
+        correct_shifts: Whether the series in `site_shifts` are moved to their true months in the monthly
+            counts, and so in the comparison and the database.
     """
 
     weather_site: str = "zirbelkai"
@@ -25,6 +27,7 @@ class Settings:
     legacy_until: int = 2010
     base_year: int = 2011
     site_buckets: int = 1
+    correct_shifts: bool = False
 
 
 DEFAULTS = Settings()

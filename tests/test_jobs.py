@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tallyway import Settings
 from tallyway.definitions import sql_definition
 from tallyway.jobs import exports, ingest
 from tallyway.jobs.control_reports import publish_control_reports
@@ -165,3 +166,21 @@ def test_lists_are_imported_from_csv(spark, tmp_path):
     with pytest.raises(ValueError):
         import_lists(spark, str(tmp_path), str(tmp_path / "in"))
     assert_same_rows(pq.read_table(tmp_path / "in" / "sites.parquet"), [("quay", 'Kai, "Süd"', "in", None)])
+
+
+def test_ingest_build_and_export_run_as_separate_steps_in_any_folder(spark, tmp_path):
+    days = [(year, "a", year, 1, chart_body([[], ["", 1, 2, 3, 0, 0, 0, 0, 0]]), NOON) for year in (2011, 2012)]
+    months = [(1, "a", "sof", chart_body([["Monat", 2005], ["Mai", 20]]), NOON)]
+    pages_dir, run = write_inputs(tmp_path / "in [1]", raw_daily=days, raw_monthly=months), f"{tmp_path}/run [1]"
+    (tmp_path / "site_shifts.csv").write_text("site_id,from_year,to_year,months\na,2005,,2\n")
+    ingest.ingest_daily_pages(spark, pages_dir, run)
+    ingest.ingest_monthly_pages(spark, pages_dir, run)
+    import_lists(spark, str(tmp_path), run)
+    build_traffic_database(spark, run, f"{run}/db", Settings(correct_shifts=True))
+
+    database = TrafficDatabase(spark, f"{run}/db")
+    one_year = database.table("daily_counts", year=2012)
+    assert_same_rows(one_year, [(date(2012, 1, 1), "a", 1, 2, 3)])
+    assert "PartitionFilters: [isnotnull(year" in one_year._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(database.table("monthly_counts").select("year", "month", "adt"), [(2005, 7, 20)])
+    assert exports.export_daily_csv(spark, run, run).count() == 2
