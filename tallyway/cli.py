@@ -20,7 +20,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tallyway.jobs import control_reports, database, exports, full_refresh, ingest, lists, summaries, upserts
+from tallyway.jobs import (
+    control_reports,
+    database,
+    exports,
+    full_refresh,
+    ingest,
+    lists,
+    refiling,
+    site_reports,
+    summaries,
+    upserts,
+)
 from tallyway.plans import calendar, crawl, daily, estimates, growth, monthly, quality
 from tallyway.session import build_session
 from tallyway.sources.csv_files import write_csv
@@ -28,7 +39,7 @@ from tallyway.sources.tables import table_path, write_table
 from tallyway.streaming import pages, records
 
 _MODULES = (
-    *(ingest, lists, database, control_reports, exports, full_refresh, upserts, summaries),
+    *(ingest, lists, database, control_reports, exports, full_refresh, upserts, summaries, refiling, site_reports),
     *(pages, records),
     *(calendar, crawl, daily, monthly, growth, quality, estimates),
 )
@@ -109,6 +120,8 @@ def _reading(kind: typing.Any) -> dict:
     """How argparse reads a value of this type."""
     if inner := typing.get_args(kind):
         return _reading(inner[0]) | ({"nargs": "+"} if typing.get_origin(kind) is tuple else {})
+    if kind is bool:
+        return {"action": "store_true"}
     if issubclass(kind, enum.Enum):
         return {"type": kind, "metavar": "|".join(member.value for member in kind)}
     return {"type": datetime.date.fromisoformat if kind is datetime.date else kind}

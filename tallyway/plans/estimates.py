@@ -15,6 +15,7 @@ from tallyway.models import (
     neighbours,
     network_index,
     robust_trend,
+    series_trends,
     split_proposals,
     weather,
 )
@@ -110,3 +111,13 @@ def propose_site_splits(spark: SparkSession, input_dir: str, settings: Settings
     return split_proposals.propose_site_splits(
         network.comparison, network.monthly_counts, network.daily_counts, network.input("site_splits")
     )
+
+
+def decompose_monthly_traffic(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each site's smooth trend and seasonal pattern, and its traffic made comparable from month to month."""
+    return series_trends.decompose_monthly_traffic(Network(spark, input_dir, settings).monthly_counts)
+
+
+def site_trend_significance(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which sites steadily grow or shrink, how fast, and how sure that is among so many sites."""
+    return series_trends.site_trend_significance(Network(spark, input_dir, settings).monthly_counts)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyway.functions.dates import Quarters
 from tallyway.functions.day_types import MON_FRI, WORKDAY
 from tallyway.network import Network
-from tallyway.operators import indices, reports, scenarios, trends
+from tallyway.operators import indices, reports, scenarios, trends, volume
 from tallyway.plans.monthly import annual_comparison, quarterly_comparison
 from tallyway.settings import DEFAULTS, Settings
 
@@ -50,9 +50,11 @@ def site_growth(
     settings: Settings = DEFAULTS,
     since: int = reports.GROWTH_SINCE,
     day_type: str = WORKDAY,
+    site: str | None = None,
 ) -> DataFrame:
-    """Each site's long-run growth, month by month, against the same month of the year `since`."""
-    return reports.site_growth(Network(spark, input_dir, settings).monthly_counts, since, day_type)
+    """Each site's long-run growth, or one `site`'s, month by month against the same month of the year `since`."""
+    counts = Network(spark, input_dir, settings).monthly_counts
+    return reports.site_growth(counts if site is None else counts.where(counts.site_id == site), since, day_type)
 
 
 def month_snapshot(
@@ -120,3 +122,9 @@ def trend_from_daily_counts(spark: SparkSession, input_dir: str, settings: Setti
     network = Network(spark, input_dir, settings)
     counted, splits = reports.monthly_adt(network.daily_counts, network.calendar), network.input("site_splits")
     return scenarios.trend_from_daily_counts(counted, network.monthly_values, network.day_counts, splits, settings)
+
+
+def explain_volume_change(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much of each month's change in counted volume is growth, and how much splits, calendar or coverage."""
+    network = Network(spark, input_dir, settings)
+    return volume.explain_volume_change(network.monthly_counts, network.comparison, network.day_counts)

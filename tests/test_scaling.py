@@ -49,6 +49,7 @@ def test_old_versions_are_dropped_before_the_only_shuffle(large, hostile_dir, pl
 def test_scans_read_only_the_rows_and_columns_they_need(large, hostile_dir, plan_of):
     assert "EqualTo(site_id,zirbelkai)" in plan_of(daily.weather_table(large, hostile_dir))
     assert "EqualTo(month,10)" in plan_of(growth.month_snapshot(large, hostile_dir))
+    assert "EqualTo(site_id,quay)" in plan_of(growth.site_growth(large, hostile_dir, site="quay"))
     assert "temp_max" not in plan_of(daily.daily_counts(large, hostile_dir))
     assert "body" not in plan_of(quality.key_violations(large, hostile_dir))
 
@@ -91,13 +92,12 @@ def test_the_history_of_a_day_fetched_very_often_is_whole(large, tmp_path):
     records = [daily_record(n, "hot", day, total or None, hours=n // 700) for n, total in enumerate(totals.tolist())]
     records += records[:1] * 500 + [daily_record(-n, "quiet", day, n // 2) for n in range(1, 6)]
     input_dir = write_inputs(tmp_path, daily_records=records)
-    history = count_revision_history(read_input(large, input_dir, "daily_records"), hot_records=100)
+    history = count_revision_history(read_input(large, input_dir, "daily_records"))
     assert_matches_sql(history, sql_definition("count_revision_history"), input_dir)
 
 
-def test_slicing_every_site_gives_the_same_history(large, hostile_dir, monkeypatch):
-    monkeypatch.setattr("tallyway.operators.revisions._MAX_LISTED_SITES", 2)
-    history = count_revision_history(read_input(large, hostile_dir, "daily_records"), hot_records=0)
+def test_slicing_every_site_gives_the_same_history(large, hostile_dir):
+    history = count_revision_history(read_input(large, hostile_dir, "daily_records"))
     assert_matches_sql(history, sql_definition("count_revision_history"), hostile_dir)
 
 
