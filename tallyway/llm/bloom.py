@@ -17,8 +17,11 @@ import numpy as np
 from tallyway.llm.batches import scramble
 
 BITS_PER_ENTRY = 12
-# All bits of an entry lie in one 64-bit word, so a probe reads memory once.
+# All bits of an entry lie in one 64-bit word, and a key's next level in the next word. The repeated
+# probes of a key so read memory about once.
 _BITS_SET = 5
+# An odd multiplier that takes a key's hash from one level to the next.
+_NEXT_LEVEL = 0xD1342543DE82EF95
 
 
 @dataclass(frozen=True)
@@ -50,30 +53,40 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
 def build_shard(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
     """The 64-bit words of a shard that holds these keys at these levels."""
     words = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 64, np.uint64)
+    draw, patterns = scramble(keys), _patterns()
+    word = _first_word(draw, len(words))
     for level in range(1, levels.max(initial=0) + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(words, *_entries(keys, level, len(words)))
+        reaching = np.flatnonzero(levels >= level)
+        word, draw, levels = word[reaching], draw[reaching] * _NEXT_LEVEL, levels[reaching]
+        np.bitwise_or.at(words, word, patterns[draw >> 48])
+        word = (word + 1) % len(words)
     return words
 
 
 def read_levels(keys: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The level of each key in the shards that lie end to end in `words`, starting at `offsets`."""
     shard = shard_of(keys, len(offsets) - 1)
-    start, size = offsets[shard], np.diff(offsets).astype(np.uint64)[shard]
-    levels = np.zeros(len(keys), np.uint16)
-    climbing, level = np.flatnonzero(size), 0
+    climbing = np.flatnonzero(np.diff(offsets)[shard])
+    start, stop = offsets[shard], offsets[shard + 1]
+    draw, patterns = scramble(keys[climbing]), _patterns()
+    word = start[climbing] + _first_word(draw, (stop - start)[climbing].astype(np.uint64))
+    levels, level = np.zeros(len(keys), np.uint16), 0
     while len(climbing):
-        level += 1
-        word, bits = _entries(keys[climbing], level, size[climbing])
-        climbing = climbing[words[start[climbing] + word] & bits == bits]
+        level, draw = level + 1, draw * _NEXT_LEVEL
+        bits = patterns.take((draw >> 48).view(np.int64))
+        present = np.flatnonzero(words.take(word) & bits == bits)
+        climbing, draw, word = climbing.take(present), draw.take(present), word.take(present) + 1
         levels[climbing] = level
+        at_end = word == stop.take(climbing)
+        word[at_end] = start[climbing[at_end]]
     return levels
 
 
-def _entries(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of a shard, and the bits in it, that stand for each key at a level."""
-    draw = scramble(keys + level)
-    bits = np.zeros(len(keys), np.uint64)
-    for field in range(_BITS_SET):
-        bits |= 1 << (draw >> 6 * field & 63)
-    return ((draw >> 32) * n_words >> 32).astype(np.int64), bits
+def _first_word(draw: np.ndarray, n_words: np.ndarray | int) -> np.ndarray:
+    return ((draw >> 32) * n_words >> 32).astype(np.int64)
+
+
+def _patterns() -> np.ndarray:
+    """The 65,536 sets of bits among which an entry's hash chooses."""
+    draw = scramble(np.arange(1, 2**16 + 1, dtype=np.uint64))
+    return np.bitwise_or.reduce([1 << (draw >> 6 * field & 63) for field in range(_BITS_SET)])
