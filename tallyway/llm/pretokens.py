@@ -26,7 +26,12 @@ from tallyway.llm.batches import Words, offsets_of, per_worker
 from tallyway.llm.byte_pairs import Encoder, fast_encoder, merge_ranks
 from tallyway.llm.hash_table import HashTable
 
-_PROBES = ["of the in the, it's  a\n\nb \n c\r\nd\te ", " (x) 1 2.\n", "  ", "é ü  日本　 ▁ a <s> <|endoftext|> b"]
+_PROBES = [
+    "of the in the, it's  a\n\nb \n c\r\nd\te ",
+    " (x) 1 2.\n",
+    "  ",
+    "é ü  日本　 ▁ a <s> <|endoftext|> b",
+]
 # The tokenizer's own results take a kilobyte per pre-token, so it gets only so many at a time.
 _ENCODE_AT_ONCE = 10_000
 _IDS = pa.list_(pa.uint32())

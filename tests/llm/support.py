@@ -92,7 +92,7 @@ ODD_ROWS = [
     (5, " \t\n\x0b\x0c\r ", "de", None),
     (6, "One", None, "web"),
     (7, "  TWO Wörter\n", "de", "books"),
-    (8, "no break here \x1c \x00 ÄÖ ▁ 日本語。 😀  <s> \n\n<|endoftext|> it's  ", "ja", "books"),
+    (8, "no\u00a0break\u2003here \x1c \x00 ÄÖ ▁ 日本語。 😀  <s> \n\n<|endoftext|> it's  ", "ja", "books"),
     (9, prose(9, 30_000) + " " + PASSAGE, "en", "books"),
     (10, f"{prose(10)} {PASSAGE}\t{prose(11)}", "en", "web"),
     (11, "again " * 300, "en", "é"),

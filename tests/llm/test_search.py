@@ -21,7 +21,8 @@ def brute_force(queries, data, k):
 
 def clusters(n_points: int, spread: int) -> np.ndarray:
     draw = np.random.default_rng(0)
-    return draw.integers(-200, 200, (30, 8))[draw.integers(30, size=n_points)] + draw.integers(spread, size=(n_points, 8))
+    centres = draw.integers(-200, 200, (30, 8))
+    return centres[draw.integers(30, size=n_points)] + draw.integers(spread, size=(n_points, 8))
 
 
 def test_the_report_equals_its_definition(spark, sample_dir):
@@ -36,7 +37,8 @@ def test_children_cover_their_parent_and_lie_apart():
         (children,) = tree.refine(np.array([node]))
         members = tree.points(np.array([node]))
         assert np.array_equal(tree.points(children), members)
-        assert np.linalg.norm(tree.vectors[members] - tree.centre[node], axis=1).max() == pytest.approx(tree.radius[node])
+        distances = np.linalg.norm(tree.vectors[members] - tree.centre[node], axis=1)
+        assert distances.max() == pytest.approx(tree.radius[node])
         assert np.array_equal(tree.centre[children[0]], tree.centre[node])
         apart = np.linalg.norm(tree.centre[children, None] - tree.centre[children], axis=2)
         assert apart[np.triu_indices(len(children), 1)].min() > tree.radius[children].max()

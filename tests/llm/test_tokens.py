@@ -21,7 +21,7 @@ from tallyway.llm.token_counts import with_token_counts
 from tests.llm.support import ODD_ROWS, prose, stored_rows
 from tests.support import assert_same_rows
 
-AWKWARD = [*" \n\t\r\x0b\x1c\x85  　▁a1.é日😀", "  ", "\n\n", "'s", " the", "<s>", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\u00a0\u2028\u3000▁a1.é日😀", "  ", "\n\n", "'s", " the", "<s>", "<|endoftext|>"]
 
 
 def library_encoder(name: str):
