@@ -57,7 +57,10 @@ def site_trend_significance(counts: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list((year, adt))) AS years"), F.expr("count(*) AS n"))
         .where("n > 1")
         .groupBy(*_SERIES)
-        .agg(F.expr(f"sort_array(flatten(collect_list({rates}))) AS rates"), F.expr(f"sum({variance}) / 18 AS variance"))
+        .agg(
+            F.expr(f"sort_array(flatten(collect_list({rates}))) AS rates"),
+            F.expr(f"sum({variance}) / 18 AS variance"),
+        )
         .selectExpr(
             *_SERIES,
             "bigint(size(rates)) AS n_pairs",

@@ -83,8 +83,9 @@ def propose_site_splits(
         .union(pairs.selectExpr(*columns, "sort_array(array(first, donor))").distinct())
         .withColumn("sigmas", F.expr("ln(aggregate(donors.donor_adt, 0D, (sum, adt) -> sum + adt) / lost_adt) / blur"))
         .where(f"abs(sigmas) <= {_MAX_SIGMAS}")
-        .withColumns({"fit": F.expr(f"exp(-sigmas * sigmas / 2) * {time_fit}"), "n": F.min(F.size("donors")).over(drop)})
-        .where("size(donors) = n")
+        .withColumn("fewest", F.min(F.size("donors")).over(drop))
+        .where("size(donors) = fewest")
+        .withColumn("fit", F.expr(f"exp(-sigmas * sigmas / 2) * {time_fit}"))
         .withColumn("all_fits", F.sum("fit").over(drop))
         .withColumn("rank", F.row_number().over(drop.orderBy(F.desc("fit"), "donors")))
         .where(F.col("rank") <= shortlist)

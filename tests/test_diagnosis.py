@@ -118,7 +118,7 @@ def test_each_drop_gets_its_nearest_counter_in_a_crowd_and_two_may_share_one(spa
     for n in range(6):
         levels |= {f"old {n}": (100_000, 60_000 - 50 * n), f"new {5 - n}": (0, 40_000 + 50 * n)}
     months = [(year, month) for year in range(2006, 2010) for month in range(1, 13)]
-    records = [monthly_record(0, site, *month, 0, levels[site][month[0] >= 2008]) for site in levels for month in months]
+    records = [monthly_record(0, site, *when, 0, levels[site][when[0] >= 2008]) for site in levels for when in months]
     proposals = estimates.propose_site_splits(spark, write_inputs(tmp_path, monthly_records=records))
     best = sorted(row[:2] for row in proposals.where("rank = 1").collect())
     assert best == [*((f"old {n}", f"new {5 - n}") for n in range(6)), ("shared", "x"), ("shared", "y")]

@@ -90,7 +90,8 @@ def test_imputation_never_sees_hidden_totals(spark, hostile_dir):
 def test_the_complete_series_keeps_every_count_and_has_no_gap(spark, sample_dir):
     result = to_pandas(estimates.complete_daily_counts(spark, sample_dir))
     columns = ("site_id", "date", "total")
-    assert keys(result[~result.estimated], *columns) == keys(defined("daily_counts", sample_dir).query("total > 0"), *columns)
+    counted = defined("daily_counts", sample_dir).query("total > 0")
+    assert keys(result[~result.estimated], *columns) == keys(counted, *columns) and (result.total >= 0).all()
     spans = result.groupby("site_id").date.agg(["min", "max", "size", "nunique"])
     assert ((spans["max"] - spans["min"]).dt.days + 1 == spans["size"]).all() and spans["size"].equals(spans["nunique"])
 

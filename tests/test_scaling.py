@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tallyway.definitions import sql_definition
+from tallyway.jobs.ingest import parse_pages
 from tallyway.operators import pages
 from tallyway.operators.lineage import resolve_split_lineage
 from tallyway.operators.revisions import count_revision_history
@@ -70,6 +71,12 @@ def test_each_layer_of_a_response_is_parsed_once(large, hostile_dir, plan_of):
         assert plan.count("from_json(") == layers and "Exchange" not in plan and "Python" not in plan
 
 
+def test_only_rejected_bodies_are_left_when_copies_are_dropped(large, hostile_dir, plan_of):
+    parsed = parse_pages(read_input(large, hostile_dir, "raw_daily"), pages.DAILY_PAGES)
+    assert "Exchange" not in plan_of(parsed)
+    assert parsed.where("reason IS NULL").select("body").distinct().collect() == [(None,)]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -47,7 +47,8 @@ def test_the_parts_of_a_volume_change(spark, tmp_path):
     values = [("a", 2004, 1, 100), ("a", 2005, 1, 90), ("donor", 2005, 1, 30), ("closed", 2004, 1, 7)]
     values += [("paused", 2004, 1, 2), ("paused", 2005, 2, 2)]
     input_dir = write_inputs(tmp_path, monthly_records=sundays(*values), site_splits=[("a", "donor", 2005)])
-    assert_same_rows(growth.explain_volume_change(spark, input_dir), [(2005, 1, 436, 100, -150, 100, 150, -28, -8, 600)])
+    parts = (100, -150, 100, 150, -28, -8)
+    assert_same_rows(growth.explain_volume_change(spark, input_dir), [(2005, 1, 436, *parts, 600)])
 
 
 def test_a_cut_off_sees_a_value_as_it_then_stood(spark, tmp_path):
@@ -81,7 +82,8 @@ def one_site(tmp_path_factory) -> str:
     days = [*days_from("2012-01-02", 5), date(2012, 1, 9), date(2012, 12, 31)]
     counts = zip(days, [100, 100, 99, 101, 94, 107, 50], [(3, 0), (1, 4), (0, 0), (-1, 9), *[(None, 1)] * 3])
     records = [daily_record(n, "a", *count) for n, count in enumerate(counts)]
-    return write_inputs(tmp_path_factory.mktemp("one-site"), daily_records=records, sites=[*SITE, ("idle", None, "", "")])
+    sites = [*SITE, ("idle", None, "", "")]
+    return write_inputs(tmp_path_factory.mktemp("one-site"), daily_records=records, sites=sites)
 
 
 def test_a_day_is_abnormal_only_beyond_six_median_distances(spark, one_site):
@@ -105,7 +107,8 @@ def test_equal_peaks_go_to_the_earlier_day(spark, one_site):
 
 def test_the_register_and_the_rollup(spark, one_site):
     register = [("a", True, "Quay", "in", "out", 7, MONDAY, date(2012, 12, 31), 0)]
-    assert_same_rows(quality.site_register(spark, one_site), [*register, ("idle", True, None, "", "", 0, None, None, 0)])
+    register += [("idle", True, None, "", "", 0, None, None, 0)]
+    assert_same_rows(quality.site_register(spark, one_site), register)
     rollup = summaries.traffic_rollup(spark, one_site).where("period = '2012' AND day_type = 'all'")
     figures = ("2012", "all", 1, 7, 651, 107, 93.0)
     assert_same_rows(rollup, [("site", "a", *figures), ("network", "", *figures)])
@@ -124,7 +127,7 @@ def test_site_reports_replace_earlier_ones_and_can_be_looked_up(spark, one_site,
 
 def test_a_tied_vote_goes_to_the_smaller_reading_and_a_returning_count_is_a_new_state(spark, tmp_path):
     fetches = [("a", 5, 9.0), ("a", 5, 9.0), ("a", 6, 9.0), ("a", 5, 2.0), ("b", 0, 1.0)]
-    records = [daily_record(n, site, MONDAY, total, weather=[rain] * 6) for n, (site, total, rain) in enumerate(fetches)]
+    records = [daily_record(n, site, MONDAY, total, weather=[mm] * 6) for n, (site, total, mm) in enumerate(fetches)]
     input_dir = write_inputs(tmp_path, daily_records=records)
     assert_same_rows(daily.consensus_weather(spark, input_dir), [(MONDAY, 2, *[Decimal("1.00")] * 6, 1, False)])
     history = summaries.count_revision_history(spark, input_dir).select("site_id", "version", "total", "valid_to")
@@ -162,7 +165,8 @@ def test_the_decomposition_is_the_least_squares_solution_across_gaps(spark, tmp_
     found = estimates.decompose_monthly_traffic(spark, input_dir).orderBy("year", "month").collect()
 
     effects = np.vstack([np.eye(11), -np.ones(11)])
-    design = np.block([[np.eye(80)[months], effects[months % 12]], [120 * np.diff(np.eye(80), 2, 0), np.zeros((78, 11))]])
+    bends = 120 * np.diff(np.eye(80), 2, axis=0)
+    design = np.block([[np.eye(80)[months], effects[months % 12]], [bends, np.zeros((78, 11))]])
     solution = np.linalg.lstsq(design, np.append(np.log(adt), np.zeros(78)))[0]
     assert [row.trend for row in found] == pytest.approx(np.exp(solution[months]), rel=1e-9)
     assert [row.adjusted_adt for row in found] == pytest.approx(adt / np.exp(effects @ solution[80:])[months % 12])
