@@ -67,7 +67,7 @@ def _frequent_lengths(
 
     one_in = max(total_bytes(documents) // sample_bytes, _SAMPLE_AT_MOST_ONE_IN)
     sample = documents.where(F.pmod(F.xxhash64(identity()), F.lit(one_in)) == 0).select(whole_text().alias("text"))
-    nominated = sample.distinct().coalesce(_SAMPLE_TASKS).mapInArrow(nominate, "key long, length int")
+    nominated = sample.distinct().coalesce(_SAMPLE_TASKS).mapInArrow(nominate, "key long, length long")
     entries = nominated.where(F.col("length") <= np.iinfo(_LENGTH_TYPE).max).toArrow()
     keys, first = np.unique(entries["key"].to_numpy().view(np.uint64), return_index=True)
     return HashTable.of(keys, entries["length"].to_numpy()[first].astype(_LENGTH_TYPE))
