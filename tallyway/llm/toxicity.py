@@ -112,10 +112,16 @@ def minimise_risk(
     parameters = np.append(np.zeros(n_features), _log_odds(prior))
     mean, square = np.zeros((2, n_features + 1))
     draw = np.random.default_rng(0)
+
+    def scores(shown: np.ndarray | bool) -> np.ndarray:
+        return _sigmoid(parameters[-1] + np.bincount(text, parameters[feature] * shown, len(is_positive)))
+
     for step in range(1, steps + 1):
-        shown = draw.random(len(text)) >= dropout
-        score = _sigmoid(parameters[-1] + np.bincount(text, parameters[feature] * shown, len(is_positive)))
-        slope = score * (1 - score) * (as_clean - as_toxic if as_clean @ score >= 0 else -as_clean)
+        # The bound is kept for the model as it will be used, with all features.
+        is_negative = as_clean @ scores(True) < 0
+        shown = is_negative or draw.random(len(text)) >= dropout
+        score = scores(shown)
+        slope = score * (1 - score) * (-as_clean if is_negative else as_clean - as_toxic)
         by_feature = np.bincount(feature, slope[text] * shown, n_features)
         gradient = np.append(by_feature + decay * parameters[:-1], slope.sum())
         mean += 0.1 * (gradient - mean)
