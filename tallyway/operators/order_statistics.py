@@ -71,10 +71,29 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str, accuracy: int
     second pass counts the rows below the bracket and sorts only the distinct values inside it: about
     6 in `accuracy` rows. The brackets are broadcast, so `key` must have a bounded number of values.
     """
+    lower = "min(candidate) FILTER (WHERE reached >= (n + 1) div 2)"
+    upper = "min(candidate) FILTER (WHERE reached > n div 2)"
+    candidates = _candidates(rows, key, value, 0.5, accuracy)
+    return candidates.groupBy(*key, "n").agg(F.expr(f"({lower} + {upper}) / 2 AS median"))
+
+
+def exact_percentile(
+    rows: DataFrame, key: Sequence[str], value: str, percent: int, accuracy: int = 10_000
+) -> DataFrame:
+    """Per group, the `percentile`: the least `value` that `percent` of the rows, 1 to 99, do not exceed.
+
+    It is found like `exact_median`, and under the same conditions.
+    """
+    least = F.expr(f"min(candidate) FILTER (WHERE 100 * reached >= {percent:d} * n) AS percentile")
+    return _candidates(rows, key, value, percent / 100, accuracy).groupBy(*key).agg(least)
+
+
+def _candidates(rows: DataFrame, key: Sequence[str], value: str, share: float, accuracy: int) -> DataFrame:
+    """The values around a quantile, each as `candidate` with how many of the group's `n` rows it has `reached`."""
     margin = 2 / accuracy
     brackets = rows.groupBy(*key).agg(
         F.count("*").alias("n"),
-        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("bracket"),
+        F.percentile_approx(value, [share - margin, share + margin], accuracy).alias("bracket"),
     )
     tallies = (
         rows.join(F.broadcast(brackets), list(key))
@@ -83,10 +102,4 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str, accuracy: int
         .count()
     )
     ascending = Window.partitionBy(*key).orderBy(F.asc_nulls_first("candidate"))
-    lower = "min(candidate) FILTER (WHERE reached >= (n + 1) div 2)"
-    upper = "min(candidate) FILTER (WHERE reached > n div 2)"
-    return (
-        tallies.withColumn("reached", F.sum("count").over(ascending))
-        .groupBy(*key, "n")
-        .agg(F.expr(f"({lower} + {upper}) / 2 AS median"))
-    )
+    return tallies.withColumn("reached", F.sum("count").over(ascending))

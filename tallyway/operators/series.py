@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.functions.dates import period_label, year_and_month
 from tallyway.operators.calendars import attach_day_types
-from tallyway.operators.order_statistics import first_rows
+from tallyway.operators.order_statistics import exact_percentile, first_rows
+from tallyway.session import checkpoint
 
 
 def rolling_traffic(daily: DataFrame) -> DataFrame:
@@ -88,15 +91,8 @@ def expand_short_counts(daily: DataFrame, continuous_days: int = 270) -> DataFra
     The sites with at least `continuous_days` in a year tell how busy each date was for its year.
     Those factors are broadcast: one number per date, so under four million even for all valid years.
     """
-    days = daily.where("total > 0").selectExpr("site_id", "year(date) AS year", "date", "total")
-    days = days.repartition("site_id", "year")
-    site_year = Window.partitionBy("site_id", "year")
-    factors = (
-        days.withColumns({"n_days": F.count("*").over(site_year), "level": F.avg("total").over(site_year)})
-        .where(F.col("n_days") >= continuous_days)
-        .groupBy("date")
-        .agg(F.expr("avg(total / level) AS factor"))
-    )
+    days = _by_site_year(daily)
+    factors = _continuous(days, continuous_days).groupBy("date").agg(F.expr("avg(ratio) AS factor"))
     return (
         days.join(F.broadcast(factors), "date", "left")
         .groupBy("site_id", "year")
@@ -106,3 +102,50 @@ def expand_short_counts(daily: DataFrame, continuous_days: int = 270) -> DataFra
             F.expr("sum(total) FILTER (WHERE factor IS NOT NULL) / sum(factor) AS estimated_adt"),
         )
     )
+
+
+def backtest_short_counts(daily: DataFrame, lengths: Sequence[int], continuous_days: int = 270) -> DataFrame:
+    """How far `expand_short_counts` errs, in percent, by the length `n_days` and `start_month` of a count.
+
+    Every unbroken run of days at a continuous site is a trial. It is expanded with the factors of the
+    other continuous sites, and held against the site's true mean for that year. A site's own part is
+    taken out of one broadcast sum per date, so sites are never paired.
+    """
+    days = _continuous(_by_site_year(daily), continuous_days)
+    sums = days.groupBy("date").agg(F.expr("sum(ratio) AS ratios"), F.expr("count(*) - 1 AS n_others"))
+    in_year = Window.partitionBy("site_id", "year").orderBy("date")
+
+    def error(n_days: int) -> Column:
+        run = in_year.rowsBetween(0, n_days - 1)
+        unbroken = F.datediff(F.lead("date", n_days - 1).over(in_year), "date") == n_days - 1
+        return F.when(unbroken, 100 * (F.sum("ratio").over(run) / F.sum("factor").over(run) - 1))
+
+    names = {n_days: f"error_{n_days}" for n_days in lengths}
+    starts = (
+        days.join(F.broadcast(sums.where("n_others > 0")), "date")
+        .withColumn("factor", F.expr("(ratios - ratio) / n_others"))
+        .select("site_id", F.month("date").alias("start_month"), *(error(n).alias(name) for n, name in names.items()))
+    )
+    labelled = ", ".join(f"{n_days}, {name}" for n_days, name in names.items())
+    trials = checkpoint(starts).selectExpr("*", f"stack({len(names)}, {labelled}) AS (n_days, error)")
+    trials = trials.where("error IS NOT NULL").withColumn("miss", F.abs("error"))
+    key = ["n_days", "start_month"]
+    means = trials.groupBy(*key).agg(
+        F.count("*").alias("n_trials"),
+        F.count_distinct("site_id").alias("n_sites"),
+        F.avg("error").alias("bias_pct"),
+        F.avg("miss").alias("mean_abs_pct"),
+    )
+    return means.join(exact_percentile(trials, key, "miss", 90), key).withColumnRenamed("percentile", "p90_abs_pct")
+
+
+def _by_site_year(daily: DataFrame) -> DataFrame:
+    days = daily.where("total > 0").selectExpr("site_id", "year(date) AS year", "date", "total")
+    return days.repartition("site_id", "year")
+
+
+def _continuous(days: DataFrame, min_days: int) -> DataFrame:
+    """The days of site-years with at least `min_days`, each with the `ratio` of its total to that year's mean."""
+    site_year = Window.partitionBy("site_id", "year")
+    figures = {"n_counted": F.count("*").over(site_year), "ratio": F.col("total") / F.avg("total").over(site_year)}
+    return days.withColumns(figures).where(F.col("n_counted") >= min_days)

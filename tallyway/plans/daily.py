@@ -74,6 +74,11 @@ def expand_short_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return series.expand_short_counts(daily_counts(spark, input_dir))
 
 
+def backtest_short_counts(spark: SparkSession, input_dir: str, lengths: tuple[int, ...] = (1, 7, 14, 28)) -> DataFrame:
+    """How long, and in which month, a temporary counter must run for a good estimate of its year."""
+    return series.backtest_short_counts(daily_counts(spark, input_dir), lengths)
+
+
 def approx_daily_quantiles(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The estimated spread of daily traffic across all sites, per month and day type."""
     network = Network(spark, input_dir, settings)
