@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tallyway.jobs.current import DAILY_COUNTS, MONTHLY_VALUES, Series
 from tallyway.operators.versions import newest
 from tallyway.session import broadcast_if_small, run_together, scratch_dir
-from tallyway.sources.folders import Folder
-from tallyway.sources.tables import read_input, table_path, write_table
+from tallyway.sources.tables import copy_lists, read_input, table_path, write_records, write_table
 
 # An id's letters and digits in lower case; of an id with a quoted part, only those of that part.
 _PLAIN_FORM = r"""regexp_replace(
@@ -26,8 +25,7 @@ def refile_mistyped_records(spark: SparkSession, input_dir: str, output_dir: str
     `n_filled` of those give one where there was none.
     """
     output_dir = output_dir or scratch_dir(spark, "refiled")
-    if Folder(spark, output_dir).uri == Folder(spark, input_dir).uri:
-        raise ValueError("the repaired records need a folder of their own; they would overwrite the input")
+    copy_lists(spark, input_dir, output_dir)
     refile = partial(_refile, spark, input_dir, output_dir)
     reports = run_together(spark, lambda: refile("daily", DAILY_COUNTS), lambda: refile("monthly", MONTHLY_VALUES))
     return DataFrame.union(*reports)
@@ -42,7 +40,7 @@ def _refile(spark: SparkSession, input_dir: str, output_dir: str, kind: str, ser
 
     marked = records.join(strays, "site_id", "left").withColumn("old_site_id", F.col("site_id"))
     repaired = marked.withColumn("site_id", F.coalesce("target_id", "site_id"))
-    write_table(repaired.select(*records.columns), table_path(output_dir, f"{kind}_records"))
+    write_records(repaired.select(*records.columns), output_dir, f"{kind}_records")
     moves = repaired.where("target_id IS NOT NULL").select("record_id", "old_site_id", "site_id").distinct()
     write_table(moves, table_path(output_dir, f"{kind}_moves"))
 

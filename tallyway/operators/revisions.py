@@ -1,4 +1,4 @@
-"""The history of each daily count: which published value was valid from when to when."""
+"""The history of each published value: which was valid from when to when, and which fetches added nothing."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.cleaning import DAILY_KEY, type_daily
 from tallyway.operators.order_statistics import in_slices
-from tallyway.operators.versions import VERSION_ORDER
+from tallyway.operators.versions import version_order
 from tallyway.session import checkpoint
 from tallyway.sources.schemas import COUNT_COLUMNS
 
@@ -24,7 +24,40 @@ def count_revision_history(records: DataFrame) -> DataFrame:
 
     All fetches matter here, and one day may have any number of them. So they are worked through in slices.
     """
-    return _sliced_history(type_daily(records).select(*DAILY_KEY, *VERSION_ORDER, *COUNT_COLUMNS))
+    return _sliced_history(type_daily(records).select(*DAILY_KEY, *version_order(records), *COUNT_COLUMNS))
+
+
+def drop_redundant_versions(records: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Keep, once each, the first and last version of a `key` and those whose `values` differ from the one before.
+
+    Versions are thinned within slices. Only a slice's first and last key can reach into another, so
+    those keys are broadcast, and just their outermost versions in each slice are judged a second time.
+    """
+    unjudged = _sliced(records, key).withColumn("changed", F.lit(None).cast("boolean"))
+    thinned = checkpoint(_thin(unjudged, [*key, "slice"], values))
+    outermost = F.array(F.min(F.struct(*key)), F.max(F.struct(*key))).alias("keys")
+    seams = thinned.groupBy("slice").agg(outermost).selectExpr("inline(keys)", "true AS at_seam").distinct()
+    marked = thinned.join(F.broadcast(seams), list(key), "left")
+    is_edge = F.expr("at_seam IS TRUE AND (changed IS NULL OR is_last)")
+    return marked.where(~is_edge).unionByName(_thin(marked.where(is_edge), key, values)).select(*records.columns)
+
+
+def _thin(versions: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Drop a group's copies and unchanged inner versions. `changed` stays null where no predecessor is known."""
+    in_order = Window.partitionBy(*group).orderBy(*version_order(versions), "slice")
+    changed = F.coalesce("changed", F.struct(*values) != F.lag(F.struct(*values)).over(in_order))
+    return (
+        versions.withColumn("previous_id", F.lag("record_id").over(in_order))
+        .where("record_id IS DISTINCT FROM previous_id")
+        .withColumns({"changed": changed, "is_last": F.lead("record_id").over(in_order).isNull()})
+        .where("changed IS NOT FALSE OR is_last")
+        .drop("previous_id")
+    )
+
+
+def _sliced(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The versions in equally large ranges. Their input partition spreads even a flood of copies over several."""
+    return in_slices(versions.withColumn("slice", F.spark_partition_id()), *key, *version_order(versions), "slice")
 
 
 def _differs_from_previous(order: WindowSpec) -> Column:
@@ -34,7 +67,7 @@ def _differs_from_previous(order: WindowSpec) -> Column:
 
 def _states(fetches: DataFrame, key: Sequence[str]) -> DataFrame:
     """The fetches that start a state within their group, with its `version` and `valid_to` there."""
-    in_order = Window.partitionBy(*key).orderBy(*VERSION_ORDER)
+    in_order = Window.partitionBy(*key).orderBy(*version_order(fetches))
     return (
         fetches.withColumn("is_new", _differs_from_previous(in_order))
         .where("is_new")
@@ -48,9 +81,7 @@ def _sliced_history(fetches: DataFrame) -> DataFrame:
     Only the first and last state of each slice meet in one task. Those between take their number
     from the first.
     """
-    # A copy starts no state, wherever it lands. Its input partition spreads a flood of copies over the slices.
-    sliced = in_slices(fetches.withColumn("slice", F.spark_partition_id()), *DAILY_KEY, *VERSION_ORDER, "slice")
-    states = checkpoint(_states(sliced, _SLICE_KEY).withColumnRenamed("version", "place"))
+    states = checkpoint(_states(_sliced(fetches, DAILY_KEY), _SLICE_KEY).withColumnRenamed("version", "place"))
     is_edge = F.expr("place = 1 OR valid_to IS NULL")
     edges = _mend_seams(states.where(is_edge))
     between = (

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 VERSION_ORDER = ("fetched_at", "record_id")
 
 
-def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = VERSION_ORDER) -> DataFrame:
-    """Keep one row per key: the one that is greatest in `order`.
+def version_order(records: DataFrame) -> tuple[str, ...]:
+    """The columns that order versions. In an archive, ties go to records from pages, then to the later response."""
+    return ("fetched_at", "response_id", "record_id") if "response_id" in records.columns else VERSION_ORDER
+
+
+def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Keep one row per key: the one that is greatest in `order`, by default the newest version.
 
     Spark runs this top-1 pattern on both sides of the shuffle. Each input task sends one row per
     key, so a site that is fetched over and over, or a flood of copies, never piles up in one task.
     """
-    newest_first = Window.partitionBy(*key).orderBy(*(F.desc(column) for column in order))
+    newest_first = Window.partitionBy(*key).orderBy(*(F.desc(column) for column in order or version_order(rows)))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from tallyway.sources.folders import Folder, literal_pattern
 from tallyway.sources.schemas import SCHEMAS
 
+_ARCHIVE_MARK = "_ARCHIVE"
+_LISTS = ("sites", "site_splits", "site_shifts", "holiday_rules")
+
 
 def table_path(folder: str, name: str) -> str:
     """Where `folder` keeps the table `name`."""
@@ -20,14 +23,23 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema.
 
     A folder that lacks a record table may hold the records that were ingested from pages in its place.
+    The records of an archive have one more column, the `response_id` of those that came from pages.
     """
     ingested, folder = name.replace("_records", "_page_records"), Folder(spark, input_dir)
+    if is_archived(folder, name):
+        schema = StructType.fromDDL(f"{SCHEMAS[name]}, response_id bigint")
+        return read_table(spark, table_path(input_dir, name), schema)
     if not folder.exists(f"{name}.parquet") and folder.exists(f"{ingested}.parquet"):
         schema = StructType.fromDDL(SCHEMAS[name].replace("record_id", "response_id"))
         return read_table(spark, table_path(input_dir, ingested), schema).withColumnRenamed("response_id", "record_id")
     return spark.read.schema(SCHEMAS[name]).parquet(literal_pattern(table_path(input_dir, name)))
 
 
+def is_archived(folder: Folder, name: str) -> bool:
+    """Whether `folder` holds the record table `name` as an archive that pages can be added to."""
+    return folder.exists(f"{name}.parquet/{_ARCHIVE_MARK}")
+
+
 def stream_input(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
     """Read the files of an input table as they arrive."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
@@ -57,3 +69,21 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), cl
     arranged = rows.hint("rebalance", *partition_by) if partition_by and not clustered else rows
     arranged.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
+
+
+def write_records(records: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Replace a record table. With a column `response_id` it becomes an archive, once all of it is written."""
+    stored = write_table(records, table_path(output_dir, name))
+    if "response_id" in records.columns:
+        Folder(records.sparkSession, output_dir).write_text(f"{name}.parquet/{_ARCHIVE_MARK}", "")
+    return stored
+
+
+def copy_lists(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Copy the hand-kept lists that `input_dir` has, so that records written to `output_dir` can be built on."""
+    source = Folder(spark, input_dir)
+    if source.uri == Folder(spark, output_dir).uri:
+        raise ValueError("the records need a folder of their own; they would overwrite the input")
+    for name in _LISTS:
+        if source.exists(f"{name}.parquet"):
+            write_table(read_input(spark, input_dir, name), table_path(output_dir, name))
