@@ -83,6 +83,13 @@ def shift_site_months(values: DataFrame, shifts: DataFrame) -> DataFrame:
     )
 
 
+def displaced_values(values: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The rows of `shift_site_months` that `apply_shifts` leaves out, as a value listed later takes their month."""
+    later = F.lead("adt").over(Window.partitionBy(*MONTHLY_KEY).orderBy("listed_year", "listed_month"))
+    shifted = shift_site_months(values, shifts).withColumn("is_displaced", later.isNotNull())
+    return shifted.where("is_displaced").drop("is_displaced", "collides")
+
+
 def apply_shifts(values: DataFrame, shifts: DataFrame) -> DataFrame:
     """The values under their true months. Of colliding values, the one listed last stays."""
     shifted = shift_site_months(values, shifts)

@@ -1,7 +1,12 @@
-"""The folder of a built database: its Parquet tables, and a note of whether its build has finished."""
+"""The folder of a built database: its Parquet tables, and a note of whether its build has finished.
+
+A correction stores the monthly rows of just the sites that it reaches, and readers take those in place
+of the built ones. It lies within the folder of the monthly counts, so the next build does away with it.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,6 +19,8 @@ from tallyway.sources.tables import read_table, table_path
 
 _STATE = "_STATE"
 _COMPLETE = "complete\n"
+_CORRECTIONS = "monthly_counts.parquet/_corrections"
+_CORRECTED_TABLES = ("monthly_counts", "monthly_comparison")
 
 
 @contextmanager
@@ -33,9 +40,44 @@ def holds_database(folder: Folder) -> bool:
     return True
 
 
+@contextmanager
+def correcting(folder: Folder) -> Iterator[str]:
+    """A new folder for `sites` and their rows of the two monthly tables.
+
+    All at once, it takes the place of any earlier correction when the block ends without an error.
+    """
+    number, name = len(folder.glob(f"{_CORRECTIONS}/*.done")), uuid.uuid4().hex
+    yield f"{folder.uri}/{_CORRECTIONS}/{name}"
+    folder.create_atomically(f"{_CORRECTIONS}/{number:010d}.done", name)
+
+
+def corrected_sites(spark: SparkSession, database_dir: str) -> DataFrame:
+    """The `site_id`s whose monthly rows come from a correction."""
+    correction = _correction(spark, database_dir)
+    return _sites_of(spark, correction) if correction else spark.range(0).selectExpr("string(id) AS site_id")
+
+
 def read_database_table(spark: SparkSession, database_dir: str, name: str, year: int | None = None) -> DataFrame:
     """Read one of the `DATABASE_TABLES`, or just the folder of one `year` of a table that is stored by year."""
-    path, schema = table_path(database_dir, name), StructType.fromDDL(DATABASE_TABLES[name].schema)
+    built = _read_stored(spark, database_dir, name, year)
+    if name in _CORRECTED_TABLES and (correction := _correction(spark, database_dir)):
+        others = built.join(_sites_of(spark, correction), "site_id", "left_anti")
+        return _read_stored(spark, correction, name, year).unionByName(others)
+    return built
+
+
+def _correction(spark: SparkSession, database_dir: str) -> str | None:
+    folder = Folder(spark, database_dir)
+    latest = max(folder.glob(f"{_CORRECTIONS}/*.done"), default=None)
+    return latest and f"{folder.uri}/{_CORRECTIONS}/{folder.read_text(latest)}"
+
+
+def _sites_of(spark: SparkSession, correction: str) -> DataFrame:
+    return read_table(spark, table_path(correction, "sites"), StructType.fromDDL("site_id string"))
+
+
+def _read_stored(spark: SparkSession, tables_dir: str, name: str, year: int | None) -> DataFrame:
+    path, schema = table_path(tables_dir, name), StructType.fromDDL(DATABASE_TABLES[name].schema)
     if year is None:
         return read_table(spark, path, schema)
     return spark.read.schema(schema).parquet(literal_pattern(path)).where(f"year = {year:d}").select(*schema.names)
