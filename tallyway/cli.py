@@ -21,7 +21,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallyway.jobs import (
+    archive,
     control_reports,
+    corrections,
     database,
     exports,
     full_refresh,
@@ -40,7 +42,7 @@ from tallyway.streaming import pages, records
 
 _MODULES = (
     *(ingest, lists, database, control_reports, exports, full_refresh, upserts, summaries, refiling, site_reports),
-    *(pages, records),
+    *(archive, corrections, pages, records),
     *(calendar, crawl, daily, monthly, growth, quality, estimates),
 )
 

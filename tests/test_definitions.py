@@ -3,7 +3,17 @@
 import pytest
 
 from tallyway.definitions import sql_definition
-from tallyway.jobs import control_reports, database, exports, full_refresh, ingest, summaries, upserts
+from tallyway.jobs import (
+    archive,
+    control_reports,
+    corrections,
+    database,
+    exports,
+    full_refresh,
+    ingest,
+    summaries,
+    upserts,
+)
 from tallyway.plans import calendar, crawl, daily, growth, monthly, quality
 from tallyway.streaming import pages, records
 from tests.support import assert_matches_sql
@@ -28,6 +38,7 @@ DEFINED_UNDER_OWN_NAME = [
     daily.rolling_traffic,
     daily.peak_days,
     daily.expand_short_counts,
+    daily.backtest_short_counts,
     monthly.monthly_values,
     monthly.monthly_counts,
     monthly.shift_site_months,
@@ -79,6 +90,9 @@ DEFINITIONS = {query: query.__name__ for query in DEFINED_UNDER_OWN_NAME} | {
     database.build_traffic_database: "database_inventory",
     control_reports.build_and_report: "control_report_sizes",
     full_refresh.full_refresh_from_pages: "trend_from_pages",
+    archive.archive_ingested_pages: "archive_totals",
+    archive.compact_record_archive: "compaction_counts",
+    corrections.correct_stored_database: "corrected_months",
     upserts.upsert_daily_counts: "daily_count_changes",
     upserts.upsert_monthly_values: "monthly_value_changes",
     upserts.refresh_comparison: "comparison_changes",

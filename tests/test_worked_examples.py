@@ -8,8 +8,18 @@ import numpy as np
 import pytest
 
 from tallyway.jobs import refiling, site_reports, summaries
+from tallyway.operators.series import backtest_short_counts
 from tallyway.plans import crawl, daily, estimates, growth, monthly, quality
-from tests.support import NOON, assert_same_rows, chart_body, daily_record, days_from, monthly_record, write_inputs
+from tests.support import (
+    DAILY_COUNTS,
+    NOON,
+    assert_same_rows,
+    chart_body,
+    daily_record,
+    days_from,
+    monthly_record,
+    write_inputs,
+)
 
 MONDAY = date(2012, 1, 2)
 SITE = [("a", "Quay", "in", "out")]
@@ -170,3 +180,87 @@ def test_the_decomposition_is_the_least_squares_solution_across_gaps(spark, tmp_
     solution = np.linalg.lstsq(design, np.append(np.log(adt), np.zeros(78)))[0]
     assert [row.trend for row in found] == pytest.approx(np.exp(solution[months]), rel=1e-9)
     assert [row.adjusted_adt for row in found] == pytest.approx(adt / np.exp(effects @ solution[80:])[months % 12])
+
+
+def counted(*counts):
+    """Daily records, from (site, day, total)."""
+    return [daily_record(n, *count) for n, count in enumerate(counts)]
+
+
+def test_each_correction_shows_in_its_own_variant(spark, tmp_path):
+    values = [("a", 2004, 1, 100), ("a", 2005, 1, 60), ("donor", 2005, 1, 50), ("b", 2004, 1, 10), ("b", 2005, 2, 20)]
+    rules = {"site_splits": [("a", "donor", 2005)], "site_shifts": [("b", 2005, None, -1)]}
+    impact = growth.correction_impact(spark, write_inputs(tmp_path, monthly_records=sundays(*values), **rules))
+    expected = [("none", 1, -40.0), ("splits", 1, 10.0), ("splits_and_shifts", 2, 55.0)]
+    assert_same_rows(impact.select("variant", "n_pairs", "change_pct"), expected)
+
+
+def test_the_audit_puts_each_record_in_the_first_class_that_applies(spark, tmp_path):
+    fetches = [((2012, 1, 1), 5), ((2012, 2, 30), 0), ((2012, 1, 1), 0), ((2012, 1, 2), -1, (1, 1))]
+    fetches += [((2012, 1, 3), 4, (None, 1)), ((2012, 1, 4), 4, (3, 1))]
+    records = counted(*(("a", *fetch) for fetch in fetches))
+    audit = quality.record_quality_audit(spark, write_inputs(tmp_path, daily_records=records + records[:2]))
+    assert_same_rows(audit, [("a", 8, 2, 1, 1, 1, 3, 1, 1, 1)])
+
+
+def test_equally_good_shifts_go_to_the_small_negative_one_and_need_nine_pairs(spark, tmp_path):
+    first_sundays = [day for day in days_from("2012-01-01", 366) if day.weekday() == 6 and day.day <= 7]
+    counts = [(site, day, 2**day.month) for site in ("nine", "eight") for day in first_sundays]
+    counts += [("tied", day, 10 if day.month % 2 else 20) for day in first_sundays]
+    values = [(site, 2012, n + 1, 4 * 2**n) for site, months in (("nine", 9), ("eight", 8)) for n in range(months)]
+    values += [("tied", 2012, month, 20 if month % 2 else 10) for month in range(1, 13)]
+    input_dir = write_inputs(tmp_path, daily_records=counted(*counts), monthly_records=sundays(*values))
+    expected = [("nine", 2012, 1, 9, 0.0, math.log(2)), ("tied", 2012, -1, 11, 0.0, math.log(2))]
+    assert_same_rows(quality.detect_shifted_series(spark, input_dir), expected)
+
+
+def test_equal_breaks_go_to_the_earliest_window_of_ten_months(spark, tmp_path):
+    series = [("halved", 12, 50), ("ten", 10, 200), ("nine", 9, 200)]
+    values = [(site, month + 1, adt) for site, months, adt in series for month in range(months)]
+    records = [monthly_record(n, site, 2005, month, 0, adt) for n, (site, month, adt) in enumerate(values)]
+    records += [monthly_record(100 + n, site, 2004, month, 0, 100) for n, (site, month, _) in enumerate(values)]
+    splits = [("halved", "donor", 2005), ("ten", "donor", 2006)]
+    breaks = quality.detect_level_breaks(spark, write_inputs(tmp_path, monthly_records=records, site_splits=splits))
+    assert_same_rows(breaks, [("halved", 2005, 1, 12, 0.5, True), ("ten", 2005, 1, 10, 2.0, False)])
+
+
+def test_the_trend_from_days_rounds_halves_up(spark, tmp_path):
+    counts = counted(("a", (2012, 1, 1), 100), ("a", (2012, 1, 8), 101), ("a", (2013, 1, 6), 202))
+    published = sundays(("a", 2012, 1, 100), ("a", 2013, 1, 150))
+    input_dir = write_inputs(tmp_path, daily_records=counts, monthly_records=published)
+    trend = growth.trend_from_daily_counts(spark, input_dir).drop("change_2se_pct")
+    assert_same_rows(trend, [("prev_year", 2013, 1, "sun_holiday", 1, 100.0, 50.0)])
+
+
+def test_a_holiday_is_no_baseline_for_another(spark, tmp_path):
+    may_day, week_later = date(2012, 5, 1), date(2012, 5, 8)
+    counts = [("a", (2012, 4, 17), 90), ("a", (2012, 4, 24), 110), ("a", may_day, 50), ("a", week_later, 220)]
+    counts += [("b", may_day, 10), ("b", (2012, 5, 15), 10), ("alone", may_day, 7)]
+    rules = [(1, "May Day", 5, 1, None), (2, "Peace Day", 5, 8, None)]
+    effect = daily.holiday_effect(spark, write_inputs(tmp_path, daily_records=counted(*counts), holiday_rules=rules))
+    assert_same_rows(effect.drop("weekday"), [(may_day, "May Day", 2, -25.0), (week_later, "Peace Day", 1, 100.0)])
+
+
+def test_only_sites_with_270_days_expand_short_counts(spark, tmp_path):
+    days = days_from("2012-01-01", 270)
+    counts = [("full", day, 150 if n % 2 else 50) for n, day in enumerate(days)]
+    counts += [("almost", day, 10) for day in days[:269]]
+    counts += [("short", days[0], 20), ("short", (2012, 12, 31), 1000), ("late", (2012, 12, 31), 7)]
+    expanded = daily.expand_short_counts(spark, write_inputs(tmp_path, daily_records=counted(*counts))).drop("year")
+    expected = [("full", 270, 100.0, 100.0), ("almost", 269, 10.0, 2690 / 268.5), ("short", 2, 510.0, 40.0)]
+    assert_same_rows(expanded, [*expected, ("late", 1, 7.0, None)])
+
+
+def test_a_backtest_uses_only_other_sites_and_unbroken_runs(spark):
+    totals = {"level": {1: 10, 2: 10, 3: 10, 4: 10}, "uneven": {1: 5, 2: 15, 3: 5, 5: 15}, "short": {4: 9}}
+    days = [(date(2012, 1, day), site, None, None, total) for site in totals for day, total in totals[site].items()]
+    trials = backtest_short_counts(spark.createDataFrame(days, DAILY_COUNTS), (1, 3, 4), continuous_days=4)
+    one_day = (1, 1, 6, 2, (150 - 100 / 3) / 6, (350 + 100 / 3) / 6, 100.0)
+    assert_same_rows(trials, [one_day, (3, 1, 2, 2, (20 - 50 / 3) / 2, (20 + 50 / 3) / 2, 20.0)])
+
+
+def test_an_ambiguous_id_is_matched_to_the_smaller_one(spark, tmp_path):
+    records = counted(*((site, MONDAY, 5) for site in ("kai", "KAI ", "KAI ", "a-b", "?")))
+    sites = [(site, None, None, None) for site in ("kai", "ab", "AB")]
+    suggested = quality.suggest_site_ids(spark, write_inputs(tmp_path, daily_records=records, sites=sites))
+    assert_same_rows(suggested, [("KAI ", 2, "kai", 1), ("a-b", 1, "AB", 2), ("?", 1, None, 0)])
