@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.functions.stats import clamp
@@ -56,24 +56,19 @@ def forecast_monthly_adt(counts: DataFrame, year: int, min_months: int = 6) -> D
     - the network's usual yearly growth.
     """
     positive = checkpoint(counts.where(f"adt > 0 AND year <= {year}"))
-    history = (
-        positive.where(F.col("year") < year)
-        .repartition("site_id")
-        .selectExpr("*", "ln(adt) AS value", f"pow({_MEMORY}, {year - 1} - year) AS weight")
-    )
-    season = _network_season(history)
+    weight = f"pow({_MEMORY}, {year - 1} - year) AS weight"
+    history = positive.where(F.col("year") < year).selectExpr("*", "ln(adt) AS value", weight)
+    season = checkpoint(_network_season(history))
     adjusted = _with_season(history, season).withColumn("value", F.expr("value - season"))
-    own_season = _own_season(adjusted)
     months = (
-        _levels(adjusted.where(F.col("year") == year - 1), own_season)
+        _levels(_with_own_season(adjusted.repartition("site_id")).where(F.col("year") == year - 1))
         .where(F.col("n_months") >= min_months)
         .selectExpr("*", f"{year} AS year", "explode(sequence(1, 12)) AS month")
     )
     actuals = positive.where(F.col("year") == year).withColumnRenamed("adt", "actual")
-    log_forecast = F.expr("level + season + zeroifnull(own_season)") + _usual_growth(adjusted).scalar()
+    log_forecast = F.expr("level + season + own_season[month - 1]") + _usual_growth(adjusted).scalar()
     return (
         _with_season(months, season)
-        .join(own_season, ["site_id", "month"], "left")
         .join(actuals, [*_SERIES, "year", "month"], "left")
         # Rounding keeps the order of the sums from showing in the last digits.
         .select(*_SERIES, "year", "month", "actual", F.exp(F.round(log_forecast, 6)).alias("forecast"))
@@ -95,26 +90,28 @@ def _with_season(rows: DataFrame, season: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(season), ["day_type", "month"], "left").fillna(0.0, ["season"])
 
 
-def _own_season(adjusted: DataFrame) -> DataFrame:
-    """Per site and month, what remains of that distance once the network's season is taken out."""
+def _with_own_season(adjusted: DataFrame) -> DataFrame:
+    """Add `own_season`: for each of a site's twelve months, what remains of that distance without the network's."""
     level = F.avg("value").over(Window.partitionBy(*_SERIES, "year"))
-    return (
-        adjusted.withColumn("deviation", clamp(F.col("value") - level, -_MAX_DEVIATION, _MAX_DEVIATION))
-        .groupBy("site_id", "month")
-        .agg(F.expr(f"sum(weight * deviation) / (sum(weight) + {_SEASON_PRIOR_YEARS}) AS own_season"))
-    )
+    site = Window.partitionBy("site_id")
+
+    def own(month: int) -> Column:
+        weight = F.when(F.col("month") == month, F.col("weight")).otherwise(0.0)
+        return F.sum(weight * F.col("deviation")).over(site) / (F.sum(weight).over(site) + _SEASON_PRIOR_YEARS)
+
+    deviations = adjusted.withColumn("deviation", clamp(F.col("value") - level, -_MAX_DEVIATION, _MAX_DEVIATION))
+    return deviations.withColumn("own_season", F.array(*map(own, range(1, 13))))
 
 
-def _levels(last_year: DataFrame, own_season: DataFrame) -> DataFrame:
-    """Per series, its `n_months` in the last year and its `level` without either season."""
+def _levels(last_year: DataFrame) -> DataFrame:
+    """Per series, its `own_season`, its `n_months` in the last year and its `level` without either season."""
     age = F.row_number().over(Window.partitionBy(*_SERIES).orderBy(F.desc("month")))
     return (
         last_year.withColumn("age", age)
-        .join(own_season, ["site_id", "month"])
-        .groupBy(*_SERIES)
+        .groupBy(*_SERIES, "own_season")
         .agg(
             F.count("*").alias("n_months"),
-            F.expr(f"median(value - own_season) FILTER (WHERE age <= {_LEVEL_MONTHS}) AS level"),
+            F.expr(f"median(value - own_season[month - 1]) FILTER (WHERE age <= {_LEVEL_MONTHS}) AS level"),
         )
     )
 
