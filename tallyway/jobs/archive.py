@@ -82,7 +82,9 @@ def compact_record_archive(spark: SparkSession, input_dir: str, output_dir: str
 def _add_pages(spark: SparkSession, kind: PageKind, input_dir: str, archive_dir: str) -> DataFrame:
     if not is_archived(Folder(spark, archive_dir), kind.records):
         start = read_input(spark, input_dir, kind.records)
-        write_records(start.withColumn("response_id", F.lit(None).cast("bigint")), archive_dir, kind.records)
+        if "response_id" not in start.columns:
+            start = start.withColumn("response_id", F.lit(None).cast("bigint"))
+        write_records(start, archive_dir, kind.records)
 
     archived, responses = read_input(spark, archive_dir, kind.records), read_input(spark, input_dir, kind.responses)
     # Ids follow arrival, so this range lets the scan skip the files of most earlier runs.

@@ -110,6 +110,9 @@ class CurrentTable:
         """Store those of `records` that are newer than the stored version of their key. The first load gives None."""
         series, key = self._series, list(self._series.key)
         typed = series.typed(records).withColumn("from_page", F.lit(from_pages))
+        if "response_id" in records.columns:
+            origin = {"from_page": F.isnotnull("response_id"), "record_id": F.coalesce("response_id", "record_id")}
+            typed = typed.withColumns(origin)
         versions = newest(typed.select(*key, *series.values, *_VERSION_ORDER), key, _VERSION_ORDER)
         if not self.exists():
             self._table.replace(versions)

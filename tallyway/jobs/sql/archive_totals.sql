@@ -1,7 +1,8 @@
 -- The archive's starting and added rows per site and year, and the clean counts that they give together.
 WITH all_days AS (
     SELECT *, false AS added FROM daily_records
-    UNION ALL BY NAME SELECT * EXCLUDE (response_id), response_id AS record_id, true AS added FROM {{daily_page_records}}
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (response_id), response_id AS record_id, true AS added FROM {{daily_page_records}}
 ),
 all_months AS (
     SELECT *, false AS added FROM monthly_records

@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyway.jobs.archive import add_pages_to_archive, compact_record_archive
+from tallyway.jobs.current import DAILY_COUNTS, CurrentTable
 from tallyway.operators.revisions import drop_redundant_versions
 from tallyway.plans.daily import daily_counts
 from tallyway.sources.schemas import NATURAL_KEYS
+from tallyway.sources.tables import read_input
 from tests.support import NOON, assert_same_rows, chart_body, daily_record, monthly_record, write_inputs
 
 
@@ -32,7 +34,12 @@ def test_pages_are_added_once_and_ties_ignore_the_order_of_runs(spark, tmp_path)
     assert sum(pq.read_metadata(file).num_rows for file in set(table.glob("*.parquet")) - earlier_files) == 2
     assert len(pq.read_table(table)["record_id"].unique()) == 5
     assert pq.read_table(archive / "daily_rejects.parquet")["response_id"].to_pylist() == [3]
-    assert_same_rows(daily_counts(spark, str(archive)).selectExpr("day(date)", "total"), [(1, 90), (2, 71), (3, 6)])
+
+    compact_record_archive(spark, str(archive), f"{tmp_path}/compacted")
+    merged = CurrentTable(spark, str(tmp_path), DAILY_COUNTS)
+    merged.merge(read_input(spark, str(archive), "daily_records"))
+    for counts in (daily_counts(spark, str(archive)), daily_counts(spark, f"{tmp_path}/compacted"), merged.read()):
+        assert_same_rows(counts.selectExpr("day(date)", "total"), [(1, 90), (2, 71), (3, 6)])
 
 
 def test_a_page_that_was_added_in_part_is_completed(spark, tmp_path):
