@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.operators.order_statistics import exact_median
 from tallyway.operators.trends import MONTHLY_TREND_KEY
 from tallyway.session import checkpoint
 
-_PRECISION = 1e-13
+# The clipping distance is cut into this many cells.
+_CELLS = 256
 
 
 def robust_monthly_trend(comparison: DataFrame) -> DataFrame:
@@ -25,38 +26,42 @@ def robust_monthly_trend(comparison: DataFrame) -> DataFrame:
 def huber_location(rows: DataFrame, key: Sequence[str], value: str, mads: float = 2.0) -> DataFrame:
     """Per group, `n`, the `median`, and the `location` at which the clipped differences add up to 0.
 
-    Differences are clipped to `mads` median absolute deviations. Their sum is piecewise linear, so
-    Newton's method ends on the exact root within a few passes; bisection guards against cycling.
-    Each pass is a partial aggregation against one broadcast row per group. So `rows` are never
-    shuffled, and `key` must have a bounded number of values, as calendar periods do.
+    Differences are clipped to `mads` median absolute deviations. Every pass is a partial aggregation
+    against one broadcast row per group. So `rows` are never shuffled, and `key` must have a bounded
+    number of values, as calendar periods do.
     """
     key = list(key)
     medians = checkpoint(exact_median(rows, key, value))
     distances = rows.join(F.broadcast(medians), key).selectExpr(*key, f"abs({value} - median) AS distance")
     limits = exact_median(distances, key, "distance").selectExpr(*key, f"{mads} * median AS k")
-    groups = checkpoint(
-        medians.join(limits, key).selectExpr(
-            "*", "median AS location", "median - k AS low", "median + k AS high", "k = 0 AS settled"
-        )
+    groups = checkpoint(medians.join(limits, key))
+    # The location is within k of the median, so values more than twice as far out are always clipped.
+    scaled = rows.join(F.broadcast(groups.where("k > 0")), key).selectExpr(
+        *key, "n", f"{_CELLS} * greatest(-3, least(3, ({value} - median) / k)) AS x"
     )
-    while not (unsettled := groups.where("NOT settled")).isEmpty():
-        groups = checkpoint(groups.where("settled").union(_improve(unsettled, rows, key, value)))
-    return groups.select(*key, "n", "median", "location")
-
-
-def _improve(groups: DataFrame, rows: DataFrame, key: list[str], value: str) -> DataFrame:
-    """One pass: narrow each group's bracket `low` to `high`, and move its `location` within it."""
-    bracket = {"low": F.expr("if(pull > 0, location, low)"), "high": F.expr("if(pull < 0, location, high)")}
-    settled = f"least(abs(newton - location), high - low) <= {_PRECISION} * (abs(median) + k)"
-    return (
-        rows.join(F.broadcast(groups), key)
-        .groupBy(*groups.columns)
-        .agg(
-            F.expr(f"sum(greatest(-k, least(k, {value} - location))) AS pull"),
-            F.expr(f"count_if(abs({value} - location) < k) AS unclipped"),
-        )
-        .withColumns(bracket | {"newton": F.expr("location + pull / greatest(unclipped, 1)")})
-        .withColumn("settled", F.expr(settled))
-        .withColumn("location", F.expr("if(settled OR (newton > low AND newton < high), newton, (low + high) / 2)"))
-        .select(*groups.columns)
+    location = f"median + k * zeroifnull(root) / {_CELLS} AS location"
+    return groups.join(_roots(scaled, key), key, "left").selectExpr(*key, "n", "median", location)
+
+
+def _roots(scaled: DataFrame, key: list[str]) -> DataFrame:
+    """Per group of `n` values `x`, the exact `root` at which their differences, clipped to `_CELLS`, add up to 0.
+
+    That sum falls along straight lines, and bends wherever a value stops or starts being clipped. One
+    pass finds the cell in which it reaches 0. A second sorts just the bends of that cell.
+    """
+    bends = scaled.selectExpr(*key, "n", f"stack(2, x - {_CELLS}, 1, x + {_CELLS}, -1) AS (place, turn)")
+    cell_ends = _lines(bends, key, f"greatest(-{_CELLS}, least({_CELLS + 1}, floor(place) + 1))")
+    crossings = cell_ends.where("height <= slope * at").groupBy(*key).agg(F.min("at").alias("cell_end"))
+    passed = bends.join(F.broadcast(crossings), key).where("place < cell_end")
+    above = _lines(passed, key, "if(place >= cell_end - 1, place, NULL)").where("at IS NULL OR height > slope * at")
+    return above.groupBy(*key).agg(F.expr("max(struct(at, try_divide(height, slope) AS root)).root AS root"))
+
+
+def _lines(bends: DataFrame, key: list[str], at: str) -> DataFrame:
+    """After the bends up to each value of `at`, null first, the sum at a location m is `height - slope * m`."""
+    ascending = Window.partitionBy(*key).orderBy(F.asc_nulls_first("at"))
+    sums = bends.groupBy(*key, "n", F.expr(at).alias("at")).agg(
+        F.expr("sum(turn) AS turn"), F.expr("sum(turn * place) AS lift")
     )
+    height = F.col("n") * _CELLS + F.sum("lift").over(ascending)
+    return sums.select(*key, "at", F.sum("turn").over(ascending).alias("slope"), height.alias("height"))
