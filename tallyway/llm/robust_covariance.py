@@ -23,7 +23,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyway.llm.skew import checkpoint_step
+from tallyway.llm.skew import checkpoint_step, salted_lookup
 
 # Rings are this many to a factor of e in squared distance.
 _RINGS = 64
@@ -41,13 +41,19 @@ class Models:
     n_axes: int
 
     def measure(self, points: DataFrame) -> DataFrame:
-        """Add to each point its group's model and `distance2`, its squared Mahalanobis distance, or nulls."""
+        """Add to each point its group's model and `distance2`, its squared Mahalanobis distance, or nulls.
+
+        Where the models are too many to broadcast, the join is salted, as one group may hold most points.
+        """
         terms = [
             f"{1 if i == j else 2} * precision[{i}][{j}] * (vector[{i}] - centre[{i}]) * (vector[{j}] - centre[{j}])"
             for i, j in combinations_with_replacement(range(self.n_axes), 2)
         ]
-        rows = F.broadcast(self.rows) if self.n_groups <= _MAX_BROADCAST_GROUPS else self.rows
-        return points.join(rows, "group", "left").withColumn("distance2", F.abs(F.expr(" + ".join(terms))))
+        if self.n_groups <= _MAX_BROADCAST_GROUPS:
+            modelled = points.join(F.broadcast(self.rows), "group", "left")
+        else:
+            modelled = salted_lookup(points, self.rows, "group", spread_by="*")
+        return modelled.withColumn("distance2", F.abs(F.expr(" + ".join(terms))))
 
 
 def on_grid(value: Column) -> Column:

@@ -8,8 +8,8 @@ import pytest
 
 from tallyway.llm.quality import drop_low_quality
 from tallyway.llm.queries import quality_verdicts
-from tallyway.llm.robust_covariance import chi2_quantile, fit_mcd
-from tests.llm.support import prose, stored_rows, words_of
+from tallyway.llm.robust_covariance import Models, chi2_quantile, fit_mcd
+from tests.llm.support import plan_of, prose, stored_rows, words_of
 from tests.support import assert_same_rows
 
 
@@ -46,6 +46,17 @@ def test_the_estimate_ignores_a_fifth_of_outliers_in_each_group(spark):
     assert models[7].centre == [1, 2, 3]
 
 
+def test_models_too_many_to_broadcast_are_joined_with_salt(spark):
+    schema = "group int, centre array<double>, precision array<array<double>>"
+    models = spark.createDataFrame([(0, [0.0], [[1.0]]), (0, [1.0], [[2.0]])], schema)
+    rows = [*((0, [float(x)]) for x in range(50)), (1, None)]
+    points = spark.createDataFrame(rows, "group int, vector array<double>")
+    measured = Models(models, n_groups=10**9, n_axes=1).measure(points).select("group", "distance2")
+    expected = [(0, float(distance2)) for x in range(50) for distance2 in (x**2, 2 * (x - 1) ** 2)]
+    assert_same_rows(measured, [*expected, (1, None)])
+    assert "salt" in plan_of(measured)
+
+
 def test_chi_squared_quantiles_match_the_tables():
     assert [chi2_quantile(0.975, 5), chi2_quantile(0.5, 3)] == pytest.approx([12.833, 2.366], rel=0.01)
 
