@@ -85,7 +85,7 @@ def _repeated_windows(ordered: DataFrame, window: int, n_buckets: int) -> DataFr
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SLICE_BYTES):
-            windows, route = _hash_windows(rows, window)
+            windows, route = _hash_windows(_once_each(rows), window)
             settled = _later_occurrences(windows)
             windows["settled"][settled] = True
             # A settled window need not meet its equals, so a common passage does not crowd its buckets.
@@ -102,6 +102,12 @@ def _repeated_windows(ordered: DataFrame, window: int, n_buckets: int) -> DataFr
     return by_bucket(packets, n_buckets).applyInArrow(count, "order_id long, variant long, start int")
 
 
+def _once_each(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """One row of each document, so that a flood of repeated rows does not crowd the buckets of its windows."""
+    _, first = np.unique(np.column_stack([rows[name].to_numpy() for name in _DOCUMENT]), axis=0, return_index=True)
+    return rows if len(first) == len(rows) else rows.take(first)
+
+
 def _hash_windows(rows: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
     """A record for every window of the texts, and its second hash."""
     words = split_words(rows["text"])
@@ -145,7 +151,7 @@ def _merge_windows(repeats: DataFrame, window: int) -> DataFrame:
     opening = f"filter(starts, (at, i) -> i = 0 OR at > starts[i - 1] + {window})"
     closing = f"filter(starts, (at, i) -> i = size(starts) - 1 OR starts[i + 1] > at + {window})"
     intervals = f"zip_with({opening}, {closing}, (low, high) -> named_struct('start', low, 'stop', high + {window}))"
-    starts = repeats.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    starts = repeats.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("start")).alias("starts"))
     return starts.select(*_DOCUMENT, F.expr(intervals).alias("removed"))
 
 

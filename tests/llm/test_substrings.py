@@ -60,3 +60,9 @@ def test_what_stays_keeps_its_white_space(corpus):
 def test_of_two_texts_under_one_id_one_keeps_the_passage(corpus):
     cut = remove_repeats(corpus([(1, "x a b c"), (1, "y a b c"), (None, "p q r"), (None, "p q r s")]), window=3)
     assert_same_rows(cut.select("doc_id", "n_removed"), [(1, 0), (1, 3), (None, 0), (None, 3)])
+
+
+def test_floods_of_repeated_rows_share_the_result_of_their_document(corpus):
+    rows = [(1, "a b c d")] * 3000 + [(2, "x a b c y")] * 3000 + [(None, None)] * 3000 + [(3, "b c d")]
+    cut = remove_repeats(corpus(rows), window=3, bucket_bytes=5000).groupBy("doc_id", "text", "n_removed").count()
+    assert_same_rows(cut, [(1, "a b c d", 0, 3000), (2, "x y", 3, 3000), (3, "", 3, 1), (None, None, 0, 3000)])
