@@ -22,7 +22,7 @@ from tallyway.llm.sharding import Topology, assign_shards
 from tallyway.llm.simhash import simhash_groups
 from tallyway.llm.substrings import remove_repeats
 from tallyway.llm.token_counts import with_token_counts
-from tallyway.llm.toxicity import fit_toxicity, score_toxicity
+from tallyway.llm.toxicity import fit_toxicity, score_toxicity, toxic_share
 from tallyway.llm.unigrams import count_tokens, unigram_scores
 from tallyway.sources.folders import literal_pattern
 from tallyway.sources.tables import table_path
@@ -38,11 +38,12 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A fifth of the documents is `held_out`: neither their labels nor their texts are learnt from. Of
     the other labels, the toxic ones are the confirmed examples, and their share is the class prior.
+    Copies and near copies count once in both.
     """
     documents, held_out = read_documents(spark, input_dir), in_fold(5, 0)
     labels = _read(spark, input_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1) & F.isnotnull("doc_id"))
-    prior = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).agg(F.avg("toxic")).first()[0] or 0.0
-    model = fit_toxicity(documents.where(~held_out), labels.where("toxic = 1"), prior)
+    training = documents.where(~held_out)
+    model = fit_toxicity(training, labels.where("toxic = 1"), toxic_share(training, labels))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.llm.batches import hash_strings, map_texts, offsets_of, ranges, split_words, text_slices
+from tallyway.llm.batches import hash_strings, map_texts, offsets_of, ranges, scramble, split_words, text_slices
 from tallyway.llm.columns import whole_text
 from tallyway.session import checkpoint
 
@@ -33,6 +33,10 @@ _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 _MIN_EVIDENCE = 10.83
 # Every word of a sampled text yields several features, so those texts are taken in smaller slices.
 _SAMPLE_SLICE_BYTES = 1 << 20
+# The fit takes the pairs of text and feature in runs of this length, which keeps its working arrays small.
+_RUN_ENTRIES = 1 << 16
+# Two texts with 90% of their word triples in common share a band 99 times in 100; with half, 3 times.
+_BANDS, _BAND_HASHES = 8, 8
 
 
 @dataclass(frozen=True)
@@ -55,16 +59,16 @@ def fit_toxicity(
     prior: float,
     max_positives: int = 5_000,
     max_unlabelled: int = 25_000,
-    max_features: int = 1_024,
 ) -> ToxicityModel:
     """Learn from the documents whose `doc_id` is in `confirmed`, and from all documents as unlabelled text.
 
-    `prior` is the share of toxic documents in the corpus, as an audit would find it. The classifier is
-    fitted on at most `max_positives` and `max_unlabelled` documents, drawn by the hash of their id, and
-    on the `max_features` features that mark the confirmed ones most clearly.
+    `prior` is the share of toxic ones among the distinct texts, such as `toxic_share` finds in an audit.
+    The classifier is fitted on at most `max_positives` and `max_unlabelled` distinct texts, drawn by the
+    hash of their smallest id, and on every feature that marks the confirmed ones beyond chance.
 
-    An id counts once, with its greatest text, and null ids take no part. Without a confirmed document,
-    every text scores `prior`.
+    Copies and near copies count once in each sample, or the harmless words of a much copied text would
+    pass for evidence. An id counts once, with the text of the greatest hash, and null ids take no part.
+    Without a confirmed document, every text scores `prior`.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be from 0 to 1")
@@ -72,7 +76,7 @@ def fit_toxicity(
     n_positive, n_unlabelled = sample.selectExpr("count_if(positive)", "count_if(NOT positive)").first()
     if not n_positive or prior in (0, 1):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), _log_odds(prior))
-    features = _telling_features(sample, n_positive, n_unlabelled, max_features)
+    features = _telling_features(sample, n_positive, n_unlabelled)
 
     def describe(texts: pa.Array) -> pa.Array:
         text, feature, _ = _occurrences(texts, features)
@@ -84,6 +88,17 @@ def fit_toxicity(
     return ToxicityModel(features, *minimise_risk(*entries, rows["positive"].to_numpy(), len(features), prior))
 
 
+def toxic_share(documents: DataFrame, labels: DataFrame) -> float:
+    """The share of the labelled texts whose id has a label with `toxic` 1, or 0 without labels.
+
+    Copies and near copies with the same verdict count once. An id without a document counts as a text of its own.
+    """
+    verdicts = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg((F.max("toxic") == 1).alias("positive"))
+    signed = checkpoint(verdicts.join(_signatures(documents), "doc_id", "left"))
+    counted = _without_copies(signed).select("positive").union(signed.where("bands IS NULL").select("positive"))
+    return counted.selectExpr("avg(int(positive))").first()[0] or 0.0
+
+
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1, which depends on the text alone. Null and empty texts score as the bias says."""
     return documents.withColumn("score", map_texts(model.score, whole_text(), "double"))
@@ -112,17 +127,24 @@ def minimise_risk(
     parameters = np.append(np.zeros(n_features), _log_odds(prior))
     mean, square = np.zeros((2, n_features + 1))
     draw = np.random.default_rng(0)
+    cuts = range(_RUN_ENTRIES, len(text), _RUN_ENTRIES)
+    texts, features = np.split(text, cuts), np.split(feature, cuts)
+    everything = [True] * len(texts)
 
-    def scores(shown: np.ndarray | bool) -> np.ndarray:
-        return _sigmoid(parameters[-1] + np.bincount(text, parameters[feature] * shown, len(is_positive)))
+    def sums(values: np.ndarray, sources: list, targets: list, shown: list, size: int) -> np.ndarray:
+        runs = zip(sources, targets, shown)
+        return sum(np.bincount(target, values.take(source) * seen, size) for source, target, seen in runs)
+
+    def scores(shown: list) -> np.ndarray:
+        return _sigmoid(parameters[-1] + sums(parameters, features, texts, shown, len(is_positive)))
 
     for step in range(1, steps + 1):
         # The bound is kept for the model as it will be used, with all features.
-        is_negative = as_clean @ scores(True) < 0
-        shown = is_negative or draw.random(len(text)) >= dropout
+        is_negative = as_clean @ scores(everything) < 0
+        shown = everything if is_negative else [draw.random(len(run)) >= dropout for run in texts]
         score = scores(shown)
         slope = score * (1 - score) * (-as_clean if is_negative else as_clean - as_toxic)
-        by_feature = np.bincount(feature, slope[text] * shown, n_features)
+        by_feature = sums(slope, texts, features, shown, n_features)
         gradient = np.append(by_feature + decay * parameters[:-1], slope.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)
@@ -132,21 +154,57 @@ def minimise_risk(
     return parameters[:-1], float(parameters[-1])
 
 
+def _signatures(documents: DataFrame) -> DataFrame:
+    """The `text_hash` and `bands` of one text for each non-null `doc_id`, to find copies without shuffling texts."""
+    bands = map_texts(_band_keys, whole_text(), "array<long>")
+    signature = F.struct(F.xxhash64(whole_text()).alias("text_hash"), bands.alias("bands")).alias("signature")
+    signed = documents.where("doc_id IS NOT NULL").select("doc_id", signature)
+    return signed.groupBy("doc_id").agg(F.max("signature").alias("signature")).select("doc_id", "signature.*")
+
+
+def _band_keys(texts: pa.Array) -> pa.Array:
+    """The MinHash bands of each text's word triples. Equal texts share all of them, and near copies some."""
+    words = split_words(texts)
+    vocabulary, codes = words.distinct()
+    has_words = np.diff(words.offsets) > 0
+    starts = words.offsets[:-1][has_words]
+    shingles = hashes = hash_strings(vocabulary, 0)[codes]
+    for _ in range(2):
+        before = np.roll(shingles, 1)
+        before[starts] = 0
+        shingles = hashes + scramble(before)
+
+    keys = np.tile(np.arange(_BANDS, dtype=np.uint64), (len(texts), 1))
+    for number, factor in enumerate(scramble(np.arange(_BANDS * _BAND_HASHES, dtype=np.uint64)) | 1):
+        band = has_words, number % _BANDS
+        keys[band] = scramble(keys[band] ^ np.minimum.reduceat(shingles * factor, starts))
+    return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * _BANDS, keys.ravel().view(np.int64))
+
+
+def _without_copies(signed: DataFrame) -> DataFrame:
+    """`positive`, `doc_id` and `text_hash` of the texts that share no band with a smaller id of the same side."""
+    entries = signed.selectExpr("positive", "struct(doc_id, text_hash) AS text", "explode(bands) AS band")
+    firsts = entries.groupBy("positive", "band").agg(F.min("text").alias("text"))
+    return firsts.groupBy("positive", "text").count().where(F.col("count") == _BANDS).select("positive", "text.*")
+
+
 def _draw_sample(documents: DataFrame, confirmed: DataFrame, max_positives: int, max_unlabelled: int) -> DataFrame:
     """`doc_id`, `positive` and `text` of both samples. The unlabelled one may hold confirmed documents too."""
-    ids = documents.select("doc_id").dropna().distinct()
+    ids = checkpoint(_signatures(documents))
 
     def draw(pool: DataFrame, limit: int, positive: bool) -> DataFrame:
-        return pool.withColumn("positive", F.lit(positive)).orderBy(F.xxhash64("doc_id", "positive")).limit(limit)
+        distinct = _without_copies(pool.withColumn("positive", F.lit(positive)))
+        return distinct.orderBy(F.xxhash64("doc_id", "positive")).limit(limit)
 
     positives = draw(ids.join(confirmed.select("doc_id").distinct(), "doc_id"), max_positives, True)
     drawn = positives.union(draw(ids, max_unlabelled, False))
-    texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    texts = documents.select("doc_id", F.xxhash64(whole_text()).alias("text_hash"), whole_text().alias("text"))
+    texts = texts.join(F.broadcast(drawn), ["doc_id", "text_hash"])
     return checkpoint(texts.groupBy("doc_id", "positive").agg(F.max("text").alias("text")))
 
 
-def _telling_features(sample: DataFrame, n_positive: int, n_unlabelled: int, limit: int) -> np.ndarray:
-    """The features whose excess among confirmed documents is least likely to be chance, by the G statistic."""
+def _telling_features(sample: DataFrame, n_positive: int, n_unlabelled: int) -> np.ndarray:
+    """All features whose excess among confirmed documents is unlikely to be chance, by the G statistic."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SAMPLE_SLICE_BYTES):
@@ -161,7 +219,7 @@ def _telling_features(sample: DataFrame, n_positive: int, n_unlabelled: int, lim
     p, u = F.col("p"), F.col("u")
     evidence = 2 * (p * F.log(p / (p + u) / share) + u * F.log(F.greatest(u, F.lit(1)) / (p + u) / (1 - share)))
     telling = tallies.where((p > share * (p + u)) & (evidence >= _MIN_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "feature").limit(limit).toArrow()["feature"].to_numpy()
+    return telling.orderBy(evidence.desc(), "feature").select("feature").toArrow()["feature"].to_numpy()
 
 
 def _occurrences(texts: pa.Array, features: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
