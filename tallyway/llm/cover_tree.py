@@ -17,6 +17,8 @@ from tallyway.llm.batches import offsets_of, ranges
 # Each level's covering distance is this many times that of the level below.
 _BASE = 1.3
 _NO_SCORE = -(2**63) + 1
+# A score of this size, with either sign, stands for all that are at least as large.
+SCORE_LIMIT = 2**63 - 2
 
 
 class CoverTree(NamedTuple):
@@ -141,7 +143,7 @@ class DualTreeSearch:
 
         kth = self.scores[self.queries.points(query_nodes), -1]
         worst = np.minimum.reduceat(kth, offsets_of(self.queries.size[query_nodes])[:-1])
-        alive = bound >= worst[:, None]
+        alive = np.maximum(bound, -SCORE_LIMIT) >= worst[:, None]
         order = np.argsort(central.max(axis=0))
         return query_nodes[alive.any(axis=1)], data_nodes[order[alive.any(axis=0)[order]]]
 
@@ -161,7 +163,10 @@ class DualTreeSearch:
 
 
 def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All inner products. Doubles are much faster than integers, and exact below 2^53."""
-    if float(np.abs(left).max(initial=0)) * float(np.abs(right).max(initial=0)) * left.shape[1] < 2**53:
+    """All inner products, up to `SCORE_LIMIT`. Doubles are much faster than integers, and exact below 2^53."""
+    largest = int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) * left.shape[1]
+    if largest < 2**53:
         return (left.astype(float) @ right.astype(float).T).astype(np.int64)
-    return left @ right.T
+    if largest < SCORE_LIMIT:
+        return left @ right.T
+    return (left.astype(object) @ right.astype(object).T).clip(-SCORE_LIMIT, SCORE_LIMIT).astype(np.int64)

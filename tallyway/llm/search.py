@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.llm.cover_tree import DualTreeSearch, build_tree, load_tree
+from tallyway.llm.cover_tree import SCORE_LIMIT, DualTreeSearch, build_tree, load_tree
 from tallyway.operators.order_statistics import first_rows
 from tallyway.session import checkpoint
 
@@ -22,13 +22,14 @@ from tallyway.session import checkpoint
 def quantise(vector: Column, scale: int = 256) -> Column:
     """The integers floor(scale * x) of a vector.
 
-    It is null if the vector is, if a component is null or not finite, or if the vector is so long that
-    its inner products might not fit a long.
+    It is null if the vector is, or if a component is null or not finite. An integer that does not fit
+    a long is an error.
     """
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    # NaN is greater than any number here, and a null component makes the sum null.
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < 2.0**62
-    return F.when(fits, F.transform(scaled, lambda x: F.floor(x)))
+    # NaN is greater than any number here, and a null component keeps the condition from being true.
+    finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
+    integers = F.when(F.forall(scaled, lambda x: F.abs(x) < 2.0**63), F.transform(scaled, lambda x: F.floor(x)))
+    return F.when(finite, integers.otherwise(F.raise_error("a scaled component does not fit a long")))
 
 
 def top_inner_products(
@@ -39,7 +40,8 @@ def top_inner_products(
     Both inputs have an integer `vec_id` and an integer `vector`, such as `quantise` gives. Ties go to
     the smaller id, and no query matches a row with its own id. Rows with a null id or vector take no
     part. A shorter vector counts as padded with zeros. A repeated data row can match each time; a
-    repeated query id is asked once, with its greatest vector.
+    repeated query id is asked once, with its greatest vector. A best match whose score does not fit a
+    long is an error.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -73,7 +75,9 @@ def top_inner_products(
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
     best = first_rows(matches, k, ["query_id"], [F.desc("score"), "vec_id"])
-    return best.select("query_id", "rank", "vec_id", "score")
+    overflow = F.raise_error(F.format_string("the score of %d and %d does not fit a long", "query_id", "vec_id"))
+    score = F.when(F.abs("score") < SCORE_LIMIT, F.col("score")).otherwise(overflow)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _numbered(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyway.llm.cover_tree import DualTreeSearch, build_tree
 from tallyway.llm.queries import nearest_vectors
@@ -63,9 +64,25 @@ def test_blocks_and_ties_change_nothing(spark, spread):
 
 
 def test_odd_vectors(spark, tmp_path):
-    unusable = [(50, None), (100, [1.0, None]), (1, [math.nan, 1.0]), (2, [math.inf, 1.0]), (3, [1e30, 0.0])]
+    unusable = [(50, None), (100, [1.0, None]), (1, [math.nan, 1.0]), (2, [math.inf, 1.0])]
     usable = [(0, [1.0, -0.001]), (-50, [2.0**22 + 0.5, 1 / 256]), (4, [2.0**22, 1 / 256]), (5, [0.5]), (6, [])]
     usable += [(150, [0.0, 0.0])] * 2
     found = nearest_vectors(spark, write_corpus(tmp_path, [], embeddings=[*unusable, (None, [9.0, 9.0]), *usable]))
     data = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in usable]
     assert_same_rows(found, brute_force([data[0], data[1], data[-1]], data, 5))
+
+
+def test_very_long_vectors_are_queries_and_candidates(spark, tmp_path):
+    # The products of vector 50 with itself and with vector 2 exceed a long, but are not among its best matches.
+    given = [(0, [0.5, 0.25]), (50, [0.0, 2.0**40]), (1, [1e7, 0.0]), (2, [0.0, -(2.0**40)])]
+    given += [(vec_id, [1.0, vec_id / 4]) for vec_id in range(3, 8)]
+    data = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in given]
+    found = nearest_vectors(spark, write_corpus(tmp_path, [], embeddings=given))
+    assert_same_rows(found, brute_force(data[:2], data, 5))
+
+
+@pytest.mark.parametrize("component", [1e30, 1e15, -1e15])
+def test_a_match_beyond_a_long_is_an_error_and_not_left_out(spark, tmp_path, component):
+    folder = write_corpus(tmp_path, [], embeddings=[(0, [1.0, 0.0]), (3, [component, 0.0])])
+    with pytest.raises(PySparkException, match="does not fit a long"):
+        nearest_vectors(spark, folder).collect()
