@@ -20,8 +20,8 @@ _STEPS_PER_LOG = 100
 # A counter fits a loss up to this many standard deviations off, and then this well on average.
 _MAX_SIGMAS = 3
 _MEAN_FIT = 0.42
-# The shares of a loss near which the larger of two donors is looked for.
-_LARGER_SHARES = (0.5, 0.65, 0.8)
+# Splits with two donors are taken to be this common, relative to those with one.
+_PAIR_ODDS = 0.5
 # A site's own yearly growth differs from the network's by about this much, which blurs its loss.
 _GROWTH_SPREAD = 0.06
 # Counters that opened up to this many months off show how often one fits by mere chance.
@@ -51,18 +51,20 @@ def propose_site_splits(
     loss at all. `probability` weighs this one against the others and against coincidence, taking half
     of all drops to be splits.
 
-    Where no counter fits alone, pairs that opened together are proposed; the two rows share their `rank`.
+    Pairs that opened together are ranked beside single counters; the two rows share their `rank`. The more
+    counters a month has, the more easily some pair fits by chance, and the less each pair weighs.
 
-    Drops are never paired with all counters. A loss is sorted in among the counters of a month, and
-    meets those next to it, which are the best that month has. Only exact ties go to the smaller id.
+    A drop meets every counter of its time that could be the only donor or the larger of two. The rest of
+    the loss is sorted in among the smaller counters, and meets those next to it, which are the best
+    partners there are. Ids decide only exact ties.
     """
     counters = checkpoint(_new_counters(counts, daily, splits, min_months))
     blur = F.expr(f"{_GROWTH_SPREAD} / (1 - drop_factor)")
     drops = checkpoint(_lasting_drops(comparison, min_drop, min_months).withColumn("blur", blur))
     months = drops.selectExpr("*", f"explode(sequence(began - {_CHANCE_MONTHS}, began + {_CHANCE_MONTHS})) AS opened")
     edges = f"(-1, exp(-{_MAX_SIGMAS} * blur)), (1, exp({_MAX_SIGMAS} * blur))"
-    shares = ", ".join(f"(0, {share}D)" for share in (1, *_LARGER_SHARES))
-    probes = months.selectExpr("*", f"inline(array({edges}, {shares})) AS (edge, share)")
+    least_larger = f"(0, exp(-{_MAX_SIGMAS} * blur) / 2)"
+    probes = months.selectExpr("*", f"inline(array({edges}, {least_larger})) AS (edge, share)")
     placed = _sort_in(probes.withColumn("adt", F.expr("share * lost_adt")), counters)
 
     key, in_time = ["site_id", "began"], "abs(opened - began) <= 1"
@@ -72,20 +74,24 @@ def propose_site_splits(
         F.expr(f"{_MEAN_FIT} * sum(if({in_time}, edge * place * {time_fit}, 0)) AS rivals"),
         F.expr(f"({_MEAN_FIT} * sum(if({in_time}, 0, edge * place)) + 1) / {2 * _CHANCE_MONTHS - 2} AS by_chance"),
     )
-    firsts = _neighbours(placed, f"edge = 0 AND {in_time}", shortlist)
-    firsts = firsts.select(*key, "lost_adt", "blur", "opened", F.col("donor").alias("first")).distinct()
-    rests = _sort_in(firsts.selectExpr("*", "lost_adt - first.donor_adt AS adt").where("adt > 0"), counters)
-    pairs = _neighbours(rests, "true", shortlist).where("donor != first")
     columns = (*key, "lost_adt", "blur", "opened")
+    spans = placed.where(f"donor IS NULL AND {in_time}").groupBy(*columns)
+    spans = spans.agg((F.min("place") + 1).alias("low"), F.max("place").alias("high"))
+    firsts = _counters_between(spans, placed, "low", "high").selectExpr(*columns, "donor AS first", "place AS taken")
+    # A counter that exceeds the loss by itself goes best with the smallest ones.
+    rests = _sort_in(firsts.selectExpr("*", "greatest(lost_adt - first.donor_adt, 1e-9) AS adt"), counters)
+    partners = f"least(place + 1, taken) - {shortlist}", f"least(place + {shortlist}, taken - 1)"
+    pairs = _counters_between(rests.where("donor IS NULL"), rests, *partners)
+    # A month of n counters has (n - 1) / 2 pairs for each of them.
+    weights = counters.groupBy("opened").agg(F.expr(f"try_divide(2 * {_PAIR_ODDS}D, count(*) - 1) AS weight"))
+    pairs = pairs.join(F.broadcast(weights), "opened")
     drop = Window.partitionBy(*key)
     proposals = (
-        firsts.selectExpr(*columns, "array(first) AS donors")
-        .union(pairs.selectExpr(*columns, "sort_array(array(first, donor))").distinct())
+        firsts.selectExpr(*columns, "array(first) AS donors", "1D AS weight")
+        .union(pairs.selectExpr(*columns, "sort_array(array(first, donor))", "weight"))
         .withColumn("sigmas", F.expr("ln(aggregate(donors.donor_adt, 0D, (sum, adt) -> sum + adt) / lost_adt) / blur"))
         .where(f"abs(sigmas) <= {_MAX_SIGMAS}")
-        .withColumn("fewest", F.min(F.size("donors")).over(drop))
-        .where("size(donors) = fewest")
-        .withColumn("fit", F.expr(f"exp(-sigmas * sigmas / 2) * {time_fit}"))
+        .withColumn("fit", F.expr(f"weight * exp(-sigmas * sigmas / 2) * {time_fit}"))
         .withColumn("all_fits", F.sum("fit").over(drop))
         .withColumn("rank", F.row_number().over(drop.orderBy(F.desc("fit"), "donors")))
         .where(F.col("rank") <= shortlist)
@@ -117,10 +123,10 @@ def _sort_in(probes: DataFrame, counters: DataFrame) -> DataFrame:
     return checkpoint(rows.join(F.broadcast(slices), ["opened", "step"]).withColumn("place", F.col("ahead") + in_slice))
 
 
-def _neighbours(placed: DataFrame, condition: str, count: int) -> DataFrame:
-    """The probes that meet `condition`, each with the `count` counters on either side of it as `donor`."""
-    probes = placed.where(f"donor IS NULL AND {condition}").drop("donor")
-    probes = probes.withColumn("place", F.explode(F.expr(f"sequence(place - {count - 1}, place + {count})")))
+def _counters_between(probes: DataFrame, placed: DataFrame, low: str, high: str) -> DataFrame:
+    """Each probe with every counter of its month, as `donor`, from place `low` to `high`: two SQL expressions."""
+    probes = probes.where(f"{low} <= {high}").drop("donor")
+    probes = probes.withColumn("place", F.explode(F.expr(f"sequence({low}, {high})")))
     return probes.join(placed.where("donor IS NOT NULL").select("opened", "place", "donor"), ["opened", "place"])
 
 

@@ -1,5 +1,7 @@
 """Faults and splits that are planted in made-up series are found, and nothing else is."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -122,3 +124,22 @@ def test_each_drop_gets_its_nearest_counter_in_a_crowd_and_two_may_share_one(spa
     proposals = estimates.propose_site_splits(spark, write_inputs(tmp_path, monthly_records=records))
     best = sorted(row[:2] for row in proposals.where("rank = 1").collect())
     assert best == [*((f"old {n}", f"new {5 - n}") for n in range(6)), ("shared", "x"), ("shared", "y")]
+
+
+def donors_by_rank(spark, folder, volumes: list[int]) -> list[list[int]]:
+    """The volumes proposed for a site that lost 1,000 of 2,000 when counters of these volumes opened."""
+    levels = {f"steady {n}": (500, 500) for n in range(5)} | {"old": (2000, 1000)} | {str(n): (0, n) for n in volumes}
+    months = [(year, month) for year in range(2006, 2010) for month in range(1, 13)]
+    records = [monthly_record(0, site, *when, 0, levels[site][when[0] >= 2008]) for site in levels for when in months]
+    rows = estimates.propose_site_splits(spark, write_inputs(folder, monthly_records=records)).collect()
+    return [sorted(int(row.donor_id) for row in rows if row.rank == rank) for rank in (1, 2, 3)]
+
+
+def test_the_best_pairs_are_found_however_many_counters_surround_them(spark, tmp_path):
+    volumes = [420, 580, 471, 474, 478, 541, 546, 557, 611, 623, 637]
+    best = sorted(map(sorted, combinations(volumes, 2)), key=lambda pair: abs(np.log(sum(pair) / 1000)))[:3]
+    assert best[0] == [420, 580] and donors_by_rank(spark, tmp_path, volumes) == best
+
+
+def test_an_exact_pair_ranks_above_a_single_counter_that_barely_fits(spark, tmp_path):
+    assert donors_by_rank(spark, tmp_path, [420, 580, 1400]) == [[420, 580], [1400], []]
