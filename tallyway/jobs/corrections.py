@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from tallyway.jobs.database import TrafficDatabase, store_tables
 from tallyway.network import Network
 from tallyway.operators import cleaning, comparison, repairs
 from tallyway.operators.indices import seasonal_index
+from tallyway.operators.quality import require_key
 from tallyway.operators.versions import changes
 from tallyway.session import checkpoint, run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
-from tallyway.sources.database import corrected_sites, correcting
+from tallyway.sources.database import finish_switch, replacing_tables
 from tallyway.sources.folders import Folder
+from tallyway.sources.schemas import DATABASE_TABLES
 from tallyway.sources.tables import read_input, table_path, write_table
 
 
@@ -33,48 +36,42 @@ def correct_database(
 ) -> DataFrame:
     """Apply the `site_shifts` of `rules_dir` to a database, and list the monthly counts that changed.
 
-    The database must have been built from `records_dir`, without `correct_shifts`. Only the shifted sites
-    and those they donate to are worked out and written, and the change takes effect whole or not at all.
-    Rules always refer to the listed months: they replace those of an earlier correction, and no rules
-    restore the original. Values that lose their month to another are stored as `displaced_values`.
+    The monthly counts and the comparison are worked out from `records_dir`, written whole and checked,
+    and only then take the place of the stored ones; every client sees the correction. Rules always
+    refer to the listed months: they replace those of an earlier correction, and no rules restore the
+    original. If no count changes, neither table is written. Values that lose their month to another
+    are stored as `displaced_values`. After a stop, run the job again.
 
     A change is 'inserted', 'deleted' or 'updated', and comes with the month's new `prev_year_change`.
     """
+    folder, key = Folder(spark, database_dir), list(cleaning.MONTHLY_KEY)
+    finish_switch(folder)
     before = TrafficDatabase(spark, database_dir).table("monthly_counts")
-    reached_before = corrected_sites(spark, database_dir)
-    stored = Network(spark, database_dir, settings)
-    shifts, splits = read_input(spark, rules_dir, "site_shifts"), read_input(spark, records_dir, "site_splits")
-
-    with correcting(Folder(spark, database_dir)) as draft_dir:
-        reached = comparison.with_recipients(shifts.select("site_id"), splits)
-        reached = write_table(reached, table_path(draft_dir, "sites"))
-        records = _of(comparison.with_donors(reached, splits), read_input(spark, records_dir, "monthly_records"))
-        values = checkpoint(cleaning.monthly_values(records))
-        counts = checkpoint(stored.counts_from(repairs.apply_shifts(values, shifts)))
-        indexed = seasonal_index(counts, stored.day_counts)
-        compared = comparison.monthly_comparison(counts, splits, settings.base_year)
-        run_together(
-            spark,
-            lambda: write_table(_of(reached, indexed), table_path(draft_dir, "monthly_counts")),
-            lambda: write_table(_of(reached, compared), table_path(draft_dir, "monthly_comparison")),
-            lambda: write_table(repairs.displaced_values(values, shifts), table_path(database_dir, "displaced_values")),
-        )
+    stored = Network(spark, database_dir, settings, site_splits=read_input(spark, records_dir, "site_splits"))
+    shifts = read_input(spark, rules_dir, "site_shifts")
+    values = checkpoint(cleaning.monthly_values(read_input(spark, records_dir, "monthly_records")))
+    listed_wrongly = values.join(shifts, "site_id", "left_semi")
+    corrected = values.join(shifts, "site_id", "left_anti").unionByName(repairs.apply_shifts(listed_wrongly, shifts))
+    counts = checkpoint(stored.counts_from(corrected))
+    changed = checkpoint(changes(before, counts, key, ["adt"]).where("action != 'unchanged'"))
+
+    tables = {"displaced_values": repairs.displaced_values(listed_wrongly, shifts)}
+    if not changed.isEmpty():
+        tables["monthly_counts"] = seasonal_index(counts, stored.day_counts)
+        tables["monthly_comparison"] = stored.comparison_from(counts.repartition("site_id"))
+    with replacing_tables(folder) as draft_dir:
+        run_together(spark, *(partial(_store, rows, draft_dir, name) for name, rows in tables.items()))
 
     database = TrafficDatabase(spark, database_dir)
     database.publish()
-    return _changed_counts(before, database, reached.union(reached_before))
-
-
-def _changed_counts(before: DataFrame, database: TrafficDatabase, sites: DataFrame) -> DataFrame:
-    key = list(cleaning.MONTHLY_KEY)
-    growth = _of(sites, database.table("monthly_comparison")).where(F.col("basis") == comparison.PREV_YEAR)
-    return (
-        changes(_of(sites, before), _of(sites, database.table("monthly_counts")), key, ["adt"])
-        .where("action != 'unchanged'")
-        .join(growth.selectExpr(*key, "change AS prev_year_change"), key, "left")
-        .select(*key, "action", "old_adt", "adt", "prev_year_change")
+    growth = database.table("monthly_comparison").where(F.col("basis") == comparison.PREV_YEAR)
+    return changed.join(growth.selectExpr(*key, "change AS prev_year_change"), key, "left").select(
+        *key, "action", "old_adt", "adt", "prev_year_change"
     )
 
 
-def _of(sites: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.join(sites, "site_id", "left_semi")
+def _store(rows: DataFrame, draft_dir: str, name: str) -> None:
+    if spec := DATABASE_TABLES.get(name):
+        require_key(write_table(rows, table_path(draft_dir, name), spec.partition_by), spec.key, name)
+    else:
+        write_table(rows, table_path(draft_dir, name))

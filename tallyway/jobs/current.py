@@ -1,136 +1,140 @@
-"""Stored tables that stay current as revisions and withdrawals come in, in any order."""
+"""What merges and streams remember: the newest version of every value that they have been given."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.operators.cleaning import DAILY_KEY, type_daily, type_monthly
-from tallyway.operators.versions import changes, newest, unchanged
-from tallyway.session import broadcast_if_small, checkpoint
-from tallyway.sources.schemas import COUNT_COLUMNS, WEATHER_COLUMNS
-from tallyway.sources.snapshots import Scope, SnapshotTable
+from tallyway.operators.cleaning import type_daily, type_monthly
+from tallyway.operators.versions import newest
+from tallyway.session import checkpoint
+from tallyway.sources.folders import COMPLETE, STATE_FILE, Folder
+from tallyway.sources.live_tables import Layout, LiveTable, Reach
+from tallyway.sources.schemas import DATABASE_TABLES, WEATHER_COLUMNS, TableSpec
 
 # Of two versions fetched at the same instant, one from a stored page beats one from an earlier crawl.
+# The `record_id` of a version from a page is the id of its response.
+_VERSION_COLUMNS = "fetched_at timestamp_ntz, from_page boolean, record_id bigint"
 _VERSION_ORDER = ("fetched_at", "from_page", "record_id")
 
+# A log is rewritten once its folders hold, on average, this many more files than files of a good size would take.
+_MAX_SPARE_FILES = 32
+_GOOD_FILE_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class Series:
-    """What a current table holds.
+    """A kind of value that is published again and again.
 
     Attributes:
-        name: The table's folder.
-        typed: Gives records the `key` and `values` columns, leaving out impossible keys.
-        key: The columns that name a value.
-        values: The columns that a newer version replaces.
+        name: The name of its table.
+        spec: The key that names a value, and the columns that a newer version replaces.
+        typed: Gives records these columns, leaving out impossible keys.
         measured: SQL condition on a version; one that fails it withdraws its key.
         period: SQL expression for the stretch of time whose rows are stored together.
     """
 
     name: str
+    spec: TableSpec
     typed: Callable[[DataFrame], DataFrame]
-    key: tuple[str, ...]
-    values: tuple[str, ...]
     measured: str
     period: str
 
 
 MONTH_OF_DATE = "year(date) * 100 + month(date)"
+YEAR_AND_MONTH = "year * 100 + month"
 
-DAILY_COUNTS = Series("daily_counts", type_daily, ("date", "site_id"), COUNT_COLUMNS, "total != 0", MONTH_OF_DATE)
-WEATHER_READINGS = Series("weather_readings", type_daily, DAILY_KEY, WEATHER_COLUMNS, "true", MONTH_OF_DATE)
-# A value is only ever compared with the same month of other years, so those are stored together.
-MONTHLY_VALUES = Series(
-    "monthly_values", type_monthly, ("year", "month", "site_id", "day_type"), ("adt",), "adt != 0", "month"
+_READINGS = TableSpec(
+    "date date, site_id string, " + ", ".join(f"{name} double" for name in WEATHER_COLUMNS), key=("date", "site_id")
+)
+_VALUES = TableSpec(
+    "year int, month int, site_id string, day_type string, adt bigint", key=("year", "month", "site_id", "day_type")
 )
 
-
-def by_period_and_site(period: str, site_buckets: int) -> dict[str, str]:
-    """The partitions of a current table, and of the tables that are derived from it piece by piece."""
-    return {"period": period, "bucket": f"pmod(xxhash64(site_id), {site_buckets})"}
-
-
-def scope_of(rows: DataFrame, partition_by: dict[str, str]) -> list[tuple[int, ...]]:
-    """The partitions into which `rows` fall: at most periods times buckets, whatever their number."""
-    return [tuple(row) for row in rows.selectExpr(*partition_by.values()).distinct().collect()]
-
-
-def whole_periods(scope: Scope) -> Scope:
-    """Widen a scope to all sites of the periods that it touches."""
-    return None if scope is None else {partition[:1] for partition in scope}
-
-
-def refresh_rows(
-    table: SnapshotTable, fresh: DataFrame, key: Sequence[str], reached: DataFrame, scope: Scope
-) -> DataFrame:
-    """Make `fresh` the rows that match a row of `reached`. Only the `changes`, which are returned, are written."""
-    old = table.read(scope).join(reached, reached.columns, "left_semi")
-    values = [name for name in fresh.columns if name not in key]
-    changed = checkpoint(changes(old, fresh, key, values).where("action != 'unchanged'"))
-    table.amend(changed.selectExpr(*fresh.columns, "action = 'deleted' AS removed"), key)
-    return changed
-
-
-@dataclass(frozen=True)
-class Merge:
-    """The `keys` that a batch named, the `scope` in which they lie, and their versions `before` and `after` it."""
-
-    keys: DataFrame
-    scope: Scope
-    before: DataFrame
-    after: DataFrame
+DAILY_COUNTS = Series("daily_counts", DATABASE_TABLES["daily_counts"], type_daily, "total != 0", MONTH_OF_DATE)
+WEATHER_READINGS = Series("weather_readings", _READINGS, type_daily, "true", "year(date)")
+# A value is only ever compared with the same month of other years, so those are stored together.
+MONTHLY_VALUES = Series("monthly_values", _VALUES, type_monthly, "adt != 0", "month")
 
 
-class CurrentTable:
-    """The newest measured value of each key, stored in the folder `series.name` under `output_dir`.
+class VersionLog:
+    """A Parquet table, under `output_dir/versions`, to which the versions that win their key are appended.
 
-    Withdrawn keys are remembered, so that a stale fetch cannot revive them. Keeping the newest version
-    gives the same result in any order and any number of times, which is what makes a merge safe to
-    repeat after a stop.
+    Withdrawals stay in it, so that a stale fetch cannot revive a value. Taking the newest version gives
+    the same result in any order and any number of times, so an append that a stop cut short does no
+    harm and is simply repeated. Compaction is an ordinary rewrite into the next numbered folder.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, series: Series, site_buckets: int = 1) -> None:
+        self.layout = Layout(series.period, site_buckets)
+        self._spark = spark
+        self._output_dir = output_dir
         self._series = series
-        self.partition_by = by_period_and_site(series.period, site_buckets)
-        self._table = SnapshotTable(spark, f"{output_dir}/{series.name}", self.partition_by)
+        self._folder = Folder(spark, f"{output_dir}/versions/{series.name}")
+        self._compact_number = None
 
     def exists(self) -> bool:
         """Whether anything has been merged yet."""
-        return self._table.exists()
+        return self._number() > 0
+
+    def table(self) -> LiveTable:
+        """Where the current values are published for clients."""
+        return LiveTable(self._spark, self._output_dir, self._series.name, self._series.spec, self.layout)
 
-    def read(self, scope: Scope = None) -> DataFrame:
-        """The key and value columns of the measured rows within `scope`."""
-        return self._measured(self._table.read(scope))
+    def current(self, reach: Reach | None = None) -> DataFrame:
+        """The newest version of each key in `reach`, unless that withdraws it."""
+        return self._newest(reach).where(self._series.measured)
 
-    def merge(self, records: DataFrame, from_pages: bool = False) -> Merge | None:
-        """Store those of `records` that are newer than the stored version of their key. The first load gives None."""
-        series, key = self._series, list(self._series.key)
-        typed = series.typed(records).withColumn("from_page", F.lit(from_pages))
+    def merge(self, records: DataFrame, from_pages: bool = False) -> Reach | None:
+        """Store those of `records` that are newer than the stored version of their key; return their reach.
+
+        That is the reach of all records, winners or not, so a restart completes whatever derives from them.
+        """
+        key = self._series.spec.key
+        typed = self._series.typed(records).withColumn("from_page", F.lit(from_pages))
         if "response_id" in records.columns:
             origin = {"from_page": F.isnotnull("response_id"), "record_id": F.coalesce("response_id", "record_id")}
             typed = typed.withColumns(origin)
-        versions = newest(typed.select(*key, *series.values, *_VERSION_ORDER), key, _VERSION_ORDER)
+        versions = newest(typed.select(*self._series.spec.columns, *_VERSION_ORDER), key, _VERSION_ORDER)
         if not self.exists():
-            self._table.replace(versions)
+            self._rewrite(versions)
             return None
-        versions = broadcast_if_small(versions)
-        keys, scope = versions.select(*key), scope_of(versions, self.partition_by)
-        before = self._table.read(scope).join(keys, key, "left_semi")
-        both = before.withColumn("stored", F.lit(True)).unionByName(versions.withColumn("stored", F.lit(False)))
-        after = checkpoint(newest(both, key, (*_VERSION_ORDER, "stored")))
-        self._table.amend(after.where("NOT stored").selectExpr(*versions.columns, "false AS removed"), key)
-        return Merge(keys, scope, before, after)
-
-    def merge_and_compare(self, records: DataFrame, from_pages: bool = False) -> DataFrame:
-        """Merge into an existing table and give its `changes`. Only the keys of `records` are compared."""
-        key, values, stored = list(self._series.key), self._series.values, self.read()
-        merge = self.merge(records, from_pages)
-        compared = changes(self._measured(merge.before), self._measured(merge.after), key, values)
-        return compared.unionByName(unchanged(stored.join(merge.keys, key, "left_anti"), values))
-
-    def _measured(self, versions: DataFrame) -> DataFrame:
-        return versions.where(self._series.measured).select(*self._series.key, *self._series.values)
+
+        versions = checkpoint(versions)
+        reach = self.layout.reach_of(versions)
+        both = self._read(reach).selectExpr("*", "true AS stored").union(versions.selectExpr("*", "false"))
+        winners = newest(both, key, (*_VERSION_ORDER, "stored")).where("NOT stored").drop("stored")
+        self._compact_number = None
+        self.layout.writer(winners).parquet(self._path(self._number()), mode="append")
+        n_files, n_folders, n_bytes = Folder(self._spark, self._path(self._number())).usage()
+        if n_files - n_bytes // _GOOD_FILE_BYTES > _MAX_SPARE_FILES * n_folders:
+            self.compact()
+        return reach
+
+    def compact(self) -> None:
+        """Write one version of each key into a new folder. The earlier folders are not read again."""
+        self._rewrite(self._newest(None))
+
+    def _newest(self, reach: Reach | None) -> DataFrame:
+        if self._compact_number == self._number():
+            return self._read(reach)
+        return newest(self._read(reach), self._series.spec.key, _VERSION_ORDER)
+
+    def _read(self, reach: Reach | None) -> DataFrame:
+        schema = f"{self._series.spec.schema}, {_VERSION_COLUMNS}"
+        return self.layout.read(self._spark, self._path(self._number()), schema, reach)
+
+    def _rewrite(self, versions: DataFrame) -> None:
+        number = self._number() + 1
+        self.layout.writer(versions).parquet(self._path(number), mode="overwrite")
+        Folder(self._spark, self._path(number)).set_state(COMPLETE)
+        self._compact_number = number
+
+    def _number(self) -> int:
+        return max((int(name.partition("/")[0]) for name in self._folder.glob(f"[0-9]*/{STATE_FILE}")), default=0)
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder.uri}/{number:05d}"

@@ -47,10 +47,11 @@ def _refile(spark: SparkSession, input_dir: str, output_dir: str, kind: str, ser
     concerned = broadcast_if_small(strays.selectExpr("coalesce(target_id, site_id) AS site_id"))
 
     def current(rows: DataFrame) -> DataFrame:
-        return newest(series.typed(rows.join(concerned, "site_id", "left_semi")), series.key).where(series.measured)
+        versions = series.typed(rows.join(concerned, "site_id", "left_semi"))
+        return newest(versions, series.spec.key).where(series.measured)
 
-    before = current(records).selectExpr(*series.key, "true AS was_there")
-    gains = current(repaired).join(before, list(series.key), "left").groupBy(F.col("old_site_id").alias("site_id"))
+    before = current(records).selectExpr(*series.spec.key, "true AS was_there")
+    gains = current(repaired).join(before, list(series.spec.key), "left").groupBy(F.col("old_site_id").alias("site_id"))
     status = "CASE WHEN n_matches = 1 THEN 'refiled' WHEN n_matches > 1 THEN 'ambiguous' ELSE 'unknown' END AS status"
     return (
         records.join(strays, "site_id")

@@ -1,23 +1,25 @@
 """Merging newly fetched pages into stored tables, without rebuilding them.
 
 The first run into an output folder loads the table from the record tables. Every run then merges
-the responses in the input folder, and reports what that changed.
+the responses in the input folder, and reports what that changed. After a stop, run it again with
+the same responses.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyway.jobs.current import DAILY_COUNTS, MONTHLY_VALUES, CurrentTable, Series, refresh_rows, scope_of
+from tallyway.jobs.current import DAILY_COUNTS, MONTHLY_VALUES, Series, VersionLog
 from tallyway.jobs.ingest import as_records, ingest_pages
 from tallyway.network import Network
-from tallyway.operators.cleaning import DAILY_KEY, MONTHLY_KEY
+from tallyway.operators.cleaning import DAILY_KEY, MONTHLY_COLUMNS, MONTHLY_KEY
 from tallyway.operators.comparison import COMPARISON_KEY, with_donors, with_recipients
 from tallyway.operators.pages import DAILY_PAGES, MONTHLY_PAGES, PageKind
-from tallyway.session import broadcast_if_small, checkpoint, run_together, scratch_dir
+from tallyway.operators.versions import unchanged
+from tallyway.session import run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
-from tallyway.sources.schemas import COUNT_COLUMNS
-from tallyway.sources.snapshots import Scope, SnapshotTable
+from tallyway.sources.live_tables import LiveTable, Reach
+from tallyway.sources.schemas import COUNT_COLUMNS, DATABASE_TABLES
 from tallyway.sources.tables import read_input
 
 
@@ -42,60 +44,60 @@ def refresh_comparison(
 ) -> DataFrame:
     """Bring the stored comparison up to date with new monthly pages, and list the rows that changed.
 
-    Only the sites that the pages can reach are worked out again. They follow from the pages, not from
-    what the merge changed, so a restart completes a run that stopped between its two commits. The
-    splits and holiday rules are taken to be unchanged; after editing them, start in a new folder.
+    Only the sites that the pages can reach are worked out again. The splits and holiday rules are
+    taken to be unchanged; after editing them, start in a new folder.
     """
     output_dir = output_dir or scratch_dir(spark, "comparison")
     network = Network(spark, input_dir, settings)
-    values = CurrentTable(spark, output_dir, MONTHLY_VALUES, settings.site_buckets)
-    stored = SnapshotTable(spark, f"{output_dir}/monthly_comparison", values.partition_by)
+    comparison = StoredComparison(network, output_dir)
 
     def load_once() -> None:
-        if not values.exists():
-            values.merge(network.input("monthly_records"))
-        if not stored.exists():
-            stored.replace(network.comparison_from(network.counts_from(values.read())))
+        if not comparison.table.exists():
+            comparison.merge(network.input("monthly_records"))
 
     _, pages = run_together(spark, load_once, lambda: ingest_pages(spark, MONTHLY_PAGES, input_dir, output_dir))
-    values.merge(as_records(pages), from_pages=True)
-    changed = recompute_sites(stored, pages, values, network)
+    changed, _ = comparison.merge(as_records(pages), from_pages=True)
     return changed.select(*COMPARISON_KEY, "action", "old_adt", "old_base_adt", "adt", "base_adt", "change")
 
 
-def recompute_sites(stored: SnapshotTable, revised: DataFrame, values: CurrentTable, network: Network) -> DataFrame:
-    """Work out the stored comparison again for the sites that the rows `revised` can reach; give the changes."""
+class StoredComparison:
+    """The table `monthly_comparison` in `output_dir`, and the monthly values that it is derived from."""
 
-    def buckets_of(site_ids: DataFrame) -> Scope:
-        return scope_of(site_ids.selectExpr("site_id", "explode(sequence(1, 12)) AS month"), values.partition_by)
+    def __init__(self, network: Network, output_dir: str) -> None:
+        name = "monthly_comparison"
+        self._network = network
+        self._values = VersionLog(network.spark, output_dir, MONTHLY_VALUES, network.settings.site_buckets)
+        self.table = LiveTable(network.spark, output_dir, name, DATABASE_TABLES[name], self._values.layout)
 
-    sites = broadcast_if_small(with_recipients(revised.select("site_id").distinct(), network.input("site_splits")))
-    needed = broadcast_if_small(with_donors(sites, network.input("site_splits")))
-    scope, needed_scope = run_together(network.spark, lambda: buckets_of(sites), lambda: buckets_of(needed))
-    counts = network.counts_from(checkpoint(values.read(needed_scope).join(needed, "site_id", "left_semi")))
-    fresh = network.comparison_from(counts).join(sites, "site_id", "left_semi")
-    return refresh_rows(stored, fresh, COMPARISON_KEY, sites, scope)
+    def merge(self, records: DataFrame, from_pages: bool = False) -> tuple[DataFrame, Reach | None]:
+        """Work monthly records in; return the table's changes and their reach.
 
+        A value reaches the same month of all years, at its own site and at those that it is a donor to.
+        """
+        reach = self._values.merge(records, from_pages)
+        if reach:
+            reach = self._values.layout.reach_of(with_recipients(reach.sites, self._network.input("site_splits")))
+        return self.table.refresh(self._derive, reach), reach
 
-def compact_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Fold the changes that merges and streams have added to a stored table into it, and return its rows.
-
-    Run it now and then, while nothing else writes to the table, to keep reading cheap.
-    """
-    table = SnapshotTable(spark, table_dir)
-    table.compact()
-    return table.read()
+    def _derive(self, reach: Reach | None) -> DataFrame:
+        network, layout = self._network, self._values.layout
+        needed = reach and layout.reach_of(with_donors(reach.sites, network.input("site_splits")))
+        counts = network.counts_from(self._values.current(needed).select(*MONTHLY_COLUMNS))
+        return layout.within(network.comparison_from(counts), reach)
 
 
 def _upsert(
     spark: SparkSession, kind: PageKind, series: Series, input_dir: str, output_dir: str | None, settings: Settings
 ) -> DataFrame:
     output_dir = output_dir or scratch_dir(spark, "upsert")
-    table = CurrentTable(spark, output_dir, series, settings.site_buckets)
+    versions = VersionLog(spark, output_dir, series, settings.site_buckets)
+    table, key = versions.table(), list(series.spec.key)
 
     def load_once() -> None:
         if not table.exists():
-            table.merge(read_input(spark, input_dir, kind.records))
+            table.refresh(versions.current, versions.merge(read_input(spark, input_dir, kind.records)))
 
     _, pages = run_together(spark, load_once, lambda: ingest_pages(spark, kind, input_dir, output_dir))
-    return table.merge_and_compare(as_records(pages), from_pages=True)
+    changed = table.refresh(versions.current, versions.merge(as_records(pages), from_pages=True))
+    others = table.read().join(changed, key, "left_anti")
+    return changed.unionByName(unchanged(others, others.drop(*key).columns))

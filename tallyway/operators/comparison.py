@@ -93,14 +93,18 @@ def split_links(splits: DataFrame) -> DataFrame:
 
 
 def with_recipients(sites: DataFrame, splits: DataFrame) -> DataFrame:
-    """The given `site_id`s and the old sites whose comparison includes their values."""
-    links = splits.join(sites.withColumnRenamed("site_id", "donor_id"), "donor_id", "left_semi")
-    return sites.union(links.select("site_id")).distinct()
+    """The given rows, and each again under the `site_id` of every old site whose comparison includes its values."""
+    return _with_linked(sites, splits.selectExpr("donor_id AS site_id", "site_id AS linked_id"))
 
 
 def with_donors(sites: DataFrame, splits: DataFrame) -> DataFrame:
-    """The given `site_id`s and the counters whose values their comparison includes."""
-    return sites.union(splits.join(sites, "site_id", "left_semi").select("donor_id")).distinct()
+    """The given rows, and each again under the `site_id` of every counter whose values its comparison includes."""
+    return _with_linked(sites, splits.selectExpr("site_id", "donor_id AS linked_id"))
+
+
+def _with_linked(sites: DataFrame, links: DataFrame) -> DataFrame:
+    linked = sites.join(links, "site_id").withColumn("site_id", F.col("linked_id"))
+    return sites.union(linked.select(*sites.columns)).distinct()
 
 
 def _donors_values(counts: DataFrame, splits: DataFrame) -> DataFrame:

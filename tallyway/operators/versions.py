@@ -34,7 +34,7 @@ def changes(before: DataFrame, after: DataFrame, key: Sequence[str], values: Seq
     """
     old = before.selectExpr(*key, *(f"{name} AS old_{name}" for name in values), "true AS _before")
     new = after.withColumn("_after", F.lit(True))
-    same = " AND ".join(f"{name} <=> old_{name}" for name in values)
+    same = " AND ".join(f"{name} <=> old_{name}" for name in values) or "true"
     action = f"""
         CASE WHEN _before IS NULL THEN 'inserted'
              WHEN _after IS NULL THEN 'deleted'

@@ -1,8 +1,4 @@
-"""The folder of a built database: its Parquet tables, and a note of whether its build has finished.
-
-A correction stores the monthly rows of just the sites that it reaches, and readers take those in place
-of the built ones. It lies within the folder of the monthly counts, so the next build does away with it.
-"""
+"""The folder of a built database: plain Parquet tables, and a note of whether they are complete."""
 
 from __future__ import annotations
 
@@ -13,71 +9,57 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyway.sources.folders import Folder, literal_pattern
+from tallyway.sources.folders import COMPLETE, Folder, literal_pattern
 from tallyway.sources.schemas import DATABASE_TABLES
 from tallyway.sources.tables import read_table, table_path
 
-_STATE = "_STATE"
-_COMPLETE = "complete\n"
-_CORRECTIONS = "monthly_counts.parquet/_corrections"
-_CORRECTED_TABLES = ("monthly_counts", "monthly_comparison")
+_SWITCHING = "switching to "
 
 
 @contextmanager
 def building(folder: Folder) -> Iterator[None]:
     """Mark the database as unfinished until the block has ended without an error."""
-    folder.write_text(_STATE, "building\n")
+    folder.set_state("building")
     yield
-    folder.write_text(_STATE, _COMPLETE)
+    folder.set_state(COMPLETE)
 
 
 def holds_database(folder: Folder) -> bool:
     """Whether `folder` holds a database. An unfinished one may mix old and new tables, and is an error."""
-    if not folder.exists(_STATE):
-        return False
-    if folder.read_text(_STATE) != _COMPLETE:
-        raise ValueError(f"the build of the database at {folder.uri} has not finished")
-    return True
+    state = folder.state()
+    if state not in (None, COMPLETE):
+        raise ValueError(f"the database at {folder.uri} has not finished {state}")
+    return state is not None
 
 
 @contextmanager
-def correcting(folder: Folder) -> Iterator[str]:
-    """A new folder for `sites` and their rows of the two monthly tables.
+def replacing_tables(folder: Folder) -> Iterator[str]:
+    """A new folder to write tables into. They replace those of their names if the block ends without an error.
 
-    All at once, it takes the place of any earlier correction when the block ends without an error.
+    Until then the database is untouched. The switch renames folders, and keeps the old ones under `_replaced`.
     """
-    number, name = len(folder.glob(f"{_CORRECTIONS}/*.done")), uuid.uuid4().hex
-    yield f"{folder.uri}/{_CORRECTIONS}/{name}"
-    folder.create_atomically(f"{_CORRECTIONS}/{number:010d}.done", name)
+    draft = f"_drafts/{uuid.uuid4().hex}"
+    yield f"{folder.uri}/{draft}"
+    folder.set_state(_SWITCHING + draft)
+    finish_switch(folder)
 
 
-def corrected_sites(spark: SparkSession, database_dir: str) -> DataFrame:
-    """The `site_id`s whose monthly rows come from a correction."""
-    correction = _correction(spark, database_dir)
-    return _sites_of(spark, correction) if correction else spark.range(0).selectExpr("string(id) AS site_id")
+def finish_switch(folder: Folder) -> None:
+    """Complete the switch of `replacing_tables`, if one has begun."""
+    state = folder.state() or ""
+    if not state.startswith(_SWITCHING):
+        return
+    for drafted in folder.glob(f"{state.removeprefix(_SWITCHING)}/*.parquet"):
+        _, draft_id, table = drafted.split("/")
+        if folder.exists(table):
+            folder.rename(table, f"_replaced/{draft_id}/{table}")
+        folder.rename(drafted, table)
+    folder.set_state(COMPLETE)
 
 
 def read_database_table(spark: SparkSession, database_dir: str, name: str, year: int | None = None) -> DataFrame:
     """Read one of the `DATABASE_TABLES`, or just the folder of one `year` of a table that is stored by year."""
-    built = _read_stored(spark, database_dir, name, year)
-    if name in _CORRECTED_TABLES and (correction := _correction(spark, database_dir)):
-        others = built.join(_sites_of(spark, correction), "site_id", "left_anti")
-        return _read_stored(spark, correction, name, year).unionByName(others)
-    return built
-
-
-def _correction(spark: SparkSession, database_dir: str) -> str | None:
-    folder = Folder(spark, database_dir)
-    latest = max(folder.glob(f"{_CORRECTIONS}/*.done"), default=None)
-    return latest and f"{folder.uri}/{_CORRECTIONS}/{folder.read_text(latest)}"
-
-
-def _sites_of(spark: SparkSession, correction: str) -> DataFrame:
-    return read_table(spark, table_path(correction, "sites"), StructType.fromDDL("site_id string"))
-
-
-def _read_stored(spark: SparkSession, tables_dir: str, name: str, year: int | None) -> DataFrame:
-    path, schema = table_path(tables_dir, name), StructType.fromDDL(DATABASE_TABLES[name].schema)
+    path, schema = table_path(database_dir, name), StructType.fromDDL(DATABASE_TABLES[name].schema)
     if year is None:
         return read_table(spark, path, schema)
     return spark.read.schema(schema).parquet(literal_pattern(path)).where(f"year = {year:d}").select(*schema.names)

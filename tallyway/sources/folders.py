@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import SparkSession
 
+STATE_FILE = "_STATE"
+COMPLETE = "complete"
+
 
 def literal_pattern(path: str) -> str:
     """`path` for a reader, which takes every path for a glob pattern."""
@@ -48,12 +50,27 @@ class Folder:
         finally:
             stream.close()
 
-    def create_atomically(self, name: str, text: str) -> None:
-        """Create a new small UTF-8 file that readers see whole or not at all."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        self.write_text(draft, text)
-        if self.exists(name) or not self._files.rename(self._resolve(draft), self._resolve(name)):
-            raise FileExistsError(f"another writer has created {self.uri}/{name}")
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that nothing has yet."""
+        target = self._resolve(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._resolve(name), target):
+            raise FileExistsError(f"cannot rename {name} to {new_name} in {self.uri}; is another job writing there?")
+
+    def usage(self) -> tuple[int, int, int]:
+        """How many files, folders and bytes there are in all."""
+        summary = self._files.getContentSummary(self._root)
+        return summary.getFileCount(), summary.getDirectoryCount(), summary.getLength()
+
+    def state(self) -> str | None:
+        """What a job last noted about the folder: that it is `COMPLETE`, or what is being done to it."""
+        if not self.exists(STATE_FILE):
+            return None
+        return self.read_text(STATE_FILE).strip() or "noting its state"
+
+    def set_state(self, state: str) -> None:
+        """Note the folder's `state`, in a file that Parquet readers pass over."""
+        self.write_text(STATE_FILE, f"{state}\n")
 
     def _resolve(self, name: str):
         return self._path_class(self._root, name)

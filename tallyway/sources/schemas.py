@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql.types import StructType
+
 COUNT_COLUMNS = ("dir1", "dir2", "total")
 WEATHER_COLUMNS = ("rain", "snow", "temp_min", "temp_max", "temp_7", "temp_19")
 
@@ -54,6 +56,11 @@ class TableSpec:
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns, in order."""
+        return StructType.fromDDL(self.schema).names
+
 
 DATABASE_TABLES = {
     "holiday_table": TableSpec("year int, rule_order bigint, date date, name string", key=("year", "rule_order")),

@@ -27,8 +27,7 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """
     ingested, folder = name.replace("_records", "_page_records"), Folder(spark, input_dir)
     if is_archived(folder, name):
-        schema = StructType.fromDDL(f"{SCHEMAS[name]}, response_id bigint")
-        return read_table(spark, table_path(input_dir, name), schema)
+        return read_table(spark, table_path(input_dir, name), _archive_schema(name))
     if not folder.exists(f"{name}.parquet") and folder.exists(f"{ingested}.parquet"):
         schema = StructType.fromDDL(SCHEMAS[name].replace("record_id", "response_id"))
         return read_table(spark, table_path(input_dir, ingested), schema).withColumnRenamed("response_id", "record_id")
@@ -41,8 +40,12 @@ def is_archived(folder: Folder, name: str) -> bool:
 
 
 def stream_input(spark: SparkSession, input_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """Read the files of an input table as they arrive."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    """Read the files of an input table as they arrive.
+
+    Records come with the `response_id` that an archive gives those from pages; it is null for all others.
+    """
+    schema = _archive_schema(name) if name.endswith("_records") else SCHEMAS[name]
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # The default of seven days would skip a late file that kept its old modification time.
     reader = reader.option("maxFileAge", "36500d")
     # A file stream refuses the plain path of a single file; as a glob, it may match a file or a folder.
@@ -87,3 +90,7 @@ def copy_lists(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     for name in _LISTS:
         if source.exists(f"{name}.parquet"):
             write_table(read_input(spark, input_dir, name), table_path(output_dir, name))
+
+
+def _archive_schema(name: str) -> StructType:
+    return StructType.fromDDL(f"{SCHEMAS[name]}, response_id bigint")

@@ -15,10 +15,17 @@ from tallyway.jobs.ingest import parse_pages, records_path, rejects_path, store_
 from tallyway.operators.pages import DAILY_PAGES, MONTHLY_PAGES, PAGE_KINDS, REJECT_REASONS, PageKind
 from tallyway.session import scratch_dir
 from tallyway.sources.folders import literal_pattern
-from tallyway.sources.snapshots import SnapshotTable
+from tallyway.sources.live_tables import Layout, LiveTable
+from tallyway.sources.schemas import TableSpec
 from tallyway.sources.tables import stream_input
 from tallyway.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
+_FETCH_HEALTH = TableSpec(
+    "kind string, window_start timestamp_ntz, n_responses bigint, n_accepted bigint, "
+    + ", ".join(f"n_{reason} bigint" for reason in REJECT_REASONS),
+    key=("kind", "window_start"),
+)
+
 
 def stream_ingest_daily_pages(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
@@ -55,9 +62,9 @@ def stream_fetch_health(
             *(F.expr(f"count_if(reason = '{reason}') AS n_{reason}") for reason in REJECT_REASONS),
         )
     )
-    # Two rows an hour are few enough to write out whole after every batch.
-    table = SnapshotTable(spark, f"{output_dir}/fetch_health")
-    run_stream(hourly, lambda batch, _: table.replace(batch), f"{output_dir}/progress", pace, "complete")
+    # Two rows an hour are few enough to compare whole after every batch.
+    table = LiveTable(spark, output_dir, "fetch_health", _FETCH_HEALTH, Layout("year(window_start)"))
+    run_stream(hourly, lambda batch, _: table.refresh(lambda _: batch), f"{output_dir}/progress", pace, "complete")
     return table.read()
 
 

@@ -1,8 +1,7 @@
 """Streams over arriving records.
 
-Their state is the stored table itself. Each batch is merged into it, and whatever is derived from it
-is worked out again for just the sites that the batch reaches. Only rows that change are written.
-What a batch reaches follows from its keys, not from what it changed, so a restart completes its work.
+Each batch is merged into a log of the newest versions. The stream's table is then worked out again for
+just the sites and months that the batch reaches, and only partitions in which a row changed are written.
 """
 
 from __future__ import annotations
@@ -10,29 +9,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.functions.dates import year_and_month
-from tallyway.jobs.current import (
-    DAILY_COUNTS,
-    MONTH_OF_DATE,
-    MONTHLY_VALUES,
-    WEATHER_READINGS,
-    CurrentTable,
-    by_period_and_site,
-    refresh_rows,
-    scope_of,
-    whole_periods,
-)
-from tallyway.jobs.upserts import recompute_sites
+from tallyway.jobs.current import DAILY_COUNTS, MONTHLY_VALUES, WEATHER_READINGS, YEAR_AND_MONTH, VersionLog
+from tallyway.jobs.upserts import StoredComparison
 from tallyway.network import Network
 from tallyway.operators.cleaning import DAILY_KEY, MONTHLY_KEY, type_daily, weather_table
 from tallyway.operators.reports import daily_wide, monthly_adt
 from tallyway.operators.trends import monthly_trend
-from tallyway.session import broadcast_if_small, cached, run_together, scratch_dir
+from tallyway.session import cached, run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
-from tallyway.sources.snapshots import SnapshotTable
+from tallyway.sources.live_tables import Layout, LiveTable, Reach
+from tallyway.sources.schemas import DATABASE_TABLES, TableSpec
 from tallyway.sources.tables import stream_input
 from tallyway.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
+_WEATHER = DATABASE_TABLES["weather_table"]
+_MONTHLY_ADT = TableSpec(
+    "site_id string, year int, month int, day_type string, n_days bigint, sum_total bigint, adt bigint", MONTHLY_KEY
+)
+_DAILY_WIDE = TableSpec(
+    "year int, month int, day int, site_id string, dir1 bigint, dir2 bigint, total bigint, "
+    f"day_type string, weekday int, {_WEATHER.schema}",
+    DAILY_KEY,
+)
+_MONTHLY_TREND = TableSpec(
+    "basis string, year int, month int, day_type string, change_pct double, change_2se_pct double",
+    key=("basis", "year", "month", "day_type"),
+)
+_SILENT_SITES = TableSpec("site_id string, last_date date, network_date date, days_silent int", key=("site_id",))
+
 
 def stream_daily_counts(
     spark: SparkSession,
@@ -43,10 +47,15 @@ def stream_daily_counts(
 ) -> DataFrame:
     """Keep the clean daily counts current as records, revisions and withdrawals arrive."""
     output_dir = output_dir or scratch_dir(spark, "stream")
-    counts = CurrentTable(spark, output_dir, DAILY_COUNTS, settings.site_buckets)
+    counts = VersionLog(spark, output_dir, DAILY_COUNTS, settings.site_buckets)
+    table = counts.table()
+
+    def update(batch: DataFrame, _: int) -> None:
+        table.refresh(counts.current, counts.merge(batch))
+
     records = stream_input(spark, input_dir, "daily_records", pace.files_per_batch)
-    run_stream(records, lambda batch, _: counts.merge(batch), f"{output_dir}/progress", pace)
-    return counts.read()
+    run_stream(records, update, f"{output_dir}/progress", pace)
+    return table.read()
 
 
 def stream_monthly_adt(
@@ -59,22 +68,15 @@ def stream_monthly_adt(
     """Keep each site's average daily traffic per month and day type current as daily records arrive."""
     output_dir = output_dir or scratch_dir(spark, "stream")
     calendar = Network(spark, input_dir, settings).calendar
-    counts = CurrentTable(spark, output_dir, DAILY_COUNTS, settings.site_buckets)
-    layout = by_period_and_site("year * 100 + month", settings.site_buckets)
-    averages = SnapshotTable(spark, f"{output_dir}/monthly_adt", layout)
+    counts = VersionLog(spark, output_dir, DAILY_COUNTS, settings.site_buckets)
+    table = LiveTable(spark, output_dir, "monthly_adt", _MONTHLY_ADT, Layout(YEAR_AND_MONTH, settings.site_buckets))
 
     def update(batch: DataFrame, _: int) -> None:
-        merge = counts.merge(batch)
-        if not averages.exists():
-            averages.replace(monthly_adt(counts.read(), calendar))
-            return
-        reached = broadcast_if_small(merge.keys.select("site_id", *year_and_month()).distinct())
-        days = counts.read(merge.scope).select("*", *year_and_month()).join(reached, reached.columns, "left_semi")
-        refresh_rows(averages, monthly_adt(days, calendar), MONTHLY_KEY, reached, merge.scope)
+        table.refresh(lambda reach: monthly_adt(counts.current(reach), calendar), counts.merge(batch))
 
     records = stream_input(spark, input_dir, "daily_records", pace.files_per_batch)
     run_stream(records, update, f"{output_dir}/progress", pace)
-    return averages.read()
+    return table.read()
 
 
 def stream_daily_wide(
@@ -87,33 +89,32 @@ def stream_daily_wide(
     """Keep the daily counts joined with calendar and weather, whichever side arrives first."""
     output_dir = output_dir or scratch_dir(spark, "stream")
     calendar = Network(spark, input_dir, settings).calendar
-    counts = CurrentTable(spark, output_dir, DAILY_COUNTS, settings.site_buckets)
-    readings = CurrentTable(spark, output_dir, WEATHER_READINGS)
-    wide = SnapshotTable(spark, f"{output_dir}/daily_wide", counts.partition_by)
-    joined_weather = SnapshotTable(spark, f"{output_dir}/joined_weather")
+    counts = VersionLog(spark, output_dir, DAILY_COUNTS, settings.site_buckets)
+    readings, layout = VersionLog(spark, output_dir, WEATHER_READINGS), counts.layout
+    table = LiveTable(spark, output_dir, "daily_wide", _DAILY_WIDE, layout)
+    joined_weather = LiveTable(spark, output_dir, "weather_table", _WEATHER, Layout("year(date)"))
+
+    def with_all_sites_of(dates: DataFrame, reach: Reach) -> Reach:
+        months = layout.placed(dates).agg(F.collect_set("period")).first()[0]
+        rained_on = layout.placed(counts.current(Reach(months))).select(*reach.sites.columns)
+        return layout.reach_of(reach.sites.union(rained_on)) if months else reach
 
     def update(batch: DataFrame, _: int) -> None:
-        merge, _ = run_together(
+        reach, _ = run_together(
             spark,
             lambda: counts.merge(batch),
             lambda: readings.merge(batch.where(F.col("site_id") == settings.weather_site)),
         )
-        weather = weather_table(readings.read(), settings.weather_site)
-        if joined_weather.exists():
-            # A count reaches only its own row, and changed weather every site of its date.
-            dates = broadcast_if_small(weather.subtract(joined_weather.read()).select("date"))
-            months = scope_of(dates, {"period": MONTH_OF_DATE})
-            rained_on = counts.read(months).join(dates, "date", "left_semi").select(*merge.keys.columns)
-            reached, scope = broadcast_if_small(merge.keys.union(rained_on)), {*merge.scope, *months}
-            days = counts.read(scope).join(reached, reached.columns, "left_semi")
-            refresh_rows(wide, daily_wide(days, weather, calendar), DAILY_KEY, reached, scope)
-        else:
-            wide.replace(daily_wide(counts.read(), weather, calendar), clustered=True)
-        joined_weather.replace(weather)
+        weather = weather_table(readings.current(), settings.weather_site)
+        # A count reaches only its own site, and weather that changed since the last batch every site.
+        known = reach and joined_weather.exists()
+        reach = with_all_sites_of(weather.subtract(joined_weather.read()), reach) if known else None
+        table.refresh(lambda part: daily_wide(counts.current(part), weather, calendar), reach)
+        joined_weather.refresh(lambda _: weather)
 
     records = stream_input(spark, input_dir, "daily_records", pace.files_per_batch)
     run_stream(records, update, f"{output_dir}/progress", pace)
-    return wide.read()
+    return table.read()
 
 
 def stream_monthly_trend(
@@ -129,24 +130,16 @@ def stream_monthly_trend(
     only figures of its own month of the year, so a batch of April values then adds up just the Aprils.
     """
     output_dir = output_dir or scratch_dir(spark, "stream")
-    network = Network(spark, input_dir, settings)
-    values = CurrentTable(spark, output_dir, MONTHLY_VALUES, settings.site_buckets)
-    comparison = SnapshotTable(spark, f"{output_dir}/monthly_comparison", values.partition_by)
-    trend = SnapshotTable(spark, f"{output_dir}/monthly_trend", {"period": MONTHLY_VALUES.period})
+    comparison = StoredComparison(Network(spark, input_dir, settings), output_dir)
+    table = LiveTable(spark, output_dir, "monthly_trend", _MONTHLY_TREND, Layout(MONTHLY_VALUES.period))
 
     def update(batch: DataFrame, _: int) -> None:
-        merge = values.merge(batch)
-        if trend.exists():
-            recompute_sites(comparison, merge.keys, values, network)
-            months = whole_periods(merge.scope)
-        else:
-            comparison.replace(network.comparison_from(network.counts_from(values.read())))
-            months = None
-        trend.replace(monthly_trend(comparison.read(months)), months)
+        _, reach = comparison.merge(batch)
+        table.refresh(lambda months: monthly_trend(comparison.table.read(months)), reach and Reach(reach.periods))
 
     records = stream_input(spark, input_dir, "monthly_records", pace.files_per_batch)
     run_stream(records, update, f"{output_dir}/progress", pace)
-    return trend.read()
+    return table.read()
 
 
 def stream_silent_sites(
@@ -158,21 +151,22 @@ def stream_silent_sites(
 ) -> DataFrame:
     """Keep a list of the counters whose last positive count lags the network's by `min_days` or more.
 
-    The state is one date per site. The list is written whole, because a new network date changes
+    The state is one date per site. The list is worked out whole, because a new network date changes
     every row of it.
     """
     output_dir = output_dir or scratch_dir(spark, "stream")
-    silent = SnapshotTable(spark, f"{output_dir}/silent_sites")
+    table = LiveTable(spark, output_dir, "silent_sites", _SILENT_SITES, Layout("year(last_date)"))
 
     def update(last_dates: DataFrame, _: int) -> None:
         with cached(last_dates):
-            silent.replace(
+            silent = (
                 last_dates.withColumn("network_date", last_dates.agg(F.max("last_date")).scalar())
                 .withColumn("days_silent", F.datediff("network_date", "last_date"))
                 .where(F.col("days_silent") >= min_days)
             )
+            table.refresh(lambda _: silent)
 
     signs_of_life = type_daily(stream_input(spark, input_dir, "daily_records", pace.files_per_batch))
     last_dates = signs_of_life.where("total > 0").groupBy("site_id").agg(F.max("date").alias("last_date"))
     run_stream(last_dates, update, f"{output_dir}/progress", pace, "complete")
-    return silent.read()
+    return table.read()

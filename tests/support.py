@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -145,16 +145,33 @@ def days_from(first: str, count: int) -> list[datetime.date]:
     return [datetime.date.fromisoformat(first) + datetime.timedelta(days) for days in range(count)]
 
 
+def read_plainly(table: Path, *columns: str) -> pa.Table:
+    """A stored table as a client without this library sees it."""
+    rows = pq.read_table(table).select(columns)
+    plain_types = [kind.value_type if pa.types.is_dictionary(kind) else kind for kind in rows.schema.types]
+    return rows.cast(pa.schema(zip(columns, plain_types)))
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The Parquet files in and below a folder. Spark gives every file that it writes a new name."""
+    return set(folder.rglob("part-*.parquet"))
+
+
 @contextmanager
-def stop_before_commit(table_name: str, version: int) -> Iterator[None]:
-    """Expect a run to die after it has written a version of a table, but before it has committed it."""
-    create = Folder.create_atomically
+def stop_at(owner: object, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Expect a run to die as it is about to call a method with arguments for which `when` holds."""
+    original = getattr(owner, method)
 
-    def create_or_stop(folder: Folder, name: str, text: str) -> None:
-        if folder.uri.endswith(table_name) and int(Path(name).stem) == version:
-            raise InterruptedError("stopped before the commit")
-        create(folder, name, text)
+    def call_or_stop(*arguments):
+        if when(*arguments):
+            raise InterruptedError("stopped on purpose")
+        return original(*arguments)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped before the commit"):
-        patch.setattr(Folder, "create_atomically", create_or_stop)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(owner, method, call_or_stop)
         yield
+
+
+def stop_before_state(table_name: str, state: str):
+    """Expect a run to die as it is about to note a state of a table, such as 'changing' or 'complete'."""
+    return stop_at(Folder, "set_state", lambda at, noted: at.uri.endswith(f"{table_name}.parquet") and noted == state)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyway.jobs.archive import add_pages_to_archive, compact_record_archive
-from tallyway.jobs.current import DAILY_COUNTS, CurrentTable
+from tallyway.jobs.current import DAILY_COUNTS, VersionLog
 from tallyway.operators.revisions import drop_redundant_versions
 from tallyway.plans.daily import daily_counts
 from tallyway.sources.schemas import NATURAL_KEYS
@@ -36,9 +36,9 @@ def test_pages_are_added_once_and_ties_ignore_the_order_of_runs(spark, tmp_path)
     assert pq.read_table(archive / "daily_rejects.parquet")["response_id"].to_pylist() == [3]
 
     compact_record_archive(spark, str(archive), f"{tmp_path}/compacted")
-    merged = CurrentTable(spark, str(tmp_path), DAILY_COUNTS)
+    merged = VersionLog(spark, str(tmp_path), DAILY_COUNTS)
     merged.merge(read_input(spark, str(archive), "daily_records"))
-    for counts in (daily_counts(spark, str(archive)), daily_counts(spark, f"{tmp_path}/compacted"), merged.read()):
+    for counts in (daily_counts(spark, str(archive)), daily_counts(spark, f"{tmp_path}/compacted"), merged.current()):
         assert_same_rows(counts.selectExpr("day(date)", "total"), [(1, 90), (2, 71), (3, 6)])
 
 

@@ -1,41 +1,78 @@
 """Correcting the months of a database that has already been built."""
 
-import pyarrow.parquet as pq
+import pytest
 
 from tallyway.jobs.corrections import correct_database
-from tallyway.jobs.database import store_tables
+from tallyway.jobs.database import TrafficDatabase, store_tables
 from tallyway.network import Network
-from tests.support import assert_same_rows, monthly_record, stop_before_commit, write_inputs
+from tallyway.settings import Settings
+from tallyway.sources.folders import Folder
+from tallyway.sources.schemas import DATABASE_TABLES
+from tests.support import assert_same_rows, data_files, monthly_record, read_plainly, stop_at, write_inputs
 
 LISTED = [("old", 2004, 1, 100), ("old", 2005, 1, 60), ("other", 2004, 1, 8), ("other", 2005, 1, 4)]
 LISTED += [("donor", 2004, 12, 1), ("donor", 2005, 1, 25), ("donor", 2005, 2, 50)]
+CORRECTED = [*LISTED[:4], ("donor", 2004, 12, 25), ("donor", 2005, 1, 50)]
 
 
-def test_a_correction_is_atomic_repeatable_and_reversible(spark, tmp_path):
-    records = [monthly_record(n, site, year, month, 2, adt) for n, (site, year, month, adt) in enumerate(LISTED)]
-    inputs = write_inputs(tmp_path / "in", monthly_records=records, site_splits=[("old", "donor", 2005)])
-    rules = write_inputs(tmp_path / "rules", site_shifts=[("donor", 2005, None, -1)])
-    folder = tmp_path / "db [1]"
-    database = store_tables(Network(spark, inputs), str(folder))
+class SmallDatabase:
+    """A database in which a donor's values are listed one month late."""
 
-    def correct(rules_dir: str):
-        return correct_database(spark, database.path, inputs, rules_dir).drop("day_type", "prev_year_change")
+    def __init__(self, spark, tmp_path):
+        records = [monthly_record(n, site, year, month, 2, adt) for n, (site, year, month, adt) in enumerate(LISTED)]
+        self.spark, self.folder = spark, tmp_path / "db [1]"
+        self.inputs = write_inputs(tmp_path / "in", monthly_records=records, site_splits=[("old", "donor", 2005)])
+        self.rules = write_inputs(tmp_path / "rules", site_shifts=[("donor", 2005, None, -1)])
+        store_tables(Network(spark, self.inputs), str(self.folder))
 
-    def stored_counts():
-        return database.table("monthly_counts").select("site_id", "year", "month", "adt")
+    def correct(self, rules_dir: str):
+        changed = correct_database(self.spark, str(self.folder), self.inputs, rules_dir)
+        return changed.drop("day_type", "prev_year_change")
 
-    with stop_before_commit(folder.name, 0):
-        correct(rules)
-    assert_same_rows(stored_counts(), LISTED)
-    (written,) = folder.glob("monthly_counts.parquet/*/*/monthly_counts.parquet")
-    assert set(pq.read_table(written)["site_id"].to_pylist()) == {"old", "donor"}
+    def counts(self):
+        return read_plainly(self.folder / "monthly_counts.parquet", "site_id", "year", "month", "adt")
 
+
+@pytest.fixture
+def database(spark, tmp_path):
+    return SmallDatabase(spark, tmp_path)
+
+
+def test_a_correction_shows_in_plain_parquet_and_is_repeatable_and_reversible(spark, database):
     changed = [(2004, 12, "updated", 1, 25), (2005, 1, "updated", 25, 50), (2005, 2, "deleted", 50, None)]
-    assert_same_rows(correct(rules), [("donor", *row) for row in changed])
+    assert_same_rows(database.correct(database.rules), [("donor", *row) for row in changed])
+    assert_same_rows(database.counts(), CORRECTED)
     assert_same_rows(spark.sql("SELECT year, change_pct FROM annual_trend"), [(2005, (10 - 50) / 2)])
-    displaced = pq.read_table(folder / "displaced_values.parquet", columns=["listed_year", "listed_month", "adt"])
+    displaced = read_plainly(database.folder / "displaced_values.parquet", "listed_year", "listed_month", "adt")
     assert_same_rows(displaced, [(2004, 12, 1)])
 
-    assert_same_rows(correct(rules), [])
-    assert_same_rows(correct(inputs).select("action", "adt"), [("updated", 1), ("updated", 25), ("inserted", 50)])
-    assert_same_rows(stored_counts(), LISTED)
+    files = data_files(database.folder / "monthly_counts.parquet")
+    assert_same_rows(database.correct(database.rules), [])
+    assert data_files(database.folder / "monthly_counts.parquet") == files
+
+    restored = database.correct(database.inputs).select("action", "adt")
+    assert_same_rows(restored, [("updated", 1), ("updated", 25), ("inserted", 50)])
+    assert_same_rows(database.counts(), LISTED)
+
+
+def test_a_stop_before_the_switch_changes_nothing_and_one_within_it_is_completed(spark, database):
+    with stop_at(Folder, "set_state"):
+        database.correct(database.rules)
+    assert_same_rows(database.counts(), LISTED)
+    assert not (database.folder / "displaced_values.parquet").exists()
+
+    with stop_at(Folder, "rename", lambda _, name, new_name: new_name == "monthly_counts.parquet"):
+        database.correct(database.rules)
+    with pytest.raises(ValueError, match="has not finished"):
+        TrafficDatabase(spark, str(database.folder))
+    database.correct(database.rules)
+    assert_same_rows(database.counts(), CORRECTED)
+
+
+def test_a_corrected_database_equals_one_built_with_the_shifts(spark, hostile_dir, tmp_path):
+    corrected = store_tables(Network(spark, hostile_dir), f"{tmp_path}/corrected")
+    correct_database(spark, corrected.path, hostile_dir, hostile_dir)
+    built = store_tables(Network(spark, hostile_dir, Settings(correct_shifts=True)), f"{tmp_path}/built")
+    for name in ("monthly_counts", "monthly_comparison"):
+        stored = read_plainly(tmp_path / f"corrected/{name}.parquet", *DATABASE_TABLES[name].columns)
+        assert_same_rows(stored, built.table(name))

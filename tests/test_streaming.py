@@ -10,7 +10,6 @@ import pytest
 
 from tallyway import Settings
 from tallyway.definitions import sql_definition
-from tallyway.jobs.current import DAILY_COUNTS, CurrentTable
 from tallyway.sources.schemas import ROW_IDS, SCHEMAS
 from tallyway.streaming import pages, records
 from tallyway.streaming.runner import Pace, run_stream
@@ -20,7 +19,8 @@ from tests.support import (
     daily_record,
     deliver,
     monthly_record,
-    stop_before_commit,
+    read_plainly,
+    stop_before_state,
     write_inputs,
 )
 
@@ -76,7 +76,7 @@ def test_a_withdrawn_day_leaves_its_month_and_a_stale_record_does_not_bring_it_b
         return records.stream_monthly_adt(spark, input_dir, str(tmp_path / "out")).select("n_days", "adt")
 
     assert_same_rows(after(daily_record(1, "a", day, 5)), [(1, 5)])
-    with stop_before_commit("monthly_adt", version=2):
+    with stop_before_state("monthly_adt", "changing"):
         after(daily_record(2, "a", day, None, hours=2))
     assert after(daily_record(3, "a", day, 7, hours=1)).isEmpty()
 
@@ -119,7 +119,6 @@ def test_a_site_that_catches_up_leaves_the_silent_list(spark, tmp_path):
 
 def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
     input_dir, output_dir = write_inputs(tmp_path / "in"), str(tmp_path / "out")
-    stored = CurrentTable(spark, output_dir, DAILY_COUNTS)
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(records.stream_daily_counts, spark, input_dir, output_dir, pace=Pace(interval="1 second"))
         while not (running.done() or spark.streams.active):
@@ -129,7 +128,7 @@ def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
             for total in (5, 6):
                 deliver(tmp_path / "in", "daily_records", [daily_record(total, "a", date(2012, 1, 1), total)])
                 query.processAllAvailable()
-                assert_same_rows(stored.read().select("total"), [(total,)])
+                assert_same_rows(read_plainly(tmp_path / "out/daily_counts.parquet", "total"), [(total,)])
         finally:
             query.stop()
         assert running.result().count() == 1

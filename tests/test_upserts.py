@@ -1,4 +1,4 @@
-"""Atomic tables, and merges that can be repeated and stopped."""
+"""Tables that are kept current, and merges that can be repeated and stopped."""
 
 import datetime
 from datetime import date
@@ -9,77 +9,101 @@ from pyspark.errors import PySparkException
 
 from tallyway import Settings
 from tallyway.definitions import sql_definition
-from tallyway.jobs.current import DAILY_COUNTS, CurrentTable
-from tallyway.jobs.upserts import compact_table, refresh_comparison, upsert_daily_counts, upsert_monthly_values
-from tallyway.sources.snapshots import SnapshotTable
+from tallyway.jobs import current
+from tallyway.jobs.current import DAILY_COUNTS, VersionLog
+from tallyway.jobs.upserts import refresh_comparison, upsert_daily_counts, upsert_monthly_values
+from tallyway.sources.live_tables import Layout, LiveTable, Reach
+from tallyway.sources.schemas import DATABASE_TABLES, TableSpec
 from tests.support import (
     NOON,
     assert_matches_sql,
     assert_same_rows,
     chart_body,
     daily_record,
+    data_files,
     monthly_record,
-    stop_before_commit,
+    read_plainly,
+    stop_before_state,
     write_inputs,
 )
 
-BY_TENS = {"tens": "id div 10"}
 
+def numbers(spark, folder) -> LiveTable:
+    """A table of ids, partitioned by their tens."""
+    return LiveTable(spark, str(folder), "numbers", TableSpec("id bigint", ("id",)), Layout("int(id div 10)"))
 
-def test_replacing_a_partition_leaves_the_others_and_earlier_readers_alone(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), BY_TENS)
-    table.replace(spark.range(0, 30, 5))
-    earlier, untouched_files = table.read(), table.read([(0,)]).inputFiles()
-    table.replace(spark.range(11, 12), [(1,), (2,)])
 
-    assert_same_rows(SnapshotTable(spark, str(tmp_path)).read(), [(0,), (5,), (11,)])
-    assert_same_rows(earlier, spark.range(0, 30, 5))
-    assert table.read([(0,)]).inputFiles() == untouched_files
-    assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["tens=1", "tens=2"]
+def test_a_refresh_writes_only_partitions_with_changes_and_can_empty_one(spark, tmp_path):
+    table, stored = numbers(spark, tmp_path), tmp_path / "numbers.parquet"
+    table.refresh(lambda _: spark.range(0, 40, 5))
+    untouched_files = data_files(stored / "period=0") | data_files(stored / "period=3")
 
+    changed = table.refresh(lambda _: spark.range(36).where("id IN (11, 15, 30, 35)"), Reach([1, 2, 3]))
+    assert_same_rows(changed, [(10, "deleted"), (11, "inserted"), (20, "deleted"), (25, "deleted")])
+    assert_same_rows(read_plainly(stored, "id"), [(0,), (5,), (11,), (15,), (30,), (35,)])
+    assert untouched_files < data_files(stored)
 
-def test_a_failed_or_misplaced_write_changes_nothing(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path), BY_TENS)
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    table.replace(spark.range(3))
+
+def test_a_failed_refresh_changes_nothing(spark, tmp_path):
+    table = numbers(spark, tmp_path)
+    table.refresh(lambda _: spark.range(3))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(50).selectExpr("if(id < 49, id, raise_error('stop')) AS id"), clustered=True)
-    with pytest.raises(ValueError, match="outside"):
-        table.replace(spark.range(20), [(0,)])
-    with pytest.raises(ValueError, match="partitioned by"):
-        SnapshotTable(spark, str(tmp_path), {"tens": "id div 100"}).replace(spark.range(1), [(0,)])
+        table.refresh(lambda _: spark.range(50).selectExpr("if(id < 49, id, raise_error('stop')) AS id"))
     assert_same_rows(table.read(), spark.range(3))
 
 
-def test_a_path_may_look_like_a_pattern(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path / "run [1] {ä}"), BY_TENS)
-    table.replace(spark.range(20))
-    assert_same_rows(table.read(), spark.range(20))
+def test_a_table_that_was_left_half_changed_is_derived_whole(spark, tmp_path):
+    table = numbers(spark, tmp_path)
+    table.refresh(lambda _: spark.range(30))
+    with stop_before_state("numbers", "complete"):
+        table.refresh(lambda _: spark.range(0), Reach([1]))
+    table.refresh(lambda reach: Layout("id div 10").within(spark.range(31), reach), Reach([3]))
+    assert_same_rows(table.read(), spark.range(31))
 
 
-def test_the_last_of_many_commits_is_read(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path))
-    for size in range(6, -1, -1):
-        table.replace(spark.range(size))
-        assert table.read().count() == size
+def test_a_path_may_look_like_a_pattern_and_an_empty_table_keeps_its_columns(spark, tmp_path):
+    folder = tmp_path / "run [1] {ä}"
+    for size in (0, 25, 3, 0):
+        numbers(spark, folder).refresh(lambda _: spark.range(size))
+        assert_same_rows(read_plainly(folder / "numbers.parquet", "id"), spark.range(size))
 
 
 def rows_written(folder) -> int:
-    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+    return sum(pq.read_metadata(file).num_rows for file in data_files(folder))
+
+
+FORTY_SITES = [daily_record(0, f"site {n}", date(2012, month, 1), 5) for n in range(40) for month in (1, 2)]
+REVISED = [daily_record(1, "site 7", date(2012, 2, 1), 6), daily_record(2, "site 8", date(2012, 2, 1), 0)]
 
 
 def test_a_merge_writes_only_the_rows_that_win_and_compacting_changes_none(spark, table, tmp_path):
-    counts = CurrentTable(spark, str(tmp_path), DAILY_COUNTS)
-    records = [daily_record(0, f"site {n}", date(2012, month, 1), 5) for n in range(40) for month in (1, 2)]
-    revised = [daily_record(1, "site 7", date(2012, 2, 1), 6), daily_record(2, "site 8", date(2012, 2, 1), 0)]
-    for batch, n_rows in ((records, 80), (records, 80), (records + revised, 82), (revised, 82)):
+    counts = VersionLog(spark, str(tmp_path), DAILY_COUNTS)
+    for batch, n_rows in ((FORTY_SITES, 80), (FORTY_SITES, 80), (FORTY_SITES + REVISED, 82), (REVISED, 82)):
         counts.merge(table("daily_records", batch))
         assert rows_written(tmp_path) == n_rows
-    before = counts.read()
-    compact_table(spark, f"{tmp_path}/daily_counts")
-    assert_same_rows(counts.read(), before)
-    assert rows_written(tmp_path) == 82 + 40 and before.count() == 79
+    before = counts.current()
+    counts.compact()
+    assert_same_rows(counts.current(), before)
+    assert rows_written(tmp_path) == 82 + 80 and before.count() == 79
+
+
+def test_a_log_of_many_small_files_compacts_itself_and_still_knows_withdrawals(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(current, "_MAX_SPARE_FILES", 1)
+    for batch in (FORTY_SITES, REVISED, FORTY_SITES):
+        VersionLog(spark, str(tmp_path), DAILY_COUNTS).merge(table("daily_records", batch))
+    counts = VersionLog(spark, str(tmp_path), DAILY_COUNTS).current()
+    assert len(counts.inputFiles()) == 2 and counts.count() == 79
+
+
+def test_a_small_merge_reads_only_its_month_bucket_and_sites(spark, table, tmp_path):
+    counts = VersionLog(spark, str(tmp_path), DAILY_COUNTS, site_buckets=8)
+    counts.merge(table("daily_records", FORTY_SITES))
+    reached = counts.current(counts.merge(table("daily_records", REVISED[:1])))
+    scan = reached._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata()
+    assert "EqualTo(site_id,site 7)" in scan.apply("PushedFilters")
+    assert "201202" in scan.apply("PartitionFilters") and "bucket_of_8" in scan.apply("PartitionFilters")
+    with pytest.raises(ValueError, match="partitioned by"):
+        VersionLog(spark, str(tmp_path), DAILY_COUNTS, site_buckets=4).current()
 
 
 @pytest.fixture
@@ -103,16 +127,20 @@ def test_pages_win_ties_stale_ones_revive_nothing_and_a_rerun_changes_nothing(sp
     def actions():
         return upsert_daily_counts(spark, revised_january, str(tmp_path)).selectExpr("day(date)", "action")
 
+    def table_files():
+        return data_files(tmp_path / "daily_counts.parquet") | data_files(tmp_path / "versions")
+
     assert_same_rows(actions(), ACTIONS)
-    stored = CurrentTable(spark, str(tmp_path), DAILY_COUNTS).read()
+    stored, files = spark.read.parquet(f"{tmp_path}/daily_counts.parquet"), table_files()
     assert_same_rows(stored.selectExpr("day(date)", "dir2"), [(1, 6), (2, None), (4, 6), (6, 6), (7, 1)])
     assert_same_rows(actions(), [(day, "unchanged") for day in (1, 2, 4, 6, 7)])
+    assert table_files() == files
 
 
 def test_a_stopped_merge_leaves_the_old_table_and_a_restart_completes_it(spark, revised_january, tmp_path):
-    with stop_before_commit("daily_counts", version=2):
+    with stop_before_state("daily_counts", "changing"):
         upsert_daily_counts(spark, revised_january, str(tmp_path))
-    stored = CurrentTable(spark, str(tmp_path), DAILY_COUNTS).read()
+    stored = spark.read.parquet(f"{tmp_path}/daily_counts.parquet")
     assert_same_rows(stored.selectExpr("day(date)", "total"), [(day, 10) for day in (1, 2, 3, 4, 6)])
     report = upsert_daily_counts(spark, revised_january, str(tmp_path))
     assert_same_rows(report.selectExpr("day(date)", "action"), ACTIONS)
@@ -124,11 +152,11 @@ def test_merging_the_same_monthly_pages_again_changes_nothing(spark, hostile_dir
     assert_same_rows(again.groupBy("action").count(), [("unchanged", first.where("action != 'deleted'").count())])
 
 
-def test_a_refresh_stopped_between_its_commits_is_completed(spark, hostile_dir, tmp_path):
+def test_a_refresh_stopped_between_its_two_tables_is_completed(spark, hostile_dir, tmp_path):
     def refresh():
         return refresh_comparison(spark, hostile_dir, str(tmp_path), Settings(site_buckets=3))
 
-    with stop_before_commit("monthly_comparison", version=2):
+    with stop_before_state("monthly_comparison", "changing"):
         refresh()
     assert_matches_sql(refresh(), sql_definition("comparison_changes"), hostile_dir)
     assert refresh().isEmpty()
@@ -137,7 +165,8 @@ def test_a_refresh_stopped_between_its_commits_is_completed(spark, hostile_dir,
         f"WITH versions AS ({sql_definition('merged_monthly_records')}) "
         f"FROM (WITH monthly_records AS (FROM versions) FROM ({sql_definition('monthly_comparison')}))"
     )
-    assert_matches_sql(SnapshotTable(spark, f"{tmp_path}/monthly_comparison").read(), rebuilt, hostile_dir)
+    stored = read_plainly(tmp_path / "monthly_comparison.parquet", *DATABASE_TABLES["monthly_comparison"].columns)
+    assert_matches_sql(stored, rebuilt, hostile_dir)
 
 
 def test_a_donors_revision_reaches_its_old_site_in_another_bucket_and_no_other_site(spark, tmp_path):
@@ -146,6 +175,9 @@ def test_a_donors_revision_reaches_its_old_site_in_another_bucket_and_no_other_s
     page = (1, "revised donor", "sof", chart_body([["Monat", 2005], ["Mai", 20]]), NOON)
     splits = [("old", "revised donor", 2005), ("old", "other donor", 2005)]
     input_dir = write_inputs(tmp_path / "in", monthly_records=records, raw_monthly=[page], site_splits=splits)
+    with stop_before_state("monthly_comparison", "changing"):
+        refresh_comparison(spark, input_dir, str(tmp_path), Settings(site_buckets=1000))
+    first_files = data_files(tmp_path / "monthly_comparison.parquet")
     changed = refresh_comparison(spark, input_dir, str(tmp_path), Settings(site_buckets=1000))
     assert_same_rows(changed.select("site_id", "old_adt", "adt"), [("old", 111, 121), ("revised donor", 10, 20)])
-    assert rows_written(tmp_path / "monthly_comparison") == len(levels) + 2
+    assert len(data_files(tmp_path / "monthly_comparison.parquet") - first_files) == 2
