@@ -42,8 +42,8 @@ _MAX_LOG_TRAFFIC = 43
 def date_features(weather: DataFrame, calendar: DataFrame) -> pa.Table:
     """The model's features for each date of the calendar, in order, and whether the date `has_weather`.
 
-    A missing reading is replaced with the mean for that month of the year. The calendar bounds this
-    table to a few megabytes, so it is sent to each task once rather than joined to every count.
+    A missing reading is replaced with the mean for that month of the year. This table takes some
+    40 KB for a year of the calendar, so it is sent to each task once rather than joined to every count.
     """
     same_month = Window.partitionBy(F.month("date"))
     readings = {name: F.expr(value) for name, value in weather_model.WEATHER_FEATURES.items()}

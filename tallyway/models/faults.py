@@ -55,6 +55,7 @@ def diagnose_counter_faults(daily: DataFrame, weather: DataFrame, calendar: Data
     - 'level_shift': a lasting step, as after a split or a new route. Only this has `is_fault` false.
 
     `ratio` is the traffic counted from `first_date` to `last_date` over the traffic expected.
+    `calendar` must cover all dates of `daily`.
     """
     measured = attach_day_types(daily.where("total > 0"), calendar)
     # A site learns from its healthy days, or from all if it never had one.

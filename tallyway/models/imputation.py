@@ -28,49 +28,54 @@ def impute_missing_days(
     """
     features = date_features(weather, calendar)
     hidden = f"(dayofyear(date) + length(site_id)) % {hide_one_in} = 0" if hide_one_in else "false"
-    days = (
-        _with_missing_days(daily, first=str(features["date"][0]), last=str(features["date"][-1]))
-        .where("total IS NULL OR total > 0")
-        .selectExpr(
-            "site_id",
-            "date",
-            f"CASE WHEN total IS NULL THEN 'gap' WHEN {hidden} THEN 'holdout' END AS kind",
-            "if(kind = 'holdout', total, NULL) AS actual",
-            "if(kind IS NULL, ln(total), NULL) AS observed",
-        )
-    )
-    fitted = checkpoint(fit_each_site(days, features, _with_expected, f"{days.schema.toDDL()}, expected double"))
-    return (
-        fitted.where("kind IS NOT NULL")
-        .join(F.broadcast(network_swing(fitted)), "date")
-        .select("site_id", "date", "kind", "actual", from_log("expected + swing").alias("estimate"))
-    )
+    first, last = (f"DATE '{features['date'][place]}'" for place in (0, -1))
+    days = _with_missing_days(daily, start=f"greatest(gap_start, {first})", stop=f"least(date, {last})")
+    return _estimate(days, features, hidden)
 
 
-def complete_daily_counts(daily: DataFrame, weather: DataFrame, calendar: DataFrame) -> DataFrame:
+def complete_daily_counts(
+    daily: DataFrame, weather: DataFrame, calendar: DataFrame, max_silent_years: int = 10
+) -> DataFrame:
     """The counted days and an estimate for each day of an outage: `site_id, date, total, estimated`.
 
-    A negative total is no count, so its day is estimated too. `calendar` must cover all dates of `daily`.
+    A negative total is no count, so its day is estimated too. A gap that holds more than `max_silent_years`
+    whole calendar years is no outage. `calendar` must cover all dates of `daily` and of the outages.
     """
     daily = daily.withColumn("total", F.expr("if(total > 0, total, NULL)"))
-    estimates = impute_missing_days(daily, weather, calendar, hide_one_in=None)
+    is_outage = f"year(date) - year(gap_start - 1) - 1 <= {max_silent_years}"
+    days = _with_missing_days(daily, start=f"if({is_outage}, gap_start, date)", stop="date")
+    estimates = _estimate(days, date_features(weather, calendar), hidden="false")
     return daily.where("total > 0").selectExpr("site_id", "date", "total", "false AS estimated").union(
         estimates.selectExpr("site_id", "date", "bigint(round(estimate))", "true")
     )
 
 
-def _with_missing_days(daily: DataFrame, first: str, last: str) -> DataFrame:
-    """Each site's days from `first` to `last`, with a null `total` on those between two measured days."""
-    previous = F.lag("date").over(Window.partitionBy("site_id").orderBy("date"))
+def _estimate(days: DataFrame, features: pa.Table, hidden: str) -> DataFrame:
+    """Estimate the days that have no total, and those for which the SQL condition `hidden` holds."""
+    days = days.where("total IS NULL OR total > 0").selectExpr(
+        "site_id",
+        "date",
+        f"CASE WHEN total IS NULL THEN 'gap' WHEN {hidden} THEN 'holdout' END AS kind",
+        "if(kind = 'holdout', total, NULL) AS actual",
+        "if(kind IS NULL, ln(total), NULL) AS observed",
+    )
+    fitted = checkpoint(fit_each_site(days, features, _with_expected, f"{days.schema.toDDL()}, expected double"))
+    return (
+        fitted.where("kind IS NOT NULL")
+        .join(F.broadcast(network_swing(fitted)), "date")
+        .select("site_id", "date", "kind", "actual", from_log("expected + swing").alias("estimate"))
+    )
+
+
+def _with_missing_days(daily: DataFrame, start: str, stop: str) -> DataFrame:
+    """Widen each row to the days from `start` to `stop`, with a null `total` on all but its own.
+
+    Both are SQL expressions over the row's `date` and `gap_start`, the day after the site's previous row.
+    """
+    after_previous = F.date_add(F.lag("date").over(Window.partitionBy("site_id").orderBy("date")), 1)
     return (
-        daily.withColumn("previous", previous)
-        .selectExpr(
-            "site_id",
-            "total",
-            "date AS measured",
-            f"greatest(coalesce(date_add(previous, 1), date), DATE '{first}') AS start",
-            f"least(date, DATE '{last}') AS stop",
-        )
+        daily.withColumn("gap_start", F.coalesce(after_previous, "date"))
+        .selectExpr("site_id", "total", "date AS measured", f"{start} AS start", f"{stop} AS stop")
         .where("start <= stop")
         .selectExpr("*", "explode(sequence(start, stop)) AS date")
         .selectExpr("site_id", "date", "if(date = measured, total, NULL) AS total")

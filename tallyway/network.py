@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,20 +44,17 @@ class Network:
     @cached_property
     def dates(self) -> DataFrame:
         """`date, weekday` for the calendar's years."""
-        return calendars.date_spine(self.spark, self.settings.first_year, self.settings.last_year)
+        return calendars.date_spine(self.spark, self.settings.years)
 
     @cached_property
     def holidays(self) -> DataFrame:
         """`year, rule_order, date, name`."""
-        years = self.settings.first_year, self.settings.last_year
-        return self._stored_or("holiday_table", lambda: calendars.holiday_table(self.input("holiday_rules"), *years))
+        return self._holidays_of(self.settings.years)
 
     @cached_property
     def calendar(self) -> DataFrame:
         """`date, weekday, day_type`."""
-        return self._stored_or(
-            "calendar_table", lambda: calendars.apply_holidays(calendars.classify_weekdays(self.dates), self.holidays)
-        )
+        return self._stored_or("calendar_table", lambda: self.calendar_of(self.settings.years))
 
     @cached_property
     def day_counts(self) -> DataFrame:
@@ -101,6 +98,11 @@ class Network:
         """Each monthly count beside its two bases, with split sites merged."""
         return self._stored_or("monthly_comparison", lambda: self.comparison_from(self.monthly_counts))
 
+    def calendar_of(self, years: Sequence[int]) -> DataFrame:
+        """`calendar` for other years, such as those in the data. A database knows only the holidays of its build."""
+        days = calendars.classify_weekdays(calendars.date_spine(self.spark, years))
+        return calendars.apply_holidays(days, self._holidays_of(years))
+
     def counts_from(self, values: DataFrame) -> DataFrame:
         """`monthly_counts` worked out from other monthly values."""
         return repairs.monthly_counts(values, self.day_counts, self.settings.legacy_until)
@@ -109,6 +111,9 @@ class Network:
         """`comparison` worked out from other monthly counts."""
         return comparison.monthly_comparison(counts, self.input("site_splits"), self.settings.base_year)
 
+    def _holidays_of(self, years: Sequence[int]) -> DataFrame:
+        return self._stored_or("holiday_table", lambda: calendars.holiday_table(self.input("holiday_rules"), years))
+
     @cached_property
     def _is_database(self) -> bool:
         return holds_database(Folder(self.spark, self.input_dir))

@@ -1,23 +1,30 @@
 """Holidays, the calendar of day types, and the day counts that weight monthly values.
 
-A calendar spans at most `MAX_YEARS`. That bounds it and everything derived from it, whatever the
-number of sites, and is why the `attach_*` functions may broadcast.
+A calendar covers any set of the years 1 to 9999. That bounds it, at under four million dates, and
+everything derived from it, whatever the number of sites. It is why the `attach_*` functions may broadcast.
 """
 
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterable
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.functions.dates import easter_sunday, real_date, year_and_month
 from tallyway.functions.day_types import CALENDAR_TYPES, MON_FRI, SAT, SUN_HOLIDAY, WORKDAY
 
-MAX_YEARS = 400
 
+def years_of(rows: DataFrame, bridge: int = 0) -> list[int]:
+    """The years of the column `date`, in order, and those of each gap of at most `bridge` years between them."""
+    years = sorted(rows.agg(F.collect_set(F.year("date"))).first()[0])
+    gaps = (range(before + 1, after) for before, after in pairwise(years))
+    return sorted(years + [year for gap in gaps if len(gap) <= bridge for year in gap])
 
-def holiday_table(rules: DataFrame, first_year: int, last_year: int) -> DataFrame:
+
+def holiday_table(rules: DataFrame, years: Iterable[int]) -> DataFrame:
     """Apply each holiday rule to each year: `year, rule_order, date, name`.
 
     A rule is either an offset from Easter Sunday or a fixed month and day. A fixed day that a
@@ -26,20 +33,20 @@ def holiday_table(rules: DataFrame, first_year: int, last_year: int) -> DataFram
     movable = F.date_add(easter_sunday(), "easter_offset")
     date = F.when(F.col("easter_offset").isNotNull(), movable).otherwise(real_date())
     return (
-        rules.withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
+        rules.select("*", _each_year(years))
         .select("year", "rule_order", date.alias("date"), "name")
         .where("date IS NOT NULL")
     )
 
 
-def date_spine(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
-    """Every date of the given years: `date, weekday`, with Monday as 0."""
-    if not 0 <= last_year - first_year < MAX_YEARS:
-        raise ValueError(f"a calendar spans 1 to {MAX_YEARS} years, not {first_year} to {last_year}")
-    first, last = datetime.date(first_year, 1, 1), datetime.date(last_year, 12, 31)
-    date = f"date_add(DATE '{first}', int(id))"
-    return spark.range(0, (last - first).days + 1, numPartitions=1).selectExpr(
-        f"{date} AS date", f"weekday({date}) AS weekday"
+def date_spine(spark: SparkSession, years: Iterable[int]) -> DataFrame:
+    """Every date of the given years, which need not be consecutive: `date, weekday`, with Monday as 0."""
+    days = "explode(sequence(0, dayofyear(make_date(year, 12, 31)) - 1)) AS days"
+    return (
+        spark.range(1, numPartitions=1)
+        .select(_each_year(years))
+        .selectExpr("year", days)
+        .selectExpr("date_add(make_date(year, 1, 1), days) AS date", "weekday(date) AS weekday")
     )
 
 
@@ -95,3 +102,10 @@ def attach_base_weights(rows: DataFrame, weights: DataFrame) -> DataFrame:
     """Add `base_n_days`: the calendar days of the row's month and day type in its `base_year`."""
     base_weights = weights.withColumnsRenamed({"year": "base_year", "n_days": "base_n_days"})
     return rows.join(F.broadcast(base_weights), ["base_year", "month", "day_type"])
+
+
+def _each_year(years: Iterable[int]) -> Column:
+    years = sorted(set(years))
+    if years and not datetime.MINYEAR <= years[0] <= years[-1] <= datetime.MAXYEAR:
+        raise ValueError(f"a calendar covers years from 1 to 9999, not {years[0]} to {years[-1]}")
+    return F.explode(F.expr(f"array({', '.join(map(str, years))})").cast("array<int>")).alias("year")

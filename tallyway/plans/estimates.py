@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.models import (
@@ -15,12 +13,13 @@ from tallyway.models import (
     neighbours,
     network_index,
     robust_trend,
+    saturdays,
     series_trends,
     split_proposals,
     weather,
 )
 from tallyway.network import Network
-from tallyway.operators.calendars import apply_holidays, classify_weekdays
+from tallyway.operators.calendars import years_of
 from tallyway.operators.profiles import profile_vectors
 from tallyway.plans.daily import site_traffic_profile
 from tallyway.session import checkpoint
@@ -75,13 +74,18 @@ def impute_missing_days(spark: SparkSession, input_dir: str, settings: Settings
     return imputation.impute_missing_days(network.daily_counts, network.weather, network.calendar)
 
 
-def complete_daily_counts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each site's daily series without gaps, for yearly totals: counted days, and estimates for outages."""
-    daily = checkpoint(Network(spark, input_dir, settings).daily_counts)
-    first, last = daily.selectExpr("year(min(date))", "year(max(date))").first()
-    network = Network(spark, input_dir, replace(settings, first_year=first, last_year=last) if first else settings)
-    calendar = apply_holidays(classify_weekdays(network.dates), network.holidays)
-    return imputation.complete_daily_counts(daily, network.weather, calendar)
+def complete_daily_counts(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, max_silent_years: int = 10
+) -> DataFrame:
+    """Each site's daily series without gaps, for yearly totals: counted days, and estimates for outages.
+
+    It covers all years in the data. A gap that holds more than `max_silent_years` whole years is no outage,
+    but a closure or a mistyped year: the days on both sides are kept, and none is estimated between them.
+    """
+    network = Network(spark, input_dir, settings)
+    daily = checkpoint(network.daily_counts)
+    calendar = network.calendar_of(years_of(daily, bridge=max_silent_years))
+    return imputation.complete_daily_counts(daily, network.weather, calendar, max_silent_years)
 
 
 def predict_daily_counts(
@@ -100,9 +104,10 @@ def forecast_monthly_adt(
 
 
 def diagnose_counter_faults(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The episodes in which a counter was stuck, half dead, spiking or drifting, and real shifts."""
+    """The episodes, of any year, in which a counter was stuck, half dead, spiking or drifting, and real shifts."""
     network = Network(spark, input_dir, settings)
-    return faults.diagnose_counter_faults(network.daily_counts, network.weather, network.calendar)
+    daily = checkpoint(network.daily_counts)
+    return faults.diagnose_counter_faults(daily, network.weather, network.calendar_of(years_of(daily)))
 
 
 def propose_site_splits(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -121,3 +126,16 @@ def decompose_monthly_traffic(spark: SparkSession, input_dir: str, settings: Set
 def site_trend_significance(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which sites steadily grow or shrink, how fast, and how sure that is among so many sites."""
     return series_trends.site_trend_significance(Network(spark, input_dir, settings).monthly_counts)
+
+
+def recover_legacy_day_types(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS, hide_one_in: int = 4
+) -> DataFrame:
+    """Monday-to-Friday and Saturday traffic in the early years, whose weekday value covers both.
+
+    One in `hide_one_in` site-years has its published Saturdays hidden, to show the error; 0 hides none.
+    """
+    network = Network(spark, input_dir, settings)
+    return saturdays.recover_legacy_day_types(
+        network.monthly_values, network.day_counts, settings.legacy_until, hide_one_in
+    )

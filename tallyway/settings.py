@@ -29,5 +29,12 @@ class Settings:
     site_buckets: int = 1
     correct_shifts: bool = False
 
+    @property
+    def years(self) -> range:
+        """The years of the calendar."""
+        if self.last_year < self.first_year:
+            raise ValueError(f"the calendar cannot run from {self.first_year} to {self.last_year}")
+        return range(self.first_year, self.last_year + 1)
+
 
 DEFAULTS = Settings()

@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 from dateutil.easter import easter
 
+from tallyway import Settings
 from tallyway.functions.dates import easter_sunday
 from tallyway.operators import calendars
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, days_from
 
 
 def test_easter_in_every_gregorian_year(spark):
@@ -18,7 +19,7 @@ def test_easter_in_every_gregorian_year(spark):
 def test_rules_without_a_date_give_no_row(table):
     rules = [(1, "leap", 2, 29, None), (2, "blank", None, None, None), (3, "offset wins", 2, 30, -2)]
     assert_same_rows(
-        calendars.holiday_table(table("holiday_rules", rules), 2011, 2012),
+        calendars.holiday_table(table("holiday_rules", rules), [2011, 2012]),
         [
             (2012, 1, date(2012, 2, 29), "leap"),
             (2011, 3, date(2011, 4, 22), "offset wins"),
@@ -53,7 +54,20 @@ def test_day_counts_add_up(austria):
         assert n_days[row.year, row.month, "workday"] == row.mon_fri + row.sat
 
 
-@pytest.mark.parametrize("years", [(2012, 2011), (1600, 2100)])
-def test_a_calendar_has_a_bounded_span(spark, years):
+@pytest.mark.parametrize("first_year, last_year", [(2012, 2011), (0, 5), (9000, 10_000)])
+def test_a_calendar_has_a_bounded_span(spark, first_year, last_year):
     with pytest.raises(ValueError):
-        calendars.date_spine(spark, *years)
+        calendars.date_spine(spark, Settings(first_year=first_year, last_year=last_year).years)
+
+
+def test_a_calendar_can_hold_just_the_years_of_the_data(spark, austria):
+    dates = [(date(year, 7, 1),) for year in (2017, 1012, 2014, 2017, 9999)]
+    rows = spark.createDataFrame(dates, "date date")
+    assert calendars.years_of(rows) == [1012, 2014, 2017, 9999]
+    assert calendars.years_of(rows, bridge=2) == [1012, 2014, 2015, 2016, 2017, 9999]
+    assert calendars.date_spine(spark, calendars.years_of(rows.limit(0))).isEmpty()
+
+    calendar = austria.calendar_of([1012, 2017, 9999])
+    days = days_from("1012-01-01", 366) + days_from("2017-01-01", 365) + days_from("9999-01-01", 365)
+    assert_same_rows(calendar.drop("day_type"), [(day, day.weekday()) for day in days])
+    assert_same_rows(calendar.where("date = '2017-04-17'"), [(date(2017, 4, 17), 0, "sun_holiday")])
