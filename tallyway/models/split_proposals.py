@@ -7,12 +7,15 @@ likely it is among the counters that fit as well. A person should confirm it on
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.functions.dates import month_number, split_month_number, year_and_month
 from tallyway.functions.day_types import WORKDAY
 from tallyway.operators.comparison import PREV_YEAR
+from tallyway.operators.order_statistics import first_rows
 from tallyway.session import checkpoint
 
 # A month's counters are sorted in slices of about 1% in volume.
@@ -32,6 +35,11 @@ _SAME_MONTH = 0.7
 _MAX_USUAL_GROWTH = 0.3
 # A drop is lasting if at least this share of the following months is low.
 _LOW_SHARE = 0.8
+# The drops for which a month's pairs are searched are dealt to up to this many tasks.
+_LANES = 16
+
+_DROP_KEY = ["site_id", "began"]
+_TIME_FIT = f"if(opened = began, {_SAME_MONTH}D, (1 - {_SAME_MONTH}D) / 2)"
 
 
 def propose_site_splits(
@@ -54,44 +62,31 @@ def propose_site_splits(
     Pairs that opened together are ranked beside single counters; the two rows share their `rank`. The more
     counters a month has, the more easily some pair fits by chance, and the less each pair weighs.
 
-    A drop meets every counter of its time that could be the only donor or the larger of two. The rest of
-    the loss is sorted in among the smaller counters, and meets those next to it, which are the best
-    partners there are. Ids decide only exact ties.
+    A loss is sorted in among the counters of its time and meets those next to it, which are the best
+    single donors there are. Pairs are searched only where even a perfect one could still enter the
+    shortlist, and only the best leave their task. Ids decide only exact ties.
     """
     counters = checkpoint(_new_counters(counts, daily, splits, min_months))
     blur = F.expr(f"{_GROWTH_SPREAD} / (1 - drop_factor)")
     drops = checkpoint(_lasting_drops(comparison, min_drop, min_months).withColumn("blur", blur))
     months = drops.selectExpr("*", f"explode(sequence(began - {_CHANCE_MONTHS}, began + {_CHANCE_MONTHS})) AS opened")
     edges = f"(-1, exp(-{_MAX_SIGMAS} * blur)), (1, exp({_MAX_SIGMAS} * blur))"
-    least_larger = f"(0, exp(-{_MAX_SIGMAS} * blur) / 2)"
-    probes = months.selectExpr("*", f"inline(array({edges}, {least_larger})) AS (edge, share)")
+    probes = months.selectExpr("*", f"inline(array({edges}, (0, 1D))) AS (edge, share)")
     placed = _sort_in(probes.withColumn("adt", F.expr("share * lost_adt")), counters)
 
-    key, in_time = ["site_id", "began"], "abs(opened - began) <= 1"
-    time_fit = f"if(opened = began, {_SAME_MONTH}D, (1 - {_SAME_MONTH}D) / 2)"
+    key, in_time = _DROP_KEY, "abs(opened - began) <= 1"
     crowds = placed.where("donor IS NULL").groupBy(*key, "drop_factor", "lost_adt").agg(
         F.expr(f"sum(if({in_time}, edge * place, 0)) AS n_candidates"),
-        F.expr(f"{_MEAN_FIT} * sum(if({in_time}, edge * place * {time_fit}, 0)) AS rivals"),
+        F.expr(f"{_MEAN_FIT} * sum(if({in_time}, edge * place * {_TIME_FIT}, 0)) AS rivals"),
         F.expr(f"({_MEAN_FIT} * sum(if({in_time}, 0, edge * place)) + 1) / {2 * _CHANCE_MONTHS - 2} AS by_chance"),
     )
-    columns = (*key, "lost_adt", "blur", "opened")
-    spans = placed.where(f"donor IS NULL AND {in_time}").groupBy(*columns)
-    spans = spans.agg((F.min("place") + 1).alias("low"), F.max("place").alias("high"))
-    firsts = _counters_between(spans, placed, "low", "high").selectExpr(*columns, "donor AS first", "place AS taken")
-    # A counter that exceeds the loss by itself goes best with the smallest ones.
-    rests = _sort_in(firsts.selectExpr("*", "greatest(lost_adt - first.donor_adt, 1e-9) AS adt"), counters)
-    partners = f"least(place + 1, taken) - {shortlist}", f"least(place + {shortlist}, taken - 1)"
-    pairs = _counters_between(rests.where("donor IS NULL"), rests, *partners)
-    # A month of n counters has (n - 1) / 2 pairs for each of them.
-    weights = counters.groupBy("opened").agg(F.expr(f"try_divide(2 * {_PAIR_ODDS}D, count(*) - 1) AS weight"))
-    pairs = pairs.join(F.broadcast(weights), "opened")
+    losses = placed.where(f"edge = 0 AND {in_time}").select(*key, "lost_adt", "blur", "opened", "place")
+    nearest = _counters_between(losses, placed, f"place - {shortlist - 1}", f"place + {shortlist}")
+    singles = _with_fit(nearest.selectExpr("*", "array(donor) AS donors", "1D AS weight"))
+    pairs = _best_pairs(_open_to_pairs(losses, singles, counters, shortlist), counters, shortlist)
     drop = Window.partitionBy(*key)
     proposals = (
-        firsts.selectExpr(*columns, "array(first) AS donors", "1D AS weight")
-        .union(pairs.selectExpr(*columns, "sort_array(array(first, donor))", "weight"))
-        .withColumn("sigmas", F.expr("ln(aggregate(donors.donor_adt, 0D, (sum, adt) -> sum + adt) / lost_adt) / blur"))
-        .where(f"abs(sigmas) <= {_MAX_SIGMAS}")
-        .withColumn("fit", F.expr(f"weight * exp(-sigmas * sigmas / 2) * {time_fit}"))
+        singles.union(_with_fit(pairs))
         .withColumn("all_fits", F.sum("fit").over(drop))
         .withColumn("rank", F.row_number().over(drop.orderBy(F.desc("fit"), "donors")))
         .where(F.col("rank") <= shortlist)
@@ -111,6 +106,72 @@ def propose_site_splits(
     )
 
 
+def _with_fit(proposals: DataFrame) -> DataFrame:
+    """The proposals whose `donors` together fit the loss at all, each with its `fit`."""
+    sigmas = "ln(aggregate(donors.donor_adt, 0D, (sum, adt) -> sum + adt) / lost_adt) / blur"
+    return (
+        proposals.withColumn("sigmas", F.expr(sigmas))
+        .where(f"abs(sigmas) <= {_MAX_SIGMAS}")
+        .selectExpr(*_DROP_KEY, "opened", "donors", f"weight * exp(-sigmas * sigmas / 2) * {_TIME_FIT} AS fit")
+    )
+
+
+def _open_to_pairs(losses: DataFrame, singles: DataFrame, counters: DataFrame, shortlist: int) -> DataFrame:
+    """The losses and months in which a perfect pair, at its `weight`, would reach the shortlist."""
+    # A month of n counters has (n - 1) / 2 pairs for each of them.
+    weights = counters.groupBy("opened").agg(F.expr(f"try_divide(2 * {_PAIR_ODDS}D, count(*) - 1) AS weight"))
+    last_listed = first_rows(singles, shortlist, _DROP_KEY, [F.desc("fit")]).where(F.col("rank") == shortlist)
+    return (
+        losses.join(F.broadcast(weights), "opened")
+        .join(last_listed.select(*_DROP_KEY, "fit"), _DROP_KEY, "left")
+        .where(f"weight * {_TIME_FIT} >= zeroifnull(fit)")
+        .drop("fit", "place")
+    )
+
+
+def _best_pairs(losses: DataFrame, counters: DataFrame, shortlist: int) -> DataFrame:
+    """Each loss with the `shortlist` pairs of its month, as `donors`, that come nearest to it.
+
+    Further counters of one volume would only tie with the first few, so a task gets a few rows for each
+    distinct volume. The range of a count bounds that, not the number of sites.
+    """
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        offered = offered.select(["donor_id", "donor_adt"])
+        offered = offered.sort_by([("donor_adt", "ascending"), ("donor_id", "ascending")])
+        volumes, donors = np.asarray(offered["donor_adt"]), offered.to_struct_array()
+        wanted = zip(asking["lost_adt"].to_numpy(), asking["blur"].to_numpy())
+        found = [_nearest_sums(volumes, loss, np.exp(_MAX_SIGMAS * blur), shortlist) for loss, blur in wanted]
+        rows = asking.take(np.repeat(np.arange(len(found)), [len(pairs) for pairs in found]))
+        smaller, larger = np.concatenate(found).T
+        return rows.append_column("smaller", donors.take(smaller)).append_column("larger", donors.take(larger))
+
+    group, donor = ["opened", "lane"], "struct<donor_id string, donor_adt double>"
+    losses = checkpoint(losses.withColumn("lane", F.expr(f"pmod(xxhash64(site_id), {_LANES})")))
+    lanes = losses.groupBy("opened").agg(F.collect_set("lane").alias("lanes"))
+    offered = first_rows(counters, shortlist + 1, ["opened", "donor_adt"], ["donor_id"])
+    offered = offered.join(F.broadcast(lanes), "opened").withColumn("lane", F.explode("lanes"))
+    return (
+        losses.groupBy(*group)
+        .cogroup(checkpoint(offered.select(*group, "donor_id", "donor_adt")).groupBy(*group))
+        .applyInArrow(search, f"{losses.schema.toNullable().toDDL()}, smaller {donor}, larger {donor}")
+        .withColumn("donors", F.expr("sort_array(array(smaller, larger))"))
+    )
+
+
+def _nearest_sums(volumes: np.ndarray, loss: float, leeway: float, count: int) -> np.ndarray:
+    """The places of the `count` pairs of ascending `volumes` whose sums are nearest to `loss`.
+
+    Each volume that can be the larger half of a sum within a factor of `leeway` is tried with the smaller
+    ones next to what it leaves over.
+    """
+    larger = np.arange(*np.searchsorted(volumes, [loss / leeway / 2, loss * leeway]))
+    nearest = np.minimum(np.searchsorted(volumes, loss - volumes[larger]), larger)
+    pairs = np.column_stack([(nearest[:, None] + np.arange(-count, count)).ravel(), larger.repeat(2 * count)])
+    pairs = pairs[(pairs[:, 0] >= 0) & (pairs[:, 0] < pairs[:, 1])]
+    return pairs[np.argsort(np.abs(np.log(volumes[pairs].sum(axis=1) / loss)), kind="stable")[:count]]
+
+
 def _sort_in(probes: DataFrame, counters: DataFrame) -> DataFrame:
     """The counters, as `donor`, and the probes, each with its `place`: the counters of its month up to its `adt`."""
     listed = counters.selectExpr("opened", "donor_adt AS adt", "struct(donor_id, donor_adt) AS donor")
@@ -125,7 +186,6 @@ def _sort_in(probes: DataFrame, counters: DataFrame) -> DataFrame:
 
 def _counters_between(probes: DataFrame, placed: DataFrame, low: str, high: str) -> DataFrame:
     """Each probe with every counter of its month, as `donor`, from place `low` to `high`: two SQL expressions."""
-    probes = probes.where(f"{low} <= {high}").drop("donor")
     probes = probes.withColumn("place", F.explode(F.expr(f"sequence({low}, {high})")))
     return probes.join(placed.where("donor IS NOT NULL").select("opened", "place", "donor"), ["opened", "place"])
 

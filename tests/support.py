@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -14,7 +15,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.definitions import sql_definition
 from tallyway.sources.folders import Folder
@@ -157,6 +158,20 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*.parquet"))
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counting shuffled rows")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 @contextmanager
 def stop_at(owner: object, method: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
     """Expect a run to die as it is about to call a method with arguments for which `when` holds."""

@@ -1,14 +1,23 @@
 """Faults and splits that are planted in made-up series are found, and nothing else is."""
 
+from datetime import date
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tallyway import Network
-from tallyway.models.split_proposals import propose_site_splits
+from tallyway.models.split_proposals import _nearest_sums, propose_site_splits
 from tallyway.plans import estimates
-from tests.support import daily_record, days_from, monthly_record, to_pandas, write_inputs
+from tests.support import (
+    assert_same_rows,
+    daily_record,
+    days_from,
+    monthly_record,
+    rows_shuffled,
+    to_pandas,
+    write_inputs,
+)
 
 DAYS = days_from("2011-01-01", 1000)
 
@@ -16,7 +25,7 @@ DAYS = days_from("2011-01-01", 1000)
 def planted_counts() -> dict[str, np.ndarray]:
     """Both directions of each site by day. On day 500 a strike triples the traffic everywhere."""
     random, day = np.random.default_rng(5), np.arange(len(DAYS))
-    weekend = np.array([date.weekday() >= 5 for date in DAYS])
+    weekend = np.array([when.weekday() >= 5 for when in DAYS])
 
     def healthy(level: float = 400) -> np.ndarray:
         pattern = random.uniform(-0.8, 0.8) * weekend - random.uniform(0.2, 0.6) * np.cos(day * 2 * np.pi / 365.25)
@@ -45,9 +54,9 @@ def planted_counts() -> dict[str, np.ndarray]:
 
 def test_planted_faults_are_told_from_real_changes(spark, tmp_path):
     records = [
-        daily_record(0, site, date, sum(directions), directions)
+        daily_record(0, site, day, sum(directions), directions)
         for site, counts in planted_counts().items()
-        for date, directions in zip(DAYS, counts.astype(int).tolist())
+        for day, directions in zip(DAYS, counts.astype(int).tolist())
     ]
     found = estimates.diagnose_counter_faults(spark, write_inputs(tmp_path, daily_records=records)).collect()
     episodes = sorted(
@@ -115,6 +124,24 @@ def test_gaps_beyond_the_usual_calendar_and_negative_totals_are_estimated(spark,
     assert sorted(series.groupBy("estimated", "total").count().collect()) == [(False, 500, 111), (True, 500, 9)]
 
 
+def test_a_fault_is_found_in_any_year_and_beside_a_stray_one(spark, tmp_path):
+    totals = np.random.default_rng(1).poisson(400, 90).tolist()
+    totals[40:50] = [totals[40]] * 10
+    records = [daily_record(0, "a", *day) for day in zip(days_from("2017-03-01", 90), totals)]
+    input_dir = write_inputs(tmp_path, daily_records=[*records, daily_record(0, "a", (1012, 3, 2), 400)])
+    found = estimates.diagnose_counter_faults(spark, input_dir).select("diagnosis", "first_date", "n_days")
+    assert_same_rows(found, [("stuck", date(2017, 4, 10), 10)])
+
+
+def test_a_stray_year_is_kept_but_its_gap_is_no_outage(spark, tmp_path):
+    days = {"stray": [(1012, 5, 1), (2012, 5, 1), (2012, 5, 4)], "long outage": [(2015, 12, 31), (2018, 1, 1)]}
+    days["closed"] = [(2014, 12, 31), (2018, 1, 1)]
+    records = [daily_record(0, site, day, 500) for site in days for day in days[site]]
+    series = estimates.complete_daily_counts(spark, write_inputs(tmp_path, daily_records=records), max_silent_years=2)
+    assert series.where("NOT estimated").count() == len(records)
+    assert_same_rows(series.where("estimated").groupBy("site_id").count(), [("stray", 2), ("long outage", 366 + 365)])
+
+
 def test_each_drop_gets_its_nearest_counter_in_a_crowd_and_two_may_share_one(spark, tmp_path):
     levels = {f"steady {n}": (500, 500) for n in range(5)} | {"shared": (2000, 1000), "x": (0, 500), "y": (0, 500)}
     for n in range(6):
@@ -143,3 +170,30 @@ def test_the_best_pairs_are_found_however_many_counters_surround_them(spark, tmp
 
 def test_an_exact_pair_ranks_above_a_single_counter_that_barely_fits(spark, tmp_path):
     assert donors_by_rank(spark, tmp_path, [420, 580, 1400]) == [[420, 580], [1400], []]
+
+
+def test_the_search_of_pairs_matches_trying_them_all():
+    random = np.random.default_rng(3)
+    for loss in random.uniform(100, 2500, 200):
+        volumes = np.sort(random.integers(1, 1000, random.integers(2, 30))).astype(float)
+        misses = sorted(abs(np.log(sum(pair) / loss)) for pair in combinations(volumes, 2))[:3]
+        found = abs(np.log(volumes[_nearest_sums(volumes, loss, 1.5, 3)].sum(axis=1) / loss))
+        assert found[found < np.log(1.5)].tolist() == pytest.approx([miss for miss in misses if miss < np.log(1.5)])
+
+
+def test_four_times_the_splits_in_one_month_shuffle_about_four_times_the_rows(spark, tmp_path):
+    def shuffled(n_splits: int) -> int:
+        # Every tenth site loses more than any single counter sees, so its pairs are searched too.
+        counts = spark.range(n_splits).selectExpr("*", "explode(sequence(0, 35)) AS n").selectExpr(
+            "2006 + int(n div 12) AS year",
+            "n % 12 + 1 AS month",
+            "'workday' AS day_type",
+            f"""stack(3, concat('steady', id), 500L,
+                         concat('old', id), if(n < 24, 2, 1) * if(id % 10 = 0, 20000, 10000 + id * 1000 div {n_splits}),
+                         concat('new', id), if(n < 24, NULL, 10000 + id * 1000 div {n_splits})) AS (site_id, adt)""",
+        ).where("adt > 0")
+        network = Network(spark, write_inputs(tmp_path))
+        tables = network.comparison_from(counts), counts, network.daily_counts, network.input("site_splits")
+        return rows_shuffled(spark, lambda: propose_site_splits(*tables).collect())
+
+    assert shuffled(2000) <= 4.2 * shuffled(500)
