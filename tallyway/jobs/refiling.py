@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.jobs.current import DAILY_COUNTS, MONTHLY_VALUES, Series
+from tallyway.operators.site_ids import refile, stray_ids
 from tallyway.operators.versions import newest
 from tallyway.session import broadcast_if_small, run_together, scratch_dir
 from tallyway.sources.tables import copy_lists, read_input, table_path, write_records, write_table
 
-# An id's letters and digits in lower case; of an id with a quoted part, only those of that part.
-_PLAIN_FORM = r"""regexp_replace(
-    lower(if(site_id LIKE '%"%"%', split_part(site_id, '"', 2), site_id)), r'[^\p{L}\p{Nd}]', '') AS plain"""
-
 
 def refile_mistyped_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store both record tables with mistyped site ids corrected, and a log of the moves; report on each such id.
@@ -26,22 +23,17 @@ def refile_mistyped_records(spark: SparkSession, input_dir: str, output_dir: str
     """
     output_dir = output_dir or scratch_dir(spark, "refiled")
     copy_lists(spark, input_dir, output_dir)
-    refile = partial(_refile, spark, input_dir, output_dir)
-    reports = run_together(spark, lambda: refile("daily", DAILY_COUNTS), lambda: refile("monthly", MONTHLY_VALUES))
+    repair = partial(_repair, spark, input_dir, output_dir)
+    reports = run_together(spark, lambda: repair("daily", DAILY_COUNTS), lambda: repair("monthly", MONTHLY_VALUES))
     return DataFrame.union(*reports)
 
 
-def _refile(spark: SparkSession, input_dir: str, output_dir: str, kind: str, series: Series) -> DataFrame:
+def _repair(spark: SparkSession, input_dir: str, output_dir: str, kind: str, series: Series) -> DataFrame:
     records, sites = read_input(spark, input_dir, f"{kind}_records"), read_input(spark, input_dir, "sites")
-    matches = sites.selectExpr("site_id", _PLAIN_FORM).where("plain != ''").groupBy("plain")
-    matches = matches.agg(F.expr("count(*) AS n_matches"), F.expr("if(count(*) = 1, min(site_id), NULL) AS target_id"))
-    unregistered = records.select("site_id").distinct().join(sites, "site_id", "left_anti")
-    strays = broadcast_if_small(unregistered.selectExpr("site_id", _PLAIN_FORM).join(matches, "plain", "left"))
-
-    marked = records.join(strays, "site_id", "left").withColumn("old_site_id", F.col("site_id"))
-    repaired = marked.withColumn("site_id", F.coalesce("target_id", "site_id"))
+    strays = stray_ids(records, sites)
+    repaired = refile(records, strays)
     write_records(repaired.select(*records.columns), output_dir, f"{kind}_records")
-    moves = repaired.where("target_id IS NOT NULL").select("record_id", "old_site_id", "site_id").distinct()
+    moves = repaired.where("site_id != old_site_id").select("record_id", "old_site_id", "site_id").distinct()
     write_table(moves, table_path(output_dir, f"{kind}_moves"))
 
     concerned = broadcast_if_small(strays.selectExpr("coalesce(target_id, site_id) AS site_id"))

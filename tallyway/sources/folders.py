@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +60,16 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(self._resolve(name), target):
             raise FileExistsError(f"cannot rename {name} to {new_name} in {self.uri}; is another job writing there?")
 
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """The name of a new, hidden subfolder. Unless the block renames it, it is removed again."""
+        name = f"_draft-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._resolve(name))
+        try:
+            yield name
+        finally:
+            self._files.delete(self._resolve(name), True)
+
     def usage(self) -> tuple[int, int, int]:
         """How many files, folders and bytes there are in all."""
         summary = self._files.getContentSummary(self._root)
