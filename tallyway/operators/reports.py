@@ -21,12 +21,12 @@ SNAPSHOT_YEAR = 2012
 SNAPSHOT_MONTH = 10
 
 
-def monthly_adt(daily: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Average daily traffic from the daily counts: the monthly key, `n_days, sum_total, adt`."""
+def monthly_adt(daily: DataFrame, calendar: DataFrame, *more: Column) -> DataFrame:
+    """Average daily traffic from the daily counts: the monthly key, `n_days, sum_total, adt` and `more` aggregates."""
     return (
         attach_day_types(daily, calendar)
         .groupBy("site_id", *year_and_month(), "day_type")
-        .agg(F.count("*").alias("n_days"), F.sum("total").alias("sum_total"))
+        .agg(F.count("*").alias("n_days"), F.sum("total").alias("sum_total"), *more)
         .withColumn("adt", rounded_quotient(F.col("sum_total"), F.col("n_days")))
     )
 

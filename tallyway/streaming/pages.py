@@ -1,13 +1,17 @@
 """Streams over arriving responses.
 
-Copies of a response may arrive any time apart, so these streams keep every response id in Spark's
-state store: a few bytes for each response, spread over all executors.
+Each task first drops the copies within its own files, so a flood of one response is parsed and shuffled
+once per task. Copies may also arrive any time apart, so these streams keep every response id in
+Spark's state store: a few bytes for each response, spread over all executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +51,7 @@ def stream_fetch_health(
     """Keep hourly counts of accepted and rejected responses, to show how the crawl is doing."""
     output_dir = output_dir or scratch_dir(spark, "stream")
     outcomes = (
-        kind.screen(stream_input(spark, input_dir, kind.responses, pace.files_per_batch)).select(
+        kind.screen(_arrivals(spark, kind, input_dir, pace)).select(
             F.lit(kind.name).alias("kind"), "response_id", "fetched_at", "reason"
         )
         for kind in PAGE_KINDS
@@ -68,6 +72,27 @@ def stream_fetch_health(
     return table.read()
 
 
+def drop_copies_within_tasks(responses: DataFrame) -> DataFrame:
+    """Let each task pass on only its first delivery of each response. It holds just the ids of its own split.
+
+    In a stream, Spark's own `dropDuplicates` has no such step ahead of its shuffle.
+    """
+
+    def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = pa.array([], pa.int64())
+        for batch in batches:
+            ids = batch["response_id"].unique()
+            new = ids.filter(pc.invert(pc.is_in(ids, seen)))
+            seen = pa.concat_arrays([seen, new])
+            yield batch.take(pc.index_in(new, batch["response_id"]))
+
+    return responses.mapInArrow(first_deliveries, responses.schema)
+
+
+def _arrivals(spark: SparkSession, kind: PageKind, input_dir: str, pace: Pace) -> DataFrame:
+    return drop_copies_within_tasks(stream_input(spark, input_dir, kind.responses, pace.files_per_batch))
+
+
 def _ingest(spark: SparkSession, kind: PageKind, input_dir: str, output_dir: str, pace: Pace) -> DataFrame:
     records, rejects = records_path(output_dir, kind), rejects_path(output_dir, kind)
 
@@ -75,6 +100,6 @@ def _ingest(spark: SparkSession, kind: PageKind, input_dir: str, output_dir: str
         # Each batch owns a folder, so delivering it again overwrites its rows instead of doubling them.
         store_pages(responses, kind, f"{records}/batch={batch_id}", f"{rejects}/batch={batch_id}")
 
-    responses = stream_input(spark, input_dir, kind.responses, pace.files_per_batch)
+    responses = _arrivals(spark, kind, input_dir, pace)
     run_stream(parse_pages(responses, kind).dropDuplicates(["response_id"]), append, f"{output_dir}/progress", pace)
     return spark.read.parquet(literal_pattern(records)).drop("batch")

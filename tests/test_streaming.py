@@ -7,15 +7,20 @@ from datetime import date
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyway import Settings
 from tallyway.definitions import sql_definition
+from tallyway.jobs.archive import add_pages_to_archive
+from tallyway.plans import daily, quality
 from tallyway.sources.schemas import ROW_IDS, SCHEMAS
-from tallyway.streaming import pages, records
+from tallyway.streaming import pages, reconciliation, records
 from tallyway.streaming.runner import Pace, run_stream
 from tests.support import (
+    NOON,
     assert_matches_sql,
     assert_same_rows,
+    chart_body,
     daily_record,
     deliver,
     monthly_record,
@@ -132,3 +137,44 @@ def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path):
         finally:
             query.stop()
         assert running.result().count() == 1
+
+
+def daily_page(response_id: int, *totals: int | None) -> tuple:
+    """A response with these totals from Wednesday, 1 February 2012."""
+    return response_id, "a", 2012, 2, chart_body([[], *(["", 1, 1, total, 0, 0, 0, 0, 0] for total in totals)]), NOON
+
+
+def test_a_flood_of_one_response_is_parsed_once_per_file_and_stored_once(spark, tmp_path, monkeypatch):
+    n_parsed, parse = spark.sparkContext.accumulator(0), pages.parse_pages
+    counting = F.udf(lambda body: n_parsed.add(1) or body).asNondeterministic()
+    monkeypatch.setattr(pages, "parse_pages", lambda rows, kind: parse(rows.withColumn("body", counting("body")), kind))
+    for other_id in (2, 3):
+        deliver(tmp_path / "in", "raw_daily", [daily_page(1, 5, 6)] * 25_000 + [daily_page(other_id, 7)])
+    stored = pages.stream_ingest_daily_pages(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert_same_rows(stored.select("response_id", "total"), [(1, 5), (1, 6), (2, 7), (3, 7)])
+    assert n_parsed.value <= 4
+
+
+def test_a_stream_over_a_growing_archive_always_agrees_with_the_batch_queries(spark, tmp_path):
+    archive, out = f"{tmp_path}/archive", tmp_path / "out"
+
+    def add(name: str, **tables) -> None:
+        add_pages_to_archive(spark, write_inputs(tmp_path / name, **tables), archive)
+
+    def follow():
+        result = reconciliation.reconcile_archive(spark, archive, str(out), f"{tmp_path}/progress")
+        assert_same_rows(result.select(result.columns[:6]), quality.reconcile_monthly(spark, archive))
+        return read_plainly(out / "reconciliation.parquet", *result.columns[3:])
+
+    # The pages tie in time. The later response is archived first, and so gets the smaller record ids.
+    add("days", daily_records=[daily_record(100, "a", (2012, 2, 2), 30)], raw_daily=[daily_page(9, 10)])
+    assert_same_rows(follow(), [])
+    value = (4, "a", "wt", chart_body([["Monat", 2012], ["Februar", 25]]), NOON)
+    add("value", raw_daily=[daily_page(7, 70)], raw_monthly=[value])
+    with stop_before_state("reconciliation", "complete"):
+        follow()
+    assert_same_rows(follow(), [(20, 25, -5, 2, 1, 4)])
+    assert_same_rows(records.stream_daily_counts(spark, archive), daily.daily_counts(spark, archive))
+
+    add("withdrawal", raw_daily=[daily_page(11, None, None), daily_page(10, 1, 1)])
+    assert_same_rows(follow(), [])
