@@ -14,6 +14,8 @@ from tallyway.operators.comparison import compare_previous_year
 from tallyway.operators.order_statistics import first_rows
 from tallyway.operators.reports import monthly_adt
 
+ABNORMAL_SCORE = 6.0
+
 # Scores this close count as equal, so that the order of a floating-point sum never picks the winner.
 _TIE = 1e-9
 
@@ -79,29 +81,29 @@ def detect_level_breaks(counts: DataFrame, splits: DataFrame, min_months: int =
 
 
 def flag_abnormal_days(
-    daily: DataFrame, calendar: DataFrame, min_days: int = 5, threshold: float = 6.0
+    daily: DataFrame, calendar: DataFrame, min_days: int = 5, threshold: float = ABNORMAL_SCORE
 ) -> DataFrame:
-    """The days more than `threshold` median absolute deviations from the median of like days.
+    """The days more than `threshold` median absolute deviations from the median of like days."""
+    return (
+        score_like_days(attach_day_types(daily, calendar), min_days)
+        .where(F.abs("score") > threshold)
+        .select("site_id", "date", "day_type", "total", "median_total", "mad", "score")
+    )
+
 
-    Like days share a site, month and day type, so a group has at most 31 rows.
+def score_like_days(typed: DataFrame, min_days: int = 5) -> DataFrame:
+    """Add the `median_total` of like days, their median absolute deviation `mad`, and the day's `score` in those.
+
+    Like days share a site, month and `day_type`, so a group has at most 31 rows. The score is null for a
+    day without a type, among fewer than `min_days`, and where `mad` is 0.
     """
     like_days = Window.partitionBy("site_id", "month_start", "day_type")
     return (
-        attach_day_types(daily, calendar)
-        .withColumn("month_start", F.trunc("date", "month"))
-        .withColumns({"n_days": F.count("*").over(like_days), "median_total": F.median("total").over(like_days)})
-        .where(F.col("n_days") >= min_days)
+        typed.withColumn("month_start", F.trunc("date", "month"))
+        .withColumns({"n_days": F.count("day_type").over(like_days), "median_total": F.median("total").over(like_days)})
         .withColumn("mad", F.expr("median(abs(total - median_total))").over(like_days))
-        .selectExpr(
-            "site_id",
-            "date",
-            "day_type",
-            "total",
-            "median_total",
-            "mad",
-            "try_divide(total - median_total, mad) AS score",
-        )
-        .where(F.abs("score") > threshold)
+        .withColumn("score", F.expr(f"if(n_days >= {min_days}, try_divide(total - median_total, mad), NULL)"))
+        .drop("month_start", "n_days")
     )
 
 

@@ -12,6 +12,9 @@ from tallyway.operators.calendars import attach_day_types
 from tallyway.operators.order_statistics import exact_percentile, first_rows
 from tallyway.session import checkpoint
 
+# Aggregate over a site's days of one year, each with the `factor` of its date: the year's average daily traffic.
+ESTIMATED_ADT = "sum(total) FILTER (WHERE factor IS NOT NULL) / sum(factor) AS estimated_adt"
+
 
 def rolling_traffic(daily: DataFrame) -> DataFrame:
     """Trailing 7- and 365-day means, the year's running total, and the count 52 weeks earlier.
@@ -85,22 +88,22 @@ def traffic_rollup(daily: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def date_factors(daily: DataFrame, continuous_days: int = 270) -> DataFrame:
+    """How busy each date was for its year, at the sites that counted `continuous_days` in it: `date, factor`."""
+    return _continuous(_by_site_year(daily), continuous_days).groupBy("date").agg(F.expr("avg(ratio) AS factor"))
+
+
 def expand_short_counts(daily: DataFrame, continuous_days: int = 270) -> DataFrame:
     """Estimate each site's average daily traffic for a whole year from the days that it counted.
 
     The sites with at least `continuous_days` in a year tell how busy each date was for its year.
     Those factors are broadcast: one number per date, so under four million even for all valid years.
     """
-    days = _by_site_year(daily)
-    factors = _continuous(days, continuous_days).groupBy("date").agg(F.expr("avg(ratio) AS factor"))
     return (
-        days.join(F.broadcast(factors), "date", "left")
+        _by_site_year(daily)
+        .join(F.broadcast(date_factors(daily, continuous_days)), "date", "left")
         .groupBy("site_id", "year")
-        .agg(
-            F.count("*").alias("n_days"),
-            F.avg("total").alias("observed_mean"),
-            F.expr("sum(total) FILTER (WHERE factor IS NOT NULL) / sum(factor) AS estimated_adt"),
-        )
+        .agg(F.count("*").alias("n_days"), F.avg("total").alias("observed_mean"), F.expr(ESTIMATED_ADT))
     )
 
 
