@@ -16,9 +16,10 @@ from tallyway.sources.folders import Folder, literal_pattern
 
 _FOLDER = "site_reports.json"
 # It is written last, so reports that a stop left unfinished cannot be opened.
-_SCHEMA = f"{_FOLDER}/_SCHEMA"
-# A lookup reads one of this many folders.
-_BUCKETS = 32
+_LAYOUT = f"{_FOLDER}/_LAYOUT"
+# A lookup reads one folder, which holds the reports of about this many sites.
+_SITES_PER_BUCKET = 200
+_MAX_BUCKETS = 50_000
 
 
 def publish_site_reports(
@@ -42,10 +43,13 @@ def publish_site_reports(
         documents = documents.join(rows.groupBy("site_id").agg(entries.alias(name)), "site_id", "left")
         documents = documents.withColumn(name, F.coalesce(name, F.array()))
 
-    writer = documents.withColumn("bucket", _bucket(F.col("site_id"))).hint("rebalance", "bucket").write
+    n_sites = values.select("site_id").union(network.input("sites").select("site_id")).distinct().count()
+    n_buckets = min(n_sites // _SITES_PER_BUCKET + 1, _MAX_BUCKETS)
+    writer = documents.withColumn("bucket", _bucket(F.col("site_id"), n_buckets)).hint("rebalance", "bucket").write
     writer.partitionBy("bucket").json(f"{output_dir}/{_FOLDER}", mode="overwrite", ignoreNullFields=False)
-    Folder(spark, output_dir).write_text(_SCHEMA, documents.schema.json())
-    return _read(spark, output_dir).selectExpr(
+    layout = {"schema": documents.schema.jsonValue(), "n_buckets": n_buckets}
+    Folder(spark, output_dir).write_text(_LAYOUT, json.dumps(layout))
+    return _read(spark, f"{output_dir}/{_FOLDER}", documents.schema).selectExpr(
         "site_id",
         "registered",
         "name",
@@ -57,15 +61,19 @@ def publish_site_reports(
 
 
 def site_report(spark: SparkSession, reports_dir: str, site: str) -> DataFrame:
-    """The published report of one site."""
-    own_folder = _read(spark, reports_dir).where(F.col("bucket") == _bucket(F.lit(site)))
-    return own_folder.where(F.col("site_id") == site).drop("bucket")
+    """The published report of one site. Only its own folder is listed and read."""
+    folder = Folder(spark, reports_dir)
+    layout = json.loads(folder.read_text(_LAYOUT))
+    schema = StructType.fromJson(layout["schema"])
+    (bucket,) = spark.range(1).select(_bucket(F.lit(site), layout["n_buckets"])).first()
+    if not folder.exists(own_folder := f"{_FOLDER}/bucket={bucket}"):
+        return spark.createDataFrame([], schema)
+    return _read(spark, f"{reports_dir}/{own_folder}", schema).where(F.col("site_id") == site)
 
 
-def _bucket(site_id: Column) -> Column:
-    return F.pmod(F.xxhash64(site_id), F.lit(_BUCKETS))
+def _bucket(site_id: Column, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(site_id), F.lit(n_buckets))
 
 
-def _read(spark: SparkSession, reports_dir: str) -> DataFrame:
-    schema = StructType.fromJson(json.loads(Folder(spark, reports_dir).read_text(_SCHEMA))).add("bucket", "long")
-    return spark.read.json(literal_pattern(f"{reports_dir}/{_FOLDER}"), schema, mode="FAILFAST")
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.json(literal_pattern(path), schema, mode="FAILFAST")

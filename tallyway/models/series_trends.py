@@ -50,7 +50,7 @@ def site_trend_significance(counts: DataFrame) -> DataFrame:
         transform(slice(years, 1, i), early -> ln(late.adt / early.adt) / (late.year - early.year))))"""
     ties = "transform(array_distinct(years.adt), adt -> bigint(size(filter(years.adt, other -> other = adt))))"
     variance = f"aggregate({ties}, n * (n - 1) * (2 * n + 5), (rest, t) -> rest - t * (t - 1) * (2 * t + 5))"
-    two_sided = F.arrow_udf(lambda z: pa.array([math.erfc(each / math.sqrt(2)) for each in z.to_numpy()]), "double")
+    two_sided = F.arrow_udf(_two_sided_chance, "double")
     tested = checkpoint(
         counts.where("adt > 0")
         .groupBy(*_SERIES, "month")
@@ -94,3 +94,9 @@ def _smooth(time: np.ndarray, month: np.ndarray, observed: np.ndarray, stiffness
     residuals, by_month, _ = np.split(np.linalg.solve(system, np.append(observed, np.zeros(13))), [-13, -1])
     effect = (by_month - by_month.mean())[month]
     return observed - residuals - effect, effect
+
+
+def _two_sided_chance(z: pa.Array) -> pa.Array:
+    """The chance that a normal variable lies further out than each `z`. Scores take few values, so each is done once."""
+    distinct, place = np.unique(z.to_numpy(), return_inverse=True)
+    return pa.array(np.fromiter(map(math.erfc, distinct / math.sqrt(2)), float)[place])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tallyway.operators.versions import version_order
 from tallyway.session import checkpoint
 from tallyway.sources.schemas import COUNT_COLUMNS
 
-_SLICE_KEY = (*DAILY_KEY, "slice")
+_SLICE_KEY = ("key_hash", *DAILY_KEY, "slice")
 _HISTORY = (*DAILY_KEY, "int(version) AS version", *COUNT_COLUMNS, "fetched_at AS valid_from", "valid_to")
 
 
@@ -30,16 +31,13 @@ def count_revision_history(records: DataFrame) -> DataFrame:
 def drop_redundant_versions(records: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Keep, once each, the first and last version of a `key` and those whose `values` differ from the one before.
 
-    Versions are thinned within slices. Only a slice's first and last key can reach into another, so
-    those keys are broadcast, and just their outermost versions in each slice are judged a second time.
+    Versions are thinned within slices. Of the keys at their seams, just the outermost versions in each
+    slice are judged a second time.
     """
     unjudged = _sliced(records, key).withColumn("changed", F.lit(None).cast("boolean"))
-    thinned = checkpoint(_thin(unjudged, [*key, "slice"], values))
-    outermost = F.array(F.min(F.struct(*key)), F.max(F.struct(*key))).alias("keys")
-    seams = thinned.groupBy("slice").agg(outermost).selectExpr("inline(keys)", "true AS at_seam").distinct()
-    marked = thinned.join(F.broadcast(seams), list(key), "left")
-    is_edge = F.expr("at_seam IS TRUE AND (changed IS NULL OR is_last)")
-    return marked.where(~is_edge).unionByName(_thin(marked.where(is_edge), key, values)).select(*records.columns)
+    thinned = checkpoint(_thin(unjudged, ["key_hash", *key, "slice"], values))
+    is_edge = _at_seam(thinned) & F.expr("changed IS NULL OR is_last")
+    return thinned.where(~is_edge).unionByName(_thin(thinned.where(is_edge), key, values)).select(*records.columns)
 
 
 def _thin(versions: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -57,7 +55,14 @@ def _thin(versions: DataFrame, group: Sequence[str], values: Sequence[str]) -> D
 
 def _sliced(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     """The versions in equally large ranges. Their input partition spreads even a flood of copies over several."""
-    return in_slices(versions.withColumn("slice", F.spark_partition_id()), *key, *version_order(versions), "slice")
+    placed = versions.withColumns({"key_hash": F.xxhash64(*key), "slice": F.spark_partition_id()})
+    return in_slices(placed, "key_hash", *version_order(versions), "slice")
+
+
+def _at_seam(sliced: DataFrame) -> Column:
+    """Whether a row's key may reach into another slice, which only the first and the last of each slice can."""
+    ends = sliced.groupBy("slice").agg(F.min("key_hash"), F.max("key_hash")).drop("slice").collect()
+    return F.col("key_hash").isin([key_hash for pair in ends for key_hash in pair])
 
 
 def _differs_from_previous(order: WindowSpec) -> Column:
@@ -78,18 +83,21 @@ def _states(fetches: DataFrame, key: Sequence[str]) -> DataFrame:
 def _sliced_history(fetches: DataFrame) -> DataFrame:
     """Find the states within equally large ranges of fetches, then mend the seams between the ranges.
 
-    Only the first and last state of each slice meet in one task. Those between take their number
-    from the first.
+    Nearly all days lie within one slice and are done at once. Of the others, only the first and last
+    state of each slice meet in one task. Those between take their number from the first.
     """
-    states = checkpoint(_states(_sliced(fetches, DAILY_KEY), _SLICE_KEY).withColumnRenamed("version", "place"))
+    in_slices_alone = checkpoint(_states(_sliced(fetches, DAILY_KEY), _SLICE_KEY))
+    at_seam = _at_seam(in_slices_alone)
+    states = in_slices_alone.where(at_seam).withColumnRenamed("version", "place")
     is_edge = F.expr("place = 1 OR valid_to IS NULL")
-    edges = _mend_seams(states.where(is_edge))
+    edges = checkpoint(_mend_seams(states.where(is_edge)))
     between = (
         states.where(~is_edge)
-        .join(edges.where("place = 1").select(*_SLICE_KEY, "version"), list(_SLICE_KEY))
+        .join(F.broadcast(edges.where("place = 1").select(*_SLICE_KEY, "version")), list(_SLICE_KEY))
         .withColumn("version", F.expr("version + place - 1"))
     )
-    return edges.where("n_started > 0").selectExpr(*_HISTORY).union(between.selectExpr(*_HISTORY))
+    parts = in_slices_alone.where(~at_seam), edges.where("n_started > 0"), between
+    return reduce(DataFrame.union, (part.selectExpr(*_HISTORY) for part in parts))
 
 
 def _mend_seams(edges: DataFrame) -> DataFrame:
