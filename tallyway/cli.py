@@ -21,7 +21,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tallyway.jobs import (
+    annual_totals,
     archive,
+    continuity,
     control_reports,
     corrections,
     database,
@@ -30,6 +32,7 @@ from tallyway.jobs import (
     ingest,
     lists,
     refiling,
+    releases,
     site_reports,
     summaries,
     upserts,
@@ -38,11 +41,11 @@ from tallyway.plans import calendar, crawl, daily, estimates, growth, monthly, q
 from tallyway.session import build_session
 from tallyway.sources.csv_files import write_csv
 from tallyway.sources.tables import table_path, write_table
-from tallyway.streaming import pages, records
+from tallyway.streaming import pages, reconciliation, records
 
 _MODULES = (
     *(ingest, lists, database, control_reports, exports, full_refresh, upserts, summaries, refiling, site_reports),
-    *(archive, corrections, pages, records),
+    *(archive, corrections, releases, annual_totals, continuity, pages, records, reconciliation),
     *(calendar, crawl, daily, monthly, growth, quality, estimates),
 )
 

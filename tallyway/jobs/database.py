@@ -15,7 +15,7 @@ from tallyway.settings import DEFAULTS, Settings
 from tallyway.sources.database import building, holds_database, read_database_table
 from tallyway.sources.folders import Folder
 from tallyway.sources.schemas import DATABASE_TABLES
-from tallyway.sources.tables import table_path, write_table
+from tallyway.sources.tables import read_input, table_path, write_table
 
 
 class TrafficDatabase:
@@ -69,10 +69,17 @@ class TrafficDatabase:
 
 
 def build_traffic_database(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    splits_dir: str | None = None,
 ) -> DataFrame:
-    """Build the seven tables from the records, publish the eleven views, and count their rows."""
-    network = Network(spark, input_dir, settings)
+    """Build the seven tables from the records, publish the eleven views, and count their rows.
+
+    `splits_dir` names another folder to take `site_splits` from, such as the output of `audit_split_rules`.
+    """
+    network = Network(spark, input_dir, settings, site_splits=read_input(spark, splits_dir or input_dir, "site_splits"))
     return store_tables(network, output_dir or scratch_dir(spark, "database")).inventory()
 
 

@@ -4,18 +4,21 @@ import pytest
 
 from tallyway.definitions import sql_definition
 from tallyway.jobs import (
+    annual_totals,
     archive,
+    continuity,
     control_reports,
     corrections,
     database,
     exports,
     full_refresh,
     ingest,
+    releases,
     summaries,
     upserts,
 )
 from tallyway.plans import calendar, crawl, daily, growth, monthly, quality
-from tallyway.streaming import pages, records
+from tallyway.streaming import pages, reconciliation, records
 from tests.support import assert_matches_sql
 
 DEFINED_UNDER_OWN_NAME = [
@@ -104,6 +107,10 @@ DEFINITIONS = {query: query.__name__ for query in DEFINED_UNDER_OWN_NAME} | {
     records.stream_daily_wide: "daily_wide",
     records.stream_monthly_trend: "monthly_trend",
     records.stream_silent_sites: "silent_sites",
+    reconciliation.stream_archive_reconciliation: "archive_reconciliation",
+    releases.publish_data_release: "release_summary",
+    annual_totals.publish_annual_totals: "annual_totals",
+    continuity.audit_split_rules: "split_rule_verdicts",
 }
 
 

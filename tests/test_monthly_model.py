@@ -11,7 +11,8 @@ from tallyway.functions.dates import Quarters
 from tallyway.functions.stats import rounded_quotient
 from tallyway.operators import cleaning, indices, repairs, reports, trends
 from tallyway.operators.comparison import monthly_comparison
-from tests.support import DAILY_COUNTS, MONTHLY_COUNTS, assert_same_rows, daily_record, monthly_record
+from tallyway.plans import monthly
+from tests.support import DAILY_COUNTS, MONTHLY_COUNTS, assert_same_rows, daily_record, monthly_record, write_inputs
 
 
 def test_quotients_are_rounded_half_away_from_zero(spark):
@@ -180,3 +181,35 @@ def test_reconciling_counts_a_weekday_holiday_as_a_sunday(spark, austria):
         reports.reconcile_monthly(daily, austria.calendar, spark.createDataFrame(published, MONTHLY_COUNTS)),
         [("a", "2012-01", "mon_fri", 101, 100, 1), ("a", "2012-01", "sun_holiday", 40, 40, 0)],
     )
+
+
+@pytest.fixture(scope="module")
+def sundays_with_a_missing_year(tmp_path_factory) -> str:
+    """Site 'a' lacks May 2012, and site 'b' lacks the base year."""
+    values = [("a", 2010, 5, 80), ("a", 2011, 5, 100), ("a", 2012, 5, 0), ("a", 2013, 5, 150), ("a", 2014, 5, 120)]
+    values += [("a", 2012, 6, 70), ("b", 2012, 5, 40), ("b", 2013, 5, 50)]
+    records = [monthly_record(n, site, year, month, 2, adt) for n, (site, year, month, adt) in enumerate(values)]
+    return write_inputs(tmp_path_factory.mktemp("sundays"), monthly_records=records)
+
+
+def test_the_previous_year_query_pairs_only_adjacent_years(spark, sundays_with_a_missing_year):
+    assert_same_rows(
+        monthly.compare_previous_year(spark, sundays_with_a_missing_year),
+        [
+            ("prev_year", 2011, 5, "a", "sun_holiday", 100, 80, 0.25),
+            ("prev_year", 2014, 5, "a", "sun_holiday", 120, 150, -0.2),
+            ("prev_year", 2013, 5, "b", "sun_holiday", 50, 40, 0.25),
+        ],
+    )
+
+
+def test_the_base_year_query_pairs_earlier_and_later_years_across_a_gap(spark, sundays_with_a_missing_year):
+    assert_same_rows(
+        monthly.compare_base_year(spark, sundays_with_a_missing_year),
+        [
+            ("2011", 2010, 5, "a", "sun_holiday", 80, 100, -0.2),
+            ("2011", 2011, 5, "a", "sun_holiday", 100, 100, 0.0),
+            ("2011", 2013, 5, "a", "sun_holiday", 150, 100, 0.5),
+            ("2011", 2014, 5, "a", "sun_holiday", 120, 100, 0.2),
+        ],
+    )
