@@ -5,7 +5,8 @@ that one. Reading probes level after level until one is absent. A level is never
 read too high about once in a hundred times.
 
 The filter is cut into shards by key. Each is built and sized by the task that counts its keys, so the
-error rate is the same at any size.
+error rate is the same at any size. Within its shard a key is known by a tag of 32 bits, which is all
+that has to travel there; equal tags add far less to the error than the filter itself.
 """
 
 from __future__ import annotations
@@ -50,10 +51,15 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> 32) * n_shards >> 32).astype(np.int64)
 
 
-def build_shard(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The 64-bit words of a shard that holds these keys at these levels."""
+def tag_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """The tag of each key: its place in the range of its shard."""
+    return (keys * n_shards >> 32).astype(np.uint32)
+
+
+def build_shard(tags: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The 64-bit words of a shard that holds these tags at these levels."""
     words = np.zeros(int(levels.sum()) * BITS_PER_ENTRY // 64 + 64, np.uint64)
-    draw, patterns = scramble(keys), _patterns()
+    draw, patterns = scramble(tags.astype(np.uint64)), _patterns()
     word = _first_word(draw, len(words))
     for level in range(1, levels.max(initial=0) + 1):
         reaching = np.flatnonzero(levels >= level)
@@ -65,12 +71,20 @@ def build_shard(keys: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 def read_levels(keys: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The level of each key in the shards that lie end to end in `words`, starting at `offsets`."""
-    shard = shard_of(keys, len(offsets) - 1)
+    return _climb(shard_of(keys, len(offsets) - 1), tag_of(keys, len(offsets) - 1), words, offsets)
+
+
+def read_shard(tags: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The level of each tag in one shard."""
+    return _climb(np.zeros(len(tags), np.int64), tags, words, np.array([0, len(words)]))
+
+
+def _climb(shard: np.ndarray, tags: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     climbing = np.flatnonzero(np.diff(offsets)[shard])
     start, stop = offsets[shard], offsets[shard + 1]
-    draw, patterns = scramble(keys[climbing]), _patterns()
+    draw, patterns = scramble(tags[climbing].astype(np.uint64)), _patterns()
     word = start[climbing] + _first_word(draw, (stop - start)[climbing].astype(np.uint64))
-    levels, level = np.zeros(len(keys), np.uint16), 0
+    levels, level = np.zeros(len(tags), np.uint16), 0
     while len(climbing):
         level, draw = level + 1, draw * _NEXT_LEVEL
         bits = patterns.take((draw >> 48).view(np.int64))

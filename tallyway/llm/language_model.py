@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyway.llm.batches import (
     SLICE_BYTES,
@@ -32,14 +33,19 @@ from tallyway.llm.batches import (
     split_words,
     text_slices,
 )
-from tallyway.llm.bloom import Codebook, build_shard, read_levels, shard_of
+from tallyway.llm.bloom import Codebook, build_shard, read_levels, read_shard, shard_of, tag_of
 from tallyway.llm.columns import total_bytes, whole_text
-from tallyway.llm.packets import PACKETS, by_bucket, pack, unpack
+from tallyway.llm.packets import PACKETS, Route
 from tallyway.session import checkpoint
 
 END_KEY = 1
 
-_TALLY = np.dtype([("key", "u8"), ("count", "u4"), ("is_unigram", "?")])
+# Every Python worker holds its own copy of a broadcast filter.
+MAX_BROADCAST_BYTES = 128 << 20
+
+_TALLY = np.dtype([("tag", "u4"), ("count", "u4"), ("is_unigram", "?")])
+_PROBE = np.dtype([("tag", "u4"), ("block", "u4"), ("place", "u4")])
+_ANSWER = np.dtype([("place", "u4"), ("level", "u2")])
 # A scoring worker also holds the filter, so it takes the texts in small slices.
 _SCORE_SLICE_BYTES = 1 << 20
 
@@ -102,30 +108,30 @@ def fit_language_model(
     if order < 1:
         raise ValueError("order must be at least 1")
     n_shards = total_bytes(documents) // shard_bytes + 1
+    route = Route.to(n_shards, _TALLY)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             keys, depth = _ngram_keys(rows["text"], order)
             for n_before in range(order):
                 distinct, counts = np.unique(keys[n_before][depth >= max(n_before, 1)], return_counts=True)
-                records = np.empty(len(distinct), _TALLY)
-                records["key"], records["count"], records["is_unigram"] = distinct, counts, n_before == 0
-                yield pack(records, shard_of(distinct, n_shards))
+                records = _records(_TALLY, tag_of(distinct, n_shards), counts, n_before == 0)
+                yield route.pack(records, shard_of(distinct, n_shards))
 
     def build(packets: pa.Table) -> pa.Table:
-        records = unpack(packets["packet"], _TALLY)
-        keys, place = np.unique(records["key"], return_inverse=True)
+        records = route.unpack(packets)
+        tags, place = np.unique(records["tag"], return_inverse=True)
         levels = codebook.levels(np.bincount(place, records["count"]))
         unigram_levels = levels[np.bincount(place, records["is_unigram"]) > 0]
         shard = {
             "bucket": packets["bucket"][0],
-            "words": build_shard(keys, levels).tobytes(),
+            "words": build_shard(tags, levels).tobytes(),
             "n_tokens": codebook.counts(unigram_levels).sum().round(),
             "n_types": len(unigram_levels),
         }
         return pa.Table.from_pylist([shard])
 
-    tallies = by_bucket(documents.select(whole_text().alias("text")).mapInArrow(tally, PACKETS), n_shards)
+    tallies = route.deliver(documents.select(whole_text().alias("text")).mapInArrow(tally, PACKETS))
     shards = checkpoint(tallies.applyInArrow(build, "bucket int, words binary, n_tokens double, n_types long"))
     totals = shards.selectExpr("sum(length(words))", "sum(n_tokens)", "sum(n_types)").first()
     n_bytes, n_tokens, n_types = (total or 0 for total in totals)
@@ -133,7 +139,7 @@ def fit_language_model(
     return LanguageModel(shards.select("bucket", "words"), n_shards, n_bytes, smoothing)
 
 
-def score_texts(documents: DataFrame, model: LanguageModel, max_broadcast_bytes: int = 256 << 20) -> DataFrame:
+def score_texts(documents: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Add `score`, the log10 probability of the whole text and its end token. Null texts score as empty ones.
 
     The filter is broadcast and probed where the texts lie. If it exceeds `max_broadcast_bytes`, the
@@ -163,35 +169,45 @@ def _gather(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _score_at_shards(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each block of texts sends its distinct keys to their shards, and is scored once the levels are back."""
-    smoothing, n_shards = model.smoothing, model.n_shards
-    numbered = checkpoint(documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
-    texts = numbered.select("number", "row.text").withColumn("text", whole_text())
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("number"), F.lit(total_bytes(texts) // SLICE_BYTES + 1)))
+    """Each block of texts sends its distinct keys to their shards, and is scored once the levels are back.
+
+    Asking and scoring read the same shuffle, so the texts move only once.
+    """
+    smoothing, n_shards, n_blocks = model.smoothing, model.n_shards, total_bytes(documents) // SLICE_BYTES + 1
+    out, back = Route.to(n_shards, _PROBE), Route.to(n_blocks, _ANSWER)
+
+    def texts_of(block: pa.Table) -> pa.Array:
+        return pc.struct_field(block["row"], "text").cast(pa.string()).fill_null("").combine_chunks()
 
     def ask(block: pa.Table) -> pa.Table:
-        keys = np.unique(_ngram_keys(block["text"].combine_chunks(), smoothing.order)[0])
-        packets = pa.table(pack(keys, shard_of(keys, n_shards)))
-        return packets.append_column("block", pa.repeat(block["block"][0], len(packets)))
+        keys, _ = np.unique(_ngram_keys(texts_of(block), smoothing.order)[0], return_counts=True)
+        probes = _records(_PROBE, tag_of(keys, n_shards), block["bucket"][0].as_py(), np.arange(len(keys)))
+        return pa.table(out.pack(probes, shard_of(keys, n_shards)))
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        words = np.frombuffer(b"".join(shard["words"].to_pylist()), np.uint64)
-        levels = read_levels(unpack(asked["packet"], np.dtype(np.uint64)), words, np.array([0, len(words)]))
-        offsets = offsets_of(pc.binary_length(asked["packet"]).to_numpy() // 8)
-        by_block = pa.ListArray.from_arrays(offsets, levels.astype(np.int16))
-        return asked.select(["block", "bucket"]).append_column("levels", by_block)
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        levels = pc.list_flatten(answers.sort_by("bucket")["levels"]).to_numpy()
-        scores = smoothing.log10_probabilities(block["text"].combine_chunks(), lambda _: levels)
-        return block.select(["number"]).append_column("score", scores)
-
-    asked = texts.groupBy("block").applyInArrow(ask, f"{PACKETS}, block long")
-    at_shards = asked.groupBy("bucket").cogroup(model.shards.groupBy("bucket"))
-    answers = at_shards.applyInArrow(answer, "block long, bucket int, levels array<short>")
-    scores = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, "number long, score double")
-    scored = F.col("row").withField("score", F.col("score")).alias("row")
-    return numbered.join(scores, "number").select(scored).select("row.*")
+        probes, words = out.unpack(asked), np.frombuffer(b"".join(shard["words"].to_pylist()), np.uint64)
+        answers = _records(_ANSWER, probes["place"], read_shard(probes["tag"], words))
+        return pa.table(back.pack(answers, probes["block"]))
+
+    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
+        answers = back.unpack(answered)
+        levels = np.empty(len(answers), np.uint16)
+        levels[answers["place"]] = answers["level"]
+        return pa.table({"row": block["row"], "score": smoothing.log10_probabilities(texts_of(block), lambda _: levels)})
+
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    blocks = back.by_bucket(documents.select(block.alias("bucket"), F.struct("*").alias("row")))
+    at_shards = out.deliver(blocks.applyInArrow(ask, PACKETS)).cogroup(out.by_bucket(model.shards))
+    answered = blocks.cogroup(back.deliver(at_shards.applyInArrow(answer, PACKETS)))
+    scored = answered.applyInArrow(score, StructType().add("row", documents.schema).add("score", "double"))
+    return scored.select(F.col("row").withField("score", F.col("score")).alias("row")).select("row.*")
+
+
+def _records(record_type: np.dtype, *fields: np.ndarray | int) -> np.ndarray:
+    records = np.empty(len(fields[0]), record_type)
+    for name, values in zip(record_type.names, fields):
+        records[name] = values
+    return records
 
 
 def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

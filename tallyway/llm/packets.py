@@ -1,28 +1,86 @@
 """Many small records in one Spark row.
 
 Some shuffles carry a record for every word of the corpus. As rows, the records would be mostly
-overhead, so a task sends one packet of them to each bucket. A packet holds all first bytes, then all
-second bytes and so on, which lets the shuffle's compression remove the bytes that rarely change.
+overhead, so a task sends them in packets. A packet holds all first bytes, then all second bytes and
+so on, which lets the shuffle's compression remove the bytes that rarely change.
+
+Buckets grow in number with the corpus, while what a task holds at a time does not. To keep packets
+full, a task never sends to more than a fixed number of places. Beyond that, records travel in hops:
+first to the right range of buckets, then to ever narrower ones.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 
 PACKETS = "bucket int, packet binary"
+FAN_OUT = 8192
 _MAX_TASKS = 1 << 16
 
 
-def by_bucket(packets: DataFrame, n_buckets: int) -> GroupedData:
-    """Shuffle the packets so that all tasks get equally many buckets, which hashing would not do."""
-    return packets.repartitionById(min(n_buckets, _MAX_TASKS), "bucket").groupBy("bucket")
+@dataclass(frozen=True)
+class Route:
+    """The way of records of one type to their buckets. After hop `i`, each is within `spans[i]` buckets of its own."""
+
+    record_type: np.dtype
+    n_buckets: int
+    spans: tuple[int, ...]
+
+    @classmethod
+    def to(cls, n_buckets: int, record_type: np.dtype) -> Route:
+        """The route with the fewest hops, which all fan out about equally."""
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= n_buckets)
+        fan_out = next(fan_out for fan_out in count(1) if fan_out**hops >= n_buckets)
+        return cls(record_type, n_buckets, tuple(fan_out**left for left in reversed(range(hops))))
+
+    def pack(self, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+        """In a task: the rows of `PACKETS` that start each record towards its bucket."""
+        # A retried task takes the same lane, so it sends every record where the lost one did.
+        return self._send(records, buckets.astype(np.int64), self.spans[0], TaskContext.get().partitionId())
+
+    def deliver(self, packets: DataFrame) -> GroupedData:
+        """The packets, grouped by the `bucket` that their records are for."""
+        for span, next_span in pairwise(self.spans):
+            packets = self.by_bucket(packets).applyInArrow(self._forwarder(span, next_span), PACKETS)
+        return self.by_bucket(packets)
+
+    def unpack(self, bucket: pa.Table) -> np.ndarray:
+        """In a task: all records of a delivered group."""
+        return _unpack(bucket["packet"], self.record_type)
+
+    def by_bucket(self, rows: DataFrame) -> GroupedData:
+        """Shuffle rows so that all tasks get equally many buckets, which hashing would not do."""
+        return rows.repartitionById(min(self.n_buckets, _MAX_TASKS), "bucket").groupBy("bucket")
+
+    @property
+    def _parcel_type(self) -> np.dtype:
+        return np.dtype([("record", self.record_type), ("rest", "u4")])
+
+    def _send(self, records: np.ndarray, buckets: np.ndarray, span: int, lane: int) -> pa.RecordBatch:
+        """Send each record to the sender's own `lane` in the range of its bucket, so that all stops get as many."""
+        if span == 1:
+            return _pack(records, buckets)
+        parcels = np.empty(len(records), self._parcel_type)
+        parcels["record"], parcels["rest"] = records, buckets % span
+        return _pack(parcels, buckets - parcels["rest"] + lane % span)
+
+    def _forwarder(self, span: int, next_span: int) -> Callable[[pa.Table], pa.Table]:
+        def forward(arrived: pa.Table) -> pa.Table:
+            stop, parcels = arrived["bucket"][0].as_py(), _unpack(arrived["packet"], self._parcel_type)
+            buckets = parcels["rest"].astype(np.int64) + (stop - stop % span)
+            return pa.table(self._send(parcels["record"], buckets, next_span, stop))
+
+        return forward
 
 
-def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+def _pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One row of `PACKETS` for each bucket that gets any of the records, which keep their order."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets = buckets[order].astype(np.int32)
@@ -32,7 +90,7 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets[starts], "packet": pa.array(packets, pa.binary())})
 
 
-def unpack(packets: pa.ChunkedArray, record_type: np.dtype) -> np.ndarray:
+def _unpack(packets: pa.ChunkedArray, record_type: np.dtype) -> np.ndarray:
     """The records of the packets, end to end."""
     width = record_type.itemsize
     tables = [np.frombuffer(packet, np.uint8).reshape(width, -1).T for packet in packets.to_numpy()]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyway.llm.batches import hash_strings, ranges, scramble, split_words, text_slices
 from tallyway.llm.columns import total_bytes, whole_text
-from tallyway.llm.packets import PACKETS, by_bucket, pack, unpack
+from tallyway.llm.packets import PACKETS, Route
 from tallyway.session import broadcast_if_small
 
 # `settled` marks a window that its own task has already seen to be a repeat.
@@ -82,24 +82,25 @@ def _with_order(documents: DataFrame) -> DataFrame:
 
 def _repeated_windows(ordered: DataFrame, window: int, n_buckets: int) -> DataFrame:
     """The document and `start` of every window that is not the first of its kind."""
+    route = Route.to(n_buckets, _WINDOW)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SLICE_BYTES):
-            windows, route = _hash_windows(_once_each(rows), window)
+            windows, address = _hash_windows(_once_each(rows), window)
             settled = _later_occurrences(windows)
             windows["settled"][settled] = True
             # A settled window need not meet its equals, so a common passage does not crowd its buckets.
-            route[settled] += settled.astype(np.uint64)
-            yield pack(windows, scramble(route) % n_buckets)
+            address[settled] += settled.astype(np.uint64)
+            yield route.pack(windows, scramble(address) % n_buckets)
 
     def count(bucket: pa.Table) -> pa.Table:
-        windows = unpack(bucket["packet"], _WINDOW)
+        windows = route.unpack(bucket)
         is_repeat = windows["settled"].copy()
         is_repeat[_later_occurrences(windows)] = True
         return pa.table({name: windows[name][is_repeat] for name in (*_DOCUMENT, "start")})
 
     packets = ordered.select(*_DOCUMENT, "row.text").withColumn("text", whole_text()).mapInArrow(send, PACKETS)
-    return by_bucket(packets, n_buckets).applyInArrow(count, "order_id long, variant long, start int")
+    return route.deliver(packets).applyInArrow(count, "order_id long, variant long, start int")
 
 
 def _once_each(rows: pa.RecordBatch) -> pa.RecordBatch:

@@ -2,17 +2,19 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tallyway.llm.bloom import Codebook, build_shard, read_levels
+from tallyway.llm import language_model, packets
+from tallyway.llm.bloom import Codebook, build_shard, read_levels, tag_of
 from tallyway.llm.language_model import fit_language_model, score_texts
 from tallyway.llm.queries import language_model_scores
 from tallyway.llm.unigrams import count_tokens, unigram_scores
-from tests.llm.support import ODD_ROWS, lower_ascii, stored_rows, words_of
+from tests.llm.support import ODD_ROWS, lower_ascii, plan_of, stored_rows, words_of
 from tests.support import assert_same_rows
 
 
@@ -38,7 +40,7 @@ def test_a_level_is_never_read_too_low_and_rarely_too_high():
     draw = np.random.default_rng(0)
     keys = draw.integers(2**64, size=200_000, dtype=np.uint64)
     levels = Codebook().levels(np.append(draw.zipf(2.0, 100_000), np.zeros(100_000)))
-    words = build_shard(keys, levels)
+    words = build_shard(tag_of(keys, 1), levels)
     read = read_levels(keys, words, np.array([0, len(words)]))
     assert (read >= levels).all()
     assert (read > levels).mean() < 0.015
@@ -67,8 +69,10 @@ def test_rare_tokens_are_joined_with_the_same_result(corpus):
     assert_same_rows(scored, [(row[0], *exact_unigram_scores(row[1], counts)) for row in ODD_ROWS], tolerance=1e-6)
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_are_close_to_those_from_exact_counts(corpus, order):
+@pytest.mark.parametrize(
+    "order, codebook, tolerance", [*((order, Codebook(1.05), 0.02) for order in (1, 2, 3)), (2, Codebook(), 0.05)]
+)
+def test_scores_are_close_to_those_from_exact_counts(corpus, order, codebook, tolerance):
     counts = Counter()
     for seed in range(200):
         tokens = (None, *tokens_of(chain(seed)))
@@ -85,17 +89,22 @@ def test_scores_are_close_to_those_from_exact_counts(corpus, order):
             total += math.log10(probability)
         return total
 
-    model = fit_language_model(corpus((seed, chain(seed)) for seed in range(200)), order, Codebook(1.05), 20_000)
+    model = fit_language_model(corpus((seed, chain(seed)) for seed in range(200)), order, codebook, 20_000)
     texts = [chain(1000), " ".join(reversed(chain(1000).split())), "never seen " * 40]
     scores = [row.score for row in score_texts(corpus(enumerate(texts)), model).orderBy("doc_id").collect()]
-    assert scores == pytest.approx([exact(text) for text in texts], rel=0.02)
+    assert scores == pytest.approx([exact(text) for text in texts], rel=tolerance)
     assert order == 1 or scores[0] > scores[1] / 2
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(corpus):
+@pytest.mark.parametrize("fan_out", [4, packets.FAN_OUT])
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores_and_moves_texts_once(corpus, monkeypatch, fan_out):
+    monkeypatch.setattr(packets, "FAN_OUT", fan_out)
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 40_000)
     documents = corpus(ODD_ROWS)
-    model = fit_language_model(corpus(ODD_ROWS[:8]), order=3, shard_bytes=10)
-    assert_same_rows(score_texts(documents, model, max_broadcast_bytes=0), score_texts(documents, model))
+    model = fit_language_model(corpus(ODD_ROWS[:8]), order=3, shard_bytes=10 if fan_out > 4 else 150)
+    at_shards = score_texts(documents, model, max_broadcast_bytes=0)
+    assert_same_rows(at_shards.collect(), score_texts(documents, model))
+    assert re.search(r"ReusedExchange \[bucket#\d+, row#", plan_of(at_shards))
 
 
 def test_a_model_of_no_texts_scores_zero(corpus):
