@@ -41,6 +41,18 @@ def split_words(texts: pa.Array) -> Words:
     return Words(parts.values.filter(filled), offsets_of(filled)[parts.offsets.to_numpy()])
 
 
+def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of non-null texts, end to end, and where each starts."""
+    _, offsets, data = (large := texts.cast(pa.large_binary())).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(large) + 1, 8 * large.offset)
+    return bytes(memoryview(data or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0]
+
+
+def texts_from(data: bytes, offsets: np.ndarray) -> pa.Array:
+    """The texts that lie end to end in UTF-8 `data`: the reverse of `text_bytes`."""
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
 def hash_strings(strings: pa.Array, seed: int) -> np.ndarray:
     """The unsigned XXH64 of each string's UTF-8 bytes."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

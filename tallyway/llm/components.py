@@ -45,16 +45,19 @@ def component_roots(edges: DataFrame, edges_at_once: int = 1_000_000) -> DataFra
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """Rows of `STARS` that connect the same nodes as the given edges do."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    left, right = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while len(left):
+    root = merge_roots(np.arange(len(nodes)), *ends.reshape(2, -1))
+    linked = nodes != nodes[root]
+    return pa.record_batch({"node": nodes[linked], "root": nodes[root[linked]]})
+
+
+def merge_roots(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`root` holds the smallest place that each place is connected to. Give the same after adding these edges."""
+    while (apart := root[left] != root[right]).any():
+        left, right = root[left[apart]], root[right[apart]]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, further := root[root]):
             root = further
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
-    linked = nodes != nodes[root]
-    return pa.record_batch({"node": nodes[linked], "root": nodes[root[linked]]})
+    return root
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

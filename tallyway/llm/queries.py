@@ -12,10 +12,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyway.llm.chosen_path import Forest
+from tallyway.llm.collocations import top_collocations
 from tallyway.llm.columns import in_fold, whole_text, words
+from tallyway.llm.divergence import audit_sources
 from tallyway.llm.language_model import fit_language_model, score_texts
+from tallyway.llm.minhash import minhash_groups
 from tallyway.llm.mixing import cycled_weights, mix_sources
 from tallyway.llm.packing import ID_BYTES, pack_sequences
+from tallyway.llm.phrases import count_phrases
 from tallyway.llm.quality import judge_quality
 from tallyway.llm.search import quantise, top_inner_products
 from tallyway.llm.sharding import Topology, assign_shards
@@ -129,6 +134,21 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     return mix_sources(read_documents(spark, input_dir), cycled_weights(*SOURCE_WEIGHTS)).usage()
 
 
+def similar_documents(spark: SparkSession, input_dir: str, shingle_words: int = 3, min_percent: int = 85) -> DataFrame:
+    """The smallest id that each document reaches through sets of shingles that mostly overlap, and if it is `kept`."""
+    return minhash_groups(read_documents(spark, input_dir), shingle_words, Forest(min_percent))
+
+
+def source_divergence(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far each source is from every other of its language, and the 200 terms that most set it apart."""
+    return audit_sources(read_documents(spark, input_dir))
+
+
+def collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 2,000 phrases of two to four words that hold together best in each language."""
+    return top_collocations(count_phrases(read_documents(spark, input_dir)))
+
+
 def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """The corpus of an input folder.
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyway.llm.columns import unused_name
 from tallyway.session import checkpoint
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many parts the session cuts a shuffle."""
@@ -29,6 +31,18 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     return salted.join(copies, [key, "salt"], "left").drop("salt")
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, weight: Column | None = None) -> DataFrame:
+    """What `salted_lookup` gives, but by a broadcast if `table`, once computed, turns out to be small.
+
+    A row that holds a list can be made to count as several, by its `weight`.
+    """
+    table = checkpoint_step(table)
+    size = table.count() if weight is None else table.agg(F.sum(weight)).first()[0] or 0
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, "left")
+    return salted_lookup(rows, table, key, spread_by)
+
+
 def with_running_total(rows: DataFrame, name: str, weight: Column, group: str, row_key: Column) -> DataFrame:
     """Add `name`, the `weight` of the rows that stand earlier in the same non-null `group`.
 
