@@ -71,10 +71,16 @@ def shard_assignment(spark: SparkSession, input_dir: str, n_shards: int = 16) ->
     """
     topology = Topology.regular(n_shards)
     grown = topology.grown(Topology.regular(n_shards + 1).shards[-1])
-    return assign_shards(read_documents(spark, input_dir), topology).select(
+    described = read_documents(spark, input_dir).select(
         "doc_id",
         (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
         F.crc32(whole_text()).alias("text_crc32"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+    return assign_shards(described, topology, F.struct("doc_id", "text_hash")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("key").alias("law"),
         "shard",
         "slot",

@@ -95,14 +95,15 @@ class Topology:
         return dict(weights)
 
 
-def assign_shards(documents: DataFrame, topology: Topology) -> DataFrame:
+def assign_shards(documents: DataFrame, topology: Topology, row_key: Column | None = None) -> DataFrame:
     """Add `shard`, which `doc_id` and the topology decide, and `slot`, a shuffled numbering from 0 within it.
 
     Rows that share an id, or have none, share a shard. Every row gets a slot of its own, repeated rows
-    too. A shard is numbered by many tasks, however large it is.
+    too. A shard is numbered by many tasks, however large it is. The hash of `row_key`, by default the
+    id and the text, orders the slots; give it to number rows that no longer carry their text.
     """
     placed = documents.withColumn("shard", topology.place(F.col("doc_id")))
-    return with_running_total(placed, "slot", F.lit(1), "shard", identity())
+    return with_running_total(placed, "slot", F.lit(1), "shard", identity() if row_key is None else row_key)
 
 
 def write_shards(documents: DataFrame, topology: Topology, path: str) -> None:

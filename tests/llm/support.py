@@ -8,8 +8,10 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame
 
 from tallyway.llm.definitions import sql_definition
@@ -77,6 +79,14 @@ def defined_rows(name: str, input_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql_definition(name)))
 
 
+def spark_hash(*values: str | np.integer) -> int:
+    """What Spark's `xxhash64` gives for these strings and NumPy integers."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else value.tobytes(), state)
+    return state - (state >> 63 << 64)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,16 +1,19 @@
 """The hash tree's balance and movement, and the numbering within shards."""
 
+import json
+import math
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallyway.llm.queries import shard_assignment
 from tallyway.llm.sharding import Shard, Topology, assign_shards, write_shards
-from tests.llm.support import ODD_ROWS, stored_rows
+from tests.llm.support import ODD_ROWS, spark_hash, stored_rows
 from tests.support import assert_same_rows
 
 N_KEYS = 100_000
@@ -85,3 +88,21 @@ def test_written_shards_hold_the_documents(corpus, tmp_path):
 def test_impossible_trees_are_refused(shards):
     with pytest.raises(ValueError):
         Topology(shards)
+
+
+def test_placement_equals_a_plain_descent_of_the_tree(spark):
+    topology = reweighted(s0=3, s5=0, s9=0.5)
+
+    def descend(key: int) -> int:
+        shards = [shard for shard in topology.shards if shard.weight]
+        for depth in (1, 2, 3):
+            weights = Counter()
+            for shard in shards:
+                weights[shard.path[:depth]] += shard.weight
+            uniform = {path: (spark_hash(json.dumps(path), np.int64(key)) % 2**64 + 1) / 2**64 for path in weights}
+            winner = max(weights, key=lambda path: math.log(uniform[path]) / weights[path])
+            shards = [shard for shard in shards if shard.path[:depth] == winner]
+        return shards[0].number
+
+    placed = spark.range(-1000, 1000).select("id", topology.place(F.col("id")))
+    assert_same_rows(placed, [(key, descend(key)) for key in range(-1000, 1000)])
