@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyway.llm.mixing import mix_sources, mixed_documents, mixed_shards, named_weights, permuted
 from tallyway.llm.queries import source_mix
-from tests.llm.support import stored_rows, words_of
+from tests.llm.support import spark_hash, stored_rows, words_of
 from tests.support import assert_same_rows
 
 WEIGHTS = {"large": 1, "medium": 1, "tiny": 5}
@@ -93,3 +93,25 @@ def test_reruns_agree_and_seeds_differ(corpus, mix):
 def test_repeated_rows_are_not_multiplied(corpus):
     documents = corpus([(None, "a b c", None, None)] * 4)
     assert_same_rows(mixed_documents(documents, mix_sources(documents, F.lit(1.0), block_words=2)), documents)
+
+
+def plain_permutation(size: int, key: np.int64) -> list[int]:
+    places = list(range(size))
+    for turn in np.arange(1, 25, dtype=np.int32):
+        pairs = [(place, ((spark_hash(key, turn) % 2**64 >> 1) - place) % size) for place in places]
+        places = [pair[spark_hash(key, turn, np.int64(max(pair))) < 0] for pair in pairs]
+    return places
+
+
+def test_each_documents_share_equals_drawing_the_blocks_word_by_word(mix):
+    usage, taken = {row.doc_id: row for row in mix.usage().collect()}, Counter()
+    for number, source in enumerate(sorted({row[3] for row in ROWS})):
+        rows = [row for row in ROWS if row[3] == source]
+        rows.sort(key=lambda row: spark_hash(np.int32(0), np.int64(row[0]), np.int64(spark_hash(row[1])), source))
+        owners, drawn = [row[0] for row in rows for _ in words_of(row[1])], []
+        for epoch in range(3):
+            key = np.int64(spark_hash(np.int32(0), np.int32(number), np.int64(epoch)))
+            for block in [*plain_permutation(len(owners) // 16, key), len(owners) // 16]:
+                drawn += owners[16 * block : 16 * block + 16]
+        taken.update(drawn[: int(usage[rows[0][0]].target + 0.5)])
+    assert {doc_id: row.taken for doc_id, row in usage.items() if row.taken} == taken

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyway.llm.quality import drop_low_quality
+from tallyway.llm.quality import STATISTICS, drop_low_quality, judge_quality
 from tallyway.llm.queries import quality_verdicts
 from tallyway.llm.robust_covariance import Models, chi2_quantile, fit_mcd
 from tests.llm.support import plan_of, prose, stored_rows, words_of
@@ -79,3 +79,39 @@ def test_verdicts_agree_with_labels_that_they_never_saw(spark, sample_dir):
     labels = [(doc_id, good) for doc_id, good in stored_rows(sample_dir, "labels", ("doc_id", "quality"))]
     assert np.mean([kept[doc_id] for doc_id, good in labels if good and doc_id in kept]) >= 0.97
     assert np.mean([kept[doc_id] for doc_id, good in labels if not good and doc_id in kept]) <= 0.2
+
+
+def plain_mcd_distances(points: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """Squared distances under the reweighted estimate, with exact sorting and many random starts."""
+
+    def measure(chosen: np.ndarray, factor: float = 1.0) -> tuple[float, np.ndarray]:
+        covariance = factor * np.cov(points[chosen].T, bias=True) + np.diag(floors**2)
+        steps = points - points[chosen].mean(axis=0)
+        return np.linalg.det(covariance), np.einsum("ij,ji->i", steps, np.linalg.solve(covariance, steps.T))
+
+    draw, supports = np.random.default_rng(0), []
+    for _ in range(20):
+        chosen = draw.choice(len(points), 6, replace=False)
+        for _ in range(20):
+            chosen = np.argsort(measure(chosen)[1])[: -(len(points) // 4)]
+        supports.append(chosen)
+    # In five dimensions, the inner 75% and 97.5% of normal points have variances too small by these factors.
+    raw = measure(min(supports, key=lambda chosen: measure(chosen)[0]), 1.412)[1]
+    return measure(raw <= chi2_quantile(0.975, 5), 1.056)[1]
+
+
+def test_verdicts_equal_those_of_a_plain_minimum_covariance_determinant(corpus, sample_dir):
+    texts = sorted({text for text, lang in stored_rows(sample_dir, columns=("text", "lang")) if lang == "en"})
+    judged = judge_quality(corpus(enumerate(texts))).where("NOT base_failed").collect()
+
+    def statistics(row) -> list[float]:
+        text = texts[row.doc_id]
+        n_lines = sum(bool(words_of(line)) for line in text.split("\n"))
+        shares = [row.n_symbols / row.word_chars, sum(map(str.isupper, text)) / row.word_chars]
+        shares += [row.n_dup_lines / n_lines, row.n_repeat_words / row.n_words]
+        return [np.log(row.word_chars / row.n_words), *np.sqrt(shares)]
+
+    distances = plain_mcd_distances(np.array([statistics(row) for row in judged]), np.array([*STATISTICS.values()]))
+    assert [row.distance for row in judged] == pytest.approx(np.sqrt(distances), rel=0.02, abs=0.02)
+    assert [row.kept for row in judged] == (distances <= chi2_quantile(0.9999, 5)).tolist()
+    assert 0 < sum(not row.kept for row in judged) < len(judged) / 4
