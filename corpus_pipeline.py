@@ -4,16 +4,18 @@
 
 Each stage takes a session, the documents that the stage before it left, and the input folder. Its
 result is stored as Parquet and read again, so a lost executor costs at most part of one stage.
+
+All stages take texts of any length whole, and turn an empty corpus into an empty result. All but the
+last hand on any other columns unchanged, whatever their names.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyway.llm.columns import identity
 from tallyway.llm.mixing import cycled_weights, mix_sources, mixed_documents
 from tallyway.llm.packing import pack_sequences
 from tallyway.llm.quality import drop_low_quality
@@ -25,22 +27,37 @@ from tallyway.sources.tables import table_path, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base rules or are outliers in their language and source."""
+    """Drop the documents that fail the base rules or are outliers in their language and source.
+
+    Null and empty texts go. A null id, language or source is a value like any other, and repeated rows
+    stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    A null id loses to any other, and a repeated row stays once. All texts without words, null ones
+    included, are one group. Different texts under one id are different documents.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of each passage of 20 words or more. A document with no word left goes."""
+    """Keep only the first occurrence of each passage of 20 words or more. A document that loses all its words goes.
+
+    Null ids come last. Null, empty and shorter texts stay as they are, and repeated rows are one
+    document: they do not cut each other.
+    """
     return _with_lengths(drop_repeats(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document goes, is cut short, or stays up to three times under its id."""
+    """Bring the sources to their weights. A document goes, is cut short, or stays up to three times under its id.
+
+    Texts without words go. The null source is weighted last, and a repeated row is a document of its own.
+    """
     return _with_lengths(mixed_documents(docs, mix_sources(docs, cycled_weights(*SOURCE_WEIGHTS))))
 
 
@@ -48,10 +65,9 @@ def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Pack the documents into sequences of up to 2,048 token ids.
 
     They are packed in the order of a pseudorandom `position`, which sets apart the copies that the mix made.
+    Every row is packed, whatever its id, and a null or empty text is the end id alone.
     """
-    copy = F.row_number().over(Window.partitionBy(identity()).orderBy("doc_id"))
-    shuffled = docs.select("doc_id", "text", F.xxhash64(identity(), copy).alias("position"))
-    return pack_sequences(shuffled, tokenizer_path(PACKING_TOKENIZER), END_ID, key=("position", "doc_id"))
+    return pack_sequences(docs, tokenizer_path(PACKING_TOKENIZER), END_ID, shuffled=True)
 
 
 STAGES = [

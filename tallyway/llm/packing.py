@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyway.llm.batches import hash_strings, offsets_of, ranges
+from tallyway.llm.batches import hash_strings, ranges
 from tallyway.llm.columns import whole_text
 from tallyway.llm.pretokens import CachingEncoder, worker_encoder
 
@@ -55,6 +55,7 @@ def pack_sequences(
     key: Sequence[str] = ("doc_id",),
     penalties: Penalties = Penalties(),
     run_bytes: int = 6 << 20,
+    shuffled: bool = False,
 ) -> DataFrame:
     """One row per sequence of at most `window` tokens: `sequence_id`, `ids` and `pieces`.
 
@@ -64,6 +65,7 @@ def pack_sequences(
 
     Sequences in the order of their ids hold the documents in the order of `key`, nulls first and ties
     by the hash of the text. A null or empty text is `end_id` alone, and a repeated row is packed each time.
+    If `shuffled`, a pseudorandom `position` leads the key, which also sets repeated rows apart.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -82,9 +84,10 @@ def pack_sequences(
             }
         )
 
-    key_fields = documents.select(*key).schema.toNullable().toDDL()
+    rows = _in_order(documents, key, shuffled)
+    key_fields = rows.select("place.key.*").schema.toNullable().toDDL()
     piece = f"struct<{key_fields}, start long, length long, doc_tokens long, offset long>"
-    runs = _in_runs(documents, key, run_bytes).groupBy("range", "run")
+    runs = _in_runs(rows, run_bytes).groupBy("range", "run")
     return runs.applyInArrow(pack_run, f"sequence_id long, ids binary, pieces array<{piece}>")
 
 
@@ -111,12 +114,21 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> np.nd
     return np.array(cuts[::-1])
 
 
-def _in_runs(documents: DataFrame, key: Sequence[str], run_bytes: int) -> DataFrame:
+def _in_order(documents: DataFrame, key: Sequence[str], shuffled: bool) -> DataFrame:
+    """Each `text` with its `size` and its `place` in the order.
+
+    Hash and size are taken first, so that the passes which need only those move no text.
+    """
+    size = (F.octet_length(whole_text()).cast("long") + 1).alias("size")
+    rows = documents.select(F.struct(*key).alias("key"), F.xxhash64("text").alias("text_hash"), size, "text")
+    if shuffled:
+        copy = F.row_number().over(Window.partitionBy("key", "text_hash").orderBy("size"))
+        rows = rows.withColumn("key", F.struct(F.xxhash64("key", "text_hash", copy).alias("position"), "key.*"))
+    return rows.select(F.struct("key", "text_hash").alias("place"), whole_text().alias("text"), "size")
+
+
+def _in_runs(rows: DataFrame, run_bytes: int) -> DataFrame:
     """Shuffle the texts once, into ranges of their order, and cut each range into runs of bounded size."""
-    rows = documents.select(
-        F.struct(F.struct(*key).alias("key"), F.xxhash64("text").alias("text_hash")).alias("place"),
-        whole_text().alias("text"),
-    ).withColumn("size", F.octet_length("text").cast("long") + 1)
     total = rows.agg(F.sum("size")).first()[0] or 0
     bounds, n_bounds = _range_bounds(rows, max(run_bytes // 2, total // _MAX_RANGES))
 

@@ -24,7 +24,7 @@ from tallyway.llm.batches import bounded_runs, hash_strings, map_texts, offsets_
 from tallyway.llm.columns import identity, whole_text
 from tallyway.llm.components import STARS, component_roots, spanning_stars
 from tallyway.llm.skew import one_row_each, salted_lookup
-from tallyway.session import checkpoint
+from tallyway.session import broadcast_if_small, checkpoint
 
 POSITIONS = 8
 SHINGLE_SEED = 42
@@ -47,32 +47,23 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 3, max_distance: i
     `component_id` is its smallest id, or null if all its ids are, and `keeper` is the identity of that
     document. Null and empty texts link like any other. Sharing an id does not link two rows.
     """
-    printed = checkpoint(
-        documents.select(
-            identity().alias("document"),
-            fingerprint(whole_text(), shingle_words).alias("fingerprint"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-    )
-    # Copies collapse here, so the search sees each fingerprint once.
-    first = F.min(F.struct(F.isnull("document.doc_id").alias("unnamed"), "document")).alias("first")
-    distinct = checkpoint(printed.groupBy("fingerprint").agg(first, F.count("*").alias("copies")))
-    roots = component_roots(close_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-
-    members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = members.groupBy("root").agg(F.min("first").document.alias("keeper"), F.sum("copies").alias("size"))
-    keepers = salted_lookup(members, groups.where("size > 1"), "root", "fingerprint").where("size > 1")
-    return (
-        salted_lookup(printed, keepers.select("fingerprint", "keeper"), "fingerprint", "row")
-        .withColumn("keeper", F.coalesce("keeper", "document"))
-        .selectExpr("document.doc_id", "fingerprint", "keeper.doc_id AS component_id", "keeper")
-    )
+    grouped = _grouped(documents, shingle_words, max_distance)
+    return grouped.selectExpr("document.doc_id", "fingerprint", "keeper.doc_id AS component_id", "keeper")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Exactly one row of each component of `simhash_groups`: the one with the smallest id, once."""
-    keepers = simhash_groups(documents, shingle_words, max_distance).selectExpr("keeper AS document").distinct()
-    return one_row_each(documents, identity()).join(keepers, "document", "left_semi").select("row.*")
+    """Exactly one row of each component of `simhash_groups`: the one with the smallest id, once.
+
+    Only the documents that go, or that are there several times, are joined back to the texts.
+    """
+    tallies = _grouped(documents, shingle_words, max_distance).groupBy("document", "keeper").count()
+    special = tallies.selectExpr("document", "document = keeper AS stays").where("count > 1 OR NOT stays")
+    special = broadcast_if_small(special)
+    keyed, repeated = documents.select(identity().alias("document"), F.struct("*").alias("row")), special.where("stays")
+    kept = keyed.join(special, "document", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(one_row_each(keyed.join(repeated, "document", "left_semi").select("row.*"), identity()))
+    return kept.select("row.*")
 
 
 def close_fingerprints(fingerprints: DataFrame, max_distance: int, max_block: int = 1024) -> DataFrame:
@@ -105,6 +96,27 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int, max_block: in
     return cells.select("anchors", "members").mapInArrow(search, STARS)
 
 
+def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Each row as its identity `document`, with its `fingerprint` and the `keeper` of its component."""
+    printed = checkpoint(
+        documents.select(
+            identity().alias("document"),
+            fingerprint(whole_text(), shingle_words).alias("fingerprint"),
+            F.monotonically_increasing_id().alias("row"),
+        )
+    )
+    # Copies collapse here, so the search sees each fingerprint once.
+    first = F.min(F.struct(F.isnull("document.doc_id").alias("unnamed"), "document")).alias("first")
+    distinct = checkpoint(printed.groupBy("fingerprint").agg(first, F.count("*").alias("copies")))
+    roots = component_roots(close_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+
+    members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    groups = members.groupBy("root").agg(F.min("first").document.alias("keeper"), F.sum("copies").alias("size"))
+    keepers = salted_lookup(members, groups.where("size > 1"), "root", "fingerprint").where("size > 1")
+    grouped = salted_lookup(printed, keepers.select("fingerprint", "keeper"), "fingerprint", "row")
+    return grouped.withColumn("keeper", F.coalesce("keeper", "document"))
+
+
 def _anchor_sets(max_distance: int) -> list[list[int]]:
     """Of `max_distance + 2` groups of positions, a close pair agrees in two."""
     groups = [range(first, POSITIONS, max_distance + 2) for first in range(max_distance + 2)]

@@ -14,10 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.llm.batches import hash_strings, ranges, scramble, split_words, text_slices
+from tallyway.llm.batches import (
+    bounded_runs,
+    hash_strings,
+    offsets_of,
+    ranges,
+    scramble,
+    split_words,
+    text_bytes,
+    text_slices,
+    texts_from,
+)
 from tallyway.llm.columns import total_bytes, whole_text
 from tallyway.llm.packets import PACKETS, Route
 from tallyway.session import broadcast_if_small
@@ -157,15 +168,25 @@ def _merge_windows(repeats: DataFrame, window: int) -> DataFrame:
 
 
 def _cut_texts(texts: pa.Array, intervals: pa.Array) -> pa.Array:
-    pairs = zip(texts.cast(pa.binary()).to_pylist(), intervals.to_pylist())
-    return pa.array([_cut(text, spans) if spans else None for text, spans in pairs], pa.binary()).view(pa.string())
+    texts = texts.fill_null("")
+    runs = bounded_runs(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
+    kept = pa.concat_arrays([_cut(texts[start:stop], intervals[start:stop]) for start, stop in runs])
+    return pc.if_else(intervals.is_valid(), kept.cast(pa.string()), None)
 
 
-def _cut(text: bytes, spans: list[dict]) -> bytes:
-    """Drop the words of each span, with the white space that follows them."""
-    codes = np.frombuffer(b" " + text, np.uint8)
+def _cut(texts: pa.Array, intervals: pa.Array) -> pa.Array:
+    """Drop the words of each interval with the white space that follows them, or, at a text's end, precedes them."""
+    data, offsets = text_bytes(texts)
+    codes = np.frombuffer(data, np.uint8)
     is_space = (codes == 32) | ((codes >= 9) & (codes <= 13))
-    starts = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
-    edges = [0, *(starts[span[end]] for span in spans for end in ("start", "stop")), len(text)]
-    kept = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
-    return kept.rstrip() if edges[-2] == len(text) else kept
+    after_space = np.append(True, is_space)
+    after_space[offsets] = True
+    starts = np.append(np.flatnonzero(after_space[:-1] & ~is_space), len(codes))
+
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(intervals).fill_null(0))
+    first_word, ends = np.searchsorted(starts, offsets[text]), offsets[text + 1]
+    low, high = (np.minimum(starts[first_word + end.to_numpy()], ends) for end in intervals.flatten().flatten())
+    lengths = np.diff(np.column_stack([low, high]).ravel(), prepend=0, append=len(codes))
+    stays = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
+    kept = texts_from(codes[stays].tobytes(), offsets - offsets_of(np.bincount(text, high - low, len(texts))))
+    return pc.if_else(np.bincount(text, high == ends, len(texts)) > 0, pc.ascii_rtrim_whitespace(kept), kept)
