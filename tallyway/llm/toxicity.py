@@ -6,8 +6,9 @@ classifier to pass the toxic documents that nobody reported. Non-negative positi
 
     risk = prior * E_P[loss as toxic] + max(0, E_U[loss as clean] - prior * E_P[loss as clean])
 
-The model is linear in the presence of words and of their fragments. It is not scaled by length, so
-abuse counts as much at the end of a long text as in a short one.
+A text is covered by passages of a fixed length that overlap by half, and is as toxic as its worst one. A
+passage's log odds are linear in the presence of words and of their fragments. So abuse counts as much
+at the end of a long text as in a short one, while weak hints that lie far apart do not add up.
 """
 
 from __future__ import annotations
@@ -22,19 +23,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.llm.batches import hash_strings, map_texts, offsets_of, ranges, scramble, split_words, text_slices
+from tallyway.llm.batches import Words, hash_strings, map_texts, offsets_of, ranges, scramble, split_words, text_slices
 from tallyway.llm.columns import whole_text
 from tallyway.session import checkpoint
 
 FRAGMENT_BYTES = 4
+PASSAGE_WORDS = 128
 # Punctuation that is not part of the word beside it.
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 # The 99.9% point of the chi-squared distribution with one degree of freedom.
 _MIN_EVIDENCE = 10.83
 # Every word of a sampled text yields several features, so those texts are taken in smaller slices.
 _SAMPLE_SLICE_BYTES = 1 << 20
-# The fit takes the pairs of text and feature in runs of this length, which keeps its working arrays small.
-_RUN_ENTRIES = 1 << 16
 # Two texts with 90% of their word triples in common share a band 99 times in 100; with half, 3 times.
 _BANDS, _BAND_HASHES = 8, 8
 
@@ -49,8 +49,9 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        text, feature, _ = _occurrences(texts, self.features)
-        return pa.array(_sigmoid(self.bias + np.bincount(text, self.weights[feature], len(texts))), pa.float64())
+        passage, feature, offsets = _passage_features(texts, self.features)
+        worst = np.maximum.reduceat(np.bincount(passage, self.weights[feature], offsets[-1]), offsets[:-1])
+        return pa.array(_sigmoid(self.bias + worst), pa.float64())
 
 
 def fit_toxicity(
@@ -79,13 +80,18 @@ def fit_toxicity(
     features = _telling_features(sample, n_positive, n_unlabelled)
 
     def describe(texts: pa.Array) -> pa.Array:
-        text, feature, _ = _occurrences(texts, features)
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=len(texts))), feature.astype(np.int32))
+        passage, feature, offsets = _passage_features(texts, features)
+        marked, sizes = np.unique(passage, return_counts=True)
+        passages = pa.ListArray.from_arrays(offsets_of(sizes), feature.astype(np.int32))
+        return pa.ListArray.from_arrays(np.searchsorted(marked, offsets), passages)
 
-    rows = sample.select("doc_id", "positive", map_texts(describe, F.col("text"), "array<int>").alias("features"))
-    rows = rows.toArrow().sort_by([("positive", "ascending"), ("doc_id", "ascending")])
-    entries = pc.list_parent_indices(rows["features"]).to_numpy(), pc.list_flatten(rows["features"]).to_numpy()
-    return ToxicityModel(features, *minimise_risk(*entries, rows["positive"].to_numpy(), len(features), prior))
+    described = map_texts(describe, F.col("text"), "array<array<int>>").alias("passages")
+    rows = sample.select("doc_id", "positive", described).toArrow()
+    rows = rows.sort_by([("positive", "ascending"), ("doc_id", "ascending")])
+    passages = pc.list_flatten(rows["passages"])
+    parts = pc.list_parent_indices(rows["passages"]), pc.list_parent_indices(passages), pc.list_flatten(passages)
+    fitted = minimise_risk(*(part.to_numpy() for part in (*parts, rows["positive"])), len(features), prior)
+    return ToxicityModel(features, *fitted)
 
 
 def toxic_share(documents: DataFrame, labels: DataFrame) -> float:
@@ -106,6 +112,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def minimise_risk(
     text: np.ndarray,
+    passage: np.ndarray,
     feature: np.ndarray,
     is_positive: np.ndarray,
     n_features: int,
@@ -117,34 +124,33 @@ def minimise_risk(
 ) -> tuple[np.ndarray, float]:
     """Weights and bias with a low non-negative risk under the sigmoid loss, found with Adam.
 
-    Text `text[i]` has feature `feature[i]`. Whenever the estimate of the clean documents' risk falls
-    below zero, which only overfitting can bring about, the step pushes it back up instead. No weight
-    is negative, so that harmless words cannot make up for abuse. Each step hides the share `dropout` of
-    the features, so that the model learns to recognise words of which it knows only some fragments.
+    Passage `passage[i]` has feature `feature[i]`, and passage `j` lies in text `text[j]`; both ascend.
+    Whenever the estimate of the clean documents' risk falls below zero, which only overfitting can bring
+    about, the step pushes it back up instead. No weight is negative, so that harmless words cannot make
+    up for abuse. Each step hides the share `dropout` of the features, so that the model learns to
+    recognise words of which it knows only some fragments.
     """
     as_toxic = prior * is_positive / is_positive.sum()
     as_clean = ~is_positive / (~is_positive).sum() - as_toxic
     parameters = np.append(np.zeros(n_features), _log_odds(prior))
     mean, square = np.zeros((2, n_features + 1))
     draw = np.random.default_rng(0)
-    cuts = range(_RUN_ENTRIES, len(text), _RUN_ENTRIES)
-    texts, features = np.split(text, cuts), np.split(feature, cuts)
-    everything = [True] * len(texts)
+    marked, first_passage, owner = np.unique(text, return_index=True, return_inverse=True)
 
-    def sums(values: np.ndarray, sources: list, targets: list, shown: list, size: int) -> np.ndarray:
-        runs = zip(sources, targets, shown)
-        return sum(np.bincount(target, values.take(source) * seen, size) for source, target, seen in runs)
-
-    def scores(shown: list) -> np.ndarray:
-        return _sigmoid(parameters[-1] + sums(parameters, features, texts, shown, len(is_positive)))
+    def scores(shown: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each text, and each passage's part in it: equal parts for the worst, none for others."""
+        sums, worst = np.bincount(passage, (parameters[:-1] * shown)[feature], len(text)), np.zeros(len(is_positive))
+        worst[marked] = np.maximum.reduceat(sums, first_passage)
+        is_worst = sums == worst[text]
+        return _sigmoid(parameters[-1] + worst), is_worst / np.bincount(owner, is_worst)[owner]
 
     for step in range(1, steps + 1):
         # The bound is kept for the model as it will be used, with all features.
-        is_negative = as_clean @ scores(everything) < 0
-        shown = everything if is_negative else [draw.random(len(run)) >= dropout for run in texts]
-        score = scores(shown)
+        is_negative = as_clean @ scores(True)[0] < 0
+        shown = is_negative | (draw.random(n_features) >= dropout)
+        score, part = scores(shown)
         slope = score * (1 - score) * (-as_clean if is_negative else as_clean - as_toxic)
-        by_feature = sums(slope, texts, features, shown, n_features)
+        by_feature = np.bincount(feature, (slope[text] * part)[passage], n_features) * shown
         gradient = np.append(by_feature + decay * parameters[:-1], slope.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)
@@ -208,7 +214,9 @@ def _telling_features(sample: DataFrame, n_positive: int, n_unlabelled: int) ->
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SAMPLE_SLICE_BYTES):
-            text, feature, features = _occurrences(rows["text"])
+            words = split_words(rows["text"])
+            place, feature, features = _occurrences(words)
+            text, feature = _distinct_pairs(words.owners[place], feature)
             is_positive = rows["positive"].to_numpy(zero_copy_only=False)[text]
             counts = [np.bincount(feature[side], minlength=len(features)) for side in (is_positive, ~is_positive)]
             yield pa.record_batch([features, *counts], ["feature", "p", "u"])
@@ -222,9 +230,23 @@ def _telling_features(sample: DataFrame, n_positive: int, n_unlabelled: int) ->
     return telling.orderBy(evidence.desc(), "feature").select("feature").toArrow()["feature"].to_numpy()
 
 
-def _occurrences(texts: pa.Array, features: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which text has which of the features, as two arrays of indices, and the features: all, if none are given."""
-    words = split_words(texts)
+def _passage_features(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which passage has which of the features, as two arrays of indices, and where each text's passages start."""
+    words, stride = split_words(texts), PASSAGE_WORDS // 2
+    offsets = offsets_of(np.diff(words.offsets) // stride + 1)
+    place, feature, _ = _occurrences(words, features)
+    text = words.owners[place]
+    own = offsets[text] + (place - words.offsets[text]) // stride
+    return *_distinct_pairs(np.append(own, np.maximum(own - 1, offsets[text])), np.tile(feature, 2)), offsets
+
+
+def _distinct_pairs(holder: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs, _ = np.unique(holder << 32 | feature, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _occurrences(words: Words, features: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which word has which of the features, as two arrays of indices, and the features: all, if none are given."""
     vocabulary, codes = words.distinct()
     word, keys = _word_features(vocabulary)
     if features is None:
@@ -232,8 +254,7 @@ def _occurrences(texts: pa.Array, features: np.ndarray | None = None) -> tuple[n
     found = pc.index_in(keys, pa.array(features)).fill_null(-1).to_numpy()
     per_word = np.bincount(word[found >= 0], minlength=len(vocabulary))
     feature = found[found >= 0][ranges(offsets_of(per_word)[codes], per_word[codes])]
-    pairs, _ = np.unique(np.repeat(words.owners, per_word[codes]) << 32 | feature, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, features
+    return np.repeat(np.arange(len(codes)), per_word[codes]), feature, features
 
 
 def _word_features(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:

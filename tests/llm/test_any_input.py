@@ -1,14 +1,20 @@
-"""What all operators promise: empty tables, columns with clashing names, and no Python in the native ones."""
+"""What all operators promise: empty tables, huge texts, clashing column names, and no Python in the native ones."""
 
+import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from tallyway.llm import queries
+from tallyway.llm.collocations import top_collocations
+from tallyway.llm.divergence import audit_sources
 from tallyway.llm.language_model import fit_language_model, score_texts
+from tallyway.llm.minhash import minhash_groups
 from tallyway.llm.mixing import cycled_weights, mix_sources, mixed_documents, mixed_shards
 from tallyway.llm.packing import pack_sequences
+from tallyway.llm.phrases import count_phrases
 from tallyway.llm.quality import drop_low_quality
 from tallyway.llm.search import top_inner_products
 from tallyway.llm.sharding import Topology, assign_shards
@@ -17,7 +23,8 @@ from tallyway.llm.substrings import remove_repeats
 from tallyway.llm.token_counts import with_token_counts
 from tallyway.llm.toxicity import fit_toxicity, score_toxicity
 from tallyway.llm.unigrams import count_tokens, unigram_scores
-from tests.llm.support import CLASHING_NAMES, ODD_ROWS, plan_of, write_corpus
+from tests.llm.support import CLASHING_NAMES, ODD_ROWS, plan_of, prose, write_corpus
+from tests.llm.test_simhash import simhash
 from tests.support import assert_same_rows
 
 REPORTS = {
@@ -35,6 +42,10 @@ REPORTS = {
     queries.repeated_passages: "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string",
     queries.token_counts: "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean",
     queries.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
+    queries.similar_documents: "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean",
+    queries.source_divergence: "lang string, source string, part string, item string, value bigint, rank int",
+    queries.collocations: "lang string, rank bigint, phrase string, a bigint, l bigint, r bigint, n bigint, "
+    "score bigint",
 }
 
 
@@ -61,6 +72,9 @@ OPERATORS = {
     "substrings": (remove_repeats, True),
     "token counts": (lambda rows: with_token_counts(rows, tokenizer()), True),
     "mixing": (lambda rows: mixed_documents(rows, mix_sources(rows, cycled_weights(2, 1))), True),
+    "minhash": (minhash_groups, False),
+    "divergence": (audit_sources, False),
+    "collocations": (lambda rows: top_collocations(count_phrases(rows)), False),
     "mixed shards": (lambda rows: mixed_shards(rows, mix_sources(rows, cycled_weights(2, 1))), False),
 }
 
@@ -99,3 +113,48 @@ def test_no_step_of_a_native_operator_runs_python(corpus, monkeypatch, name):
     monkeypatch.setattr(type(rows), "checkpoint", lambda step: plans.append(plan_of(step)) or checkpoint(step))
     plans.append(plan_of(OPERATORS[name][0](rows)))
     assert not [word for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop") if word in "".join(plans)]
+
+
+# Over 5 MB of made-up words, more than any operator takes in one slice. What counts stands at the very end.
+N_FILLERS = 480_000
+HUGE = " ".join([*(f"word{n:06d}" for n in range(N_FILLERS)), prose(0, 30), "grix waffle. " * 30])
+N_WORDS = N_FILLERS + 90
+
+
+def n_pieces(text: str) -> int:
+    return len(sentencepiece.SentencePieceProcessor(queries.tokenizer_path(queries.COUNTING_TOKENIZER)).encode(text))
+
+
+# For each report, a condition that exactly one row meets if the text was read to its end.
+SIGNS_OF_THE_END = {
+    queries.toxicity_scores: lambda: "doc_id = 1000 AND predicted = 1",
+    queries.language_model_scores: lambda: f"n_tokens = {N_WORDS + 1} AND score < -{N_WORDS}",
+    queries.shard_assignment: lambda: f"size = {len(HUGE.encode()) + 1} AND text_crc32 = {zlib.crc32(HUGE.encode())}",
+    queries.near_duplicates: lambda: f"fingerprint = '{simhash(HUGE):016x}'",
+    queries.quality_verdicts: lambda: f"n_words = {N_WORDS} AND n_repeat_words = 60",
+    queries.packed_pieces: lambda: f"start + length = doc_tokens AND doc_tokens > {N_WORDS}",
+    queries.repeated_passages: lambda: f"n_words = {N_WORDS} AND n_removed = 30 + 58",
+    queries.token_counts: lambda: f"n_tokens = {n_pieces(HUGE)}",
+    queries.source_mix: lambda: f"size = {N_WORDS} AND taken = round(target)",
+    queries.similar_documents: lambda: f"n_shingles = {N_FILLERS + 32}",
+    queries.source_divergence: lambda: "source = 'books' AND item = 'word' AND rank = 1",
+    queries.collocations: lambda: "phrase = 'grix waffle' AND a = 30 + 25",
+}
+
+
+@pytest.fixture(scope="module")
+def huge_reports(spark, tmp_path_factory):
+    rows = [(n, f"{prose(n, 30)} word {'' if n % 8 else 'grix waffle.'}") for n in range(200)]
+    labels = [(n, int(n % 8 == 0)) for n in range(200)]
+    folder = write_corpus(tmp_path_factory.mktemp("huge"), [*rows, (1000, HUGE, "en", "books")], labels)
+
+    def count(report) -> int:
+        return report(spark, folder).where(SIGNS_OF_THE_END[report]()).count()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {report: pool.submit(count, report) for report in SIGNS_OF_THE_END}
+
+
+@pytest.mark.parametrize("report", SIGNS_OF_THE_END)
+def test_a_text_of_five_megabytes_is_read_to_its_end(huge_reports, report):
+    assert huge_reports[report].result() == 1
