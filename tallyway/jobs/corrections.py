@@ -32,7 +32,12 @@ def correct_stored_database(
 
 
 def correct_database(
-    spark: SparkSession, database_dir: str, records_dir: str, rules_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    database_dir: str,
+    records_dir: str,
+    rules_dir: str,
+    settings: Settings = DEFAULTS,
+    splits_dir: str | None = None,
 ) -> DataFrame:
     """Apply the `site_shifts` of `rules_dir` to a database, and list the monthly counts that changed.
 
@@ -40,14 +45,16 @@ def correct_database(
     and only then take the place of the stored ones; every client sees the correction. Rules always
     refer to the listed months: they replace those of an earlier correction, and no rules restore the
     original. If no count changes, neither table is written. Values that lose their month to another
-    are stored as `displaced_values`. After a stop, run the job again.
+    are stored as `displaced_values`. After a stop, run the job again. `settings` and `splits_dir` must be
+    those of the build.
 
     A change is 'inserted', 'deleted' or 'updated', and comes with the month's new `prev_year_change`.
     """
     folder, key = Folder(spark, database_dir), list(cleaning.MONTHLY_KEY)
     finish_switch(folder)
     before = TrafficDatabase(spark, database_dir).table("monthly_counts")
-    stored = Network(spark, database_dir, settings, site_splits=read_input(spark, records_dir, "site_splits"))
+    splits = read_input(spark, splits_dir or records_dir, "site_splits")
+    stored = Network(spark, database_dir, settings, site_splits=splits)
     shifts = read_input(spark, rules_dir, "site_shifts")
     values = checkpoint(cleaning.monthly_values(read_input(spark, records_dir, "monthly_records")))
     listed_wrongly = values.join(shifts, "site_id", "left_semi")

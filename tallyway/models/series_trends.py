@@ -97,6 +97,6 @@ def _smooth(time: np.ndarray, month: np.ndarray, observed: np.ndarray, stiffness
 
 
 def _two_sided_chance(z: pa.Array) -> pa.Array:
-    """The chance that a normal variable lies further out than each `z`. Scores take few values, so each is done once."""
+    """The chance that a normal variable lies further out than each `z`. Each distinct value is worked out once."""
     distinct, place = np.unique(z.to_numpy(), return_inverse=True)
     return pa.array(np.fromiter(map(math.erfc, distinct / math.sqrt(2)), float)[place])

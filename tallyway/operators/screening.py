@@ -54,7 +54,8 @@ def annual_totals(screened: DataFrame, dates: DataFrame) -> DataFrame:
     weight = F.coalesce("factor", F.lit(1.0))
     through = F.sum(weight).over(Window.partitionBy(F.year("date")).orderBy("date"))
     factors = dates.join(date_factors(screened.where("reason IS NULL")), "date", "left")
-    factors = F.broadcast(checkpoint(factors.select("date", "factor", weight.alias("weight"), through.alias("through"))))
+    factors = factors.select("date", "factor", weight.alias("weight"), through.alias("through"))
+    factors = F.broadcast(checkpoint(factors))
 
     valid = F.col("reason").isNull()
     in_time = Window.partitionBy("site_id").orderBy("year")
