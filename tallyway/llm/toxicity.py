@@ -16,6 +16,8 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +35,10 @@ PASSAGE_WORDS = 128
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 # The 99.9% point of the chi-squared distribution with one degree of freedom.
 _MIN_EVIDENCE = 10.83
-# Every word of a sampled text yields several features, so those texts are taken in smaller slices.
-_SAMPLE_SLICE_BYTES = 1 << 20
+# Every word may yield several features, so texts are taken in small slices.
+_SLICE_BYTES = 1 << 20
+# A step of the fit takes about this many pairs of passage and feature from each sample.
+_BATCH_ENTRIES = 1 << 19
 # Two texts with 90% of their word triples in common share a band 99 times in 100; with half, 3 times.
 _BANDS, _BAND_HASHES = 8, 8
 
@@ -78,19 +82,17 @@ def fit_toxicity(
     if not n_positive or prior in (0, 1):
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), _log_odds(prior))
     features = _telling_features(sample, n_positive, n_unlabelled)
+    index_type, sql_type = (np.int16, "short") if len(features) < 2**15 else (np.int32, "int")
 
     def describe(texts: pa.Array) -> pa.Array:
         passage, feature, offsets = _passage_features(texts, features)
         marked, sizes = np.unique(passage, return_counts=True)
-        passages = pa.ListArray.from_arrays(offsets_of(sizes), feature.astype(np.int32))
+        passages = pa.ListArray.from_arrays(offsets_of(sizes), feature.astype(index_type))
         return pa.ListArray.from_arrays(np.searchsorted(marked, offsets), passages)
 
-    described = map_texts(describe, F.col("text"), "array<array<int>>").alias("passages")
-    rows = sample.select("doc_id", "positive", described).toArrow()
-    rows = rows.sort_by([("positive", "ascending"), ("doc_id", "ascending")])
-    passages = pc.list_flatten(rows["passages"])
-    parts = pc.list_parent_indices(rows["passages"]), pc.list_parent_indices(passages), pc.list_flatten(passages)
-    fitted = minimise_risk(*(part.to_numpy() for part in (*parts, rows["positive"])), len(features), prior)
+    described = map_texts(describe, F.col("text"), f"array<array<{sql_type}>>", _SLICE_BYTES)
+    passages = sample.orderBy("positive", F.hash("doc_id"), "doc_id").select(described).toArrow()[0]
+    fitted = minimise_risk(passages[n_unlabelled:], passages[:n_unlabelled], len(features), prior)
     return ToxicityModel(features, *fitted)
 
 
@@ -107,14 +109,12 @@ def toxic_share(documents: DataFrame, labels: DataFrame) -> float:
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1, which depends on the text alone. Null and empty texts score as the bias says."""
-    return documents.withColumn("score", map_texts(model.score, whole_text(), "double"))
+    return documents.withColumn("score", map_texts(model.score, whole_text(), "double", _SLICE_BYTES))
 
 
 def minimise_risk(
-    text: np.ndarray,
-    passage: np.ndarray,
-    feature: np.ndarray,
-    is_positive: np.ndarray,
+    positives: pa.ChunkedArray,
+    unlabelled: pa.ChunkedArray,
     n_features: int,
     prior: float,
     steps: int = 400,
@@ -124,33 +124,29 @@ def minimise_risk(
 ) -> tuple[np.ndarray, float]:
     """Weights and bias with a low non-negative risk under the sigmoid loss, found with Adam.
 
-    Passage `passage[i]` has feature `feature[i]`, and passage `j` lies in text `text[j]`; both ascend.
-    Whenever the estimate of the clean documents' risk falls below zero, which only overfitting can bring
-    about, the step pushes it back up instead. No weight is negative, so that harmless words cannot make
-    up for abuse. Each step hides the share `dropout` of the features, so that the model learns to
-    recognise words of which it knows only some fragments.
+    Each sample is a shuffled column of texts, each a list of passages, each a list of feature numbers. The
+    steps take them in batches, in turn. Whenever the estimate of the clean documents' risk falls below
+    zero, by more than the choice of the batch explains, only overfitting can have brought that about, and
+    the step pushes it back up instead. No weight is negative, so that harmless words cannot make up for
+    abuse. Each step hides the share `dropout` of the features, so that the model learns to recognise words
+    of which it knows only some fragments.
     """
-    as_toxic = prior * is_positive / is_positive.sum()
-    as_clean = ~is_positive / (~is_positive).sum() - as_toxic
     parameters = np.append(np.zeros(n_features), _log_odds(prior))
     mean, square = np.zeros((2, n_features + 1))
     draw = np.random.default_rng(0)
-    marked, first_passage, owner = np.unique(text, return_index=True, return_inverse=True)
+    for step, confirmed, others in zip(range(1, steps + 1), cycle(_batches(positives)), cycle(_batches(unlabelled))):
+        batch = _Batch.of(pa.concat_arrays(confirmed.chunks + others.chunks))
+        is_positive = np.arange(batch.n_texts) < len(confirmed)
+        as_toxic = prior * is_positive / len(confirmed)
+        as_clean = ~is_positive / len(others) - as_toxic
+        leeway = 3 * np.sqrt(prior * (1 / len(others) - 1 / len(unlabelled)))
 
-    def scores(shown: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
-        """The score of each text, and each passage's part in it: equal parts for the worst, none for others."""
-        sums, worst = np.bincount(passage, (parameters[:-1] * shown)[feature], len(text)), np.zeros(len(is_positive))
-        worst[marked] = np.maximum.reduceat(sums, first_passage)
-        is_worst = sums == worst[text]
-        return _sigmoid(parameters[-1] + worst), is_worst / np.bincount(owner, is_worst)[owner]
-
-    for step in range(1, steps + 1):
         # The bound is kept for the model as it will be used, with all features.
-        is_negative = as_clean @ scores(True)[0] < 0
+        is_negative = as_clean @ batch.scores(parameters[:-1], parameters[-1])[0] < -leeway
         shown = is_negative | (draw.random(n_features) >= dropout)
-        score, part = scores(shown)
+        score, part = batch.scores(parameters[:-1] * shown, parameters[-1])
         slope = score * (1 - score) * (-as_clean if is_negative else as_clean - as_toxic)
-        by_feature = np.bincount(feature, (slope[text] * part)[passage], n_features) * shown
+        by_feature = np.bincount(batch.feature, np.repeat(slope[batch.text] * part, batch.sizes), n_features) * shown
         gradient = np.append(by_feature + decay * parameters[:-1], slope.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.001 * (gradient**2 - square)
@@ -160,6 +156,33 @@ def minimise_risk(
     return parameters[:-1], float(parameters[-1])
 
 
+class _Batch(NamedTuple):
+    """The `text` and the number of features, as `sizes`, of each passage; and all their features end to end."""
+
+    n_texts: int
+    text: np.ndarray
+    sizes: np.ndarray
+    feature: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> _Batch:
+        parts = texts.value_parent_indices(), texts.flatten().value_lengths(), texts.flatten().flatten()
+        return cls(len(texts), *(part.to_numpy().astype(np.int64) for part in parts))
+
+    def scores(self, weights: np.ndarray, bias: float) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each text, and each passage's part in it: equal parts for the worst, none for others."""
+        sums, worst = np.add.reduceat(weights.take(self.feature), offsets_of(self.sizes)[:-1]), np.zeros(self.n_texts)
+        np.maximum.at(worst, self.text, sums)
+        is_worst = sums == worst[self.text]
+        return _sigmoid(bias + worst), is_worst / np.bincount(self.text, is_worst)[self.text]
+
+
+def _batches(texts: pa.ChunkedArray) -> list[pa.ChunkedArray]:
+    n_entries = len(pc.list_flatten(pc.list_flatten(texts)))
+    cuts = np.linspace(0, len(texts), min(n_entries // _BATCH_ENTRIES + 1, len(texts)) + 1).round().astype(int)
+    return [texts[start:stop] for start, stop in pairwise(cuts)]
+
+
 def _signatures(documents: DataFrame) -> DataFrame:
     """The `text_hash` and `bands` of one text for each non-null `doc_id`, to find copies without shuffling texts."""
     bands = map_texts(_band_keys, whole_text(), "array<long>")
@@ -213,7 +236,7 @@ def _telling_features(sample: DataFrame, n_positive: int, n_unlabelled: int) ->
     """All features whose excess among confirmed documents is unlikely to be chance, by the G statistic."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, _SAMPLE_SLICE_BYTES):
+        for rows in text_slices(batches, _SLICE_BYTES):
             words = split_words(rows["text"])
             place, feature, features = _occurrences(words)
             text, feature = _distinct_pairs(words.owners[place], feature)
