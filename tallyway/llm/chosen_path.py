@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from tallyway.llm.batches import bounded_runs, text_bytes
 from tallyway.llm.components import merge_roots
 from tallyway.llm.shingles import N_TOKENS
-from tallyway.llm.skew import checkpoint_step, lookup
+from tallyway.llm.skew import lookup
+from tallyway.session import checkpoint
 
 CANDIDATES = "node long, leaf long"
 
@@ -87,7 +88,7 @@ def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
     is_small = F.col("size") <= forest.leaf_size
     is_dense = ~is_small & F.expr("(2 * size > parent_size) IS TRUE")
     while True:
-        levels.append(checkpoint_step(_in_company(_branch(frontier, forest), forest.leaf_size)))
+        levels.append(checkpoint(_in_company(_branch(frontier, forest), forest.leaf_size)))
         crowded = levels[-1].where(~is_small & ~is_dense)
         if crowded.isEmpty():
             break
@@ -102,7 +103,7 @@ def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
     leaves = members.where(is_small).join(sets, "node").groupBy("path")
     leaves = leaves.agg(F.sort_array(F.collect_list(F.struct("node", "signature"))).alias("members"))
     groups = leaves.select("members").mapInArrow(compare, CANDIDATES)
-    return checkpoint_step(groups.union(members.where(is_dense).select("node", "leaf")).distinct())
+    return checkpoint(groups.union(members.where(is_dense).select("node", "leaf")).distinct())
 
 
 def _branch(frontier: DataFrame, forest: Forest) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyway.llm.chosen_path import Forest, candidate_groups
 from tallyway.llm.columns import identity, whole_text
 from tallyway.llm.set_links import linked_roots
 from tallyway.llm.shingles import set_summary, shingle_set
-from tallyway.llm.skew import checkpoint_step, lookup
+from tallyway.llm.skew import lookup
 from tallyway.operators.order_statistics import first_rows
 from tallyway.session import broadcast_if_small, checkpoint
 
@@ -34,7 +34,7 @@ def minhash_groups(
     summary = set_summary(whole_text(), shingle_words).alias("summary")
     signed = documents.select(identity().alias("document"), F.monotonically_increasing_id().alias("node"), summary)
     signed = checkpoint(signed.select("document", "node", "summary.*"))
-    distinct = checkpoint_step(
+    distinct = checkpoint(
         signed.where("n_shingles > 0")
         .groupBy("digest")
         .agg(
@@ -49,7 +49,7 @@ def minhash_groups(
     roots = linked_roots(groups, _full_sets(documents, homes, shingle_words), forest.min_percent, block_weight)
 
     members = distinct.join(roots, "node", "left")
-    members = checkpoint_step(members.selectExpr("digest", "least_id", "copies", "coalesce(root, node) AS root"))
+    members = checkpoint(members.selectExpr("digest", "least_id", "copies", "coalesce(root, node) AS root"))
     components = members.groupBy("root").agg(F.min("least_id").alias("component_id"), F.sum("copies").alias("size"))
     named = lookup(members, components.where("size > 1"), "root", "digest").where("size > 1")
     return lookup(signed, named.select("digest", "component_id"), "digest", "node").selectExpr(
@@ -64,4 +64,4 @@ def _full_sets(documents: DataFrame, wanted: DataFrame, shingle_words: int) -> D
     """The `wanted` nodes, once each, with the shingles of their `document` as `elements`."""
     texts = documents.select(identity().alias("document"), "text").join(broadcast_if_small(wanted), "document")
     texts = first_rows(texts.drop("document"), 1, ["node"], ["home"])
-    return checkpoint_step(texts.select("node", "home", shingle_set(F.col("text"), shingle_words).alias("elements")))
+    return checkpoint(texts.select("node", "home", shingle_set(F.col("text"), shingle_words).alias("elements")))

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.llm.components import STARS, component_roots, merge_roots
-from tallyway.llm.skew import checkpoint_step, lookup
+from tallyway.llm.skew import lookup
+from tallyway.session import checkpoint
 
 # A set weighs this much on top of its size, which bounds the number of sets in a block and so their matrix.
 _SET_WEIGHT = 256
@@ -36,27 +37,27 @@ def linked_roots(groups: DataFrame, sets: DataFrame, min_percent: int, block_wei
     Every similar pair within a group is connected, and nothing but similar pairs connects anything. A
     block holds about `block_weight` elements, or one larger set.
     """
-    weighed = checkpoint_step(sets.selectExpr("node", "home AS owner", f"size(elements) + {_SET_WEIGHT} AS weight"))
+    weighed = checkpoint(sets.selectExpr("node", "home AS owner", f"size(elements) + {_SET_WEIGHT} AS weight"))
     placed = _in_blocks(weighed, block_weight)
     above = f"if(pmod(hash(node), {_OVERLAP}) = 0, part div 2, part)"
     visits = placed.selectExpr("*", f"explode(array_distinct(array(part, {above}))) AS visited")
     visits = visits.selectExpr("node", "node AS component", "xxhash64(owner, visited) AS tile")
-    roots = checkpoint_step(component_roots(_links(visits, sets, min_percent)))
+    roots = checkpoint(component_roots(_links(visits, sets, min_percent)))
 
-    placed = placed.join(roots, "node", "left").selectExpr(
-        "node", "weight", "xxhash64(owner, part) AS block", "coalesce(root, node) AS component"
-    )
-    unsettled = checkpoint_step(_unsettled(checkpoint_step(groups.join(placed, "node"))))
+    placed = placed.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node"))
+    members = checkpoint(groups.join(placed.select("node", "weight", "block", "component"), "node"))
+    unsettled = checkpoint(_unsettled(members))
     if unsettled.isEmpty():
         return roots
     return component_roots(roots.union(_links(_meetings(unsettled, block_weight), sets, min_percent)))
 
 
 def _in_blocks(sets: DataFrame, block_weight: int) -> DataFrame:
-    """Add the `part`, from 0, that cuts the sets of each `owner` into blocks."""
+    """Cut the sets of each `owner` into blocks: add the `block`, and its number `part` among those of the owner."""
     n_parts = F.expr(f"(sum(weight) - 1) div {block_weight} + 1 AS n_parts")
     split = lookup(sets, sets.groupBy("owner").agg(n_parts).where("n_parts > 1"), "owner", "node")
-    return split.withColumn("part", F.expr("pmod(xxhash64(node), coalesce(n_parts, 1))")).drop("n_parts")
+    split = split.withColumn("part", F.expr("pmod(xxhash64(node), coalesce(n_parts, 1))"))
+    return split.withColumn("block", F.xxhash64("owner", "part")).drop("n_parts")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def _meetings(unsettled: DataFrame, block_weight: int) -> DataFrame:
     large = unsettled.groupBy("component").agg(F.expr(f"4 * sum(weight) > {block_weight} AS is_large"))
     owned = lookup(unsettled, large.where("is_large"), "component", "node")
     owned = owned.withColumn("owner", F.expr("xxhash64(is_large, if(is_large, component, area))"))
-    members = _in_blocks(owned, block_weight).selectExpr("*", "xxhash64(owner, part) AS block", "explode(leaves) AS leaf")
+    members = _in_blocks(owned, block_weight).withColumn("leaf", F.explode("leaves"))
     present = members.groupBy("leaf", "owner").agg(F.collect_set("block").alias("blocks"))
     present = present.groupBy("leaf").agg(F.expr("collect_list((owner AS other, blocks)) AS present"))
     return (

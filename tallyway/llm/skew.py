@@ -36,7 +36,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, weight:
 
     A row that holds a list can be made to count as several, by its `weight`.
     """
-    table = checkpoint_step(table)
+    table = checkpoint(table)
     size = table.count() if weight is None else table.agg(F.sum(weight)).first()[0] or 0
     if size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), key, "left")
