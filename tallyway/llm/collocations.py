@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.llm.phrases import PhraseCounts
-from tallyway.llm.skew import lookup
+from tallyway.llm.skew import salted_lookup
 from tallyway.operators.order_statistics import first_rows
 
 SCALE = 10**6
@@ -43,7 +43,7 @@ def top_collocations(counts: PhraseCounts, top: int = 2000, absorbed_percent: in
 
 
 def _whole_phrases(phrases: DataFrame, absorbed_percent: int) -> DataFrame:
-    """The phrases of several words that are no fragments. Of all around a phrase, one a word longer is most frequent."""
+    """The phrases of several words that are no fragments. The commonest phrase around one is just a word longer."""
     inner = "explode(array(substring_index(phrase, ' ', n_words - 1), substring_index(phrase, ' ', 1 - n_words)))"
     around = phrases.where("n_words > 2").selectExpr("lang", f"{inner} AS phrase", "a")
     return (
@@ -64,7 +64,7 @@ def _cuts(candidates: DataFrame, phrases: DataFrame) -> DataFrame:
     )
     known = phrases.selectExpr("(lang, phrase) AS part", "a AS count")
     return (
-        lookup(asked, known, "part", "phrase", weight=F.expr("1 + octet_length(part.phrase) div 32"))
+        salted_lookup(asked, known, "part", "phrase")
         .groupBy("lang", "phrase", "a", "cut")
         .agg(F.expr("max(count) FILTER (WHERE is_left) AS l"), F.expr("max(count) FILTER (WHERE NOT is_left) AS r"))
     )

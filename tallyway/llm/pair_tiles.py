@@ -24,21 +24,23 @@ def count_pairs(left: np.ndarray, right: np.ndarray, weights: np.ndarray | None
     """One `CELL` for each distinct pair of 32-bit ranks, with the sum of its `weights`, by default 1 each."""
     tile = np.minimum(left >> _SIDE_BITS, _CORNER) * (_CORNER + 1) + np.minimum(right >> _SIDE_BITS, _CORNER)
     load = np.bincount(tile, minlength=(_CORNER + 1) ** 2).reshape(_CORNER + 1, -1)
-    rows, columns = np.nonzero(load[:_CORNER, :_CORNER] * _CELLS_PER_OCCURRENCE >= _SIDE**2)
+    tiles = np.nonzero(load[:_CORNER, :_CORNER] * _CELLS_PER_OCCURRENCE >= _SIDE**2)
     slots = np.full(load.shape, -1, np.int32)
-    slots[rows, columns] = np.arange(len(rows))
+    slots[tiles] = np.arange(len(tiles[0]))
     slot = slots.ravel()[tile]
 
     def part(chosen: np.ndarray) -> tuple:
         return left[chosen], right[chosen], None if weights is None else weights[chosen]
 
-    is_dense = slot >= 0
-    return np.concatenate([_count_dense(rows, columns, slot[is_dense], *part(is_dense)), _count_sparse(*part(~is_dense))])
+    dense, sparse = np.flatnonzero(slot >= 0), np.flatnonzero(slot < 0)
+    return np.concatenate([_count_dense(tiles, slot[dense], *part(dense)), _count_sparse(*part(sparse))])
 
 
 def _count_dense(
-    rows: np.ndarray, columns: np.ndarray, slot: np.ndarray, left: np.ndarray, right: np.ndarray, weights: np.ndarray | None
+    tiles: tuple, slot: np.ndarray, left: np.ndarray, right: np.ndarray, weights: np.ndarray | None
 ) -> np.ndarray:
+    """`tiles` has the rows and the columns of the dense tiles, and `slot` each pair's place among them."""
+    rows, columns = tiles
     counts = np.bincount((slot * _SIDE + left % _SIDE) * _SIDE + right % _SIDE, weights)
     addresses = np.flatnonzero(counts)
     slot, down, across = addresses >> 2 * _SIDE_BITS, (addresses >> _SIDE_BITS) % _SIDE, addresses % _SIDE

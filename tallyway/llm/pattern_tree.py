@@ -17,7 +17,7 @@ class PatternTree(NamedTuple):
 
     @classmethod
     def of(cls, items: np.ndarray, offsets: np.ndarray, multiplicities: np.ndarray) -> PatternTree:
-        """Insert all rows, one depth at a time. Row `i` has the numbered items from `offsets[i]` to `offsets[i + 1]`."""
+        """Insert all rows, one depth at a time. Row `i` has the items from `offsets[i]` to `offsets[i + 1]`."""
         entry, parent, weight = np.zeros((3, len(items)), np.int64)
         rows, reached = np.arange(len(multiplicities)), np.full(len(multiplicities), -1)
         lengths, n_items, n_nodes = np.diff(offsets), items.max(initial=0) + 1, 0

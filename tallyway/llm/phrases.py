@@ -41,7 +41,7 @@ from tallyway.llm.columns import whole_text
 from tallyway.llm.hash_table import HashTable
 from tallyway.llm.packets import PACKETS, Route
 from tallyway.llm.pair_tiles import CELL, count_pairs
-from tallyway.llm.skew import checkpoint_step
+from tallyway.session import checkpoint
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -50,8 +50,8 @@ _BREAKS = b".,;:!?\n\x0b\x0c\r"
 # Lower-cases the ASCII letters and turns every break into a line feed.
 _NORMAL = bytes(ord("\n") if code in _BREAKS else code for code in range(256)).lower()
 _SLICE_BYTES = 2 << 20
-_PAIRS_AT_ONCE = 2 << 20
-_WORDS_PER_BUCKET = 4 << 20
+_PAIRS_AT_ONCE = 1 << 20
+_WORDS_PER_BUCKET = 2 << 20
 _MAX_FILTER_WORDS = 2 << 20
 
 
@@ -110,13 +110,14 @@ def count_phrases(
     Overlapping occurrences all count, and so does a repeated row. A null text is an empty one, and a null
     `lang` is `UNKNOWN_LANGUAGE`. At most `max_ranked` phrases are broadcast at a time.
     """
-    texts = documents.select(F.coalesce(F.col("lang"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), whole_text().alias("text"))
+    lang = F.coalesce(F.col("lang"), F.lit(UNKNOWN_LANGUAGE))
+    texts = documents.select(lang.alias("lang"), whole_text().alias("text"))
     words = _summed(texts.mapInArrow(_tally_words, _COUNTS))
-    words = checkpoint_step(_with_keys(words.where((F.col("count") >= min_count) | (F.col("phrase") == "")), 1))
+    words = checkpoint(_with_keys(words.where((F.col("count") >= min_count) | (F.col("phrase") == "")), 1))
     totals, levels = words.where("phrase = ''").selectExpr("lang", "count AS n"), [words.where("phrase != ''")]
     for n_words in range(2, max_words + 1):
         longer = _extend(texts, levels[-1], n_words, min_count, max_ranked)
-        levels.append(checkpoint_step(_with_keys(longer, n_words)))
+        levels.append(checkpoint(_with_keys(longer, n_words)))
     return PhraseCounts(totals, reduce(DataFrame.union, levels).drop("key"))
 
 
@@ -177,7 +178,9 @@ def _count_in_tiles(texts: DataFrame, ranked: DataFrame, n_words: int, min_count
     )
 
 
-def _count_by_text(texts: DataFrame, ranked: DataFrame, unranked: DataFrame, n_unranked: int, n_words: int) -> DataFrame:
+def _count_by_text(
+    texts: DataFrame, ranked: DataFrame, unranked: DataFrame, n_unranked: int, n_words: int
+) -> DataFrame:
     """The phrases of which both shorter parts may be frequent, but not both have a rank.
 
     A false positive of the filter only lets a rare phrase be counted too.
@@ -204,7 +207,7 @@ def _count_by_text(texts: DataFrame, ranked: DataFrame, unranked: DataFrame, n_u
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each slice's words per language, and under the empty phrase their total."""
-    for rows in text_slices(batches, 4 * _SLICE_BYTES):
+    for rows in text_slices(batches, 2 * _SLICE_BYTES):
         pieces = _Pieces.of(rows["lang"], rows["text"])
         yield pieces.tally(slice(None), pieces.words.values)
         totals = np.bincount(pieces.language, np.diff(pieces.words.offsets), len(pieces.languages)).astype(np.int64)

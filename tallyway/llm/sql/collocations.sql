@@ -24,7 +24,8 @@ fragments AS (
     WHERE 100 * longer >= 80 * a
 ),
 cuts AS (
-    SELECT lang, phrase, a, cut, array_to_string(words[: cut], ' ') AS head, array_to_string(words[cut + 1 :], ' ') AS tail
+    SELECT lang, phrase, a, cut,
+           array_to_string(words[: cut], ' ') AS head, array_to_string(words[cut + 1 :], ' ') AS tail
     FROM (FROM candidates ANTI JOIN fragments USING (lang, phrase)), range(1, 4) AS places(cut)
     WHERE cut < size
 ),
@@ -35,6 +36,7 @@ weakest AS (
     JOIN (SELECT lang, phrase AS tail, a AS r FROM counts) USING (lang, tail)
     QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, cut) = 1
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM weakest JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY ALL) USING (lang)
 QUALIFY rank <= 2000

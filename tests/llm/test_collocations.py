@@ -50,7 +50,7 @@ def test_scores_are_exact_where_products_pass_64_bits_and_ties_rank_by_count_and
     big = 4 * 10**18
     rows = [(word, count, 1) for word, count in {"a": big, "b": big + 1, "z": 9, "é": 9, "y": 8}.items()]
     rows += [("a b", big, 2), ("é é", 9, 2), ("z z", 9, 2), ("y y", 8, 2)]
-    frequent = spark.createDataFrame([("x", *row) for row in rows], "lang string, phrase string, count long, n_words int")
+    frequent = spark.createDataFrame(rows, "phrase string, count long, n_words int").selectExpr("*", "'x' AS lang")
     found = top_collocations(PhraseCounts(spark.sql("SELECT 'x' AS lang, 0L AS n"), frequent), top=4)
     ranked = [(1, "z z", 10**6), (2, "é é", 10**6), (3, "y y", 10**6), (4, "a b", 999_999)]
     assert_same_rows(found.select("rank", "phrase", "score"), ranked)
