@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyway.llm.batches import hash_strings, ranges
+from tallyway.llm.batches import bounded_runs, hash_strings, offsets_of, ranges
 from tallyway.llm.columns import whole_text
 from tallyway.llm.pretokens import CachingEncoder, worker_encoder
 
@@ -30,6 +30,8 @@ _MAX_RANGES = 1 << 15
 _MARKS_PER_RANGE = 16
 # A sequence id is the range, the run in it and the window in that, in these many bits.
 _RUN_BITS = _WINDOW_BITS = 24
+# A worker also holds the tokenizer and its cache, so it takes a run in small slices.
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -161,6 +163,14 @@ def _range_bounds(rows: DataFrame, range_bytes: int) -> tuple[Column, int]:
 
 def _tokenise(encoder: CachingEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stream of ids, where each document starts in it (and then its length), and where sentences end."""
+    slices = bounded_runs(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
+    streams, starts, ends = zip(*(_tokenise_slice(encoder, texts[start:stop], end_id) for start, stop in slices))
+    before = offsets_of([len(stream) for stream in streams])
+    sentence_ends = np.concatenate([places + earlier for places, earlier in zip(ends, before)])
+    return np.concatenate(streams), offsets_of(np.concatenate([np.diff(each) for each in starts])), sentence_ends
+
+
+def _tokenise_slice(encoder: CachingEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pretokens = encoder.vocabulary.split(texts)
     distinct, codes = pretokens.distinct()
     ids = encoder.encode(distinct, hash_strings(distinct, 0)).take(codes)
