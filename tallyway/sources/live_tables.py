@@ -93,7 +93,7 @@ class Layout:
 
 
 class LiveTable:
-    """The table `NAME.parquet` in `output_dir`, with the columns and key of `spec`."""
+    """The table `NAME.parquet` in `output_dir`, with the columns of `spec`. Its key alone decides a row's partition."""
 
     def __init__(self, spark: SparkSession, output_dir: str, name: str, spec: TableSpec, layout: Layout) -> None:
         self._spark = spark
@@ -136,7 +136,8 @@ class LiveTable:
 
     def _apply(self, changed: DataFrame) -> None:
         layout, names = self._layout, list(self._layout.partitions)
-        touched = layout.placed(changed).groupBy(*names).agg(F.expr("every(action = 'deleted') AS shrinks"))
+        actions = layout.placed(changed.select(*self._spec.key, "action"))
+        touched = actions.groupBy(*names).agg(F.expr("every(action = 'deleted') AS shrinks"))
         periods, any_shrinks = touched.agg(F.collect_set("period"), F.bool_or("shrinks")).first()
         if not periods:
             return

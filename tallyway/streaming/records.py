@@ -95,7 +95,7 @@ def stream_daily_wide(
     joined_weather = LiveTable(spark, output_dir, "weather_table", _WEATHER, Layout("year(date)"))
 
     def with_all_sites_of(dates: DataFrame, reach: Reach) -> Reach:
-        months = layout.placed(dates).agg(F.collect_set("period")).first()[0]
+        months = dates.agg(F.collect_set(layout.partitions["period"])).first()[0]
         rained_on = layout.placed(counts.current(Reach(months))).select(*reach.sites.columns)
         return layout.reach_of(reach.sites.union(rained_on)) if months else reach
 
@@ -155,7 +155,7 @@ def stream_silent_sites(
     every row of it.
     """
     output_dir = output_dir or scratch_dir(spark, "stream")
-    table = LiveTable(spark, output_dir, "silent_sites", _SILENT_SITES, Layout("year(last_date)"))
+    table = LiveTable(spark, output_dir, "silent_sites", _SILENT_SITES, Layout(period="0"))
 
     def update(last_dates: DataFrame, _: int) -> None:
         with cached(last_dates):
