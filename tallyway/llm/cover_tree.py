@@ -17,6 +17,7 @@ from tallyway.llm.batches import offsets_of, ranges
 # Each level's covering distance is this many times that of the level below.
 _BASE = 1.3
 _NO_SCORE = -(2**63) + 1
+_NO_ID = 2**63 - 1
 # A score of this size, with either sign, stands for all that are at least as large.
 SCORE_LIMIT = 2**63 - 2
 
@@ -38,9 +39,11 @@ class CoverTree(NamedTuple):
     n_children: np.ndarray
 
     def to_bytes(self) -> bytes:
-        """The tree as a value for a binary column."""
-        stored = io.BytesIO()
-        np.savez(stored, **self._asdict())
+        """The tree as a value for a binary column. Short vectors take two bytes for each component."""
+        stored, arrays = io.BytesIO(), self._asdict()
+        if np.abs(self.vectors.astype(float)).max(initial=0) < 2**15:
+            arrays |= {name: arrays[name].astype(np.int16) for name in ("vectors", "centre")}
+        np.savez(stored, **arrays)
         return stored.getvalue()
 
     def points(self, nodes: np.ndarray) -> np.ndarray:
@@ -57,7 +60,18 @@ class CoverTree(NamedTuple):
 
 def load_tree(stored: bytes) -> CoverTree:
     """The inverse of `CoverTree.to_bytes`."""
-    return CoverTree(**np.load(io.BytesIO(stored)))
+    tree = CoverTree(**np.load(io.BytesIO(stored)))
+    return tree._replace(vectors=tree.vectors.astype(np.int64), centre=tree.centre.astype(float))
+
+
+def far_apart(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Up to `count` centres that cover the vectors, each the farthest from those before it; the origin for none."""
+    points = vectors.astype(float) if len(vectors) else np.zeros((1, vectors.shape[1]))
+    chosen, distance = [], np.full(len(points), np.inf)
+    while len(chosen) < count and distance.any():
+        chosen.append(distance.argmax())
+        distance = np.minimum(distance, _distances(points, points[chosen[-1]]))
+    return points[chosen]
 
 
 def build_tree(ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> CoverTree:
@@ -105,12 +119,17 @@ class DualTreeSearch:
     Both trees are descended together, siblings at once so that NumPy does the work. A pair of nodes is
     dropped when its bound is below the worst k-th score among the queries of its query node. What
     remains is multiplied out once it is down to `tile` pairs of points; `n_scored` counts those.
+
+    `floor` has, for each query in tree order, a k-th score that is known from elsewhere. Lower ones are not sought.
     """
 
-    def __init__(self, queries: CoverTree, data: CoverTree, k: int, tile: int = 1 << 16) -> None:
+    def __init__(
+        self, queries: CoverTree, data: CoverTree, k: int, tile: int = 1 << 16, floor: np.ndarray | int = _NO_SCORE
+    ) -> None:
         self.queries, self.data, self.k, self.tile = queries, data, k, tile
-        self.scores = np.full((len(queries.ids), k), _NO_SCORE)
-        self.found = np.zeros((len(queries.ids), k), np.int64)
+        self.floor = np.broadcast_to(floor, len(queries.ids))[:, None]
+        self.scores = self.floor.repeat(k, axis=1)
+        self.found = np.full((len(queries.ids), k), _NO_ID)
         self.n_scored = 0
 
     def run(self) -> dict[str, np.ndarray]:
@@ -127,7 +146,7 @@ class DualTreeSearch:
                 pending += by_queries if by_queries and (n_queries**2 > self.tile or not by_data) else by_data
             elif n_queries:
                 self._score(self.queries.points(query_nodes), self.data.points(data_nodes))
-        query, place = np.nonzero(self.scores > _NO_SCORE)
+        query, place = np.nonzero((self.scores > self.floor) | (self.found != _NO_ID))
         matches = self.queries.ids[query], self.found[query, place], self.scores[query, place]
         return dict(zip(("query_id", "vec_id", "score"), matches))
 

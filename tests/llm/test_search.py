@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from tallyway.llm.cover_tree import DualTreeSearch, build_tree
 from tallyway.llm.queries import nearest_vectors
-from tallyway.llm.search import top_inner_products
+from tallyway.llm.search import plan_search, top_inner_products
 from tests.llm.support import defined_rows, write_corpus
 from tests.support import assert_same_rows
 
@@ -63,6 +63,19 @@ def test_blocks_and_ties_change_nothing(spark, spread):
     assert_same_rows(found, brute_force(data[::3], data, 4))
 
 
+def test_with_many_query_blocks_most_pairs_of_blocks_are_never_shipped(spark):
+    vectors = clusters(4000, 10)
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id long, vector array<long>")
+    plan = plan_search(rows, rows, k=3, block_rows=100, leaf_size=16)
+    assert plan.query_trees.count() >= 40
+    assert plan.pairs.count() < 0.1 * plan.query_trees.count() * plan.data_trees.count()
+
+    products = vectors @ vectors.T - np.eye(4000, dtype=int) * 10**9
+    best = np.ndenumerate(np.argsort(-products, kind="stable")[:, :3])
+    expected = [(query, place + 1, int(match), int(products[query, match])) for (query, place), match in best]
+    assert_same_rows(top_inner_products(rows, rows, k=3, block_rows=100, leaf_size=16), expected)
+
+
 def test_odd_vectors(spark, tmp_path):
     unusable = [(50, None), (100, [1.0, None]), (1, [math.nan, 1.0]), (2, [math.inf, 1.0])]
     usable = [(0, [1.0, -0.001]), (-50, [2.0**22 + 0.5, 1 / 256]), (4, [2.0**22, 1 / 256]), (5, [0.5]), (6, [])]
