@@ -139,7 +139,9 @@ def fit_language_model(
     return LanguageModel(shards.select("bucket", "words"), n_shards, n_bytes, smoothing)
 
 
-def score_texts(documents: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def score_texts(
+    documents: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Add `score`, the log10 probability of the whole text and its end token. Null texts score as empty ones.
 
     The filter is broadcast and probed where the texts lie. If it exceeds `max_broadcast_bytes`, the
@@ -193,7 +195,8 @@ def _score_at_shards(documents: DataFrame, model: LanguageModel) -> DataFrame:
         answers = back.unpack(answered)
         levels = np.empty(len(answers), np.uint16)
         levels[answers["place"]] = answers["level"]
-        return pa.table({"row": block["row"], "score": smoothing.log10_probabilities(texts_of(block), lambda _: levels)})
+        scores = smoothing.log10_probabilities(texts_of(block), lambda _: levels)
+        return pa.table({"row": block["row"], "score": scores})
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     blocks = back.by_bucket(documents.select(block.alias("bucket"), F.struct("*").alias("row")))
