@@ -111,7 +111,7 @@ def fit_language_model(
     route = Route.to(n_shards, _TALLY)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, SLICE_BYTES // 2):
             keys, depth = _ngram_keys(rows["text"], order)
             for n_before in range(order):
                 distinct, counts = np.unique(keys[n_before][depth >= max(n_before, 1)], return_counts=True)

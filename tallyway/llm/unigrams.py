@@ -23,6 +23,8 @@ from tallyway.session import checkpoint
 
 # A token whose count has fewer binary digits costs more in every worker's memory than in the join.
 _MIN_BITS = 3
+# The same worker may hold the filter of a language model, so texts are scored in small slices.
+_SCORE_SLICE_BYTES = 1 << 20
 _PARTIAL = "struct<n_tokens long, n_known long, log_sum double, rare array<long>>"
 
 
@@ -77,7 +79,7 @@ def unigram_scores(documents: DataFrame, counts: DataFrame, max_frequent: int =
         documents.select(
             F.monotonically_increasing_id().alias("number"),
             F.struct("*").withField("text", F.lit("")).alias("row"),
-            map_texts(score_frequent, whole_text(), _PARTIAL).alias("part"),
+            map_texts(score_frequent, whole_text(), _PARTIAL, _SCORE_SLICE_BYTES).alias("part"),
         )
     )
     rest = (
