@@ -93,7 +93,7 @@ class Layout:
 
 
 class LiveTable:
-    """The table `NAME.parquet` in `output_dir`, with the columns of `spec`. Its key alone decides a row's partition."""
+    """The table `NAME.parquet` in `output_dir`, with the columns of `spec`. The key decides a row's partition."""
 
     def __init__(self, spark: SparkSession, output_dir: str, name: str, spec: TableSpec, layout: Layout) -> None:
         self._spark = spark
