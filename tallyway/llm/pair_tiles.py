@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import numpy as np
 
-CELL = np.dtype([("left", "u4"), ("right", "u4"), ("count", "i8")])
+CELL = np.dtype([("left", "i8"), ("right", "i8"), ("count", "i8")])
+# Two ranks below this fit into one address.
+FAR = 1 << 31
 
 # A tile of 256 by 256 counters fits the processor's cache.
 _SIDE_BITS = 8
@@ -21,7 +23,7 @@ _CELLS_PER_OCCURRENCE = 8
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-    """One `CELL` for each distinct pair of 32-bit ranks, with the sum of its `weights`, by default 1 each."""
+    """One `CELL` for each distinct pair of non-negative ranks, with the sum of its `weights`, by default 1 each."""
     tile = np.minimum(left >> _SIDE_BITS, _CORNER) * (_CORNER + 1) + np.minimum(right >> _SIDE_BITS, _CORNER)
     load = np.bincount(tile, minlength=(_CORNER + 1) ** 2).reshape(_CORNER + 1, -1)
     tiles = np.nonzero(load[:_CORNER, :_CORNER] * _CELLS_PER_OCCURRENCE >= _SIDE**2)
@@ -32,8 +34,10 @@ def count_pairs(left: np.ndarray, right: np.ndarray, weights: np.ndarray | None
     def part(chosen: np.ndarray) -> tuple:
         return left[chosen], right[chosen], None if weights is None else weights[chosen]
 
-    dense, sparse = np.flatnonzero(slot >= 0), np.flatnonzero(slot < 0)
-    return np.concatenate([_count_dense(tiles, slot[dense], *part(dense)), _count_sparse(*part(sparse))])
+    is_far = (left | right) >= FAR
+    dense, near, far = map(np.flatnonzero, (slot >= 0, (slot < 0) & ~is_far, is_far))
+    counted = _count_dense(tiles, slot[dense], *part(dense)), _count_sparse(*part(near)), _count_far(*part(far))
+    return np.concatenate(counted)
 
 
 def _count_dense(
@@ -57,6 +61,13 @@ def _count_sparse(left: np.ndarray, right: np.ndarray, weights: np.ndarray | Non
     return _cells(addresses >> 32, addresses & 0xFFFFFFFF, counts)
 
 
+def _count_far(left: np.ndarray, right: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
+    """Sparse pairs too far out to have an address get one by leaving out all empty rows and columns."""
+    (rows, row), (columns, column) = (np.unique(ranks, return_inverse=True) for ranks in (left, right))
+    cells = _count_sparse(row, column, weights)
+    return _cells(rows[cells["left"]], columns[cells["right"]], cells["count"])
+
+
 def _cells(left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> np.ndarray:
     cells = np.empty(len(counts), CELL)
     cells["left"], cells["right"], cells["count"] = left, right, counts

@@ -8,9 +8,9 @@ phrases of one length are ranked by their counts, a pass over the texts replaces
 the next length is counted as pairs of neighbouring ranks, in tiles. The frequent pairs are then ranked
 in their turn.
 
-Only a bounded number of ranks is broadcast. Frequent phrases beyond them go into a Bloom filter of
-bounded size, and what extends those is counted by its text. The counts are the same either way.
-Phrases are looked up by 64-bit hashes.
+Only a bounded number of ranks is broadcast. The tail of frequent phrases beyond them goes into a Bloom
+filter of bounded size, and each of those takes its 63-bit hash for its rank. That puts it far out among
+the sparse tiles, so the same pass counts it, and the counts are the same wherever the ranks end.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ from tallyway.llm.batches import (
 from tallyway.llm.columns import whole_text
 from tallyway.llm.hash_table import HashTable
 from tallyway.llm.packets import PACKETS, Route
-from tallyway.llm.pair_tiles import CELL, count_pairs
+from tallyway.llm.pair_tiles import CELL, FAR, count_pairs
 from tallyway.session import checkpoint
 
 UNKNOWN_LANGUAGE = "und"
@@ -80,13 +80,16 @@ class _Pieces(NamedTuple):
         return cls(split_words(texts_from(data, offsets)), encoded.dictionary, encoded.indices.to_numpy()[text])
 
     def keys(self, n_words: int) -> np.ndarray:
-        """The hash of the language and the `n_words` from each word on, whether or not they are in one piece."""
+        """The hash of the language and the `n_words` from each word on, whether or not they are in one piece.
+
+        It is a positive long above every true rank.
+        """
         vocabulary, codes = self.words.distinct()
         symbols = hash_strings(vocabulary, 0)[codes]
         keys = np.repeat(hash_strings(self.languages, 1)[self.language], np.diff(self.words.offsets))
         for ahead in range(n_words):
             keys = scramble(keys + np.roll(symbols, -ahead))
-        return keys
+        return np.maximum(keys >> 1, FAR)
 
     def starts(self, n_words: int) -> np.ndarray:
         """The places at which a phrase of `n_words`, two or more, begins."""
@@ -102,6 +105,26 @@ class _Pieces(NamedTuple):
         return pa.record_batch({"lang": self.languages.take(cells % n_languages), "phrase": phrases, "count": counts})
 
 
+class _Ranks(NamedTuple):
+    """What a worker knows of the frequent phrases: the true ranks of the `head`, and a Bloom filter of the `tail`."""
+
+    head: HashTable
+    tail: np.ndarray
+
+    @classmethod
+    def of(cls, head_keys: np.ndarray, tail: np.ndarray) -> _Ranks:
+        # Most lookups are for phrases without a rank, and end sooner in a table that is mostly free.
+        head = HashTable.empty(2 * len(head_keys))
+        head.put(head_keys.view(np.uint64), np.arange(len(head_keys), dtype=np.int32))
+        return cls(head, tail)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's rank, or -1 if it is rare. A false positive of the filter only has a rare phrase counted too."""
+        ranks, keys = self.head.get(keys), keys.view(np.int64)
+        in_tail = self.tail[(keys >> 6) % len(self.tail)] >> (keys & 63) & 1 > 0
+        return np.where((ranks < 0) & in_tail, keys, ranks)
+
+
 def count_phrases(
     documents: DataFrame, max_words: int = 4, min_count: int = 30, max_ranked: int = 2_000_000
 ) -> PhraseCounts:
@@ -124,37 +147,41 @@ def count_phrases(
 def _extend(texts: DataFrame, shorter: DataFrame, n_words: int, min_count: int, max_ranked: int) -> DataFrame:
     """The frequent phrases of `n_words`, given those with one word less."""
     step = F.floor(8 * F.log2("count"))
-    steps = shorter.groupBy(step).agg(F.count("*"), F.sum("count")).collect()
-    steps.sort(reverse=True)
-    n_above = accumulate(n_phrases for _, n_phrases, _ in steps)
-    fitting = [row for row, n in zip(steps, n_above) if n <= max_ranked]
-    is_ranked = step.isin([row[0] for row in fitting])
-
-    longer = shorter.select("lang", "phrase", "count").limit(0)
-    if fitting:
-        n_buckets = sum(occurrences for *_, occurrences in fitting) // _WORDS_PER_BUCKET + 1
-        longer = _count_in_tiles(texts, shorter.where(is_ranked), n_words, min_count, n_buckets)
-    if n_unranked := sum(n_phrases for _, n_phrases, _ in steps[len(fitting) :]):
-        by_text = _count_by_text(texts, shorter.where(is_ranked), shorter.where(~is_ranked), n_unranked, n_words)
-        longer = longer.union(by_text.where(F.col("count") >= min_count))
-    return longer
-
-
-def _count_in_tiles(texts: DataFrame, ranked: DataFrame, n_words: int, min_count: int, n_buckets: int) -> DataFrame:
-    """The frequent phrases of which both shorter parts have a rank."""
-    spark, keys, route = texts.sparkSession, _keys_by_rank(ranked), Route.to(n_buckets, CELL)
-    ranks, key_of = per_worker(spark, _rank_table, keys), spark.sparkContext.broadcast(keys)
+    steps = shorter.groupBy(step.alias("step")).agg(F.count("*").alias("n_phrases"), F.sum("count").alias("n_uses"))
+    steps = sorted(steps.collect(), reverse=True)
+    if not steps:
+        return shorter.select("lang", "phrase", "count")
+    n_fitting = sum(n <= max_ranked for n in accumulate(row.n_phrases for row in steps))
+    in_head = step.isin([row.step for row in steps[:n_fitting]])
+    head_keys = _keys_by_rank(shorter.where(in_head))
+    tail = _bloom_filter(shorter.where(~in_head), sum(row.n_phrases for row in steps[n_fitting:]))
+    route = Route.to(sum(row.n_uses for row in steps) // _WORDS_PER_BUCKET + 1, CELL)
+    return (
+        _frequent_pairs(texts, head_keys, tail, route, n_words, min_count)
+        .join(shorter.selectExpr("key AS left", "lang", "phrase"), "left")
+        .join(shorter.selectExpr("key AS right", "substring_index(phrase, ' ', -1) AS last_word"), "right")
+        .selectExpr("lang", "concat(phrase, ' ', last_word) AS phrase", "count")
+    )
+
+
+def _frequent_pairs(
+    texts: DataFrame, head_keys: np.ndarray, tail: np.ndarray, route: Route, n_words: int, min_count: int
+) -> DataFrame:
+    """Each frequent phrase as the keys of its two shorter parts, `left` and `right`, with its `count`."""
+    spark = texts.sparkSession
+    ranks, key_of = per_worker(spark, _Ranks.of, head_keys, tail), spark.sparkContext.broadcast(head_keys)
 
     def send(held: list[np.ndarray]) -> pa.RecordBatch:
         cells = count_pairs(*np.hstack(held))
         # The first tile holds a large share of all cells, so a tile is dealt out to all buckets.
-        return route.pack(cells, scramble(cells["left"].astype(np.uint64) << 32 | cells["right"]) % n_buckets)
+        left, right = cells["left"].view(np.uint64), cells["right"].view(np.uint64)
+        return route.pack(cells, scramble(left * (FAR + 1) + right) % route.n_buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for rows in text_slices(batches, _SLICE_BYTES):
             pieces = _Pieces.of(rows["lang"], rows["text"])
-            rank, starts = ranks().get(pieces.keys(n_words - 1)).astype(np.int32), pieces.starts(n_words)
+            rank, starts = ranks().get(pieces.keys(n_words - 1)), pieces.starts(n_words)
             starts = starts[(rank[starts] | rank[starts + 1]) >= 0]
             held.append(np.stack([rank[starts], rank[starts + 1]]))
             if sum(pairs.shape[1] for pairs in held) >= _PAIRS_AT_ONCE:
@@ -163,46 +190,18 @@ def _count_in_tiles(texts: DataFrame, ranked: DataFrame, n_words: int, min_count
         if held:
             yield send(held)
 
+    def as_keys(rank: np.ndarray) -> np.ndarray:
+        keys, in_head = rank.copy(), rank < FAR
+        keys[in_head] = key_of.value[rank[in_head]]
+        return keys
+
     def merge(bucket: pa.Table) -> pa.Table:
         cells = route.unpack(bucket)
-        cells = count_pairs(cells["left"].astype(np.int32), cells["right"].astype(np.int32), cells["count"])
+        cells = count_pairs(cells["left"], cells["right"], cells["count"])
         cells = cells[cells["count"] >= min_count]
-        parts = {name: key_of.value[cells[name]] for name in ("left", "right")}
-        return pa.table(parts | {"count": cells["count"]})
-
-    pairs = route.deliver(texts.mapInArrow(count, PACKETS)).applyInArrow(merge, "left long, right long, count long")
-    return (
-        pairs.join(ranked.selectExpr("key AS left", "lang", "phrase"), "left")
-        .join(ranked.selectExpr("key AS right", "substring_index(phrase, ' ', -1) AS last_word"), "right")
-        .selectExpr("lang", "concat(phrase, ' ', last_word) AS phrase", "count")
-    )
-
-
-def _count_by_text(
-    texts: DataFrame, ranked: DataFrame, unranked: DataFrame, n_unranked: int, n_words: int
-) -> DataFrame:
-    """The phrases of which both shorter parts may be frequent, but not both have a rank.
-
-    A false positive of the filter only lets a rare phrase be counted too.
-    """
-    spark, filter_words = texts.sparkSession, np.zeros(min(n_unranked // 4 + 1, _MAX_FILTER_WORDS), np.int64)
-    place = F.pmod(F.shiftright("key", 6), F.lit(len(filter_words)))
-    places, bits = unranked.groupBy(place).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))")).toArrow().columns
-    filter_words[places.to_numpy()] = bits.to_numpy()
-    ranks, bloom = per_worker(spark, _rank_table, _keys_by_rank(ranked)), spark.sparkContext.broadcast(filter_words)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, _SLICE_BYTES):
-            pieces = _Pieces.of(rows["lang"], rows["text"])
-            keys, starts = pieces.keys(n_words - 1), pieces.starts(n_words)
-            has_rank, signed = ranks().get(keys) >= 0, keys.view(np.int64)
-            possible = has_rank | (bloom.value[(signed >> 6) % len(bloom.value)] >> (signed & 63) & 1 > 0)
-            starts = starts[possible[starts] & possible[starts + 1] & ~(has_rank[starts] & has_rank[starts + 1])]
-            words = pieces.words.values
-            parts = (words.take(starts + ahead) for ahead in range(n_words))
-            yield pieces.tally(starts, pc.binary_join_element_wise(*parts, pa.scalar(" ", words.type)))
+        return pa.table({"left": as_keys(cells["left"]), "right": as_keys(cells["right"]), "count": cells["count"]})
 
-    return _summed(texts.mapInArrow(tally, _COUNTS))
+    return route.deliver(texts.mapInArrow(count, PACKETS)).applyInArrow(merge, "left long, right long, count long")
 
 
 def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,8 +230,11 @@ def _keys_by_rank(ranked: DataFrame) -> np.ndarray:
     return table.sort_by([("count", "descending"), ("key", "ascending")])["key"].to_numpy()
 
 
-def _rank_table(keys: np.ndarray) -> HashTable:
-    # Most lookups are for phrases without a rank, and end sooner in a table that is mostly free.
-    table = HashTable.empty(2 * len(keys))
-    table.put(keys.view(np.uint64), np.arange(len(keys), dtype=np.int32))
-    return table
+def _bloom_filter(phrases: DataFrame, n_phrases: int) -> np.ndarray:
+    """64-bit words in which the `key` of each phrase has set one bit."""
+    words = np.zeros(min(n_phrases // 4 + 1, _MAX_FILTER_WORDS), np.int64)
+    if n_phrases:
+        place = F.shiftright("key", 6) % len(words)
+        places, bits = phrases.groupBy(place).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))")).toArrow().columns
+        words[places.to_numpy()] = bits.to_numpy()
+    return words

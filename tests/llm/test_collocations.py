@@ -35,6 +35,20 @@ def test_counts_are_exact_however_few_phrases_get_a_rank(corpus, monkeypatch, ma
     assert_same_rows(counts.phrases.select("lang", "phrase", "n_words", "count"), expected)
 
 
+def test_the_texts_are_read_once_for_each_length_wherever_the_ranks_end(spark, corpus):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = corpus([(1, "a a a a a a a a a b c"), (2, "a b c"), (3, "a b c")])
+    counts = count_phrases(rows.mapInArrow(tally, rows.schema), max_words=3, min_count=3, max_ranked=1)
+    assert_same_rows(counts.phrases.where("n_words = 3").select("phrase", "count"), [("a a a", 7), ("a b c", 3)])
+    assert n_read.value == 3 * 3
+
+
 def test_a_small_corpus_by_hand(corpus, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
     # 'new york' is a fragment, since four of its five occurrences go on with 'city'. 'la la' overlaps itself.
@@ -56,9 +70,10 @@ def test_scores_are_exact_where_products_pass_64_bits_and_ties_rank_by_count_and
     assert_same_rows(found.select("rank", "phrase", "score"), ranked)
 
 
-def test_dense_and_sparse_tiles_count_alike():
-    left, right = (np.random.default_rng(0).zipf(1.05, (2, 900_000)) % 100_000).astype(np.int32)
+def test_dense_sparse_and_far_tiles_count_alike():
+    left, right = np.random.default_rng(0).zipf(1.05, (2, 900_000)) % 100_000
     left[::3], right[::3] = left[::3] % 600, right[::3] % 300 + 256
+    left[::7], right[::11] = 2**63 - 1 - left[::7], right[::11] + 2**31 - 2
     expected = Counter(zip(left.tolist(), right.tolist()))
     assert sorted(count_pairs(left, right).tolist()) == sorted((*pair, n) for pair, n in expected.items())
     tripled = count_pairs(left, right, np.full(len(left), 3))
