@@ -29,6 +29,23 @@ def minhash_groups(
     So a repeated row is kept each time. A null or blank text has no shingles and is linked with nothing,
     and sharing an id does not link two rows.
     """
+    return _grouped(documents, shingle_words, forest, block_weight).drop("document")
+
+
+def drop_similar_documents(
+    documents: DataFrame, shingle_words: int = 5, forest: Forest = Forest(), block_weight: int = 1 << 19
+) -> DataFrame:
+    """The rows that `minhash_groups` marks as `kept`, with all their columns.
+
+    Only the identities of the rows that go are joined back, so no text is shuffled for that while they are few.
+    """
+    dropped = _grouped(documents, shingle_words, forest, block_weight).where("NOT kept").select("document").distinct()
+    keyed = documents.select(identity().alias("document"), F.struct("*").alias("row"))
+    return keyed.join(broadcast_if_small(dropped), "document", "left_anti").select("row.*")
+
+
+def _grouped(documents: DataFrame, shingle_words: int, forest: Forest, block_weight: int) -> DataFrame:
+    """The rows of `minhash_groups`, each with its identity as `document`."""
     if shingle_words < 1:
         raise ValueError("shingle_words must be at least 1")
     summary = set_summary(whole_text(), shingle_words).alias("summary")
@@ -53,6 +70,7 @@ def minhash_groups(
     components = members.groupBy("root").agg(F.min("least_id").alias("component_id"), F.sum("copies").alias("size"))
     named = lookup(members, components.where("size > 1"), "root", "digest").where("size > 1")
     return lookup(signed, named.select("digest", "component_id"), "digest", "node").selectExpr(
+        "document",
         "document.doc_id",
         "n_shingles",
         "coalesce(component_id, document.doc_id) AS component_id",

@@ -6,13 +6,14 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyway.llm import skew
 from tallyway.llm.chosen_path import Forest
-from tallyway.llm.minhash import minhash_groups
+from tallyway.llm.minhash import drop_similar_documents, minhash_groups
 from tallyway.llm.queries import similar_documents
 from tallyway.llm.set_links import overlaps
-from tests.llm.support import lower_ascii, stored_rows, words_of
+from tests.llm.support import CLASHING_NAMES, ODD_ROWS, lower_ascii, prose, stored_rows, words_of
 from tests.support import assert_same_rows, rows_shuffled
 
 
@@ -42,6 +43,16 @@ def test_the_report_equals_brute_force(spark, corpus_dir):
     assert_same_rows(similar_documents(spark, corpus_dir), brute_force(stored_rows(corpus_dir), 3, 85))
 
 
+def test_dropping_leaves_the_kept_rows_with_all_their_columns(corpus):
+    def cluttered(rows):
+        return corpus(rows).select("*", *(F.lit("other").alias(name) for name in CLASHING_NAMES))
+
+    rows = [*ODD_ROWS, (20, f"{prose(1)} and a little more", "de", "books")]
+    kept = [row for row, (*_, stays) in zip(rows, brute_force([row[:2] for row in rows], 5, 80)) if stays]
+    assert len(kept) == len(rows) - 3
+    assert_same_rows(drop_similar_documents(cluttered(rows)), cluttered(kept))
+
+
 def test_every_pair_at_the_threshold_is_linked_and_none_just_below_it(corpus):
     # With single words as shingles, 17 of 20 are exactly 85%, and 28 of 33 are 84.8%.
     lengths = [(17, 20), (28, 33)] * 1500
