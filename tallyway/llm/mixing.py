@@ -172,12 +172,12 @@ def _draw_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: i
         .selectExpr("source_number", f"explode(sequence(first, least(first + {_DRAWS_PER_ROW}, n_draws) - 1)) AS draw")
         .groupBy("source_number", F.expr(f"pmod(xxhash64({seed}, source_number, draw), {n_shards}) AS shard"))
         .count()
-        .withColumn("drawn", F.sum("count").over(Window.partitionBy("source_number").orderBy("shard")))
     )
+    counts = with_running_total(counts, "drawn", F.col("count"), "source_number", F.col("shard"))
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("turn", "source_number"), "source_number", "turn")
     slots = (
         counts.repartition(shuffle_partitions(sources), "shard")
-        .selectExpr("source_number", "shard", "explode(sequence(drawn - count, drawn - 1)) AS turn")
+        .selectExpr("source_number", "shard", "explode(sequence(drawn, drawn + count - 1)) AS turn")
         .withColumn("slot", F.row_number().over(in_shard) - 1)
         .join(quotas, "source_number")
         .withColumns({"epoch": F.expr("turn div n_blocks"), "index": F.expr("turn % n_blocks")})
