@@ -114,12 +114,20 @@ class VersionLog:
             self.compact()
         return reach
 
+    def publish(self, records: DataFrame, from_pages: bool = False) -> DataFrame:
+        """`merge` the records, bring the `table` of current values up to date, and return its changes."""
+        reach = self.merge(records, from_pages)
+        return self.table().refresh(self.current, reach, clustered=self._is_compact())
+
     def compact(self) -> None:
         """Write one version of each key into a new folder. The earlier folders are not read again."""
         self._rewrite(self._newest(None))
 
+    def _is_compact(self) -> bool:
+        return self._compact_number == self._number()
+
     def _newest(self, reach: Reach | None) -> DataFrame:
-        if self._compact_number == self._number():
+        if self._is_compact():
             return self._read(reach)
         return newest(self._read(reach), self._series.spec.key, _VERSION_ORDER)
 

@@ -16,7 +16,7 @@ from tallyway.operators.cleaning import DAILY_KEY, MONTHLY_COLUMNS, MONTHLY_KEY
 from tallyway.operators.comparison import COMPARISON_KEY, with_donors, with_recipients
 from tallyway.operators.pages import DAILY_PAGES, MONTHLY_PAGES, PageKind
 from tallyway.operators.versions import unchanged
-from tallyway.session import run_together, scratch_dir
+from tallyway.session import broadcast_if_small, run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
 from tallyway.sources.live_tables import LiveTable, Reach
 from tallyway.sources.schemas import COUNT_COLUMNS, DATABASE_TABLES
@@ -44,8 +44,8 @@ def refresh_comparison(
 ) -> DataFrame:
     """Bring the stored comparison up to date with new monthly pages, and list the rows that changed.
 
-    Only the sites that the pages can reach are worked out again. The splits and holiday rules are
-    taken to be unchanged; after editing them, start in a new folder.
+    Only the sites that the pages can reach are worked out again. If the splits, the holiday rules, the
+    shifts in use or the years in the settings were edited since the last run, all sites are.
     """
     output_dir = output_dir or scratch_dir(spark, "comparison")
     network = Network(spark, input_dir, settings)
@@ -61,29 +61,41 @@ def refresh_comparison(
 
 
 class StoredComparison:
-    """The table `monthly_comparison` in `output_dir`, and the monthly values that it is derived from."""
+    """The table `monthly_comparison` in `output_dir`, and the monthly values that it is derived from.
+
+    `rules` stands for the lists and settings that enter it besides.
+    """
 
     def __init__(self, network: Network, output_dir: str) -> None:
-        name = "monthly_comparison"
+        name, settings = "monthly_comparison", network.settings
         self._network = network
-        self._values = VersionLog(network.spark, output_dir, MONTHLY_VALUES, network.settings.site_buckets)
+        self._values = VersionLog(network.spark, output_dir, MONTHLY_VALUES, settings.site_buckets)
         self.table = LiveTable(network.spark, output_dir, name, DATABASE_TABLES[name], self._values.layout)
+        self.rules = network.rules("site_splits", *(["site_shifts"] if settings.correct_shifts else []))
 
     def merge(self, records: DataFrame, from_pages: bool = False) -> tuple[DataFrame, Reach | None]:
-        """Work monthly records in; return the table's changes and their reach.
+        """Work monthly records in; return the table's changes and the reach of the records.
 
         A value reaches the same month of all years, at its own site and at those that it is a donor to.
+        That of a site whose series is shifted may reach any month.
         """
         reach = self._values.merge(records, from_pages)
         if reach:
-            reach = self._values.layout.reach_of(with_recipients(reach.sites, self._network.input("site_splits")))
-        return self.table.refresh(self._derive, reach), reach
+            reached = with_recipients(self._with_shifted_months(reach.sites), self._network.input("site_splits"))
+            reach = self._values.layout.reach_of(reached)
+        return self.table.refresh(self._derive, reach, self.rules), reach
 
     def _derive(self, reach: Reach | None) -> DataFrame:
-        network, layout = self._network, self._values.layout
-        needed = reach and layout.reach_of(with_donors(reach.sites, network.input("site_splits")))
-        counts = network.counts_from(self._values.current(needed).select(*MONTHLY_COLUMNS))
-        return layout.within(network.comparison_from(counts), reach)
+        network, layout, splits = self._network, self._values.layout, self._network.input("site_splits")
+        needed = reach and layout.reach_of(self._with_shifted_months(with_donors(reach.sites, splits)))
+        values = network.shifted(self._values.current(needed).select(*MONTHLY_COLUMNS))
+        return layout.within(network.comparison_from(network.counts_from(values)), reach)
+
+    def _with_shifted_months(self, sites: DataFrame) -> DataFrame:
+        if not self._network.settings.correct_shifts:
+            return sites
+        shifted = self._network.input("site_shifts").select("site_id").distinct().join(sites, "site_id", "left_semi")
+        return sites.unionByName(shifted.selectExpr("site_id", "explode(sequence(1, 12)) AS period"))
 
 
 def _upsert(
@@ -95,9 +107,9 @@ def _upsert(
 
     def load_once() -> None:
         if not table.exists():
-            table.refresh(versions.current, versions.merge(read_input(spark, input_dir, kind.records)))
+            versions.publish(read_input(spark, input_dir, kind.records))
 
     _, pages = run_together(spark, load_once, lambda: ingest_pages(spark, kind, input_dir, output_dir))
-    changed = table.refresh(versions.current, versions.merge(as_records(pages), from_pages=True))
-    others = table.read().join(changed, key, "left_anti")
+    changed = versions.publish(as_records(pages), from_pages=True)
+    others = table.read().join(broadcast_if_small(changed.select(*key)), key, "left_anti")
     return changed.unionByName(unchanged(others, others.drop(*key).columns))

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyway.operators import calendars, cleaning, comparison, repairs
+from tallyway.operators import calendars, cleaning, comparison, repairs, versions
 from tallyway.settings import DEFAULTS, Settings
 from tallyway.sources.database import holds_database, read_database_table
 from tallyway.sources.folders import Folder
@@ -85,13 +85,8 @@ class Network:
     @cached_property
     def monthly_counts(self) -> DataFrame:
         """The monthly values with one continuous workday series."""
-
-        def derive() -> DataFrame:
-            if self.settings.correct_shifts:
-                return self.counts_from(repairs.apply_shifts(self.monthly_values, self.input("site_shifts")))
-            return self.counts_from(self.monthly_values)
-
-        return self._stored_or("monthly_counts", derive).drop("seasonal_index")
+        counts = self._stored_or("monthly_counts", lambda: self.counts_from(self.shifted(self.monthly_values)))
+        return counts.drop("seasonal_index")
 
     @cached_property
     def comparison(self) -> DataFrame:
@@ -103,6 +98,10 @@ class Network:
         days = calendars.classify_weekdays(calendars.date_spine(self.spark, years))
         return calendars.apply_holidays(days, self._holidays_of(years))
 
+    def shifted(self, values: DataFrame) -> DataFrame:
+        """Monthly values under their true months if the settings ask for that, and otherwise as they are."""
+        return repairs.apply_shifts(values, self.input("site_shifts")) if self.settings.correct_shifts else values
+
     def counts_from(self, values: DataFrame) -> DataFrame:
         """`monthly_counts` worked out from other monthly values."""
         return repairs.monthly_counts(values, self.day_counts, self.settings.legacy_until)
@@ -111,6 +110,12 @@ class Network:
         """`comparison` worked out from other monthly counts."""
         return comparison.monthly_comparison(counts, self.input("site_splits"), self.settings.base_year)
 
+    def rules(self, *lists: str) -> str:
+        """A short text that changes with the years in the settings, the holiday rules and the other named `lists`."""
+        settings = self.settings
+        years = settings.first_year, settings.last_year, settings.legacy_until, settings.base_year
+        return f"years {years}, lists {versions.checksum(*map(self.input, ('holiday_rules', *lists)))}"
+
     def _holidays_of(self, years: Sequence[int]) -> DataFrame:
         return self._stored_or("holiday_table", lambda: calendars.holiday_table(self.input("holiday_rules"), years))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,3 +47,9 @@ def changes(before: DataFrame, after: DataFrame, key: Sequence[str], values: Seq
 def unchanged(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """What `changes` gives for a table and itself, without the join."""
     return rows.selectExpr("*", *(f"{name} AS old_{name}" for name in values), "'unchanged' AS action")
+
+
+def checksum(*tables: DataFrame) -> int:
+    """A number that changes with any row of the tables, but not with their order or partitioning."""
+    hashes = (rows.selectExpr("cast(xxhash64(to_json(struct(*))) AS decimal(20, 0)) AS hash") for rows in tables)
+    return int(reduce(DataFrame.union, hashes).agg(F.sum("hash")).first()[0] or 0)

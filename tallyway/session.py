@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 1_000_000
 
 # Results never depend on these settings; they only make the jobs cheaper.
 SESSION_DEFAULTS = {
@@ -23,6 +24,8 @@ SESSION_DEFAULTS = {
     # Records compress very well, so even a few megabytes of them are worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Tables have a folder for each month, and listing some years of them is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # Most queries begin with the same cleaning stages; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every expression triples the time it takes to build one.
@@ -70,14 +73,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000, weight: Column | None = None) -> DataFrame:
+def broadcast_if_counted_small(rows: DataFrame, size: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark `rows` for a broadcast join if their `size`, which the caller has counted, allows it."""
+    return rows.hint("broadcast") if size <= max_rows else rows
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, weight: Column | None = None) -> DataFrame:
     """Compute `rows`, and mark them for a broadcast join only if they turn out to be few.
 
     A row that holds a list can be made to count as several, by its `weight`.
     """
     rows = checkpoint(rows)
     size = rows.count() if weight is None else rows.agg(F.sum(weight)).first()[0] or 0
-    return rows.hint("broadcast") if size <= max_rows else rows
+    return broadcast_if_counted_small(rows, size, max_rows)
 
 
 @contextmanager

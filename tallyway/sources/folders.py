@@ -37,8 +37,10 @@ class Folder:
         matches = self._files.globStatus(self._path_class(f"{literal_pattern(self.uri)}/{pattern}")) or []
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in matches]
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def read_text(self, name: str, default: str | None = None) -> str:
+        """The content of a small UTF-8 file. Unless there is a `default`, the file must exist."""
+        if default is not None and not self.exists(name):
+            return default
         stream = self._files.open(self._resolve(name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyway.operators.versions import changes
-from tallyway.session import broadcast_if_small, checkpoint
+from tallyway.session import broadcast_if_counted_small, checkpoint
 from tallyway.sources.folders import COMPLETE, Folder, literal_pattern
 from tallyway.sources.schemas import TableSpec
 from tallyway.sources.tables import table_path
 
 # Up to this many site ids are handed to the scan, which then skips the row groups of all other sites.
 _MAX_PUSHED_SITES = 200
+_RULES_FILE = "_RULES"
 
 
 @dataclass(frozen=True)
@@ -59,14 +60,17 @@ class Layout:
 
     def reach_of(self, rows: DataFrame) -> Reach:
         """The periods and sites of `rows`."""
-        sites = broadcast_if_small(self.placed(rows).select("period", "site_id").distinct())
-        site_ids = [row.site_id for row in sites.select("site_id").distinct().take(_MAX_PUSHED_SITES + 1)]
-        site_filter = F.col("site_id").isin(site_ids) if len(site_ids) <= _MAX_PUSHED_SITES else F.lit(True)
-        used = self.placed(sites).agg(*(F.collect_set(name).alias(name) for name in self.partitions)).first().asDict()
-        periods = used.pop("period")
+        sites = checkpoint(self.placed(rows).select("period", "site_id").distinct())
+        values = (F.collect_set(name).alias(name) for name in self.partitions)
+        used = self.placed(sites).agg(F.count("*").alias("size"), *values).first().asDict()
+        size, periods, site_filter = used.pop("size"), used.pop("period"), F.lit(True)
+        if size <= _MAX_PUSHED_SITES * len(periods):
+            site_ids = [row.site_id for row in sites.select("site_id").distinct().take(_MAX_PUSHED_SITES + 1)]
+            if len(site_ids) <= _MAX_PUSHED_SITES:
+                site_filter = F.col("site_id").isin(site_ids)
         for name, buckets in used.items():
             site_filter &= F.col(name).isin(buckets)
-        return Reach(periods, sites, site_filter)
+        return Reach(periods, broadcast_if_counted_small(sites, size), site_filter)
 
     def within(self, rows: DataFrame, reach: Reach | None) -> DataFrame:
         """Those of `rows` that are in `reach`."""
@@ -85,11 +89,15 @@ class Layout:
             raise ValueError(f"{path} is partitioned by {found}; keep site_buckets as it was in the first run")
         return self.within(rows, reach).select(*names)
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Writes `rows` into their partitions, in files of even size that are sorted by site."""
+    def writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
+        """Writes `rows` into their partitions, in files of even size that are sorted by site.
+
+        `clustered` rows come straight from files of this layout, and are not shuffled again.
+        """
         names = list(self.partitions)
         order = [*names, "site_id"] if "site_id" in rows.columns else names
-        return self.placed(rows).hint("rebalance", *names).sortWithinPartitions(*order).write.partitionBy(*names)
+        arranged = self.placed(rows) if clustered else self.placed(rows).hint("rebalance", *names)
+        return arranged.sortWithinPartitions(*order).write.partitionBy(*names)
 
 
 class LiveTable:
@@ -110,14 +118,21 @@ class LiveTable:
         """The rows in `reach`. Use them before the next refresh, which replaces files."""
         return self._layout.read(self._spark, self._path, self._spec.schema, reach)
 
-    def refresh(self, derive: Callable[[Reach | None], DataFrame], reach: Reach | None = None) -> DataFrame:
+    def refresh(
+        self,
+        derive: Callable[[Reach | None], DataFrame],
+        reach: Reach | None = None,
+        rules: str = "",
+        clustered: bool = False,
+    ) -> DataFrame:
         """Make `derive(reach)` the rows in `reach`, and return the `changes` that this took.
 
-        Partitions without a change are not written. A table that is new, or that a stop left half
-        changed, is derived whole instead.
+        Partitions without a change are not written. A table is derived whole instead if it is new, if a stop
+        left it half changed, or if `rules`, a text that stands for all else that its rows depend on, is not
+        what it was the last time. `clustered` tells that `derive` just reads files of the same layout.
         """
         state, key = self._folder.state(), list(self._spec.key)
-        reach = reach if state == COMPLETE else None
+        reach = reach if state == COMPLETE and self._follows(rules) else None
         fresh = derive(reach).select(*self._spec.columns)
         stored = self.read(reach) if state else fresh.limit(0)
         changed = changes(stored, fresh, key, fresh.drop(*key).columns).where("action != 'unchanged'")
@@ -125,26 +140,33 @@ class LiveTable:
             changed = checkpoint(changed)
             self._apply(changed)
         else:
-            self._create(fresh)
+            self._create(fresh, clustered)
+        if not self._follows(rules):
+            self._folder.write_text(_RULES_FILE, rules)
         self._folder.set_state(COMPLETE)
         return changed
 
-    def _create(self, rows: DataFrame) -> None:
-        self._layout.writer(rows).parquet(self._path, mode="overwrite")
+    def _follows(self, rules: str) -> bool:
+        return self._folder.read_text(_RULES_FILE, default="") == rules
+
+    def _create(self, rows: DataFrame, clustered: bool) -> None:
+        self._layout.writer(rows, clustered).parquet(self._path, mode="overwrite")
         if not self._folder.glob("period=*"):
             self._write_empty([0] * len(self._layout.partitions))
 
     def _apply(self, changed: DataFrame) -> None:
-        layout, names = self._layout, list(self._layout.partitions)
-        actions = layout.placed(changed.select(*self._spec.key, "action"))
-        touched = actions.groupBy(*names).agg(F.expr("every(action = 'deleted') AS shrinks"))
-        periods, any_shrinks = touched.agg(F.collect_set("period"), F.bool_or("shrinks")).first()
+        layout, names, key = self._layout, list(self._layout.partitions), list(self._spec.key)
+        actions = layout.placed(changed.select(*key, "action"))
+        touched = actions.groupBy(*names).agg(F.expr("count(*) AS n"), F.expr("every(action = 'deleted') AS shrinks"))
+        periods, size, any_shrinks = touched.agg(F.collect_set("period"), F.sum("n"), F.bool_or("shrinks")).first()
         if not periods:
             return
         stored = self._spark.read.schema(self._spec.schema).parquet(literal_pattern(self._path))
-        # There is a row for each partition at most, and Spark lists all of those in memory anyway.
-        stored = stored.where(F.col("period").isin(periods)).join(F.broadcast(touched), names, "left_semi")
-        rows = stored.join(changed, list(self._spec.key), "left_anti")
+        stored = stored.where(F.col("period").isin(periods))
+        if layout.site_buckets > 1:
+            # There is a row for each partition at most, and Spark lists all of those in memory anyway.
+            stored = stored.join(F.broadcast(touched), names, "left_semi")
+        rows = stored.join(broadcast_if_counted_small(changed.select(*key), size), key, "left_anti")
         rows = rows.unionByName(layout.placed(changed.where("action != 'deleted'")).select(*rows.columns))
         # Spark replaces only the partitions for which it has rows.
         emptied = touched.select(*names).subtract(rows.select(*names).distinct()).collect() if any_shrinks else []

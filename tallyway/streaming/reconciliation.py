@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +43,14 @@ def reconcile_archive(
     whichever side came first. It adds the `n_days` averaged, the `n_added_days` among them that came
     from pages, and the `monthly_response_id` of a published value that did.
     """
-    calendar, buckets = Network(spark, archive_dir, settings).calendar, settings.site_buckets
+    buckets = settings.site_buckets
     # Both sides and the result are stored by calendar month, so that a batch reads only the months it names.
     days = VersionLog(spark, output_dir, DAILY_COUNTS, buckets)
     values = VersionLog(spark, output_dir, replace(MONTHLY_VALUES, period=YEAR_AND_MONTH), buckets)
     layout = Layout("int(replace(year_month, '-'))", buckets)
     table = LiveTable(spark, output_dir, "reconciliation", _RECONCILIATION, layout)
 
-    def derive(reach: Reach | None) -> DataFrame:
+    def derive(calendar: DataFrame, reach: Reach | None) -> DataFrame:
         counted = monthly_adt(days.current(reach), calendar, F.count_if("from_page").alias("n_added_days"))
         published = harmonise_day_types(values.current(reach), settings.legacy_until)
         return (
@@ -63,7 +64,10 @@ def reconcile_archive(
         of_days, of_values = run_together(
             spark, lambda: days.merge(batch.where("is_daily")), lambda: values.merge(batch.where("NOT is_daily"))
         )
-        table.refresh(derive, of_days and of_values and layout.reach_of(of_days.sites.union(of_values.sites)))
+        reach = of_days and of_values and layout.reach_of(of_days.sites.union(of_values.sites))
+        # Adding pages may replace the archive's lists, so they are read anew for each batch.
+        network = Network(spark, archive_dir, settings)
+        table.refresh(partial(derive, network.calendar), reach, network.rules())
 
     daily, monthly = (
         stream_input(spark, archive_dir, name, pace.files_per_batch).withColumn("is_daily", F.lit(is_daily))

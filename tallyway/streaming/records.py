@@ -2,6 +2,7 @@
 
 Each batch is merged into a log of the newest versions. The stream's table is then worked out again for
 just the sites and months that the batch reaches, and only partitions in which a row changed are written.
+The hand-kept lists are read anew for each batch. The first batch after an edit works out the whole table.
 """
 
 from __future__ import annotations
@@ -48,14 +49,9 @@ def stream_daily_counts(
     """Keep the clean daily counts current as records, revisions and withdrawals arrive."""
     output_dir = output_dir or scratch_dir(spark, "stream")
     counts = VersionLog(spark, output_dir, DAILY_COUNTS, settings.site_buckets)
-    table = counts.table()
-
-    def update(batch: DataFrame, _: int) -> None:
-        table.refresh(counts.current, counts.merge(batch))
-
     records = stream_input(spark, input_dir, "daily_records", pace.files_per_batch)
-    run_stream(records, update, f"{output_dir}/progress", pace)
-    return table.read()
+    run_stream(records, lambda batch, _: counts.publish(batch), f"{output_dir}/progress", pace)
+    return counts.table().read()
 
 
 def stream_monthly_adt(
@@ -67,12 +63,12 @@ def stream_monthly_adt(
 ) -> DataFrame:
     """Keep each site's average daily traffic per month and day type current as daily records arrive."""
     output_dir = output_dir or scratch_dir(spark, "stream")
-    calendar = Network(spark, input_dir, settings).calendar
     counts = VersionLog(spark, output_dir, DAILY_COUNTS, settings.site_buckets)
     table = LiveTable(spark, output_dir, "monthly_adt", _MONTHLY_ADT, Layout(YEAR_AND_MONTH, settings.site_buckets))
 
     def update(batch: DataFrame, _: int) -> None:
-        table.refresh(lambda reach: monthly_adt(counts.current(reach), calendar), counts.merge(batch))
+        network, reach = Network(spark, input_dir, settings), counts.merge(batch)
+        table.refresh(lambda part: monthly_adt(counts.current(part), network.calendar), reach, network.rules())
 
     records = stream_input(spark, input_dir, "daily_records", pace.files_per_batch)
     run_stream(records, update, f"{output_dir}/progress", pace)
@@ -88,7 +84,6 @@ def stream_daily_wide(
 ) -> DataFrame:
     """Keep the daily counts joined with calendar and weather, whichever side arrives first."""
     output_dir = output_dir or scratch_dir(spark, "stream")
-    calendar = Network(spark, input_dir, settings).calendar
     counts = VersionLog(spark, output_dir, DAILY_COUNTS, settings.site_buckets)
     readings, layout = VersionLog(spark, output_dir, WEATHER_READINGS), counts.layout
     table = LiveTable(spark, output_dir, "daily_wide", _DAILY_WIDE, layout)
@@ -109,7 +104,8 @@ def stream_daily_wide(
         # A count reaches only its own site, and weather that changed since the last batch every site.
         known = reach and joined_weather.exists()
         reach = with_all_sites_of(weather.subtract(joined_weather.read()), reach) if known else None
-        table.refresh(lambda part: daily_wide(counts.current(part), weather, calendar), reach)
+        network = Network(spark, input_dir, settings)
+        table.refresh(lambda part: daily_wide(counts.current(part), weather, network.calendar), reach, network.rules())
         joined_weather.refresh(lambda _: weather)
 
     records = stream_input(spark, input_dir, "daily_records", pace.files_per_batch)
@@ -130,12 +126,13 @@ def stream_monthly_trend(
     only figures of its own month of the year, so a batch of April values then adds up just the Aprils.
     """
     output_dir = output_dir or scratch_dir(spark, "stream")
-    comparison = StoredComparison(Network(spark, input_dir, settings), output_dir)
     table = LiveTable(spark, output_dir, "monthly_trend", _MONTHLY_TREND, Layout(MONTHLY_VALUES.period))
 
     def update(batch: DataFrame, _: int) -> None:
+        comparison = StoredComparison(Network(spark, input_dir, settings), output_dir)
         _, reach = comparison.merge(batch)
-        table.refresh(lambda months: monthly_trend(comparison.table.read(months)), reach and Reach(reach.periods))
+        months = reach and Reach(reach.periods)
+        table.refresh(lambda part: monthly_trend(comparison.table.read(part)), months, comparison.rules)
 
     records = stream_input(spark, input_dir, "monthly_records", pace.files_per_batch)
     run_stream(records, update, f"{output_dir}/progress", pace)

@@ -86,6 +86,18 @@ def test_a_withdrawn_day_leaves_its_month_and_a_stale_record_does_not_bring_it_b
     assert after(daily_record(3, "a", day, 7, hours=1)).isEmpty()
 
 
+def test_a_new_holiday_reaches_months_that_the_next_batch_does_not_name(spark, tmp_path):
+    input_dir = write_inputs(tmp_path / "in")
+
+    def after(record):
+        deliver(tmp_path / "in", "daily_records", [record])
+        return records.stream_monthly_adt(spark, input_dir, str(tmp_path / "out")).select("month", "day_type")
+
+    assert_same_rows(after(daily_record(1, "a", date(2012, 1, 6), 5)), [(1, "mon_fri")])
+    deliver(tmp_path / "in", "holiday_rules", [(1, "Epiphany", 1, 6, None)])
+    assert_same_rows(after(daily_record(2, "b", date(2012, 3, 1), 5)), [(1, "sun_holiday"), (3, "mon_fri")])
+
+
 def test_late_and_revised_weather_reaches_every_site(spark, tmp_path):
     input_dir, day = write_inputs(tmp_path / "in"), date(2012, 1, 2)
 

@@ -61,6 +61,13 @@ def test_a_table_that_was_left_half_changed_is_derived_whole(spark, tmp_path):
     assert_same_rows(table.read(), spark.range(31))
 
 
+def test_a_table_is_derived_whole_once_after_its_rules_changed(spark, tmp_path):
+    table, reaches, reach = numbers(spark, tmp_path), [], Reach([0])
+    for rules in ("old", "old", "new", "new"):
+        table.refresh(lambda part: reaches.append(part) or spark.range(3), reach, rules)
+    assert reaches == [None, reach, None, reach]
+
+
 def test_a_path_may_look_like_a_pattern_and_an_empty_table_keeps_its_columns(spark, tmp_path):
     folder = tmp_path / "run [1] {ä}"
     for size in (0, 25, 3, 0):
@@ -181,3 +188,26 @@ def test_a_donors_revision_reaches_its_old_site_in_another_bucket_and_no_other_s
     changed = refresh_comparison(spark, input_dir, str(tmp_path), Settings(site_buckets=1000))
     assert_same_rows(changed.select("site_id", "old_adt", "adt"), [("old", 111, 121), ("revised donor", 10, 20)])
     assert len(data_files(tmp_path / "monthly_comparison.parquet") - first_files) == 2
+
+
+def test_an_edited_split_rule_reaches_the_comparison_without_any_new_page(spark, tmp_path):
+    records = [monthly_record(0, "old", year, 5, 2, 100) for year in (2004, 2005)]
+    first = write_inputs(tmp_path / "first", monthly_records=[*records, monthly_record(0, "new", 2005, 5, 2, 10)])
+    refresh_comparison(spark, first, str(tmp_path))
+    edited = write_inputs(tmp_path / "edited", site_splits=[("old", "new", 2005)])
+    changed = refresh_comparison(spark, edited, str(tmp_path))
+    assert_same_rows(changed.select("site_id", "action", "old_adt", "adt"), [("old", "updated", 100, 110)])
+
+
+def test_a_revision_of_a_shifted_donor_reaches_its_true_month(spark, tmp_path):
+    # The donor's May is listed under January.
+    records = [monthly_record(0, "old", year, 5, 2, 100) for year in (2004, 2005)]
+    input_dir = write_inputs(
+        tmp_path / "in",
+        monthly_records=[*records, monthly_record(0, "donor", 2005, 1, 2, 10)],
+        raw_monthly=[(1, "donor", "sof", chart_body([["Monat", 2005], ["Jänner", 20]]), NOON)],
+        site_splits=[("old", "donor", 2005)],
+        site_shifts=[("donor", 2005, None, 4)],
+    )
+    changed = refresh_comparison(spark, input_dir, str(tmp_path), Settings(correct_shifts=True))
+    assert_same_rows(changed.select("site_id", "month", "old_adt", "adt"), [("old", 5, 110, 120)])
