@@ -24,6 +24,7 @@ from tallyway.sources.schemas import NATURAL_KEYS
 from tallyway.sources.tables import copy_lists, is_archived, read_input, read_table, spread, table_path, write_records
 
 _REPORT_KEY = ["kind", "site_id", "year"]
+_LAST_ID_FILE = "_LAST_ID"
 
 
 def add_pages_to_archive(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,9 +94,7 @@ def _add_pages(spark: SparkSession, kind: PageKind, input_dir: str, archive_dir:
         _add_rejects(rejected_pages(screened), rejects_path(archive_dir, kind))
         identity = ["response_id", *NATURAL_KEYS[kind.records]]
         missing = kind.extract(screened).join(archived.where(in_range), identity, "left_anti")
-        added = _with_record_ids(missing, archived).select(*archived.columns)
-    if not added.isEmpty():
-        added.write.mode("append").parquet(table_path(archive_dir, kind.records))
+        _append_with_new_ids(missing, archived, table_path(archive_dir, kind.records))
     return (
         read_input(spark, archive_dir, kind.records)
         .groupBy(F.lit(kind.name).alias("kind"), "site_id", "year")
@@ -110,18 +109,35 @@ def _add_rejects(rejected: DataFrame, path: str) -> None:
     rejected.write.mode("append").parquet(path)
 
 
-def _with_record_ids(records: DataFrame, archived: DataFrame) -> DataFrame:
-    """Number the records within a block of ids that is wholly unused: after the greatest, if there is room."""
+def _append_with_new_ids(records: DataFrame, archived: DataFrame, path: str) -> None:
     # The low 33 bits count a partition's rows. The checkpoint keeps the numbers the same when a task is retried.
     places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id() % 2**33}
     placed = checkpoint(records.withColumns(places))
-    n_parts, n_places = placed.selectExpr(*(f"zeroifnull(max({name})) + 1" for name in places)).first()
-    bits = (n_parts * n_places).bit_length()
+    n_parts, n_places = placed.selectExpr(*(f"max({name}) + 1" for name in places)).first()
+    if n_parts:
+        first_id = _reserve_ids(n_parts * n_places, archived, Folder(records.sparkSession, path))
+        numbered = placed.withColumn("record_id", F.col("place") * n_parts + F.col("part") + first_id)
+        numbered.select(*archived.columns).write.mode("append").parquet(path)
+
+
+def _reserve_ids(count: int, archived: DataFrame, table: Folder) -> int:
+    """The first of `count` consecutive unused ids: those after the greatest, if there is room.
+
+    The greatest is looked up once and then kept beside the table. It is raised before any row is
+    written, so a stop only wastes some ids.
+    """
+    noted = table.read_text(_LAST_ID_FILE, default="")
+    last_id = int(noted) if noted.endswith("\n") else archived.agg(F.max("record_id")).first()[0] or 0
+    table.write_text(_LAST_ID_FILE, f"{last_id + count}\n")
+    return last_id + 1 if last_id + count < 2**63 else _unused_block(archived, count.bit_length())
+
+
+def _unused_block(archived: DataFrame, bits: int) -> int:
+    """The first id of an aligned block of `2 ** bits` that no record has."""
     used = archived.select(F.shiftright("record_id", bits).alias("block")).distinct()
     beside = used.selectExpr("explode(array(block - 1, block + 1)) AS block")
     free = beside.where(F.col("block").between(-(2**63) >> bits, (2**63 - 1) >> bits)).subtract(used)
-    first_id = (free.agg(F.max("block")).first()[0] or 0) << bits
-    return placed.withColumn("record_id", F.col("place") * n_parts + F.col("part") + first_id)
+    return (free.agg(F.max("block")).first()[0] or 0) << bits
 
 
 def _compact(spark: SparkSession, kind: PageKind, input_dir: str, output_dir: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyway.operators.versions import checksum
+from tallyway.session import run_together
 from tallyway.sources.folders import Folder, literal_pattern
 from tallyway.sources.schemas import SCHEMAS
 
@@ -83,13 +86,21 @@ def write_records(records: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 
 def copy_lists(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    """Copy the hand-kept lists that `input_dir` has, so that records written to `output_dir` can be built on."""
-    source = Folder(spark, input_dir)
-    if source.uri == Folder(spark, output_dir).uri:
+    """Copy the hand-kept lists that `input_dir` has, so that records written to `output_dir` can be built on.
+
+    A list that is there already, with the same rows, keeps its files, which a stream may be reading.
+    """
+    source, target = Folder(spark, input_dir), Folder(spark, output_dir)
+    if source.uri == target.uri:
         raise ValueError("the records need a folder of their own; they would overwrite the input")
-    for name in _LISTS:
+
+    def copy(name: str) -> None:
         if source.exists(f"{name}.parquet"):
-            write_table(read_input(spark, input_dir, name), table_path(output_dir, name))
+            rows = read_input(spark, input_dir, name)
+            if not target.exists(f"{name}.parquet") or checksum(rows) != checksum(read_input(spark, output_dir, name)):
+                write_table(rows, table_path(output_dir, name))
+
+    run_together(spark, *(partial(copy, name) for name in _LISTS))
 
 
 def _archive_schema(name: str) -> StructType:

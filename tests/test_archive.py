@@ -10,9 +10,10 @@ from tallyway.jobs.archive import add_pages_to_archive, compact_record_archive
 from tallyway.jobs.current import DAILY_COUNTS, VersionLog
 from tallyway.operators.revisions import drop_redundant_versions
 from tallyway.plans.daily import daily_counts
+from tallyway.sources.folders import Folder
 from tallyway.sources.schemas import NATURAL_KEYS
 from tallyway.sources.tables import read_input
-from tests.support import NOON, assert_same_rows, chart_body, daily_record, monthly_record, write_inputs
+from tests.support import NOON, assert_same_rows, chart_body, daily_record, data_files, monthly_record, write_inputs
 
 
 def page(response_id: int, *totals: int) -> tuple:
@@ -42,6 +43,26 @@ def test_pages_are_added_once_and_ties_ignore_the_order_of_runs(spark, tmp_path)
         assert_same_rows(counts.selectExpr("day(date)", "total"), [(1, 90), (2, 71), (3, 6)])
 
 
+def test_ids_continue_after_the_noted_one_and_an_unchanged_list_keeps_its_files(spark, tmp_path):
+    archive, start = tmp_path / "archive", [daily_record(100, "a", (2012, 1, 2), 5)]
+    table = Folder(spark, archive / "daily_records.parquet")
+
+    def id_given_to(response_id: int) -> int:
+        inputs = write_inputs(tmp_path / str(response_id), daily_records=start, raw_daily=[page(response_id, 70)])
+        add_pages_to_archive(spark, inputs, str(archive))
+        added = pq.read_table(archive / "daily_records.parquet", filters=[("response_id", "=", response_id)])
+        return added["record_id"][0].as_py()
+
+    assert 100 < id_given_to(1) < 5000
+    list_files = data_files(archive / "holiday_rules.parquet")
+    # These notes stand in for a run that stopped after reserving ids, and for one that stopped while noting them.
+    table.write_text("_LAST_ID", "5000\n")
+    second = id_given_to(2)
+    table.write_text("_LAST_ID", "5")
+    assert 5000 < second < id_given_to(3)
+    assert data_files(archive / "holiday_rules.parquet") == list_files
+
+
 def test_a_page_that_was_added_in_part_is_completed(spark, tmp_path):
     # The shortened page stands in for a run that stopped after storing one of the two days.
     add_pages_to_archive(spark, write_inputs(tmp_path / "part", raw_daily=[page(7, 70)]), str(tmp_path))
