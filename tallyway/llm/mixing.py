@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.llm.columns import identity, whole_text, words
-from tallyway.llm.skew import one_row_each, shuffle_partitions, with_running_total
+from tallyway.llm.skew import (
+    has_floods,
+    one_row_each,
+    salted_lookup,
+    shuffle_partitions,
+    with_copy_numbers,
+    with_row_numbers,
+    with_running_total,
+)
 from tallyway.session import broadcast_if_small, checkpoint
 
 _DRAWS_PER_ROW = 1 << 16
@@ -76,14 +84,15 @@ def mix_sources(
     weight. Each source then gives its target, rounded to a word. Shards hold about `shard_blocks` blocks.
 
     Null is a source like any other. A text without words is never taken, and a repeated row is a
-    document of its own. Sources are ranked in one task, so they should number millions at most.
+    document of its own. A weight that is null or negative counts as 0.
     """
     size = F.size(words(whole_text())).cast("long").alias("size")
     sized = checkpoint(documents.select(identity("source").alias("document"), size))
     sources = broadcast_if_small(_targets(sized, weight, budget, max_epochs))
-    numbered = sized.join(sources, F.col("document.source").eqNullSafe(F.col("source"))).drop("source")
-    order = F.struct(F.lit(seed), "document")
-    ledger = checkpoint(with_running_total(numbered, "offset", F.col("size"), "source_number", order))
+    numbered = with_copy_numbers(sized, "copy", F.col("document"))
+    numbered = numbered.join(sources, F.col("document.source").eqNullSafe(F.col("source"))).drop("source")
+    order = F.struct(F.lit(seed), "document", "copy")
+    ledger = checkpoint(with_running_total(numbered, "offset", F.col("size"), "source_number", order).drop("copy"))
 
     covered = f"sequence(offset div {block_words}, (offset + size - 1) div {block_words})"
     blocks = ledger.where("size > 0").selectExpr(
@@ -106,14 +115,14 @@ def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
     """
     spans = F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("spans")
     takes = mix.pieces.groupBy("document", "offset", "size", "epoch").agg(spans)
-    return _with_texts(takes, documents).select("row.*")
+    return _with_texts(takes, documents, mix).select("row.*")
 
 
 def mixed_shards(documents: DataFrame, mix: Mix) -> DataFrame:
     """The mix as it is trained on: `shard`, `slot`, `source`, and the `doc_ids` and `texts` of that block's parts."""
     spans = F.collect_list(F.struct("first_word", "n_words", "shard", "slot")).alias("spans")
     takes = mix.pieces.groupBy("document", "offset", "size").agg(spans)
-    parts = _with_texts(takes, documents).selectExpr("document", "offset", "inline(arrays_zip(spans, parts))")
+    parts = _with_texts(takes, documents, mix).selectExpr("document", "offset", "inline(arrays_zip(spans, parts))")
     ordered = F.sort_array(F.collect_list(F.struct("offset", "document.doc_id", "parts"))).alias("held")
     blocks = parts.groupBy("spans.shard", "spans.slot", "document.source").agg(ordered)
     return blocks.selectExpr("shard", "slot", "source", "held.doc_id AS doc_ids", "held.parts AS texts")
@@ -135,23 +144,33 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 def _targets(sized: DataFrame, weight: Column, budget: float, max_epochs: int) -> DataFrame:
     """Per `source`: `source_number`, `source_size` and `target`.
 
-    Every target is the lesser of its cap and its weight times one common level. With the sources in the
-    order in which they reach their caps, that level is the highest that any capped prefix leaves the rest.
+    Every target is the lesser of its cap and its weight times one common level.
     """
-    everything = Window.partitionBy()
-    filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source_number")
-    capped = F.sum("cap").over(filling.rowsBetween(Window.unboundedPreceding, 0)) - F.col("cap")
-    open_weight = F.sum("weight").over(everything) - F.sum("weight").over(filling) + F.col("weight")
-    level = F.try_divide(budget * F.sum("source_size").over(everything) - capped, open_weight)
-    return (
-        sized.groupBy("document.source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_number", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+    sizes = checkpoint(sized.groupBy("document.source").agg(F.sum("size").alias("source_size")))
+    sources = (
+        with_row_numbers(sizes, "source_number", F.asc_nulls_last("source"))
+        .withColumn("source_number", F.col("source_number").cast("int"))
         .withColumns({"weight": F.greatest(weight, F.lit(0.0)), "cap": F.col("source_size") * max_epochs})
-        .withColumn("level", F.when(F.col("weight") > 0, level).otherwise(0))
-        .withColumn("target", F.least("cap", F.col("weight") * F.max("level").over(everything)))
-        .select("source", "source_number", "source_size", "target")
     )
+    target = F.least("cap", F.col("weight") * _common_level(sources, budget))
+    return sources.select("source", "source_number", "source_size", target.alias("target"))
+
+
+def _common_level(sources: DataFrame, budget: float) -> float:
+    """The words for each unit of `weight`, once the sources below their `cap` have taken up the excess of the others.
+
+    Each pass caps all sources that the level has reached and shares the rest anew, which can only raise it.
+    """
+    # Decimal sums do not depend on the order of their terms, so reruns agree to the last bit.
+    exact_weight, level = F.col("weight").cast("decimal(38, 20)"), 0.0
+    while True:
+        is_open = F.col("weight") * level < F.col("cap")
+        sums = F.sum("source_size"), F.sum(F.when(~is_open, F.col("cap"))), F.sum(F.when(is_open, exact_weight))
+        total, capped, open_weight = (float(each or 0) for each in sources.agg(*sums).first())
+        raised = (budget * total - capped) / open_weight if open_weight else level
+        if raised <= level:
+            return level
+        level = raised
 
 
 def _draw_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
@@ -195,7 +214,7 @@ def _draw_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: i
     )
 
 
-def _with_texts(takes: DataFrame, documents: DataFrame) -> DataFrame:
+def _with_texts(takes: DataFrame, documents: DataFrame, mix: Mix) -> DataFrame:
     """Add `parts`, the text of each of a take's `spans`, and the input `row`, with those parts as its text."""
     # The one-element array makes Spark split the text once for all spans.
     parts = r"""transform(
@@ -204,5 +223,9 @@ def _with_texts(takes: DataFrame, documents: DataFrame) -> DataFrame:
     )[0]"""
     is_whole = F.expr("aggregate(spans, 0L, (total, span) -> total + span.n_words) = size")
     text = F.when(is_whole, F.col("row.text")).otherwise(F.array_join(F.expr(parts), ""))
-    rows = takes.join(one_row_each(documents, identity("source")), "document")
+    originals = one_row_each(documents, identity("source"))
+    if has_floods(mix.ledger, F.col("document")):
+        rows = salted_lookup(takes, originals, "document", "offset")
+    else:
+        rows = takes.join(originals, "document")
     return rows.withColumns({"parts": F.expr(parts), "row": F.col("row").withField("text", text)})

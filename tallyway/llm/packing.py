@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyway.llm.batches import bounded_runs, hash_strings, offsets_of, ranges
 from tallyway.llm.columns import whole_text
 from tallyway.llm.pretokens import CachingEncoder, worker_encoder
+from tallyway.llm.skew import with_copy_numbers
 
 ID_BYTES = 4
 # The corpus is shuffled into at most this many ranges, whose bounds travel with the plan.
@@ -119,14 +120,17 @@ def choose_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> np.nd
 def _in_order(documents: DataFrame, key: Sequence[str], shuffled: bool) -> DataFrame:
     """Each `text` with its `size` and its `place` in the order.
 
-    Hash and size are taken first, so that the passes which need only those move no text.
+    Hash and size are taken first, so that the passes which need only those move no text. The copies in a
+    flood of one row have places of their own, so that ranges can part them.
     """
     size = (F.octet_length(whole_text()).cast("long") + 1).alias("size")
     rows = documents.select(F.struct(*key).alias("key"), F.xxhash64("text").alias("text_hash"), size, "text")
+    rows = with_copy_numbers(rows, "copy", F.struct("key", "text_hash"))
+    place = ["key", "text_hash", "copy"]
     if shuffled:
-        copy = F.row_number().over(Window.partitionBy("key", "text_hash").orderBy("size"))
-        rows = rows.withColumn("key", F.struct(F.xxhash64("key", "text_hash", copy).alias("position"), "key.*"))
-    return rows.select(F.struct("key", "text_hash").alias("place"), whole_text().alias("text"), "size")
+        repeat = F.row_number().over(Window.partitionBy(*place).orderBy("size"))
+        rows = rows.withColumn("key", F.struct(F.xxhash64(*place, repeat).alias("position"), "key.*"))
+    return rows.select(F.struct(*place).alias("place"), whole_text().alias("text"), "size")
 
 
 def _in_runs(rows: DataFrame, run_bytes: int) -> DataFrame:

@@ -16,8 +16,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.llm.columns import identity
-from tallyway.llm.skew import with_running_total
+from tallyway.llm.columns import identity, unused_name
+from tallyway.llm.skew import with_copy_numbers, with_running_total
 
 _DEPTH = 3
 
@@ -99,11 +99,12 @@ def assign_shards(documents: DataFrame, topology: Topology, row_key: Column | No
     """Add `shard`, which `doc_id` and the topology decide, and `slot`, a shuffled numbering from 0 within it.
 
     Rows that share an id, or have none, share a shard. Every row gets a slot of its own, repeated rows
-    too. A shard is numbered by many tasks, however large it is. The hash of `row_key`, by default the
-    id and the text, orders the slots; give it to number rows that no longer carry their text.
+    too. A large shard is numbered by many tasks, and so is a flood of one row. The hash of `row_key`, by
+    default the id and the text, orders the slots; give it to number rows that no longer carry their text.
     """
-    placed = documents.withColumn("shard", topology.place(F.col("doc_id")))
-    return with_running_total(placed, "slot", F.lit(1), "shard", identity() if row_key is None else row_key)
+    row_key, copy = identity() if row_key is None else row_key, unused_name(documents, "copy")
+    placed = with_copy_numbers(documents, copy, row_key).withColumn("shard", topology.place(F.col("doc_id")))
+    return with_running_total(placed, "slot", F.lit(1), "shard", F.struct(row_key, copy)).drop(copy)
 
 
 def write_shards(documents: DataFrame, topology: Topology, path: str) -> None:

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyway.llm.columns import unused_name
-from tallyway.session import checkpoint
+from tallyway.operators.order_statistics import in_slices
+from tallyway.session import broadcast_if_small, checkpoint
 
 MAX_BROADCAST_ROWS = 1_000_000
+# More rows than this with one key are a flood, which is not left to a single task.
+FLOOD_ROWS = 10_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -43,30 +49,58 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, weight:
     return salted_lookup(rows, table, key, spread_by)
 
 
+def has_floods(rows: DataFrame, key: Column) -> bool:
+    """Whether more than `FLOOD_ROWS` of the rows share a `key`."""
+    return _floods(rows, key).count() > 0
+
+
+def with_copy_numbers(rows: DataFrame, name: str, key: Column) -> DataFrame:
+    """Add `name`, which numbers the rows of each flood of one `key` from 0, and is null for all other rows.
+
+    No hash can set equal rows apart, but one of the key and this number does. A hash passes over a null,
+    so it stays as it was for the other rows. Each flood is numbered by many tasks.
+    """
+    if not has_floods(rows, key):
+        return rows.withColumn(name, F.lit(None).cast("long"))
+    flood, ticket = unused_name(rows, "flood"), unused_name(rows, "ticket")
+    marked = rows.join(broadcast_if_small(_floods(rows, key).toDF(flood)), F.xxhash64(key) == F.col(flood), "left")
+    # The checkpoint keeps the tickets the same when a task is retried.
+    marked = checkpoint(marked.withColumn(ticket, F.monotonically_increasing_id()))
+    copies = with_running_total(marked.where(F.isnotnull(flood)), name, F.lit(1), flood, F.col(ticket))
+    others = marked.where(F.isnull(flood)).withColumn(name, F.lit(None).cast("long"))
+    return others.unionByName(copies).drop(flood, ticket)
+
+
 def with_running_total(rows: DataFrame, name: str, weight: Column, group: str, row_key: Column) -> DataFrame:
     """Add `name`, the `weight` of the rows that stand earlier in the same non-null `group`.
 
     Rows stand in the order of the hash of `row_key`, so a group can be cut into even cells without
     sampling. Each cell is summed on its own, and one row per cell tells what lies ahead of it. The
-    number of cells does not change the result.
+    number of cells does not change the result. Equal keys share a cell; see `with_copy_numbers`.
     """
     cell, ahead = unused_name(rows, "cell"), unused_name(rows, "ahead")
     draw = F.xxhash64(row_key)
     rows = rows.withColumn(cell, F.shiftright(draw, 64 - shuffle_partitions(rows).bit_length()))
-
-    def before(amount: Column, window) -> Column:
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount
-
     cells = rows.groupBy(group, cell).agg(F.sum(weight).alias(ahead))
-    cells = cells.withColumn(ahead, before(F.col(ahead), Window.partitionBy(group).orderBy(cell)))
+    cells = cells.withColumn(ahead, _before(F.col(ahead), Window.partitionBy(group).orderBy(cell)))
     return (
-        rows.withColumn(name, before(weight, Window.partitionBy(group, cell).orderBy(draw, row_key)))
+        rows.withColumn(name, _before(weight, Window.partitionBy(group, cell).orderBy(draw, row_key)))
         .join(cells, [group, cell])
         .withColumn(name, F.col(name) + F.col(ahead))
         .drop(cell, ahead)
     )
 
 
+def with_row_numbers(rows: DataFrame, name: str, order: Column) -> DataFrame:
+    """Add `name`, which numbers all rows from 0 in `order`. Only one count for each shuffle partition is gathered."""
+    in_slice = _before(F.lit(1), Window.partitionBy("slice").orderBy(order))
+    sliced = checkpoint(in_slices(rows, order).withColumn(name, in_slice))
+    sizes = dict(sliced.groupBy("slice").count().collect())
+    ahead = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    ahead = F.from_json(F.lit(json.dumps(ahead)), "array<long>")[F.col("slice")]
+    return sliced.withColumn(name, F.col(name) + ahead).drop("slice")
+
+
 def one_row_each(documents: DataFrame, key: Column) -> DataFrame:
     """One row per `key`, as the columns `document` (the key) and `row` (a struct of all input columns).
 
@@ -76,3 +110,11 @@ def one_row_each(documents: DataFrame, key: Column) -> DataFrame:
     keyed = documents.select(key.alias("document"), F.struct("*").alias("row"))
     order = Window.partitionBy("document").orderBy(F.xxhash64(F.col("row").dropFields("text").cast("string")))
     return keyed.withColumn("place", F.row_number().over(order)).where("place = 1").drop("place")
+
+
+def _floods(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.groupBy(F.xxhash64(key).alias("hash")).count().where(F.col("count") > FLOOD_ROWS).select("hash")
+
+
+def _before(amount: Column, window: WindowSpec) -> Column:
+    return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount

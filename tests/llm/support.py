@@ -23,7 +23,7 @@ SYLLABLES = "ba de ki lo mu ran sel tor vin zu ña ük éa".split()
 # Names that the operators use along the way or add, and two that need quoting.
 CLASHING_NAMES = """
     row document number cell ahead salt count size offset group vector place key range rest part block
-    score slot shard fingerprint removed n_tokens variant kept a.b c`d
+    score slot shard fingerprint removed n_tokens variant kept copy flood ticket a.b c`d
 """.split()
 
 
