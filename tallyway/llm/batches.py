@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise, repeat
 from typing import Any, NamedTuple
@@ -115,3 +117,10 @@ def per_worker(spark: SparkSession, build: Callable[..., Any], *arguments: Any)
         return kept["built"]
 
     return get
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps idle workers, and their allocators keep what they once took."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)

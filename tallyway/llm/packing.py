@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyway.llm.batches import bounded_runs, hash_strings, offsets_of, ranges
+from tallyway.llm.batches import bounded_runs, hash_strings, offsets_of, ranges, release_memory
 from tallyway.llm.columns import whole_text
 from tallyway.llm.pretokens import CachingEncoder, worker_encoder
 from tallyway.llm.skew import with_copy_numbers
@@ -33,6 +33,7 @@ _MARKS_PER_RANGE = 16
 _RUN_BITS = _WINDOW_BITS = 24
 # A worker also holds the tokenizer and its cache, so it takes a run in small slices.
 _SLICE_BYTES = 1 << 20
+_CACHED_PRETOKENS = 500_000
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ def pack_sequences(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    encoder = worker_encoder(documents.sparkSession, tokenizer_path)
+    encoder = worker_encoder(documents.sparkSession, tokenizer_path, _CACHED_PRETOKENS)
 
     def pack_run(run: pa.Table) -> pa.Table:
         run = run.sort_by("before")
@@ -87,11 +88,16 @@ def pack_sequences(
             }
         )
 
+    def pack_and_release(run: pa.Table) -> pa.Table:
+        sequences = pack_run(run)
+        release_memory()
+        return sequences
+
     rows = _in_order(documents, key, shuffled)
     key_fields = rows.select("place.key.*").schema.toNullable().toDDL()
     piece = f"struct<{key_fields}, start long, length long, doc_tokens long, offset long>"
     runs = _in_runs(rows, run_bytes).groupBy("range", "run")
-    return runs.applyInArrow(pack_run, f"sequence_id long, ids binary, pieces array<{piece}>")
+    return runs.applyInArrow(pack_and_release, f"sequence_id long, ids binary, pieces array<{piece}>")
 
 
 def choose_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> np.ndarray:

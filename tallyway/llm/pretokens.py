@@ -34,6 +34,7 @@ _PROBES = [
 ]
 # The tokenizer's own results take a kilobyte per pre-token, so it gets only so many at a time.
 _ENCODE_AT_ONCE = 10_000
+_CAPACITY = 2_500_000
 _IDS = pa.list_(pa.uint32())
 
 
@@ -102,7 +103,7 @@ class Vocabulary:
 class CachingEncoder:
     """One worker's tokenizer, with the ids of the pre-tokens that it has met. A full cache starts afresh."""
 
-    def __init__(self, vocabulary: Vocabulary, capacity: int = 2_500_000, max_ids: int = 16_000_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, capacity: int = _CAPACITY, max_ids: int = 16_000_000) -> None:
         self.vocabulary, self.capacity, self.max_ids = vocabulary, capacity, max_ids
         self._encode = vocabulary.encoder()
         self._forget(0, 0)
@@ -129,10 +130,10 @@ class CachingEncoder:
         self._offsets, self._ids = np.zeros(capacity + 1, np.int64), np.zeros(max(self.max_ids, n_ids), np.uint32)
 
 
-def worker_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], CachingEncoder]:
+def worker_encoder(spark: SparkSession, tokenizer_path: str, capacity: int = _CAPACITY) -> Callable[[], CachingEncoder]:
     """Broadcast a tokenizer. Tasks call the result for their worker's encoder, whose cache outlives them."""
     vocabulary = Vocabulary.load(tokenizer_path)
-    return per_worker(spark, lambda *fields: CachingEncoder(Vocabulary(*fields)), *vars(vocabulary).values())
+    return per_worker(spark, lambda *fields: CachingEncoder(Vocabulary(*fields), capacity), *vars(vocabulary).values())
 
 
 def _encode_pretokens(encode: Encoder, guard: str, pretokens: pa.Array) -> pa.ListArray:
