@@ -12,16 +12,24 @@ from pyspark.sql import functions as F
 
 from tallyway.jobs.database import store_tables
 from tallyway.jobs.exports import export_daily_csv, export_monthly_csv, export_wide_csv
-from tallyway.jobs.ingest import parse_pages, rejects_path
+from tallyway.jobs.ingest import parse_distinct_pages, rejects_path
 from tallyway.network import Network
-from tallyway.operators.pages import PAGE_KINDS, PageKind, distinct_responses, rejected_pages
+from tallyway.operators.pages import PAGE_KINDS, PageKind, rejected_pages
 from tallyway.operators.revisions import drop_redundant_versions
 from tallyway.operators.versions import version_order
 from tallyway.session import cached, checkpoint, run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
 from tallyway.sources.folders import Folder
 from tallyway.sources.schemas import NATURAL_KEYS
-from tallyway.sources.tables import copy_lists, is_archived, read_input, read_table, spread, table_path, write_records
+from tallyway.sources.tables import (
+    COMPRESSION,
+    copy_lists,
+    is_archived,
+    read_input,
+    read_table,
+    table_path,
+    write_records,
+)
 
 _REPORT_KEY = ["kind", "site_id", "year"]
 _LAST_ID_FILE = "_LAST_ID"
@@ -42,12 +50,19 @@ def add_pages_to_archive(spark: SparkSession, input_dir: str, output_dir: str |
 
 
 def archive_ingested_pages(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Add new responses to the archive, then rebuild the database and the CSV exports from it.
 
     To the counts of `add_pages_to_archive` it adds `n_clean`, the rows of the new daily or monthly
     counts, and `control_sum`, the sum of their traffic.
+
+    As plain text the exports would be many times the size of the archive, so they are packed unless
+    `compression` is 'none'.
     """
     output_dir = output_dir or scratch_dir(spark, "archive")
     archive_dir, exports_dir = f"{output_dir}/archive", f"{output_dir}/exports"
@@ -55,9 +70,9 @@ def archive_ingested_pages(
     database = store_tables(Network(spark, archive_dir, settings), f"{output_dir}/database")
     run_together(
         spark,
-        lambda: export_daily_csv(spark, archive_dir, exports_dir),
-        lambda: export_monthly_csv(spark, archive_dir, exports_dir),
-        lambda: export_wide_csv(spark, database.path, exports_dir, settings),
+        lambda: export_daily_csv(spark, archive_dir, exports_dir, compression),
+        lambda: export_monthly_csv(spark, archive_dir, exports_dir, compression),
+        lambda: export_wide_csv(spark, database.path, exports_dir, settings, compression),
         database.publish,
     )
     daily = database.table("daily_counts").selectExpr("'daily' AS kind", "site_id", "year(date) AS year", "total")
@@ -90,10 +105,11 @@ def _add_pages(spark: SparkSession, kind: PageKind, input_dir: str, archive_dir:
     archived, responses = read_input(spark, archive_dir, kind.records), read_input(spark, input_dir, kind.responses)
     # Ids follow arrival, so this range lets the scan skip the files of most earlier runs.
     in_range = F.col("response_id").between(*responses.agg(F.min("response_id"), F.max("response_id")).first())
-    with cached(distinct_responses(parse_pages(spread(responses), kind))) as screened:
+    with cached(parse_distinct_pages(responses, kind)) as screened:
         _add_rejects(rejected_pages(screened), rejects_path(archive_dir, kind))
-        identity = ["response_id", *NATURAL_KEYS[kind.records]]
-        missing = kind.extract(screened).join(archived.where(in_range), identity, "left_anti")
+        missing, known = kind.extract(screened), archived.where(in_range)
+        if not known.isEmpty():
+            missing = missing.join(known, ["response_id", *NATURAL_KEYS[kind.records]], "left_anti")
         _append_with_new_ids(missing, archived, table_path(archive_dir, kind.records))
     return (
         read_input(spark, archive_dir, kind.records)
@@ -117,7 +133,7 @@ def _append_with_new_ids(records: DataFrame, archived: DataFrame, path: str) ->
     if n_parts:
         first_id = _reserve_ids(n_parts * n_places, archived, Folder(records.sparkSession, path))
         numbered = placed.withColumn("record_id", F.col("place") * n_parts + F.col("part") + first_id)
-        numbered.select(*archived.columns).write.mode("append").parquet(path)
+        numbered.select(*archived.columns).write.mode("append").parquet(path, compression=COMPRESSION)
 
 
 def _reserve_ids(count: int, archived: DataFrame, table: Folder) -> int:

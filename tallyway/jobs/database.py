@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.network import Network
 from tallyway.operators import calendars, trends
+from tallyway.operators.cleaning import months_by_site
 from tallyway.operators.indices import seasonal_index
 from tallyway.operators.quality import require_key
 from tallyway.session import run_together, scratch_dir
@@ -15,7 +16,7 @@ from tallyway.settings import DEFAULTS, Settings
 from tallyway.sources.database import building, holds_database, read_database_table
 from tallyway.sources.folders import Folder
 from tallyway.sources.schemas import DATABASE_TABLES
-from tallyway.sources.tables import read_input, table_path, write_table
+from tallyway.sources.tables import COMPRESSION, read_input, table_path, write_table
 
 
 class TrafficDatabase:
@@ -94,18 +95,20 @@ def store_tables(network: Network, path: str) -> TrafficDatabase:
     spark, folder = network.spark, Folder(network.spark, path)
     if folder.uri == Folder(spark, network.input_dir).uri:
         raise ValueError("the database needs a folder of its own; it would overwrite the input table sites")
+    network = network.by_site()
 
-    def store(name: str, rows: DataFrame, clustered: bool = False) -> DataFrame:
-        return write_table(rows, table_path(path, name), DATABASE_TABLES[name].partition_by, clustered)
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        partition_by = DATABASE_TABLES[name].partition_by
+        return write_table(rows, table_path(path, name), partition_by, clustered=True, compression=COMPRESSION)
 
     def store_daily_counts() -> None:
         # Sorted by date, the files' statistics let a query for some dates skip all others.
         days = network.daily_counts.selectExpr("*", "year(date) AS year").sortWithinPartitions("year", "date")
-        store("daily_counts", days, clustered=True)
+        store("daily_counts", days)
 
     def store_monthly_tables() -> None:
         counts = store("monthly_counts", seasonal_index(network.monthly_counts, network.day_counts))
-        store("monthly_comparison", network.comparison_from(counts.repartition("site_id")))
+        store("monthly_comparison", network.comparison_from(months_by_site(counts, network.tasks("monthly_records"))))
 
     def check_key(name: str) -> None:
         require_key(read_database_table(spark, path, name), DATABASE_TABLES[name].key, name)

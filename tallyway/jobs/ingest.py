@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.operators.pages import DAILY_PAGES, MONTHLY_PAGES, PageKind, distinct_responses, rejected_pages
-from tallyway.session import cached, scratch_dir
+from tallyway.session import broadcast_if_small, cached, scratch_dir
 from tallyway.sources.tables import read_input, spread, table_path, write_table
 
 
@@ -42,7 +42,7 @@ def rejects_path(output_dir: str, kind: PageKind) -> str:
 
 def ingest_pages(spark: SparkSession, kind: PageKind, input_dir: str, output_dir: str) -> DataFrame:
     """Replace the records and rejects of one kind of page, and return the stored records."""
-    responses = distinct_responses(parse_pages(spread(read_input(spark, input_dir, kind.responses)), kind))
+    responses = parse_distinct_pages(read_input(spark, input_dir, kind.responses), kind)
     return store_pages(responses, kind, records_path(output_dir, kind), rejects_path(output_dir, kind))
 
 
@@ -51,6 +51,15 @@ def parse_pages(responses: DataFrame, kind: PageKind) -> DataFrame:
     return kind.screen(responses).withColumn("body", F.expr("if(reason IS NULL, NULL, body)"))
 
 
+def parse_distinct_pages(responses: DataFrame, kind: PageKind) -> DataFrame:
+    """`parse_pages` for each response once. Only those that were delivered several times are shuffled for that."""
+    deliveries = responses.groupBy(F.col("response_id").alias("repeated_id")).count()
+    repeated = broadcast_if_small(deliveries.where("count > 1").drop("count"))
+    is_repeated = F.expr("response_id <=> repeated_id")
+    single, copies = (responses.join(repeated, is_repeated, how) for how in ("left_anti", "left_semi"))
+    return parse_pages(spread(single).union(distinct_responses(copies)), kind)
+
+
 def store_pages(parsed: DataFrame, kind: PageKind, records_at: str, rejects_at: str) -> DataFrame:
     """Write the rejects and the records of what `parse_pages` gave, and return the stored records."""
     with cached(parsed) as screened:

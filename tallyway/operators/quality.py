@@ -28,6 +28,8 @@ def key_violations(table: DataFrame, key: Sequence[str], row_id: str | None = No
 
 def require_key(table: DataFrame, key: Sequence[str], table_name: str) -> None:
     """Raise `ValueError` unless `key` is unique and never null, which Parquet cannot enforce."""
+    if _is_plainly_unique(table, key):
+        return
     broken = " OR ".join(["count > 1", *(f"{name} IS NULL" for name in key)])
     examples = table.groupBy(*key).count().where(broken).limit(3).collect()
     if examples:
@@ -133,5 +135,25 @@ def counter_outages(daily: DataFrame) -> DataFrame:
     )
 
 
+def _is_plainly_unique(table: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a key that includes a date or a month can be proved whole and unique without shuffling each row.
+
+    Every row sets one bit among 64 consecutive days or months. If no bit is set twice, no key is repeated.
+    """
+    types = {name: kind for name, kind in table.dtypes if name in key}
+    if types.get("date") == "date":
+        time, others = F.unix_date("date"), [name for name in key if name != "date"]
+    elif types.get("year") == types.get("month") == "int":
+        time, others = month_number(), [name for name in key if name not in ("year", "month")]
+    else:
+        return False
+    stretches = (
+        table.select(*others, time.alias("_time"))
+        .groupBy(*others, F.expr("shiftright(_time, 6) AS _stretch"))
+        .agg(F.expr("count(*) != bit_count(bit_or(shiftleft(1L, int(_time & 63)))) AS _repeats"))
+    )
+    return stretches.where(" OR ".join(["_repeats", *(f"{name} IS NULL" for name in (*others, "_stretch"))])).isEmpty()
+
+
 def _plain_spelling(site_id: Column) -> Column:
     return F.regexp_replace(F.lower(site_id), r"[^\p{L}\p{N}]", "")
