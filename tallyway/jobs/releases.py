@@ -18,19 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyway.jobs.current import MONTHLY_VALUES
-from tallyway.jobs.ingest import parse_pages, rejects_path, store_pages
+from tallyway.jobs.current import MONTH_OF_DATE, MONTHLY_VALUES
+from tallyway.jobs.ingest import parse_distinct_pages, rejects_path, store_pages
 from tallyway.network import Network
-from tallyway.operators.pages import PAGE_KINDS, PageKind, distinct_responses
+from tallyway.operators.cleaning import monthly_values, months_by_site
+from tallyway.operators.pages import PAGE_KINDS, PageKind
 from tallyway.operators.quality import require_key
 from tallyway.operators.repairs import displaced_values
 from tallyway.operators.site_ids import refile, stray_ids
-from tallyway.operators.versions import changes
-from tallyway.session import run_together, scratch_dir
+from tallyway.operators.versions import changes, differing_periods
+from tallyway.session import broadcast_if_small, run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
 from tallyway.sources.folders import Folder, literal_pattern
 from tallyway.sources.schemas import DATABASE_TABLES
-from tallyway.sources.tables import read_input, read_table, spread, table_path, write_table
+from tallyway.sources.tables import COMPRESSION, read_input, read_table, table_path, write_table
 
 RELEASE_TABLES = {
     "daily_counts": DATABASE_TABLES["daily_counts"],
@@ -57,7 +58,7 @@ def publish_data_release(
 
     def publish_first() -> None:
         if not _releases(folder):
-            _publish(Network(spark, input_dir, replace(settings, correct_shifts=False)), folder)
+            _publish(Network(spark, input_dir, replace(settings, correct_shifts=False)).by_site(), folder)
 
     _, corrected = run_together(spark, publish_first, lambda: _corrected(spark, input_dir, output_dir, settings))
     _publish(corrected, folder)
@@ -89,7 +90,7 @@ def _corrected(spark: SparkSession, input_dir: str, output_dir: str, settings: S
     quarantine_dir = f"{output_dir}/quarantine"
 
     def all_records(kind: PageKind) -> DataFrame:
-        responses = distinct_responses(parse_pages(spread(read_input(spark, input_dir, kind.responses)), kind))
+        responses = parse_distinct_pages(read_input(spark, input_dir, kind.responses), kind)
         added = store_pages(responses, kind, scratch_dir(spark, "pages"), rejects_path(quarantine_dir, kind))
         records = read_input(spark, input_dir, kind.records).unionByName(added, allowMissingColumns=True)
         return refile(records, stray_ids(records, read_input(spark, input_dir, "sites"))).drop("old_site_id")
@@ -98,9 +99,10 @@ def _corrected(spark: SparkSession, input_dir: str, output_dir: str, settings: S
     settings = replace(settings, correct_shifts=True)
     network = Network(spark, input_dir, settings, daily_records=daily, monthly_records=monthly)
     shifts = network.input("site_shifts")
-    displaced = displaced_values(network.monthly_values.join(shifts, "site_id", "left_semi"), shifts)
+    shifted_sites = broadcast_if_small(shifts.select("site_id"))
+    displaced = displaced_values(monthly_values(monthly.join(shifted_sites, "site_id", "left_semi")), shifts)
     write_table(displaced, table_path(quarantine_dir, "displaced_values"))
-    return network
+    return network.by_site()
 
 
 def _publish(network: Network, folder: Folder) -> None:
@@ -117,7 +119,8 @@ def _publish(network: Network, folder: Folder) -> None:
 
         def store_monthly_tables() -> None:
             counts = store("monthly_counts", network.monthly_counts)
-            store("monthly_comparison", network.comparison_from(counts.repartition("site_id")))
+            counts = months_by_site(counts, network.tasks("monthly_records"))
+            store("monthly_comparison", network.comparison_from(counts))
 
         run_together(
             spark,
@@ -135,13 +138,17 @@ def _store_table(rows: DataFrame, name: str, release_dir: str, previous_dir: str
     """Write and check one table and its change list, and return its entry for the manifest."""
     spec = RELEASE_TABLES[name]
     # In key order, a client that asks for some dates or years can skip the other row groups.
-    stored = write_table(rows.select(*spec.columns).sortWithinPartitions(*spec.key), table_path(release_dir, name))
+    in_order = rows.select(*spec.columns).sortWithinPartitions(*spec.key)
+    stored = write_table(in_order, table_path(release_dir, name), compression=COMPRESSION)
     require_key(stored, spec.key, name)
     entry = {"columns": dict(stored.dtypes), "key": spec.key, "n_rows": stored.count()}
     if previous_dir:
-        before = _read(rows.sparkSession, previous_dir, name)
-        changed = changes(before, stored, spec.key, stored.drop(*spec.key).columns).where("action != 'unchanged'")
-        entry["n_changed"] = write_table(changed, table_path(f"{release_dir}/changes", name)).count()
+        before, after = _read(rows.sparkSession, previous_dir, name), stored
+        if "site_id" in spec.key:
+            before, after = differing_periods(before, after, MONTH_OF_DATE if "date" in spec.key else "year")
+        changed = changes(before, after, spec.key, stored.drop(*spec.key).columns).where("action != 'unchanged'")
+        change_list = write_table(changed, table_path(f"{release_dir}/changes", name), compression=COMPRESSION)
+        entry["n_changed"] = change_list.count()
     return entry
 
 

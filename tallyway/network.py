@@ -117,9 +117,11 @@ class Network:
         days = calendars.classify_weekdays(calendars.date_spine(self.spark, years))
         return calendars.apply_holidays(days, self._holidays_of(years))
 
-    def shifted(self, values: DataFrame) -> DataFrame:
+    def shifted(self, values: DataFrame, n_tasks: int | None = None) -> DataFrame:
         """Monthly values under their true months if the settings ask for that, and otherwise as they are."""
-        return repairs.apply_shifts(values, self.input("site_shifts")) if self.settings.correct_shifts else values
+        if not self.settings.correct_shifts:
+            return values
+        return repairs.apply_shifts(values, self.input("site_shifts"), n_tasks or self.tasks("monthly_records"))
 
     def counts_from(self, values: DataFrame, n_tasks: int | None = None) -> DataFrame:
         """`monthly_counts` worked out from other monthly values."""

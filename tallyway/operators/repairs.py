@@ -12,6 +12,7 @@ from tallyway.functions.day_types import DAY_TYPES, MON_FRI, SAT, WORKDAY
 from tallyway.functions.stats import rounded_quotient
 from tallyway.operators.calendars import attach_day_weights
 from tallyway.operators.cleaning import MONTHLY_COLUMNS, MONTHLY_KEY, months_by_site
+from tallyway.operators.placement import by_site
 from tallyway.operators.versions import newest
 
 
@@ -55,7 +56,7 @@ def monthly_counts(
     return derive_workdays(months_by_site(harmonised, n_tasks, by), day_counts, by)
 
 
-def shift_site_months(values: DataFrame, shifts: DataFrame) -> DataFrame:
+def shift_site_months(values: DataFrame, shifts: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Move values that are listed under the wrong month to their true one, and mark collisions.
 
     Of the rules that cover a value, the one that starts last applies, then the greatest shift.
@@ -65,7 +66,7 @@ def shift_site_months(values: DataFrame, shifts: DataFrame) -> DataFrame:
         .agg(F.max("months").alias("months"))
     )
     covers = F.expr("site_id = rule_site AND year >= from_year AND (to_year IS NULL OR year <= to_year)")
-    ruled = values.repartition("site_id").join(rules, covers, "left")
+    ruled = by_site(values, n_tasks).join(rules, covers, "left")
     shift = F.coalesce("months", F.lit(0))
     true_month = split_month_number(month_number() + shift)
     return (
@@ -90,7 +91,7 @@ def displaced_values(values: DataFrame, shifts: DataFrame) -> DataFrame:
     return shifted.where("is_displaced").drop("is_displaced", "collides")
 
 
-def apply_shifts(values: DataFrame, shifts: DataFrame) -> DataFrame:
+def apply_shifts(values: DataFrame, shifts: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """The values under their true months. Of colliding values, the one listed last stays."""
-    shifted = shift_site_months(values, shifts)
+    shifted = shift_site_months(values, shifts, n_tasks)
     return newest(shifted, MONTHLY_KEY, order=("listed_year", "listed_month")).select(*MONTHLY_COLUMNS)

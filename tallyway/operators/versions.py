@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.operators.placement import Census
+from tallyway.session import broadcast_if_small
 
 # Ids follow arrival, not age, so they only break ties.
 VERSION_ORDER = ("fetched_at", "record_id")
+# In a broadcast, a list of this many periods counts as one more row.
+PERIODS_PER_ROW = 32
 
 
 def version_order(records: DataFrame) -> tuple[str, ...]:
@@ -51,6 +54,26 @@ def changes(before: DataFrame, after: DataFrame, key: Sequence[str], values: Seq
     return old.join(new, list(key), "full").withColumn("action", F.expr(action)).drop("_before", "_after")
 
 
+def differing_periods(before: DataFrame, after: DataFrame, period: str) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the periods in which a site has the same rows in each, which `changes` need not join.
+
+    `period` is an SQL expression. Neither table may repeat a row: the 64-bit hashes of equal rows cancel out.
+    """
+    # A hash passes over nulls, so it must be told where they are.
+    row_hash = F.xxhash64(*after.columns, *map(F.isnull, after.columns))
+    differing = (
+        before.unionByName(after)
+        .groupBy(F.col("site_id").alias("_site"), F.expr(period).alias("period"))
+        .agg((F.bit_xor(row_hash) != 0).alias("differs"))
+        .where("differs")
+        .groupBy("_site")
+        .agg(F.collect_list("period").alias("_periods"))
+    )
+    differing = broadcast_if_small(differing, weight=1 + F.size("_periods") / PERIODS_PER_ROW)
+    is_listed = F.expr(f"site_id = _site AND array_contains(_periods, {period})")
+    return before.join(differing, is_listed, "left_semi"), after.join(differing, is_listed, "left_semi")
+
+
 def unchanged(rows: DataFrame, values: Sequence[str]) -> DataFrame:
     """What `changes` gives for a table and itself, without the join."""
     return rows.selectExpr("*", *(f"{name} AS old_{name}" for name in values), "'unchanged' AS action")

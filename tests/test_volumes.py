@@ -7,10 +7,23 @@ import pytest
 
 from tallyway.definitions import sql_definition
 from tallyway.jobs.archive import archive_ingested_pages
+from tallyway.jobs.releases import publish_data_release
 from tallyway.network import Network
+from tallyway.operators import versions
 from tallyway.operators.quality import require_key
 from tallyway.settings import DEFAULTS
-from tests.support import NOON, assert_matches_sql, chart_body, daily_record, days_from, rows_shuffled, write_inputs
+from tests import support
+from tests.support import (
+    NOON,
+    assert_matches_sql,
+    assert_same_rows,
+    chart_body,
+    daily_record,
+    days_from,
+    read_plainly,
+    rows_shuffled,
+    write_inputs,
+)
 
 # The sites and their counts are made up for these tests.
 SITES = [DEFAULTS.weather_site, *(f"site {n}" for n in range(1, 200))]
@@ -56,3 +69,17 @@ def test_a_single_broken_key_is_found_among_whole_ones(spark, key, broken):
     check(whole)
     with pytest.raises(ValueError, match="repeated or null keys"):
         check([*whole, broken])
+
+
+def test_a_release_joins_only_the_months_that_changed(spark, daily_dir, tmp_path):
+    assert rows_shuffled(spark, lambda: publish_data_release(spark, daily_dir, str(tmp_path))) < 2.6 * len(DAYS)
+    changed = read_plainly(tmp_path / "release-0002/changes/daily_counts.parquet", "site_id", "action", "total")
+    assert_same_rows(changed, [("site 1", "updated", 7)])
+
+
+def test_a_count_that_moved_to_the_other_direction_makes_its_period_differ(spark):
+    day = DAYS[0][1]
+    before = spark.createDataFrame([(day, "a", 5, None, 5), (day, "b", 1, 1, 2)], support.DAILY_COUNTS)
+    after = spark.createDataFrame([(day, "a", None, 5, 5), (day, "b", 1, 1, 2)], support.DAILY_COUNTS)
+    for rows in versions.differing_periods(before, after, "year(date)"):
+        assert_same_rows(rows.select("site_id"), [("a",)])
