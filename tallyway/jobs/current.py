@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.operators.cleaning import type_daily, type_monthly
-from tallyway.operators.versions import newest
-from tallyway.session import checkpoint
+from tallyway.operators.versions import newest, thin_crowded
 from tallyway.sources.folders import COMPLETE, STATE_FILE, Folder
 from tallyway.sources.live_tables import Layout, LiveTable, Reach
 from tallyway.sources.schemas import DATABASE_TABLES, WEATHER_COLUMNS, TableSpec
@@ -22,7 +21,8 @@ _VERSION_ORDER = ("fetched_at", "from_page", "record_id")
 
 # A log is rewritten once its folders hold, on average, this many more files than files of a good size would take.
 _MAX_SPARE_FILES = 32
-_GOOD_FILE_BYTES = 4 << 20
+# A rewrite leaves a file for each lane of a partition, so those must count as good.
+_GOOD_FILE_BYTES = 128 << 10
 
 
 @dataclass(frozen=True)
@@ -93,22 +93,20 @@ class VersionLog:
 
         That is the reach of all records, winners or not, so a restart completes whatever derives from them.
         """
-        key = self._series.spec.key
         typed = self._series.typed(records).withColumn("from_page", F.lit(from_pages))
         if "response_id" in records.columns:
             origin = {"from_page": F.isnotnull("response_id"), "record_id": F.coalesce("response_id", "record_id")}
             typed = typed.withColumns(origin)
-        versions = newest(typed.select(*self._series.spec.columns, *_VERSION_ORDER), key, _VERSION_ORDER)
+        versions = typed.select(*self._series.spec.columns, *_VERSION_ORDER)
         if not self.exists():
             self._rewrite(versions)
             return None
 
-        versions = checkpoint(versions)
         reach = self.layout.reach_of(versions)
         both = self._read(reach).selectExpr("*", "true AS stored").union(versions.selectExpr("*", "false"))
-        winners = newest(both, key, (*_VERSION_ORDER, "stored")).where("NOT stored").drop("stored")
+        winners = self._winners(both, (*_VERSION_ORDER, "stored")).where("NOT stored").drop("stored")
         self._compact_number = None
-        self.layout.writer(winners).parquet(self._path(self._number()), mode="append")
+        self._write(winners, self._number(), "append")
         n_files, n_folders, n_bytes = Folder(self._spark, self._path(self._number())).usage()
         if n_files - n_bytes // _GOOD_FILE_BYTES > _MAX_SPARE_FILES * n_folders:
             self.compact()
@@ -121,7 +119,7 @@ class VersionLog:
 
     def compact(self) -> None:
         """Write one version of each key into a new folder. The earlier folders are not read again."""
-        self._rewrite(self._newest(None))
+        self._rewrite(self._read(None))
 
     def _is_compact(self) -> bool:
         return self._compact_number == self._number()
@@ -135,9 +133,21 @@ class VersionLog:
         schema = f"{self._series.spec.schema}, {_VERSION_COLUMNS}"
         return self.layout.read(self._spark, self._path(self._number()), schema, reach)
 
+    def _winners(self, versions: DataFrame, order: tuple[str, ...]) -> DataFrame:
+        """The newest version of each key. One shuffle serves both to choose them and to place them for writing."""
+        key, census = self._series.spec.key, self.layout.census(versions)
+        gathered = self.layout.gathered(thin_crowded(versions, census, key, order), census)
+        site_first = dict.fromkeys([*self.layout.partitions, "site_id", "lane", *key])
+        return newest(gathered, list(site_first), order).drop("lane")
+
+    def _write(self, winners: DataFrame, number: int, mode: str) -> None:
+        # The second version of the format stores ids and times as differences, which are small within a site.
+        writer = self.layout.writer(winners, clustered=True).option("parquet.writer.version", "v2")
+        writer.parquet(self._path(number), mode=mode)
+
     def _rewrite(self, versions: DataFrame) -> None:
         number = self._number() + 1
-        self.layout.writer(versions).parquet(self._path(number), mode="overwrite")
+        self._write(self._winners(versions, _VERSION_ORDER), number, "overwrite")
         Folder(self._spark, self._path(number)).set_state(COMPLETE)
         self._compact_number = number
 

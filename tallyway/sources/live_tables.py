@@ -15,15 +15,18 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyway.operators.placement import Census, take_census
 from tallyway.operators.versions import changes
 from tallyway.session import broadcast_if_counted_small, checkpoint
 from tallyway.sources.folders import COMPLETE, Folder, literal_pattern
 from tallyway.sources.schemas import TableSpec
-from tallyway.sources.tables import table_path
+from tallyway.sources.tables import COMPRESSION, table_path
 
 # Up to this many site ids are handed to the scan, which then skips the row groups of all other sites.
 _MAX_PUSHED_SITES = 200
 _RULES_FILE = "_RULES"
+# A partition is cut by site into lanes of about this many rows, so that no task has to sort a large one whole.
+_ROWS_PER_LANE = 100_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +61,15 @@ class Layout:
         """`rows` with the partition columns that they do not have yet."""
         return rows.withColumns({name: value for name, value in self.partitions.items() if name not in rows.columns})
 
+    def census(self, rows: DataFrame) -> Census:
+        """Count `rows` by site and by partition."""
+        return take_census(self.placed(rows), list(self.partitions))
+
+    def gathered(self, rows: DataFrame, census: Census) -> DataFrame:
+        """`rows` in tasks of a bounded size, each with a few whole lanes. Adds the partition columns and `lane`."""
+        lane = F.expr(f"pmod(xxhash64(site_id, period), {census.largest_group // _ROWS_PER_LANE + 1})")
+        return self.placed(rows).withColumn("lane", lane).repartition(census.n_tasks, *self.partitions, "lane")
+
     def reach_of(self, rows: DataFrame) -> Reach:
         """The periods and sites of `rows`."""
         sites = checkpoint(self.placed(rows).select("period", "site_id").distinct())
@@ -92,12 +104,12 @@ class Layout:
     def writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
         """Writes `rows` into their partitions, in files of even size that are sorted by site.
 
-        `clustered` rows come straight from files of this layout, and are not shuffled again.
+        `clustered` rows are `gathered` or come straight from files of this layout, and are not shuffled again.
         """
         names = list(self.partitions)
         order = [*names, "site_id"] if "site_id" in rows.columns else names
         arranged = self.placed(rows) if clustered else self.placed(rows).hint("rebalance", *names)
-        return arranged.sortWithinPartitions(*order).write.partitionBy(*names)
+        return arranged.sortWithinPartitions(*order).write.partitionBy(*names).option("compression", COMPRESSION)
 
 
 class LiveTable:

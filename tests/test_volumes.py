@@ -7,11 +7,13 @@ import pytest
 
 from tallyway.definitions import sql_definition
 from tallyway.jobs.archive import archive_ingested_pages
+from tallyway.jobs.current import DAILY_COUNTS, VersionLog
 from tallyway.jobs.releases import publish_data_release
 from tallyway.network import Network
 from tallyway.operators import versions
 from tallyway.operators.quality import require_key
 from tallyway.settings import DEFAULTS
+from tallyway.sources.tables import read_input
 from tests import support
 from tests.support import (
     NOON,
@@ -83,3 +85,16 @@ def test_a_count_that_moved_to_the_other_direction_makes_its_period_differ(spark
     after = spark.createDataFrame([(day, "a", None, 5, 5), (day, "b", 1, 1, 2)], support.DAILY_COUNTS)
     for rows in versions.differing_periods(before, after, "year(date)"):
         assert_same_rows(rows.select("site_id"), [("a",)])
+
+
+def test_a_log_chooses_and_places_its_versions_in_one_shuffle(spark, daily_dir, tmp_path):
+    log = VersionLog(spark, str(tmp_path), DAILY_COUNTS)
+    assert rows_shuffled(spark, lambda: log.merge(read_input(spark, daily_dir, "daily_records"))) < 1.2 * len(DAYS)
+    assert log.current().count() == len(DAYS)
+
+
+def test_a_log_of_crowded_sites_in_many_lanes_holds_the_newest(spark, hostile_dir, tmp_path, crowded, monkeypatch):
+    monkeypatch.setattr("tallyway.sources.live_tables._ROWS_PER_LANE", 20)
+    log = VersionLog(spark, str(tmp_path), DAILY_COUNTS)
+    log.publish(read_input(spark, hostile_dir, "daily_records"))
+    assert_matches_sql(log.table().read(), sql_definition("daily_counts"), hostile_dir)
