@@ -112,10 +112,10 @@ class VersionLog:
             self.compact()
         return reach
 
-    def publish(self, records: DataFrame, from_pages: bool = False) -> DataFrame:
+    def publish(self, records: DataFrame, from_pages: bool = False, with_unchanged: bool = False) -> DataFrame:
         """`merge` the records, bring the `table` of current values up to date, and return its changes."""
         reach = self.merge(records, from_pages)
-        return self.table().refresh(self.current, reach, clustered=self._is_compact())
+        return self.table().refresh(self.current, reach, clustered=self._is_compact(), with_unchanged=with_unchanged)
 
     def compact(self) -> None:
         """Write one version of each key into a new folder. The earlier folders are not read again."""

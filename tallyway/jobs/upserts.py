@@ -15,8 +15,7 @@ from tallyway.network import Network
 from tallyway.operators.cleaning import DAILY_KEY, MONTHLY_COLUMNS, MONTHLY_KEY
 from tallyway.operators.comparison import COMPARISON_KEY, with_donors, with_recipients
 from tallyway.operators.pages import DAILY_PAGES, MONTHLY_PAGES, PageKind
-from tallyway.operators.versions import unchanged
-from tallyway.session import broadcast_if_small, run_together, scratch_dir
+from tallyway.session import run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
 from tallyway.sources.live_tables import LiveTable, Reach
 from tallyway.sources.schemas import COUNT_COLUMNS, DATABASE_TABLES
@@ -103,13 +102,10 @@ def _upsert(
 ) -> DataFrame:
     output_dir = output_dir or scratch_dir(spark, "upsert")
     versions = VersionLog(spark, output_dir, series, settings.site_buckets)
-    table, key = versions.table(), list(series.spec.key)
 
     def load_once() -> None:
-        if not table.exists():
+        if not versions.table().exists():
             versions.publish(read_input(spark, input_dir, kind.records))
 
     _, pages = run_together(spark, load_once, lambda: ingest_pages(spark, kind, input_dir, output_dir))
-    changed = versions.publish(as_records(pages), from_pages=True)
-    others = table.read().join(broadcast_if_small(changed.select(*key)), key, "left_anti")
-    return changed.unionByName(unchanged(others, others.drop(*key).columns))
+    return versions.publish(as_records(pages), from_pages=True, with_unchanged=True)

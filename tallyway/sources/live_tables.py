@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyway.operators.placement import Census, take_census
-from tallyway.operators.versions import changes
+from tallyway.operators.versions import PERIODS_PER_ROW, changes, unchanged
 from tallyway.session import broadcast_if_counted_small, checkpoint
 from tallyway.sources.folders import COMPLETE, Folder, literal_pattern
 from tallyway.sources.schemas import TableSpec
@@ -25,6 +25,7 @@ from tallyway.sources.tables import COMPRESSION, table_path
 # Up to this many site ids are handed to the scan, which then skips the row groups of all other sites.
 _MAX_PUSHED_SITES = 200
 _RULES_FILE = "_RULES"
+_IS_REACHED = "site_id = reached_site AND array_contains(reached_periods, period)"
 # A partition is cut by site into lanes of about this many rows, so that no task has to sort a large one whole.
 _ROWS_PER_LANE = 100_000
 
@@ -34,12 +35,14 @@ class Reach:
     """The rows that a batch can change: all rows of some `periods`, or just those of some `sites` in them.
 
     `sites` has the columns `period` and `site_id`. `site_filter` holds for them and can be pushed to a scan.
+    `periods_by_site` says the same in one row per site, and so can be broadcast for far larger batches.
     Where a reach is expected, None stands for the whole table.
     """
 
     periods: list[int]
     sites: DataFrame | None = None
     site_filter: Column | None = None
+    periods_by_site: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -76,13 +79,15 @@ class Layout:
         values = (F.collect_set(name).alias(name) for name in self.partitions)
         used = self.placed(sites).agg(F.count("*").alias("size"), *values).first().asDict()
         size, periods, site_filter = used.pop("size"), used.pop("period"), F.lit(True)
-        if size <= _MAX_PUSHED_SITES * len(periods):
-            site_ids = [row.site_id for row in sites.select("site_id").distinct().take(_MAX_PUSHED_SITES + 1)]
-            if len(site_ids) <= _MAX_PUSHED_SITES:
-                site_filter = F.col("site_id").isin(site_ids)
+        folded = sites.groupBy(F.col("site_id").alias("reached_site"))
+        folded = folded.agg(F.collect_list("period").alias("reached_periods"))
+        n_sites = folded.count()
+        if n_sites <= _MAX_PUSHED_SITES:
+            site_filter = F.col("site_id").isin([site_id for (site_id,) in folded.select("reached_site").collect()])
         for name, buckets in used.items():
             site_filter &= F.col(name).isin(buckets)
-        return Reach(periods, broadcast_if_counted_small(sites, size), site_filter)
+        folded = broadcast_if_counted_small(folded, n_sites + size // PERIODS_PER_ROW)
+        return Reach(periods, broadcast_if_counted_small(sites, size), site_filter, folded)
 
     def within(self, rows: DataFrame, reach: Reach | None) -> DataFrame:
         """Those of `rows` that are in `reach`."""
@@ -90,9 +95,17 @@ class Layout:
             return rows
         reached = self.placed(rows).where(F.col("period").isin(reach.periods))
         if reach.sites is not None:
-            reached = reached.where(reach.site_filter).join(reach.sites, ["period", "site_id"], "left_semi")
+            reached = reached.where(reach.site_filter).join(reach.periods_by_site, F.expr(_IS_REACHED), "left_semi")
         return reached.select(*rows.columns)
 
+    def beyond(self, rows: DataFrame, reach: Reach | None) -> DataFrame:
+        """Those of `rows` that are not in `reach`."""
+        if reach is None:
+            return rows.limit(0)
+        if reach.sites is None:
+            return self.placed(rows).where(~F.col("period").isin(reach.periods)).select(*rows.columns)
+        return self.placed(rows).join(reach.periods_by_site, F.expr(_IS_REACHED), "left_anti").select(*rows.columns)
+
     def read(self, spark: SparkSession, path: str, schema: str, reach: Reach | None = None) -> DataFrame:
         """The rows in `reach` of the table at `path`, without the partition columns."""
         names = StructType.fromDDL(schema).names
@@ -136,27 +149,32 @@ class LiveTable:
         reach: Reach | None = None,
         rules: str = "",
         clustered: bool = False,
+        with_unchanged: bool = False,
     ) -> DataFrame:
         """Make `derive(reach)` the rows in `reach`, and return the `changes` that this took.
 
         Partitions without a change are not written. A table is derived whole instead if it is new, if a stop
         left it half changed, or if `rules`, a text that stands for all else that its rows depend on, is not
         what it was the last time. `clustered` tells that `derive` just reads files of the same layout.
+        `with_unchanged` adds all other rows of the table to the result.
         """
         state, key = self._folder.state(), list(self._spec.key)
         reach = reach if state == COMPLETE and self._follows(rules) else None
         fresh = derive(reach).select(*self._spec.columns)
         stored = self.read(reach) if state else fresh.limit(0)
-        changed = changes(stored, fresh, key, fresh.drop(*key).columns).where("action != 'unchanged'")
+        values = fresh.drop(*key).columns
+        compared = changes(stored, fresh, key, values)
         if state:
-            changed = checkpoint(changed)
-            self._apply(changed)
+            compared = checkpoint(compared)
+            self._apply(compared, reach)
         else:
             self._create(fresh, clustered)
         if not self._follows(rules):
             self._folder.write_text(_RULES_FILE, rules)
         self._folder.set_state(COMPLETE)
-        return changed
+        if with_unchanged:
+            return compared.unionByName(unchanged(self._layout.beyond(self.read(), reach), values))
+        return compared.where("action != 'unchanged'")
 
     def _follows(self, rules: str) -> bool:
         return self._folder.read_text(_RULES_FILE, default="") == rules
@@ -166,25 +184,29 @@ class LiveTable:
         if not self._folder.glob("period=*"):
             self._write_empty([0] * len(self._layout.partitions))
 
-    def _apply(self, changed: DataFrame) -> None:
+    def _apply(self, compared: DataFrame, reach: Reach | None) -> None:
+        """Rewrite the partitions with a change. Their rows beyond `reach` are copied without a shuffle."""
         layout, names, key = self._layout, list(self._layout.partitions), list(self._spec.key)
-        actions = layout.placed(changed.select(*key, "action"))
-        touched = actions.groupBy(*names).agg(F.expr("count(*) AS n"), F.expr("every(action = 'deleted') AS shrinks"))
-        periods, size, any_shrinks = touched.agg(F.collect_set("period"), F.sum("n"), F.bool_or("shrinks")).first()
+        actions = layout.placed(compared.where("action != 'unchanged'").select(*key, "action"))
+        touched = actions.groupBy(*names).agg(F.expr("every(action = 'deleted') AS shrinks"))
+        periods, any_shrinks = touched.agg(F.collect_set("period"), F.bool_or("shrinks")).first()
         if not periods:
             return
-        stored = self._spark.read.schema(self._spec.schema).parquet(literal_pattern(self._path))
-        stored = stored.where(F.col("period").isin(periods))
-        if layout.site_buckets > 1:
+
+        def in_touched(rows: DataFrame) -> DataFrame:
+            rows = layout.placed(rows).where(F.col("period").isin(periods))
             # There is a row for each partition at most, and Spark lists all of those in memory anyway.
-            stored = stored.join(F.broadcast(touched), names, "left_semi")
-        rows = stored.join(broadcast_if_counted_small(changed.select(*key), size), key, "left_anti")
-        rows = rows.unionByName(layout.placed(changed.where("action != 'deleted'")).select(*rows.columns))
+            return rows.join(F.broadcast(touched), names, "left_semi") if layout.site_buckets > 1 else rows
+
+        stored = self._spark.read.schema(self._spec.schema).parquet(literal_pattern(self._path))
+        renewed = in_touched(compared.where("action != 'deleted'").select(*self._spec.columns))
+        rows = in_touched(layout.beyond(stored, reach)).unionByName(renewed.hint("rebalance", *names))
         # Spark replaces only the partitions for which it has rows.
         emptied = touched.select(*names).subtract(rows.select(*names).distinct()).collect() if any_shrinks else []
 
         self._folder.set_state("changing")
-        layout.writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
+        writer = layout.writer(rows, clustered=True).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, mode="overwrite")
         for partition in emptied:
             self._write_empty(partition)
 

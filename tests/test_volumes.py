@@ -98,3 +98,11 @@ def test_a_log_of_crowded_sites_in_many_lanes_holds_the_newest(spark, hostile_di
     log = VersionLog(spark, str(tmp_path), DAILY_COUNTS)
     log.publish(read_input(spark, hostile_dir, "daily_records"))
     assert_matches_sql(log.table().read(), sql_definition("daily_counts"), hostile_dir)
+
+
+def test_a_merge_does_not_shuffle_the_sites_that_it_leaves_alone(spark, table, daily_dir, tmp_path):
+    log = VersionLog(spark, str(tmp_path), DAILY_COUNTS)
+    log.publish(read_input(spark, daily_dir, "daily_records"))
+    revised = table("daily_records", [daily_record(0, *key, 7, hours=1) for key in DAYS[:730]])
+    assert rows_shuffled(spark, lambda: log.publish(revised)) < 0.3 * len(DAYS)
+    assert_same_rows(log.table().read().selectExpr("count(*)", "count_if(total = 7)"), [(len(DAYS), 730)])
