@@ -160,9 +160,13 @@ def _compact(spark: SparkSession, kind: PageKind, input_dir: str, output_dir: st
     records, key = read_input(spark, input_dir, kind.records), NATURAL_KEYS[kind.records]
     values = records.drop(*key, *version_order(records)).columns
     kept = write_records(drop_redundant_versions(records, key, values), output_dir, kind.records)
+    # Distinct ids are counted as bits, so that up to 64 neighbouring ones share a row of the shuffle.
+    id_blocks = records.groupBy("site_id", "year", F.shiftright("record_id", 6)).agg(
+        F.count("*").alias("n_rows"), F.expr("bit_count(bit_or(shiftleft(1L, int(record_id & 63)))) AS n_ids")
+    )
     return (
-        records.groupBy("site_id", "year")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("record_id").alias("n_versions"))
+        id_blocks.groupBy("site_id", "year")
+        .agg(F.sum("n_rows").alias("n_rows"), F.zeroifnull(F.sum("n_ids")).alias("n_versions"))
         .join(kept.groupBy("site_id", "year").agg(F.count("*").alias("n_kept")), ["site_id", "year"])
         .selectExpr(
             f"'{kind.name}' AS kind",

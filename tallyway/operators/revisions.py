@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.cleaning import DAILY_KEY, type_daily
 from tallyway.operators.order_statistics import in_slices
+from tallyway.operators.placement import site_by_site
 from tallyway.operators.versions import version_order
 from tallyway.session import checkpoint
 from tallyway.sources.schemas import COUNT_COLUMNS
@@ -31,9 +32,20 @@ def count_revision_history(records: DataFrame) -> DataFrame:
 def drop_redundant_versions(records: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Keep, once each, the first and last version of a `key` and those whose `values` differ from the one before.
 
-    Versions are thinned within slices. Of the keys at their seams, just the outermost versions in each
-    slice are judged a second time.
+    A site is thinned in one task, unless it is crowded.
     """
+
+    def thin_whole(sites: DataFrame) -> DataFrame:
+        unjudged = sites.withColumns({"slice": F.lit(0), "changed": F.lit(None).cast("boolean")})
+        return _thin(unjudged, key, values).select(*records.columns)
+
+    if "site_id" not in key:
+        return _thin_in_slices(records, key, values)
+    return site_by_site(records, thin_whole, lambda crowded: _thin_in_slices(crowded, key, values))
+
+
+def _thin_in_slices(records: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Thin within slices. Of the keys at their seams, just the outermost versions in each are judged a second time."""
     unjudged = _sliced(records, key).withColumn("changed", F.lit(None).cast("boolean"))
     thinned = checkpoint(_thin(unjudged, ["key_hash", *key, "slice"], values))
     is_edge = _at_seam(thinned) & F.expr("changed IS NULL OR is_last")

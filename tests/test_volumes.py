@@ -6,7 +6,7 @@ from itertools import product
 import pytest
 
 from tallyway.definitions import sql_definition
-from tallyway.jobs.archive import archive_ingested_pages
+from tallyway.jobs.archive import archive_ingested_pages, compact_record_archive
 from tallyway.jobs.current import DAILY_COUNTS, VersionLog
 from tallyway.jobs.releases import publish_data_release
 from tallyway.network import Network
@@ -106,3 +106,30 @@ def test_a_merge_does_not_shuffle_the_sites_that_it_leaves_alone(spark, table, d
     revised = table("daily_records", [daily_record(0, *key, 7, hours=1) for key in DAYS[:730]])
     assert rows_shuffled(spark, lambda: log.publish(revised)) < 0.3 * len(DAYS)
     assert_same_rows(log.table().read().selectExpr("count(*)", "count_if(total = 7)"), [(len(DAYS), 730)])
+
+
+def test_compaction_shuffles_each_record_once(spark, daily_dir, tmp_path):
+    shuffled = rows_shuffled(spark, lambda: compact_record_archive(spark, daily_dir, str(tmp_path)).collect())
+    assert shuffled < 1.2 * len(DAYS)
+
+
+@pytest.fixture(scope="module")
+def sliced(spark):
+    """A session that keeps even small slices apart."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+@pytest.fixture(scope="module")
+def refetched_dir(tmp_path_factory) -> str:
+    """A day with runs of equal totals, some of which span several slices, and a site with just two records."""
+    day, totals = DAYS[0][1], [run % 3 for run in range(40) for _ in range(700 if run % 13 == 5 else run % 4)]
+    records = [daily_record(n, "hot", day, total or None, hours=n // 500) for n, total in enumerate(totals)]
+    records += records[:1] * 500 + [daily_record(-n, "quiet", day, n) for n in (1, 2)]
+    return write_inputs(tmp_path_factory.mktemp("refetched"), daily_records=records)
+
+
+def test_crowded_sites_are_compacted_across_slices(sliced, refetched_dir, tmp_path, crowded):
+    report = compact_record_archive(sliced, refetched_dir, str(tmp_path))
+    assert_matches_sql(report, sql_definition("compaction_counts"), refetched_dir)
