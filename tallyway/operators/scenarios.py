@@ -1,6 +1,7 @@
 """The growth figures worked out in several ways at once, to show what they depend on.
 
 Each scenario is a value of one extra key column, so all of them share the same scans and shuffles.
+`n_tasks` is the number of tasks that the values of a single scenario need.
 """
 
 from __future__ import annotations
@@ -19,17 +20,22 @@ from tallyway.settings import Settings
 
 
 def correction_impact(
-    values: DataFrame, day_counts: DataFrame, splits: DataFrame, shifts: DataFrame, settings: Settings
+    values: DataFrame,
+    day_counts: DataFrame,
+    splits: DataFrame,
+    shifts: DataFrame,
+    settings: Settings,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """The annual trend with no correction, with split sites merged, and with series shifted too."""
-    by = ["variant"]
+    by, for_both = ["variant"], n_tasks and 2 * n_tasks
     listed = values.withColumn("variant", F.lit("splits"))
-    shifted = apply_shifts(values, shifts).withColumn("variant", F.lit("splits_and_shifts"))
-    counts = monthly_counts(listed.unionByName(shifted), day_counts, settings.legacy_until, by)
+    shifted = apply_shifts(values, shifts, n_tasks).withColumn("variant", F.lit("splits_and_shifts"))
+    counts = monthly_counts(listed.unionByName(shifted), day_counts, settings.legacy_until, by, for_both)
     unmerged = compare_both_bases(counts, settings.base_year, by).withColumn("unmerged", F.col("change"))
     # The uncorrected variant is what the rows of 'splits' showed before the merge.
     variants = (
-        merge_split_sites(unmerged, counts, splits, settings.base_year, by)
+        merge_split_sites(unmerged, counts, splits, settings.base_year, by, for_both)
         .withColumn("variant", F.expr("explode(if(variant = 'splits', array('none', variant), array(variant)))"))
         .withColumn("change", F.expr("if(variant = 'none', unmerged, change)"))
     )

@@ -100,9 +100,10 @@ def chained_traffic_index(spark: SparkSession, input_dir: str, settings: Setting
 
 def correction_impact(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How far the yearly growth depends on merging split sites and on shifting mislabelled series."""
-    network = Network(spark, input_dir, settings)
+    network = Network(spark, input_dir, settings).by_site()
     splits, shifts = network.input("site_splits"), network.input("site_shifts")
-    return scenarios.correction_impact(network.monthly_values, network.day_counts, splits, shifts, settings)
+    n_tasks = network.tasks("monthly_records")
+    return scenarios.correction_impact(network.monthly_values, network.day_counts, splits, shifts, settings, n_tasks)
 
 
 def trend_as_of(

@@ -160,6 +160,15 @@ def data_files(folder: Path) -> set[Path]:
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
+
+
+def rows_per_task(spark: SparkSession, action: Callable[[], object]) -> float:
+    """How many shuffled rows a task reads on average, in the stage of an action in which they are most."""
+    return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in _stages(spark, action))
+
+
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "counting shuffled rows")
     try:
@@ -169,7 +178,7 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 @contextmanager

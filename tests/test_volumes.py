@@ -12,6 +12,7 @@ from tallyway.jobs.releases import publish_data_release
 from tallyway.network import Network
 from tallyway.operators import versions
 from tallyway.operators.quality import require_key
+from tallyway.plans import growth
 from tallyway.settings import DEFAULTS
 from tallyway.sources.tables import read_input
 from tests import support
@@ -22,7 +23,9 @@ from tests.support import (
     chart_body,
     daily_record,
     days_from,
+    monthly_record,
     read_plainly,
+    rows_per_task,
     rows_shuffled,
     write_inputs,
 )
@@ -133,3 +136,26 @@ def refetched_dir(tmp_path_factory) -> str:
 def test_crowded_sites_are_compacted_across_slices(sliced, refetched_dir, tmp_path, crowded):
     report = compact_record_archive(sliced, refetched_dir, str(tmp_path))
     assert_matches_sql(report, sql_definition("compaction_counts"), refetched_dir)
+
+
+@pytest.fixture(scope="module")
+def monthly_dir(tmp_path_factory) -> str:
+    """A record for each of `MONTHS`, one split and one shift."""
+    return write_inputs(
+        tmp_path_factory.mktemp("monthly"),
+        monthly_records=[monthly_record(n, *key, 100 + n % 7, hours=-24) for n, key in enumerate(MONTHS)],
+        site_splits=[("site 1", "site 2", 2012)],
+        site_shifts=[("site 3", 2012, None, 1)],
+    )
+
+
+@pytest.fixture
+def task_rows(monkeypatch) -> int:
+    """Makes tasks so small that the test inputs need more of them than the session has shuffle partitions."""
+    monkeypatch.setattr("tallyway.operators.placement.ROWS_PER_TASK", 1500)
+    return 1500
+
+
+def test_the_tasks_of_the_correction_impact_do_not_grow_with_the_input(spark, monthly_dir, task_rows):
+    # A task reads its values twice: as listed, and to be shifted.
+    assert rows_per_task(spark, lambda: growth.correction_impact(spark, monthly_dir).collect()) <= 2 * task_rows
