@@ -19,7 +19,7 @@ from tallyway.settings import DEFAULTS, Settings
 from tallyway.sources.database import finish_switch, replacing_tables
 from tallyway.sources.folders import Folder
 from tallyway.sources.schemas import DATABASE_TABLES
-from tallyway.sources.tables import read_input, table_path, write_table
+from tallyway.sources.tables import COMPRESSION, read_input, table_path, write_table
 
 
 def correct_stored_database(
@@ -56,16 +56,18 @@ def correct_database(
     splits = read_input(spark, splits_dir or records_dir, "site_splits")
     stored = Network(spark, database_dir, settings, site_splits=splits)
     shifts = read_input(spark, rules_dir, "site_shifts")
-    values = checkpoint(cleaning.monthly_values(read_input(spark, records_dir, "monthly_records")))
+    listed = Network(spark, records_dir, settings).by_site()
+    values, n_tasks = checkpoint(listed.monthly_values), listed.tasks("monthly_records")
     listed_wrongly = values.join(shifts, "site_id", "left_semi")
     corrected = values.join(shifts, "site_id", "left_anti").unionByName(repairs.apply_shifts(listed_wrongly, shifts))
-    counts = checkpoint(stored.counts_from(corrected))
+    counts = checkpoint(stored.counts_from(corrected, n_tasks))
     changed = checkpoint(changes(before, counts, key, ["adt"]).where("action != 'unchanged'"))
 
     tables = {"displaced_values": repairs.displaced_values(listed_wrongly, shifts)}
     if not changed.isEmpty():
+        counts = cleaning.months_by_site(counts, n_tasks)
         tables["monthly_counts"] = seasonal_index(counts, stored.day_counts)
-        tables["monthly_comparison"] = stored.comparison_from(counts.repartition("site_id"))
+        tables["monthly_comparison"] = stored.comparison_from(counts, n_tasks)
     with replacing_tables(folder) as draft_dir:
         run_together(spark, *(partial(_store, rows, draft_dir, name) for name, rows in tables.items()))
 
@@ -78,7 +80,8 @@ def correct_database(
 
 
 def _store(rows: DataFrame, draft_dir: str, name: str) -> None:
+    path = table_path(draft_dir, name)
     if spec := DATABASE_TABLES.get(name):
-        require_key(write_table(rows, table_path(draft_dir, name), spec.partition_by), spec.key, name)
+        require_key(write_table(rows, path, spec.partition_by, clustered=True, compression=COMPRESSION), spec.key, name)
     else:
-        write_table(rows, table_path(draft_dir, name))
+        write_table(rows, path)

@@ -7,7 +7,9 @@ import pytest
 
 from tallyway.definitions import sql_definition
 from tallyway.jobs.archive import archive_ingested_pages, compact_record_archive
+from tallyway.jobs.corrections import correct_database
 from tallyway.jobs.current import DAILY_COUNTS, VersionLog
+from tallyway.jobs.database import store_tables
 from tallyway.jobs.releases import publish_data_release
 from tallyway.network import Network
 from tallyway.operators import versions
@@ -159,3 +161,8 @@ def task_rows(monkeypatch) -> int:
 def test_the_tasks_of_the_correction_impact_do_not_grow_with_the_input(spark, monthly_dir, task_rows):
     # A task reads its values twice: as listed, and to be shifted.
     assert rows_per_task(spark, lambda: growth.correction_impact(spark, monthly_dir).collect()) <= 2 * task_rows
+
+
+def test_a_correction_shuffles_neither_the_comparison_nor_the_keys_that_it_checks(spark, monthly_dir, tmp_path):
+    database = store_tables(Network(spark, monthly_dir), str(tmp_path)).path
+    assert rows_shuffled(spark, lambda: correct_database(spark, database, monthly_dir, monthly_dir)) < 9 * len(MONTHS)
