@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.operators.cleaning import type_daily, type_monthly
+from tallyway.operators.placement import by_site, tasks_for
 from tallyway.operators.versions import newest, thin_crowded
 from tallyway.sources.folders import COMPLETE, STATE_FILE, Folder
 from tallyway.sources.live_tables import Layout, LiveTable, Reach
@@ -84,9 +85,16 @@ class VersionLog:
         """Where the current values are published for clients."""
         return LiveTable(self._spark, self._output_dir, self._series.name, self._series.spec, self.layout)
 
-    def current(self, reach: Reach | None = None) -> DataFrame:
-        """The newest version of each key in `reach`, unless that withdraws it."""
-        return self._newest(reach).where(self._series.measured)
+    def tasks(self, reach: Reach | None = None) -> int:
+        """How many tasks the versions in `reach` need."""
+        return tasks_for(self._spark, self._read(reach).count())
+
+    def current(self, reach: Reach | None = None, site_tasks: int | None = None) -> DataFrame:
+        """The newest version of each key in `reach`, unless that withdraws it.
+
+        A caller that goes on to partition them by site, into `site_tasks`, saves a shuffle by saying so.
+        """
+        return self._newest(reach, site_tasks).where(self._series.measured)
 
     def merge(self, records: DataFrame, from_pages: bool = False) -> Reach | None:
         """Store those of `records` that are newer than the stored version of their key; return their reach.
@@ -124,10 +132,13 @@ class VersionLog:
     def _is_compact(self) -> bool:
         return self._compact_number == self._number()
 
-    def _newest(self, reach: Reach | None) -> DataFrame:
+    def _newest(self, reach: Reach | None, site_tasks: int | None) -> DataFrame:
+        versions, key = self._read(reach), self._series.spec.key
         if self._is_compact():
-            return self._read(reach)
-        return newest(self._read(reach), self._series.spec.key, _VERSION_ORDER)
+            return versions
+        if site_tasks:
+            versions = by_site(versions, site_tasks)
+        return newest(versions, key, _VERSION_ORDER)
 
     def _read(self, reach: Reach | None) -> DataFrame:
         schema = f"{self._series.spec.schema}, {_VERSION_COLUMNS}"

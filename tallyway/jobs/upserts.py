@@ -82,13 +82,16 @@ class StoredComparison:
         if reach:
             reached = with_recipients(self._with_shifted_months(reach.sites), self._network.input("site_splits"))
             reach = self._values.layout.reach_of(reached)
-        return self.table.refresh(self._derive, reach, self.rules), reach
+        # Without buckets there are just twelve partitions, so every task can write to all of them.
+        clustered = self._network.settings.site_buckets == 1
+        return self.table.refresh(self._derive, reach, self.rules, clustered), reach
 
     def _derive(self, reach: Reach | None) -> DataFrame:
         network, layout, splits = self._network, self._values.layout, self._network.input("site_splits")
         needed = reach and layout.reach_of(self._with_shifted_months(with_donors(reach.sites, splits)))
-        values = network.shifted(self._values.current(needed).select(*MONTHLY_COLUMNS))
-        return layout.within(network.comparison_from(network.counts_from(values)), reach)
+        n_tasks = self._values.tasks(needed)
+        values = network.shifted(self._values.current(needed, n_tasks).select(*MONTHLY_COLUMNS), n_tasks)
+        return layout.within(network.comparison_from(network.counts_from(values, n_tasks), n_tasks), reach)
 
     def _with_shifted_months(self, sites: DataFrame) -> DataFrame:
         if not self._network.settings.correct_shifts:

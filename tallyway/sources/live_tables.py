@@ -78,7 +78,7 @@ class Layout:
         sites = checkpoint(self.placed(rows).select("period", "site_id").distinct())
         values = (F.collect_set(name).alias(name) for name in self.partitions)
         used = self.placed(sites).agg(F.count("*").alias("size"), *values).first().asDict()
-        size, periods, site_filter = used.pop("size"), used.pop("period"), F.lit(True)
+        size, periods, site_filter = used.pop("size"), sorted(used.pop("period")), F.lit(True)
         folded = sites.groupBy(F.col("site_id").alias("reached_site"))
         folded = folded.agg(F.collect_list("period").alias("reached_periods"))
         n_sites = folded.count()

@@ -11,6 +11,7 @@ from tallyway.jobs.corrections import correct_database
 from tallyway.jobs.current import DAILY_COUNTS, VersionLog
 from tallyway.jobs.database import store_tables
 from tallyway.jobs.releases import publish_data_release
+from tallyway.jobs.upserts import refresh_comparison
 from tallyway.network import Network
 from tallyway.operators import versions
 from tallyway.operators.quality import require_key
@@ -166,3 +167,7 @@ def test_the_tasks_of_the_correction_impact_do_not_grow_with_the_input(spark, mo
 def test_a_correction_shuffles_neither_the_comparison_nor_the_keys_that_it_checks(spark, monthly_dir, tmp_path):
     database = store_tables(Network(spark, monthly_dir), str(tmp_path)).path
     assert rows_shuffled(spark, lambda: correct_database(spark, database, monthly_dir, monthly_dir)) < 9 * len(MONTHS)
+
+
+def test_loading_a_comparison_shuffles_the_values_twice_and_its_own_rows_never(spark, monthly_dir, tmp_path):
+    assert rows_shuffled(spark, lambda: refresh_comparison(spark, monthly_dir, str(tmp_path))) < 2.6 * len(MONTHS)
