@@ -24,9 +24,10 @@ def count_revision_history(records: DataFrame) -> DataFrame:
 
     A fetch starts a new state if its counts differ from those of the fetch before it.
 
-    All fetches matter here, and one day may have any number of them. So they are worked through in slices.
+    All fetches matter here, and one day may have any number of them. So crowded sites are worked through in slices.
     """
-    return _sliced_history(type_daily(records).select(*DAILY_KEY, *version_order(records), *COUNT_COLUMNS))
+    fetches = type_daily(records).select(*DAILY_KEY, *version_order(records), *COUNT_COLUMNS)
+    return site_by_site(fetches, lambda sites: _states(sites, DAILY_KEY).selectExpr(*_HISTORY), _sliced_history)
 
 
 def drop_redundant_versions(records: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyway.jobs.corrections import correct_database
 from tallyway.jobs.current import DAILY_COUNTS, VersionLog
 from tallyway.jobs.database import store_tables
 from tallyway.jobs.releases import publish_data_release
+from tallyway.jobs.summaries import count_revision_history
 from tallyway.jobs.upserts import refresh_comparison
 from tallyway.network import Network
 from tallyway.operators import versions
@@ -171,3 +172,13 @@ def test_a_correction_shuffles_neither_the_comparison_nor_the_keys_that_it_check
 
 def test_loading_a_comparison_shuffles_the_values_twice_and_its_own_rows_never(spark, monthly_dir, tmp_path):
     assert rows_shuffled(spark, lambda: refresh_comparison(spark, monthly_dir, str(tmp_path))) < 2.6 * len(MONTHS)
+
+
+def test_the_history_shuffles_each_record_once(spark, daily_dir, tmp_path):
+    assert rows_shuffled(spark, lambda: count_revision_history(spark, daily_dir, str(tmp_path))) < 1.2 * len(DAYS)
+
+
+def test_the_history_of_crowded_sites_is_mended_across_slices(sliced, refetched_dir, hostile_dir, tmp_path, crowded):
+    for inputs in (refetched_dir, hostile_dir):
+        history = count_revision_history(sliced, inputs, str(tmp_path))
+        assert_matches_sql(history, sql_definition("count_revision_history"), inputs)
