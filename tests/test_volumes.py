@@ -7,6 +7,7 @@ import pytest
 
 from tallyway.definitions import sql_definition
 from tallyway.jobs.archive import archive_ingested_pages, compact_record_archive
+from tallyway.jobs.control_reports import publish_control_reports
 from tallyway.jobs.corrections import correct_database
 from tallyway.jobs.current import DAILY_COUNTS, VersionLog
 from tallyway.jobs.database import store_tables
@@ -182,3 +183,9 @@ def test_the_history_of_crowded_sites_is_mended_across_slices(sliced, refetched_
     for inputs in (refetched_dir, hostile_dir):
         history = count_revision_history(sliced, inputs, str(tmp_path))
         assert_matches_sql(history, sql_definition("count_revision_history"), inputs)
+
+
+def test_the_control_reports_add_up_stored_days_before_shuffling_them(sliced, daily_dir, tmp_path):
+    database = store_tables(Network(sliced, daily_dir), f"{tmp_path}/database").path
+    shuffled = rows_shuffled(sliced, lambda: publish_control_reports(sliced, database, f"{tmp_path}/reports"))
+    assert shuffled < 0.3 * len(DAYS)
