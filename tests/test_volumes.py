@@ -11,6 +11,7 @@ from tallyway.jobs.control_reports import publish_control_reports
 from tallyway.jobs.corrections import correct_database
 from tallyway.jobs.current import DAILY_COUNTS, VersionLog
 from tallyway.jobs.database import store_tables
+from tallyway.jobs.exports import export_wide_csv
 from tallyway.jobs.releases import publish_data_release
 from tallyway.jobs.summaries import count_revision_history
 from tallyway.jobs.upserts import refresh_comparison
@@ -189,3 +190,9 @@ def test_the_control_reports_add_up_stored_days_before_shuffling_them(sliced, da
     database = store_tables(Network(sliced, daily_dir), f"{tmp_path}/database").path
     shuffled = rows_shuffled(sliced, lambda: publish_control_reports(sliced, database, f"{tmp_path}/reports"))
     assert shuffled < 0.3 * len(DAYS)
+
+
+def test_a_wide_export_may_be_packed(spark, daily_dir, tmp_path):
+    wide = export_wide_csv(spark, daily_dir, str(tmp_path), compression="gzip")
+    assert_matches_sql(wide, sql_definition("daily_wide"), daily_dir)
+    assert {file.suffix for file in (tmp_path / "wide.csv").glob("part-*")} == {".gz"}
