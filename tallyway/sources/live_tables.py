@@ -155,7 +155,7 @@ class LiveTable:
 
         Partitions without a change are not written. A table is derived whole instead if it is new, if a stop
         left it half changed, or if `rules`, a text that stands for all else that its rows depend on, is not
-        what it was the last time. `clustered` tells that `derive` just reads files of the same layout.
+        what it was the last time. `clustered` tells that a new table's rows need no shuffle to be written.
         `with_unchanged` adds all other rows of the table to the result.
         """
         state, key = self._folder.state(), list(self._spec.key)

@@ -89,6 +89,11 @@ def stream_daily_wide(
     table = LiveTable(spark, output_dir, "daily_wide", _DAILY_WIDE, layout)
     joined_weather = LiveTable(spark, output_dir, "weather_table", _WEATHER, Layout("year(date)"))
 
+    def days_in(reach: Reach | None) -> DataFrame:
+        days = counts.current(reach)
+        # The rows of a new table are placed before the weather makes them wide.
+        return days if table.exists() else layout.gathered(days, layout.census(days))
+
     def with_all_sites_of(dates: DataFrame, reach: Reach) -> Reach:
         months = dates.agg(F.collect_set(layout.partitions["period"])).first()[0]
         rained_on = layout.placed(counts.current(Reach(months))).select(*reach.sites.columns)
@@ -105,7 +110,8 @@ def stream_daily_wide(
         known = reach and joined_weather.exists()
         reach = with_all_sites_of(weather.subtract(joined_weather.read()), reach) if known else None
         network = Network(spark, input_dir, settings)
-        table.refresh(lambda part: daily_wide(counts.current(part), weather, network.calendar), reach, network.rules())
+        calendar, rules = network.calendar, network.rules()
+        table.refresh(lambda part: daily_wide(days_in(part), weather, calendar), reach, rules, clustered=True)
         joined_weather.refresh(lambda _: weather)
 
     records = stream_input(spark, input_dir, "daily_records", pace.files_per_batch)

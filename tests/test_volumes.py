@@ -21,6 +21,7 @@ from tallyway.operators.quality import require_key
 from tallyway.plans import growth
 from tallyway.settings import DEFAULTS
 from tallyway.sources.tables import read_input
+from tallyway.streaming.records import stream_daily_wide
 from tests import support
 from tests.support import (
     NOON,
@@ -196,3 +197,11 @@ def test_a_wide_export_may_be_packed(spark, daily_dir, tmp_path):
     wide = export_wide_csv(spark, daily_dir, str(tmp_path), compression="gzip")
     assert_matches_sql(wide, sql_definition("daily_wide"), daily_dir)
     assert {file.suffix for file in (tmp_path / "wide.csv").glob("part-*")} == {".gz"}
+
+
+def test_a_new_wide_table_shuffles_the_days_twice(spark, daily_dir, tmp_path, monkeypatch):
+    # A real stream would run its jobs outside the group whose rows are counted.
+    batch = read_input(spark, daily_dir, "daily_records")
+    monkeypatch.setattr("tallyway.streaming.records.run_stream", lambda _, update, *rest: update(batch, 0))
+    assert rows_shuffled(spark, lambda: stream_daily_wide(spark, daily_dir, str(tmp_path))) < 2.4 * len(DAYS)
+    assert read_plainly(tmp_path / "daily_wide.parquet", "date").num_rows == len(DAYS)
