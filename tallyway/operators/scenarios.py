@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.cleaning import drop_zero_months, monthly_values
 from tallyway.operators.comparison import compare_both_bases, merge_split_sites, monthly_comparison
+from tallyway.operators.placement import by_site, take_census
 from tallyway.operators.repairs import apply_shifts, monthly_counts
 from tallyway.operators.trends import ANNUAL_TREND_KEY, MONTHLY_TREND_KEY, annual_change, monthly_change
+from tallyway.operators.versions import thin_crowded
 from tallyway.settings import Settings
+from tallyway.sources.schemas import NATURAL_KEYS
 
 
 def correction_impact(
@@ -55,8 +58,10 @@ def trend_as_of(
     known = records.selectExpr("*", f"explode(array({dates})) AS as_of").where(
         "fetched_at < cast(as_of AS timestamp_ntz)"
     )
-    counts = monthly_counts(monthly_values(known, by), day_counts, settings.legacy_until, by)
-    return _annual_trend(monthly_comparison(counts, splits, settings.base_year, by), by)
+    census = take_census(known)
+    known = by_site(thin_crowded(known, census, [*NATURAL_KEYS["monthly_records"], *by]), census.n_tasks, by)
+    counts = monthly_counts(monthly_values(known, by), day_counts, settings.legacy_until, by, census.n_tasks)
+    return _annual_trend(monthly_comparison(counts, splits, settings.base_year, by, census.n_tasks), by)
 
 
 def trend_from_daily_counts(

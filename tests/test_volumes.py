@@ -205,3 +205,11 @@ def test_a_new_wide_table_shuffles_the_days_twice(spark, daily_dir, tmp_path, mo
     monkeypatch.setattr("tallyway.streaming.records.run_stream", lambda _, update, *rest: update(batch, 0))
     assert rows_shuffled(spark, lambda: stream_daily_wide(spark, daily_dir, str(tmp_path))) < 2.4 * len(DAYS)
     assert read_plainly(tmp_path / "daily_wide.parquet", "date").num_rows == len(DAYS)
+
+
+def test_the_tasks_of_past_trends_do_not_grow_with_the_input(spark, monthly_dir, task_rows):
+    assert rows_per_task(spark, lambda: growth.trend_as_of(spark, monthly_dir).collect()) <= task_rows
+
+
+def test_crowded_sites_keep_the_version_of_each_cutoff(spark, hostile_dir, crowded):
+    assert_matches_sql(growth.trend_as_of(spark, hostile_dir), sql_definition("trend_as_of"), hostile_dir)
