@@ -65,16 +65,21 @@ def trend_as_of(
 
 
 def trend_from_daily_counts(
-    counted: DataFrame, published: DataFrame, day_counts: DataFrame, splits: DataFrame, settings: Settings
+    counted: DataFrame,
+    published: DataFrame,
+    day_counts: DataFrame,
+    splits: DataFrame,
+    settings: Settings,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """The monthly trend from the `monthly_adt` of the daily counts, beside that from published values."""
-    by = ["counted"]
+    by, for_both = ["counted"], n_tasks and 2 * n_tasks
     values = drop_zero_months(counted).withColumn("counted", F.lit(True))
     values = values.unionByName(published.withColumn("counted", F.lit(False)))
-    counts = monthly_counts(values, day_counts, settings.legacy_until, by)
+    counts = monthly_counts(values, day_counts, settings.legacy_until, by, for_both)
     published_change = F.expr("max(if(counted, NULL, change_pct))").over(Window.partitionBy(*MONTHLY_TREND_KEY))
     return (
-        monthly_comparison(counts, splits, settings.base_year, by)
+        monthly_comparison(counts, splits, settings.base_year, by, for_both)
         .groupBy(*by, *MONTHLY_TREND_KEY)
         .agg(F.count("*").alias("n_sites"), *monthly_change())
         .withColumn("published_change_pct", published_change)

@@ -120,9 +120,10 @@ def trend_as_of(
 
 def trend_from_daily_counts(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The monthly growth recomputed from the daily counts, beside that from the published values."""
-    network = Network(spark, input_dir, settings)
+    network = Network(spark, input_dir, settings).by_site()
     counted, splits = reports.monthly_adt(network.daily_counts, network.calendar), network.input("site_splits")
-    return scenarios.trend_from_daily_counts(counted, network.monthly_values, network.day_counts, splits, settings)
+    published, n_tasks = network.monthly_values, network.tasks("monthly_records")
+    return scenarios.trend_from_daily_counts(counted, published, network.day_counts, splits, settings, n_tasks)
 
 
 def explain_volume_change(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -213,3 +213,7 @@ def test_the_tasks_of_past_trends_do_not_grow_with_the_input(spark, monthly_dir,
 
 def test_crowded_sites_keep_the_version_of_each_cutoff(spark, hostile_dir, crowded):
     assert_matches_sql(growth.trend_as_of(spark, hostile_dir), sql_definition("trend_as_of"), hostile_dir)
+
+
+def test_the_tasks_of_the_recomputed_trend_do_not_grow_with_the_input(spark, daily_dir, task_rows):
+    assert rows_per_task(spark, lambda: growth.trend_from_daily_counts(spark, daily_dir).collect()) <= 4 * task_rows
