@@ -10,7 +10,7 @@ from tallyway.jobs.archive import archive_ingested_pages, compact_record_archive
 from tallyway.jobs.control_reports import publish_control_reports
 from tallyway.jobs.corrections import correct_database
 from tallyway.jobs.current import DAILY_COUNTS, VersionLog
-from tallyway.jobs.database import store_tables
+from tallyway.jobs.database import build_traffic_database, store_tables
 from tallyway.jobs.exports import export_wide_csv
 from tallyway.jobs.releases import publish_data_release
 from tallyway.jobs.summaries import count_revision_history
@@ -217,3 +217,8 @@ def test_crowded_sites_keep_the_version_of_each_cutoff(spark, hostile_dir, crowd
 
 def test_the_tasks_of_the_recomputed_trend_do_not_grow_with_the_input(spark, daily_dir, task_rows):
     assert rows_per_task(spark, lambda: growth.trend_from_daily_counts(spark, daily_dir).collect()) <= 4 * task_rows
+
+
+def test_a_build_shuffles_only_the_records_and_the_monthly_counts(spark, daily_dir, monthly_dir, tmp_path):
+    assert rows_shuffled(spark, lambda: build_traffic_database(spark, daily_dir, str(tmp_path))) < 1.3 * len(DAYS)
+    assert rows_shuffled(spark, lambda: build_traffic_database(spark, monthly_dir, str(tmp_path))) < 3 * len(MONTHS)
