@@ -138,6 +138,9 @@ class VersionLog:
             return versions
         if site_tasks:
             versions = by_site(versions, site_tasks)
+        else:
+            # The log holds few versions of a key, so sorting whole input splits to drop some early would not pay.
+            versions = versions.repartition(self.tasks(reach), *key)
         return newest(versions, key, _VERSION_ORDER)
 
     def _read(self, reach: Reach | None) -> DataFrame:

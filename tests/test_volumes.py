@@ -9,7 +9,7 @@ from tallyway.definitions import sql_definition
 from tallyway.jobs.archive import archive_ingested_pages, compact_record_archive
 from tallyway.jobs.control_reports import publish_control_reports
 from tallyway.jobs.corrections import correct_database
-from tallyway.jobs.current import DAILY_COUNTS, VersionLog
+from tallyway.jobs.current import DAILY_COUNTS, MONTHLY_VALUES, VersionLog
 from tallyway.jobs.database import build_traffic_database, store_tables
 from tallyway.jobs.exports import export_wide_csv
 from tallyway.jobs.releases import publish_data_release
@@ -222,3 +222,11 @@ def test_the_tasks_of_the_recomputed_trend_do_not_grow_with_the_input(spark, dai
 def test_a_build_shuffles_only_the_records_and_the_monthly_counts(spark, daily_dir, monthly_dir, tmp_path):
     assert rows_shuffled(spark, lambda: build_traffic_database(spark, daily_dir, str(tmp_path))) < 1.3 * len(DAYS)
     assert rows_shuffled(spark, lambda: build_traffic_database(spark, monthly_dir, str(tmp_path))) < 3 * len(MONTHS)
+
+
+def test_the_tasks_that_read_a_log_do_not_grow_with_it(spark, monthly_dir, tmp_path, task_rows):
+    def read():
+        assert VersionLog(spark, str(tmp_path), MONTHLY_VALUES).current().count() == len(MONTHS)
+
+    VersionLog(spark, str(tmp_path), MONTHLY_VALUES).merge(read_input(spark, monthly_dir, "monthly_records"))
+    assert rows_per_task(spark, read) <= task_rows
