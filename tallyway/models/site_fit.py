@@ -5,6 +5,8 @@ A site has at most one row per calendar day, so the arrays here are small howeve
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,8 @@ _SEGMENT_SIGMAS = 3.5
 _PENALTY = 0.1
 _CLIP_SIGMAS = 2.5
 _MIN_NOISE = 0.01
+# The search comes back to the same changes again and again, so this many of its fits are remembered.
+_REMEMBERED_FITS = 64
 
 
 class Change(NamedTuple):
@@ -49,7 +53,7 @@ def fit_site(day: np.ndarray, features: np.ndarray, observed: np.ndarray, with_c
     known_days = day[known]
     usual = np.column_stack([np.ones(len(day)), features - features[known].mean(axis=0)])
 
-    def design_with(changes: list[Change]) -> np.ndarray:
+    def design_with(changes: Sequence[Change]) -> np.ndarray:
         # A ramp is not carried on beyond the last observed day.
         shapes = (
             np.interp(day, [start, known_days[-1]], [0, 1]) if gradual else day >= start
@@ -57,18 +61,19 @@ def fit_site(day: np.ndarray, features: np.ndarray, observed: np.ndarray, with_c
         )
         return np.column_stack([usual, *shapes])
 
-    def solve(changes: list[Change]) -> tuple[np.ndarray, np.ndarray, float]:
+    @lru_cache(_REMEMBERED_FITS)
+    def solve(*changes: Change) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
         design = design_with(changes)[known]
-        slopes, _, noise = _huber_ridge(design, observed[known])
-        return slopes, observed[known] - design @ slopes, noise
+        slopes, clipped, noise = _huber_ridge(design, observed[known])
+        return slopes, observed[known] - design @ slopes, clipped, noise
 
-    def best_addition(changes: list[Change]) -> Change:
-        design = design_with(changes)[known]
-        return _best_addition(known_days, design, _huber_ridge(design, observed[known])[1])
+    @lru_cache(_REMEMBERED_FITS)
+    def best_addition(*changes: Change) -> Change:
+        return _best_addition(known_days, design_with(changes)[known], solve(*changes)[2])
 
     def without_small(changes: list[Change]) -> list[Change]:
         while changes:
-            sizes = abs(solve(changes)[0][-len(changes) :]) / [MIN_RAMP if c.gradual else MIN_STEP for c in changes]
+            sizes = abs(solve(*changes)[0][-len(changes) :]) / [MIN_RAMP if c.gradual else MIN_STEP for c in changes]
             if sizes.min() >= 1:
                 break
             changes = changes[: sizes.argmin()] + changes[sizes.argmin() + 1 :]
@@ -78,19 +83,19 @@ def fit_site(day: np.ndarray, features: np.ndarray, observed: np.ndarray, with_c
         """Place each large change anew given the others; give their penalised cost, and them."""
         changes = without_small(changes)
         for _ in range(2 * len(changes)):
-            changes = [*changes[1:], best_addition(changes[1:])]
+            changes = [*changes[1:], best_addition(*changes[1:])]
         changes = without_small(changes)
-        misfit = np.abs(solve(changes)[1]).clip(max=1).mean() + _MIN_NOISE
+        misfit = np.abs(solve(*changes)[1]).clip(max=1).mean() + _MIN_NOISE
         return 2 * len(known_days) * np.log(misfit) + MIN_CHANGE_SIGMAS**2 * len(changes), changes
 
     cost, changes = settled([])
     while with_changes and len(known_days) > 2 * MIN_CHANGE_DAYS:
-        steps = [Change(known_days[row], gradual=False) for row in _segment(solve(changes)[1])]
-        trial_cost, trial = min(settled(changes + added) for added in (steps, [best_addition(changes)]) if added)
+        steps = [Change(known_days[row], gradual=False) for row in _segment(solve(*changes)[1])]
+        trial_cost, trial = min(settled(changes + added) for added in (steps, [best_addition(*changes)]) if added)
         if trial_cost > cost - 1:
             break
         cost, changes = trial_cost, trial
-    slopes, _, noise = solve(changes)
+    slopes, _, _, noise = solve(*changes)
     effects = design_with(changes) * slopes
     return SiteFit(effects.sum(axis=1), effects[:, usual.shape[1] :].sum(axis=1), sorted(changes), noise)
 
@@ -118,12 +123,13 @@ def _segment(residuals: np.ndarray) -> list[int]:
     shortest = MIN_CHANGE_DAYS // _BLOCK_ROWS
     noise = 1.4826 * np.median(np.abs(np.diff(levels))) / np.sqrt(2)
     penalty = max((_SEGMENT_SIGMAS * noise) ** 2, MIN_STEP**2 * shortest / 2)
-    sums = np.append(0, levels.cumsum())
+    sums, lengths = np.append(0, levels.cumsum()), np.arange(len(levels) + 1.0)
     cost, last_start = np.append(0, np.full(len(levels), np.inf)), np.zeros(len(sums), int)
     for end in range(shortest, len(sums)):
-        starts = np.arange(end - shortest + 1)
-        costs = cost[starts] + penalty - (sums[end] - sums[starts]) ** 2 / (end - starts)
-        cost[end], last_start[end] = costs.min(), costs.argmin()
+        starts = slice(end - shortest + 1)
+        costs = cost[starts] + penalty - (sums[end] - sums[starts]) ** 2 / lengths[end : shortest - 1 : -1]
+        last_start[end] = costs.argmin()
+        cost[end] = costs[last_start[end]]
     cuts = [last_start[-1]]
     while cuts[-1]:
         cuts.append(last_start[cuts[-1]])

@@ -105,9 +105,9 @@ def forecast_monthly_adt(
 
 def diagnose_counter_faults(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The episodes, of any year, in which a counter was stuck, half dead, spiking or drifting, and real shifts."""
-    network = Network(spark, input_dir, settings)
-    daily = checkpoint(network.daily_counts)
-    return faults.diagnose_counter_faults(daily, network.weather, network.calendar_of(years_of(daily)))
+    network = Network(spark, input_dir, settings).by_site()
+    daily, n_tasks = checkpoint(network.daily_counts), network.tasks("daily_records")
+    return faults.diagnose_counter_faults(daily, network.weather, network.calendar_of(years_of(daily)), n_tasks)
 
 
 def propose_site_splits(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,6 +3,7 @@
 import gzip
 from itertools import product
 
+import numpy as np
 import pytest
 
 from tallyway.definitions import sql_definition
@@ -15,6 +16,7 @@ from tallyway.jobs.exports import export_wide_csv
 from tallyway.jobs.releases import publish_data_release
 from tallyway.jobs.summaries import count_revision_history
 from tallyway.jobs.upserts import refresh_comparison
+from tallyway.models import site_fit
 from tallyway.network import Network
 from tallyway.operators import versions
 from tallyway.operators.quality import require_key
@@ -230,3 +232,11 @@ def test_the_tasks_that_read_a_log_do_not_grow_with_it(spark, monthly_dir, tmp_p
 
     VersionLog(spark, str(tmp_path), MONTHLY_VALUES).merge(read_input(spark, monthly_dir, "monthly_records"))
     assert rows_per_task(spark, read) <= task_rows
+
+
+def test_a_site_is_never_fitted_twice_with_the_same_changes(monkeypatch):
+    designs, fit = [], site_fit._huber_ridge
+    monkeypatch.setattr(site_fit, "_huber_ridge", lambda design, y: designs.append(design.tobytes()) or fit(design, y))
+    random, day = np.random.default_rng(0), np.arange(600)
+    fitted = site_fit.fit_site(day, random.normal(size=(600, 2)), 5 + (day >= 300) + random.normal(0, 0.05, 600))
+    assert fitted.changes == [(300, False)] and len(designs) == len(set(designs))
