@@ -21,6 +21,7 @@ from tallyway.network import Network
 from tallyway.operators import versions
 from tallyway.operators.quality import require_key
 from tallyway.plans import growth
+from tallyway.plans.daily import rolling_traffic
 from tallyway.settings import DEFAULTS
 from tallyway.sources.tables import read_input
 from tallyway.streaming.records import stream_daily_wide
@@ -240,3 +241,7 @@ def test_a_site_is_never_fitted_twice_with_the_same_changes(monkeypatch):
     random, day = np.random.default_rng(0), np.arange(600)
     fitted = site_fit.fit_site(day, random.normal(size=(600, 2)), 5 + (day >= 300) + random.normal(0, 0.05, 600))
     assert fitted.changes == [(300, False)] and len(designs) == len(set(designs))
+
+
+def test_the_tasks_of_rolling_traffic_do_not_grow_with_the_input(spark, daily_dir, task_rows):
+    assert rows_per_task(spark, lambda: rolling_traffic(spark, daily_dir).toArrow()) <= task_rows
