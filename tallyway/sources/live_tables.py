@@ -28,6 +28,8 @@ _RULES_FILE = "_RULES"
 _IS_REACHED = "site_id = reached_site AND array_contains(reached_periods, period)"
 # A partition is cut by site into lanes of about this many rows, so that no task has to sort a large one whole.
 _ROWS_PER_LANE = 100_000
+# A task that copies files sorts all their rows. Spark gives it a limited number of files, so this bounds the sort.
+_MAX_ROWS_PER_FILE = 125_000
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,8 @@ class Layout:
         names = list(self.partitions)
         order = [*names, "site_id"] if "site_id" in rows.columns else names
         arranged = self.placed(rows) if clustered else self.placed(rows).hint("rebalance", *names)
-        return arranged.sortWithinPartitions(*order).write.partitionBy(*names).option("compression", COMPRESSION)
+        writer = arranged.sortWithinPartitions(*order).write.partitionBy(*names)
+        return writer.options(compression=COMPRESSION, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
 
 
 class LiveTable:

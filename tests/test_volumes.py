@@ -4,6 +4,7 @@ import gzip
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tallyway.definitions import sql_definition
@@ -24,7 +25,7 @@ from tallyway.plans import growth
 from tallyway.plans.daily import rolling_traffic
 from tallyway.settings import DEFAULTS
 from tallyway.sources.tables import read_input
-from tallyway.streaming.records import stream_daily_wide
+from tallyway.streaming.records import stream_daily_counts, stream_daily_wide
 from tests import support
 from tests.support import (
     NOON,
@@ -32,6 +33,7 @@ from tests.support import (
     assert_same_rows,
     chart_body,
     daily_record,
+    data_files,
     days_from,
     monthly_record,
     read_plainly,
@@ -245,3 +247,9 @@ def test_a_site_is_never_fitted_twice_with_the_same_changes(monkeypatch):
 
 def test_the_tasks_of_rolling_traffic_do_not_grow_with_the_input(spark, daily_dir, task_rows):
     assert rows_per_task(spark, lambda: rolling_traffic(spark, daily_dir).toArrow()) <= task_rows
+
+
+def test_a_stream_cuts_large_months_into_files_of_a_bounded_size(spark, daily_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyway.sources.live_tables._MAX_ROWS_PER_FILE", 500)
+    assert stream_daily_counts(spark, daily_dir, str(tmp_path)).count() == len(DAYS)
+    assert max(pq.read_metadata(file).num_rows for file in data_files(tmp_path)) == 500
