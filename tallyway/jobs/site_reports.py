@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyway.network import Network
 from tallyway.operators import quality, reports, series, trends
+from tallyway.operators.placement import by_site
 from tallyway.session import checkpoint, run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
 from tallyway.sources.folders import Folder, literal_pattern
@@ -26,15 +27,16 @@ def publish_site_reports(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish each site's register entry, yearly levels, growth, outages and peak days; return a summary of each."""
-    output_dir, network = output_dir or scratch_dir(spark, "site-reports"), Network(spark, input_dir, settings)
+    output_dir = output_dir or scratch_dir(spark, "site-reports")
+    network = Network(spark, input_dir, settings).by_site()
     daily, values = run_together(
-        spark, lambda: checkpoint(network.daily_counts), lambda: checkpoint(network.monthly_values)
+        spark, lambda: checkpoint(network.daily_counts.drop("dir1", "dir2")), lambda: checkpoint(network.monthly_values)
     )
     counts = network.counts_from(values)
     lists = {
         "levels": (trends.annual_level(counts, network.day_counts), ["year", "day_type"]),
         "growth": (reports.site_growth(counts, reports.GROWTH_SINCE), ["date"]),
-        "outages": (quality.counter_outages(daily), ["first_date"]),
+        "outages": (quality.counter_outages(by_site(daily, network.tasks("daily_records"))), ["first_date"]),
         "peaks": (series.peak_days(daily, network.weather, network.calendar, 10), ["year", "rank"]),
     }
     documents = quality.site_register(network.input("sites"), daily, values)

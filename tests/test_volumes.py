@@ -15,6 +15,7 @@ from tallyway.jobs.current import DAILY_COUNTS, MONTHLY_VALUES, VersionLog
 from tallyway.jobs.database import build_traffic_database, store_tables
 from tallyway.jobs.exports import export_wide_csv
 from tallyway.jobs.releases import publish_data_release
+from tallyway.jobs.site_reports import publish_site_reports
 from tallyway.jobs.summaries import count_revision_history
 from tallyway.jobs.upserts import refresh_comparison
 from tallyway.models import site_fit
@@ -253,3 +254,7 @@ def test_a_stream_cuts_large_months_into_files_of_a_bounded_size(spark, daily_di
     monkeypatch.setattr("tallyway.sources.live_tables._MAX_ROWS_PER_FILE", 500)
     assert stream_daily_counts(spark, daily_dir, str(tmp_path)).count() == len(DAYS)
     assert max(pq.read_metadata(file).num_rows for file in data_files(tmp_path)) == 500
+
+
+def test_site_reports_choose_their_peaks_before_shuffling_them(sliced, daily_dir, tmp_path):
+    assert rows_shuffled(sliced, lambda: publish_site_reports(sliced, daily_dir, str(tmp_path))) < 2.2 * len(DAYS)
