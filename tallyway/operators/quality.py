@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.functions.dates import month_number, real_date
+from tallyway.operators.placement import site_by_site
 
 
 def key_violations(table: DataFrame, key: Sequence[str], row_id: str | None = None) -> DataFrame:
@@ -39,8 +40,13 @@ def require_key(table: DataFrame, key: Sequence[str], table_name: str) -> None:
 def record_quality_audit(records: DataFrame) -> DataFrame:
     """Sort every daily record of each site into one class, and count the doubtful ones that are kept.
 
-    Copies, then versions, then days are folded in turn, each with partial aggregation.
+    The records are shuffled once, by site. Only those of crowded sites take a shuffle for each fold.
     """
+    return site_by_site(records, _audit, _audit)
+
+
+def _audit(records: DataFrame) -> DataFrame:
+    """Fold copies, then versions, then days, each with partial aggregation."""
     versions = records.groupBy(
         "site_id",
         real_date().alias("date"),

@@ -24,6 +24,7 @@ from tallyway.operators import versions
 from tallyway.operators.quality import require_key
 from tallyway.plans import growth
 from tallyway.plans.daily import rolling_traffic
+from tallyway.plans.quality import record_quality_audit
 from tallyway.settings import DEFAULTS
 from tallyway.sources.tables import read_input
 from tallyway.streaming.records import stream_daily_counts, stream_daily_wide
@@ -258,3 +259,11 @@ def test_a_stream_cuts_large_months_into_files_of_a_bounded_size(spark, daily_di
 
 def test_site_reports_choose_their_peaks_before_shuffling_them(sliced, daily_dir, tmp_path):
     assert rows_shuffled(sliced, lambda: publish_site_reports(sliced, daily_dir, str(tmp_path))) < 2.2 * len(DAYS)
+
+
+def test_the_audit_shuffles_each_record_once(spark, daily_dir):
+    assert rows_shuffled(spark, lambda: record_quality_audit(spark, daily_dir).collect()) < 1.2 * len(DAYS)
+
+
+def test_crowded_sites_are_audited_like_all_others(spark, hostile_dir, crowded):
+    assert_matches_sql(record_quality_audit(spark, hostile_dir), sql_definition("record_quality_audit"), hostile_dir)
