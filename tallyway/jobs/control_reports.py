@@ -11,7 +11,7 @@ from tallyway.network import Network
 from tallyway.operators import reports
 from tallyway.session import run_together, scratch_dir
 from tallyway.settings import DEFAULTS, Settings
-from tallyway.sources.tables import table_path, write_table
+from tallyway.sources.tables import COMPRESSION, table_path, write_table
 
 
 def publish_control_reports(
@@ -28,18 +28,18 @@ def publish_control_reports(
     """
     output_dir = output_dir or scratch_dir(spark, "reports")
     stored = TrafficDatabase(spark, database_dir).objects
+    daily, calendar, counts = stored["daily_counts"], stored["calendar_table"], stored["monthly_counts"]
     results = {
-        "reconcile_monthly": reports.reconcile_monthly(
-            stored["daily_counts"], stored["calendar_table"], stored["monthly_counts"]
-        ),
-        "site_growth": reports.site_growth(stored["monthly_counts"], growth_since),
+        "reconcile_monthly": reports.reconcile_monthly(daily, calendar, reports.reconcilable(counts, daily, calendar)),
+        # Ranges of whole sites serve both the comparison and the report's order, so one shuffle is enough.
+        "site_growth": reports.site_growth(counts.repartitionByRange("site_id"), growth_since),
         "month_snapshot": reports.month_snapshot(stored["monthly_comparison"], stored["sites"], year, month),
         "quarterly_growth": reports.quarterly_growth(stored["quarterly_comparison"]),
         "annual_growth": reports.annual_growth(stored["annual_comparison"]),
     }
 
     def publish(name: str) -> DataFrame:
-        written = write_table(results[name], table_path(output_dir, name))
+        written = write_table(results[name], table_path(output_dir, name), compression=COMPRESSION)
         return written.selectExpr(f"'{name}' AS report", "count(*) AS n_rows")
 
     return reduce(DataFrame.union, run_together(spark, *(partial(publish, name) for name in results)))

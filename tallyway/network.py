@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,11 @@ from tallyway.sources.folders import Folder
 from tallyway.sources.schemas import NATURAL_KEYS, SCHEMAS
 from tallyway.sources.tables import read_input
 
+# The bits in which the records of one page tend to differ. They affect the size of a shuffle, never its rows.
+_CHANGING_BITS = {
+    "daily_records": {"record_id": 8, "day": 5, "dir1": 14, "dir2": 14, "total": 15},
+}
+
 
 class Network:
     """A counting network's input tables and the tables derived from them, all as lazy DataFrames.
@@ -148,7 +153,9 @@ class Network:
         if not self._is_by_site:
             return self.input(name)
         census = self._census(name)
-        return placement.by_site(versions.thin_crowded(self.input(name), census, NATURAL_KEYS[name]), census.n_tasks)
+        records = versions.thin_crowded(self.input(name), census, NATURAL_KEYS[name])
+        deal = partial(placement.by_site, n_tasks=census.n_tasks)
+        return placement.shuffle_packed(records, _CHANGING_BITS.get(name, {}), deal)
 
     def _holidays_of(self, years: Sequence[int]) -> DataFrame:
         return self._stored_or("holiday_table", lambda: calendars.holiday_table(self.input("holiday_rules"), years))

@@ -7,7 +7,7 @@ group or join within the site. The number of tasks follows the number of rows, n
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,27 @@ def by_site(rows: DataFrame, n_tasks: int | None = None, by: Sequence[str] = ())
     return rows.repartition(n_tasks, "site_id", *by) if n_tasks else rows.repartition("site_id", *by)
 
 
+def shuffle_packed(rows: DataFrame, low_bits: Mapping[str, int], shuffle: Step) -> DataFrame:
+    """The rows of `shuffle(rows)`, with the `low_bits` of some integer columns sent in one shared word.
+
+    A compressed shuffle pays several bytes for each place in which a row differs from the one before. Packed,
+    similar rows differ in just one place. Higher bits and nulls stay in their columns, so every value survives.
+    Columns of other types travel as they are. `shuffle` must not look at the packed columns.
+    """
+    if sum(low_bits.values()) > 64 or not all(0 < bits < 32 for bits in low_bits.values()):
+        raise ValueError(f"a word takes 1 to 31 bits of a column and 64 in all, not {dict(low_bits)}")
+    word, offset, packed, unpacked = "0L", 0, {}, {}
+    for name, kind in rows.dtypes:
+        if name in low_bits and kind in ("int", "bigint"):
+            bits = low_bits[name]
+            mask = f"{2**bits - 1}L"
+            word += f" | shiftleft(coalesce({name}, 0) & {mask}, {offset})"
+            packed[name] = F.shiftright(name, bits)
+            unpacked[name] = F.expr(f"shiftleft({name}, {bits}) | {kind}(shiftright(_low_bits, {offset}) & {mask})")
+            offset += bits
+    return shuffle(rows.withColumns({**packed, "_low_bits": F.expr(word)})).withColumns(unpacked).drop("_low_bits")
+
+
 def site_by_site(rows: DataFrame, of_whole_sites: Step, of_crowded_sites: Step) -> DataFrame:
     """Apply the first step to rows that are partitioned by site, and the second to those of crowded sites."""
     census = take_census(rows)

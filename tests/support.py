@@ -163,6 +163,11 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
 
 
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, action))
+
+
 def rows_per_task(spark: SparkSession, action: Callable[[], object]) -> float:
     """How many shuffled rows a task reads on average, in the stage of an action in which they are most."""
     return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in _stages(spark, action))

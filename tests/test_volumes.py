@@ -1,6 +1,7 @@
 """How much the jobs shuffle and write, and how much of it a single task gets."""
 
 import gzip
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from tallyway.definitions import sql_definition
 from tallyway.jobs.archive import archive_ingested_pages, compact_record_archive
-from tallyway.jobs.control_reports import publish_control_reports
+from tallyway.jobs.control_reports import build_and_report, publish_control_reports
 from tallyway.jobs.corrections import correct_database
 from tallyway.jobs.current import DAILY_COUNTS, MONTHLY_VALUES, VersionLog
 from tallyway.jobs.database import build_traffic_database, store_tables
@@ -20,7 +21,7 @@ from tallyway.jobs.summaries import count_revision_history
 from tallyway.jobs.upserts import refresh_comparison
 from tallyway.models import site_fit
 from tallyway.network import Network
-from tallyway.operators import versions
+from tallyway.operators import placement, versions
 from tallyway.operators.quality import require_key
 from tallyway.plans import growth
 from tallyway.plans.daily import rolling_traffic
@@ -33,6 +34,7 @@ from tests.support import (
     NOON,
     assert_matches_sql,
     assert_same_rows,
+    bytes_shuffled,
     chart_body,
     daily_record,
     data_files,
@@ -200,6 +202,39 @@ def test_the_control_reports_add_up_stored_days_before_shuffling_them(sliced, da
     assert shuffled < 0.3 * len(DAYS)
 
 
+def test_the_control_reports_do_not_shuffle_months_without_daily_counts(spark, monthly_dir, tmp_path):
+    database = store_tables(Network(spark, monthly_dir), f"{tmp_path}/database").path
+    large = spark.newSession()
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    shuffled = rows_shuffled(large, lambda: publish_control_reports(large, database, f"{tmp_path}/reports"))
+    assert shuffled < 1.2 * len(MONTHS)
+
+
+@pytest.fixture(scope="module")
+def noisy_daily_dir(tmp_path_factory) -> str:
+    """A record for each of `DAYS`, with three unrelated random counts."""
+    counts = np.random.default_rng(0).integers(1, 5000, (len(DAYS), 3)).tolist()
+    records = [daily_record(n, *key, counts[n][0], counts[n][1:]) for n, key in enumerate(DAYS)]
+    return write_inputs(tmp_path_factory.mktemp("noisy_daily"), daily_records=records)
+
+
+def test_building_and_reporting_shuffles_few_bytes_for_a_day(spark, noisy_daily_dir, tmp_path):
+    assert bytes_shuffled(spark, lambda: build_and_report(spark, noisy_daily_dir, str(tmp_path))) < 22 * len(DAYS)
+
+
+def test_every_value_survives_a_packed_shuffle(spark):
+    ints, longs = [None, 0, -1, 31, 32, -(2**31), 2**31 - 1], [None, 0, -1, 2**28 - 1, 2**31, -(2**63), 2**63 - 1]
+    values = list(product("a", ints, longs, longs, [0.5]))
+    rows = spark.createDataFrame(values, "site_id string, day int, dir1 bigint, dir2 bigint, total double")
+    shuffled = placement.shuffle_packed(rows, {"day": 5, "dir1": 28, "dir2": 31}, placement.by_site)
+    assert shuffled.schema == rows.schema
+    assert Counter(map(tuple, shuffled.collect())) == Counter(values)
+    assert {row.total for row in placement.shuffle_packed(rows, {"total": 8}, placement.by_site).collect()} == {0.5}
+    with pytest.raises(ValueError, match="64 in all"):
+        placement.shuffle_packed(rows, {"day": 6, "dir1": 28, "dir2": 31}, placement.by_site)
+
+
 def test_a_wide_export_may_be_packed(spark, daily_dir, tmp_path):
     wide = export_wide_csv(spark, daily_dir, str(tmp_path), compression="gzip")
     assert_matches_sql(wide, sql_definition("daily_wide"), daily_dir)
