@@ -235,6 +235,19 @@ def test_every_value_survives_a_packed_shuffle(spark):
         placement.shuffle_packed(rows, {"day": 6, "dir1": 28, "dir2": 31}, placement.by_site)
 
 
+def test_a_wide_export_shuffles_few_bytes_for_a_day(spark, noisy_daily_dir, tmp_path):
+    def export():
+        wide = export_wide_csv(spark, noisy_daily_dir, str(tmp_path))
+        assert_matches_sql(wide, sql_definition("daily_wide"), noisy_daily_dir)
+
+    assert bytes_shuffled(spark, export) < 18 * len(DAYS)
+    assert [file.suffix for file in (tmp_path / "wide.csv").glob("part-*")] == [".csv"]
+
+
+def test_the_tasks_of_a_wide_export_do_not_grow_with_the_input(spark, daily_dir, tmp_path, task_rows):
+    assert rows_per_task(spark, lambda: export_wide_csv(spark, daily_dir, str(tmp_path))) <= task_rows
+
+
 def test_a_wide_export_may_be_packed(spark, daily_dir, tmp_path):
     wide = export_wide_csv(spark, daily_dir, str(tmp_path), compression="gzip")
     assert_matches_sql(wide, sql_definition("daily_wide"), daily_dir)
