@@ -65,7 +65,7 @@ def correct_database(
 
     tables = {"displaced_values": repairs.displaced_values(listed_wrongly, shifts)}
     if not changed.isEmpty():
-        counts = cleaning.months_by_site(counts, n_tasks)
+        counts = cleaning.stored_months_by_site(counts, n_tasks)
         tables["monthly_counts"] = seasonal_index(counts, stored.day_counts)
         tables["monthly_comparison"] = stored.comparison_from(counts, n_tasks)
     with replacing_tables(folder) as draft_dir:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.network import Network
 from tallyway.operators import calendars, trends
-from tallyway.operators.cleaning import months_by_site
+from tallyway.operators.cleaning import stored_months_by_site
 from tallyway.operators.indices import seasonal_index
 from tallyway.operators.quality import require_key
 from tallyway.session import run_together, scratch_dir
@@ -108,7 +108,8 @@ def store_tables(network: Network, path: str) -> TrafficDatabase:
 
     def store_monthly_tables() -> None:
         counts = store("monthly_counts", seasonal_index(network.monthly_counts, network.day_counts))
-        store("monthly_comparison", network.comparison_from(months_by_site(counts, network.tasks("monthly_records"))))
+        counts = stored_months_by_site(counts, network.tasks("monthly_records"))
+        store("monthly_comparison", network.comparison_from(counts))
 
     def check_key(name: str) -> None:
         require_key(read_database_table(spark, path, name), DATABASE_TABLES[name].key, name)

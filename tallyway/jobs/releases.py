@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tallyway.jobs.current import MONTH_OF_DATE, MONTHLY_VALUES
 from tallyway.jobs.ingest import parse_distinct_pages, rejects_path, store_pages
 from tallyway.network import Network
-from tallyway.operators.cleaning import monthly_values, months_by_site
+from tallyway.operators.cleaning import monthly_values, stored_months_by_site
 from tallyway.operators.pages import PAGE_KINDS, PageKind
 from tallyway.operators.quality import require_key
 from tallyway.operators.repairs import displaced_values
@@ -119,7 +119,7 @@ def _publish(network: Network, folder: Folder) -> None:
 
         def store_monthly_tables() -> None:
             counts = store("monthly_counts", network.monthly_counts)
-            counts = months_by_site(counts, network.tasks("monthly_records"))
+            counts = stored_months_by_site(counts, network.tasks("monthly_records"))
             store("monthly_comparison", network.comparison_from(counts))
 
         run_together(

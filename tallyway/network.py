@@ -17,6 +17,7 @@ from tallyway.sources.tables import read_input
 # The bits in which the records of one page tend to differ. They affect the size of a shuffle, never its rows.
 _CHANGING_BITS = {
     "daily_records": {"record_id": 8, "day": 5, "dir1": 14, "dir2": 14, "total": 15},
+    "monthly_records": {"record_id": 8, "year": 5, "month": 4},
 }
 
 
@@ -158,7 +159,7 @@ class Network:
         census = self._census(name)
         records = versions.thin_crowded(self.input(name), census, NATURAL_KEYS[name])
         deal = partial(placement.by_site, n_tasks=census.n_tasks)
-        return placement.shuffle_packed(records, _CHANGING_BITS.get(name, {}), deal)
+        return placement.shuffle_packed(records, _CHANGING_BITS[name], deal)
 
     def _holidays_of(self, years: Sequence[int]) -> DataFrame:
         return self._stored_or("holiday_table", lambda: calendars.holiday_table(self.input("holiday_rules"), years))

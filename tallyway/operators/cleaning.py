@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyway.functions.dates import is_real_month, real_date
 from tallyway.functions.day_types import CALENDAR_TYPES, day_type_of_code
-from tallyway.operators.placement import by_site
+from tallyway.operators.placement import by_site, shuffle_packed
 from tallyway.operators.versions import newest
 from tallyway.sources.schemas import COUNT_COLUMNS, WEATHER_COLUMNS
 
@@ -87,6 +87,11 @@ def months_by_site(months: DataFrame, n_tasks: int | None = None, by: Sequence[s
     return by_site(months.where("site_id IS NOT NULL AND year IS NOT NULL"), n_tasks, by)
 
 
+def stored_months_by_site(months: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """`months_by_site` with a smaller shuffle, for a table that is read whole: no filter by month reaches its scan."""
+    return shuffle_packed(months, {"month": 4, "adt": 20}, lambda packed: months_by_site(packed, n_tasks))
+
+
 def monthly_values(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One published value per site, month and day type: `year, month, site_id, day_type, adt`.
 

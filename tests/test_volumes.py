@@ -279,6 +279,15 @@ def test_a_build_shuffles_only_the_records_and_the_monthly_counts(spark, daily_d
     assert rows_shuffled(spark, lambda: build_traffic_database(spark, monthly_dir, str(tmp_path))) < 3 * len(MONTHS)
 
 
+def test_a_build_shuffles_few_bytes_for_a_monthly_value(spark, tmp_path):
+    values = np.random.default_rng(0).integers(1, 5000, len(MONTHS)).tolist()
+    records = [monthly_record(n, *key, values[n]) for n, key in enumerate(MONTHS)]
+    input_dir = write_inputs(tmp_path / "in", monthly_records=records, site_splits=[("site 1", "site 2", 2012)])
+    shuffled = bytes_shuffled(spark, lambda: build_traffic_database(spark, input_dir, f"{tmp_path}/database"))
+    assert shuffled < 34 * len(MONTHS)
+    assert_matches_sql(spark.table("monthly_comparison"), sql_definition("monthly_comparison"), input_dir)
+
+
 def test_the_tasks_that_read_a_log_do_not_grow_with_it(spark, monthly_dir, tmp_path, task_rows):
     def read():
         assert VersionLog(spark, str(tmp_path), MONTHLY_VALUES).current().count() == len(MONTHS)
