@@ -33,7 +33,7 @@ def monthly_adt(daily: DataFrame, calendar: DataFrame, *more: Column) -> DataFra
 
 def reconcilable(counts: DataFrame, daily: DataFrame, calendar: DataFrame) -> DataFrame:
     """The monthly counts of those months and day types that have any daily count. No others can be reconciled."""
-    counted = attach_day_types(daily.select("date").distinct(), calendar).select(*year_and_month(), "day_type")
+    counted = attach_day_types(daily, calendar).select(*year_and_month(), "day_type")
     return counts.join(F.broadcast(counted.distinct()), ["year", "month", "day_type"], "left_semi")
 
 
